@@ -1,0 +1,126 @@
+"""One load job per dataset. Each takes the options of :func:`load_dataset` and returns the rows as stored."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vagalake.days import ALL_DAYS, Days
+from vagalake.functions.times import partition_day
+from vagalake.plans.subscriptions import covering_plans, plans_when_contacted
+from vagalake.plans.workspace import RECIPES, Workspace
+from vagalake.settings import DEFAULT_SETTINGS, LoadSettings
+from vagalake.sources import datasets
+from vagalake.sources.datasets import Dataset
+
+
+def load_dataset(
+    dataset: Dataset,
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    days: Days = ALL_DAYS,
+    overwrite: bool = False,
+    settings: LoadSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Store the ``days`` of a dataset, skipping those already stored unless ``overwrite``, and read them back.
+
+    The dataset's inputs are read from the lake. Without ``lake_dir``, a new lake is made in the shared folder
+    and the inputs are stored there first.
+    """
+    data = Workspace.open(spark, source_dir, lake_dir, settings).stored(RECIPES[dataset].inputs)
+    data.load(dataset, days, overwrite)
+    return data.read(dataset, days)
+
+
+def extract_applies(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load applications from the warehouse, with plan name and price and without repeated rows."""
+    return load_dataset(datasets.RAW_APPLIES, spark, source_dir, **options)
+
+
+def extract_apply_attempts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load tries to apply from the warehouse, with plan name and price and without repeated rows."""
+    return load_dataset(datasets.RAW_ATTEMPTS, spark, source_dir, **options)
+
+
+def extract_contacts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load recruiters' contacts, dated through the date dimension."""
+    return load_dataset(datasets.RAW_CONTACTS, spark, source_dir, **options)
+
+
+def extract_job_postings(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load the newly activated job ads of the counted organisations."""
+    return load_dataset(datasets.RAW_POSTINGS, spark, source_dir, **options)
+
+
+def extract_active_jobs(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load the daily snapshots of live job ads."""
+    return load_dataset(datasets.RAW_ACTIVE_JOBS, spark, source_dir, **options)
+
+
+def extract_job_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load candidates' successful job searches from the request log."""
+    return load_dataset(datasets.RAW_JOB_SEARCHES, spark, source_dir, **options)
+
+
+def extract_cv_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load recruiters' résumé searches from the request log."""
+    return load_dataset(datasets.RAW_CV_SEARCHES, spark, source_dir, **options)
+
+
+def extract_standout(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load résumé rank responses from the request log, one row per ranked candidate and job."""
+    return load_dataset(datasets.RAW_STANDOUT, spark, source_dir, **options)
+
+
+def extract_service_health(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Load daily request counts per product channel and status class from the request log."""
+    return load_dataset(datasets.RAW_SERVICE_HEALTH, spark, source_dir, **options)
+
+
+def enrich_applies(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Add channel, device channel and subscription tier to the stored applications."""
+    return load_dataset(datasets.ENRICHED_APPLIES, spark, source_dir, **options)
+
+
+def enrich_apply_attempts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Add channel and subscription tier to the stored tries to apply."""
+    return load_dataset(datasets.ENRICHED_ATTEMPTS, spark, source_dir, **options)
+
+
+def enrich_contacts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Add the contact type and the candidate's plan of that day to the stored contacts."""
+    return load_dataset(datasets.ENRICHED_CONTACTS, spark, source_dir, **options)
+
+
+def enrich_job_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Add filter columns, keyword forms, the searcher's plan and query tags to the stored job searches."""
+    return load_dataset(datasets.ENRICHED_JOB_SEARCHES, spark, source_dir, **options)
+
+
+def enrich_cv_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Add filter columns and keyword forms to the stored résumé searches."""
+    return load_dataset(datasets.ENRICHED_CV_SEARCHES, spark, source_dir, **options)
+
+
+def merge_contacts_applies(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Attribute each stored contact to the application that led to it, however long before."""
+    return load_dataset(datasets.CONTACTS_APPLIES, spark, source_dir, **options)
+
+
+def merge_applies_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Attribute each stored application to the latest search of the 24 hours before that showed the job."""
+    return load_dataset(datasets.APPLIES_SEARCHES, spark, source_dir, **options)
+
+
+def user_plan_snapshot(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Every plan in force at the end of each day for the users who searched that day, overlaps included."""
+    data = Workspace.open(spark, source_dir, lake_dir)
+    searched = data.read(datasets.RAW_JOB_SEARCHES).select(F.col("usr_id"), partition_day().alias("plan_date"))
+    return covering_plans(searched, data.table("subscription_history"), data.table("plan_history"))
+
+
+def contact_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The plan that each candidate had when contacted, one per candidate and day."""
+    data = Workspace.open(spark, source_dir)
+    return plans_when_contacted(*map(data.table, ("contacts_src", "subscription_history", "plan_history")))
