@@ -11,11 +11,9 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tests.frames import arrow_table
 from vagalake.sources.tables import SCHEMAS
 
 NAN = float("nan")
@@ -41,7 +39,7 @@ SCORES = [0.75, 0.65, 0.649, 0.2, 0.9, 0.0, NAN, None]
 KEYWORDS = [
     *"Vendedor vendedora VENDEDORES vendedr vendedro enfermeiras enfermeiro de ...".split(),
     *["Técnico/Elétrica!", "C++ .NET", "programador c#", "Não Auxiliar de Produção 2º", "cargo:(ti)", "", None],
-    *["auxiliar\tde vendas ", "técnico 🙂", "求人", "straße ﬁscal", "rapidamente a a felicidade"],
+    *["auxiliar\tde\u00a0vendas ", "te\u0301cnico 🙂", "求人", "straße ﬁscal", "rapidamente a a felicidade"],
 ]
 FILTERS = [
     {},
@@ -57,13 +55,7 @@ FILTERS = [
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     """Write all twelve source tables. It needs an active session, to read their declared columns."""
     for name, rows in _Marketplace(seed).tables().items():
-        write_table(folder, name, rows)
-
-
-def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
 
 
 class _Marketplace:
@@ -123,7 +115,7 @@ class _Marketplace:
         return tables | copied | {"contacts_src": [contact(number) for number in range(400)]}
 
     def dimensions(self) -> dict[str, list[tuple]]:
-        actions = ["Marcação", " Marcação ", "marcação", "\tEnvio de mensagem (lote)\n", "", None]
+        actions = ["Marcação", " Marcação\u00a0", "marcação", "\tEnvio de mensagem (lote)\n", "", None]
         products = ["Triagem", "Triagem ", "Vagas Gratis", "Recrutamento Perfeito", " ", None]
         codes = ["app-busca", "Sugestao-de-vagas", "aviso", "AUTO-APPLY", "vagas-similares", "x", "", None]
         devices = [[(0, "App"), (1, None), (0, "Site"), (1, "Site"), (None, "?")], [None, (2, "Site")], [], None]

@@ -49,7 +49,7 @@ def job_live_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unbroken runs of snapshots in which each ad is listed. A day without any snapshot breaks nothing.
 
     Within a run, a day's number among all snapshot days and its number among the ad's days rise together, so
-    their difference names the run. An ad has at most one row per day by then.
+    their difference names the run. By then an ad, like the broadcast list of days, has one row per day at most.
     """
     sources = Sources(spark, source_dir)
     dates = dates_as(sources.table("dim_date"), "snapshot_date_key", "day")

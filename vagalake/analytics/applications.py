@@ -9,7 +9,7 @@ from vagalake.days import Month
 from vagalake.functions.tiers import QUALIFIED_SCORE
 from vagalake.functions.times import hours_between, month_start
 from vagalake.functions.values import count_distinct_with_null, growth, or_undefined
-from vagalake.operators.joins import lookup_join, with_first_after
+from vagalake.operators.joins import with_first_after
 from vagalake.operators.ordered import exact_quantiles, first_per_key
 from vagalake.plans.merge import CANDIDATE_AND_JOB
 from vagalake.plans.workspace import Workspace

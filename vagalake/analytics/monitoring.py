@@ -1,19 +1,21 @@
-"""What distorts the report: employers who flood it with contacts, and days on which a service failed."""
+"""What distorts the report: accounts that flood it, days on which a service failed, and rows that come late."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.functions.channels import SERVER_ERROR
-from vagalake.functions.times import month_start
+from vagalake.functions.times import month_start, partition_day
 from vagalake.functions.values import is_true
 from vagalake.operators.ordered import with_running_totals
 from vagalake.plans.workspace import Workspace
+from vagalake.session import materialize
 from vagalake.settings import BLOCKED_EMPLOYERS
-from vagalake.sources.datasets import RAW_CONTACTS, RAW_SERVICE_HEALTH
+from vagalake.sources.datasets import RAW_CONTACTS, RAW_CV_SEARCHES, RAW_JOB_SEARCHES, RAW_SERVICE_HEALTH
 
 
 def employer_concentration(
@@ -74,3 +76,57 @@ def service_incidents(
         F.try_divide(usual_errors, usual_hits).alias("baseline_rate"),
         is_true((errors >= min_errors) & jumped).alias("incident"),
     )
+
+
+def automated_searchers(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, min_days: int = 14, min_hours: int = 16
+) -> DataFrame:
+    """Accounts that search like a machine in a month, and so inflate its search volume and top queries.
+
+    Such an account searches on at least ``min_days`` days and in at least ``min_hours`` of the 24 hours of the
+    clock. ``share`` is its part of the month's job searches.
+    """
+    moment = F.col("search_datetime")
+    accounts = materialize(
+        Workspace.open(spark, source_dir, lake_dir)
+        .read(RAW_JOB_SEARCHES)
+        .where(moment.isNotNull())
+        .groupBy(month_start(moment).alias("month_start"), "usr_id")
+        .agg(
+            F.count("*").alias("searches"),
+            _count_small_numbers(F.dayofmonth(moment)).alias("active_days"),
+            _count_small_numbers(F.hour(moment)).alias("clock_hours"),
+        )
+    )
+    totals = accounts.groupBy("month_start").agg(F.sum("searches").alias("total"))
+    restless = F.col("usr_id").isNotNull() & (F.col("active_days") >= min_days) & (F.col("clock_hours") >= min_hours)
+    flagged = accounts.where(restless).join(totals, "month_start")
+    return flagged.withColumn("share", F.col("searches") / F.col("total")).drop("total")
+
+
+def _count_small_numbers(number: Column) -> Column:
+    """The number of distinct values below 63. A bit mask adds up before the shuffle, unlike a distinct count."""
+    return F.bit_count(F.bit_or(F.pow(2, number).cast("bigint")))
+
+
+def arrival_delays(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """How many days after the event rows reach their source, and the share that has arrived by then.
+
+    A load never returns to a stored day, so this tells how far back a reload has to reach to miss little.
+    """
+    data = Workspace.open(spark, source_dir, lake_dir)
+    delays = {
+        "applies": data.table("applies_src").select(F.date_diff(F.to_date("loaded_at"), F.to_date("apply_datetime"))),
+        "job searches": data.read(RAW_JOB_SEARCHES).select(F.date_diff(partition_day(), "search_date")),
+        "cv searches": data.read(RAW_CV_SEARCHES).select(F.date_diff(partition_day(), "search_date")),
+    }
+    labelled = (rows.toDF("delay_days").withColumn("source", F.lit(name)) for name, rows in delays.items())
+    source = Window.partitionBy("source")
+    arrived = F.sum("row_count").over(source.orderBy("delay_days")) / F.sum("row_count").over(source)
+    return (
+        reduce(DataFrame.union, labelled)
+        .dropna()
+        .groupBy("source", "delay_days")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("arrived_share", arrived)
+    )

@@ -12,14 +12,18 @@ from vagalake.functions.values import id_from_digits
 from vagalake.operators.intervals import join_sessions, merge_sessions
 from vagalake.operators.joins import with_followed_flag
 from vagalake.plans.merge import CANDIDATE_AND_JOB, SEARCH_REACH, impressions
+from vagalake.plans.requests import STANDOUT_LEVELS
 from vagalake.plans.workspace import Workspace
 from vagalake.session import materialize
 from vagalake.settings import SESSION_GAP
-from vagalake.sources.datasets import RAW_CV_SEARCHES, RAW_JOB_SEARCHES
+from vagalake.sources.datasets import RAW_CV_SEARCHES, RAW_JOB_SEARCHES, RAW_STANDOUT
 
 # How long after a résumé was shown a contact still counts as following from it.
 EXPOSURE_REACH = timedelta(days=7)
 
+# The number of applicants that are taken to fit on a recruiter's first page.
+FIRST_PAGE = 10
+
 
 def search_sessions(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, gap: timedelta = SESSION_GAP
@@ -105,3 +109,28 @@ def cv_search_exposure(spark: SparkSession, source_dir: str, lake_dir: str | Non
         )
         .withColumn("contact_rate", F.col("contacted") / F.col("impressions"))
     )
+
+
+def standout_gain(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The places among a job's applicants that each standout level was said to gain over not paying, by month.
+
+    This is the offer that the rank service makes; :func:`cv_search_exposure` shows what a level then delivers.
+    """
+    ranks = Workspace.open(spark, source_dir, lake_dir).read(RAW_STANDOUT)
+    places = ranks.select(
+        month_start(F.col("standout_date")).alias("month_start"),
+        F.col("non_paying_position").try_cast("bigint").alias("free_place"),
+        *(F.col(f"position_{level}").try_cast("bigint").alias(level) for level in STANDOUT_LEVELS),
+    )
+    free_place, place = F.col("free_place"), F.col("place")
+    return (
+        places.unpivot(["month_start", "free_place"], list(STANDOUT_LEVELS), "standout_level", "place")
+        .dropna()
+        .groupBy("month_start", "standout_level")
+        .agg(
+            F.count("*").alias("rankings"),
+            F.avg(place).alias("mean_place"),
+            F.avg(free_place - place).alias("mean_places_gained"),
+            F.count_if((free_place > FIRST_PAGE) & (place <= FIRST_PAGE)).alias("lifted_to_first_page"),
+        )
+    )

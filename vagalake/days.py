@@ -56,6 +56,9 @@ class Days:
     def last(self) -> date:
         return self.spans[-1][1]
 
+    def __str__(self) -> str:
+        return ", ".join(f"{first}" if first == last else f"{first}..{last}" for first, last in self.spans) or "none"
+
     def __len__(self) -> int:
         return sum((last - first).days + 1 for first, last in self.spans)
 
@@ -121,6 +124,12 @@ class Month:
         if not 1 <= self.month <= 12:
             raise ValueError(f"There is no month {self.month}.")
 
+    @classmethod
+    def parse(cls, text: str) -> Month:
+        """The month written as ``2024-03``."""
+        year, month = text.split("-")
+        return cls(int(year), int(month))
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vagalake.functions.stemmer import stem_words
+from vagalake.functions.values import word_array
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
@@ -20,6 +21,9 @@ DELETED_PUNCTUATION = r'[!/,."-]'
 # Characters that are tokens by themselves.
 SINGLE_TOKENS = r"()\[\]{}<>;:?@#$%&*"
 
+# A whole run of letters, digits and underscores that a colon follows.
+TAG = r"(?<![\p{L}\p{N}_])([\p{L}\p{N}_]++):"
+
 # Latin letters that Unicode does not decompose, and their usual ASCII spellings.
 TRANSLITERATIONS = {"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "đ": "d", "ł": "l"}
 
@@ -72,9 +76,8 @@ def stem_keywords(normalized: Column) -> Column:
 
 def classification_tags(classification: Column) -> Column:
     """The tag pattern of a query classification: ``cargo:a,livre,cidade:b`` gives ``cargo--cidade``."""
-    word = r"[\p{L}\p{N}_]"
-    parts = F.split(classification, ",")
-    return F.array_join(F.transform(parts, lambda part: F.regexp_extract(part, f"(?<!{word})({word}++):", 1)), "-")
+    tags = F.transform(F.split(classification, ","), lambda part: F.regexp_extract(part, TAG, 1))
+    return F.array_join(tags, "-")
 
 
 def _decomposed(text: Column) -> Column:
@@ -87,5 +90,5 @@ def _unaccented(word: str) -> str:
 
 
 def _without_words(text: Column, unwanted: Iterable[str]) -> Column:
-    dropped = sorted({"", *unwanted})
-    return F.array_join(F.filter(F.split(text, f"{WHITE_SPACE}+"), lambda word: ~word.isin(dropped)), " ")
+    words, dropped = F.split(text, f"{WHITE_SPACE}+"), word_array(["", *unwanted])
+    return F.array_join(F.filter(words, lambda word: ~F.array_contains(dropped, word)), " ")

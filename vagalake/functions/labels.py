@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vagalake.functions.values import first_match
+from vagalake.functions.values import word_array
 
 MONTH_NAMES = (
     "Janeiro Fevereiro Março Abril Maio Junho Julho Agosto Setembro Outubro Novembro Dezembro"
 ).split()
 
-# SI prefixes and their powers of ten, largest first.
-MAGNITUDES = {"T": 10**12, "G": 10**9, "M": 10**6, "K": 10**3}
+# The SI prefixes for 1, 1000, 1000², and so on.
+SI_PREFIXES = ("", "K", "M", "G", "T")
 
 # Labels are rounded in decimals: as doubles, ties such as 1.35 would fall to either side.
 EXACT = "decimal(21,3)"
@@ -20,12 +20,10 @@ EXACT = "decimal(21,3)"
 
 def si_label(number: Column, decimals: int = 1) -> Column:
     """A number scaled to its SI prefix and rounded half to even: ``12.0``, ``1.5K``, ``1.0M``."""
-
-    def scaled(unit: int, prefix: str) -> Column:
-        return F.concat(F.bround(number.cast(EXACT) / unit, decimals).cast("string"), F.lit(prefix))
-
-    rules = [(F.abs(number) >= unit, scaled(unit, prefix)) for prefix, unit in MAGNITUDES.items()]
-    return first_match(rules, scaled(1, ""))
+    digits = F.length(F.abs(number).cast("bigint").cast("string"))
+    power = F.least(((digits - 1) / 3).cast("int"), F.lit(len(SI_PREFIXES) - 1))
+    scaled = number.cast(EXACT) / F.pow(1000, power).cast(EXACT)
+    return F.concat(F.bround(scaled, decimals).cast("string"), F.get(word_array(SI_PREFIXES), power))
 
 
 def percent_label(part: Column, total: Column, decimals: int = 1) -> Column:
@@ -36,7 +34,7 @@ def percent_label(part: Column, total: Column, decimals: int = 1) -> Column:
 
 def month_name(month: Column) -> Column:
     """``Março`` for 3."""
-    return F.try_element_at(F.lit(MONTH_NAMES), month)
+    return F.try_element_at(word_array(MONTH_NAMES), month)
 
 
 def month_abbreviation(month: Column) -> Column:

@@ -33,6 +33,11 @@ def first_match(rules: Iterable[tuple[Column, object]], default: object = None)
     return chain.otherwise(default)
 
 
+def word_array(words: Iterable[str]) -> Column:
+    """A constant array of words. It reaches the JVM as one literal, which matters for lists of hundreds."""
+    return F.split(F.lit(" ".join(words)), " ")
+
+
 def is_true(condition: Column) -> Column:
     """The condition, with null read as false."""
     return F.coalesce(condition, F.lit(False))

@@ -1,4 +1,4 @@
-"""The chance that an application gets a recruiter's contact, and what raises it."""
+"""The chance that an application gets a recruiter's contact."""
 
 from __future__ import annotations
 
@@ -6,17 +6,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagalake.analytics.applications import with_named_channel
 from vagalake.days import Days
-from vagalake.functions.tiers import FREE_TIERS, PAID_TIERS, QUALIFIED_SCORE
-from vagalake.functions.times import month_start
+from vagalake.functions.tiers import QUALIFIED_SCORE
 from vagalake.operators.joins import with_followed_flag
 from vagalake.plans.current_applies import latest_versions
 from vagalake.plans.dimensions import origin_channels, with_tier
@@ -27,12 +24,8 @@ from vagalake.sources.tables import Sources
 
 SCORED_DAYS = Days.between(date(2024, 1, 1), date(2024, 3, 15))
 
-HASHED_FEATURES = 2**14
-
-# Each coefficient has a normal prior of this precision, which only matters for categories with few examples.
-PRIOR_PRECISION = 4.0
-
-NORMAL_95 = 1.96
+# Each coefficient is pulled towards 0 with the weight of this many examples, which steadies rare categories.
+PRIOR_EXAMPLES = 25
 
 
 def contact_outcomes(sources: Sources) -> DataFrame:
@@ -52,8 +45,8 @@ def contact_outcomes(sources: Sources) -> DataFrame:
 def contact_examples(sources: Sources) -> DataFrame:
     """The outcomes with what was known when applying: channel, tier and the match score.
 
-    ``match`` is the score's distance from the qualified line in tenths, to two digits of the score, and is
-    null where ``unscored`` is true.
+    ``match`` is the score's distance from the qualified line in tenths, to two digits of the score, and is 0
+    where ``unscored`` is true.
     """
     plans = sources.table("plan_history").select("plan_key", "user_plan", "user_plan_price")
     described = (
@@ -68,71 +61,45 @@ def contact_examples(sources: Sources) -> DataFrame:
         "contacted",
         "channel",
         "subscription",
-        F.round((score - QUALIFIED_SCORE) * 10, 1).alias("match"),
+        F.zeroifnull(F.round((score - QUALIFIED_SCORE) * 10, 1)).alias("match"),
         score.isNull().alias("unscored"),
     )
 
 
-def fit_contact_model(examples: DataFrame, categories: Sequence[str]) -> PipelineModel:
-    """A logistic regression of ``contacted`` on the match score and the given categories.
+def with_traits(examples: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add ``traits``, the model's categorical input: one ``column=value`` text per category."""
+    return examples.withColumn("traits", F.array(*(F.format_string(f"{name}=%s", name) for name in categories)))
 
-    Examples with equal features are fitted as one weighted row, so the optimizer's passes cost the same however
-    many applications there are. Half an example of each outcome is added, which keeps the fit defined even if
-    nobody was contacted. Hashing lets the model score categories that it has never seen.
-    """
-    features = ["match", "unscored", *categories]
-    label = F.col("contacted").cast("double").alias("label")
-    observed = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5d AS weight")
-    cells = materialize(observed.unionByName(prior, allowMissingColumns=True))
-    total_weight = cells.agg(F.sum("weight")).first()[0]
-    regression = LogisticRegression(
-        weightCol="weight", regParam=PRIOR_PRECISION / total_weight, standardization=False, tol=1e-7
-    )
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
 
+def weighted_cells(examples: DataFrame, *kept: str) -> DataFrame:
+    """One row for all examples with the same features: their number as ``weight``, their rate as ``label``.
 
-def with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the model's ``probability`` of a contact."""
-    scored = model.transform(examples)
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+    Fitting then costs the same however many applications there are.
+    """
+    rate = F.avg(F.col("contacted").cast("double"))
+    return examples.groupBy(*kept, "match", "traits").agg(F.count("*").alias("weight"), rate.alias("label"))
 
 
-def tier_uplift(examples: DataFrame) -> DataFrame:
-    """Per paid tier, the contact rate of its applications against what they would have got on a free plan.
+def fit_contact_model(cells: DataFrame) -> PipelineModel:
+    """A logistic regression that gives the ``probability`` of a contact from ``match`` and ``traits``.
 
-    The expected rate comes from a model of score, channel and month fitted to free plans only. The standard
-    error covers chance in both the tier's and the free plans' contacts. Whatever else sets payers apart is not
-    allowed for, so this is an association rather than the result of an experiment.
+    Half an example of each outcome is added, which keeps the fit defined even if nobody was contacted. A trait
+    that the model has never seen has no effect.
     """
-    known = examples.where(F.col("subscription").isin(*FREE_TIERS, *PAID_TIERS))
-    dated = materialize(known.withColumn("month", month_start(F.col("apply_date")).cast("string")))
-    free = dated.where(F.col("subscription").isin(*FREE_TIERS))
-    model = fit_contact_model(free, ["channel", "month"])
-    free_applies, free_rate = free.agg(F.count("*"), F.avg(F.col("contacted").cast("double"))).first()
-
-    rate, expected = F.col("contact_rate"), F.col("expected_rate")
-    error = F.sqrt(rate * (1 - rate) / F.col("applies") + F.try_divide(expected * (1 - expected), F.lit(free_applies)))
-    return (
-        with_probability(dated.where(F.col("subscription").isin(*PAID_TIERS)), model)
-        .groupBy("subscription")
-        .agg(
-            F.count("*").alias("applies"),
-            F.count_if("contacted").alias("contacted"),
-            F.avg(F.col("contacted").cast("double")).alias("contact_rate"),
-            F.lit(free_rate).cast("double").alias("free_contact_rate"),
-            F.when(F.lit(free_applies > 0), F.avg("probability")).alias("expected_rate"),
-        )
-        .select(
-            "*",
-            (rate - expected).alias("uplift"),
-            (rate / expected).alias("rate_ratio"),
-            error.alias("std_error"),
-            (rate - expected - NORMAL_95 * error).alias("uplift_low"),
-            (rate - expected + NORMAL_95 * error).alias("uplift_high"),
-        )
+    prior = cells.sparkSession.sql("SELECT 0d AS match, array('prior') AS traits, 1L AS weight, 0.5d AS label")
+    cells = materialize(cells.unionByName(prior))
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="weight",
+        predictionCol="probability",
+        regParam=PRIOR_EXAMPLES / cells.agg(F.sum("weight")).first()[0],
     )
+    stages = [
+        CountVectorizer(inputCol="traits", outputCol="trait_flags"),
+        VectorAssembler(inputCols=["match", "trait_flags"], outputCol="features"),
+        regression,
+    ]
+    return Pipeline(stages=stages).fit(cells)
 
 
 def calibration_curve(outcomes: DataFrame) -> DataFrame:
@@ -161,18 +128,14 @@ def contact_propensity(
     Training stops two weeks before the first scored day, so no contact from that day on shapes the model.
     """
     examples = materialize(contact_examples(Sources(spark, source_dir)))
+    examples = with_traits(examples, ["unscored", "channel", "subscription"])
     training = examples.where(F.col("apply_date") < F.lit(scored_days.first - ANSWER_REACH))
     model_dir = model_dir or scratch_folder(spark, "contact-model")
-    fit_contact_model(training, ["channel", "subscription"]).save(model_dir)
-    scored = with_probability(examples.where(scored_days.covers(F.col("apply_date"))), PipelineModel.load(model_dir))
+    fit_contact_model(weighted_cells(training)).save(model_dir)
+    scored = PipelineModel.load(model_dir).transform(examples.where(scored_days.covers(F.col("apply_date"))))
     return scored.select("apply_id", "apply_date", "contacted", "probability")
 
 
 def score_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """The contact chance that each match score stands for, to check the report's quality bands against."""
     return calibration_curve(contact_outcomes(Sources(spark, source_dir)))
-
-
-def paid_plan_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much each paid tier raises the chance of a contact, allowing for match score, channel and month."""
-    return tier_uplift(contact_examples(Sources(spark, source_dir)))

@@ -34,14 +34,12 @@ def applying_habits(applies: DataFrame) -> DataFrame:
 def with_segment(habits: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add a k-means ``segment``, over the logarithms of the counts and the shares, each standardised."""
     habits = materialize(habits)
-    if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
-
     traits = [F.log("applies"), F.log("active_days"), F.col("qualified_share"), F.col("search_share")]
     moments = habits.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
-    scaled = (
-        (trait - mean) / spread if spread > CONSTANT else F.lit(0.0) for trait, (mean, spread) in zip(traits, moments)
-    )
+    scaled = [(trait - mean) / spread for trait, (mean, spread) in zip(traits, moments) if (spread or 0) > CONSTANT]
+    if not scaled:
+        return habits.withColumn("segment", F.lit(0))
+
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -24,8 +24,9 @@ TERM_SCHEMA = "term string, topic int, confidence double"
 VOCABULARY_SIZE = 20_000
 MIN_SEARCHERS = 3
 
-# A stem settles a query's topic if at least this share of its uses belongs to one topic.
-DECISIVE = 0.5
+# A stem settles a query's topic if this share of its uses belongs to one topic. It has to be well above a half,
+# or a word that two lines of work share would count as decisive for one of them.
+DECISIVE = 0.8
 EXAMPLE_QUERIES = 5
 
 

@@ -87,11 +87,13 @@ def asof_join(
 ) -> DataFrame:
     """Give each left row the latest right row with its keys that is not later than it; drop it if there is none.
 
-    ``prefer`` orders right rows of the same time. Both sides are reduced to one row per key and time and merged
-    into a timeline, on which each left time takes over the right row before it.
+    ``prefer`` orders right rows of the same time. Right rows whose keys nobody asks for are dropped first. Both
+    sides are then reduced to one row per key and time and merged into a timeline, on which each left time takes
+    over the right row before it.
     """
     payload = [column for column in right.columns if column not in keys]
-    offers = first_per_key(right.dropna(subset=[*keys, right_time]), [*keys, right_time], prefer).select(
+    relevant = lookup_join(right.dropna(subset=[right_time]), left.select(*keys).distinct(), keys, "left_semi")
+    offers = first_per_key(relevant, [*keys, right_time], prefer).select(
         *keys, F.col(right_time).alias("_at"), F.lit(False).alias("_asks"), F.struct(*payload).alias("_offer")
     )
     asks = left.select(*keys, F.col(left_time).alias("_at"), F.lit(True).alias("_asks")).dropna().distinct()

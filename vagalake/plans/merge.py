@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vagalake.functions.times import day_parts
 from vagalake.functions.values import id_from_digits
-from vagalake.operators.joins import asof_join, lookup_join
+from vagalake.operators.joins import asof_join
 from vagalake.sources.datasets import APPLIES_SEARCHES, CONTACTS_APPLIES, DAY_COLUMNS
 
 CANDIDATE_AND_JOB = ["usr_id", "vag_id"]
@@ -48,16 +48,10 @@ def impressions(searches: DataFrame) -> DataFrame:
 
 
 def applies_with_searches(applies: DataFrame, searches: DataFrame, reach: timedelta = SEARCH_REACH) -> DataFrame:
-    """Each application with the latest search within ``reach`` before it that showed the candidate that job.
-
-    Few of the jobs shown are ever applied to, so the others are dropped before anything is put in time order.
-    """
-    applications = applies.select("apply_id", "apply_datetime", *CANDIDATE_AND_JOB).dropna().distinct()
-    shown = impressions(searches).select(*CANDIDATE_AND_JOB, "search_datetime", "keywords", "result_rank")
-    applied_to = applications.select(*CANDIDATE_AND_JOB).distinct()
+    """Each application with the latest search within ``reach`` before it that showed the candidate that job."""
     attributed = asof_join(
-        applications,
-        lookup_join(shown, applied_to, CANDIDATE_AND_JOB, "left_semi"),
+        applies.select("apply_id", "apply_datetime", *CANDIDATE_AND_JOB).dropna().distinct(),
+        impressions(searches).select(*CANDIDATE_AND_JOB, "search_datetime", "keywords", "result_rank"),
         CANDIDATE_AND_JOB,
         left_time="apply_datetime",
         right_time="search_datetime",

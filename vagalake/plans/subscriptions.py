@@ -4,8 +4,8 @@ Two conventions are in use. Searches and the subscriber base go by the end of th
 ends of a period as inside it. Contacts go by their own instant, and a period ends just before its ``valid_to``.
 In both, a period without an end covers nothing.
 
-Every join here matches a user's periods with at most one row of that user per calendar day, and has the periods
-on the side that Spark can split.
+Every join here has at most one row per key and calendar day on one side, so the other side may hold any number
+of rows of one user, which Spark can split over tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vagalake.days import ALL_DAYS, Days
+from vagalake.functions.tiers import UNKNOWN_TIER
 from vagalake.functions.times import at_time
 from vagalake.operators.intervals import holds_on, resolve_overlaps
 from vagalake.operators.joins import lookup_join
@@ -36,7 +37,8 @@ def as_day_periods(history: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     start, end = F.col("valid_from"), F.col("valid_to")
     from_day = F.to_date(start) + (start > at_time(F.to_date(start), END_OF_DAY)).cast("int")
     until_day = F.to_date(end) + (end >= at_time(F.to_date(end), END_OF_DAY)).cast("int")
-    first, last = (F.lit(day.isoformat()).cast("date") for day in ((days or ALL_DAYS).first, (days or ALL_DAYS).last))
+    bounds = days or ALL_DAYS
+    first, last = (F.to_date(F.lit(str(day))) for day in (bounds.first, bounds.last))
     return (
         history.dropna(subset=["valid_from", "valid_to"])
         .withColumns({"from_day": F.greatest(from_day, first), "until_day": F.least(until_day, last + 1)})
@@ -54,16 +56,12 @@ def plans_held(subscriptions: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
 def with_plan_version(rows: DataFrame, plan_history: DataFrame, day: str) -> DataFrame:
     """Add the name in lower case, price and tier that the rows' ``plan_id`` had at the end of ``day``.
 
-    Among overlapping versions the highest key wins. A plan has few versions, so they travel as one list.
+    Among overlapping versions of a plan, the highest key wins.
     """
-    version = F.struct("plan_key", "from_day", "until_day", F.lower("user_plan").alias("name"), "user_plan_price")
-    versions = as_day_periods(plan_history).groupBy("plan_id").agg(F.collect_list(version).alias("_versions"))
-    in_force = F.filter("_versions", lambda each: (each.from_day <= F.col(day)) & (F.col(day) < each.until_day))
-    return with_tier(
-        lookup_join(rows, versions, ["plan_id"])
-        .withColumn("_version", F.array_max(in_force))
-        .select(*rows.columns, F.col("_version.name").alias("user_plan"), "_version.user_plan_price")
-    )
+    described = ["user_plan", "user_plan_price", "subscription"]
+    versions = resolve_overlaps(_plan_versions(plan_history), ["plan_id"], ["plan_key", *described])
+    in_force = lookup_join(rows, versions, ["plan_id"], where=holds_on(F.col(day)))
+    return in_force.select(*rows.columns, *described).fillna(UNKNOWN_TIER, ["subscription"])
 
 
 def with_end_of_day_plan(
@@ -71,11 +69,9 @@ def with_end_of_day_plan(
 ) -> DataFrame:
     """Add the one plan that each row's user had at the end of ``day``; all null if they had no subscription."""
     held = lookup_join(rows, plans_held(subscriptions, days), ["usr_id"], where=holds_on(F.col(day)))
-    return (
-        with_plan_version(held, plan_history, day)
-        .withColumn("subscription", F.when(F.col("from_day").isNotNull(), F.col("subscription")))
-        .drop("from_day", "until_day")
-    )
+    held = held.select(*rows.columns, "plan_id", F.col("from_day").isNotNull().alias("_subscribed"))
+    with_plan = with_plan_version(held, plan_history, day)
+    return with_plan.withColumn("subscription", F.when(F.col("_subscribed"), F.col("subscription"))).drop("_subscribed")
 
 
 def covering_plans(user_days: DataFrame, subscriptions: DataFrame, plan_history: DataFrame) -> DataFrame:
@@ -84,8 +80,8 @@ def covering_plans(user_days: DataFrame, subscriptions: DataFrame, plan_history:
     wanted = user_days.select("usr_id", "plan_date").dropna().distinct()
     covering = lookup_join(as_day_periods(subscriptions), wanted, ["usr_id"], "inner", on_the_day)
     covering = covering.select("usr_id", "plan_date", "plan_id", "valid_from")
-    versions = as_day_periods(plan_history).drop("valid_from").withColumn("user_plan", F.lower("user_plan"))
-    return with_tier(lookup_join(covering, versions, ["plan_id"], where=on_the_day).drop("from_day", "until_day"))
+    described = lookup_join(covering, _plan_versions(plan_history), ["plan_id"], where=on_the_day)
+    return described.drop("from_day", "until_day").fillna(UNKNOWN_TIER, ["subscription"])
 
 
 def plans_when_contacted(contacts_src: DataFrame, subscriptions: DataFrame, plan_history: DataFrame) -> DataFrame:
@@ -108,4 +104,9 @@ def plans_when_contacted(contacts_src: DataFrame, subscriptions: DataFrame, plan
     )
     newest = first_per_key(plan_history, ["plan_id"], [F.desc("plan_key")])
     name = F.coalesce(F.lower("user_plan"), F.lit("none")).alias("user_plan")
-    return with_tier(plan_ids.join(newest, "plan_id", "left").select("usr_id", "contact_date", name, "user_plan_price"))
+    plans = plan_ids.join(newest, "plan_id", "left").select("usr_id", "contact_date", name, "user_plan_price")
+    return with_tier(plans)
+
+
+def _plan_versions(plan_history: DataFrame) -> DataFrame:
+    return with_tier(as_day_periods(plan_history).drop("valid_from").withColumn("user_plan", F.lower("user_plan")))

@@ -48,10 +48,10 @@ def write_report(
 
     pages = {section: chart_rows(section, summaries[name], month) for name, section in sections.items()}
     keywords = {product: summaries[name] for name, product in products.items()}
-    return summaries | publish({**_chart_tables(pages), "top_keywords": partial(most_searched, keywords)})
+    return summaries | publish({**chart_tables(pages), "top_keywords": partial(most_searched, keywords)})
 
 
-def _chart_tables(pages: Mapping[Section, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+def chart_tables(pages: Mapping[Section, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """The chart tables of all sections. ``breakdown`` names the column whose values a chart's segments are."""
     bars = ["section", *COMPARED_MONTH_BARS, "day", "stats"]
     labelled = {section: rows.withColumn("section", F.lit(section.name)) for section, rows in pages.items()}
@@ -71,6 +71,15 @@ def _chart_tables(pages: Mapping[Section, DataFrame]) -> dict[str, Callable[[],
     }
 
 
+def channel_reports(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, month: Month = REPORT_MONTH
+) -> DataFrame:
+    """Every channel's monthly charts in one table: each section's volume and shares, by each of its breakdowns."""
+    data = Workspace.open(spark, source_dir, lake_dir)
+    pages = concurrently(spark, lambda section: chart_rows(section, section.summary(data, month), month), SECTIONS)
+    return chart_tables(dict(zip(SECTIONS, pages)))["monthly_share"]()
+
+
 def run_monthly_report(
     spark: SparkSession,
     source_dir: str,

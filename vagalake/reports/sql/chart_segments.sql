@@ -1,8 +1,14 @@
 -- The segments of every chart, with shares and labels. Rounding is half to even, in whole numbers throughout.
 -- uses: section_days, report_months
 WITH segments(chart, channel, year, month_num, day, category, stats) AS (
-    SELECT 'monthly share', channel, year, month_num, NULL, coalesce(apply_quali, 'Indefinido'), sum(stats)::BIGINT
-    FROM section_days WHERE section = 'applies' GROUP BY ALL
+    SELECT section || ' by ' || breakdown, channel, year, month_num, NULL, coalesce(segment, 'Indefinido'),
+           sum(stats)::BIGINT
+    FROM section_days
+    UNPIVOT INCLUDE NULLS (segment FOR breakdown IN (apply_device_channel, subscription, apply_quali, status_label))
+    WHERE CASE section WHEN 'applies' THEN breakdown <> 'status_label'
+                       WHEN 'logs' THEN breakdown = 'status_label'
+                       ELSE breakdown = 'subscription' END
+    GROUP BY ALL
     UNION ALL
     SELECT 'daily share', channel, year, month_num, day, coalesce(apply_device_channel, 'Indefinido'), sum(stats)::BIGINT
     FROM section_days WHERE section = 'applies' GROUP BY ALL

@@ -32,7 +32,7 @@ class UpdatableTable:
         self.partition = partition.cast("int")
         root = Folder(spark, path)
         self._rows, self._staged = root / "rows", root / "staged"
-        self._ready, self._done = root / "batches/ready", root / "batches/done"
+        self._ready, self._done = root / "staged/_ready", root / "done"
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
@@ -55,11 +55,10 @@ class UpdatableTable:
         are first written aside and marked ready. From then on the table can be rebuilt from them, so a stop
         half-way through replacing its partitions is repaired by the next call.
         """
-        done = set(self._done.matching("*"))
-        for interrupted in set(self._ready.matching("*")) - done:
-            self._publish(interrupted)
-            done.add(interrupted)
-        if batch in done:
+        for staged in self._ready.matching("*"):
+            if not (self._done / staged).exists():
+                self._publish(staged)
+        if (self._done / batch).exists():
             return False
 
         parts, rows = change()

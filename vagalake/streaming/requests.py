@@ -38,9 +38,11 @@ def live_job_searches(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     )
 
 
-def start_job_searches(logs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_job_searches(
+    logs: DataFrame, folder: str, every: str | None = None, zone: str = TIME_ZONE
+) -> StreamingQuery:
     """Append job searches under their lake day as they arrive, without state and without a shuffle."""
-    writer = live_job_searches(logs).writeStream.format("parquet").partitionBy(*DAY_COLUMNS)
+    writer = live_job_searches(logs, zone).writeStream.format("parquet").partitionBy(*DAY_COLUMNS)
     return start(writer.option("path", f"{folder}/rows"), f"{folder}/progress", every)
 
 
@@ -67,7 +69,9 @@ def service_health_table(spark: SparkSession, folder: str) -> UpdatableTable:
     return UpdatableTable(spark, folder, HEALTH_SCHEMA, by_month("hour_start"))
 
 
-def start_service_health(logs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_service_health(
+    logs: DataFrame, folder: str, every: str | None = None, zone: str = TIME_ZONE
+) -> StreamingQuery:
     """Keep a table of hourly health current, replacing the hours whose counts a batch has changed.
 
     There is no watermark, so a request counts however late it is. The state is one row per hour and channel,
@@ -76,13 +80,16 @@ def start_service_health(logs: DataFrame, folder: str, every: str | None = None)
     table = service_health_table(logs.sparkSession, folder)
 
     def store(changed: DataFrame, batch: str) -> None:
+        # Also on a replay that the table ignores: the stream's state only moves on if the batch is computed.
+        parts = table.parts_of(changed)
+
         def replaced() -> tuple[list[int], DataFrame]:
-            parts = table.parts_of(changed)
-            return parts, table.read(parts).join(changed, ["hour_start", "channel"], "left_anti").unionByName(changed)
+            unchanged = table.read(parts).join(changed, ["hour_start", "channel"], "left_anti")
+            return parts, unchanged.unionByName(changed)
 
         table.update(batch, replaced)
 
-    return start(per_batch(hourly_health(logs), store).outputMode("update"), f"{folder}/progress", every)
+    return start(per_batch(hourly_health(logs, zone), store).outputMode("update"), f"{folder}/progress", every)
 
 
 def recruiter_sessions_table(spark: SparkSession, folder: str) -> UpdatableTable:
@@ -91,7 +98,7 @@ def recruiter_sessions_table(spark: SparkSession, folder: str) -> UpdatableTable
 
 
 def start_recruiter_sessions(
-    logs: DataFrame, folder: str, every: str | None = None, gap: timedelta = SESSION_GAP
+    logs: DataFrame, folder: str, every: str | None = None, zone: str = TIME_ZONE, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
     """Keep a table of recruiters' résumé search sessions current, open ones included.
 
@@ -99,7 +106,7 @@ def start_recruiter_sessions(
     session, joins two or stands alone. Only the months holding a session near a new search are rewritten.
     """
     table = recruiter_sessions_table(logs.sparkSession, folder)
-    searches = cv_searches(logs).dropna(subset=["recruiter_id", "search_datetime"])
+    searches = cv_searches(logs, zone).dropna(subset=["recruiter_id", "search_datetime"])
     single_sessions = searches.select(
         "recruiter_id",
         F.col("search_datetime").alias("session_start"),
