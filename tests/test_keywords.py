@@ -120,7 +120,7 @@ def test_stems_of_invented_words_follow_the_step_by_step_algorithm(spark):
 
 
 def test_a_pasted_text_is_processed_to_its_end(spark):
-    pasted = "Técnicas de enfermagem, " * 5000 + "a" * 50_000 + "x Vendedoras"
+    pasted = "Técnicas de enfermagem, " * 5000 + "de a " * 20_000 + "a" * 50_000 + "x Vendedoras"
     (stemmed,) = evaluate(spark, lambda text: stem_keywords(normalize_keywords(text)), [pasted])
     assert stemmed == "tecnic enfermag " * 5000 + "a" * 50_000 + "x vendedor"
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.days import Days, Month
@@ -34,24 +35,27 @@ def tier_transitions(spark: SparkSession, source_dir: str, month: Month = REPORT
     """Users by their tier at one month's end and at the next. A null tier marks an arrival or a departure."""
     sources = Sources(spark, source_dir)
     month_ends = [each.last for each in month.trailing(REPORT_WINDOW[0] + 1)]
-    per_user = (
-        as_day_periods(sources.table("subscription_history"), Days.of(month_ends))
-        .groupBy("usr_id")
-        .agg(*(F.max(F.when(holds_on(F.lit(day)), F.struct(*PLAN_PRECEDENCE))).alias(str(day)) for day in month_ends))
-    )
+    moves = _plan_moves(sources.table("subscription_history"), month_ends)
+    for side in ("from", "to"):
+        held = moves.select("*", f"{side}.*")
+        tier = F.when(F.col(side).isNotNull(), F.col("subscription")).alias(f"{side}_tier")
+        moves = with_plan_version(held, sources.table("plan_history"), "held_on").select(*moves.columns, tier)
+    return moves.groupBy("month_end", "from_tier", "to_tier").agg(F.sum("count").alias("users"))
+
 
-    def state(side: str, day) -> list:
-        held = F.col(str(day))
-        return [F.when(held.isNotNull(), day).alias(f"{side}_day"), held["plan_id"].alias(f"{side}_plan")]
+def _plan_moves(subscriptions: DataFrame, month_ends: Sequence[date]) -> DataFrame:
+    """Users per ``month_end`` and the plans held ``from`` the one before ``to`` it, in one shuffle of the users."""
 
-    steps = (
-        F.struct(F.lit(later).alias("month_end"), *state("from", earlier), *state("to", later))
-        for earlier, later in pairwise(month_ends)
+    def plan_held(day: date) -> Column:
+        best = F.max(F.when(holds_on(F.lit(day)), F.struct(*PLAN_PRECEDENCE)))
+        return F.when(best.isNotNull(), F.struct(F.lit(day).alias("held_on"), best["plan_id"].alias("plan_id")))
+
+    periods = as_day_periods(subscriptions, Days.of(month_ends))
+    per_user = periods.groupBy("usr_id").agg(F.array(*map(plan_held, month_ends)).alias("plans"))
+    plans, step = F.col("plans"), F.col("step")
+    return (
+        per_user.select(plans, F.posexplode(F.lit(list(month_ends[1:]))).alias("step", "month_end"))
+        .groupBy("month_end", plans[step].alias("from"), plans[step + 1].alias("to"))
+        .count()
+        .dropna(how="all", subset=["from", "to"])
     )
-    moves = per_user.select(F.inline(F.array(*steps))).dropna(how="all", subset=["from_day", "to_day"])
-    moves = moves.groupBy(*moves.columns).count()
-    for side in ("from", "to"):
-        day = f"{side}_day"
-        tiered = with_plan_version(moves.withColumn("plan_id", F.col(f"{side}_plan")), sources.table("plan_history"), day)
-        moves = tiered.select(*moves.columns, F.when(F.col(day).isNotNull(), F.col("subscription")).alias(f"{side}_tier"))
-    return moves.groupBy("month_end", "from_tier", "to_tier").agg(F.sum("count").alias("users"))

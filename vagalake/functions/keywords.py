@@ -10,8 +10,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vagalake.functions.patterns import one_of
 from vagalake.functions.stemmer import stem_words
-from vagalake.functions.values import word_array
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
@@ -90,5 +90,6 @@ def _unaccented(word: str) -> str:
 
 
 def _without_words(text: Column, unwanted: Iterable[str]) -> Column:
-    words, dropped = F.split(text, f"{WHITE_SPACE}+"), word_array(["", *unwanted])
-    return F.array_join(F.filter(words, lambda word: ~F.array_contains(dropped, word)), " ")
+    """The other words of a text, with single spaces between them."""
+    gaps = rf"{WHITE_SPACE}++(?:{one_of(unwanted)}{WHITE_SPACE}++)*+"
+    return F.trim(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), gaps, " "))

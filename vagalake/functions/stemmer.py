@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vagalake.functions.patterns import one_of
+
 VOWEL = "[aeiou]"
 OTHER = r"[^aeiou\s]"
 
@@ -39,30 +41,35 @@ VERB_ENDINGS = """
     asse esse isse asses esses isses assem essem issem
 """
 
-# A tab follows each word that has lost an ending, which hides it from the remaining first-step rules.
+# A tab follows each word that has lost an ending in the first step, until the second step has seen it.
 CUT = "\t"
 
 
-def _rule(before_region: str, endings: str, kept: str = "") -> str:
-    """A pattern for a word with one of the endings inside the region; group 1 is all but the longest one."""
-    return rf"(?<![^ ])({before_region}\S*?{kept})(?:{'|'.join(endings.split())})(?![^ ])"
+def _ending(before_region: str, ending: str, after: str = "") -> str:
+    """A word with the ending inside the region. Its group is all but the longest text that the ending fits."""
+    return rf"({before_region}\S*?{after})(?:{ending})"
+
 
+def _whole_word(*rules: str) -> str:
+    """A word that fits one of the rules; the first that fits wins."""
+    return f"(?<![^ ])(?:{'|'.join(rules)})(?![^ ])"
 
-REWRITES = (
-    (_rule(BEFORE_R2, STANDARD_ENDINGS), "$1" + CUT),
-    (_rule(BEFORE_R2, "ias?", kept="log"), "$1" + CUT),
-    (_rule(BEFORE_R1, "amente"), "$1" + CUT),
-    (_rule(BEFORE_RV, "as?", kept="(?<=e)ir"), "$1" + CUT),
-    (_rule(BEFORE_RV, VERB_ENDINGS), "$1" + CUT),
-    # A word that was cut loses the i of a final "ci"; one that was not loses a residual vowel.
-    (_rule(BEFORE_RV, r"(?<=c)i\t os [aio]"), "$1"),
-    (CUT, ""),
-    (_rule(BEFORE_RV, "(?<=g)ue (?<=c)ie e"), "$1"),
+
+FIRST_STEP = _whole_word(
+    _ending(BEFORE_R2, one_of(STANDARD_ENDINGS.split())),
+    _ending(BEFORE_R2, "ias?", after="log"),
+    _ending(BEFORE_R1, "amente"),
+    _ending(BEFORE_RV, "as?", after="(?<=e)ir"),
+    _ending(BEFORE_RV, one_of(VERB_ENDINGS.split())),
 )
 
+# A word that was cut loses the i of a final "ci"; one that was not loses a residual vowel.
+SECOND_STEP = _whole_word(_ending(BEFORE_RV, f"(?<=c)i{CUT}|os|[aio]"))
+LAST_STEP = _whole_word(_ending(BEFORE_RV, "(?<=g)ue|(?<=c)ie|e"))
+
 
 def stem_words(words: Column) -> Column:
     """Stem every word of a lower-case, unaccented text whose words are separated by single spaces."""
-    for pattern, replacement in REWRITES:
-        words = F.regexp_replace(words, pattern, replacement)
-    return words
+    words = F.regexp_replace(words, FIRST_STEP, "$1$2$3$4$5" + CUT)
+    words = F.regexp_replace(words, SECOND_STEP, "$1")
+    return F.regexp_replace(F.replace(words, F.lit(CUT)), LAST_STEP, "$1")

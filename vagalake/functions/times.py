@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 PADDED_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 UNIX_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+FIRST_DAY = "DATE'0001-01-01'"
 FIRST_MOMENT = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
 

@@ -34,7 +34,7 @@ def first_match(rules: Iterable[tuple[Column, object]], default: object = None)
 
 
 def word_array(words: Iterable[str]) -> Column:
-    """A constant array of words. It reaches the JVM as one literal, which matters for lists of hundreds."""
+    """A constant array of words. It reaches the JVM as one literal rather than one per word."""
     return F.split(F.lit(" ".join(words)), " ")
 
 

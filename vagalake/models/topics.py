@@ -24,6 +24,10 @@ TERM_SCHEMA = "term string, topic int, confidence double"
 VOCABULARY_SIZE = 20_000
 MIN_SEARCHERS = 3
 
+# Each iteration learns from at least this many searchers, and all of them together read the data this often.
+MIN_BATCH = 20_000
+MIN_PASSES = 5
+
 # A stem settles a query's topic if this share of its uses belongs to one topic. It has to be well above a half,
 # or a word that two lines of work share would count as decisive for one of them.
 DECISIVE = 0.8
@@ -49,19 +53,19 @@ def learn_term_topics(searched: DataFrame, topics: int, seed: int, iterations: i
     if not vocabulary:
         return spark.createDataFrame([], TERM_SCHEMA)
 
-    documents = (
+    documents = materialize(
         uses.join(F.broadcast(popular), "term", "left_semi")
         .groupBy("side", "searcher")
         .agg(F.collect_list("term").alias("terms"))
         .sortWithinPartitions("side", "searcher")
     )
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
-    # Every pass sees all documents and replaces the previous estimate, which makes it batch variational Bayes.
+    # Batches are so large that each one's estimate can simply replace the previous one, hence hardly any decay.
     lda = LDA(
         k=topics,
         seed=seed,
         maxIter=iterations,
-        subsamplingRate=1.0,
+        subsamplingRate=min(1.0, max(MIN_BATCH / documents.count(), MIN_PASSES / iterations)),
         learningOffset=1.0,
         learningDecay=0.01,
         optimizeDocConcentration=False,

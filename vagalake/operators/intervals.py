@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vagalake.functions.times import time_slot
+from vagalake.functions.times import FIRST_DAY, time_slot
 from vagalake.operators.joins import lookup_join
 
 
@@ -17,6 +17,26 @@ def holds_on(day: Column) -> Column:
     return (F.col("from_day") <= day) & (day < F.col("until_day"))
 
 
+def condense(periods: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+    """Few periods per key that give every day the same greatest ``ranking`` as all of the key's periods do.
+
+    Each period is split at its roundest day, the one whose number has the most trailing binary zeros, and only
+    the best of equal halves is kept. From any day only about twenty such days can be reached, so a key is left
+    with a few rows per calendar day, however many it had.
+    """
+    start, end = (F.date_diff(column, F.expr(FIRST_DAY)) for column in ("from_day", "until_day"))
+    step = F.pow(2, F.length(F.bin(start.bitwiseXOR(end))) - 1).cast("int")
+    first, middle, last = F.col("from_day"), F.col("until_day") - end % step, F.col("until_day")
+    return (
+        periods.where(first < last)
+        .select(*keys, *ranking, F.stack(F.lit(2), first, middle, middle, last).alias("from_day", "until_day"))
+        .where(first < last)
+        .groupBy(*keys, "from_day", "until_day")
+        .agg(F.max(F.struct(*ranking)).alias("_best"))
+        .select(*keys, "from_day", "until_day", "_best.*")
+    )
+
+
 def resolve_overlaps(periods: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """Turn each key's periods into ones that don't overlap; the greatest ``ranking`` wins each day.
 
@@ -24,14 +44,15 @@ def resolve_overlaps(periods: DataFrame, keys: Sequence[str], ranking: Sequence[
     day, and each piece takes the best period that covers it. The result has the keys, ``from_day``,
     ``until_day`` and the ``ranking`` columns.
     """
-    periods = periods.where(F.col("from_day") < F.col("until_day"))
+    periods = condense(periods, keys, ranking)
     pieces = (
         periods.select(*keys, F.explode(F.array("from_day", "until_day")).alias("_cut"))
         .distinct()
         .withColumn("_next_cut", F.lead("_cut").over(Window.partitionBy(*keys).orderBy("_cut")))
     )
     return (
-        lookup_join(periods, pieces, keys, "inner", holds_on(F.col("_cut")))
+        periods.join(pieces, list(keys))
+        .where(holds_on(F.col("_cut")))
         .groupBy(*keys, "_cut", "_next_cut")
         .agg(F.max(F.struct(*ranking)).alias("_best"))
         .select(*keys, F.col("_cut").alias("from_day"), F.col("_next_cut").alias("until_day"), "_best.*")

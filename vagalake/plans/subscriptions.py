@@ -3,9 +3,6 @@
 Two conventions are in use. Searches and the subscriber base go by the end of the day, 23:59:59, and count both
 ends of a period as inside it. Contacts go by their own instant, and a period ends just before its ``valid_to``.
 In both, a period without an end covers nothing.
-
-Every join here has at most one row per key and calendar day on one side, so the other side may hold any number
-of rows of one user, which Spark can split over tasks.
 """
 
 from __future__ import annotations
@@ -17,8 +14,8 @@ from pyspark.sql import functions as F
 
 from vagalake.days import ALL_DAYS, Days
 from vagalake.functions.tiers import UNKNOWN_TIER
-from vagalake.functions.times import at_time
-from vagalake.operators.intervals import holds_on, resolve_overlaps
+from vagalake.functions.times import at_time, month_start
+from vagalake.operators.intervals import condense, holds_on, resolve_overlaps
 from vagalake.operators.joins import lookup_join
 from vagalake.operators.ordered import first_per_key
 from vagalake.plans.dimensions import with_tier
@@ -75,12 +72,19 @@ def with_end_of_day_plan(
 
 
 def covering_plans(user_days: DataFrame, subscriptions: DataFrame, plan_history: DataFrame) -> DataFrame:
-    """Every subscription, and every version of its plan, in force at the end of each user's ``plan_date``."""
-    on_the_day = holds_on(F.col("plan_date"))
-    wanted = user_days.select("usr_id", "plan_date").dropna().distinct()
-    covering = lookup_join(as_day_periods(subscriptions), wanted, ["usr_id"], "inner", on_the_day)
-    covering = covering.select("usr_id", "plan_date", "plan_id", "valid_from")
-    described = lookup_join(covering, _plan_versions(plan_history), ["plan_id"], where=on_the_day)
+    """Every subscription, and every version of its plan, in force at the end of each user's ``plan_date``.
+
+    Subscriptions are matched with the user's months first and then with the days of those months. That spreads a
+    busy user over tasks, and keeps the work in proportion to the result.
+    """
+    day, month = F.col("plan_date"), F.col("_month")
+    wanted = user_days.select("usr_id", day).dropna().distinct().withColumn("_month", month_start(day))
+    in_the_month = (F.col("from_day") <= F.last_day(month)) & (month < F.col("until_day"))
+    months = wanted.select("usr_id", month).distinct()
+    nearby = lookup_join(as_day_periods(subscriptions), months, ["usr_id"], "inner", in_the_month)
+    covering = lookup_join(nearby, wanted, ["usr_id", "_month"], "inner", holds_on(day))
+    covering = covering.select("usr_id", day, "plan_id", "valid_from")
+    described = lookup_join(covering, _plan_versions(plan_history), ["plan_id"], where=holds_on(day))
     return described.drop("from_day", "until_day").fillna(UNKNOWN_TIER, ["subscription"])
 
 
@@ -89,16 +93,13 @@ def plans_when_contacted(contacts_src: DataFrame, subscriptions: DataFrame, plan
 
     The highest plan id wins among overlapping subscriptions, and is described by its newest version.
     """
-    moment = F.col("contact_ts")
     last_contacts = (
         contacts_src.dropna(subset=["usr_id", "contact_ts"])
-        .groupBy("usr_id", F.to_date(moment).alias("contact_date"))
-        .agg(F.max(moment).alias("contact_ts"))
+        .groupBy("usr_id", F.to_date("contact_ts").alias("contact_date"))
+        .agg(F.max("contact_ts").alias("contact_ts"))
     )
-    running = (F.col("valid_from") <= moment) & (moment < F.col("valid_to"))
-    subscribed = lookup_join(subscriptions, last_contacts, ["usr_id"], "inner", running)
     plan_ids = (
-        last_contacts.unionByName(subscribed, allowMissingColumns=True)
+        last_contacts.unionByName(_running_subscriptions(last_contacts, subscriptions), allowMissingColumns=True)
         .groupBy(*last_contacts.columns)
         .agg(F.max("plan_id").alias("plan_id"))
     )
@@ -108,5 +109,21 @@ def plans_when_contacted(contacts_src: DataFrame, subscriptions: DataFrame, plan
     return with_tier(plans)
 
 
+def _running_subscriptions(contacts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Contacts with plans that were running at their instant, the highest of them included.
+
+    The time of day only matters on a subscription's first and last day. The whole days between are condensed.
+    """
+    moment, first_day, last_day = F.col("contact_ts"), F.to_date("valid_from"), F.to_date("valid_to")
+    ends = subscriptions.withColumn("contact_date", F.explode(F.array(first_day, last_day)))
+    running = (F.col("valid_from") <= moment) & (moment < F.col("valid_to"))
+    on_an_end = lookup_join(ends, contacts, ["usr_id", "contact_date"], "inner", running)
+
+    whole_days = subscriptions.withColumns({"from_day": first_day + 1, "until_day": last_day})
+    between = contacts.join(condense(whole_days, ["usr_id"], ["plan_id"]), "usr_id")
+    between = between.where(holds_on(F.col("contact_date")))
+    return on_an_end.select(*contacts.columns, "plan_id").union(between.select(*contacts.columns, "plan_id"))
+
+
 def _plan_versions(plan_history: DataFrame) -> DataFrame:
     return with_tier(as_day_periods(plan_history).drop("valid_from").withColumn("user_plan", F.lower("user_plan")))
