@@ -136,11 +136,13 @@ class _Marketplace:
         }
 
     def request(self) -> tuple:
-        engine, uri, body, response, found = self.pick([self.job_search] * 3 + [self.cv_search, self.rank, self.other])()
+        kind = self.pick([self.job_search] * 3 + [self.cv_search, self.rank, self.other])
+        engine, uri, body, response, found = kind()
         local = self.moment()
         in_utc = local + timedelta(hours=3)
         stamps = [f"{in_utc.isoformat()}Z", f"{local.isoformat()}-03:00"]
-        stamp = self.mostly(self.pick(stamps), None, "-", local.isoformat(), "2024-02-30T10:00:00Z", "2018-01-15T01:00:00Z")
+        odd_stamps = [None, "-", local.isoformat(), "2024-02-30T10:00:00Z", "2018-01-15T01:00:00Z"]
+        stamp = self.mostly(self.pick(stamps), *odd_stamps)
         filed = self.mostly(self.pick([in_utc, local]).date().isoformat(), "0000-00-00", "2024-3-04", "2023-02-29")
         shown = ",".join(self.random.choices(["1", "2", "3", "4", "5", "02", " 3", ""], k=self.random.randrange(6)))
         return (

@@ -108,10 +108,8 @@ def test_queries_are_stemmed_token_by_token(spark):
 def test_stems_of_invented_words_follow_the_step_by_step_algorithm(spark):
     chance = random.Random(2)
     endings = [*STANDARD_ENDINGS.split(), *VERB_ENDINGS.split(), *"logia logias eira eiras ci gue cie os e".split()]
-    words = {
-        "".join(chance.choices("aeioucgrt", k=chance.randrange(7)) + chance.choices(endings, k=chance.choice([1, 1, 2])))
-        for _ in range(20_000)
-    }
+    roots = ("".join(chance.choices("aeioucgrt", k=chance.randrange(7))) for _ in range(20_000))
+    words = {root + "".join(chance.choices(endings, k=chance.choice([1, 1, 2]))) for root in roots}
     with duckdb.connect() as connection:
         for name in ("query_tokens", "strict_words"):
             connection.register(name, pa.table({"words": [sorted(words)]}))

@@ -11,7 +11,6 @@ from itertools import pairwise, product
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, run_sql, stated_rows
 from tests.frames import frame
@@ -60,6 +59,7 @@ def test_a_model_without_any_contact_to_learn_from_still_scores(spark, rows):
     assert 0 < model.transform(examples("new", 1)).first().probability < 0.51
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_calibration_is_the_isotonic_fit(spark, medium_dir):
     outcomes = defaultdict(list)
     for row in stated_rows("contact_outcomes", medium_dir):
@@ -78,15 +78,11 @@ def test_calibration_is_the_isotonic_fit(spark, medium_dir):
 
 def made_up_tier(tier: str, matches: range, boost: float = 0.0) -> list[tuple]:
     """Applications whose contacts follow a known logistic curve exactly, so that chance plays no part."""
-    return [
-        (date(2024, month, 1), number + 0.5 < 200 * _logistic(0.5 * match - 1.5 + effect + boost), channel, tier, match, False)
-        for match, month, (channel, effect) in product(matches, [1, 2], [("a", 0), ("b", 0.4)])
-        for number in range(200)
-    ]
-
-
-def _logistic(value: float) -> float:
-    return 1 / (1 + math.exp(-value))
+    rows = []
+    for match, month, (channel, effect) in product(matches, [1, 2], [("a", 0), ("b", 0.4)]):
+        contacted = round(200 / (1 + math.exp(1.5 - 0.5 * match - effect - boost)))
+        rows += [(date(2024, month, 1), number < contacted, channel, tier, match, False) for number in range(200)]
+    return rows
 
 
 def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_better_matches(spark):
@@ -176,8 +172,9 @@ def test_the_forecast_follows_weekdays_and_ignores_outages_and_its_own_month(spa
 
 def test_segments_are_tight_and_describe_each_applicant(spark, medium_dir):
     applies = pd.DataFrame(stated_rows("enrich_applies", medium_dir))
-    per_user = applies.assign(good=applies.score >= 0.65, found=applies.report_channel == "Busca de Vagas").groupby("usr_id")
-    habits = np.column_stack([per_user.size(), per_user.apply_date.nunique(), per_user.good.mean(), per_user.found.mean()])
+    flagged = applies.assign(good=applies.score >= 0.65, found=applies.report_channel == "Busca de Vagas")
+    users = flagged.groupby("usr_id")
+    habits = np.column_stack([users.size(), users.apply_date.nunique(), users.good.mean(), users.found.mean()])
     result = np.array(rows_of(segments.candidate_segments(spark, medium_dir)))
     assert result[:, 1:5] == pytest.approx(habits)
 
@@ -213,5 +210,5 @@ def test_topics_recover_planted_lines_of_work_despite_a_crawler(spark):
 
 def test_topics_account_for_every_search(spark, medium_dir):
     exact = pd.DataFrame(stated_rows("keyword_supply_demand", medium_dir))
-    totals = topics.keyword_topics(spark, medium_dir).agg(*map(F.sum, ["queries", "job_searches", "cv_searches", "share"]))
+    totals = topics.keyword_topics(spark, medium_dir).groupBy().sum("queries", "job_searches", "cv_searches", "share")
     assert totals.first() == pytest.approx((len(exact), exact.job_searches.sum(), exact.cv_searches.sum(), 1))

@@ -16,7 +16,7 @@ from tests.comparing import rows_of
 from tests.frames import executed_plan, frame
 from vagalake.days import Days
 from vagalake.operators.graphs import bipartite_rank, connected_components
-from vagalake.operators.intervals import daily_counts, merge_sessions, resolve_overlaps
+from vagalake.operators.intervals import condense, daily_counts, merge_sessions, resolve_overlaps
 from vagalake.operators.joins import asof_join, lookup_join, with_followed_flag
 from vagalake.operators.ordered import exact_quantiles, first_per_key, with_previous, with_running_totals
 from vagalake.operators.similarity import one_edit_links, similar_sets
@@ -58,7 +58,8 @@ def test_values_carry_across_ranges_like_in_one_window(spark, chance):
     previous = with_previous(rows, ["key"], ["place"], F.col("value"), "previous")
     assert rows_of(previous) == rows_of(rows.select("*", F.last("value", ignorenulls=True).over(earlier)))
     totals = with_running_totals(rows, ["key"], ["place"], {"places": F.col("place")})
-    assert rows_of(totals) == rows_of(rows.select("*", F.sum("place").over(key.orderBy("place")), F.sum("place").over(key)))
+    places = F.sum("place")
+    assert rows_of(totals) == rows_of(rows.select("*", places.over(key.orderBy("place")), places.over(key)))
 
 
 def test_exact_quantiles(spark, chance):
@@ -125,8 +126,15 @@ def test_overlaps_are_won_day_by_day_and_counted_from_their_ends(spark, chance):
             winners[key, covered] = max(rank, winners.get((key, covered), rank))
     expected = Counter((rank, covered) for (_, covered), rank in winners.items())
 
-    resolved = resolve_overlaps(frame(spark, periods, "key int, from_day date, until_day date, rank int"), ["key"], ["rank"])
-    assert {(rank, covered): n for rank, covered, n in daily_counts(resolved, ["rank"], "day", "n").collect()} == expected
+    rows = frame(spark, periods, "key int, from_day date, until_day date, rank int")
+    counts = daily_counts(resolve_overlaps(rows, ["key"], ["rank"]), ["rank"], "day", "n")
+    assert {(rank, covered): n for rank, covered, n in counts.collect()} == expected
+
+
+def test_all_periods_of_a_year_condense_to_a_few_per_day(spark):
+    start, end = "DATE'2024-01-01' + int(id div 366) AS from_day", "DATE'2024-01-01' + int(id % 366) AS until_day"
+    periods = spark.range(366**2).selectExpr("0 AS key", start, end, "id AS rank")
+    assert condense(periods, ["key"], ["rank"]).count() < 10 * 366
 
 
 def test_sessions_are_the_same_whether_merged_at_once_or_in_parts(spark, chance):
@@ -140,7 +148,8 @@ def test_sessions_are_the_same_whether_merged_at_once_or_in_parts(spark, chance)
             expected.append([key, at, at, 1])
 
     schema = "key int, session_start timestamp_ntz, session_end timestamp_ntz, events bigint"
-    early, late = (frame(spark, [(key, at, at, 1) for key, at in part], schema) for part in (events[:150], events[150:]))
+    singles = [(key, at, at, 1) for key, at in events]
+    early, late = frame(spark, singles[:150], schema), frame(spark, singles[150:], schema)
     for spans in (early.union(late), merge_sessions(early, ["key"], gap, ["events"]).union(late)):
         assert rows_of(merge_sessions(spans, ["key"], gap, ["events"])) == list(map(tuple, expected))
 
@@ -184,7 +193,8 @@ def test_bipartite_rank(spark, chance, iterations):
         neighbours["user", user].append(("job", job))
     ranks = dict.fromkeys(neighbours, 1.0)
     for _ in range(iterations):
-        ranks = {node: 0.2 + 0.8 * sum(ranks[n] / len(neighbours[n]) for n in near) for node, near in neighbours.items()}
+        shares = {node: rank / len(neighbours[node]) for node, rank in ranks.items()}
+        ranks = {node: 0.2 + 0.8 * sum(shares[other] for other in near) for node, near in neighbours.items()}
 
     result = bipartite_rank(frame(spark, edges, "job int, user int"), "job", "user", iterations, damping=0.8)
     expected = {node: rank for (side, node), rank in ranks.items() if side == "job"}
@@ -211,7 +221,8 @@ def test_a_missing_id_counts_as_one_id(spark):
 
 
 def test_only_days_without_any_row_are_filled(spark):
-    summary = frame(spark, [("a", 2024, 1, 1, 5), (None, 2024, 1, 2, 7)], "kind string, year int, month int, day int, n int")
+    schema = "kind string, year int, month int, day int, n int"
+    summary = frame(spark, [("a", 2024, 1, 1, 5), (None, 2024, 1, 2, 7)], schema)
     days = Days.between(date(2024, 1, 1), date(2024, 1, 3))
     filled = fill_missing_days(summary, ["kind"], days)
     assert rows_of(filled.select("day", "kind", "n")) == [(1, "a", 5), (2, None, 7), (3, "a", 0), (3, None, 0)]

@@ -54,3 +54,10 @@ def test_a_log_partitioned_by_day_is_pruned(spark, awkward_dir, plan_of, tmp_pat
     logs = Sources(spark, awkward_dir).table("request_logs")
     logs.write.partitionBy("year", "month", "day").parquet(str(tmp_path / "request_logs.parquet"))
     assert re.search(r"PartitionFilters: \[.*2023-10-01.*\], Pushed", plan_of(datasets.RAW_JOB_SEARCHES, str(tmp_path)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_dimension_is_broadcast_only_while_it_is_small(plan_of, monkeypatch):
+    assert "SortMergeJoin" not in plan_of(datasets.ENRICHED_APPLIES)
+    monkeypatch.setattr("vagalake.sources.tables.BROADCAST_BYTES", 100)
+    assert "Broadcast" not in plan_of(datasets.ENRICHED_APPLIES)

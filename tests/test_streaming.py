@@ -61,7 +61,7 @@ def test_enriched_applications(spark, awkward_dir, run_with_a_crash, tmp_path):
 
 def test_contact_matches(spark, awkward_dir, run_with_a_crash):
     folder = run_with_a_crash(applications.start_contact_matching, "applies_src", "contacts_src")
-    assert_matches_spec(applications.contact_matches_table(spark, folder).read(), "contact_matches", awkward_dir)
+    assert_matches_spec(applications.stored_contact_matches(spark, folder), "contact_matches", awkward_dir)
 
 
 def test_job_searches(spark, awkward_dir, run_with_a_crash):

@@ -52,7 +52,7 @@ def job_live_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     their difference names the run. By then an ad, like the broadcast list of days, has one row per day at most.
     """
     sources = Sources(spark, source_dir)
-    dates = dates_as(sources.table("dim_date"), "snapshot_date_key", "day")
+    dates = dates_as(sources.dimension("dim_date"), "snapshot_date_key", "day")
     listings = sources.table("active_jobs_src").join(dates, "snapshot_date_key")
     newest_first = F.row_number().over(Window.orderBy(F.desc("day")))
     snapshot_days = listings.select("day").distinct().withColumn("age", newest_first)

@@ -59,7 +59,7 @@ def channel_growth(
         .agg(F.map_from_entries(F.collect_list(F.struct("month_start", "count"))).alias("per_month"))
     )
     working_days = (
-        calendar_table(data.table("dim_date"), month, months_back, years_back=0)
+        calendar_table(data.dimension("dim_date"), month, months_back, years_back=0)
         .groupBy(month_start(F.col("cal_date")).alias("month_start"))
         .agg(F.count_if(F.col("day_type") == WORKING_DAY).cast("int").alias("working_days"))
     )
@@ -132,7 +132,10 @@ def time_to_first_contact(spark: SparkSession, source_dir: str, lake_dir: str |
 
 
 def applicant_retention(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Monthly cohorts of first-time applicants by first channel, and how many apply again in each later month."""
+    """Monthly cohorts of first-time applicants by first channel, and how many apply again in each later month.
+
+    Applications are reduced to one row per user and month before a user's rows are brought together.
+    """
     applies = with_named_channel(Workspace.open(spark, source_dir, lake_dir).read(ENRICHED_APPLIES))
     user_months = (
         applies.where(F.col("usr_id").isNotNull())

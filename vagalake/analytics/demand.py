@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from vagalake.functions.keywords import normalize_keywords
 from vagalake.functions.values import first_match, growth
 from vagalake.operators.joins import lookup_join
 from vagalake.operators.ordered import with_previous
+from vagalake.operators.summaries import union_labelled
 from vagalake.plans.workspace import Workspace
 from vagalake.reports.calendar import EARLIER_PERIOD
 from vagalake.reports.keywords import CVS, JOBS, RECENT_PERIOD
@@ -27,12 +27,10 @@ def with_query(searches: DataFrame) -> DataFrame:
 
 def searches_of_both_sides(data: Workspace) -> DataFrame:
     """Organic job searches and all résumé searches that have a query, with their ``side`` and ``searcher``."""
-    jobs = data.read(JOBS.raw).where(F.col("is_pja") == 0).withColumn("num_cvs", F.lit(None))
-    sides = (
-        rows.select(F.lit(product.name).alias("side"), F.col(product.searcher).alias("searcher"), "keywords", "num_cvs")
-        for product, rows in ((JOBS, jobs), (CVS, data.read(CVS.raw)))
-    )
-    return with_query(reduce(DataFrame.union, sides))
+    organic = data.read(JOBS.raw).where(F.col("is_pja") == 0)
+    jobs = organic.select(F.col(JOBS.searcher).alias("searcher"), "keywords", F.lit(None).alias("num_cvs"))
+    cvs = data.read(CVS.raw).select(F.col(CVS.searcher).alias("searcher"), "keywords", "num_cvs")
+    return with_query(union_labelled("side", {JOBS.name: jobs, CVS.name: cvs}))
 
 
 def keyword_reformulations(
@@ -70,8 +68,8 @@ def keyword_trends(
     for name in periods:
         placed = lookup_join(placed, _places(stems, f"searches_{name}", f"place_{name}"), [f"searches_{name}"])
     now, before = F.col("searches_now"), F.col("searches_before")
-    trend = first_match([(before == 0, "new"), (now == 0, "gone"), (now > before, "up"), (now < before, "down")], "flat")
-    return placed.withColumns({"growth": growth(now, before), "trend": trend})
+    trends = [(before == 0, "new"), (now == 0, "gone"), (now > before, "up"), (now < before, "down")]
+    return placed.withColumns({"growth": growth(now, before), "trend": first_match(trends, "flat")})
 
 
 def _places(stems: DataFrame, searches: str, place: str) -> DataFrame:

@@ -94,7 +94,7 @@ def approx_active_applicants(
 
     def sketch(days: Days) -> DataFrame:
         applies = data.sources.timed("applies_src", "apply_datetime", days)
-        return daily_applicant_sketches(applies, data.table("dim_origin"))
+        return daily_applicant_sketches(applies, data.dimension("dim_origin"))
 
     data.lake.load(APPLICANT_SKETCHES, sketch, needed, overwrite)
     return rolling_applicants(data.lake.read(APPLICANT_SKETCHES, needed), end_dates, spans)
@@ -110,9 +110,10 @@ def approx_frequent_keywords(
 def approx_score_quantiles(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The distribution of match scores per channel and month, to see drift behind the qualified share."""
     quantiles = F.percentile_approx("score", list(SCORE_QUANTILES.values()), RANK_ACCURACY)
+    named = [quantiles[index].alias(name) for index, name in enumerate(SCORE_QUANTILES)]
     return (
         with_named_channel(Workspace.open(spark, source_dir, lake_dir).read(ENRICHED_APPLIES))
         .where(F.col("score").isNotNull())
         .groupBy("channel", month_start(F.col("apply_date")).alias("month_start"))
-        .agg(F.count("*").alias("scored"), *(quantiles[index].alias(name) for index, name in enumerate(SCORE_QUANTILES)))
+        .agg(F.count("*").alias("scored"), *named)
     )

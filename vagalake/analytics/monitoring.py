@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from vagalake.functions.channels import SERVER_ERROR
 from vagalake.functions.times import month_start, partition_day
 from vagalake.functions.values import is_true
 from vagalake.operators.ordered import with_running_totals
+from vagalake.operators.summaries import union_labelled
 from vagalake.plans.workspace import Workspace
 from vagalake.session import materialize
 from vagalake.settings import BLOCKED_EMPLOYERS
@@ -115,16 +115,17 @@ def arrival_delays(spark: SparkSession, source_dir: str, lake_dir: str | None =
     A load never returns to a stored day, so this tells how far back a reload has to reach to miss little.
     """
     data = Workspace.open(spark, source_dir, lake_dir)
+    loaded_after = F.date_diff(F.to_date("loaded_at"), F.to_date("apply_datetime")).alias("delay_days")
+    filed_after = F.date_diff(partition_day(), "search_date").alias("delay_days")
     delays = {
-        "applies": data.table("applies_src").select(F.date_diff(F.to_date("loaded_at"), F.to_date("apply_datetime"))),
-        "job searches": data.read(RAW_JOB_SEARCHES).select(F.date_diff(partition_day(), "search_date")),
-        "cv searches": data.read(RAW_CV_SEARCHES).select(F.date_diff(partition_day(), "search_date")),
+        "applies": data.table("applies_src").select(loaded_after),
+        "job searches": data.read(RAW_JOB_SEARCHES).select(filed_after),
+        "cv searches": data.read(RAW_CV_SEARCHES).select(filed_after),
     }
-    labelled = (rows.toDF("delay_days").withColumn("source", F.lit(name)) for name, rows in delays.items())
     source = Window.partitionBy("source")
     arrived = F.sum("row_count").over(source.orderBy("delay_days")) / F.sum("row_count").over(source)
     return (
-        reduce(DataFrame.union, labelled)
+        union_labelled("source", delays)
         .dropna()
         .groupBy("source", "delay_days")
         .agg(F.count("*").alias("row_count"))

@@ -1,4 +1,4 @@
-"""The subscriber base: how many candidates each tier has, and how they move between tiers."""
+"""Subscribers: which plan they had when, how many each tier has, and how they move between tiers."""
 
 from __future__ import annotations
 
@@ -9,12 +9,36 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.days import Days, Month
+from vagalake.functions.times import partition_day
 from vagalake.operators.intervals import daily_counts, holds_on
-from vagalake.plans.subscriptions import PLAN_PRECEDENCE, as_day_periods, plans_held, with_plan_version
+from vagalake.plans.subscriptions import (
+    PLAN_PRECEDENCE,
+    as_day_periods,
+    covering_plans,
+    plans_held,
+    plans_when_contacted,
+    with_plan_version,
+)
+from vagalake.plans.workspace import Workspace
 from vagalake.settings import REPORT_MONTH, REPORT_WINDOW
+from vagalake.sources.datasets import RAW_JOB_SEARCHES
 from vagalake.sources.tables import Sources
 
 
+def user_plan_snapshot(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Every plan in force at the end of each day for the users who searched that day, overlaps included."""
+    data = Workspace.open(spark, source_dir, lake_dir)
+    searched = data.read(RAW_JOB_SEARCHES).select("usr_id", partition_day().alias("plan_date"))
+    return covering_plans(searched, data.table("subscription_history"), data.dimension("plan_history"))
+
+
+def contact_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The plan that each candidate had when contacted, one per candidate and day."""
+    sources = Sources(spark, source_dir)
+    contacts, subscriptions = sources.table("contacts_src"), sources.table("subscription_history")
+    return plans_when_contacted(contacts, subscriptions, sources.dimension("plan_history"))
+
+
 def subscriber_base_daily(spark: SparkSession, source_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
     """Subscribers per tier at the end of every report day: the base against which tier volumes are read.
 
@@ -24,7 +48,7 @@ def subscriber_base_daily(spark: SparkSession, source_dir: str, month: Month = R
     held = plans_held(sources.table("subscription_history"), days)
     per_plan = daily_counts(held, ["plan_id"], "plan_date", "users").where(days.covers(F.col("plan_date")))
     return (
-        with_plan_version(per_plan, sources.table("plan_history"), "plan_date")
+        with_plan_version(per_plan, sources.dimension("plan_history"), "plan_date")
         .groupBy("plan_date", "subscription")
         .agg(F.sum("users").alias("users"))
         .withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("plan_date")))
@@ -39,7 +63,7 @@ def tier_transitions(spark: SparkSession, source_dir: str, month: Month = REPORT
     for side in ("from", "to"):
         held = moves.select("*", f"{side}.*")
         tier = F.when(F.col(side).isNotNull(), F.col("subscription")).alias(f"{side}_tier")
-        moves = with_plan_version(held, sources.table("plan_history"), "held_on").select(*moves.columns, tier)
+        moves = with_plan_version(held, sources.dimension("plan_history"), "held_on").select(*moves.columns, tier)
     return moves.groupBy("month_end", "from_tier", "to_tier").agg(F.sum("count").alias("users"))
 
 

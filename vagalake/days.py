@@ -169,7 +169,7 @@ def _shifted(day: date, offset: int) -> date:
 
 
 def _literal(day: date, data_type: str) -> Column:
-    return F.lit(day.isoformat()).cast(data_type)
+    return F.expr(f"{data_type} '{day}'")
 
 
 def _meets(start: Column, end: Column, span: Span, data_type: str) -> Column:

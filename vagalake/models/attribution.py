@@ -34,8 +34,12 @@ def journey_steps(touches: DataFrame, contacts: DataFrame) -> Steps:
     first_touches = touches.groupBy("usr_id").agg(F.min("apply_datetime").alias("first_touch"))
     wins = with_first_after(first_touches, contacts, ["usr_id"], "first_touch", "contact_ts")
     won = F.col("contact_ts").isNotNull()
-    kept = lookup_join(touches, wins, ["usr_id"]).where(~won | (F.col("apply_datetime") <= F.col("contact_ts")))
-    journeys = with_previous(kept.select(*touches.columns, won.alias("won")), ["usr_id"], order, F.col("channel"), "source")
+    kept = (
+        lookup_join(touches, wins, ["usr_id"])
+        .where(~won | (F.col("apply_datetime") <= F.col("contact_ts")))
+        .select(*touches.columns, won.alias("won"))
+    )
+    journeys = with_previous(kept, ["usr_id"], order, F.col("channel"), "source")
 
     # Every entry into a channel is followed by a step to another touch, or else by the journey's end.
     steps: Counter[tuple[str, str]] = Counter()
@@ -78,6 +82,6 @@ def channel_journey_attribution(spark: SparkSession, source_dir: str) -> DataFra
     """Won candidates credited to each channel by how many wins would be lost without it, not by last touch."""
     sources = Sources(spark, source_dir)
     applies = latest_versions(sources.table("applies_src")).dropna(subset=["usr_id", "apply_datetime"])
-    touches = with_named_channel(applies.join(origin_channels(sources.table("dim_origin")), "origin_id", "left"))
+    touches = with_named_channel(applies.join(origin_channels(sources.dimension("dim_origin")), "origin_id", "left"))
     credits = channel_credits(journey_steps(touches, sources.table("contacts_src")))
     return spark.createDataFrame(credits, CREDIT_SCHEMA)

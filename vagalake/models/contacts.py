@@ -48,10 +48,10 @@ def contact_examples(sources: Sources) -> DataFrame:
     ``match`` is the score's distance from the qualified line in tenths, to two digits of the score, and is 0
     where ``unscored`` is true.
     """
-    plans = sources.table("plan_history").select("plan_key", "user_plan", "user_plan_price")
+    plans = sources.dimension("plan_history").select("plan_key", "user_plan", "user_plan_price")
     described = (
         contact_outcomes(sources)
-        .join(origin_channels(sources.table("dim_origin")), "origin_id", "left")
+        .join(origin_channels(sources.dimension("dim_origin")), "origin_id", "left")
         .join(plans, "plan_key", "left")
     )
     score = F.when(F.col("score") < 0, 0).when(F.col("score") > 1, 1).otherwise(F.col("score"))
@@ -116,7 +116,9 @@ def calibration_curve(outcomes: DataFrame) -> DataFrame:
     )
     if per_score.isEmpty():
         return per_score.withColumnRenamed("rate", "fitted_rate")
-    isotonic = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="examples", predictionCol="fitted_rate")
+    isotonic = IsotonicRegression(
+        featuresCol="score", labelCol="rate", weightCol="examples", predictionCol="fitted_rate"
+    )
     return isotonic.fit(per_score).transform(per_score).drop("rate")
 
 

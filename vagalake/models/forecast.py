@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vagalake.days import ONE_DAY, Days, Month
@@ -50,8 +50,8 @@ def forecast_month(daily: DataFrame, dim_date: DataFrame, month: Month, channels
     )
     last_year = month.shifted(-12)
     level = _ratio(by_channel, LEVEL_PRIOR, _lead_in(month))
-    season = _ratio(by_channel, SEASON_PRIOR, last_year.window()) / _ratio(by_channel, SEASON_PRIOR, _lead_in(last_year))
-    forecast = usual.select("channel", day, "applies", (F.col("usual") * level * season).alias("forecast"))
+    during, before = (_ratio(by_channel, SEASON_PRIOR, days) for days in (last_year.window(), _lead_in(last_year)))
+    forecast = usual.select("channel", day, "applies", (F.col("usual") * level * during / before).alias("forecast"))
     return forecast.where(month.window().covers(day))
 
 
@@ -59,7 +59,7 @@ def _lead_in(month: Month) -> Days:
     return Days.between(month.first - LEAD_IN, month.first - ONE_DAY)
 
 
-def _ratio(window, prior: float, days: Days | None = None) -> Column:
+def _ratio(window: WindowSpec, prior: float, days: Days | None = None) -> Column:
     """Known over usual applications within a window, on the given days or on all."""
     counted = F.col("known").isNotNull() & (days.covers(F.col("apply_date")) if days else F.lit(True))
     known, usual = (F.zeroifnull(F.sum(F.when(counted, F.col(name))).over(window)) for name in ("known", "usual"))
@@ -76,4 +76,4 @@ def daily_applies_forecast(
         .groupBy(F.col("report_channel").alias("channel"), "apply_date")
         .agg(F.count("*").alias("applies"))
     )
-    return forecast_month(daily, data.table("dim_date"), month, CANDIDATE_CHANNELS)
+    return forecast_month(daily, data.dimension("dim_date"), month, CANDIDATE_CHANNELS)

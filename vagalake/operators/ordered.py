@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vagalake.session import materialize
@@ -106,7 +106,7 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
 
 
-def _before(keys: Sequence[str], order: Sequence[str]):
+def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

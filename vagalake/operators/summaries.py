@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from vagalake.session import materialize
 MIN_LABELLED_SHARE = 0.03
 
 
+def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """Tables with the same columns as one, whose first column ``label`` tells which part a row is from."""
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))
+
+
 def count_with_ids(rows: DataFrame, groups: Sequence[str], measure: str, id_column: str) -> DataFrame:
     """Per group: its rows as ``measure``, its distinct ``ids`` (null is one) and ``<measure>_per_ids``."""
     counted = rows.groupBy(*groups).agg(

@@ -1,8 +1,4 @@
-"""The small lookup tables that enrichment joins to: channels, devices, contact types, plans and dates.
-
-None of them carries a broadcast hint. Spark broadcasts them because their files are small, and would shuffle
-them if they were not.
-"""
+"""The small lookup tables that enrichment joins to: channels, devices, contact types, plans and dates."""
 
 from __future__ import annotations
 

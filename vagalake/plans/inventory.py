@@ -6,12 +6,13 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagalake.days import ALL_DAYS, Days, Month
 from vagalake.functions.json_text import top_level_values
 from vagalake.functions.times import partition_day
+from vagalake.operators.summaries import union_labelled
 from vagalake.plans.workspace import Workspace
 from vagalake.settings import HISTORY_WINDOW, KEYWORD_WINDOW, REPORT_MONTH
 from vagalake.sources import datasets
@@ -46,13 +47,14 @@ def day_status(lake: Lake, checked: Iterable[Dataset], days: Days) -> DataFrame:
     return reduce(DataFrame.union, map(status, checked))
 
 
-def day_drift(data: Workspace, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
+def day_drift(data: Workspace, dataset: Dataset, days: Days = ALL_DAYS, also: Sequence[Column] = ()) -> DataFrame:
     """Each stored day's ``row_count`` beside the ``current_rows`` that loading it now would give.
 
     Loads skip stored days, so rows that reached their input late show up here: a ``stale`` day needs a reload.
+    ``also`` are further aggregates over the stored rows.
     """
     current = data.build(dataset, days).groupBy(partition_day().alias("partition_date")).count()
-    compared = data.lake.day_counts(dataset, days).join(current, "partition_date", "left")
+    compared = data.lake.day_counts(dataset, days, also).join(current, "partition_date", "left")
     with_current = compared.withColumn("current_rows", F.zeroifnull("count")).drop("count")
     return with_current.withColumn("stale", F.col("current_rows") != F.col("row_count"))
 
@@ -100,7 +102,7 @@ def read_dates(
     data = Workspace.open(spark, source_dir, lake_dir).stored([searches])
     reads = {"one_day": data.read(searches, Days.of([one_day])), "many_days": data.read_dated(searches, many_days)}
     columns = [partition_day().alias("partition_date"), "search_date", "search_datetime", "usr_id", "keywords"]
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("request"), *columns) for name, rows in reads.items()))
+    return union_labelled("request", reads).select("request", *columns)
 
 
 def discover_filter_keys(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -108,4 +110,4 @@ def discover_filter_keys(spark: SparkSession, source_dir: str, lake_dir: str | N
     data = Workspace.open(spark, source_dir, lake_dir)
     jobs = filter_key_usage(data.read(datasets.RAW_JOB_SEARCHES), datasets.JOB_FILTER_KEYS)
     cvs = filter_key_usage(data.read(datasets.RAW_CV_SEARCHES), datasets.CV_FILTER_KEYS)
-    return jobs.select(F.lit("jobs").alias("side"), "*").union(cvs.select(F.lit("cvs"), "*"))
+    return union_labelled("side", {"jobs": jobs, "cvs": cvs})

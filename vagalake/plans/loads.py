@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vagalake.days import ALL_DAYS, Days
-from vagalake.functions.times import partition_day
-from vagalake.plans.subscriptions import covering_plans, plans_when_contacted
 from vagalake.plans.workspace import RECIPES, Workspace
 from vagalake.settings import DEFAULT_SETTINGS, LoadSettings
 from vagalake.sources import datasets
@@ -111,16 +108,3 @@ def merge_contacts_applies(spark: SparkSession, source_dir: str, **options) -> D
 def merge_applies_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Attribute each stored application to the latest search of the 24 hours before that showed the job."""
     return load_dataset(datasets.APPLIES_SEARCHES, spark, source_dir, **options)
-
-
-def user_plan_snapshot(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Every plan in force at the end of each day for the users who searched that day, overlaps included."""
-    data = Workspace.open(spark, source_dir, lake_dir)
-    searched = data.read(datasets.RAW_JOB_SEARCHES).select(F.col("usr_id"), partition_day().alias("plan_date"))
-    return covering_plans(searched, data.table("subscription_history"), data.table("plan_history"))
-
-
-def contact_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The plan that each candidate had when contacted, one per candidate and day."""
-    data = Workspace.open(spark, source_dir)
-    return plans_when_contacted(*map(data.table, ("contacts_src", "subscription_history", "plan_history")))

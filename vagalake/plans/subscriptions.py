@@ -19,6 +19,7 @@ from vagalake.operators.intervals import condense, holds_on, resolve_overlaps
 from vagalake.operators.joins import lookup_join
 from vagalake.operators.ordered import first_per_key
 from vagalake.plans.dimensions import with_tier
+from vagalake.session import materialize
 
 END_OF_DAY = timedelta(hours=23, minutes=59, seconds=59)
 
@@ -53,12 +54,18 @@ def plans_held(subscriptions: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
 def with_plan_version(rows: DataFrame, plan_history: DataFrame, day: str) -> DataFrame:
     """Add the name in lower case, price and tier that the rows' ``plan_id`` had at the end of ``day``.
 
-    Among overlapping versions of a plan, the highest key wins.
+    Among overlapping versions the highest key wins. Plans are a dimension, so each one's versions fit in a list.
     """
     described = ["user_plan", "user_plan_price", "subscription"]
-    versions = resolve_overlaps(_plan_versions(plan_history), ["plan_id"], ["plan_key", *described])
-    in_force = lookup_join(rows, versions, ["plan_id"], where=holds_on(F.col(day)))
-    return in_force.select(*rows.columns, *described).fillna(UNKNOWN_TIER, ["subscription"])
+    version = F.struct("plan_key", "from_day", "until_day", *described)
+    versions = _plan_versions(plan_history).groupBy("plan_id").agg(F.collect_list(version).alias("_versions"))
+    in_force = F.filter("_versions", lambda each: (each.from_day <= F.col(day)) & (F.col(day) < each.until_day))
+    return (
+        lookup_join(rows, versions, ["plan_id"])
+        .withColumn("_version", F.array_max(in_force))
+        .select(*rows.columns, *(f"_version.{column}" for column in described))
+        .fillna(UNKNOWN_TIER, ["subscription"])
+    )
 
 
 def with_end_of_day_plan(
@@ -78,7 +85,7 @@ def covering_plans(user_days: DataFrame, subscriptions: DataFrame, plan_history:
     busy user over tasks, and keeps the work in proportion to the result.
     """
     day, month = F.col("plan_date"), F.col("_month")
-    wanted = user_days.select("usr_id", day).dropna().distinct().withColumn("_month", month_start(day))
+    wanted = materialize(user_days.select("usr_id", day).dropna().distinct()).withColumn("_month", month_start(day))
     in_the_month = (F.col("from_day") <= F.last_day(month)) & (month < F.col("until_day"))
     months = wanted.select("usr_id", month).distinct()
     nearby = lookup_join(as_day_periods(subscriptions), months, ["usr_id"], "inner", in_the_month)
@@ -105,7 +112,7 @@ def plans_when_contacted(contacts_src: DataFrame, subscriptions: DataFrame, plan
     )
     newest = first_per_key(plan_history, ["plan_id"], [F.desc("plan_key")])
     name = F.coalesce(F.lower("user_plan"), F.lit("none")).alias("user_plan")
-    plans = plan_ids.join(newest, "plan_id", "left").select("usr_id", "contact_date", name, "user_plan_price")
+    plans = lookup_join(plan_ids, newest, ["plan_id"]).select("usr_id", "contact_date", name, "user_plan_price")
     return with_tier(plans)
 
 

@@ -60,6 +60,10 @@ class Workspace:
         """A whole source table."""
         return self.sources.table(name)
 
+    def dimension(self, name: str) -> DataFrame:
+        """A dimension table for facts to join to."""
+        return self.sources.dimension(name)
+
     def read(self, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
         """The rows of a dataset that belong under the given days."""
         return self.lake.read(dataset, days) if self.lake else self.build(dataset, days)
@@ -126,30 +130,30 @@ def datasets_named(names: Iterable[str]) -> list[Dataset]:
 @_builds(datasets.RAW_APPLIES)
 def _raw_applies(data: Workspace, days: Days) -> DataFrame:
     applies = data.sources.timed("applies_src", "apply_datetime", days)
-    return warehouse.raw_applies(applies, data.table("plan_history"))
+    return warehouse.raw_applies(applies, data.dimension("plan_history"))
 
 
 @_builds(datasets.RAW_ATTEMPTS)
 def _raw_attempts(data: Workspace, days: Days) -> DataFrame:
     attempts = data.sources.timed("attempts_src", "apply_attempt_datetime", days)
-    return warehouse.raw_attempts(attempts, data.table("plan_history"))
+    return warehouse.raw_attempts(attempts, data.dimension("plan_history"))
 
 
 @_builds(datasets.RAW_CONTACTS)
 def _raw_contacts(data: Workspace, days: Days) -> DataFrame:
-    return warehouse.raw_contacts(data.sources.booked("contacts_src", "date_key", days), data.table("dim_date"))
+    return warehouse.raw_contacts(data.sources.booked("contacts_src", "date_key", days), data.dimension("dim_date"))
 
 
 @_builds(datasets.RAW_POSTINGS)
 def _raw_postings(data: Workspace, days: Days) -> DataFrame:
     postings = data.sources.timed("postings_src", "activated_at", days)
-    return warehouse.raw_postings(postings, data.table("dim_attendant"), data.settings.organisations)
+    return warehouse.raw_postings(postings, data.dimension("dim_attendant"), data.settings.organisations)
 
 
 @_builds(datasets.RAW_ACTIVE_JOBS)
 def _raw_active_jobs(data: Workspace, days: Days) -> DataFrame:
     snapshots = data.sources.booked("active_jobs_src", "snapshot_date_key", days)
-    return warehouse.raw_active_jobs(snapshots, data.table("dim_attendant"), data.table("dim_date"))
+    return warehouse.raw_active_jobs(snapshots, data.dimension("dim_attendant"), data.dimension("dim_date"))
 
 
 @_builds(datasets.RAW_JOB_SEARCHES)
@@ -174,12 +178,12 @@ def _raw_service_health(data: Workspace, days: Days) -> DataFrame:
 
 @_builds(datasets.ENRICHED_APPLIES, datasets.RAW_APPLIES)
 def _enriched_applies(data: Workspace, days: Days) -> DataFrame:
-    return enrich.enriched_applies(data.read(datasets.RAW_APPLIES, days), data.table("dim_origin"))
+    return enrich.enriched_applies(data.read(datasets.RAW_APPLIES, days), data.dimension("dim_origin"))
 
 
 @_builds(datasets.ENRICHED_ATTEMPTS, datasets.RAW_ATTEMPTS)
 def _enriched_attempts(data: Workspace, days: Days) -> DataFrame:
-    return enrich.enriched_attempts(data.read(datasets.RAW_ATTEMPTS, days), data.table("dim_origin"))
+    return enrich.enriched_attempts(data.read(datasets.RAW_ATTEMPTS, days), data.dimension("dim_origin"))
 
 
 @_builds(datasets.ENRICHED_CONTACTS, datasets.RAW_CONTACTS)
@@ -187,15 +191,15 @@ def _enriched_contacts(data: Workspace, days: Days) -> DataFrame:
     plans = subscriptions.plans_when_contacted(
         data.sources.timed("contacts_src", "contact_ts", days),
         data.table("subscription_history"),
-        data.table("plan_history"),
+        data.dimension("plan_history"),
     )
-    return enrich.enriched_contacts(data.read(datasets.RAW_CONTACTS, days), data.table("dim_contact_type"), plans)
+    return enrich.enriched_contacts(data.read(datasets.RAW_CONTACTS, days), data.dimension("dim_contact_type"), plans)
 
 
 @_builds(datasets.ENRICHED_JOB_SEARCHES, datasets.RAW_JOB_SEARCHES)
 def _enriched_job_searches(data: Workspace, days: Days) -> DataFrame:
-    searches = data.read(datasets.RAW_JOB_SEARCHES, days)
-    return enrich.enriched_job_searches(searches, data.table("subscription_history"), data.table("plan_history"), days)
+    searches, history = data.read(datasets.RAW_JOB_SEARCHES, days), data.table("subscription_history")
+    return enrich.enriched_job_searches(searches, history, data.dimension("plan_history"), days)
 
 
 @_builds(datasets.ENRICHED_CV_SEARCHES, datasets.RAW_CV_SEARCHES)

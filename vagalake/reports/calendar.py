@@ -67,5 +67,5 @@ def report_calendar(
     spark: SparkSession, source_dir: str, calendars: Sequence[tuple[Month, int, int]] = USUAL_CALENDARS
 ) -> DataFrame:
     """The days of month-over-month and year-over-year windows, with period, month labels and day type."""
-    dim_date = Sources(spark, source_dir).table("dim_date")
+    dim_date = Sources(spark, source_dir).dimension("dim_date")
     return reduce(DataFrame.union, (calendar_table(dim_date, *calendar) for calendar in calendars))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from vagalake.days import Month
 from vagalake.functions.channels import CV_SEARCH, JOB_SEARCH
 from vagalake.operators.ordered import top_per_key
+from vagalake.operators.summaries import union_labelled
 from vagalake.plans.enrich import with_keyword_forms
 from vagalake.plans.workspace import Workspace
 from vagalake.reports.calendar import period_of
@@ -56,8 +56,8 @@ SEARCH_PRODUCTS = (JOBS, CVS)
 
 def most_searched(summaries: Mapping[SearchProduct, DataFrame], limit: int = TOP_KEYWORDS) -> DataFrame:
     """The ``limit`` most searched non-empty stems per search product and period; ties go by the stem."""
-    labelled = (summary.withColumn("channel", F.lit(product.channel)) for product, summary in summaries.items())
-    queries = reduce(DataFrame.union, labelled).where(F.col("keywords_stem") != "")
+    by_channel = union_labelled("channel", {product.channel: summary for product, summary in summaries.items()})
+    queries = by_channel.where(F.col("keywords_stem") != "")
     top = top_per_key(queries, ["channel", "period"], [F.desc("searches"), "keywords_stem"], limit, "place")
     return top.select("channel", "period", "place", "keywords_stem", "searches", "ids")
 

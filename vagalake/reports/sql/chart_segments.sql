@@ -10,7 +10,8 @@ WITH segments(chart, channel, year, month_num, day, category, stats) AS (
                        ELSE breakdown = 'subscription' END
     GROUP BY ALL
     UNION ALL
-    SELECT 'daily share', channel, year, month_num, day, coalesce(apply_device_channel, 'Indefinido'), sum(stats)::BIGINT
+    SELECT 'daily share', channel, year, month_num, day, coalesce(apply_device_channel, 'Indefinido'),
+           sum(stats)::BIGINT
     FROM section_days WHERE section = 'applies' GROUP BY ALL
     UNION ALL
     SELECT 'monthly volume', channel, year, month_num, NULL, subscription, sum(stats)::BIGINT

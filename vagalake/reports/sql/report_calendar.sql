@@ -1,7 +1,9 @@
 WITH current_days AS (
-    SELECT *, unnest(generate_series(report_month - to_months(months_back), last_day(report_month), INTERVAL 1 DAY)) AS day
+    SELECT *, unnest(generate_series(report_month - to_months(months_back),
+                                     last_day(report_month), INTERVAL 1 DAY)) AS day
     FROM (VALUES (DATE '2024-03-01', 5, 1), (DATE '2024-03-01', 11, 2),
-                 (DATE '2024-02-01', 0, 1), (DATE '2025-02-01', 0, 1)) AS requests(report_month, months_back, years_back)
+                 (DATE '2024-02-01', 0, 1), (DATE '2025-02-01', 0, 1))
+         AS requests(report_month, months_back, years_back)
 ), moved AS (
     SELECT *, (day - to_years(years::INT))::DATE AS cal_date
     FROM (SELECT *, unnest(range(years_back + 1)) AS years FROM current_days)

@@ -85,7 +85,8 @@ def summarise(
         return summary
 
     filled = fill_missing_days(summary, [group for group in groups if group not in DAY_COLUMNS], days)
-    return with_day_type(filled, partition_day(), data.table("dim_date")).withColumn("day", two_digits(F.col("day")))
+    typed = with_day_type(filled, partition_day(), data.dimension("dim_date"))
+    return typed.withColumn("day", two_digits(F.col("day")))
 
 
 @dataclass(frozen=True)

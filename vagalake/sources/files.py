@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,19 @@ class Folder:
         system, path = self._resolve(self.path)
         system.mkdirs(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        system, path = self._resolve(self.path)
+        return system.getContentSummary(path).getLength()
+
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """A new subfolder that is removed again after the block, unless the block fails."""
+        made = self / uuid.uuid4().hex
+        yield made
+        system, path = self._resolve(made.path)
+        system.delete(path, True)
+
     def matching(self, pattern: str) -> list[str]:
         """The paths below this folder that fit a glob pattern, relative to it and sorted."""
         literal = re.sub(r"([*?\[\]{}])", r"\\\1", self.path)

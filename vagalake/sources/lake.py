@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagalake.days import ALL_DAYS, Days, Month
@@ -56,10 +56,10 @@ class Lake:
         """
         return self._months(dataset, days).where(days.covers(partition_day())).select(*dataset.columns)
 
-    def day_counts(self, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
-        """``row_count`` per stored ``partition_date``. It takes only the files' footers to tell."""
-        per_day = self.read(dataset, days).groupBy(*DAY_COLUMNS).agg(F.count("*").alias("row_count"))
-        return per_day.select(partition_day().alias("partition_date"), "row_count")
+    def day_counts(self, dataset: Dataset, days: Days = ALL_DAYS, also: Sequence[Column] = ()) -> DataFrame:
+        """``row_count``, which takes only the files' footers, and any other aggregates per ``partition_date``."""
+        per_day = self.read(dataset, days).groupBy(*DAY_COLUMNS).agg(F.count("*").alias("row_count"), *also)
+        return per_day.select(partition_day().alias("partition_date"), "*").drop(*DAY_COLUMNS)
 
     def stored_days(self, dataset: Dataset, days: Days = ALL_DAYS) -> Days:
         """Those of the ``days`` that hold at least one row; empty folders and temporary files hold none."""

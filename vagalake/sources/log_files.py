@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from vagalake.sources.tables import SCHEMAS
 
 OK = "ok"
 RECORD_SCHEMA = f"{SCHEMAS['request_logs']}, unreadable_line string"
+QUARANTINE_SCHEMA = f"{RECORD_SCHEMA}, verdict string, delivery string"
 
 
 def read_log_files(spark: SparkSession, files: str) -> DataFrame:
@@ -44,16 +47,18 @@ def land_log_files(spark: SparkSession, files: str, target_dir: str, delivery: s
     others go unchanged, with their verdict, to ``<target_dir>/quarantine/delivery=<delivery>``. Landing a
     delivery again therefore doubles nothing.
     """
-    landed = Folder(spark, target_dir) / "request_logs.parquet"
-    quarantine = Folder(spark, target_dir) / f"quarantine/delivery={delivery}"
+    if not re.fullmatch(r"[\w.-]+", delivery):
+        raise ValueError(f"A delivery is named with letters, digits, dots and dashes only, not {delivery!r}.")
+    landed, quarantine = Folder(spark, target_dir) / "request_logs.parquet", Folder(spark, target_dir) / "quarantine"
     with persisted(read_log_files(spark, files).withColumn("verdict", verdict())) as records:
         good = records.where(F.col("verdict") == OK).drop("verdict", "unreadable_line")
+        bad = records.where(F.col("verdict") != OK).withColumn("delivery", F.lit(delivery))
         write_partitions(good, landed.path, DAY_COLUMNS)
-        days = Days.seen_in(good, lake_day())
-        records.where(F.col("verdict") != OK).hint("rebalance").write.parquet(quarantine.path, mode="overwrite")
+        write_partitions(bad, quarantine.path, ["delivery"])
+        days, any_bad = Days.seen_in(good, lake_day()), not bad.isEmpty()
 
     months = sorted({f"year={day.year:04d}/month={day.month:02d}" for day in days})
-    kept = landed.read(SCHEMAS["request_logs"], months).where(days.covers(lake_day()))
-    set_aside = spark.read.schema(records.schema).parquet(quarantine.path).drop("unreadable_line")
-    everything = kept.withColumn("verdict", F.lit(OK)).unionByName(set_aside)
-    return everything.groupBy("year", "month", "engine", "verdict").agg(F.count("*").alias("row_count"))
+    kept = landed.read(SCHEMAS["request_logs"], months).where(days.covers(lake_day())).withColumn("verdict", F.lit(OK))
+    set_aside = quarantine.read(QUARANTINE_SCHEMA, [f"delivery={delivery}"] if any_bad else [])
+    written = kept.unionByName(set_aside, allowMissingColumns=True)
+    return written.groupBy("year", "month", "engine", "verdict").agg(F.count("*").alias("row_count"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vagalake.days import ALL_DAYS, Days
 from vagalake.functions.times import lake_day
+from vagalake.functions.values import any_of
+from vagalake.sources.files import Folder
 from vagalake.sources.jdbc import Warehouse
 
 SCHEMAS = {
@@ -43,6 +45,10 @@ FACT_IDS = {
     "subscription_history": "usr_id",
 }
 
+# The largest dimension that is sent to every executor, as Parquet files or as rows of a database.
+BROADCAST_BYTES = 8 * 2**20
+BROADCAST_ROWS = 100_000
+
 
 class Sources:
     """Source tables as ``<folder>/<name>.parquet``, each a file or a folder, partitioned or not.
@@ -52,21 +58,33 @@ class Sources:
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
         self.warehouse = warehouse
         self._sql_names = warehouse.tables if warehouse else {}
 
     def table(self, name: str) -> DataFrame:
         """A whole table."""
         if name not in self._sql_names:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            return self.spark.read.schema(SCHEMAS[name]).parquet((self.folder / f"{name}.parquet").path)
         if name in FACT_IDS:
             return _declared(name, self.warehouse.read_ranges(self.spark, self._sql_names[name], FACT_IDS[name]))
         return _declared(name, self.warehouse.read(self.spark, self._sql_names[name]))
 
+    def dimension(self, name: str) -> DataFrame:
+        """A dimension table, marked for broadcast if it measures small and otherwise left to a shuffle join.
+
+        Spark can't tell the size of a database table by itself, and would shuffle the facts to join to it.
+        """
+        rows = self.table(name)
+        if name in self._sql_names:
+            small = rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+        else:
+            small = (self.folder / f"{name}.parquet").size() <= BROADCAST_BYTES
+        return F.broadcast(rows) if small else rows
+
     def logs(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The requests filed under the given lake days."""
-        return self.table("request_logs").where(days.covers(lake_day()))
+        """The requests filed under the given lake days. Other days' folders are not read, if it has folders."""
+        return self.table("request_logs").where(_in_months_of(days) & days.covers(lake_day()))
 
     def timed(self, name: str, time_column: str, days: Days) -> DataFrame:
         """The rows of a fact table whose time falls on one of the days."""
@@ -81,13 +99,24 @@ class Sources:
         """
         if days == ALL_DAYS:
             return self.table(name)
-        dates = self.table("dim_date").where(days.covers(F.col("cal_date")))
+        dates = self.dimension("dim_date").where(days.covers(F.col("cal_date")))
         keys = [row.date_key for row in dates.select("date_key").collect()]
         if name in self._sql_names:
             return _declared(name, self.warehouse.read_keys(self.spark, self._sql_names[name], key_column, keys))
         return self.table(name).where(F.col(key_column).between(min(keys), max(keys)) if keys else F.lit(False))
 
 
+def _in_months_of(days: Days) -> Column:
+    """A coarse test on the log's text columns, by which Parquet skips row groups if the log has no folders."""
+    year, month = F.col("year"), F.col("month")
+    return any_of(
+        year.between(f"{first.year:04d}", f"{last.year:04d}")
+        & ((year > f"{first.year:04d}") | (month >= f"{first.month:02d}"))
+        & ((year < f"{last.year:04d}") | (month <= f"{last.month:02d}"))
+        for first, last in days.spans
+    )
+
+
 def _declared(name: str, rows: DataFrame) -> DataFrame:
     """A database table in the declared columns and types, whatever widths and case the database uses."""
     fields = StructType.fromDDL(SCHEMAS[name])

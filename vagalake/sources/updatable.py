@@ -11,6 +11,7 @@ from vagalake.days import Days
 from vagalake.sources.files import PARQUET_FILES, Folder, empty_table, write_partitions
 
 PART = "part"
+READY = "_ready"
 
 
 def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -31,8 +32,7 @@ class UpdatableTable:
         self.schema = schema
         self.partition = partition.cast("int")
         root = Folder(spark, path)
-        self._rows, self._staged = root / "rows", root / "staged"
-        self._ready, self._done = root / "staged/_ready", root / "done"
+        self._rows, self._staged, self._done = root / "rows", root / "staged", root / "done"
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
@@ -42,11 +42,15 @@ class UpdatableTable:
         """The partitions that rows belong in."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
-    def add_missing(self, rows: DataFrame, parts: Sequence[int]) -> None:
-        """Append the distinct ``rows`` that are not stored yet. They all belong in the partitions ``parts``."""
+    def add_missing(self, rows: DataFrame, parts: Sequence[int], **stamps: object) -> None:
+        """Append the distinct ``rows`` that are not stored yet. They all belong in the partitions ``parts``.
+
+        ``stamps`` are the values of further columns, which play no part in telling whether a row is stored.
+        """
         if parts:
-            fresh = rows_not_in(rows, self.read(parts))
-            write_partitions(fresh.withColumn(PART, self.partition), self._rows.path, [PART], replace=False)
+            added = {name: F.lit(value) for name, value in stamps.items()} | {PART: self.partition}
+            fresh = rows_not_in(rows, self.read(parts)).withColumns(added)
+            write_partitions(fresh, self._rows.path, [PART], replace=False)
 
     def update(self, batch: str, change: Callable[[], tuple[Sequence[int], DataFrame]]) -> bool:
         """Apply a named batch, unless it has been applied; tell whether it was new.
@@ -55,27 +59,27 @@ class UpdatableTable:
         are first written aside and marked ready. From then on the table can be rebuilt from them, so a stop
         half-way through replacing its partitions is repaired by the next call.
         """
-        for staged in self._ready.matching("*"):
-            if not (self._done / staged).exists():
-                self._publish(staged)
+        for marker in self._staged.matching(f"*/{READY}/*"):
+            attempt, _, interrupted = marker.split("/")
+            if not (self._done / interrupted).exists():
+                self._publish(self._staged / attempt, interrupted)
         if (self._done / batch).exists():
             return False
 
         parts, rows = change()
-        balanced = rows.withColumn(PART, self.partition).hint("rebalance", PART)
-        writer = balanced.write.partitionBy(PART).option("partitionOverwriteMode", "static")
-        writer.parquet(self._staged.path, mode="overwrite")
-        for part in parts:
-            (self._staged / f"{PART}={part}").create()
-        (self._ready / batch).create()
-        self._publish(batch)
+        with self._staged.temporary() as staged:
+            write_partitions(rows.withColumn(PART, self.partition), staged.path, [PART], replace=False)
+            for part in parts:
+                (staged / f"{PART}={part}").create()
+            (staged / READY / batch).create()
+            self._publish(staged, batch)
         return True
 
-    def _publish(self, batch: str) -> None:
-        write_partitions(self._read(self._staged), self._rows.path, [PART])
-        filled = {path.split("/")[0] for path in self._staged.matching(f"{PART}=*/{PARQUET_FILES}")}
-        for name in set(self._staged.matching(f"{PART}=*")) - filled:
-            empty_table(self.spark, self.schema).write.parquet((self._rows / name).path, mode="overwrite")
+    def _publish(self, staged: Folder, batch: str) -> None:
+        write_partitions(self._read(staged), self._rows.path, [PART])
+        filled = {path.split("/")[0] for path in staged.matching(f"{PART}=*/{PARQUET_FILES}")}
+        for emptied in set(staged.matching(f"{PART}=*")) - filled:
+            empty_table(self.spark, self.schema).write.parquet((self._rows / emptied).path, mode="overwrite")
         (self._done / batch).create()
 
     def _read(self, folder: Folder, parts: Iterable[int] | None = None) -> DataFrame:

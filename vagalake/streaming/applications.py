@@ -1,8 +1,7 @@
 """Streams from the warehouse: the enriched applications, and the contacts that answer them.
 
 Rows may come months late, so no watermark could ever let go of state. What has been seen is kept in partitioned
-tables instead, of which each batch reads only the part around its own dates. Each write adds only rows that are
-missing, so replaying a batch changes nothing.
+tables instead, of which each batch reads only the part around its own dates. Replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from vagalake.plans.merge import CANDIDATE_AND_JOB
 from vagalake.plans.warehouse import raw_applies
 from vagalake.settings import ANSWER_REACH
 from vagalake.sources.datasets import ENRICHED_APPLIES
+from vagalake.sources.files import Folder, write_partitions
 from vagalake.sources.lake import Lake
 from vagalake.sources.tables import Sources
 from vagalake.sources.updatable import UpdatableTable, by_month, month_parts, rows_not_in
@@ -34,9 +34,10 @@ def start_applies_enrichment(
 ) -> StreamingQuery:
     """Keep the lake's enriched applications current: each distinct row is added once, to its own day."""
 
-    def store(batch: DataFrame, _: str) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         if days := Days.seen_in(batch, "apply_datetime"):
-            rows = enriched_applies(raw_applies(batch, sources.table("plan_history")), sources.table("dim_origin"))
+            raw = raw_applies(batch, sources.dimension("plan_history"))
+            rows = enriched_applies(raw, sources.dimension("dim_origin"))
             lake.write(ENRICHED_APPLIES, rows_not_in(rows, lake.read(ENRICHED_APPLIES, days)), replace=False)
 
     return start(per_batch(applies, store), progress_dir, every)
@@ -60,33 +61,45 @@ def match_contacts(applies: DataFrame, contacts: DataFrame) -> DataFrame:
     return matches.select("contact_id", "apply_id", applied, *CANDIDATE_AND_JOB, "emp_id", contacted, wait)
 
 
-def contact_matches_table(spark: SparkSession, folder: str) -> UpdatableTable:
-    """The matches that :func:`start_contact_matching` keeps in ``folder``."""
-    return UpdatableTable(spark, f"{folder}/matches", MATCH_SCHEMA, by_month("contact_ts"))
-
-
 def start_contact_matching(
     applies: DataFrame, contacts: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Match the streams of applications and contacts, whichever of the two arrives first and however late."""
-    spark = applies.sparkSession
-    seen_applies = UpdatableTable(spark, f"{folder}/applications", APPLY_SCHEMA, by_month("apply_datetime"))
-    seen_contacts = UpdatableTable(spark, f"{folder}/contacts", CONTACT_SCHEMA, by_month("contact_ts"))
-    matches = contact_matches_table(spark, folder)
+    """Match the streams of applications and contacts, whichever of the two arrives first and however late.
+
+    Each row is remembered with the batch that first brought it, and a match belongs to the later batch of its two
+    rows. So every match is found exactly once, and is written to that batch's own partitions.
+    """
     applies = applies.select("apply_id", "apply_datetime", *CANDIDATE_AND_JOB)
     contacts = contacts.select("contact_id", "contact_ts", *CANDIDATE_AND_JOB, "emp_id")
+    seen_applies, seen_contacts = (
+        UpdatableTable(applies.sparkSession, f"{folder}/{name}", f"{schema}, batch int", by_month(time))
+        for name, schema, time in (
+            ("applications", APPLY_SCHEMA, "apply_datetime"),
+            ("contacts", CONTACT_SCHEMA, "contact_ts"),
+        )
+    )
 
-    def store(batch: DataFrame, _: str) -> None:
-        new_applies = batch.where(F.col("apply_datetime").isNotNull()).select(*applies.columns).distinct()
-        new_contacts = batch.where(F.col("contact_ts").isNotNull()).select(*contacts.columns).distinct()
-        apply_days, contact_days = Days.seen_in(batch, "apply_datetime"), Days.seen_in(batch, "contact_ts")
-        seen_applies.add_missing(new_applies, month_parts(apply_days))
-        seen_contacts.add_missing(new_contacts, month_parts(contact_days))
-
-        later, earlier = apply_days.widened(after=ANSWER_REACH.days), contact_days.widened(before=ANSWER_REACH.days)
-        answered = match_contacts(new_applies, seen_contacts.read(month_parts(later)))
-        answering = match_contacts(seen_applies.read(month_parts(earlier)), new_contacts)
-        matches.add_missing(answered.union(answering), month_parts(later | contact_days))
-
-    events = applies.unionByName(contacts, allowMissingColumns=True).dropna(subset=CANDIDATE_AND_JOB)
-    return start(per_batch(events, store), f"{folder}/progress", every)
+    def store(events: DataFrame, number: int) -> None:
+        apply_days, contact_days = Days.seen_in(events, "apply_datetime"), Days.seen_in(events, "contact_ts")
+        new_applies = events.select(*applies.columns).dropna(subset=["apply_datetime"])
+        new_contacts = events.select(*contacts.columns).dropna(subset=["contact_ts"])
+        seen_applies.add_missing(new_applies, month_parts(apply_days), batch=number)
+        seen_contacts.add_missing(new_contacts, month_parts(contact_days), batch=number)
+
+        applied = seen_applies.read(month_parts(apply_days | contact_days.widened(before=ANSWER_REACH.days)))
+        contacted = seen_contacts.read(month_parts(contact_days | apply_days.widened(after=ANSWER_REACH.days)))
+        new = F.col("batch") == number
+        matches = match_contacts(applied.where(new), contacted).union(
+            match_contacts(applied.where(~new), contacted.where(new))
+        )
+        partition = {"month": by_month("contact_ts"), "batch": F.lit(number)}
+        write_partitions(matches.withColumns(partition), f"{folder}/matches", list(partition))
+
+    both = applies.unionByName(contacts, allowMissingColumns=True).dropna(subset=CANDIDATE_AND_JOB)
+    return start(per_batch(both, store), f"{folder}/progress", every)
+
+
+def stored_contact_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches that :func:`start_contact_matching` has written to ``folder``."""
+    matches = Folder(spark, folder) / "matches"
+    return matches.read(f"{MATCH_SCHEMA}, month int, batch int", matches.matching("month=*")).drop("month", "batch")

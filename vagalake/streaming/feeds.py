@@ -25,11 +25,11 @@ def start(writer: DataStreamWriter, progress_dir: str, every: str | None = None)
     return triggered.option("checkpointLocation", progress_dir).start()
 
 
-def per_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """A writer that hands each batch, cached, to ``store`` under a name that a replay of the batch shares."""
+def per_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch, cached, to ``store`` with its number, which a replay of the batch shares."""
 
-    def store_cached(batch: DataFrame, batch_id: int) -> None:
+    def store_cached(batch: DataFrame, number: int) -> None:
         with persisted(batch) as rows:
-            store(rows, f"batch-{batch_id}")
+            store(rows, number)
 
     return stream.writeStream.foreachBatch(store_cached)

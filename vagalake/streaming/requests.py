@@ -79,7 +79,7 @@ def start_service_health(
     """
     table = service_health_table(logs.sparkSession, folder)
 
-    def store(changed: DataFrame, batch: str) -> None:
+    def store(changed: DataFrame, number: int) -> None:
         # Also on a replay that the table ignores: the stream's state only moves on if the batch is computed.
         parts = table.parts_of(changed)
 
@@ -87,7 +87,7 @@ def start_service_health(
             unchanged = table.read(parts).join(changed, ["hour_start", "channel"], "left_anti")
             return parts, unchanged.unionByName(changed)
 
-        table.update(batch, replaced)
+        table.update(f"batch-{number}", replaced)
 
     return start(per_batch(hourly_health(logs, zone), store).outputMode("update"), f"{folder}/progress", every)
 
@@ -115,7 +115,7 @@ def start_recruiter_sessions(
         F.when(F.col("num_cvs") == 0, 1).otherwise(0).alias("empty_searches"),
     )
 
-    def store(new: DataFrame, batch: str) -> None:
+    def store(new: DataFrame, number: int) -> None:
         def merged() -> tuple[list[int], DataFrame]:
             days = Days.seen_in(new, "session_end")
             nearby = days.widened(before=gap.days + 1, after=gap.days + 1)
@@ -124,6 +124,6 @@ def start_recruiter_sessions(
             together = table.read(parts).unionByName(new)
             return parts, merge_sessions(together, ["recruiter_id"], gap, ["searches", "empty_searches"])
 
-        table.update(batch, merged)
+        table.update(f"batch-{number}", merged)
 
     return start(per_batch(single_sessions, store), f"{folder}/progress", every)

@@ -8,5 +8,6 @@ WITH marked AS (
 )
 SELECT recruiter_id, min(search_datetime) AS session_start, max(search_datetime) AS session_end,
        count(*) AS searches, count(*) FILTER (num_cvs = 0) AS empty_searches
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY recruiter_id ORDER BY search_datetime) AS number FROM marked)
+FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY recruiter_id ORDER BY search_datetime) AS number
+      FROM marked)
 GROUP BY recruiter_id, number
