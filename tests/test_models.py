@@ -14,8 +14,10 @@ import pytest
 
 from tests.comparing import rows_of, run_sql, stated_rows
 from tests.frames import frame
+from vagalake.analytics.demand import searches_of_both_sides
 from vagalake.days import Month
 from vagalake.models import attribution, contacts, forecast, segments, topics, uplift
+from vagalake.plans.workspace import Workspace
 from vagalake.sources.tables import Sources
 
 EXAMPLES = "apply_date date, contacted boolean, channel string, subscription string, match double, unscored boolean"
@@ -208,6 +210,21 @@ def test_topics_recover_planted_lines_of_work_despite_a_crawler(spark):
     assert topic["123"] is None
 
 
+def test_topics_of_the_log_keep_related_jobs_together_and_others_apart(spark, large_dir):
+    related = [
+        ["enfermeiro", "fisioterapeuta", "auxiliar laboratorio"],
+        ["pedreiro", "pintor", "engenheiro civil"],
+        ["cozinheiro", "garcom", "padeiro"],
+        ["contador", "auditor fiscal", "analista financeiro"],
+        ["auxiliar administrativo", "recepcionista", "secretaria executiva"],
+        ["desenvolvedor", "cientista dados", "programador c++"],
+    ]
+    searches = searches_of_both_sides(Workspace.open(spark, large_dir))
+    topic = dict(topics.query_topics(searches, 12, seed=1).select("keywords_norm", "topic").dropna().collect())
+    found = [{topic[query] for query in line} for line in related]
+    assert all(len(line) == 1 for line in found) and len(set.union(*found)) == len(related)
+
+
 def test_topics_account_for_every_search(spark, medium_dir):
     exact = pd.DataFrame(stated_rows("keyword_supply_demand", medium_dir))
     totals = topics.keyword_topics(spark, medium_dir).groupBy().sum("queries", "job_searches", "cv_searches", "share")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tests.comparing import assert_matches_spec
 from tests.frames import executed_plan
 from vagalake.days import Month
 from vagalake.plans.workspace import RECIPES, Workspace
@@ -50,10 +51,27 @@ def test_the_requested_days_reach_the_warehouse_scans(plan_of):
     assert "GreaterThanOrEqual(date_key," in plan_of(datasets.RAW_CONTACTS)
 
 
-def test_a_log_partitioned_by_day_is_pruned(spark, awkward_dir, plan_of, tmp_path):
+@pytest.fixture(scope="module")
+def partitioned_log_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("partitioned")
     logs = Sources(spark, awkward_dir).table("request_logs")
-    logs.write.partitionBy("year", "month", "day").parquet(str(tmp_path / "request_logs.parquet"))
-    assert re.search(r"PartitionFilters: \[.*2023-10-01.*\], Pushed", plan_of(datasets.RAW_JOB_SEARCHES, str(tmp_path)))
+    logs.write.partitionBy("year", "month", "day").parquet(str(folder / "request_logs.parquet"))
+    return str(folder)
+
+
+def test_a_log_partitioned_by_day_is_pruned(plan_of, partitioned_log_dir):
+    plan = plan_of(datasets.RAW_JOB_SEARCHES, partitioned_log_dir)
+    assert re.search(r"PartitionFilters: \[.*2023-10-01.*\], Pushed", plan)
+
+
+def test_such_a_log_reaches_the_enriched_layer_in_one_stage_per_layer(spark, awkward_dir, partitioned_log_dir):
+    data, tracker = Workspace.open(spark, partitioned_log_dir).stored(), spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    data.load(datasets.RAW_CV_SEARCHES)
+    data.load(datasets.ENRICHED_CV_SEARCHES)
+    jobs = set(tracker.getJobIdsForGroup()) - earlier_jobs
+    assert [len(tracker.getJobInfo(job).stageIds) for job in jobs] == [1, 1]
+    assert_matches_spec(data.read(datasets.ENRICHED_CV_SEARCHES), "enrich_cv_searches", awkward_dir)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -32,7 +32,7 @@ def comparisons(request, spark, awkward_dir, medium_dir, tmp_path_factory):
 
     def compare(tables: str, name: str) -> None:
         query, folder = QUERIES[name], awkward_dir if tables == "awkward" else medium_dir
-        from_lake = tables == "stored" and (takes(query, "lake_dir") or takes(query, "options"))
+        from_lake = tables == "stored" and takes(query, "lake_dir")
         assert_matches_spec(query(spark, folder, **({"lake_dir": lake_dir} if from_lake else {})), name, folder)
 
     if any(tables == "stored" for tables, _ in selected):

@@ -88,6 +88,10 @@ class Days:
         """These days, and that many days before and after each of them."""
         return Days(tuple((_shifted(first, -before), _shifted(last, after)) for first, last in self.spans))
 
+    def and_all_before(self) -> Days:
+        """Every day up to the last of these."""
+        return Days.between(date.min, self.last) if self else self
+
     def covers(self, day: Column) -> Column:
         """Whether a date is in the set."""
         return any_of(_meets(day, day, span, "date") for span in self.spans)

@@ -1,13 +1,16 @@
 """Lines of work, learnt from which words the same candidates and employers search for.
 
-Someone who searches for ``enfermeiro`` also tries ``farmácia``, but hardly ``soldador``. So each searcher is
-read as a document of word stems, and latent Dirichlet allocation finds the topics that such documents mix.
+Someone who searches for ``enfermeiro`` also tries ``farmácia``, but hardly ``soldador``. In one pass over all
+searchers, Spark sums how much each two common word stems go together. That matrix has a fixed size, and spectral
+clustering (Ng, Jordan and Weiss, 2001) finds its blocks. Spark then labels every query by its words.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,81 +21,98 @@ from vagalake.plans.workspace import Workspace
 from vagalake.reports.keywords import CVS, JOBS
 from vagalake.session import materialize
 
-TERM_SCHEMA = "term string, topic int, confidence double"
-
 # The size of the model: it knows the stems that the most searchers use, and none that fewer than three do.
-VOCABULARY_SIZE = 20_000
+VOCABULARY_SIZE = 3000
 MIN_SEARCHERS = 3
 
-# Each iteration learns from at least this many searchers, and all of them together read the data this often.
-MIN_BATCH = 20_000
-MIN_PASSES = 5
+# Every stem is taken to have this much of an average stem's company in addition, so rare ones can't look sure.
+SMOOTHING = 0.3
+
+# A stem that keeps to its own line less than this, such as "auxiliar", says nothing about a query.
+MIN_SPECIFICITY = 0.1
 
-# A stem settles a query's topic if this share of its uses belongs to one topic. It has to be well above a half,
-# or a word that two lines of work share would count as decisive for one of them.
-DECISIVE = 0.8
+RESTARTS, ITERATIONS = 30, 25
 EXAMPLE_QUERIES = 5
 
 
 def with_terms(queries: DataFrame) -> DataFrame:
-    """One row per word of ``keywords_norm``, as its stem ``term`` and its ``place``. Numbers are no words."""
+    """One row per word of ``keywords_norm``, as its stem ``term``. Numbers and symbols are no words."""
     terms = F.regexp_extract_all(stem_keywords(F.col("keywords_norm")), F.lit(r"(?<!\S)[a-z]\S+"), 0)
-    return queries.select("*", F.posexplode(terms).alias("place", "term"))
+    return queries.withColumn("term", F.explode(terms))
 
 
-def learn_term_topics(searched: DataFrame, topics: int, seed: int, iterations: int = 30) -> DataFrame:
-    """Each known stem's ``topic``, and as ``confidence`` the share of its uses that belong to that topic.
+def term_affinities(searched: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The common stems, and a matrix of how much each two of them are used by the same searchers.
 
-    A searcher counts once per stem, so even a crawler's document is no longer than the vocabulary.
+    A searcher is a vector of length 1 over those stems, so a crawler's is no larger than the vocabulary and adds
+    next to nothing to any one pair.
     """
-    spark = searched.sparkSession
     uses = materialize(with_terms(searched.dropna(subset=["searcher"])).select("side", "searcher", "term").distinct())
     popular = uses.groupBy("term").count().where(F.col("count") >= MIN_SEARCHERS)
     popular = popular.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
     vocabulary = [row.term for row in popular.collect()]
     if not vocabulary:
-        return spark.createDataFrame([], TERM_SCHEMA)
+        return [], np.zeros((0, 0))
 
-    documents = materialize(
-        uses.join(F.broadcast(popular), "term", "left_semi")
-        .groupBy("side", "searcher")
-        .agg(F.collect_list("term").alias("terms"))
-        .sortWithinPartitions("side", "searcher")
-    )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
-    # Batches are so large that each one's estimate can simply replace the previous one, hence hardly any decay.
-    lda = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(MIN_BATCH / documents.count(), MIN_PASSES / iterations)),
-        learningOffset=1.0,
-        learningDecay=0.01,
-        optimizeDocConcentration=False,
-    )
-    weights = lda.fit(vectors).topicsMatrix().toArray()
-    terms = [(term, int(row.argmax()), float(row.max() / row.sum())) for term, row in zip(vocabulary, weights)]
-    return spark.createDataFrame(terms, TERM_SCHEMA)
+    known = uses.join(F.broadcast(popular), "term", "left_semi")
+    searchers = known.groupBy("side", "searcher").agg(F.collect_list("term").alias("terms"))
+    flags = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "flags").transform(searchers)
+    vectors = Normalizer(inputCol="flags", outputCol="vector").transform(flags).select("vector")
+    products = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary)).computeGramianMatrix()
+    return vocabulary, products.toArray() * (1 - np.eye(len(vocabulary)))
 
 
-def query_topics(searches: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Every query with its searches on each side and its ``topic``, which is null if none of its words is known.
+def cluster_terms(vocabulary: list[str], affinity: np.ndarray, topics: int, seed: int) -> list[tuple[str, int, float]]:
+    """The telling stems, each with its topic and its specificity.
 
-    The first decisive word settles it, since the job title comes before places and working hours. Failing
-    that, the most telling word does.
+    That runs from 0, for a stem that is no more often used with its own topic than any stem is, up to 1.
     """
+    if not affinity.any():
+        return []
+    company = affinity.sum(axis=1)
+    smoothed = company + SMOOTHING * company.mean()
+    strengths, axes = np.linalg.eigh(affinity / np.sqrt(np.outer(smoothed, smoothed)))
+    # The strongest axis only tells common stems from rare ones.
+    points = (axes * strengths.clip(min=0))[:, -topics - 1 : -1]
+    topic = _group_by_direction(points, np.sqrt(smoothed), min(topics, len(vocabulary)), seed)
+
+    with_own = (affinity * (topic[:, None] == topic)).sum(axis=1)
+    by_chance = company * np.bincount(topic, company)[topic] / company.sum()
+    specificity = (with_own - by_chance) / (smoothed - by_chance)
+    return [entry for entry in zip(vocabulary, topic.tolist(), specificity.tolist()) if entry[2] >= MIN_SPECIFICITY]
+
+
+def _group_by_direction(points: np.ndarray, weights: np.ndarray, groups: int, seed: int) -> np.ndarray:
+    """Spherical k-means: the best of several runs from random starts."""
+
+    def directions(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
+
+    def run(centres: np.ndarray) -> np.ndarray:
+        for _ in range(ITERATIONS):
+            closeness = weighted @ directions(centres).T
+            centres = np.eye(groups)[closeness.argmax(axis=1)].T @ weighted
+        return closeness
+
+    weighted, chance = directions(points) * weights[:, None], np.random.default_rng(seed)
+    runs = (run(chance.choice(weighted, groups, replace=False)) for _ in range(RESTARTS))
+    return max(runs, key=lambda closeness: closeness.max(axis=1).sum()).argmax(axis=1)
+
+
+def query_topics(searches: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Every query with its searches on each side and the ``topic`` of its most telling word, if it has one."""
     searched = materialize(searches.groupBy("side", "searcher", "keywords_norm").count())
-    term_topics = learn_term_topics(searched, topics, seed)
+    telling = cluster_terms(*term_affinities(searched), topics, seed)
+    term_topics = searches.sparkSession.createDataFrame(telling, "term string, topic int, specificity double")
     queries = searched.groupBy("keywords_norm").agg(
         F.sum(F.when(F.col("side") == JOBS.name, F.col("count")).otherwise(0)).alias("job_searches"),
         F.sum(F.when(F.col("side") == CVS.name, F.col("count")).otherwise(0)).alias("cv_searches"),
     )
-    precedence = F.struct(-F.least("confidence", F.lit(DECISIVE)), "place")
     settled = (
         with_terms(queries)
         .join(F.broadcast(term_topics), "term")
         .groupBy("keywords_norm")
-        .agg(F.min_by("topic", precedence).alias("topic"))
+        .agg(F.max_by("topic", F.struct("specificity", "term")).alias("topic"))
     )
     return queries.join(settled, "keywords_norm", "left")
 
@@ -102,7 +122,7 @@ def keyword_topics(
 ) -> DataFrame:
     """Search volume per line of work, with its most searched queries as a description.
 
-    Every search with a query is counted; those that fit no line share the null topic.
+    There are at most ``topics`` lines. Every search with a query is counted; those that fit none have a null topic.
     """
     searches = searches_of_both_sides(Workspace.open(spark, source_dir, lake_dir))
     volume = F.col("job_searches") + F.col("cv_searches")

@@ -30,81 +30,81 @@ def load_dataset(
     return data.read(dataset, days)
 
 
-def extract_applies(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_applies(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load applications from the warehouse, with plan name and price and without repeated rows."""
-    return load_dataset(datasets.RAW_APPLIES, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_APPLIES, spark, source_dir, lake_dir, **options)
 
 
-def extract_apply_attempts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_apply_attempts(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load tries to apply from the warehouse, with plan name and price and without repeated rows."""
-    return load_dataset(datasets.RAW_ATTEMPTS, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_ATTEMPTS, spark, source_dir, lake_dir, **options)
 
 
-def extract_contacts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_contacts(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load recruiters' contacts, dated through the date dimension."""
-    return load_dataset(datasets.RAW_CONTACTS, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_CONTACTS, spark, source_dir, lake_dir, **options)
 
 
-def extract_job_postings(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_job_postings(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load the newly activated job ads of the counted organisations."""
-    return load_dataset(datasets.RAW_POSTINGS, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_POSTINGS, spark, source_dir, lake_dir, **options)
 
 
-def extract_active_jobs(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_active_jobs(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load the daily snapshots of live job ads."""
-    return load_dataset(datasets.RAW_ACTIVE_JOBS, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_ACTIVE_JOBS, spark, source_dir, lake_dir, **options)
 
 
-def extract_job_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_job_searches(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load candidates' successful job searches from the request log."""
-    return load_dataset(datasets.RAW_JOB_SEARCHES, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_JOB_SEARCHES, spark, source_dir, lake_dir, **options)
 
 
-def extract_cv_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_cv_searches(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load recruiters' résumé searches from the request log."""
-    return load_dataset(datasets.RAW_CV_SEARCHES, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_CV_SEARCHES, spark, source_dir, lake_dir, **options)
 
 
-def extract_standout(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_standout(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load résumé rank responses from the request log, one row per ranked candidate and job."""
-    return load_dataset(datasets.RAW_STANDOUT, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_STANDOUT, spark, source_dir, lake_dir, **options)
 
 
-def extract_service_health(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def extract_service_health(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Load daily request counts per product channel and status class from the request log."""
-    return load_dataset(datasets.RAW_SERVICE_HEALTH, spark, source_dir, **options)
+    return load_dataset(datasets.RAW_SERVICE_HEALTH, spark, source_dir, lake_dir, **options)
 
 
-def enrich_applies(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def enrich_applies(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Add channel, device channel and subscription tier to the stored applications."""
-    return load_dataset(datasets.ENRICHED_APPLIES, spark, source_dir, **options)
+    return load_dataset(datasets.ENRICHED_APPLIES, spark, source_dir, lake_dir, **options)
 
 
-def enrich_apply_attempts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def enrich_apply_attempts(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Add channel and subscription tier to the stored tries to apply."""
-    return load_dataset(datasets.ENRICHED_ATTEMPTS, spark, source_dir, **options)
+    return load_dataset(datasets.ENRICHED_ATTEMPTS, spark, source_dir, lake_dir, **options)
 
 
-def enrich_contacts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def enrich_contacts(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Add the contact type and the candidate's plan of that day to the stored contacts."""
-    return load_dataset(datasets.ENRICHED_CONTACTS, spark, source_dir, **options)
+    return load_dataset(datasets.ENRICHED_CONTACTS, spark, source_dir, lake_dir, **options)
 
 
-def enrich_job_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def enrich_job_searches(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Add filter columns, keyword forms, the searcher's plan and query tags to the stored job searches."""
-    return load_dataset(datasets.ENRICHED_JOB_SEARCHES, spark, source_dir, **options)
+    return load_dataset(datasets.ENRICHED_JOB_SEARCHES, spark, source_dir, lake_dir, **options)
 
 
-def enrich_cv_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def enrich_cv_searches(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Add filter columns and keyword forms to the stored résumé searches."""
-    return load_dataset(datasets.ENRICHED_CV_SEARCHES, spark, source_dir, **options)
+    return load_dataset(datasets.ENRICHED_CV_SEARCHES, spark, source_dir, lake_dir, **options)
 
 
-def merge_contacts_applies(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def merge_contacts_applies(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Attribute each stored contact to the application that led to it, however long before."""
-    return load_dataset(datasets.CONTACTS_APPLIES, spark, source_dir, **options)
+    return load_dataset(datasets.CONTACTS_APPLIES, spark, source_dir, lake_dir, **options)
 
 
-def merge_applies_searches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def merge_applies_searches(spark: SparkSession, source_dir: str, lake_dir: str | None = None, **options) -> DataFrame:
     """Attribute each stored application to the latest search of the 24 hours before that showed the job."""
-    return load_dataset(datasets.APPLIES_SEARCHES, spark, source_dir, **options)
+    return load_dataset(datasets.APPLIES_SEARCHES, spark, source_dir, lake_dir, **options)

@@ -81,7 +81,9 @@ class Workspace:
         """Store the given days of a dataset: the missing ones, or all of them with ``overwrite``."""
         if self.lake is None:
             raise ValueError(f"Loading {dataset} needs a lake.")
-        return self.lake.load(dataset, lambda wanted: self.build(dataset, wanted), days, overwrite)
+        recipe = RECIPES[dataset]
+        clustered = recipe.row_by_row and (bool(recipe.inputs) or self.sources.log_has_day_folders())
+        return self.lake.load(dataset, lambda wanted: self.build(dataset, wanted), days, overwrite, clustered)
 
     def load_layers(self, wanted: Mapping[Dataset, Days], overwrite: bool = False) -> list[LoadResult]:
         """Load datasets one layer after the other. Those of one layer are independent and run side by side."""
@@ -98,19 +100,27 @@ Build = Callable[[Workspace, Days], DataFrame]
 
 @dataclass(frozen=True)
 class Recipe:
-    """How some days of a dataset are computed, and which other datasets that reads."""
+    """How a dataset is made.
+
+    Attributes:
+        build: computes some of its days.
+        inputs: the other datasets that it reads.
+        row_by_row: whether it turns the rows of its input, or of the log, into its own without a shuffle. What
+            was read from day folders can then be written straight back to day folders.
+    """
 
     build: Build
     inputs: tuple[Dataset, ...]
+    row_by_row: bool
 
 
 LAYERS = ("raw", "enriched", "merged")
 RECIPES: dict[Dataset, Recipe] = {}
 
 
-def _builds(dataset: Dataset, *inputs: Dataset) -> Callable[[Build], Build]:
+def _builds(dataset: Dataset, *inputs: Dataset, row_by_row: bool = False) -> Callable[[Build], Build]:
     def register(build: Build) -> Build:
-        RECIPES[dataset] = Recipe(build, inputs)
+        RECIPES[dataset] = Recipe(build, inputs, row_by_row)
         return build
 
     return register
@@ -156,17 +166,17 @@ def _raw_active_jobs(data: Workspace, days: Days) -> DataFrame:
     return warehouse.raw_active_jobs(snapshots, data.dimension("dim_attendant"), data.dimension("dim_date"))
 
 
-@_builds(datasets.RAW_JOB_SEARCHES)
+@_builds(datasets.RAW_JOB_SEARCHES, row_by_row=True)
 def _raw_job_searches(data: Workspace, days: Days) -> DataFrame:
     return requests.with_row_id(requests.job_searches(data.sources.logs(days), data.settings.time_zone))
 
 
-@_builds(datasets.RAW_CV_SEARCHES)
+@_builds(datasets.RAW_CV_SEARCHES, row_by_row=True)
 def _raw_cv_searches(data: Workspace, days: Days) -> DataFrame:
     return requests.with_row_id(requests.cv_searches(data.sources.logs(days), data.settings.time_zone))
 
 
-@_builds(datasets.RAW_STANDOUT)
+@_builds(datasets.RAW_STANDOUT, row_by_row=True)
 def _raw_standout(data: Workspace, days: Days) -> DataFrame:
     return requests.with_row_id(requests.resume_ranks(data.sources.logs(days), data.settings.time_zone))
 
@@ -176,12 +186,12 @@ def _raw_service_health(data: Workspace, days: Days) -> DataFrame:
     return health.service_health(data.sources.logs(days))
 
 
-@_builds(datasets.ENRICHED_APPLIES, datasets.RAW_APPLIES)
+@_builds(datasets.ENRICHED_APPLIES, datasets.RAW_APPLIES, row_by_row=True)
 def _enriched_applies(data: Workspace, days: Days) -> DataFrame:
     return enrich.enriched_applies(data.read(datasets.RAW_APPLIES, days), data.dimension("dim_origin"))
 
 
-@_builds(datasets.ENRICHED_ATTEMPTS, datasets.RAW_ATTEMPTS)
+@_builds(datasets.ENRICHED_ATTEMPTS, datasets.RAW_ATTEMPTS, row_by_row=True)
 def _enriched_attempts(data: Workspace, days: Days) -> DataFrame:
     return enrich.enriched_attempts(data.read(datasets.RAW_ATTEMPTS, days), data.dimension("dim_origin"))
 
@@ -190,7 +200,7 @@ def _enriched_attempts(data: Workspace, days: Days) -> DataFrame:
 def _enriched_contacts(data: Workspace, days: Days) -> DataFrame:
     plans = subscriptions.plans_when_contacted(
         data.sources.timed("contacts_src", "contact_ts", days),
-        data.table("subscription_history"),
+        _subscriptions_during(data, days),
         data.dimension("plan_history"),
     )
     return enrich.enriched_contacts(data.read(datasets.RAW_CONTACTS, days), data.dimension("dim_contact_type"), plans)
@@ -198,19 +208,20 @@ def _enriched_contacts(data: Workspace, days: Days) -> DataFrame:
 
 @_builds(datasets.ENRICHED_JOB_SEARCHES, datasets.RAW_JOB_SEARCHES)
 def _enriched_job_searches(data: Workspace, days: Days) -> DataFrame:
-    searches, history = data.read(datasets.RAW_JOB_SEARCHES, days), data.table("subscription_history")
+    searches, history = data.read(datasets.RAW_JOB_SEARCHES, days), _subscriptions_during(data, days)
     return enrich.enriched_job_searches(searches, history, data.dimension("plan_history"), days)
 
 
-@_builds(datasets.ENRICHED_CV_SEARCHES, datasets.RAW_CV_SEARCHES)
+@_builds(datasets.ENRICHED_CV_SEARCHES, datasets.RAW_CV_SEARCHES, row_by_row=True)
 def _enriched_cv_searches(data: Workspace, days: Days) -> DataFrame:
     return enrich.enriched_cv_searches(data.read(datasets.RAW_CV_SEARCHES, days))
 
 
 @_builds(datasets.CONTACTS_APPLIES, datasets.ENRICHED_CONTACTS, datasets.ENRICHED_APPLIES)
 def _contacts_applies(data: Workspace, days: Days) -> DataFrame:
-    applies_so_far = data.read(datasets.ENRICHED_APPLIES, days.widened(before=len(ALL_DAYS)))
-    return merge.contacts_with_applies(data.read(datasets.ENRICHED_CONTACTS, days), applies_so_far)
+    # Either layer of the contacts has the columns needed, so they are not enriched just for this.
+    contacts = data.read(datasets.ENRICHED_CONTACTS if data.lake else datasets.RAW_CONTACTS, days)
+    return merge.contacts_with_applies(contacts, data.read(datasets.ENRICHED_APPLIES, days.and_all_before()))
 
 
 @_builds(datasets.APPLIES_SEARCHES, datasets.RAW_APPLIES, datasets.RAW_JOB_SEARCHES)
@@ -219,3 +230,7 @@ def _applies_searches(data: Workspace, days: Days) -> DataFrame:
     in_reach = days.widened(before=merge.SEARCH_REACH.days).covers(F.col("search_date"))
     searches = data.read(datasets.RAW_JOB_SEARCHES).where(in_reach)
     return merge.applies_with_searches(data.read(datasets.RAW_APPLIES, days), searches)
+
+
+def _subscriptions_during(data: Workspace, days: Days) -> DataFrame:
+    return data.table("subscription_history").where(days.overlaps(F.col("valid_from"), F.col("valid_to")))

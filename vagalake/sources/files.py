@@ -82,12 +82,15 @@ def wide_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], replace: bool = True) -> None:
+def write_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], replace: bool = True, clustered: bool = False
+) -> None:
     """Write Parquet partitions, replacing each one that gets rows whole or adding to it.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks. Spark writes a
-    replacement aside and renames it into place once the job has succeeded; other partitions are not touched.
+    Spark writes a replacement aside and renames it into place once the job has succeeded; other partitions are
+    not touched. The rows are rebalanced, which gives a small partition one file and spreads a large one over many
+    tasks. Rows that come ``clustered``, from files partitioned the same way, are spared that shuffle.
     """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer = (rows if clustered else rows.hint("rebalance", *partition_by)).write.partitionBy(*partition_by)
     with wide_writes(rows.sparkSession):
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite" if replace else "append")

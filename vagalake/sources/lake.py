@@ -68,14 +68,20 @@ class Lake:
         return Days.of(row.partition_date for row in self.day_counts(dataset, days).collect())
 
     def missing_days(self, dataset: Dataset, days: Days) -> Days:
+        """Those of the ``days`` that are not stored; all of them if the dataset isn't."""
         return days - self.stored_days(dataset, days)
 
-    def write(self, dataset: Dataset, rows: DataFrame, replace: bool = True) -> None:
-        """Replace, or add to, each day that ``rows`` has rows for."""
-        write_partitions(rows.select(*dataset.columns), self.folder(dataset).path, DAY_COLUMNS, replace)
+    def write(self, dataset: Dataset, rows: DataFrame, replace: bool = True, clustered: bool = False) -> None:
+        """Replace, or add to, each day that ``rows`` has rows for. ``clustered`` rows are grouped by day already."""
+        write_partitions(rows.select(*dataset.columns), self.folder(dataset).path, DAY_COLUMNS, replace, clustered)
 
     def load(
-        self, dataset: Dataset, build: Callable[[Days], DataFrame], days: Days = ALL_DAYS, overwrite: bool = False
+        self,
+        dataset: Dataset,
+        build: Callable[[Days], DataFrame],
+        days: Days = ALL_DAYS,
+        overwrite: bool = False,
+        clustered: bool = False,
     ) -> LoadResult:
         """Write the ``days`` that are not stored yet, or all of them with ``overwrite``, in one Spark job.
 
@@ -86,7 +92,7 @@ class Lake:
         written = Days()
         if wanted := days - skipped:
             files_before = set(self._months(dataset, wanted).inputFiles())
-            self.write(dataset, build(wanted).where(wanted.covers(partition_day())))
+            self.write(dataset, build(wanted).where(wanted.covers(partition_day())), clustered=clustered)
             new_files = set(self._months(dataset, wanted).inputFiles()) - files_before
             written = Days.of(date(*map(int, DAY_FILE.search(path).groups())) for path in new_files)
         result = LoadResult(dataset, skipped, written)

@@ -86,6 +86,10 @@ class Sources:
         """The requests filed under the given lake days. Other days' folders are not read, if it has folders."""
         return self.table("request_logs").where(_in_months_of(days) & days.covers(lake_day()))
 
+    def log_has_day_folders(self) -> bool:
+        """Whether the log is partitioned by lake day."""
+        return bool((self.folder / "request_logs.parquet").matching("year=*/month=*/day=*"))
+
     def timed(self, name: str, time_column: str, days: Days) -> DataFrame:
         """The rows of a fact table whose time falls on one of the days."""
         if name in self._sql_names:
