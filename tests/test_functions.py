@@ -61,12 +61,8 @@ def test_apply_channels(spark):
 
 
 def test_job_alerts_only_count_from_the_services_that_send_them(spark):
-    cases = {
-        ("aviso_de_vagas", "job-search"): "Aviso de Vagas",
-        ("aviso_de_vagas", "recs-candidate"): "Outros",
-        (None, "recs-hirer"): "Outros",
-    }
-    assert_gives(spark, service_channel, cases, "string", "string")
+    cases = {("aviso_de_vagas", True): "Aviso de Vagas", ("aviso_de_vagas", False): "Outros", (None, False): "Outros"}
+    assert_gives(spark, service_channel, cases, "string", "boolean")
 
 
 def test_status_classes(spark):

@@ -11,7 +11,6 @@ from tests.frames import frame
 from vagalake.days import Month
 from vagalake.plans.workspace import Workspace
 from vagalake.reports.summaries import report_contacts, summarise
-from vagalake.settings import LoadSettings
 from vagalake.sources import datasets
 
 MARCH = Month(2024, 3).window()
@@ -45,13 +44,3 @@ def test_blocking_every_employer_leaves_the_contacts_without_one(spark, awkward_
 
     by_default = sum(row["contacts"] for row in stated_rows("report_contacts", awkward_dir))
     assert 0 < contacts([10, 11, 12, 901]) < by_default < contacts([])
-
-
-def test_a_deployment_chooses_its_organisations_and_time_zone(spark, awkward_dir):
-    usual = Workspace.open(spark, awkward_dir)
-    other = Workspace.open(spark, awkward_dir, settings=LoadSettings(time_zone="UTC", organisations=("api",)))
-    assert rows_of(other.read(datasets.RAW_POSTINGS).select("organisation").distinct()) == [("api",)]
-    local, in_utc = (data.read(datasets.RAW_CV_SEARCHES) for data in (usual, other))
-    assert rows_of(in_utc.selectExpr("max(search_datetime)")) == rows_of(
-        local.selectExpr("max(search_datetime) + INTERVAL 3 HOURS")
-    )

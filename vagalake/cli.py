@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vagalake.catalog import find_queries, takes
 from vagalake.days import Days, Month
@@ -19,8 +18,7 @@ from vagalake.plans.runs import RELOADED_NAMES, refresh_month, reload_days
 from vagalake.plans.workspace import Workspace, datasets_named
 from vagalake.reports.monthly import write_report
 from vagalake.session import build_session
-from vagalake.settings import BLOCKED_EMPLOYERS, COUNTED_ORGANISATIONS, TIME_ZONE, LoadSettings
-from vagalake.sources.jdbc import Warehouse
+from vagalake.settings import BLOCKED_EMPLOYERS, DEFAULT_SETTINGS, LoadSettings
 from vagalake.sources.log_files import land_log_files
 from vagalake.streaming import applications, requests
 from vagalake.streaming.feeds import read_feed
@@ -72,7 +70,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in <feeds>/<source table>."""
     data, folder = _workspace(spark, args), f"{args.lake}/live/{args.job}"
 
-    def feed(table: str):
+    def feed(table: str) -> DataFrame:
         return read_feed(spark, table, f"{args.feeds}/{table}")
 
     if args.job == "applies":
@@ -80,7 +78,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "contact-matches":
         job = applications.start_contact_matching(feed("applies_src"), feed("contacts_src"), folder, args.every)
     else:
-        job = LOG_STREAMS[args.job](feed("request_logs"), folder, args.every, args.time_zone)
+        job = LOG_STREAMS[args.job](feed("request_logs"), folder, args.every, data.settings.log)
     job.awaitTermination()
 
 
@@ -152,9 +150,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="the lake's root folder")
-    parser.add_argument("--warehouse", type=Path, help="a JSON file with a database's url, options and tables")
-    parser.add_argument("--time-zone", default=TIME_ZONE, help="the zone that log instants are converted to")
-    parser.add_argument("--organisations", nargs="+", default=COUNTED_ORGANISATIONS, help="whose postings count")
+    parser.add_argument("--settings", type=Path, help="a JSON file that sets warehouse, log or organisations")
 
 
 def _month_options(parser: argparse.ArgumentParser) -> None:
@@ -169,6 +165,5 @@ def _range_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
-    warehouse = Warehouse(**json.loads(args.warehouse.read_text())) if args.warehouse else None
-    settings = LoadSettings(args.time_zone, tuple(args.organisations), warehouse)
+    settings = LoadSettings.from_json(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULT_SETTINGS
     return Workspace.open(spark, args.sources, args.lake, settings)

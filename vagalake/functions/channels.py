@@ -46,9 +46,8 @@ TRAFFIC_ORIGINS = {
     CV_SEARCH: ("talent_search",),
 }
 
-# Job alerts count only when one of the two services that send them says so.
+# These origins count as job alerts only when a service that sends alerts reports them.
 JOB_ALERT_ORIGINS = ("aviso_de_vagas", "registry_aviso_de_vagas")
-JOB_ALERT_ENGINES = ("job-search", "recs-delivery")
 
 # HTTP status classes, from 1xx to 5xx.
 CLIENT_ERROR = "Client Error"
@@ -74,10 +73,10 @@ def apply_channel(origin_code: Column, send_channel_code: Column, access_code: C
     return first_match(rules, OTHER)
 
 
-def service_channel(origin: Column, engine: Column) -> Column:
+def service_channel(origin: Column, sends_alerts: Column) -> Column:
     """The channel that a service's traffic from one origin belongs to, never null."""
     rules = [(origin.isin(*origins), channel) for channel, origins in TRAFFIC_ORIGINS.items()]
-    rules.append((origin.isin(*JOB_ALERT_ORIGINS) & engine.isin(*JOB_ALERT_ENGINES), JOB_ALERT))
+    rules.append((origin.isin(*JOB_ALERT_ORIGINS) & sends_alerts, JOB_ALERT))
     return first_match(rules, OTHER)
 
 

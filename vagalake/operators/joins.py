@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType
 from vagalake.functions.times import time_slot
 from vagalake.functions.values import is_true
 from vagalake.operators.ordered import first_per_key, with_previous
+from vagalake.session import materialize
 
 
 def lookup_join(
@@ -70,6 +71,7 @@ def with_first_after(
     anchors: DataFrame, events: DataFrame, keys: Sequence[str], anchor_time: str, event_time: str
 ) -> DataFrame:
     """Add ``event_time``: that of the earliest event at or after each anchor. There is one anchor per key."""
+    anchors = materialize(anchors)
     later = lookup_join(
         events.select(*keys, event_time), anchors, keys, "inner", F.col(event_time) >= F.col(anchor_time)
     )

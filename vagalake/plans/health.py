@@ -9,6 +9,7 @@ from vagalake.functions.channels import service_channel, status_class
 from vagalake.functions.json_text import with_json
 from vagalake.functions.times import day_parts, lake_day
 from vagalake.functions.values import first_match
+from vagalake.settings import USUAL_LOG, LogSettings
 from vagalake.sources.datasets import DAY_COLUMNS
 from vagalake.sources.tables import Sources
 
@@ -18,19 +19,11 @@ JOB_ALERT_MARKER = "comm_jobalert"
 # The mailings that the delivery service sends, in the order in which a URI is tested for them.
 MAILINGS = ("sugestao_delivery_ativos", "sugestao_delivery_inativos", "aviso_de_vagas")
 
-# Services that name the origin in the request body, and services that have a single origin.
-RECOMMENDERS = ("recs-candidate", "recs-hirer")
-SINGLE_ORIGIN_SERVICES = {
-    "similar-jobs": "similar_jobs",
-    "hirer-scorer": "vagas_gratis",
-    "talent-search": "talent_search",
-}
 
-
-def _probes() -> list[tuple[Column, Column]]:
+def _probes(settings: LogSettings) -> list[tuple[Column, Column]]:
     """Each probe's test of a request, and the origin it counts the request under. A request may pass several."""
     engine, uri = F.col("engine"), F.col("uri")
-    search, alert = engine == "job-search", F.col("request_body").contains(JOB_ALERT_MARKER)
+    search, alert = engine == settings.job_search, F.col("request_body").contains(JOB_ALERT_MARKER)
     mailing = first_match(
         (uri.contains(f"/v2/delivery/{route}/{name}"), prefix + name)
         for route, prefix in (("registry", "registry_"), ("recs", ""))
@@ -40,47 +33,50 @@ def _probes() -> list[tuple[Column, Column]]:
         (search & ~alert & (uri != "/1.0/search/jobs/related-search"), F.lit("busca_de_vagas")),
         (search & alert, F.lit("aviso_de_vagas")),
         (search & (uri == "/1.0/search/jobs/auto-apply"), F.lit("auto_apply")),
-        ((engine == "recs-delivery") & mailing.isNotNull(), mailing),
-        (engine.isin(*RECOMMENDERS), F.col("request.context.origin")),
-        *((engine == service, F.lit(origin)) for service, origin in SINGLE_ORIGIN_SERVICES.items()),
+        ((engine == settings.delivery) & mailing.isNotNull(), mailing),
+        (engine.isin(*settings.recommenders), F.col("request.context.origin")),
+        (engine == settings.similar_jobs, F.lit("similar_jobs")),
+        (engine == settings.hirer_scorer, F.lit("vagas_gratis")),
+        (engine == settings.cv_search, F.lit("talent_search")),
     ]
 
 
-def probe_hits(logs: DataFrame) -> DataFrame:
+def probe_hits(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Each request once per probe that it passes, with that probe's ``origin``. One scan serves all probes."""
-    recommender_body = F.when(F.col("engine").isin(*RECOMMENDERS), F.col("request_body"))
+    recommender_body = F.when(F.col("engine").isin(*settings.recommenders), F.col("request_body"))
     requests = with_json(logs, "request", recommender_body, "context struct<origin string>")
-    outcomes = [column for passed, origin in _probes() for column in (passed, F.when(passed, origin))]
+    outcomes = [column for passed, origin in _probes(settings) for column in (passed, F.when(passed, origin))]
     probed = requests.select(*logs.columns, F.stack(F.lit(len(outcomes) // 2), *outcomes).alias("passed", "origin"))
     return probed.where("passed").drop("passed")
 
 
-def status_hits(logs: DataFrame) -> DataFrame:
+def status_hits(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """``hits`` per lake day, service, origin and status as logged."""
-    counted = probe_hits(logs).groupBy(*DAY_COLUMNS, "engine", "origin", "status").agg(F.count("*").alias("hits"))
+    hits = probe_hits(logs, settings)
+    counted = hits.groupBy(*DAY_COLUMNS, "engine", "origin", "status").agg(F.count("*").alias("hits"))
     dated = counted.select(lake_day().alias("log_date"), "engine", "origin", "status", "hits")
     return dated.where(F.col("log_date").isNotNull())
 
 
-def with_channel_and_class(hits: DataFrame) -> DataFrame:
+def with_channel_and_class(hits: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Add ``channel`` and ``status_label`` to hits, and drop those whose status is no HTTP status."""
     labels = {
-        "channel": service_channel(F.col("origin"), F.col("engine")),
+        "channel": service_channel(F.col("origin"), F.col("engine").isin(settings.job_search, settings.delivery)),
         "status_label": status_class(F.col("status")),
     }
     return hits.withColumns(labels).where(F.col("status_label").isNotNull())
 
 
-def service_health(logs: DataFrame) -> DataFrame:
+def service_health(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """``status_hit``, the number of hits, per lake day, product channel and status class."""
     return (
-        with_channel_and_class(status_hits(logs))
+        with_channel_and_class(status_hits(logs, settings), settings)
         .groupBy("log_date", "channel", "status_label")
         .agg(F.sum("hits").alias("status_hit"))
         .withColumns(day_parts(F.col("log_date")))
     )
 
 
-def service_status_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+def service_status_hits(spark: SparkSession, source_dir: str, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Requests per day, service, traffic origin and HTTP status, before they are grouped into channels."""
-    return status_hits(Sources(spark, source_dir).table("request_logs"))
+    return status_hits(Sources(spark, source_dir).table("request_logs"), settings)

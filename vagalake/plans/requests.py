@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from vagalake.functions.json_text import compact_object, quote_fractions, with_json
 from vagalake.functions.times import lake_day, local_time, partition_day
 from vagalake.functions.values import is_true
-from vagalake.settings import TIME_ZONE
+from vagalake.settings import USUAL_LOG, LogSettings
 from vagalake.sources.datasets import DAY_COLUMNS
 
-# The clients from which candidates themselves search, as opposed to alerts and other automatic callers.
-JOB_SEARCH_ORIGINS = ("web_search", "ios_search", "android_search", "cloud_search", "candidate_area")
-
 # Every leaf is read as text and cast afterwards, because ids come both quoted and bare.
 JOB_SEARCH_REQUEST = """
     user struct<candidate_id string>, api struct<origin string, service string>, browser struct<device string>,
@@ -42,20 +39,20 @@ STANDOUT_LEVELS = ("100", "200", "300", "400")
 DAY_BITS, TASK_BITS, ROW_BITS = 15, 22, 26
 
 
-def job_searches(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
+def job_searches(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Candidates' job searches that found something, anonymous and premium ones included. Works on streams."""
-    answered = _answered(logs, (F.col("engine") == "job-search") & (F.col("uri") == "/1.0/search/jobs"))
+    answered = _answered(logs, (F.col("engine") == settings.job_search) & (F.col("uri") == "/1.0/search/jobs"))
     counted = with_json(answered.where("x_solr_jobids != ''"), "found", F.col("x_solr_numresults"), "jobAds string")
     with_results = counted.where(F.col("found.jobAds").try_cast("decimal(38,6)") > 0)
     requests = with_json(with_results, "request", F.col("request_body"), JOB_SEARCH_REQUEST).where(
-        (F.col("request.api.service") == "search") & F.col("request.api.origin").isin(*JOB_SEARCH_ORIGINS)
+        (F.col("request.api.service") == "search") & F.col("request.api.origin").isin(*settings.job_search_origins)
     )
     subscriber = F.lower("x_is_subscriber")
     searches = requests.select(
         F.col("request.user.candidate_id").try_cast("bigint").alias("usr_id"),
         F.when(subscriber.isin("true", "1"), True).when(subscriber.isin("false", "0"), False).alias("is_subscriber"),
         F.col("x_solr_jobids").alias("jobids"),
-        local_time(F.col("log_ts"), zone).alias("search_datetime"),
+        local_time(F.col("log_ts"), settings.time_zone).alias("search_datetime"),
         F.col("x_query_classification").alias("query_classification"),
         "request.query.keywords",
         compact_object(F.col("request.query.filters.jobs")).alias("filters"),
@@ -67,13 +64,13 @@ def job_searches(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     return searches.withColumns({"is_pja": premium.cast("int"), "search_date": F.to_date("search_datetime")})
 
 
-def cv_searches(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
+def cv_searches(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Recruiters' résumé searches with the résumés returned, fruitless ones included. Works on streams."""
-    requests = _answered(logs, (F.col("appname") == "talent-search") & F.col("uri").endswith("/1.0/resumes/search"))
-    requests = with_json(requests, "request", F.col("request_body"), CV_SEARCH_REQUEST)
-    requests = requests.where(F.col("request.api.origin") == "recruiter_site")
+    asked = (F.col("appname") == settings.cv_search) & F.col("uri").endswith("/1.0/resumes/search")
+    requests = with_json(_answered(logs, asked), "request", F.col("request_body"), CV_SEARCH_REQUEST)
+    requests = requests.where(F.col("request.api.origin").isin(*settings.cv_search_origins))
     searches = with_json(requests, "response", F.col("response_body_custom"), CV_SEARCH_RESPONSE).select(
-        local_time(F.col("log_ts"), zone).alias("search_datetime"),
+        local_time(F.col("log_ts"), settings.time_zone).alias("search_datetime"),
         "request.api.origin",
         F.col("request.user.id").try_cast("bigint").alias("recruiter_id"),
         F.col("request.user.company.id").try_cast("bigint").alias("emp_id"),
@@ -91,15 +88,15 @@ def cv_searches(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
     return searches.withColumns({"has_filters": filtered.cast("int"), "search_date": F.to_date("search_datetime")})
 
 
-def resume_ranks(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
+def resume_ranks(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """One row per candidate and job in each rank response; the rows of one request share a ``request_id``."""
-    asked = (F.col("engine") == "cv-position") & (F.col("uri") == "/cv_rank_position/")
+    asked = (F.col("engine") == settings.cv_ranking) & (F.col("uri") == "/cv_rank_position/")
     requests = _answered(logs, asked & F.col("request_body").isNotNull())
     requests = with_json(requests, "request", F.col("request_body"), "origin string")
     requests = with_json(requests, "response", quote_fractions(F.col("response_body_custom")), RANK_RESPONSE)
     requests = with_row_id(requests, "request_id").select(
         "request_id",
-        local_time(F.col("log_ts"), zone).alias("standout_datetime"),
+        local_time(F.col("log_ts"), settings.time_zone).alias("standout_datetime"),
         partition_day().cast("string").alias("daystamp"),
         "request.origin",
         F.col("response.errors.job_id").alias("job_ids_error"),

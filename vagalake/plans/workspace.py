@@ -168,22 +168,22 @@ def _raw_active_jobs(data: Workspace, days: Days) -> DataFrame:
 
 @_builds(datasets.RAW_JOB_SEARCHES, row_by_row=True)
 def _raw_job_searches(data: Workspace, days: Days) -> DataFrame:
-    return requests.with_row_id(requests.job_searches(data.sources.logs(days), data.settings.time_zone))
+    return requests.with_row_id(requests.job_searches(data.sources.logs(days), data.settings.log))
 
 
 @_builds(datasets.RAW_CV_SEARCHES, row_by_row=True)
 def _raw_cv_searches(data: Workspace, days: Days) -> DataFrame:
-    return requests.with_row_id(requests.cv_searches(data.sources.logs(days), data.settings.time_zone))
+    return requests.with_row_id(requests.cv_searches(data.sources.logs(days), data.settings.log))
 
 
 @_builds(datasets.RAW_STANDOUT, row_by_row=True)
 def _raw_standout(data: Workspace, days: Days) -> DataFrame:
-    return requests.with_row_id(requests.resume_ranks(data.sources.logs(days), data.settings.time_zone))
+    return requests.with_row_id(requests.resume_ranks(data.sources.logs(days), data.settings.log))
 
 
 @_builds(datasets.RAW_SERVICE_HEALTH)
 def _raw_service_health(data: Workspace, days: Days) -> DataFrame:
-    return health.service_health(data.sources.logs(days))
+    return health.service_health(data.sources.logs(days), data.settings.log)
 
 
 @_builds(datasets.ENRICHED_APPLIES, datasets.RAW_APPLIES, row_by_row=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vagalake.days import Month
 from vagalake.functions.labels import month_abbreviation, month_year_label
-from vagalake.operators.summaries import hide_small_shares, share_table, volume_table
+from vagalake.operators.summaries import MIN_LABELLED_SHARE, hide_small_shares, share_table, volume_table
 from vagalake.plans.workspace import Workspace
 from vagalake.reports.calendar import period_of
 from vagalake.reports.summaries import APPLIES, CONTACTS, CONTACTS_APPLIES, SERVICE_HEALTH, Section
@@ -40,10 +40,15 @@ def chart_rows(section: Section, summary: DataFrame, month: Month) -> DataFrame:
 
 
 def stacked_bars(
-    rows: DataFrame, category: str, bars: Sequence[str], decimals: int = 1, also_hidden: Sequence[str] = ()
+    rows: DataFrame,
+    category: str,
+    bars: Sequence[str],
+    decimals: int = 1,
+    min_share: float = MIN_LABELLED_SHARE,
+    also_hidden: Sequence[str] = (),
 ) -> DataFrame:
-    """The segments of stacked bars, whether they are drawn as volumes or as shares."""
-    return hide_small_shares(share_table(rows, "stats", category, bars, decimals), also=also_hidden)
+    """The segments of stacked bars, whether they are drawn as volumes or as shares. Thin ones get no label."""
+    return hide_small_shares(share_table(rows, "stats", category, bars, decimals), min_share, also_hidden)
 
 
 def plain_month_bars(rows: DataFrame, charts: Sequence[str] = ("channel",)) -> DataFrame:

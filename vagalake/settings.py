@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,7 +11,6 @@ from vagalake.days import Month
 from vagalake.sources.jdbc import Warehouse
 
 REPORT_MONTH = Month(2024, 3)
-TIME_ZONE = "America/Sao_Paulo"
 
 # Bulk senders, whose contacts would drown out everyone else's in the report.
 BLOCKED_EMPLOYERS = (901, 902)
@@ -30,19 +31,47 @@ SESSION_GAP = timedelta(minutes=30)
 ANSWER_REACH = timedelta(days=14)
 
 
+@dataclass(frozen=True)
+class LogSettings:
+    """The zone that the request log's instants are converted to, and what the log calls each service and client."""
+
+    time_zone: str = "America/Sao_Paulo"
+
+    job_search: str = "job-search"
+    cv_search: str = "talent-search"
+    cv_ranking: str = "cv-position"
+    delivery: str = "recs-delivery"
+    recommenders: Sequence[str] = ("recs-candidate", "recs-hirer")
+    similar_jobs: str = "similar-jobs"
+    hirer_scorer: str = "hirer-scorer"
+
+    # The clients from which people search themselves, as opposed to alerts and other automatic callers.
+    job_search_origins: Sequence[str] = ("web_search", "ios_search", "android_search", "cloud_search", "candidate_area")
+    cv_search_origins: Sequence[str] = ("recruiter_site",)
+
+
+USUAL_LOG = LogSettings()
+
+
 @dataclass(frozen=True)
 class LoadSettings:
     """How the sources become datasets.
 
     Attributes:
-        time_zone: the zone whose wall-clock time log instants are converted to.
+        log: how to read the request log.
         organisations: the organisations whose ads count as job postings.
-        warehouse: a SQL database to read the warehouse tables from, in place of the source folder.
+        warehouse: a SQL database to read warehouse tables from, in place of the source folder.
     """
 
-    time_zone: str = TIME_ZONE
-    organisations: tuple[str, ...] = COUNTED_ORGANISATIONS
+    log: LogSettings = USUAL_LOG
+    organisations: Sequence[str] = COUNTED_ORGANISATIONS
     warehouse: Warehouse | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> LoadSettings:
+        """Settings from a JSON object with the same fields; those left out keep their defaults."""
+        nested = {"log": LogSettings, "warehouse": Warehouse}
+        return cls(**{key: nested[key](**value) if key in nested else value for key, value in json.loads(text).items()})
+
 
 DEFAULT_SETTINGS = LoadSettings()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from vagalake.functions.times import hour_start, lake_day, local_time
 from vagalake.operators.intervals import merge_sessions
 from vagalake.plans.health import probe_hits, with_channel_and_class
 from vagalake.plans.requests import cv_searches, job_searches
-from vagalake.settings import SESSION_GAP, TIME_ZONE
+from vagalake.settings import SESSION_GAP, USUAL_LOG, LogSettings
 from vagalake.sources.datasets import DAY_COLUMNS, RAW_JOB_SEARCHES
 from vagalake.sources.files import Folder, empty_table
 from vagalake.sources.tables import SCHEMAS
@@ -29,9 +27,9 @@ SESSION_SCHEMA = (
 )
 
 
-def live_job_searches(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
+def live_job_searches(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Job searches with normalised keywords and tags: all the enrichment that needs no other table."""
-    return job_searches(logs, zone).select(
+    return job_searches(logs, settings).select(
         *(column for column in RAW_JOB_SEARCHES.columns if column != "aux_id"),
         normalize_keywords(F.col("keywords")).alias("keywords_norm"),
         classification_tags(F.col("query_classification")).alias("query_classification_tags"),
@@ -39,10 +37,10 @@ def live_job_searches(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
 
 
 def start_job_searches(
-    logs: DataFrame, folder: str, every: str | None = None, zone: str = TIME_ZONE
+    logs: DataFrame, folder: str, every: str | None = None, settings: LogSettings = USUAL_LOG
 ) -> StreamingQuery:
     """Append job searches under their lake day as they arrive, without state and without a shuffle."""
-    writer = live_job_searches(logs, zone).writeStream.format("parquet").partitionBy(*DAY_COLUMNS)
+    writer = live_job_searches(logs, settings).writeStream.format("parquet").partitionBy(*DAY_COLUMNS)
     return start(writer.option("path", f"{folder}/rows"), f"{folder}/progress", every)
 
 
@@ -53,10 +51,11 @@ def stored_job_searches(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(nothing.schema).parquet(rows.path).select(*nothing.columns) if rows.exists() else nothing
 
 
-def hourly_health(logs: DataFrame, zone: str = TIME_ZONE) -> DataFrame:
+def hourly_health(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Hits and errors per product channel and local hour in which the requests were made."""
-    timed = logs.withColumn("hour_start", hour_start(local_time(F.col("log_ts"), zone)))
-    hits = with_channel_and_class(probe_hits(timed.where(lake_day().isNotNull() & F.col("hour_start").isNotNull())))
+    timed = logs.withColumn("hour_start", hour_start(local_time(F.col("log_ts"), settings.time_zone)))
+    readable = timed.where(lake_day().isNotNull() & F.col("hour_start").isNotNull())
+    hits = with_channel_and_class(probe_hits(readable, settings), settings)
     return hits.groupBy("hour_start", "channel").agg(
         F.count("*").alias("hits"),
         F.count_if(F.col("status_label") == CLIENT_ERROR).alias("client_errors"),
@@ -70,7 +69,7 @@ def service_health_table(spark: SparkSession, folder: str) -> UpdatableTable:
 
 
 def start_service_health(
-    logs: DataFrame, folder: str, every: str | None = None, zone: str = TIME_ZONE
+    logs: DataFrame, folder: str, every: str | None = None, settings: LogSettings = USUAL_LOG
 ) -> StreamingQuery:
     """Keep a table of hourly health current, replacing the hours whose counts a batch has changed.
 
@@ -89,7 +88,7 @@ def start_service_health(
 
         table.update(f"batch-{number}", replaced)
 
-    return start(per_batch(hourly_health(logs, zone), store).outputMode("update"), f"{folder}/progress", every)
+    return start(per_batch(hourly_health(logs, settings), store).outputMode("update"), f"{folder}/progress", every)
 
 
 def recruiter_sessions_table(spark: SparkSession, folder: str) -> UpdatableTable:
@@ -98,7 +97,7 @@ def recruiter_sessions_table(spark: SparkSession, folder: str) -> UpdatableTable
 
 
 def start_recruiter_sessions(
-    logs: DataFrame, folder: str, every: str | None = None, zone: str = TIME_ZONE, gap: timedelta = SESSION_GAP
+    logs: DataFrame, folder: str, every: str | None = None, settings: LogSettings = USUAL_LOG
 ) -> StreamingQuery:
     """Keep a table of recruiters' résumé search sessions current, open ones included.
 
@@ -106,7 +105,7 @@ def start_recruiter_sessions(
     session, joins two or stands alone. Only the months holding a session near a new search are rewritten.
     """
     table = recruiter_sessions_table(logs.sparkSession, folder)
-    searches = cv_searches(logs, zone).dropna(subset=["recruiter_id", "search_datetime"])
+    searches = cv_searches(logs, settings).dropna(subset=["recruiter_id", "search_datetime"])
     single_sessions = searches.select(
         "recruiter_id",
         F.col("search_datetime").alias("session_start"),
@@ -118,11 +117,11 @@ def start_recruiter_sessions(
     def store(new: DataFrame, number: int) -> None:
         def merged() -> tuple[list[int], DataFrame]:
             days = Days.seen_in(new, "session_end")
-            nearby = days.widened(before=gap.days + 1, after=gap.days + 1)
+            nearby = days.widened(before=1, after=1)
             neighbours = table.read().where(nearby.overlaps(F.col("session_start"), F.col("session_end")))
             parts = sorted({*month_parts(days), *table.parts_of(neighbours)})
             together = table.read(parts).unionByName(new)
-            return parts, merge_sessions(together, ["recruiter_id"], gap, ["searches", "empty_searches"])
+            return parts, merge_sessions(together, ["recruiter_id"], SESSION_GAP, ["searches", "empty_searches"])
 
         table.update(f"batch-{number}", merged)
 
