@@ -17,6 +17,8 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A zone whose clocks skip midnight on 2023-10-01, so that any reliance on the session's zone shows.
     "spark.sql.session.timeZone": "America/Asuncion",
+    # Generated code that does not compile is an error, not a silent slowdown.
+    "spark.sql.codegen.fallback": "false",
     # Halves the files of a local lake by leaving out checksums.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }

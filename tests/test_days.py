@@ -56,7 +56,11 @@ def test_a_day_runs_from_midnight_through_its_last_fraction_of_a_second(spark):
     assert [row.time for row in kept.collect()] == times[1:3]
 
 
-def test_hundreds_of_separate_days_still_make_a_filter(spark):
-    year = Month(2023, 12).window(11)
-    every_other = Days.of(list(year)[::2])
-    assert Days.seen_in(year.as_frame(spark).where(every_other.covers(F.col("cal_date"))), "cal_date") == every_other
+@pytest.mark.parametrize("inverted", [False, True])
+def test_hundreds_of_separate_days_make_a_short_and_exact_filter(spark, inverted):
+    years = Month(2023, 12).window(35)
+    scattered = Days.of(list(years)[::3])
+    days, day = ~scattered if inverted else scattered, F.col("cal_date")
+    for test in (days.covers(day), days.covers_time(day.cast("timestamp_ntz"))):
+        assert str(test).count("cal_date") < 10
+        assert Days.seen_in(years.as_frame(spark).where(test), day) == days & years

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from vagalake.functions.values import any_of
 ONE_DAY = timedelta(days=1)
 Span = tuple[date, date]
 
+# A filter tests at most this many ranges, however scattered its days are, so that it stays small enough to compile.
+MAX_RANGES = 4
+
 
 @dataclass(frozen=True)
 class Days:
@@ -92,27 +96,49 @@ class Days:
         """Every day up to the last of these."""
         return Days.between(date.min, self.last) if self else self
 
+    def coarsened(self) -> Days:
+        """These days with all but the widest gaps between them filled in, which leaves few spans."""
+        gaps = [(last + ONE_DAY, first - ONE_DAY) for (_, last), (first, _) in pairwise(self.spans)]
+        widest_first = sorted(gaps, key=lambda gap: gap[0] - gap[1])
+        return self | Days(tuple(widest_first[MAX_RANGES - 1 :]))
+
     def covers(self, day: Column) -> Column:
         """Whether a date is in the set."""
-        return any_of(_meets(day, day, span, "date") for span in self.spans)
+        return self._narrowed(self._in_ranges(day, day, "DATE"), day)
 
     def covers_time(self, moment: Column) -> Column:
         """Whether a wall-clock time falls on one of the days, the last fraction of a second included."""
-        return self.overlaps(moment, moment)
+        return self._narrowed(self.may_overlap(moment, moment), moment)
 
-    def overlaps(self, start: Column, end: Column) -> Column:
-        """Whether any moment from one wall-clock time to another falls on one of the days."""
-        return any_of(_meets(start, end, span, "timestamp_ntz") for span in self.spans)
+    def may_overlap(self, start: Column, end: Column) -> Column:
+        """A filter that keeps at least the periods, from one wall-clock time to another, that touch the days."""
+        return self._in_ranges(start, end, "TIMESTAMP_NTZ")
 
     def as_array(self) -> Column:
         """The days as an array of dates."""
-        runs = [F.sequence(_literal(first, "date"), _literal(last, "date")) for first, last in self.spans]
-        return F.concat(*runs) if runs else F.array().cast("array<date>")
+        runs = ", ".join(f"sequence(DATE '{first}', DATE '{last}')" for first, last in self.spans)
+        return F.expr(f"concat({runs})") if runs else F.array().cast("array<date>")
 
     def as_frame(self, spark: SparkSession, name: str = "cal_date") -> DataFrame:
         """The days as a one-column table."""
         return spark.range(1, numPartitions=1).select(F.explode(self.as_array()).alias(name))
 
+    def _in_ranges(self, start: Column, end: Column, data_type: str) -> Column:
+        def meets(first: date, last: date) -> Column:
+            reached = end >= F.expr(f"{data_type} '{first}'") if first > date.min else end.isNotNull()
+            return reached & (start < F.expr(f"{data_type} '{last + ONE_DAY}'")) if last < date.max else reached
+
+        return any_of(meets(*span) for span in self.coarsened().spans)
+
+    def _narrowed(self, in_ranges: Column, moment: Column) -> Column:
+        """Make a test for the coarse ranges exact, by listing the days that they add or, if fewer, our own."""
+        added = self.coarsened() - self
+        if not added:
+            return in_ranges
+        if len(added) < len(self):
+            return in_ranges & ~F.array_contains(added.as_array(), moment.cast("date"))
+        return in_ranges & F.array_contains(self.as_array(), moment.cast("date"))
+
 
 ALL_DAYS = Days.between(date.min, date.max)
 
@@ -170,13 +196,3 @@ def _years_before(day: date, years: int) -> date | None:
 
 def _shifted(day: date, offset: int) -> date:
     return date.fromordinal(min(max(day.toordinal() + offset, date.min.toordinal()), date.max.toordinal()))
-
-
-def _literal(day: date, data_type: str) -> Column:
-    return F.expr(f"{data_type} '{day}'")
-
-
-def _meets(start: Column, end: Column, span: Span, data_type: str) -> Column:
-    first, last = span
-    reached = end >= _literal(first, data_type) if first > date.min else end.isNotNull()
-    return reached & (start < _literal(last + ONE_DAY, data_type)) if last < date.max else reached

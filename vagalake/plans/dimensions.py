@@ -27,7 +27,10 @@ def origin_devices(dim_origin: DataFrame) -> DataFrame:
 
 
 def contact_types(dim_contact_type: DataFrame) -> DataFrame:
-    """Trimmed contact types. Equal ones share a ``contact_type_id``, numbered in the order of their first key."""
+    """Trimmed contact types. Equal ones share a ``contact_type_id``, numbered in the order of their first key.
+
+    The numbering sorts the dimension, a few hundred kinds of action, in one task.
+    """
     first_key = F.min("contact_type_key").over(Window.partitionBy("origem", "descricao"))
     return (
         dim_contact_type.withColumns({name: trim_white_space(F.col(name)) for name in ("origem", "descricao")})

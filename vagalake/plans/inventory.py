@@ -40,7 +40,7 @@ def day_status(lake: Lake, checked: Iterable[Dataset], days: Days) -> DataFrame:
         return days.as_frame(lake.spark, "partition_date").select(
             F.lit(dataset.name).alias("dataset"),
             "partition_date",
-            (~F.array_contains(missing.as_array(), F.col("partition_date"))).alias("present"),
+            (~missing.covers(F.col("partition_date"))).alias("present"),
             F.lit(len(missing)).alias("missing_days"),
         )
 

@@ -233,4 +233,4 @@ def _applies_searches(data: Workspace, days: Days) -> DataFrame:
 
 
 def _subscriptions_during(data: Workspace, days: Days) -> DataFrame:
-    return data.table("subscription_history").where(days.overlaps(F.col("valid_from"), F.col("valid_to")))
+    return data.table("subscription_history").where(days.may_overlap(F.col("valid_from"), F.col("valid_to")))

@@ -117,7 +117,7 @@ def _in_months_of(days: Days) -> Column:
         year.between(f"{first.year:04d}", f"{last.year:04d}")
         & ((year > f"{first.year:04d}") | (month >= f"{first.month:02d}"))
         & ((year < f"{last.year:04d}") | (month <= f"{last.month:02d}"))
-        for first, last in days.spans
+        for first, last in days.coarsened().spans
     )
 
 

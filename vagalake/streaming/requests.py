@@ -118,7 +118,7 @@ def start_recruiter_sessions(
         def merged() -> tuple[list[int], DataFrame]:
             days = Days.seen_in(new, "session_end")
             nearby = days.widened(before=1, after=1)
-            neighbours = table.read().where(nearby.overlaps(F.col("session_start"), F.col("session_end")))
+            neighbours = table.read().where(nearby.may_overlap(F.col("session_start"), F.col("session_end")))
             parts = sorted({*month_parts(days), *table.parts_of(neighbours)})
             together = table.read(parts).unionByName(new)
             return parts, merge_sessions(together, ["recruiter_id"], SESSION_GAP, ["searches", "empty_searches"])
