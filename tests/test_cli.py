@@ -50,6 +50,12 @@ def test_a_report_replaces_its_own_month_and_no_other(spark, awkward_dir, run, t
     assert_matches_spec(health, "daily_volume_table", awkward_dir)
 
 
+def test_no_report_is_written_from_a_lake_that_was_never_loaded(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="Refresh the lake first"):
+        run(f"report --lake {tmp_path}/mistyped --year 2024 --month 3 --output {tmp_path}/report")
+    assert not (tmp_path / "report").exists()
+
+
 def test_a_query_for_another_month(spark, run, tmp_path):
     run(f"query report_active_jobs --month 2023-01 --output {tmp_path}/result")
     months = spark.read.parquet(f"{tmp_path}/result").select("year", "month").distinct()

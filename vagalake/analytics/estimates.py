@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.analytics.applications import TOTAL, with_named_channel
@@ -49,16 +49,27 @@ def daily_applicant_sketches(applies_src: DataFrame, dim_origin: DataFrame) -> D
 
 
 def rolling_applicants(sketches: DataFrame, end_dates: Days, spans: Sequence[int]) -> DataFrame:
-    """Distinct applicants over the last ``spans`` days up to each end date, from the daily sketches alone."""
+    """Distinct applicants over the last ``spans`` days up to each end date, from the daily sketches alone.
+
+    A channel has one sketch per day, and each is shuffled once, however many spans it falls in.
+    """
+
+    def over_the_last(days: int) -> Column:
+        span = Window.partitionBy("channel").orderBy(F.unix_date("end_date")).rangeBetween(1 - days, 0)
+        return F.struct(
+            F.lit(days).alias("window_days"),
+            F.sum("source_rows").over(span).alias("source_rows"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS).over(span)).alias("applicants"),
+        )
+
+    asked = sketches.select("channel").distinct().withColumn("end_date", F.explode(end_dates.as_array()))
     return (
-        sketches.withColumn("window_days", F.explode(F.lit(list(spans))))
-        .withColumn("end_date", F.explode(F.sequence("apply_date", F.col("apply_date") + (F.col("window_days") - 1))))
+        sketches.withColumnRenamed("apply_date", "end_date")
+        .join(asked, ["channel", "end_date"], "full")
+        .select("channel", "end_date", F.array(*map(over_the_last, spans)).alias("spans"))
         .where(end_dates.covers(F.col("end_date")))
-        .groupBy("channel", "end_date", "window_days")
-        .agg(
-            F.sum("source_rows").alias("source_rows"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("applicants"),
-        )
+        .select("channel", "end_date", F.inline("spans"))
+        .where(F.col("source_rows") > 0)
     )
 
 

@@ -32,15 +32,13 @@ LOG_STREAMS = {
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, enrich and merge all that a month's report needs, skipping the days already stored."""
-    for result in refresh_month(_workspace(spark, args), Month(args.year, args.month), args.overwrite):
-        print(result)
+    print(*refresh_month(_workspace(spark, args), Month(args.year, args.month), args.overwrite), sep="\n")
 
 
 def reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a range of days in the named datasets, to pick up rows that arrived late."""
     days = Days.between(args.first, args.last)
-    for result in reload_days(_workspace(spark, args), args.datasets, days, args.overwrite):
-        print(result)
+    print(*reload_days(_workspace(spark, args), args.datasets, days, args.overwrite), sep="\n")
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:

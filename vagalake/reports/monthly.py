@@ -29,6 +29,9 @@ def write_report(
     The lake is read once, for the summaries; everything else is made from those. A rerun replaces that month's
     folders and no others.
     """
+    needed = [section.dataset for section in SECTIONS] + [product.enriched for product in SEARCH_PRODUCTS]
+    if never_loaded := [str(dataset) for dataset in needed if data.lake and not data.lake.folder(dataset).exists()]:
+        raise FileNotFoundError(f"Refresh the lake first: it has no {', '.join(never_loaded)}.")
 
     def publish(tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         def write(name: str) -> DataFrame:
