@@ -9,8 +9,10 @@ import pytest
 from tests.comparing import assert_matches_spec
 from tests.frames import executed_plan
 from vagalake.days import Month
+from vagalake.functions.times import partition_day
 from vagalake.plans.workspace import RECIPES, Workspace
 from vagalake.session import session_setting
+from vagalake.settings import REPORT_MONTH, REPORT_WINDOW
 from vagalake.sources import datasets
 from vagalake.sources.tables import Sources
 
@@ -31,6 +33,14 @@ def test_no_load_leaves_the_jvm_or_joins_without_keys(plan_of, dataset):
     assert not re.search("Python|InPandas|CartesianProduct|NestedLoopJoin", plan_of(dataset))
 
 
+@pytest.mark.parametrize("dataset", RECIPES, ids=str)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys, dataset):
+    days = REPORT_MONTH.window(*REPORT_WINDOW)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        Workspace.open(spark, awkward_dir).build(dataset, days).where(days.covers(partition_day())).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_the_health_check_scans_the_log_once_and_not_its_responses(plan_of):
     plan = plan_of(datasets.RAW_SERVICE_HEALTH)
     assert plan.count("FileScan") == 1
@@ -48,7 +58,7 @@ def test_log_rows_are_filtered_in_the_scan_and_typed_without_a_shuffle(plan_of,
 
 def test_the_requested_days_reach_the_warehouse_scans(plan_of):
     assert "GreaterThanOrEqual(apply_datetime,2023-10-01T00:00)" in plan_of(datasets.RAW_APPLIES)
-    assert "GreaterThanOrEqual(date_key," in plan_of(datasets.RAW_CONTACTS)
+    assert "In(date_key," in plan_of(datasets.RAW_CONTACTS)
 
 
 @pytest.fixture(scope="module")

@@ -17,7 +17,7 @@ from vagalake.functions.tiers import paid_flag
 from vagalake.functions.times import at_time, partition_day
 from vagalake.operators.joins import lookup_join
 from vagalake.plans.dimensions import contact_types, origin_channels, origin_devices, with_tier
-from vagalake.plans.subscriptions import with_end_of_day_plan
+from vagalake.plans.subscriptions import plans_at_end_of_day
 from vagalake.sources.datasets import (
     CV_FILTER_KEYS,
     ENRICHED_APPLIES,
@@ -55,11 +55,12 @@ def enriched_job_searches(
 ) -> DataFrame:
     """Job searches with filter columns, keyword forms, tags and the searcher's plan at the end of the lake day.
 
-    ``days`` are the lake days of the searches; subscriptions outside them are left out of the join. The join
-    comes first, while the rows are still narrow.
+    ``days`` are the lake days of the searches. Plans are looked up once per user and day and joined back on both,
+    which spreads a crawler's searches over tasks. That comes first, while the rows are still narrow.
     """
-    dated = searches.withColumn("lake_day", partition_day())
-    with_plan = with_end_of_day_plan(dated, subscriptions, plan_history, "lake_day", days)
+    dated = searches.withColumn("plan_date", partition_day())
+    plans = plans_at_end_of_day(dated, subscriptions, plan_history, days)
+    with_plan = lookup_join(dated, plans, ["usr_id", "plan_date"])
     derived = {
         "join_date": at_time(F.col("search_date"), LAST_MILLISECOND),
         "fl_paid_user": paid_flag(F.col("subscription")),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vagalake.functions.channels import service_channel, status_class
 from vagalake.functions.json_text import with_json
-from vagalake.functions.times import day_parts, lake_day
+from vagalake.functions.times import day_parts, partition_day
 from vagalake.functions.values import first_match
+from vagalake.plans.requests import validly_filed
 from vagalake.settings import USUAL_LOG, LogSettings
 from vagalake.sources.datasets import DAY_COLUMNS
 from vagalake.sources.tables import Sources
@@ -52,10 +53,9 @@ def probe_hits(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
 
 def status_hits(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """``hits`` per lake day, service, origin and status as logged."""
-    hits = probe_hits(logs, settings)
+    hits = probe_hits(validly_filed(logs), settings)
     counted = hits.groupBy(*DAY_COLUMNS, "engine", "origin", "status").agg(F.count("*").alias("hits"))
-    dated = counted.select(lake_day().alias("log_date"), "engine", "origin", "status", "hits")
-    return dated.where(F.col("log_date").isNotNull())
+    return counted.select(partition_day().alias("log_date"), "engine", "origin", "status", "hits")
 
 
 def with_channel_and_class(hits: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
@@ -79,4 +79,4 @@ def service_health(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFr
 
 def service_status_hits(spark: SparkSession, source_dir: str, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Requests per day, service, traffic origin and HTTP status, before they are grouped into channels."""
-    return status_hits(Sources(spark, source_dir).table("request_logs"), settings)
+    return status_hits(Sources(spark, source_dir).logs(), settings)

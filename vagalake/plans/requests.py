@@ -134,7 +134,10 @@ def with_row_id(rows: DataFrame, name: str = "aux_id") -> DataFrame:
     return rows.withColumn(name, F.monotonically_increasing_id()).withColumn(name, checked)
 
 
+def validly_filed(logs: DataFrame) -> DataFrame:
+    """The requests that are filed under a real day, with its year, month and day as integers."""
+    return logs.where(lake_day().isNotNull()).withColumns({part: F.col(part).try_cast("int") for part in DAY_COLUMNS})
+
+
 def _answered(logs: DataFrame, endpoint: Column) -> DataFrame:
-    """The successful requests to one endpoint that are filed under a valid day."""
-    requests = logs.where(endpoint & (F.col("status") == "200") & lake_day().isNotNull())
-    return requests.withColumns({part: F.col(part).try_cast("int") for part in DAY_COLUMNS})
+    return validly_filed(logs.where(endpoint & (F.col("status") == "200")))

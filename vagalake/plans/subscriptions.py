@@ -68,14 +68,13 @@ def with_plan_version(rows: DataFrame, plan_history: DataFrame, day: str) -> Dat
     )
 
 
-def with_end_of_day_plan(
-    rows: DataFrame, subscriptions: DataFrame, plan_history: DataFrame, day: str, days: Days = ALL_DAYS
+def plans_at_end_of_day(
+    user_days: DataFrame, subscriptions: DataFrame, plan_history: DataFrame, days: Days = ALL_DAYS
 ) -> DataFrame:
-    """Add the one plan that each row's user had at the end of ``day``; all null if they had no subscription."""
-    held = lookup_join(rows, plans_held(subscriptions, days), ["usr_id"], where=holds_on(F.col(day)))
-    held = held.select(*rows.columns, "plan_id", F.col("from_day").isNotNull().alias("_subscribed"))
-    with_plan = with_plan_version(held, plan_history, day)
-    return with_plan.withColumn("subscription", F.when(F.col("_subscribed"), F.col("subscription"))).drop("_subscribed")
+    """The one plan of each user at the end of their ``plan_date``, which is among ``days``, if they had any."""
+    wanted = user_days.select("usr_id", "plan_date").distinct()
+    held = wanted.join(plans_held(subscriptions, days), "usr_id").where(holds_on(F.col("plan_date")))
+    return with_plan_version(held.select("usr_id", "plan_date", "plan_id"), plan_history, "plan_date")
 
 
 def covering_plans(user_days: DataFrame, subscriptions: DataFrame, plan_history: DataFrame) -> DataFrame:

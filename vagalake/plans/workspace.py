@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagalake.days import ALL_DAYS, Days
-from vagalake.functions.times import partition_day
 from vagalake.plans import enrich, health, merge, requests, subscriptions, warehouse
-from vagalake.session import concurrently, scratch_folder
+from vagalake.session import concurrently, scratch_folder, write_scratch
 from vagalake.settings import DEFAULT_SETTINGS, LoadSettings
 from vagalake.sources import datasets
 from vagalake.sources.datasets import Dataset
@@ -74,8 +73,7 @@ class Workspace:
 
     def build(self, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
         """Compute the given days of a dataset from its inputs."""
-        rows = RECIPES[dataset].build(self, days).select(*dataset.columns)
-        return rows if days == ALL_DAYS else rows.where(days.covers(partition_day()))
+        return RECIPES[dataset].build(self, days).select(*dataset.columns)
 
     def load(self, dataset: Dataset, days: Days = ALL_DAYS, overwrite: bool = False) -> LoadResult:
         """Store the given days of a dataset: the missing ones, or all of them with ``overwrite``."""
@@ -209,6 +207,8 @@ def _enriched_contacts(data: Workspace, days: Days) -> DataFrame:
 @_builds(datasets.ENRICHED_JOB_SEARCHES, datasets.RAW_JOB_SEARCHES)
 def _enriched_job_searches(data: Workspace, days: Days) -> DataFrame:
     searches, history = data.read(datasets.RAW_JOB_SEARCHES, days), _subscriptions_during(data, days)
+    # The searches are read twice, which must not mean parsing the log twice.
+    searches = searches if data.lake else write_scratch(searches, "searches")
     return enrich.enriched_job_searches(searches, history, data.dimension("plan_history"), days)
 
 

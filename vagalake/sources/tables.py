@@ -83,8 +83,9 @@ class Sources:
         return F.broadcast(rows) if small else rows
 
     def logs(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The requests filed under the given lake days. Other days' folders are not read, if it has folders."""
-        return self.table("request_logs").where(_in_months_of(days) & days.covers(lake_day()))
+        """The requests filed under the given lake days, or the whole log. Other days' folders are not read."""
+        logs = self.table("request_logs")
+        return logs if days == ALL_DAYS else logs.where(_in_months_of(days) & days.covers(lake_day()))
 
     def log_has_day_folders(self) -> bool:
         """Whether the log is partitioned by lake day."""
@@ -97,9 +98,10 @@ class Sources:
         return self.table(name).where(days.covers_time(F.col(time_column)))
 
     def booked(self, name: str, key_column: str, days: Days) -> DataFrame:
-        """At least the rows of a fact table whose key into the date dimension stands for one of the days.
+        """The rows of a fact table whose key into the date dimension stands for one of the days.
 
-        The keys, about one per day, are looked up first so that the filter reaches the scan.
+        The keys, about one per day, are looked up first so that the filter reaches the scan. Asked for all days, it
+        returns the whole table, rows with unknown keys included.
         """
         if days == ALL_DAYS:
             return self.table(name)
@@ -107,7 +109,7 @@ class Sources:
         keys = [row.date_key for row in dates.select("date_key").collect()]
         if name in self._sql_names:
             return _declared(name, self.warehouse.read_keys(self.spark, self._sql_names[name], key_column, keys))
-        return self.table(name).where(F.col(key_column).between(min(keys), max(keys)) if keys else F.lit(False))
+        return self.table(name).where(f"{key_column} IN ({', '.join(map(str, keys))})" if keys else "false")
 
 
 def _in_months_of(days: Days) -> Column:

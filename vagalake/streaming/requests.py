@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vagalake.days import Days
 from vagalake.functions.channels import CLIENT_ERROR, SERVER_ERROR
 from vagalake.functions.keywords import classification_tags, normalize_keywords
-from vagalake.functions.times import hour_start, lake_day, local_time
+from vagalake.functions.times import hour_start, local_time
 from vagalake.operators.intervals import merge_sessions
 from vagalake.plans.health import probe_hits, with_channel_and_class
-from vagalake.plans.requests import cv_searches, job_searches
+from vagalake.plans.requests import cv_searches, job_searches, validly_filed
 from vagalake.settings import SESSION_GAP, USUAL_LOG, LogSettings
 from vagalake.sources.datasets import DAY_COLUMNS, RAW_JOB_SEARCHES
 from vagalake.sources.files import Folder, empty_table
@@ -53,9 +53,8 @@ def stored_job_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_health(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Hits and errors per product channel and local hour in which the requests were made."""
-    timed = logs.withColumn("hour_start", hour_start(local_time(F.col("log_ts"), settings.time_zone)))
-    readable = timed.where(lake_day().isNotNull() & F.col("hour_start").isNotNull())
-    hits = with_channel_and_class(probe_hits(readable, settings), settings)
+    timed = validly_filed(logs).withColumn("hour_start", hour_start(local_time(F.col("log_ts"), settings.time_zone)))
+    hits = with_channel_and_class(probe_hits(timed.dropna(subset=["hour_start"]), settings), settings)
     return hits.groupBy("hour_start", "channel").agg(
         F.count("*").alias("hits"),
         F.count_if(F.col("status_label") == CLIENT_ERROR).alias("client_errors"),
