@@ -13,6 +13,10 @@ settings.register_profile("repeatable", derandomize=True, deadline=None, databas
 settings.load_profile("repeatable")
 
 TEST_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # Thousands of tiny jobs gain more from code that is compiled quickly and kept than from fast code.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # A zone whose clocks skip midnight on 2023-10-01, so that any reliance on the session's zone shows.
@@ -26,7 +30,6 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=4g pyspark-shell")
     session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
