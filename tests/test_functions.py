@@ -139,3 +139,15 @@ def test_fractions_are_quoted_outside_strings_only(spark):
 def test_compact_objects_show_emoji_and_keep_other_escapes(spark):
     cases = {r'{"a":"\uD83D\uDE42 \"\\uD83D\n"}': r'{"a":"🙂 \"\\uD83D\n"}', "{}": "{}", "[]": None, "x": None}
     assert_gives(spark, compact_object, cases)
+
+
+def test_a_stray_list_entry_is_null_and_spares_the_others(spark):
+    # Made up for the test: a list with entries that are no objects, whole and cut off.
+    text = '{"page":{"hits":[{"id":1},5,"x",[{"id":9}],null,{"id":"2"}]},"b":"z"}'
+    texts = frame(spark, [(text,), (text[:-1],), ('{"page":7}',)], "text string")
+    parsed = with_json(texts, "body", F.col("text"), "page struct<hits array<struct<id string>>>, b string")
+    assert parsed.select("body.page.hits.id", "body.b").collect() == [
+        (["1", None, None, None, None, "2"], "z"),
+        (None, None),
+        (None, None),
+    ]

@@ -7,10 +7,11 @@ if the document is exactly one well-formed value.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STARTS_AS_OBJECT = r"^[ \t\r\n]*\{"
@@ -36,18 +37,39 @@ def is_json_object(text: Column) -> Column:
 def with_json(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add the struct column ``name`` with the declared ``fields`` of a JSON object; null if it is malformed.
 
-    A field of another shape than declared is null while its siblings are kept; only such rows are read a
-    second time, to tell them from malformed ones. The parse sits in a generator, which keeps the optimizer
-    from copying it into every later filter.
+    A field or list entry of another shape than declared is null while its siblings are kept; only such rows are
+    read a second time. The parse sits in a generator, which keeps the optimizer from copying it into every later
+    filter.
     """
     envelope = F.from_json(
         _enveloped(text),
         f"_document struct<{fields}>, _complete boolean, _suspect string",
         {**STRICT, "columnNameOfCorruptRecord": "_suspect"},
     )
-    sound = F.col("_complete") & (F.col("_suspect").isNull() | _is_well_formed(text))
-    parsed = rows.select("*", F.inline(F.array(envelope)))
-    return parsed.select(*rows.columns, F.when(sound, F.col("_document")).alias(name))
+
+    def document(parsed: Column) -> Column:
+        salvaged = parsed["_document"]
+        for path, entry_type in _lists_of_objects(StructType.fromDDL(fields)):
+            salvaged = salvaged.withField(path, _entry_by_entry(F.get_json_object(text, f"$.{path}"), entry_type))
+        read = F.when(parsed["_suspect"].isNull(), parsed["_document"]).when(_is_well_formed(text), salvaged)
+        return F.when(parsed["_complete"], read)
+
+    return rows.withColumn(name, F.explode(F.transform(F.array(envelope), document)))
+
+
+def _lists_of_objects(schema: StructType, prefix: str = "") -> Iterator[tuple[str, StructType]]:
+    for field in schema:
+        path, data_type = prefix + field.name, field.dataType
+        if isinstance(data_type, StructType):
+            yield from _lists_of_objects(data_type, f"{path}.")
+        elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+            yield path, data_type.elementType
+
+
+def _entry_by_entry(text: Column, entry_type: StructType) -> Column:
+    """A list of objects in which other values are null. Read as a whole, one of those would void the list."""
+    entries = F.from_json(text, "array<string>")
+    return F.transform(entries, lambda entry: F.when(entry.startswith("{"), F.from_json(entry, entry_type)))
 
 
 def quote_fractions(text: Column) -> Column:
@@ -71,14 +93,13 @@ def _unescape_surrogates(text: Column) -> Column:
 
 def top_level_values(text: Column) -> Column:
     """An object's entries as a map: strings decoded, other values as compact JSON, JSON null as null."""
-    return F.from_json(text, "map<string,string>")
+    return F.transform_values(
+        F.from_json(text, "map<string,string>"),
+        lambda _, value: F.when(value.rlike(r"^[\[{].*\\uD"), _unescape_surrogates(value)).otherwise(value),
+    )
 
 
 def with_object_keys(rows: DataFrame, column: str, keys: Iterable[str]) -> DataFrame:
     """Add one text column per key, holding that top-level value of the JSON object in ``column``."""
-    values = F.transform_values(
-        top_level_values(F.col(column)),
-        lambda _, value: F.when(value.rlike(r"^[\[{].*\\uD"), _unescape_surrogates(value)).otherwise(value),
-    )
-    parsed = rows.withColumn("_values", values)
+    parsed = rows.withColumn("_values", top_level_values(F.col(column)))
     return parsed.withColumns({key: F.col("_values")[key] for key in keys}).drop("_values")

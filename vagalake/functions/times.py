@@ -25,9 +25,14 @@ def local_time(text: Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def lake_day_text() -> Column:
+    """A log row's year, month and day as they are written, joined by dashes."""
+    return F.concat("year", F.lit("-"), "month", F.lit("-"), "day")
+
+
 def lake_day() -> Column:
     """The day a log row is filed under; null unless its zero-padded year, month and day form a real date."""
-    text = F.concat("year", F.lit("-"), "month", F.lit("-"), "day")
+    text = lake_day_text()
     return F.when(text.rlike(PADDED_DAY), text.try_cast("date"))
 
 

@@ -21,8 +21,8 @@ JOB_ALERT_MARKER = "comm_jobalert"
 MAILINGS = ("sugestao_delivery_ativos", "sugestao_delivery_inativos", "aviso_de_vagas")
 
 
-def _probes(settings: LogSettings) -> list[tuple[Column, Column]]:
-    """Each probe's test of a request, and the origin it counts the request under. A request may pass several."""
+def _service_probes(settings: LogSettings) -> list[tuple[Column, Column]]:
+    """Each probe's test of a request, and the origin it counts the request under. They exclude each other."""
     engine, uri = F.col("engine"), F.col("uri")
     search, alert = engine == settings.job_search, F.col("request_body").contains(JOB_ALERT_MARKER)
     mailing = first_match(
@@ -33,9 +33,7 @@ def _probes(settings: LogSettings) -> list[tuple[Column, Column]]:
     return [
         (search & ~alert & (uri != "/1.0/search/jobs/related-search"), F.lit("busca_de_vagas")),
         (search & alert, F.lit("aviso_de_vagas")),
-        (search & (uri == "/1.0/search/jobs/auto-apply"), F.lit("auto_apply")),
-        ((engine == settings.delivery) & mailing.isNotNull(), mailing),
-        (engine.isin(*settings.recommenders), F.col("request.context.origin")),
+        (engine == settings.delivery, mailing),
         (engine == settings.similar_jobs, F.lit("similar_jobs")),
         (engine == settings.hirer_scorer, F.lit("vagas_gratis")),
         (engine == settings.cv_search, F.lit("talent_search")),
@@ -43,12 +41,24 @@ def _probes(settings: LogSettings) -> list[tuple[Column, Column]]:
 
 
 def probe_hits(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
-    """Each request once per probe that it passes, with that probe's ``origin``. One scan serves all probes."""
-    recommender_body = F.when(F.col("engine").isin(*settings.recommenders), F.col("request_body"))
-    requests = with_json(logs, "request", recommender_body, "context struct<origin string>")
-    outcomes = [column for passed, origin in _probes(settings) for column in (passed, F.when(passed, origin))]
-    probed = requests.select(*logs.columns, F.stack(F.lit(len(outcomes) // 2), *outcomes).alias("passed", "origin"))
-    return probed.where("passed").drop("passed")
+    """Each request once per probe that it passes, with that probe's ``origin``. One scan serves all probes.
+
+    A recommender's requests all count, under whatever origin their body names, if any. An auto-apply request
+    counts as that on top of its service's own probe.
+    """
+    engine = F.col("engine")
+    recommender = engine.isin(*settings.recommenders)
+    probed = logs.withColumns(
+        {
+            "own_origin": first_match(_service_probes(settings)),
+            "auto_apply": (engine == settings.job_search) & (F.col("uri") == "/1.0/search/jobs/auto-apply"),
+            "recommender_body": F.when(recommender, F.col("request_body")),
+        }
+    )
+    requests = with_json(probed, "request", F.col("recommender_body"), "context struct<origin string>")
+    own = (recommender | F.col("own_origin").isNotNull(), F.coalesce("own_origin", "request.context.origin"))
+    hits = F.stack(F.lit(2), *own, "auto_apply", F.lit("auto_apply")).alias("passed", "origin")
+    return requests.select(*logs.columns, hits).where("passed").drop("passed")
 
 
 def status_hits(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:

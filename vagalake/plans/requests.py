@@ -34,6 +34,10 @@ RANK_RESPONSE = """
     errors array<struct<job_id string, error_id string>>
 """
 STANDOUT_LEVELS = ("100", "200", "300", "400")
+PREMIUM_FILTER = "is_premium_job_ad"
+
+# How the job search nearly always writes a positive result count. Only other spellings need the JSON parser.
+PLAIN_RESULT_COUNT = r'^\{"jobAds":[1-9]\d{0,17}\}\z'
 
 # The 63 bits of a row id: the day (within 89 years), the task that read the row, and the row within the task.
 DAY_BITS, TASK_BITS, ROW_BITS = 15, 22, 26
@@ -42,9 +46,7 @@ DAY_BITS, TASK_BITS, ROW_BITS = 15, 22, 26
 def job_searches(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """Candidates' job searches that found something, anonymous and premium ones included. Works on streams."""
     answered = _answered(logs, (F.col("engine") == settings.job_search) & (F.col("uri") == "/1.0/search/jobs"))
-    counted = with_json(answered.where("x_solr_jobids != ''"), "found", F.col("x_solr_numresults"), "jobAds string")
-    with_results = counted.where(F.col("found.jobAds").try_cast("decimal(38,6)") > 0)
-    requests = with_json(with_results, "request", F.col("request_body"), JOB_SEARCH_REQUEST).where(
+    requests = with_json(_with_results(answered), "request", F.col("request_body"), JOB_SEARCH_REQUEST).where(
         (F.col("request.api.service") == "search") & F.col("request.api.origin").isin(*settings.job_search_origins)
     )
     subscriber = F.lower("x_is_subscriber")
@@ -60,7 +62,8 @@ def job_searches(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFram
         F.col("request.browser.device").alias("browser_device"),
         *DAY_COLUMNS,
     )
-    premium = is_true(F.get_json_object("filters", "$.is_premium_job_ad") == "true")
+    filters = F.col("filters")
+    premium = is_true(filters.contains(PREMIUM_FILTER) & (F.get_json_object(filters, f"$.{PREMIUM_FILTER}") == "true"))
     return searches.withColumns({"is_pja": premium.cast("int"), "search_date": F.to_date("search_datetime")})
 
 
@@ -141,3 +144,11 @@ def validly_filed(logs: DataFrame) -> DataFrame:
 
 def _answered(logs: DataFrame, endpoint: Column) -> DataFrame:
     return validly_filed(logs.where(endpoint & (F.col("status") == "200")))
+
+
+def _with_results(searches: DataFrame) -> DataFrame:
+    """The job searches that both list some ads and count some."""
+    count = F.col("x_solr_numresults")
+    listing = searches.where("x_solr_jobids != ''").withColumn("plain", count.rlike(PLAIN_RESULT_COUNT))
+    counted = with_json(listing, "found", F.when(~F.col("plain"), count), "jobAds string")
+    return counted.where(F.col("plain") | (F.col("found.jobAds").try_cast("decimal(38,6)") > 0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vagalake.days import ALL_DAYS, Days
-from vagalake.functions.times import lake_day
+from vagalake.functions.times import lake_day, lake_day_text
 from vagalake.functions.values import any_of
 from vagalake.sources.files import Folder
 from vagalake.sources.jdbc import Warehouse
@@ -85,7 +85,10 @@ class Sources:
     def logs(self, days: Days = ALL_DAYS) -> DataFrame:
         """The requests filed under the given lake days, or the whole log. Other days' folders are not read."""
         logs = self.table("request_logs")
-        return logs if days == ALL_DAYS else logs.where(_in_months_of(days) & days.covers(lake_day()))
+        if days == ALL_DAYS:
+            return logs
+        # Every bound of the days reads the date anew, so the costlier check of its spelling is made once, last.
+        return logs.where(_in_months_of(days) & days.covers(lake_day_text().try_cast("date")) & lake_day().isNotNull())
 
     def log_has_day_folders(self) -> bool:
         """Whether the log is partitioned by lake day."""
