@@ -41,8 +41,8 @@ def test_a_batch_is_applied_once_and_only_to_its_partitions(table, tmp_path):
 def test_a_stop_between_two_partitions_is_repaired(table, monkeypatch):
     write_partitions = updatable.write_partitions
 
-    def stop_half_way(rows, *where, replace=True):
-        write_partitions(rows.where("part = 0") if replace else rows, *where, replace=replace)
+    def stop_half_way(rows, *where, replace=True, **options):
+        write_partitions(rows.where("part = 0") if replace else rows, *where, replace=replace, **options)
         if replace:
             raise KeyboardInterrupt
 

@@ -10,7 +10,7 @@ from vagalake.functions.values import without_nan
 from vagalake.operators.ordered import first_per_key
 from vagalake.session import scratch_folder
 from vagalake.sources.tables import SCHEMAS, Sources
-from vagalake.sources.updatable import UpdatableTable
+from vagalake.sources.updatable import PART, UpdatableTable
 
 CURRENT_SCHEMA = f"{SCHEMAS['applies_src']}, apply_date date"
 
@@ -25,8 +25,11 @@ PARTITIONS = 1024
 def latest_versions(applies_src: DataFrame) -> DataFrame:
     """The current row of every application, with its ``apply_date``."""
     cleaned = applies_src.withColumn("score", without_nan(F.col("score")))
-    current = first_per_key(cleaned, ["apply_id"], [F.desc_nulls_last(name) for name in PRECEDENCE])
-    return current.withColumn("apply_date", F.to_date("apply_datetime"))
+    return _current_per(cleaned, "apply_id").withColumn("apply_date", F.to_date("apply_datetime"))
+
+
+def _current_per(versions: DataFrame, *keys: str) -> DataFrame:
+    return first_per_key(versions, keys, [F.desc_nulls_last(name) for name in PRECEDENCE])
 
 
 def current_applies_table(spark: SparkSession, table_dir: str) -> UpdatableTable:
@@ -36,13 +39,18 @@ def current_applies_table(spark: SparkSession, table_dir: str) -> UpdatableTable
 
 
 def merge_batch(table: UpdatableTable, name: str, batch: DataFrame) -> bool:
-    """Merge a batch of warehouse rows into the table, unless one of that name has been; tell whether it was new."""
+    """Merge a batch of warehouse rows into the table, unless one of that name has been; tell whether it was new.
+
+    The batch is reduced first, which leaves two rows per id at most. The stored rows are then shuffled just once,
+    into ranges of ids that serve both to pick the current row and to write the partitions.
+    """
 
     def merged() -> tuple[list[int], DataFrame]:
         parts = table.parts_of(batch)
-        return parts, latest_versions(table.read(parts).drop("apply_date").unionByName(batch))
+        versions = table.read(parts).unionByName(latest_versions(batch)).withColumn(PART, table.partition)
+        return parts, _current_per(versions.repartitionByRange(PART, "apply_id"), PART, "apply_id")
 
-    return table.update(name, merged)
+    return table.update(name, merged, clustered=True)
 
 
 def upsert_applies(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:

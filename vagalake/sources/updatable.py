@@ -13,6 +13,8 @@ from vagalake.sources.files import PARQUET_FILES, Folder, empty_table, write_par
 PART = "part"
 READY = "_ready"
 
+Change = Callable[[], tuple[Sequence[int], DataFrame]]
+
 
 def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``stored`` lacks, nulls being equal. Copies collapse before the join."""
@@ -52,12 +54,13 @@ class UpdatableTable:
             fresh = rows_not_in(rows, self.read(parts)).withColumns(added)
             write_partitions(fresh, self._rows.path, [PART], replace=False)
 
-    def update(self, batch: str, change: Callable[[], tuple[Sequence[int], DataFrame]]) -> bool:
+    def update(self, batch: str, change: Change, clustered: bool = False) -> bool:
         """Apply a named batch, unless it has been applied; tell whether it was new.
 
         ``change`` returns the partitions to replace and all their new rows, and may read the table. Those rows
         are first written aside and marked ready. From then on the table can be rebuilt from them, so a stop
-        half-way through replacing its partitions is repaired by the next call.
+        half-way through replacing its partitions is repaired by the next call. ``clustered`` says that the rows
+        come grouped by partition already.
         """
         for marker in self._staged.matching(f"*/{READY}/*"):
             attempt, _, interrupted = marker.split("/")
@@ -67,8 +70,9 @@ class UpdatableTable:
             return False
 
         parts, rows = change()
+        placed = rows.withColumn(PART, self.partition)
         with self._staged.temporary() as staged:
-            write_partitions(rows.withColumn(PART, self.partition), staged.path, [PART], replace=False)
+            write_partitions(placed, staged.path, [PART], replace=False, clustered=clustered)
             for part in parts:
                 (staged / f"{PART}={part}").create()
             (staged / READY / batch).create()
@@ -76,7 +80,7 @@ class UpdatableTable:
         return True
 
     def _publish(self, staged: Folder, batch: str) -> None:
-        write_partitions(self._read(staged), self._rows.path, [PART])
+        write_partitions(self._read(staged), self._rows.path, [PART], clustered=True)
         filled = {path.split("/")[0] for path in staged.matching(f"{PART}=*/{PARQUET_FILES}")}
         for emptied in set(staged.matching(f"{PART}=*")) - filled:
             empty_table(self.spark, self.schema).write.parquet((self._rows / emptied).path, mode="overwrite")
