@@ -20,7 +20,7 @@ from vagalake.functions.keywords import (
     stem_keywords,
     trim_white_space,
 )
-from vagalake.functions.stemmer import STANDARD_ENDINGS, VERB_ENDINGS, stem_words
+from vagalake.functions.stemmer import STANDARD_ENDINGS, VERB_ENDINGS, stem_words, stemmer_from
 from vagalake.specs import spec_files
 
 # Unaccented words with the stems that the Snowball algorithm gives them.
@@ -123,6 +123,16 @@ def test_a_pasted_text_is_processed_to_its_end(spark):
     assert stemmed == "tecnic enfermag " * 5000 + "a" * 50_000 + "x vendedor"
 
 
+def test_another_language_brings_its_own_stop_words_and_stemmer(spark):
+    stemmer = stemmer_from(lambda word: word.removesuffix("s"))
+    cases = {"Heads of Sales, de luxe": "head sale de luxe", "the": "", None: None}
+    assert_gives(spark, lambda text: stem_keywords(normalize_keywords(text, ["of", "the"]), stemmer), cases)
+
+
+def test_an_empty_list_of_stop_words_keeps_every_word(spark):
+    assert_gives(spark, lambda text: normalize_keywords(text, []), {" Auxiliar  de vendas ": "auxiliar de vendas"})
+
+
 def test_classification_tags(spark):
     cases = {
         "cargo:a,livre, cidade:b": "cargo--cidade",

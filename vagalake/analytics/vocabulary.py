@@ -5,6 +5,8 @@ Searches are counted per exact text first, so each distinct text is processed on
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from vagalake.functions.keywords import (
     normalize_strictly,
     stem_keywords,
 )
-from vagalake.functions.stemmer import stem_words
+from vagalake.functions.stemmer import Stemmer, stem_words
 from vagalake.operators.graphs import connected_components
 from vagalake.operators.joins import lookup_join
 from vagalake.operators.similarity import one_edit_links
@@ -73,12 +75,18 @@ def keywords_stemming(spark: SparkSession, source_dir: str, lake_dir: str | None
     )
 
 
-def keywords_strict(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Every query as typed, in the strict normal form, and that form stemmed."""
+def keywords_strict(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    stop_words: Iterable[str] | None = None,
+    stemmer: Stemmer = stem_words,
+) -> DataFrame:
+    """Every query as typed, in the strict normal form, and that form stemmed. The defaults are for Portuguese."""
     return (
         typed_queries(Workspace.open(spark, source_dir, lake_dir))
-        .withColumn("strict_norm", normalize_strictly(F.col("keywords")))
-        .select("keywords", "strict_norm", stem_words(F.col("strict_norm")).alias("strict_stem"), "searches")
+        .withColumn("strict_norm", normalize_strictly(F.col("keywords"), stop_words))
+        .select("keywords", "strict_norm", stemmer(F.col("strict_norm")).alias("strict_stem"), "searches")
     )
 
 

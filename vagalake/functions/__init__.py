@@ -1 +1 @@
-"""Column expressions: times, JSON, keyword text, labels and business rules. All of them run in the JVM."""
+"""Column expressions: times, JSON, keyword text, labels and business rules."""

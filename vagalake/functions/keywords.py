@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vagalake.functions.patterns import one_of
-from vagalake.functions.stemmer import stem_words
+from vagalake.functions.stemmer import Stemmer, stem_words
 
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
@@ -69,9 +69,9 @@ def keyword_tokens(normalized: Column) -> Column:
     return F.regexp_extract_all(normalized, F.lit(rf"[{SINGLE_TOKENS}]|[^\s{SINGLE_TOKENS}]+"), 0)
 
 
-def stem_keywords(normalized: Column) -> Column:
+def stem_keywords(normalized: Column, stemmer: Stemmer = stem_words) -> Column:
     """A normalised query with each token stemmed, so that plural and gender variants become equal."""
-    return stem_words(F.array_join(keyword_tokens(normalized), " "))
+    return stemmer(F.array_join(keyword_tokens(normalized), " "))
 
 
 def classification_tags(classification: Column) -> Column:

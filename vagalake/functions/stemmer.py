@@ -7,11 +7,16 @@ by a few ``regexp_replace`` calls.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vagalake.functions.patterns import one_of
 
+Stemmer = Callable[[Column], Column]
+
 VOWEL = "[aeiou]"
 OTHER = r"[^aeiou\s]"
 
@@ -73,3 +78,16 @@ def stem_words(words: Column) -> Column:
     words = F.regexp_replace(words, FIRST_STEP, "$1$2$3$4$5" + CUT)
     words = F.regexp_replace(words, SECOND_STEP, "$1")
     return F.regexp_replace(F.replace(words, F.lit(CUT)), LAST_STEP, "$1")
+
+
+def stemmer_from(stem_word: Callable[[str], str]) -> Stemmer:
+    """A stand-in for :func:`stem_words` that applies a Python function, such as another language's stemmer.
+
+    It runs on Arrow batches, so executors need pandas and PyArrow, and sees each word once per batch.
+    """
+
+    def stem_batch(texts):
+        stem = cache(stem_word)
+        return texts.map(lambda text: " ".join(map(stem, text.split())), na_action="ignore")
+
+    return F.pandas_udf(stem_batch, "string")
