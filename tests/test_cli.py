@@ -28,6 +28,8 @@ def test_reload_and_status(run, tmp_path):
     status = run(f"status {options} --stale")
     assert "raw/applies lacks: 2024-03-02, 2024-03-05..2024-03-06" in status
     assert "raw/applies is stale on: none" in status
+    repaired = run(f"repair --lake {tmp_path} --from 2024-03-02 --to 2024-03-06").splitlines()
+    assert repaired == ["raw/applies: 0 days written, 2 skipped", "enriched/applies: 0 days written, 2 skipped"]
 
 
 def test_a_report_replaces_its_own_month_and_no_other(spark, awkward_dir, run, tmp_path):

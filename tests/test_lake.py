@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from tests.comparing import assert_matches_spec, rows_of
 from tests.frames import frame
 from vagalake.days import Days, Month
 from vagalake.plans.inventory import day_drift, stored_row_counts
-from vagalake.plans.runs import refresh_month
+from vagalake.plans.runs import refresh_month, repair_days
 from vagalake.plans.workspace import Workspace, datasets_named
 from vagalake.sources import datasets
 from vagalake.sources.datasets import DAY_SCHEMA, Dataset
@@ -156,6 +157,36 @@ def test_days_that_have_gained_rows_are_stale(spark, awkward_dir, tmp_path):
     assert list(Days.seen_in(day_drift(data, datasets.RAW_APPLIES).where("stale"), "partition_date")) == [leap_day]
 
 
+def test_a_repair_replaces_the_days_whose_values_changed_and_no_others(spark, awkward_dir, tmp_path):
+    data, leap_day = Workspace.open(spark, awkward_dir, str(tmp_path)), date(2024, 2, 29)
+    days, searches = Month(2024, 3).window(months_back=1), datasets.RAW_CV_SEARCHES
+    origin_then = F.when(F.col("apply_date") != leap_day, F.col("origin_id"))
+    data.lake.write(datasets.RAW_APPLIES, data.build(datasets.RAW_APPLIES).withColumn("origin_id", origin_then))
+    data.lake.write(searches, data.build(searches).withColumn("aux_id", F.col("aux_id") + 1))
+    data.load(datasets.ENRICHED_APPLIES)
+    untouched = {path: stamp for path, stamp in files_under(tmp_path).items() if path.parent.name != "day=29"}
+
+    results = repair_days(data, ["applies", searches.name], days)
+    assert {str(result.dataset): list(result.written) for result in results} == {
+        "raw/applies": [leap_day],
+        "enriched/applies": [leap_day],
+        str(searches): [],
+    }
+    assert untouched.items() < files_under(tmp_path).items()
+    assert_matches_spec(data.read(datasets.ENRICHED_APPLIES), "enrich_applies", awkward_dir)
+
+
+def test_a_failed_load_holds_back_only_the_datasets_built_from_it(spark, awkward_dir, tmp_path):
+    shutil.copytree(awkward_dir, tmp_path / "sources", ignore=shutil.ignore_patterns("applies_src*"))
+    days, lake_dir = Month(2024, 3).window(), str(tmp_path / "lake")
+    Workspace.open(spark, awkward_dir, lake_dir).load(datasets.RAW_APPLIES, days)
+    data = Workspace.open(spark, str(tmp_path / "sources"), lake_dir)
+    with pytest.raises(PySparkException, match="applies_src"):
+        data.load_layers(dict.fromkeys(datasets_named(["applies", "apply-attempts"]), days), overwrite=True)
+    assert data.lake.stored_days(datasets.ENRICHED_ATTEMPTS)
+    assert not data.lake.stored_days(datasets.ENRICHED_APPLIES)
+
+
 def test_datasets_are_found_by_name():
     assert datasets_named(["applies", "raw/applies"]) == [datasets.RAW_APPLIES, datasets.ENRICHED_APPLIES]
     with pytest.raises(ValueError, match="Unknown dataset 'aplies'"):

@@ -18,7 +18,13 @@ from vagalake.days import Days
 from vagalake.operators.graphs import bipartite_rank, connected_components
 from vagalake.operators.intervals import condense, daily_counts, merge_sessions, resolve_overlaps
 from vagalake.operators.joins import asof_join, lookup_join, with_followed_flag
-from vagalake.operators.ordered import exact_quantiles, first_per_key, with_previous, with_running_totals
+from vagalake.operators.ordered import (
+    exact_quantiles,
+    first_per_key,
+    with_greatest_before,
+    with_previous,
+    with_running_totals,
+)
 from vagalake.operators.similarity import one_edit_links, similar_sets
 from vagalake.operators.summaries import count_with_ids, fill_missing_days, hide_small_shares, share_table
 
@@ -43,6 +49,17 @@ def test_a_hot_key_is_split_even_against_a_lookup_aggregated_by_that_key(spark):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_the_greatest_earlier_value_is_carried_across_ranges(spark, chance):
+    values = [(chance.choice(KEYS), place, chance.choice([None, chance.randrange(place + 9)])) for place in range(300)]
+    expected = [
+        max((value for other, _, value in values[:place] if other == key and value is not None), default=None)
+        for key, place, _ in values
+    ]
+    rows = frame(spark, values, "key int, place int, value int")
+    reached = with_greatest_before(rows, ["key"], ["place"], F.col("value"), "greatest")
+    assert rows_of(reached.select("place", "greatest")) == list(enumerate(expected))
+
+
 def test_the_first_row_per_key_is_picked_before_the_shuffle(spark):
     firsts = first_per_key(spark.range(100, numPartitions=4).selectExpr("id % 2 AS key", "id"), ["key"], [F.desc("id")])
     assert "Partial" in executed_plan(firsts).split("Exchange")[1]
@@ -201,8 +218,9 @@ def test_bipartite_rank(spark, chance, iterations):
     assert {job: rank for job, _, rank in result.collect()} == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("threshold", [0.2, 0.5])
-def test_similar_sets_misses_no_pair(spark, chance, threshold):
+@pytest.mark.parametrize(("threshold", "sets_per_block"), [(0.2, 1000), (0.5, 1000), (0.2, 3)])
+def test_similar_sets_misses_no_pair(spark, chance, monkeypatch, threshold, sets_per_block):
+    monkeypatch.setattr("vagalake.operators.similarity.SETS_PER_BLOCK", sets_per_block)
     sets = {number: {0, *chance.choices(range(30), k=chance.randrange(1, 14))} for number in range(80)}
     sets[99] = set(range(60))
     expected = [

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.days import Month
+from vagalake.functions.json_text import top_level_values
 from vagalake.functions.keywords import normalize_keywords
 from vagalake.functions.values import first_match, growth
 from vagalake.operators.joins import lookup_join
@@ -25,12 +26,19 @@ def with_query(searches: DataFrame) -> DataFrame:
     return searches.withColumn("keywords_norm", normalize_keywords(F.col("keywords"))).where("keywords_norm != ''")
 
 
+def counted_searches(data: Workspace) -> DataFrame:
+    """Organic job searches and all résumé searches, with their ``side`` and ``searcher``."""
+    organic = data.read(JOBS.raw).where(F.col("is_pja") == 0).withColumn("num_cvs", F.lit(None))
+    sides = {
+        product.name: rows.select(F.col(product.searcher).alias("searcher"), "keywords", "filters", "num_cvs")
+        for product, rows in ((JOBS, organic), (CVS, data.read(CVS.raw)))
+    }
+    return union_labelled("side", sides)
+
+
 def searches_of_both_sides(data: Workspace) -> DataFrame:
-    """Organic job searches and all résumé searches that have a query, with their ``side`` and ``searcher``."""
-    organic = data.read(JOBS.raw).where(F.col("is_pja") == 0)
-    jobs = organic.select(F.col(JOBS.searcher).alias("searcher"), "keywords", F.lit(None).alias("num_cvs"))
-    cvs = data.read(CVS.raw).select(F.col(CVS.searcher).alias("searcher"), "keywords", "num_cvs")
-    return with_query(union_labelled("side", {JOBS.name: jobs, CVS.name: cvs}))
+    """The counted searches that have a query."""
+    return with_query(counted_searches(data))
 
 
 def keyword_reformulations(
@@ -97,3 +105,24 @@ def keyword_supply_demand(spark: SparkSession, source_dir: str, lake_dir: str |
         )
         .withColumn("candidates_per_employer", F.try_divide("candidates", "employers"))
     )
+
+
+def filter_value_demand(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Searches and searchers per value of every search filter, and how often recruiters then found nobody.
+
+    Filters come and go, so they are rows here rather than columns, and one that no dataset declares yet is counted
+    like any other. A search that picks several values of a filter counts once under each.
+    """
+    chosen = F.col("chosen")
+    values = F.coalesce(F.when(chosen.startswith("["), F.from_json(chosen, "array<string>")), F.array(chosen))
+    return (
+        counted_searches(Workspace.open(spark, source_dir, lake_dir))
+        .select("*", F.explode(top_level_values(F.col("filters"))).alias("filter_key", "chosen"))
+        .withColumn("filter_value", F.explode(F.array_distinct(F.array_compact(values))))
+        .groupBy("side", "filter_key", "filter_value")
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_distinct("searcher").alias("searchers"),
+            F.count_if(F.col("num_cvs") == 0).alias("empty_searches"),
+        )
+    )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.days import Days, Month
-from vagalake.functions.times import partition_day
+from vagalake.functions.times import month_start, partition_day
+from vagalake.functions.values import first_match
 from vagalake.operators.intervals import daily_counts, holds_on
+from vagalake.operators.ordered import with_greatest_before
 from vagalake.plans.subscriptions import (
     PLAN_PRECEDENCE,
     as_day_periods,
@@ -24,6 +26,9 @@ from vagalake.settings import REPORT_MONTH, REPORT_WINDOW
 from vagalake.sources.datasets import RAW_JOB_SEARCHES
 from vagalake.sources.tables import Sources
 
+# A period that ends at 23:59:59 is continued without a gap by one that starts at midnight.
+SEAM = timedelta(seconds=1)
+
 
 def user_plan_snapshot(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every plan in force at the end of each day for the users who searched that day, overlaps included."""
@@ -67,6 +72,34 @@ def tier_transitions(spark: SparkSession, source_dir: str, month: Month = REPORT
     return moves.groupBy("month_end", "from_tier", "to_tier").agg(F.sum("count").alias("users"))
 
 
+def subscription_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The subscription periods that start in each month, by how they fit the candidate's earlier ones.
+
+    During an ``overlap`` a candidate's tier rests on a tie-break, and in a gap they have none. A period with
+    ``no end``, or a ``reversed`` or ``empty`` one, lasts no time and is compared with no other.
+    """
+    start, end, reach = F.col("valid_from"), F.col("valid_to"), F.col("reach")
+    order = ["valid_from", "valid_to", "plan_id"]
+    periods = Sources(spark, source_dir).table("subscription_history").groupBy("usr_id", *order).count()
+    findings = [
+        (end.isNull(), "no end"),
+        (end < start, "reversed"),
+        (end == start, "empty"),
+        (reach.isNull(), "first"),
+        (start < reach, "overlap"),
+        (start <= reach + F.lit(SEAM), "seamless"),
+    ]
+    return (
+        with_greatest_before(periods, ["usr_id"], order, F.when(start < end, end), "reach")
+        .groupBy(month_start(start).alias("month_start"), first_match(findings, "after a gap").alias("finding"))
+        .agg(
+            F.count("*").alias("periods"),
+            F.count_distinct("usr_id").alias("users"),
+            F.sum(F.col("count") - 1).alias("repeated_rows"),
+        )
+    )
+
+
 def _plan_moves(subscriptions: DataFrame, month_ends: Sequence[date]) -> DataFrame:
     """Users per ``month_end`` and the plans held ``from`` the one before ``to`` it, in one shuffle of the users."""
 

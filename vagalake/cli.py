@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vagalake.catalog import find_queries, takes
 from vagalake.days import Days, Month
 from vagalake.plans.inventory import day_drift
-from vagalake.plans.runs import RELOADED_NAMES, refresh_month, reload_days
-from vagalake.plans.workspace import Workspace, datasets_named
+from vagalake.plans.runs import RELOADED_NAMES, refresh_month, reload_days, repair_days
+from vagalake.plans.workspace import RECIPES, Workspace, datasets_named
 from vagalake.reports.monthly import write_report
 from vagalake.session import build_session
 from vagalake.settings import BLOCKED_EMPLOYERS, DEFAULT_SETTINGS, LoadSettings
@@ -41,6 +41,11 @@ def reload(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*reload_days(_workspace(spark, args), args.datasets, days, args.overwrite), sep="\n")
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace only those stored days of a range that late rows or corrected lookups have changed."""
+    print(*repair_days(_workspace(spark, args), args.datasets, Days.between(args.first, args.last)), sep="\n")
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tell which days of a range each dataset lacks."""
     data, days = _workspace(spark, args), Days.between(args.first, args.last)
@@ -113,8 +118,10 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(reload, _lake_options, _range_options)
     options.add_argument("--overwrite", action=argparse.BooleanOptionalAction, default=True)
 
+    command(repair, _lake_options, _range_options).set_defaults(datasets=[str(dataset) for dataset in RECIPES])
+
     options = command(status, _lake_options, _range_options)
-    options.add_argument("--stale", action="store_true", help="also recount the inputs of the stored days")
+    options.add_argument("--stale", action="store_true", help="also compare the stored days with their inputs")
 
     options = command(report, _lake_options, _month_options)
     options.add_argument("--output", required=True, help="the folder of the report's tables")

@@ -40,18 +40,21 @@ def with_previous(
     """Add the last non-null ``value`` among the key's earlier rows. ``order`` ascends and is unique per key."""
     ranged = _in_ranges(rows, keys, order)
     last_in_range = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
-    carried = (
-        ranged.groupBy(*keys, RANGE)
-        .agg(last_in_range.alias("_last"))
-        .select(*keys, RANGE, F.last("_last", ignorenulls=True).over(_before(keys, [RANGE])).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
     nearby = F.last(value, ignorenulls=True).over(_before([*keys, RANGE], order))
-    # Only the key that straddles the start of a range has anything carried in: one row per range at most.
-    joined = _join_ranges(ranged, F.broadcast(carried), keys)
+    joined = _with_carried(ranged, keys, last_in_range, F.last("_summary", ignorenulls=True))
     return joined.select(*rows.columns, F.coalesce(nearby, "_carried").alias(name))
 
 
+def with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the greatest ``value`` among the key's earlier rows. ``order`` ascends and is unique per key."""
+    ranged = _in_ranges(rows, keys, order)
+    nearby = F.max(value).over(_before([*keys, RANGE], order))
+    joined = _with_carried(ranged, keys, F.max(value), F.max("_summary"))
+    return joined.select(*rows.columns, F.greatest(nearby, "_carried").alias(name))
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -110,6 +113,18 @@ def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _with_carried(ranged: DataFrame, keys: Sequence[str], summary: Column, combined: Column) -> DataFrame:
+    """Add ``_carried``: the ``_summary`` of each of the key's earlier ranges, ``combined`` into one value."""
+    carried = (
+        ranged.groupBy(*keys, RANGE)
+        .agg(summary.alias("_summary"))
+        .select(*keys, RANGE, combined.over(_before(keys, [RANGE])).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    # Only the key that straddles the start of a range has anything carried in: one row per range at most.
+    return _join_ranges(ranged, F.broadcast(carried), keys)
+
+
 def _join_ranges(ranged: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach each range's summary. The keys are compared as a struct, so that null is a key like any other."""
     key = F.struct(*keys, RANGE)

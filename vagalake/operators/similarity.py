@@ -12,6 +12,9 @@ from vagalake.session import write_scratch
 # Keeps floating-point error from raising a bound that is a whole number, which would lose pairs.
 ROUNDING_SLACK = 1e-9
 
+# The sets that hold one element are searched in blocks of about this many, each in a task of its own.
+SETS_PER_BLOCK = 1000
+
 
 def similar_sets(members: DataFrame, set_id: str, element: str, threshold: float, min_size: int = 1) -> DataFrame:
     """All pairs of sets with a Jaccard similarity of at least ``threshold``, exactly.
@@ -22,7 +25,7 @@ def similar_sets(members: DataFrame, set_id: str, element: str, threshold: float
     This is prefix filtering with positions (Xiao, Wang, Lin and Yu, 2008). With each set's elements ordered from
     rare to common, two similar sets must share an element early in both. So the commonest elements, which would
     pair up nearly everything, only ever confirm a pair that rarer ones have proposed. Sets stay rows throughout,
-    so one of them may be of any size.
+    so one of them may be of any size, and the work of a common element is salted over many tasks.
     """
     placed = _by_rarity(members.select(F.col(set_id).alias("id"), F.col(element).alias("element")), min_size)
     size, other_size = F.col("size"), F.col("other_size")
@@ -30,14 +33,17 @@ def similar_sets(members: DataFrame, set_id: str, element: str, threshold: float
     tail_size = _least_overlap(2 * size, threshold) - 1
     in_tail = F.col("place") > size - tail_size
 
-    larger = placed.select("element", F.col("id").alias("other_id"), size.alias("other_size"))
+    blocks = F.ceil(F.col("frequency") / SETS_PER_BLOCK)
+    block = F.pmod(F.xxhash64("id"), blocks).alias("block")
+    larger = placed.select("element", block, F.col("id").alias("other_id"), size.alias("other_size"))
     comparable = (size >= threshold * other_size - ROUNDING_SLACK) & (
         (size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id")))
     )
     pair = ["id", "other_id", "size", "other_size"]
     proposed = (
         placed.where(~in_tail)
-        .join(larger, "element")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(larger, ["element", "block"])
         .where(comparable)
         .groupBy(*pair)
         .agg(F.count("*").alias("in_prefix"))
@@ -65,14 +71,13 @@ def _least_overlap(both_sizes: Column, threshold: float) -> Column:
 
 
 def _by_rarity(members: DataFrame, min_size: int) -> DataFrame:
-    """Each element's ``place`` in its set, rarest first, and the set's ``size``."""
+    """Each element's ``frequency``, its ``place`` in its set, rarest first, and the set's ``size``."""
     members = members.dropna().distinct()
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
     weighed = lookup_join(members, frequencies, ["element"], "inner")
     placed = with_running_totals(weighed, ["id"], ["frequency", "element"], {"elements": F.lit(1)})
     useful = placed.where((F.col("total_elements") >= min_size) & (F.col("frequency") > 1))
-    columns = ["id", "element", F.col("running_elements").alias("place"), F.col("total_elements").alias("size")]
-    return write_scratch(useful.select(*columns), "members")
+    return write_scratch(useful.withColumnsRenamed({"running_elements": "place", "total_elements": "size"}), "members")
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:

@@ -16,7 +16,7 @@ from vagalake.operators.summaries import union_labelled
 from vagalake.plans.workspace import Workspace
 from vagalake.settings import HISTORY_WINDOW, KEYWORD_WINDOW, REPORT_MONTH
 from vagalake.sources import datasets
-from vagalake.sources.datasets import Dataset
+from vagalake.sources.datasets import GENERATED_IDS, Dataset
 from vagalake.sources.lake import Lake
 
 ROUTINE_DATASETS = (datasets.RAW_APPLIES, datasets.RAW_CONTACTS, datasets.RAW_SERVICE_HEALTH)
@@ -50,13 +50,30 @@ def day_status(lake: Lake, checked: Iterable[Dataset], days: Days) -> DataFrame:
 def day_drift(data: Workspace, dataset: Dataset, days: Days = ALL_DAYS, also: Sequence[Column] = ()) -> DataFrame:
     """Each stored day's ``row_count`` beside the ``current_rows`` that loading it now would give.
 
-    Loads skip stored days, so rows that reached their input late show up here: a ``stale`` day needs a reload.
-    ``also`` are further aggregates over the stored rows.
+    Loads skip stored days, so these miss late rows as well as corrected origins, plans and subscriptions. A day is
+    ``stale`` if any of its values would change. ``also`` are further aggregates over the stored rows.
     """
-    current = data.build(dataset, days).groupBy(partition_day().alias("partition_date")).count()
-    compared = data.lake.day_counts(dataset, days, also).join(current, "partition_date", "left")
-    with_current = compared.withColumn("current_rows", F.zeroifnull("count")).drop("count")
-    return with_current.withColumn("stale", F.col("current_rows") != F.col("row_count"))
+    stored = data.lake.day_counts(dataset, days, [*also, _checksum(dataset).alias("stored_sum")])
+    current = (
+        data.build(dataset, days)
+        .groupBy(partition_day().alias("partition_date"))
+        .agg(F.count("*").alias("current_rows"), _checksum(dataset).alias("current_sum"))
+    )
+    return (
+        stored.join(current, "partition_date", "left")
+        .fillna(0, ["current_rows"])
+        .withColumn("stale", ~F.col("stored_sum").eqNullSafe(F.col("current_sum")))
+        .drop("stored_sum", "current_sum")
+    )
+
+
+def _checksum(dataset: Dataset) -> Column:
+    """The sum of the rows' hashes, which depends on no order and adds up before the shuffle.
+
+    Spark's hash passes over nulls, so which columns are null is hashed as well.
+    """
+    values = [F.col(name) for name in dataset.columns if name not in GENERATED_IDS]
+    return F.sum(F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(19,0)"))
 
 
 def filter_key_usage(searches: DataFrame, declared: Sequence[str]) -> DataFrame:

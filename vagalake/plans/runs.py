@@ -1,4 +1,4 @@
-"""The two entry points that fill the lake: the monthly refresh and the reload of a date range."""
+"""The entry points that fill the lake: the monthly refresh, and the reload or repair of a date range."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vagalake.days import Days, Month
-from vagalake.plans.inventory import stored_row_counts
-from vagalake.plans.workspace import Workspace, datasets_named
+from vagalake.plans.inventory import day_drift, stored_row_counts
+from vagalake.plans.workspace import Workspace, datasets_named, inputs_first
 from vagalake.settings import DEFAULT_SETTINGS, HISTORY_WINDOW, REPORT_MONTH, REPORT_WINDOW, LoadSettings
 from vagalake.sources import datasets
 from vagalake.sources.lake import LoadResult
@@ -52,6 +52,21 @@ def reload_days(data: Workspace, names: Iterable[str], days: Days, overwrite: bo
     return data.load_layers(dict.fromkeys(datasets_named(names), days), overwrite)
 
 
+def repair_days(data: Workspace, names: Iterable[str], days: Days) -> list[LoadResult]:
+    """Replace just those stored days of the named datasets that differ from what their input would give now.
+
+    Each dataset is compared after its inputs have been repaired, so a change reaches every layer that it affects
+    and no other. Nothing is remembered in between, so a stopped repair is simply run again.
+    """
+    results = []
+    for dataset in inputs_first(each for each in datasets_named(names) if data.lake.folder(each).exists()):
+        checked = day_drift(data, dataset, days).select("partition_date", "stale").collect()
+        stale = Days.of(day for day, is_stale in checked if is_stale)
+        written = data.load(dataset, stale, overwrite=True).written
+        results.append(LoadResult(dataset, Days.of(day for day, _ in checked) - written, written))
+    return results
+
+
 def run_monthly_refresh(
     spark: SparkSession,
     source_dir: str,

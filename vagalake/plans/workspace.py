@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vagalake.days import ALL_DAYS, Days
 from vagalake.plans import enrich, health, merge, requests, subscriptions, warehouse
-from vagalake.session import concurrently, scratch_folder, write_scratch
+from vagalake.session import concurrently, job_pool, scratch_folder, write_scratch
 from vagalake.settings import DEFAULT_SETTINGS, LoadSettings
 from vagalake.sources import datasets
 from vagalake.sources.datasets import Dataset
@@ -84,13 +85,18 @@ class Workspace:
         return self.lake.load(dataset, lambda wanted: self.build(dataset, wanted), days, overwrite, clustered)
 
     def load_layers(self, wanted: Mapping[Dataset, Days], overwrite: bool = False) -> list[LoadResult]:
-        """Load datasets one layer after the other. Those of one layer are independent and run side by side."""
-        results = []
-        with wide_writes(self.spark):
-            for layer in LAYERS:
-                in_layer = [dataset for dataset in wanted if dataset.layer == layer]
-                results += concurrently(self.spark, lambda each: self.load(each, wanted[each], overwrite), in_layer)
-        return results
+        """Load datasets side by side. Each waits for its own inputs only, and is not loaded if one of them fails."""
+        loads: dict[Dataset, Future[LoadResult]] = {}
+
+        def load_after_inputs(dataset: Dataset) -> LoadResult:
+            for needed in wanted.keys() & RECIPES[dataset].inputs:
+                loads[needed].result()
+            return self.load(dataset, wanted[dataset], overwrite)
+
+        with wide_writes(self.spark), job_pool(self.spark, len(RECIPES)) as submit:
+            for dataset in inputs_first(wanted):
+                loads[dataset] = submit(load_after_inputs, dataset)
+        return [load.result() for load in loads.values()]
 
 
 Build = Callable[[Workspace, Days], DataFrame]
@@ -124,6 +130,11 @@ def _builds(dataset: Dataset, *inputs: Dataset, row_by_row: bool = False) -> Cal
     return register
 
 
+def inputs_first(listed: Iterable[Dataset]) -> list[Dataset]:
+    """The datasets layer by layer, so that each comes after those it is built from."""
+    return sorted(listed, key=lambda dataset: LAYERS.index(dataset.layer))
+
+
 def datasets_named(names: Iterable[str]) -> list[Dataset]:
     """The datasets for names such as ``raw/applies``. A bare ``applies`` stands for it in every layer."""
     found: list[Dataset] = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -92,8 +92,15 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+@contextmanager
+def job_pool(spark: SparkSession, size: int = CONCURRENT_JOBS) -> Iterator[Callable[..., Future]]:
+    """A function that starts a Spark job in a thread with the caller's job group. The block waits for them all."""
+    with ThreadPoolExecutor(size) as pool:
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that executors stay busy while one of them commits."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+    with job_pool(spark) as submit:
+        futures = [submit(job, item) for item in items]
+    return [future.result() for future in futures]

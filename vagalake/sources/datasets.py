@@ -10,6 +10,9 @@ from dataclasses import dataclass, replace
 DAY_COLUMNS = ("year", "month", "day")
 DAY_SCHEMA = "year int, month int, day int"
 
+# Ids that a load hands out. The same row may get another one when its day is loaded again.
+GENERATED_IDS = ("aux_id", "request_id")
+
 # The search filters that get a column of their own in the enriched layer.
 JOB_FILTER_KEYS = (
     "city_id contract_type_id exclude_aggregator hierarchical_level_id is_premium_job_ad ppd_profile_id "
