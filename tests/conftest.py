@@ -3,11 +3,14 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import settings
 
 from tests.awkward_tables import write_awkward_tables
+from tests.frames import arrow_table
 from vagalake.session import build_session
+from vagalake.sources.tables import SCHEMAS
 
 settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
 settings.load_profile("repeatable")
@@ -58,6 +61,14 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make Spark treat tiny tables like huge ones: no broadcasts, no merged partitions, and skew from 1 kB."""

@@ -1,4 +1,4 @@
-"""Every query with an exact result against its SQL statement, on two sets of tables."""
+"""Every query with an exact result against its SQL statement, on three sets of tables."""
 
 from __future__ import annotations
 
@@ -18,20 +18,21 @@ QUERIES = {name: query for name, query in find_queries().items() if name in spec
 # What these return depends on what a lake already holds, so they are only run on a new one.
 NEED_A_NEW_LAKE = {"run_monthly_refresh", "run_month_reload", "partition_status"}
 
-CASES = [("awkward", name) for name in QUERIES] + [("stored", name) for name in QUERIES if name not in NEED_A_NEW_LAKE]
+CASES = [(tables, name) for tables in ("awkward", "empty") for name in QUERIES]
+CASES += [("stored", name) for name in QUERIES if name not in NEED_A_NEW_LAKE]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, medium_dir, tmp_path_factory):
+def comparisons(request, spark, awkward_dir, empty_dir, medium_dir, tmp_path_factory):
     """The selected comparisons, started side by side because each one leaves most cores idle.
 
-    The awkward tables are queried directly. The ordinary ones are loaded into a lake first, as in production.
+    Awkward and empty tables are queried directly. The ordinary ones are loaded into a lake first, as in production.
     """
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     lake_dir = str(tmp_path_factory.mktemp("lake"))
 
     def compare(tables: str, name: str) -> None:
-        query, folder = QUERIES[name], awkward_dir if tables == "awkward" else medium_dir
+        query, folder = QUERIES[name], {"awkward": awkward_dir, "empty": empty_dir, "stored": medium_dir}[tables]
         from_lake = tables == "stored" and takes(query, "lake_dir")
         assert_matches_spec(query(spark, folder, **({"lake_dir": lake_dir} if from_lake else {})), name, folder)
 

@@ -6,7 +6,8 @@ WITH searches AS (
 ), entries AS (
     SELECT *, filters -> filter_key AS chosen FROM (SELECT *, unnest(json_keys(filters)) AS filter_key FROM searches)
 ), choices AS (
-    SELECT *, unnest(list_distinct(if(json_type(chosen) = 'ARRAY', chosen ->> '$[*]', [chosen ->> '$']))) AS filter_value
+    SELECT *,
+           unnest(list_distinct(if(json_type(chosen) = 'ARRAY', chosen ->> '$[*]', [chosen ->> '$']))) AS filter_value
     FROM entries
 )
 SELECT side, filter_key, filter_value, count(*) AS searches, count(DISTINCT searcher) AS searchers,

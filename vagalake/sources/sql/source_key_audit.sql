@@ -23,16 +23,19 @@ WITH keys AS (
            attendant_key IN (SELECT attendant_key FROM dim_attendant) FROM active_jobs_src
     UNION ALL SELECT 'subscription_history', 'plan_id', plan_id,
            plan_id IN (SELECT plan_id FROM plan_history) FROM subscription_history
-), whole_rows AS (
-    SELECT 'applies_src' AS source_table, count(*) AS n FROM (SELECT DISTINCT * FROM applies_src)
-    UNION ALL SELECT 'attempts_src', count(*) FROM (SELECT DISTINCT * FROM attempts_src)
-    UNION ALL SELECT 'contacts_src', count(*) FROM (SELECT DISTINCT * FROM contacts_src)
-    UNION ALL SELECT 'postings_src', count(*) FROM (SELECT DISTINCT * FROM postings_src)
-    UNION ALL SELECT 'active_jobs_src', count(*) FROM (SELECT DISTINCT * FROM active_jobs_src)
-    UNION ALL SELECT 'subscription_history', count(*) FROM (SELECT DISTINCT * FROM subscription_history)
+), whole_rows(source_table, key_columns, n) AS (
+    SELECT 'applies_src', ['origin_id', 'plan_key', 'vag_id'], count(*) FROM (SELECT DISTINCT * FROM applies_src)
+    UNION ALL SELECT 'attempts_src', ['origin_id', 'plan_key'], count(*) FROM (SELECT DISTINCT * FROM attempts_src)
+    UNION ALL SELECT 'contacts_src', ['contact_type_key', 'date_key', 'usr_id'], count(*)
+           FROM (SELECT DISTINCT * FROM contacts_src)
+    UNION ALL SELECT 'postings_src', ['attendant_key'], count(*) FROM (SELECT DISTINCT * FROM postings_src)
+    UNION ALL SELECT 'active_jobs_src', ['snapshot_date_key', 'attendant_key'], count(*)
+           FROM (SELECT DISTINCT * FROM active_jobs_src)
+    UNION ALL SELECT 'subscription_history', ['plan_id'], count(*) FROM (SELECT DISTINCT * FROM subscription_history)
 )
-SELECT source_table, key_column, count(*) AS row_count, count(*) - count(key) AS null_keys,
+SELECT source_table, key_column, count(keys.key_column) AS row_count, row_count - count(key) AS null_keys,
        count(key) FILTER (NOT known) AS orphan_rows, count(DISTINCT key) FILTER (NOT known) AS orphan_keys,
-       count(*) - n AS repeated_rows
-FROM keys JOIN whole_rows USING (source_table)
+       row_count - n AS repeated_rows
+FROM (SELECT source_table, unnest(key_columns) AS key_column, n FROM whole_rows)
+LEFT JOIN keys USING (source_table, key_column)
 GROUP BY source_table, key_column, n

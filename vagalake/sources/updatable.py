@@ -40,6 +40,10 @@ class UpdatableTable:
         """The stored rows, or those of some partitions."""
         return self._read(self._rows, parts).drop(PART)
 
+    def stored_parts(self) -> list[int]:
+        """The partitions that the table has."""
+        return sorted(int(name.removeprefix(f"{PART}=")) for name in self._rows.matching(f"{PART}=*"))
+
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The partitions that rows belong in."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())

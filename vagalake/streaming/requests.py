@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,8 +118,7 @@ def start_recruiter_sessions(
     def store(new: DataFrame, number: int) -> None:
         def merged() -> tuple[list[int], DataFrame]:
             days = Days.seen_in(new, "session_end")
-            nearby = days.widened(before=1, after=1)
-            neighbours = table.read().where(nearby.may_overlap(F.col("session_start"), F.col("session_end")))
+            neighbours = _sessions_touching(table, days.widened(before=1, after=1))
             parts = sorted({*month_parts(days), *table.parts_of(neighbours)})
             together = table.read(parts).unionByName(new)
             return parts, merge_sessions(together, ["recruiter_id"], SESSION_GAP, ["searches", "empty_searches"])
@@ -125,3 +126,10 @@ def start_recruiter_sessions(
         table.update(f"batch-{number}", merged)
 
     return start(per_batch(single_sessions, store), f"{folder}/progress", every)
+
+
+def _sessions_touching(table: UpdatableTable, days: Days) -> DataFrame:
+    """At least the stored sessions that reach into the days. Months that ended before those are not listed."""
+    first_part = min(month_parts(days), default=math.inf)
+    recent = table.read(part for part in table.stored_parts() if part >= first_part)
+    return recent.where(days.may_overlap(F.col("session_start"), F.col("session_end")))
