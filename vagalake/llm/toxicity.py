@@ -23,6 +23,7 @@ from vagalake.llm.workers import Batches, map_batches, per_text, text_blocks, va
 from vagalake.session import write_scratch
 
 THRESHOLD = 0.7
+HELD_OUT_FOLD = (1, 3)
 MAX_LABELLED = 20_000
 MAX_INSULTS = 100_000
 STEM_BYTES = (5, 7)
@@ -41,12 +42,15 @@ MATCHES = "words long, clauses long, abuse double"
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's chance of being toxic, learned from the labels of two thirds of the documents."""
-    docs, held_out = read_table(spark, source_dir, "documents"), in_fold(1, 3)
-    model = learn_toxicity(docs, read_table(spark, source_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= THRESHOLD).cast("int")
-    return score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "clauses", "abuse"
-    )
+    docs = read_table(spark, source_dir, "documents")
+    scored = score_toxicity(docs, learn_toxicity(docs, training_labels(spark, source_dir)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*HELD_OUT_FOLD).alias("held_out"), "score", predicted, "clauses", "abuse")
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that may be learned from. The others are held out to measure the scores against."""
+    return read_table(spark, source_dir, "labels").where(~in_fold(*HELD_OUT_FOLD))
 
 
 class Lexicon:
