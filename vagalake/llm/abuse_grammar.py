@@ -57,19 +57,6 @@ INTENT_REACH, PERSON_REACH, VICTIM_REACH, NEGATION_REACH = 4, 4, 2, 3
 INTENSIFIED, THREATENED, AIMED, NEGATED, REPORTED = 1.5, 2.0, 3.0, 0.05, 0.15
 
 
-@cache
-def abuse_grammar() -> ArcTable:
-    """The five transducers composed into one. The weights of the arcs that write ``ABUSE`` make a clause's score."""
-    cascade = [
-        Transducer(False, insult),
-        Transducer(0, threat),
-        Transducer((0, 0), target),
-        Transducer(0, negation),
-        Transducer((False, False), reported_speech),
-    ]
-    return reduce(Transducer.compose, cascade).tabulate(Symbol.THREAT)
-
-
 def insult(intensified: bool, symbol: int) -> Arc:
     """An insulting word is abuse, and more so after an intensifier."""
     if symbol == Symbol.INSULT:
@@ -110,6 +97,21 @@ def reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
     return (retold, quoted), symbol, weight
 
 
+CASCADE = (
+    Transducer(False, insult),
+    Transducer(0, threat),
+    Transducer((0, 0), target),
+    Transducer(0, negation),
+    Transducer((False, False), reported_speech),
+)
+
+
+@cache
+def abuse_grammar() -> ArcTable:
+    """The five transducers composed into one. The weights of the arcs that write ``ABUSE`` make a clause's score."""
+    return reduce(Transducer.compose, CASCADE).tabulate(Symbol.THREAT)
+
+
 def _reach(left: int, symbol: int, cue: Symbol, reach: int) -> int:
     """How many more words a cue reaches after this symbol."""
     if symbol == cue:
