@@ -69,10 +69,10 @@ def write_shards(docs: DataFrame, placed: DataFrame, folder: str) -> None:
 
     A column of the documents that is itself named ``shard`` gives way. The folder must not exist yet.
     """
-    places = placed.groupBy(F.struct("doc_id", "size", "text_crc32").alias("identity"), "shard")
+    places = placed.select(F.struct("doc_id", "size", "text_crc32").alias("identity"), "shard").distinct()
     rows = docs.drop("shard").select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
-    joined = lookup_join(rows, places.agg(F.min("slot").alias("slot")), ["identity"], "inner")
-    ordered = joined.repartition("shard").select("row.*", "shard").sortWithinPartitions("shard", "doc_id")
+    by_shard = rows.join(places, "identity").select("row.*", "shard").repartition("shard")
+    ordered = by_shard.sortWithinPartitions("shard", "doc_id")
     ordered.write.partitionBy("shard").parquet(folder)
 
 
