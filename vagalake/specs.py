@@ -11,7 +11,7 @@ import zipfile
 from functools import cache
 from pathlib import Path
 
-import pyspark
+from pyspark.find_spark_home import _find_spark_home
 
 PACKAGE = Path(__file__).parent
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -36,12 +36,12 @@ def spec_sql(name: str, *folders: Path) -> str:
 
     add(name)
     expressions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
-    return f"WITH {expressions}\nSELECT * FROM {name}".replace("$stop_words", _stop_words())
+    return re.sub(r"\$stop_words", lambda _: _stop_words(), f"WITH {expressions}\nSELECT * FROM {name}")
 
 
 @cache
 def _stop_words() -> str:
     """Spark's Portuguese stop words, read from its jar so that no session is needed."""
-    jar = next(Path(pyspark.__file__).parent.glob("jars/spark-mllib_*.jar"))
+    jar = next(Path(_find_spark_home()).glob("jars/spark-mllib_*.jar"))
     words = zipfile.Path(jar, "org/apache/spark/ml/feature/stopwords/portuguese.txt")
     return " ".join(words.read_text(encoding="utf-8").split())
