@@ -172,6 +172,18 @@ def test_the_forecast_follows_weekdays_and_ignores_outages_and_its_own_month(spa
         assert row.forecast == pytest.approx(usual if row.channel == "a" else 0)
 
 
+def test_the_forecast_learns_from_days_years_before_its_month(spark):
+    # Only the first year tells Sundays apart.
+    def applies(day: date) -> int:
+        return 100 if day.year == 2021 and day.weekday() == 6 else 1000
+
+    days = Month(2024, 2).window(37)
+    daily = frame(spark, [("a", day, applies(day)) for day in days], "channel string, apply_date date, applies bigint")
+    no_holidays = frame(spark, [], "cal_date date, is_holiday boolean")
+    expected = dict(forecast.forecast_month(daily, no_holidays, Month(2024, 3), ["a"])["apply_date", "forecast"].collect())
+    assert expected[date(2024, 3, 3)] < 0.8 * expected[date(2024, 3, 4)]
+
+
 def test_segments_are_tight_and_describe_each_applicant(spark, medium_dir):
     applies = pd.DataFrame(stated_rows("enrich_applies", medium_dir))
     flagged = applies.assign(good=applies.score >= 0.65, found=applies.report_channel == "Busca de Vagas")
@@ -210,6 +222,21 @@ def test_topics_recover_planted_lines_of_work_despite_a_crawler(spark):
     assert topic["123"] is None
 
 
+def test_the_least_searched_line_is_found_among_thousands_of_stems(spark):
+    # Made up for the test: four lines of work with 1,100 one-word queries each, and ever fewer searchers.
+    chance, searchers = random.Random(5), (1500, 1200, 900, 500)
+    searches = [
+        ("jobs", 10_000 * line + user, f"w{line}x{word}")
+        for line, users in enumerate(searchers)
+        for user in range(users)
+        for word in chance.sample(range(1100), 12)
+    ]
+    assigned = topics.query_topics(frame(spark, searches, "side string, searcher int, keywords_norm string"), 4, seed=1)
+    found = Counter((query[1], topic) for query, topic in assigned.select("keywords_norm", "topic").collect())
+    assert sum(found.values()) > 4000
+    assert len(found) == 4 and {topic for _, topic in found} == {0, 1, 2, 3}
+
+
 def test_topics_of_the_log_keep_related_jobs_together_and_others_apart(spark, large_dir):
     related = [
         ["enfermeiro", "fisioterapeuta", "auxiliar laboratorio"],

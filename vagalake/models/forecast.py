@@ -15,8 +15,6 @@ from vagalake.reports.calendar import HOLIDAY, with_day_type
 from vagalake.settings import REPORT_MONTH
 from vagalake.sources.datasets import ENRICHED_APPLIES
 
-# The history reaches back to the month before the same month a year earlier.
-HISTORY_MONTHS = 13
 LEAD_IN = timedelta(days=28)
 
 # A ratio of actual to expected applications is pulled towards 1 as if this many more had come as expected.
@@ -24,14 +22,15 @@ PROFILE_PRIOR, LEVEL_PRIOR, SEASON_PRIOR = 200, 10, 1000
 
 
 def forecast_month(daily: DataFrame, dim_date: DataFrame, month: Month, channels: Sequence[str]) -> DataFrame:
-    """Add a ``forecast`` to each channel's ``applies`` on every day of a month, learnt from earlier days only.
+    """Add a ``forecast`` to each channel's ``applies`` on every day of a month, learnt from all earlier days.
 
     The forecast is the product of three things: the channel's usual count on that weekday or on a holiday, its
     level in the last four weeks, and how the same month compared with its own four weeks before a year earlier.
     Days without an application in any channel are outages, and teach nothing.
     """
     day = F.col("apply_date")
-    calendar = with_day_type(month.window(HISTORY_MONTHS).as_frame(daily.sparkSession, "apply_date"), day, dim_date)
+    first_day = daily.agg(F.least(F.min(day), F.lit(month.first)).alias("apply_date"))
+    calendar = with_day_type(first_day.select(F.explode(F.sequence(day, F.lit(month.last))).alias("apply_date")), day, dim_date)
     learnable = (day < F.lit(month.first)) & (F.sum("applies").over(Window.partitionBy(day)) > 0)
     series = (
         calendar.withColumn("channel", F.explode(F.lit(list(channels))))
@@ -72,7 +71,7 @@ def daily_applies_forecast(
     """Each candidate channel's daily applications in the report month, beside what was to be expected."""
     data = Workspace.open(spark, source_dir, lake_dir)
     daily = (
-        data.read(ENRICHED_APPLIES, month.window(HISTORY_MONTHS))
+        data.read(ENRICHED_APPLIES, month.window().and_all_before())
         .groupBy(F.col("report_channel").alias("channel"), "apply_date")
         .agg(F.count("*").alias("applies"))
     )

@@ -1,37 +1,27 @@
 """Lines of work, learnt from which words the same candidates and employers search for.
 
-Someone who searches for ``enfermeiro`` also tries ``farmácia``, but hardly ``soldador``. In one pass over all
-searchers, Spark sums how much each two common word stems go together. That matrix has a fixed size, and spectral
-clustering (Ng, Jordan and Weiss, 2001) finds its blocks. Spark then labels every query by its words.
+Someone who searches for ``enfermeiro`` also tries ``farmácia``, but hardly ``soldador``. So spectral clustering of
+all word stems, with each searcher as a basket of stems, finds the lines. A query then takes the line of its most
+telling word.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.analytics.demand import searches_of_both_sides
 from vagalake.functions.keywords import stem_keywords
+from vagalake.operators.joins import lookup_join
 from vagalake.operators.ordered import top_per_key
+from vagalake.operators.spectral import spectral_groups
 from vagalake.plans.workspace import Workspace
 from vagalake.reports.keywords import CVS, JOBS
 from vagalake.session import materialize
 
-# The size of the model: it knows the stems that the most searchers use, and none that fewer than three do.
-VOCABULARY_SIZE = 3000
-MIN_SEARCHERS = 3
-
-# Every stem is taken to have this much of an average stem's company in addition, so rare ones can't look sure.
-SMOOTHING = 0.3
-
 # A stem that keeps to its own line less than this, such as "auxiliar", says nothing about a query.
-MIN_SPECIFICITY = 0.1
+MIN_LOYALTY = 0.1
 
-RESTARTS, ITERATIONS = 30, 25
 EXAMPLE_QUERIES = 5
 
 
@@ -41,78 +31,19 @@ def with_terms(queries: DataFrame) -> DataFrame:
     return queries.withColumn("term", F.explode(terms))
 
 
-def term_affinities(searched: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The common stems, and a matrix of how much each two of them are used by the same searchers.
-
-    A searcher is a vector of length 1 over those stems, so a crawler's is no larger than the vocabulary and adds
-    next to nothing to any one pair.
-    """
-    uses = materialize(with_terms(searched.dropna(subset=["searcher"])).select("side", "searcher", "term").distinct())
-    popular = uses.groupBy("term").count().where(F.col("count") >= MIN_SEARCHERS)
-    popular = popular.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
-    vocabulary = [row.term for row in popular.collect()]
-    if not vocabulary:
-        return [], np.zeros((0, 0))
-
-    known = uses.join(F.broadcast(popular), "term", "left_semi")
-    searchers = known.groupBy("side", "searcher").agg(F.collect_list("term").alias("terms"))
-    flags = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "flags").transform(searchers)
-    vectors = Normalizer(inputCol="flags", outputCol="vector").transform(flags).select("vector")
-    products = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary)).computeGramianMatrix()
-    return vocabulary, products.toArray() * (1 - np.eye(len(vocabulary)))
-
-
-def cluster_terms(vocabulary: list[str], affinity: np.ndarray, topics: int, seed: int) -> list[tuple[str, int, float]]:
-    """The telling stems, each with its topic and its specificity.
-
-    That runs from 0, for a stem that is no more often used with its own topic than any stem is, up to 1.
-    """
-    if not affinity.any():
-        return []
-    company = affinity.sum(axis=1)
-    smoothed = company + SMOOTHING * company.mean()
-    strengths, axes = np.linalg.eigh(affinity / np.sqrt(np.outer(smoothed, smoothed)))
-    # The strongest axis only tells common stems from rare ones.
-    points = (axes * strengths.clip(min=0))[:, -topics - 1 : -1]
-    topic = _group_by_direction(points, np.sqrt(smoothed), min(topics, len(vocabulary)), seed)
-
-    with_own = (affinity * (topic[:, None] == topic)).sum(axis=1)
-    by_chance = company * np.bincount(topic, company)[topic] / company.sum()
-    specificity = (with_own - by_chance) / (smoothed - by_chance)
-    return [entry for entry in zip(vocabulary, topic.tolist(), specificity.tolist()) if entry[2] >= MIN_SPECIFICITY]
-
-
-def _group_by_direction(points: np.ndarray, weights: np.ndarray, groups: int, seed: int) -> np.ndarray:
-    """Spherical k-means: the best of several runs from random starts."""
-
-    def directions(vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-12)
-
-    def run(centres: np.ndarray) -> np.ndarray:
-        for _ in range(ITERATIONS):
-            closeness = weighted @ directions(centres).T
-            centres = np.eye(groups)[closeness.argmax(axis=1)].T @ weighted
-        return closeness
-
-    weighted, chance = directions(points) * weights[:, None], np.random.default_rng(seed)
-    runs = (run(chance.choice(weighted, groups, replace=False)) for _ in range(RESTARTS))
-    return max(runs, key=lambda closeness: closeness.max(axis=1).sum()).argmax(axis=1)
-
-
 def query_topics(searches: DataFrame, topics: int, seed: int) -> DataFrame:
     """Every query with its searches on each side and the ``topic`` of its most telling word, if it has one."""
     searched = materialize(searches.groupBy("side", "searcher", "keywords_norm").count())
-    telling = cluster_terms(*term_affinities(searched), topics, seed)
-    term_topics = searches.sparkSession.createDataFrame(telling, "term string, topic int, specificity double")
+    uses = with_terms(searched.dropna(subset=["searcher"])).select(F.xxhash64("side", "searcher"), "term")
+    stems = spectral_groups(uses.toDF("basket", "item"), topics, seed).withColumnRenamed("item", "term")
     queries = searched.groupBy("keywords_norm").agg(
         F.sum(F.when(F.col("side") == JOBS.name, F.col("count")).otherwise(0)).alias("job_searches"),
         F.sum(F.when(F.col("side") == CVS.name, F.col("count")).otherwise(0)).alias("cv_searches"),
     )
     settled = (
-        with_terms(queries)
-        .join(F.broadcast(term_topics), "term")
+        lookup_join(with_terms(queries), stems.where(F.col("loyalty") >= MIN_LOYALTY), ["term"], "inner")
         .groupBy("keywords_norm")
-        .agg(F.max_by("topic", F.struct("specificity", "term")).alias("topic"))
+        .agg(F.max_by("group", F.struct("certainty", "term")).alias("topic"))
     )
     return queries.join(settled, "keywords_norm", "left")
 
