@@ -25,7 +25,7 @@ from vagalake.operators.ordered import (
     with_previous,
     with_running_totals,
 )
-from vagalake.operators.similarity import one_edit_links, similar_sets
+from vagalake.operators.similarity import by_rarity, candidate_pairs, one_edit_links, similar_sets
 from vagalake.operators.summaries import count_with_ids, fill_missing_days, hide_small_shares, share_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -233,6 +233,14 @@ def test_similar_sets_misses_no_pair(spark, chance, monkeypatch, threshold, sets
     assert rows_of(similar_sets(frame(spark, members, "id int, item int"), "id", "item", threshold, 3)) == expected
 
 
+def test_hundreds_of_very_active_elements_propose_few_pairs(spark, chance):
+    sets = [set(chance.sample(range(300), 20)) for _ in range(600)]
+    members = frame(spark, [(number, element) for number, own in enumerate(sets) for element in own], "id int, element int")
+    overlaps = [len(a & b) for a, b in combinations(sets, 2)]
+    proposed = candidate_pairs(by_rarity(members, 5), 0.2).count()
+    assert sum(shared >= 7 for shared in overlaps) <= proposed < 0.02 * sum(shared > 0 for shared in overlaps)
+
+
 def test_a_missing_id_counts_as_one_id(spark):
     rows = frame(spark, [("a", 1), ("a", 1), ("a", None)], "kind string, id int")
     assert rows_of(count_with_ids(rows, ["kind"], "rows", "id")) == [("a", 3, 2, 1.5)]

@@ -15,69 +15,78 @@ ROUNDING_SLACK = 1e-9
 # The sets that hold one element are searched in blocks of about this many, each in a task of its own.
 SETS_PER_BLOCK = 1000
 
+# A set's signature has this many 64-bit words. Each element flips one bit of it.
+SIGNATURE_WORDS = 8
+
 
 def similar_sets(members: DataFrame, set_id: str, element: str, threshold: float, min_size: int = 1) -> DataFrame:
     """All pairs of sets with a Jaccard similarity of at least ``threshold``, exactly.
 
     Returns ``low_id``, ``high_id``, ``shared`` and ``similarity``. Sets of fewer than ``min_size`` elements
-    are left out.
+    are left out. Sets stay rows throughout, so one of them may be of any size.
+    """
+    placed = by_rarity(members.select(F.col(set_id).alias("id"), F.col(element).alias("element")), min_size)
+    pairs = candidate_pairs(placed, threshold)
+    checks = lookup_join(pairs, placed.select("id", "element"), ["id"], "inner")
+    held = placed.select(F.col("id").alias("other_id"), "element")
+    counted = lookup_join(checks, held, ["other_id", "element"], "left_semi").groupBy(*pairs.columns).count()
+    return counted.select(
+        F.least("id", "other_id").alias("low_id"),
+        F.greatest("id", "other_id").alias("high_id"),
+        F.col("count").alias("shared"),
+        (F.col("count") / (F.col("size") + F.col("other_size") - F.col("count"))).alias("similarity"),
+    ).where(F.col("similarity") >= threshold)
+
 
-    This is prefix filtering with positions (Xiao, Wang, Lin and Yu, 2008). With each set's elements ordered from
-    rare to common, two similar sets must share an element early in both. So the commonest elements, which would
-    pair up nearly everything, only ever confirm a pair that rarer ones have proposed. Sets stay rows throughout,
-    so one of them may be of any size, and the work of a common element is salted over many tasks.
+def candidate_pairs(placed: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``id``, ``size``, ``other_id``, ``other_size``) that no cheap test rules out, the smaller set first.
+
+    With each set's elements ordered from rare to common, two similar sets share an element that is followed by
+    enough others in both (Xiao, Wang, Lin and Yu, 2008). So only the sets' prefixes are joined, and the commonest
+    elements propose nothing. Two signatures differ in no more bits than their sets do in elements (Sandes, Teodoro
+    and Melo, 2020), which rejects most chance meetings inside the join. A common element is salted over many tasks.
     """
-    placed = _by_rarity(members.select(F.col(set_id).alias("id"), F.col(element).alias("element")), min_size)
-    size, other_size = F.col("size"), F.col("other_size")
+    size, other_size, blocks = F.col("size"), F.col("other_size"), F.ceil(F.col("frequency") / SETS_PER_BLOCK)
+    placed = placed.withColumn("left", size - F.col("place") + 1)
+    smaller = placed.where(F.col("left") >= _least_overlap(2 * size, threshold))
+    larger = placed.where(F.col("left") >= threshold * size - ROUNDING_SLACK).select(
+        "element",
+        F.pmod(F.xxhash64("id"), blocks).alias("block"),
+        *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "left", "signature")),
+    )
     needed = _least_overlap(size + other_size, threshold)
-    tail_size = _least_overlap(2 * size, threshold) - 1
-    in_tail = F.col("place") > size - tail_size
-
-    blocks = F.ceil(F.col("frequency") / SETS_PER_BLOCK)
-    block = F.pmod(F.xxhash64("id"), blocks).alias("block")
-    larger = placed.select("element", block, F.col("id").alias("other_id"), size.alias("other_size"))
-    comparable = (size >= threshold * other_size - ROUNDING_SLACK) & (
-        (size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id")))
+    differing = sum(
+        F.bit_count(F.col("signature")[word].bitwiseXOR(F.col("other_signature")[word])) for word in range(SIGNATURE_WORDS)
     )
-    pair = ["id", "other_id", "size", "other_size"]
-    proposed = (
-        placed.where(~in_tail)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (
+        smaller.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .join(larger, ["element", "block"])
-        .where(comparable)
-        .groupBy(*pair)
-        .agg(F.count("*").alias("in_prefix"))
-        .where(F.col("in_prefix") + tail_size >= needed)
+        .where((size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id"))))
+        .where((F.least("left", "other_left") >= needed) & (differing <= size + other_size - 2 * needed))
+        .select("id", "size", "other_id", "other_size")
+        .distinct()
     )
 
-    tails = placed.where(in_tail).select("id", "element")
-    checks = lookup_join(proposed, tails, ["id"])
-    held = larger.select("other_id", "element", F.lit(True).alias("held"))
-    counted = (
-        lookup_join(checks, held, ["other_id", "element"])
-        .groupBy(*pair, "in_prefix")
-        .agg((F.col("in_prefix") + F.count("held")).alias("shared"))
-    )
-    return counted.select(
-        F.least("id", "other_id").alias("low_id"),
-        F.greatest("id", "other_id").alias("high_id"),
-        "shared",
-        (F.col("shared") / (size + other_size - F.col("shared"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
-
 
 def _least_overlap(both_sizes: Column, threshold: float) -> Column:
     return F.ceil(both_sizes * (threshold / (1 + threshold)) - ROUNDING_SLACK)
 
 
-def _by_rarity(members: DataFrame, min_size: int) -> DataFrame:
-    """Each element's ``frequency``, its ``place`` in its set, rarest first, and the set's ``size``."""
+def by_rarity(members: DataFrame, min_size: int) -> DataFrame:
+    """Each shared ``element``'s ``frequency``, its ``place`` in its set, rarest first, and the set's ``size`` and
+    ``signature``.
+    """
     members = members.dropna().distinct()
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
     weighed = lookup_join(members, frequencies, ["element"], "inner")
     placed = with_running_totals(weighed, ["id"], ["frequency", "element"], {"elements": F.lit(1)})
     useful = placed.where((F.col("total_elements") >= min_size) & (F.col("frequency") > 1))
-    return write_scratch(useful.withColumnsRenamed({"running_elements": "place", "total_elements": "size"}), "members")
+
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * SIGNATURE_WORDS)).cast("int")
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    words = (F.bit_xor(F.when(F.shiftright(bit, 6) == word, flip).otherwise(0)) for word in range(SIGNATURE_WORDS))
+    signed = lookup_join(useful, members.groupBy("id").agg(F.array(*words).alias("signature")), ["id"], "inner")
+    return write_scratch(signed.withColumnsRenamed({"running_elements": "place", "total_elements": "size"}), "members")
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
