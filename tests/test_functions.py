@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_gives, frame
 from vagalake.functions.channels import apply_channel, service_channel, status_class
-from vagalake.functions.json_text import compact_object, is_json_object, quote_fractions, with_json
+from vagalake.functions.json_text import (
+    compact_object,
+    is_json_object,
+    nested_object,
+    quote_fractions,
+    top_level_values,
+    with_json,
+)
 from vagalake.functions.labels import month_year_label, percent_label, si_label
 from vagalake.functions.tiers import paid_flag, score_band, subscription_tier
 from vagalake.functions.times import hour_start, local_time
@@ -105,6 +112,11 @@ MALFORMED = [
     '{"b":"z"} junk',
     '{"b":"z"}{"b":"y"}',
     '{"b":"z"}}',
+    '{"b":"z"},"b":2',
+    '{"b":"z"},{"b":"y"}',
+    '{"b":"z"}],"x":[1',
+    '{"b":"z"}],"_items":[{},{"b":"y"}',
+    '{"b":"z"},{"_seal":1}]} junk',
     '{"b":"z"',
     '{"b":"z",}',
     '{"b":"z","a":{"x":tru',
@@ -136,6 +148,16 @@ def test_fractions_are_quoted_outside_strings_only(spark):
     assert_gives(spark, quote_fractions, cases)
 
 
+def test_numbers_in_nested_objects_and_their_entries_stay_as_written(spark):
+    text = '{"q": {"f": {"pay": 12000000.50, "near": {"km": [0.0001, -2E3, 7]}, "note": "1.50"}}, "x": 0.10}'
+    parsed = with_json(frame(spark, [(text,)], "text string"), "body", F.col("text"), "q struct<f string>")
+    nested = parsed.select(nested_object(F.col("text"), F.col("body"), ["q", "f"]).alias("f"))
+    assert nested.select("f", top_level_values(F.col("f"))).first() == (
+        '{"pay":12000000.50,"near":{"km":[0.0001,-2E3,7]},"note":"1.50"}',
+        {"pay": "12000000.50", "near": '{"km":[0.0001,-2E3,7]}', "note": "1.50"},
+    )
+
+
 def test_compact_objects_show_emoji_and_keep_other_escapes(spark):
     cases = {r'{"a":"\uD83D\uDE42 \"\\uD83D\n"}': r'{"a":"🙂 \"\\uD83D\n"}', "{}": "{}", "[]": None, "x": None}
     assert_gives(spark, compact_object, cases)

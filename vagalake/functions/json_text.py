@@ -1,13 +1,15 @@
 """Strict reading of JSON text.
 
 On its own, ``from_json`` ignores whatever follows the first value and may hand back the fields it read before
-a text was cut off. Here a document is wrapped in an envelope with a last field, which the parser only reaches
-if the document is exactly one well-formed value.
+a text was cut off. Here a document is put in a list between two seals, which hold a number that no document can
+know. The list is read as just those three entries only if the document is exactly one well-formed value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import secrets
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +22,28 @@ STARTS_AS_OBJECT = r"^[ \t\r\n]*\{"
 UP_TO_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
 FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 
+SEAL = secrets.randbits(62)
+# A fraction passes the parser unchanged as a string that starts with this mark.
+KEPT_NUMBER = f"kept-{SEAL}:"
+MAY_HOLD_FRACTION = r"[:,\[]\s*-?\d+[.eE]"
 
-def _enveloped(text: Column) -> Column:
-    return F.concat(F.lit('{"_document":'), text, F.lit(',"_complete":true}'))
+
+def _read_sealed(text: Column, fields: Sequence[str] = ()) -> Column:
+    """``_items``, the document between its seals, and ``_suspect``, which is null if all was as declared."""
+    seal = f'{{"_seal":{SEAL}}}'
+    return F.from_json(
+        F.concat(F.lit(f'{{"_items":[{seal},'), text, F.lit(f",{seal}]}}")),
+        f"_items array<struct<{', '.join([*fields, '_seal long'])}>>, _suspect string",
+        {**STRICT, "columnNameOfCorruptRecord": "_suspect"},
+    )
+
+
+def _is_sealed(parsed: Column) -> Column:
+    return parsed["_items"]["_seal"].eqNullSafe(F.array(F.lit(SEAL), F.lit(None), F.lit(SEAL)))
 
 
 def _is_well_formed(text: Column) -> Column:
-    return F.from_json(_enveloped(text), "_complete boolean", STRICT)["_complete"].isNotNull()
+    return _is_sealed(_read_sealed(text))
 
 
 def is_json_object(text: Column) -> Column:
@@ -41,20 +58,16 @@ def with_json(rows: DataFrame, name: str, text: Column, fields: str) -> DataFram
     read a second time. The parse sits in a generator, which keeps the optimizer from copying it into every later
     filter.
     """
-    envelope = F.from_json(
-        _enveloped(text),
-        f"_document struct<{fields}>, _complete boolean, _suspect string",
-        {**STRICT, "columnNameOfCorruptRecord": "_suspect"},
-    )
 
     def document(parsed: Column) -> Column:
-        salvaged = parsed["_document"]
+        salvaged = as_read = F.get(parsed["_items"], 1)
         for path, entry_type in _lists_of_objects(StructType.fromDDL(fields)):
             salvaged = salvaged.withField(path, _entry_by_entry(F.get_json_object(text, f"$.{path}"), entry_type))
-        read = F.when(parsed["_suspect"].isNull(), parsed["_document"]).when(_is_well_formed(text), salvaged)
-        return F.when(parsed["_complete"], read)
+        read = F.when(parsed["_suspect"].isNull(), as_read).when(_is_well_formed(text), salvaged)
+        return F.when(_is_sealed(parsed), read)
 
-    return rows.withColumn(name, F.explode(F.transform(F.array(envelope), document)))
+    parsed = rows.withColumn(name, F.explode(F.transform(F.array(_read_sealed(text, [fields])), document)))
+    return parsed.withColumn(name, F.col(name).dropFields("_seal"))
 
 
 def _lists_of_objects(schema: StructType, prefix: str = "") -> Iterator[tuple[str, StructType]]:
@@ -82,6 +95,26 @@ def compact_object(text: Column) -> Column:
     return F.when(text.startswith("{"), _unescape_surrogates(text))
 
 
+def nested_object(text: Column, document: Column, path: Sequence[str]) -> Column:
+    """The object at a path of a JSON text as :func:`compact_object` gives it, with its numbers as they are written.
+
+    ``document`` is the text as :func:`with_json` has read it. The parser respells fractions, so an object that has
+    any is read once more with those hidden in strings.
+    """
+    schema = reduce(lambda inner, key: f"struct<`{key}`: {inner}>", reversed(path), "string")
+    respelt, hidden = (reduce(Column.getField, path, read) for read in (document, F.from_json(_hide_fractions(text), schema)))
+    exact = F.when(respelt.rlike(MAY_HOLD_FRACTION), _show_fractions(hidden)).otherwise(respelt)
+    return F.transform(F.array(exact), compact_object)[0]
+
+
+def _hide_fractions(text: Column) -> Column:
+    return F.regexp_replace(text, UP_TO_FRACTION + FRACTION, f'$1"{KEPT_NUMBER}$2"')
+
+
+def _show_fractions(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{KEPT_NUMBER}([^"]+)"?', "$1")
+
+
 def _unescape_surrogates(text: Column) -> Column:
     """Undo the escapes that the parser gives emoji: quote all else, then decode the text as a JSON string."""
     quoted = F.replace(text, F.lit("\\\\"), F.lit(r"\u005c\u005c"))
@@ -92,14 +125,17 @@ def _unescape_surrogates(text: Column) -> Column:
 
 
 def top_level_values(text: Column) -> Column:
-    """An object's entries as a map: strings decoded, other values as compact JSON, JSON null as null."""
-    return F.transform_values(
-        F.from_json(text, "map<string,string>"),
-        lambda _, value: F.when(value.rlike(r"^[\[{].*\\uD"), _unescape_surrogates(value)).otherwise(value),
-    )
+    """An object's entries as a map: strings decoded, JSON null as null, other values as they are written."""
+
+    def as_written(_: Column, value: Column) -> Column:
+        shown = F.when(value.contains(KEPT_NUMBER), _show_fractions(value)).otherwise(value)
+        return F.when(value.rlike(r"^[\[{].*\\uD"), _unescape_surrogates(shown)).otherwise(shown)
+
+    hidden = F.when(text.rlike(MAY_HOLD_FRACTION), _hide_fractions(text)).otherwise(text)
+    return F.transform_values(F.from_json(hidden, "map<string,string>"), as_written)
 
 
-def with_object_keys(rows: DataFrame, column: str, keys: Iterable[str]) -> DataFrame:
-    """Add one text column per key, holding that top-level value of the JSON object in ``column``."""
+def with_object_keys(rows: DataFrame, column: str, keys: Iterable[str], named: Callable[[str], str] = str) -> DataFrame:
+    """Add a ``named`` text column per key, holding that top-level value of the JSON object in ``column``."""
     parsed = rows.withColumn("_values", top_level_values(F.col(column)))
-    return parsed.withColumns({key: F.col("_values")[key] for key in keys}).drop("_values")
+    return parsed.withColumns({named(key): F.col("_values")[key] for key in keys}).drop("_values")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vagalake.functions.json_text import compact_object, quote_fractions, with_json
+from vagalake.functions.json_text import nested_object, quote_fractions, with_json
 from vagalake.functions.times import lake_day, local_time, partition_day
 from vagalake.functions.values import is_true
 from vagalake.settings import USUAL_LOG, LogSettings
@@ -57,7 +57,7 @@ def job_searches(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFram
         local_time(F.col("log_ts"), settings.time_zone).alias("search_datetime"),
         F.col("x_query_classification").alias("query_classification"),
         "request.query.keywords",
-        compact_object(F.col("request.query.filters.jobs")).alias("filters"),
+        _filters("jobs"),
         "request.api.origin",
         F.col("request.browser.device").alias("browser_device"),
         *DAY_COLUMNS,
@@ -80,7 +80,7 @@ def cv_searches(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame
         F.col("request.user.company.subscriptions.name").alias("emp_plans"),
         F.col("request.user.company.subscriptions.id").alias("emp_plan_ids"),
         "request.query.keywords",
-        compact_object(F.col("request.query.filters.cvs")).alias("filters"),
+        _filters("cvs"),
         F.col("x_solr_numresults").try_cast("int").alias("num_cvs"),
         F.col("response.cvs.cv_id").alias("cv_ids"),
         F.col("response.cvs.usr_id").alias("usr_ids"),
@@ -142,6 +142,10 @@ def validly_filed(logs: DataFrame) -> DataFrame:
     return logs.where(lake_day().isNotNull()).withColumns({part: F.col(part).try_cast("int") for part in DAY_COLUMNS})
 
 
+def _filters(side: str) -> Column:
+    return nested_object(F.col("request_body"), F.col("request"), ["query", "filters", side]).alias("filters")
+
+
 def _answered(logs: DataFrame, endpoint: Column) -> DataFrame:
     return validly_filed(logs.where(endpoint & (F.col("status") == "200")))
 
