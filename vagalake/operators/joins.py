@@ -14,6 +14,9 @@ from vagalake.functions.values import is_true
 from vagalake.operators.ordered import first_per_key, with_previous
 from vagalake.session import materialize
 
+# The most keys, as 8-byte hashes, that are sent to every executor.
+BROADCAST_KEYS = 2_000_000
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -36,6 +39,23 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def split_by_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """At least those ``stored`` rows whose keys occur in ``batch``, and the rest, told apart without a shuffle.
+
+    The batch is counted first. If it is too large to broadcast, all rows are left to the shuffle that follows.
+    """
+    if batch.count() > BROADCAST_KEYS:
+        return stored, stored.limit(0)
+    key = F.xxhash64(*(F.col(name).cast(stored.schema[name].dataType) for name in keys))
+    wanted, is_wanted = F.broadcast(batch.select(key.alias("_wanted"))), key == F.col("_wanted")
+    return stored.join(wanted, is_wanted, "left_semi"), stored.join(wanted, is_wanted, "left_anti")
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first part of :func:`split_by_keys`."""
+    return split_by_keys(stored, batch, keys)[0]
+
+
 def with_followed_flag(
     events: DataFrame,
     outcomes: DataFrame,
@@ -89,19 +109,21 @@ def asof_join(
 ) -> DataFrame:
     """Give each left row the latest right row with its keys that is not later than it; drop it if there is none.
 
-    ``prefer`` orders right rows of the same time. Right rows whose keys nobody asks for are dropped first. Both
-    sides are then reduced to one row per key and time and merged into a timeline, on which each left time takes
-    over the right row before it.
+    ``prefer`` orders right rows of the same time. Both sides are merged into a timeline and reduced to one row per
+    side, key and time before it is shuffled. On it, each left time takes over the right row before it.
     """
     payload = [column for column in right.columns if column not in keys]
-    relevant = lookup_join(right.dropna(subset=[right_time]), left.select(*keys).distinct(), keys, "left_semi")
-    offers = first_per_key(relevant, [*keys, right_time], prefer).select(
-        *keys, F.col(right_time).alias("_at"), F.lit(False).alias("_asks"), F.struct(*payload).alias("_offer")
-    )
-    asks = left.select(*keys, F.col(left_time).alias("_at"), F.lit(True).alias("_asks")).dropna().distinct()
-    timeline = offers.unionByName(asks, allowMissingColumns=True)
-
-    if timeline.schema["_at"].dataType == DateType():
+    by_day = right.schema[right_time].dataType == DateType()
+    right = right.dropna(subset=[*keys, right_time])
+    if not by_day:
+        # A timeline of instants is sorted and stored, so it pays to leave out the keys that nobody asks for.
+        right = lookup_join(right, left.select(*keys).distinct(), keys, "left_semi")
+    offers = right.withColumns({"_at": F.col(right_time), "_asks": F.lit(False)})
+    asks = left.select(*keys, F.col(left_time).alias("_at"), F.lit(True).alias("_asks")).dropna()
+    events = first_per_key(offers.unionByName(asks, allowMissingColumns=True), [*keys, "_at", "_asks"], prefer)
+    timeline = events.select(*keys, "_at", "_asks", F.when(~F.col("_asks"), F.struct(*payload)).alias("_offer"))
+
+    if by_day:
         # Two rows per calendar day at most, so a plain window is safe for any key.
         so_far = Window.partitionBy(*keys).orderBy("_at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
         timeline = timeline.withColumn("_match", F.last("_offer", ignorenulls=True).over(so_far))

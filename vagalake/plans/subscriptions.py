@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vagalake.days import ALL_DAYS, Days
 from vagalake.functions.tiers import UNKNOWN_TIER
 from vagalake.functions.times import at_time, month_start
-from vagalake.operators.intervals import condense, holds_on, resolve_overlaps
+from vagalake.operators.intervals import holds_on, resolve_overlaps
 from vagalake.operators.joins import lookup_join
 from vagalake.operators.ordered import first_per_key
 from vagalake.plans.dimensions import with_tier
@@ -71,10 +71,15 @@ def with_plan_version(rows: DataFrame, plan_history: DataFrame, day: str) -> Dat
 def plans_at_end_of_day(
     user_days: DataFrame, subscriptions: DataFrame, plan_history: DataFrame, days: Days = ALL_DAYS
 ) -> DataFrame:
-    """The one plan of each user at the end of their ``plan_date``, which is among ``days``, if they had any."""
+    """The one plan of each user at the end of their ``plan_date``, which is among ``days``, if they had any.
+
+    The history meets only the users who are asked for, each with one row per day at most, and the winner among
+    overlapping subscriptions is picked before the next shuffle.
+    """
     wanted = user_days.select("usr_id", "plan_date").distinct()
-    held = wanted.join(plans_held(subscriptions, days), "usr_id").where(holds_on(F.col("plan_date")))
-    return with_plan_version(held.select("usr_id", "plan_date", "plan_id"), plan_history, "plan_date")
+    covering = lookup_join(as_day_periods(subscriptions, days), wanted, ["usr_id"], "inner", holds_on(F.col("plan_date")))
+    held = covering.groupBy(*wanted.columns).agg(F.max(F.struct(*PLAN_PRECEDENCE))["plan_id"].alias("plan_id"))
+    return with_plan_version(held, plan_history, "plan_date")
 
 
 def covering_plans(user_days: DataFrame, subscriptions: DataFrame, plan_history: DataFrame) -> DataFrame:
@@ -100,12 +105,16 @@ def plans_when_contacted(contacts_src: DataFrame, subscriptions: DataFrame, plan
     The highest plan id wins among overlapping subscriptions, and is described by its newest version.
     """
     last_contacts = (
-        contacts_src.dropna(subset=["usr_id", "contact_ts"])
+        contacts_src.where(F.isnotnull("usr_id") & F.isnotnull("contact_ts"))
         .groupBy("usr_id", F.to_date("contact_ts").alias("contact_date"))
         .agg(F.max("contact_ts").alias("contact_ts"))
     )
+    moment = F.col("contact_ts")
+    running = (F.col("valid_from") <= moment) & (moment < F.col("valid_to"))
+    # An inner join and a union, because Spark can't split a user's long history on the optional side of a left join.
+    held = lookup_join(subscriptions, last_contacts, ["usr_id"], "inner", running)
     plan_ids = (
-        last_contacts.unionByName(_running_subscriptions(last_contacts, subscriptions), allowMissingColumns=True)
+        last_contacts.unionByName(held.select(*last_contacts.columns, "plan_id"), allowMissingColumns=True)
         .groupBy(*last_contacts.columns)
         .agg(F.max("plan_id").alias("plan_id"))
     )
@@ -115,21 +124,5 @@ def plans_when_contacted(contacts_src: DataFrame, subscriptions: DataFrame, plan
     return with_tier(plans)
 
 
-def _running_subscriptions(contacts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Contacts with plans that were running at their instant, the highest of them included.
-
-    The time of day only matters on a subscription's first and last day. The whole days between are condensed.
-    """
-    moment, first_day, last_day = F.col("contact_ts"), F.to_date("valid_from"), F.to_date("valid_to")
-    ends = subscriptions.withColumn("contact_date", F.explode(F.array(first_day, last_day)))
-    running = (F.col("valid_from") <= moment) & (moment < F.col("valid_to"))
-    on_an_end = lookup_join(ends, contacts, ["usr_id", "contact_date"], "inner", running)
-
-    whole_days = subscriptions.withColumns({"from_day": first_day + 1, "until_day": last_day})
-    between = contacts.join(condense(whole_days, ["usr_id"], ["plan_id"]), "usr_id")
-    between = between.where(holds_on(F.col("contact_date")))
-    return on_an_end.select(*contacts.columns, "plan_id").union(between.select(*contacts.columns, "plan_id"))
-
-
 def _plan_versions(plan_history: DataFrame) -> DataFrame:
     return with_tier(as_day_periods(plan_history).drop("valid_from").withColumn("user_plan", F.lower("user_plan")))
