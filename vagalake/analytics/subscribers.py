@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +26,6 @@ from vagalake.settings import REPORT_MONTH, REPORT_WINDOW
 from vagalake.sources.datasets import RAW_JOB_SEARCHES
 from vagalake.sources.tables import Sources
 
-# A period that ends at 23:59:59 is continued without a gap by one that starts at midnight.
-SEAM = timedelta(seconds=1)
-
 
 def user_plan_snapshot(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every plan in force at the end of each day for the users who searched that day, overlaps included."""
@@ -75,23 +72,23 @@ def tier_transitions(spark: SparkSession, source_dir: str, month: Month = REPORT
 def subscription_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The subscription periods that start in each month, by how they fit the candidate's earlier ones.
 
-    During an ``overlap`` a candidate's tier rests on a tie-break, and in a gap they have none. A period with
-    ``no end``, or a ``reversed`` or ``empty`` one, lasts no time and is compared with no other.
+    During an ``overlap`` a candidate's tier rests on a tie-break, and in a ``gap``, however short, they have none. A
+    first period, or one that starts just as the earlier ones end, is ``ok``. An ``endless``, ``reversed`` or
+    ``empty`` one lasts no time and is compared with no other.
     """
     start, end, reach = F.col("valid_from"), F.col("valid_to"), F.col("reach")
-    order = ["valid_from", "valid_to", "plan_id"]
-    periods = Sources(spark, source_dir).table("subscription_history").groupBy("usr_id", *order).count()
+    periods = Sources(spark, source_dir).table("subscription_history").withColumn("no_plan", F.isnull("plan_id"))
+    order = ["valid_from", "valid_to", "no_plan", "plan_id"]
     findings = [
-        (end.isNull(), "no end"),
+        (end.isNull(), "endless"),
         (end < start, "reversed"),
         (end == start, "empty"),
-        (reach.isNull(), "first"),
         (start < reach, "overlap"),
-        (start <= reach + F.lit(SEAM), "seamless"),
+        (start > reach, "gap"),
     ]
     return (
-        with_greatest_before(periods, ["usr_id"], order, F.when(start < end, end), "reach")
-        .groupBy(month_start(start).alias("month_start"), first_match(findings, "after a gap").alias("finding"))
+        with_greatest_before(periods.groupBy("usr_id", *order).count(), ["usr_id"], order, F.when(start < end, end), "reach")
+        .groupBy(month_start(start).alias("month_start"), first_match(findings, "ok").alias("finding"))
         .agg(
             F.count("*").alias("periods"),
             F.count_distinct("usr_id").alias("users"),
