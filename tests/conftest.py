@@ -21,6 +21,8 @@ TEST_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.shuffle.partitions": "8",
+    # Tiny tables still make hundreds of day files, which one task alone would write slowly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.ui.showConsoleProgress": "false",
     # A zone whose clocks skip midnight on 2023-10-01, so that any reliance on the session's zone shows.
     "spark.sql.session.timeZone": "America/Asuncion",
@@ -32,8 +34,8 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    session = build_session("local[*]", TEST_SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

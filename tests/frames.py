@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +33,22 @@ def assert_gives(spark: SparkSession, function: Callable[..., Column], cases: di
     assert dict(zip(cases, evaluate(spark, function, cases, *types))) == cases
 
 
+def files_under(folder: Path) -> dict[Path, int]:
+    """The data files below a folder, and when each was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet") if path.is_file()}
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution finally ran it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a SQL setting that the test session leaves at its default another value inside the block."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_spec, rows_of
 from vagalake.days import ALL_DAYS, Days, Month
 from vagalake.functions.values import without_nan
+from vagalake.plans.compaction import compact_days
 from vagalake.plans.landing import land_applies
 from vagalake.plans.workspace import Workspace
 from vagalake.settings import LoadSettings
 from vagalake.sources import datasets
+from vagalake.sources.files import Folder
 from vagalake.sources.jdbc import Warehouse
 from vagalake.sources.lake import Lake
-from vagalake.sources.log_files import land_log_files
+from vagalake.sources.log_files import LANDED_LOG, land_log_files
 from vagalake.sources.tables import Sources
 
 SOME_DAYS = Month(2023, 10).window() | Days.of([date(2024, 3, 3)])
@@ -77,3 +79,44 @@ def test_log_files_are_landed_or_set_aside(spark, tmp_path):
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows_of(quarantine.where("verdict = 'bad_day'").select("day", "status")) == [("4", "-")]
     assert rows_of(quarantine.select("unreadable_line").dropna()) == [(lines[-1],)]
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land a delivery of made-up records for one day, and tell how many records of each delivery the log then has."""
+
+    def land(name: str, records: int) -> dict[str, int]:
+        record = {"log_ts": "2024-03-04T10:00:00Z", "status": "200", "uri": name, "year": "2024", "month": "03", "day": "04"}
+        (tmp_path / "log.jsonl").write_text("\n".join([json.dumps(record)] * records))
+        assert land_log_files(spark, str(tmp_path / "log.jsonl"), str(tmp_path), name).first().row_count == records
+        return dict(Sources(spark, str(tmp_path)).logs().groupBy("uri").count().collect())
+
+    return land
+
+
+def test_two_deliveries_for_one_day_both_survive_and_repeating_either_changes_nothing(spark, deliver, tmp_path):
+    deliver("a", 5)
+    assert deliver("b", 1) == deliver("a", 5) == {"a": 5, "b": 1}
+    assert compact_days(Lake(spark, str(tmp_path)), LANDED_LOG, ALL_DAYS).written
+    assert deliver("b", 1) == {"a": 5, "b": 1}
+
+
+def test_other_records_under_a_used_name_are_refused(deliver):
+    deliver("a", 5)
+    with pytest.raises(ValueError, match="was landed with other records"):
+        deliver("a", 4)
+
+
+@pytest.mark.parametrize("stopped_at", ["draft", "year="])
+def test_a_stopped_delivery_is_completed_by_landing_it_again(deliver, monkeypatch, stopped_at):
+    move = Folder.move
+
+    def move_or_stop(folder, name, *target):
+        if name.startswith(stopped_at):
+            raise KeyboardInterrupt
+        move(folder, name, *target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", move_or_stop)
+        deliver("a", 5)
+    assert deliver("a", 5) == {"a": 5}

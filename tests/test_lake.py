@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_spec, rows_of
-from tests.frames import frame
+from tests.frames import files_under, frame
 from vagalake.days import Days, Month
 from vagalake.plans.inventory import day_drift, stored_row_counts
 from vagalake.plans.runs import refresh_month, repair_days
@@ -28,10 +27,6 @@ def january(*numbers: int) -> Days:
     return Days.of(date(2024, 1, number) for number in numbers)
 
 
-def files_under(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
-
-
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path))
@@ -92,6 +87,20 @@ def test_leftovers_are_no_stored_day(lake, notes, tmp_path):
     assert lake.stored_days(NOTES) == january(1)
 
 
+def test_finding_the_stored_days_opens_one_footer_per_day_unless_that_file_is_empty(lake, notes, tmp_path):
+    lake.load(NOTES, notes("old", 1, 2))
+    month = tmp_path / "raw/notes/year=2024/month=1"
+    (month / "day=1/unopened.parquet").write_text("corrupt, made up for the test")
+    notes("none")(None).select("text").write.parquet(str(tmp_path / "blank"))
+    next((tmp_path / "blank").glob("*.parquet")).rename(month / "day=2/blank.parquet")
+    assert lake.stored_days(NOTES) == january(1, 2)
+
+
+def test_row_counts_come_from_the_footers(lake, notes, tmp_path):
+    lake.load(NOTES, notes("old", 1, 2, 2, 3))
+    assert lake.row_counts(NOTES, january(1, 2)) == {date(2024, 1, 1): 1, date(2024, 1, 2): 2}
+
+
 def test_other_days_files_are_never_opened(lake, notes, tmp_path):
     lake.load(NOTES, notes("old", 1, 2))
     (tmp_path / "raw/notes/year=2024/month=1/day=2/broken.parquet").write_text("corrupt, made up for the test")

@@ -7,11 +7,10 @@ import re
 import pytest
 
 from tests.comparing import assert_matches_spec
-from tests.frames import executed_plan
+from tests.frames import executed_plan, session_setting
 from vagalake.days import Month
 from vagalake.functions.times import partition_day
 from vagalake.plans.workspace import RECIPES, Workspace
-from vagalake.session import session_setting
 from vagalake.settings import REPORT_MONTH, REPORT_WINDOW
 from vagalake.sources import datasets
 from vagalake.sources.tables import Sources
@@ -89,3 +88,23 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(plan_of, monkeypatch):
     assert "SortMergeJoin" not in plan_of(datasets.ENRICHED_APPLIES)
     monkeypatch.setattr("vagalake.sources.tables.BROADCAST_BYTES", 100)
     assert "Broadcast" not in plan_of(datasets.ENRICHED_APPLIES)
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, awkward_dir) -> Workspace:
+    inputs = [datasets.RAW_JOB_SEARCHES, datasets.RAW_CONTACTS, datasets.ENRICHED_CONTACTS, datasets.ENRICHED_APPLIES]
+    return Workspace.open(spark, awkward_dir).stored(inputs, OCTOBER)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("dataset", "history_scans", "most_shuffles"),
+    [(datasets.ENRICHED_JOB_SEARCHES, 1, 7), (datasets.ENRICHED_CONTACTS, 1, 9), (datasets.CONTACTS_APPLIES, 0, 4)],
+    ids=str,
+)
+def test_lookups_in_time_scan_the_history_once_and_shuffle_little(spark, loaded, dataset, history_scans, most_shuffles):
+    """The count includes the small shuffles of dimensions."""
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = executed_plan(loaded.build(dataset, OCTOBER))
+    assert len(re.findall(r"FileScan parquet \[usr_id#\w+,plan_id#", plan)) == history_scans
+    assert len(re.findall(r"\bExchange ", plan.replace("], Exchange", ""))) <= most_shuffles

@@ -10,7 +10,6 @@ from tests.comparing import assert_matches_spec
 from vagalake.catalog import find_queries, takes
 from vagalake.days import ALL_DAYS
 from vagalake.plans.workspace import RECIPES, Workspace
-from vagalake.sources.files import wide_writes
 from vagalake.specs import spec_files
 
 QUERIES = {name: query for name, query in find_queries().items() if name in spec_files()}
@@ -38,7 +37,7 @@ def comparisons(request, spark, awkward_dir, empty_dir, medium_dir, tmp_path_fac
 
     if any(tables == "stored" for tables, _ in selected):
         Workspace.open(spark, medium_dir, lake_dir).load_layers(dict.fromkeys(RECIPES, ALL_DAYS))
-    with wide_writes(spark), ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(compare, *case) for case in selected}
         pool.shutdown(cancel_futures=True)
 

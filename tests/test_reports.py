@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
 from tests.comparing import rows_of, stated_rows
 from tests.frames import frame
+from vagalake.cli import main
 from vagalake.days import Month
 from vagalake.plans.workspace import Workspace
-from vagalake.reports.summaries import report_contacts, summarise
+from vagalake.reports.summaries import Lookup, report_contacts, summarise
 from vagalake.sources import datasets
 
 MARCH = Month(2024, 3).window()
@@ -25,9 +28,7 @@ def test_a_summary_by_a_column_of_the_callers_lookup(spark, awkward_dir):
 
     lookup = frame(spark, sectors.items(), "vag_id bigint, sector string")
     data = Workspace.open(spark, awkward_dir)
-    summary = summarise(
-        data, datasets.RAW_APPLIES, MARCH, ["sector"], prepare=lambda rows: rows.join(lookup, "vag_id", "left")
-    )
+    summary = summarise(data, datasets.RAW_APPLIES, MARCH, ["sector"], lookup=Lookup(lookup, "vag_id"))
     assert set(rows_of(summary)) == {
         (sector, len(ids), len(set(ids)), len(ids) / len(set(ids))) for sector, ids in applicants.items()
     }
@@ -44,3 +45,43 @@ def test_blocking_every_employer_leaves_the_contacts_without_one(spark, awkward_
 
     by_default = sum(row["contacts"] for row in stated_rows("report_contacts", awkward_dir))
     assert 0 < contacts([10, 11, 12, 901]) < by_default < contacts([])
+
+
+@pytest.fixture
+def requested(spark, awkward_dir, tmp_path):
+    """Run a command on one request over a lake of five hand-written job postings, and return the written rows."""
+    postings = [(1, 10, 1, "API"), (2, 10, 1, "API"), (3, 11, 1, "Interno"), (4, None, 3, "API"), (5, 12, 3, None)]
+    rows = [(ad, employer, date(2024, 2, day), route, 2024, 2, day) for ad, employer, day, route in postings]
+    lake = Workspace.open(spark, awkward_dir, str(tmp_path / "lake")).lake
+    lake.write(datasets.RAW_POSTINGS, frame(spark, rows, datasets.RAW_POSTINGS.schema))
+
+    def run(command: str, **request) -> list[tuple]:
+        (tmp_path / "requests.json").write_text(json.dumps([{"name": "ads", "dataset": "job-postings", "month": "2024-02"} | request]))
+        options = f"--lake {tmp_path}/lake --requests {tmp_path}/requests.json --output {tmp_path}/tables"
+        main([command, "--sources", awkward_dir, *options.split()])
+        return rows_of(spark.read.parquet(f"{tmp_path}/tables/ads"))
+
+    return run
+
+
+def test_a_requested_summary_filters_and_then_counts_every_match_of_a_lookup_with_another_key(spark, requested, tmp_path):
+    sectors = [(10, "retail"), (10, "retail"), (10, "health"), (11, "retail"), (None, "never matched")]
+    frame(spark, sectors, "company bigint, sector string").write.parquet(f"{tmp_path}/sectors.parquet")
+    lookup = {"lookup": f"{tmp_path}/sectors.parquet", "lookup_key": "company", "lookup_on": "emp_id"}
+    rows = requested("summary", groups=["sector"], id_column="vag_id", only={"organisation": ["API"]}, **lookup)
+    assert rows == [("health", 2, 2, 1.0), ("retail", 4, 2, 2.0), (None, 1, 1, 1.0)]
+
+
+def test_a_requested_chart_has_the_callers_grain_and_labels_and_a_rerun_replaces_it(requested):
+    daily = requested("chart", category="organisation", daily=True, decimals=0)
+    assert len(daily) == 4 + 27 * 3
+    assert daily[2] == (date(2024, 2, 2), "Atual", "API", 0, None, 0, None, None, "0")
+    assert requested("chart", category="emp_id", decimals=2, min_share=0.25)[:2] == [
+        (date(2024, 2, 1), "Atual", "10", 2, 0.4, 5, "40%", "2.0", "5.0"),
+        (date(2024, 2, 1), "Atual", "11", 1, 0.2, 5, None, None, "5.0"),
+    ]
+
+
+def test_a_summary_tells_which_days_the_lake_lacks(requested, caplog):
+    assert requested("summary", groups=[], id_column="emp_id") == [(5, 4, 1.25)]
+    assert "raw/job-postings lacks 27 of the 29 days asked for: 2024-02-02, 2024-02-04..2024-02-29" in caplog.text

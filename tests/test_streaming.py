@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches_spec
+from tests.comparing import assert_matches_spec, rows_of
+from tests.frames import executed_plan, files_under, frame
 from vagalake.sources.datasets import ENRICHED_APPLIES
 from vagalake.sources.lake import Lake
 from vagalake.sources.tables import Sources
+from vagalake.sources.updatable import StateLayout, rows_not_in
 from vagalake.streaming import applications, requests
 from vagalake.streaming.feeds import read_feed
 
@@ -77,3 +80,29 @@ def test_service_health(spark, awkward_dir, run_with_a_crash):
 def test_recruiter_sessions(spark, awkward_dir, run_with_a_crash):
     folder = run_with_a_crash(requests.start_recruiter_sessions, "request_logs")
     assert_matches_spec(requests.recruiter_sessions_table(spark, folder).read(), "recruiter_sessions", awkward_dir)
+
+
+def test_a_late_search_rewrites_only_the_partitions_of_its_own_recruiter_and_sessions(spark, tmp_path):
+    layout, noon = StateLayout(days=1, buckets=4), datetime(2024, 3, 4, 12)
+    table = requests.recruiter_sessions_table(spark, str(tmp_path), layout)
+
+    def merge(name: str, sessions: list[tuple]) -> None:
+        new = frame(spark, sessions, requests.SESSION_SCHEMA)
+        table.update(name, lambda: requests.merged_sessions(table, new, layout))
+
+    # One session goes on for five days, and so is stored far from the search that falls into it.
+    others = [(recruiter, noon, noon, 1, 0) for recruiter in range(1, 12)]
+    merge("first", [(0, noon, noon + timedelta(days=5), 500, 0), *others])
+    before = files_under(tmp_path)
+    merge("late", [(0, noon + timedelta(days=1), noon + timedelta(days=1), 1, 1)])
+    assert rows_of(table.read()) == [(0, noon, noon + timedelta(days=5), 501, 1), *others]
+    assert len(before) == 5 and len(files_under(tmp_path).items() - before.items()) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("most_keys", "narrowed"), [(10, True), (1, False)])
+def test_stored_rows_are_cut_down_to_a_small_batch_before_they_are_shuffled(spark, monkeypatch, most_keys, narrowed):
+    monkeypatch.setattr("vagalake.operators.joins.BROADCAST_KEYS", most_keys)
+    fresh = rows_not_in(spark.range(998, 1002), spark.range(1000))
+    assert ("BroadcastHashJoin" in executed_plan(fresh)) == narrowed
+    assert rows_of(fresh) == [(1000,), (1001,)]

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.frames import frame
-from vagalake.plans.current_applies import current_applies_table, merge_batch
+from tests.frames import arrow_table, files_under, frame
+from vagalake.plans.current_applies import current_applies_table, merge_batch, upsert_applies
 from vagalake.sources import updatable
+from vagalake.sources.files import Folder
 from vagalake.sources.tables import SCHEMAS
 from vagalake.sources.updatable import UpdatableTable
 
@@ -31,30 +34,45 @@ def add(table: UpdatableTable, batch: str, *keys: int) -> bool:
 
 def test_a_batch_is_applied_once_and_only_to_its_partitions(table, tmp_path):
     assert add(table, "first", 1, 2)
-    even_files = list(tmp_path.glob("rows/part=0/*"))
+    even_files = files_under(tmp_path / "rows/part=0")
     assert add(table, "second", 1, 3)
     assert not add(table, "first", 1, 2)
     assert rows_of(table.read()) == [(1, 2), (2, 1), (3, 1)]
-    assert list(tmp_path.glob("rows/part=0/*")) == even_files
+    assert files_under(tmp_path / "rows/part=0") == even_files
 
 
-def test_a_stop_between_two_partitions_is_repaired(table, monkeypatch):
-    write_partitions = updatable.write_partitions
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_after_any_rename_is_repaired(table, monkeypatch, renames):
+    move, allowed = Folder.move, iter(range(renames))
 
-    def stop_half_way(rows, *where, replace=True, **options):
-        write_partitions(rows.where("part = 0") if replace else rows, *where, replace=replace, **options)
-        if replace:
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
             raise KeyboardInterrupt
+        move(*arguments)
 
     add(table, "first", 1, 2)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(updatable, "write_partitions", stop_half_way)
+        patch.setattr(Folder, "move", move_until_stopped)
         add(table, "second", 1, 2)
     add(table, "third", 2)
     add(table, "second", 1, 2)
     assert rows_of(table.read()) == [(1, 2), (2, 3)]
 
 
+def test_changed_rows_are_written_once(table, monkeypatch):
+    add(table, "first", 1, 2)
+    monkeypatch.setattr(updatable, "write_partitions", writes := Mock(wraps=updatable.write_partitions))
+    add(table, "second", 1, 2)
+    assert writes.call_count == 1
+
+
+def test_a_partition_that_needs_fewer_files_keeps_no_old_row(spark, table):
+    many = frame(spark, [(2 * key, 1) for key in range(9)], COUNTS).repartition(3)
+    table.update("spread", lambda: ([0], many), clustered=True)
+    table.update("shrunk", lambda: ([0], table.read().where("key = 4")))
+    assert rows_of(table.read()) == [(4, 1)]
+
+
 def test_a_partition_whose_rows_all_move_away_is_emptied(table):
     add(table, "first", 1)
     table.update("move", lambda: ([0, 1], table.read().withColumn("key", F.lit(2))))
@@ -63,7 +81,7 @@ def test_a_partition_whose_rows_all_move_away_is_emptied(table):
 
 def test_adding_missing_rows_treats_nulls_as_equal(spark, table):
     for rows in ([(1, None), (1, None)], [(1, None), (1, 5)]):
-        table.add_missing(frame(spark, rows, COUNTS), [1])
+        table.add_missing(frame(spark, rows, COUNTS))
     assert rows_of(table.read()) == [(1, 5), (1, None)]
 
 
@@ -75,3 +93,18 @@ def test_a_re_sent_application_replaces_its_old_copy_in_any_order(spark, tmp_pat
     for number in order:
         merge_batch(current, f"batch-{number}", frame(spark, batches[number], SCHEMAS["applies_src"]))
     assert rows_of(current.read()) == [(1, march, 7, 8, 1, 1, None, None, march, march.date())]
+
+
+def test_a_correction_that_keeps_the_row_count_is_merged_into_its_own_block_only(spark, tmp_path):
+    october, january = datetime(2023, 10, 5), datetime(2024, 1, 5)
+
+    def upsert(score: float, loaded_at: datetime) -> dict[int, float]:
+        rows = [(number, october, 7, 8, 1, 1, 1, 0.5, october) for number in range(99)]
+        table = arrow_table([*rows, (99, january, 7, 8, 1, 1, 1, score, loaded_at)], SCHEMAS["applies_src"])
+        pq.write_table(table, tmp_path / "applies_src.parquet")
+        return dict(upsert_applies(spark, str(tmp_path), str(tmp_path / "current"))["apply_id", "score"].collect())
+
+    assert upsert(0.1, january)[99] == 0.1
+    before = files_under(tmp_path / "current")
+    assert upsert(0.9, datetime(2024, 2, 1)) == dict.fromkeys(range(99), 0.5) | {99: 0.9}
+    assert len(before) > 10 and len(files_under(tmp_path / "current").items() - before.items()) == 1

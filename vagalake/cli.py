@@ -10,16 +10,21 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vagalake.catalog import find_queries, takes
 from vagalake.days import Days, Month
+from vagalake.plans.compaction import ROWS_PER_FILE, compact_days
+from vagalake.plans.erasure import erase_from_lake
 from vagalake.plans.inventory import day_drift
 from vagalake.plans.runs import RELOADED_NAMES, refresh_month, reload_days, repair_days
 from vagalake.plans.workspace import RECIPES, Workspace, datasets_named
+from vagalake.reports.adhoc import ChartRequest, SummaryRequest, write_requested
 from vagalake.reports.monthly import write_report
 from vagalake.session import build_session
 from vagalake.settings import BLOCKED_EMPLOYERS, DEFAULT_SETTINGS, LoadSettings
-from vagalake.sources.log_files import land_log_files
+from vagalake.sources.lake import Lake
+from vagalake.sources.log_files import LANDED_LOG, land_log_files
 from vagalake.streaming import applications, requests
 from vagalake.streaming.feeds import read_feed
 
@@ -62,6 +67,34 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{args.output}/{table}")
 
 
+def summary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Summarise any stored datasets by the windows, groups, filters and lookups that a file of requests names."""
+    _write_requested(spark, args, SummaryRequest)
+
+
+def chart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the table behind each chart that a file of requests describes."""
+    _write_requested(spark, args, ChartRequest)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase a list of candidates from every layer of the lake, rewriting only the days that hold them."""
+    days = erase_from_lake(_workspace(spark, args).lake, spark.read.parquet(args.candidates))
+    lost = F.sum(F.col("rows_before") - F.col("rows_after"))
+    totals = days.groupBy("layer", "dataset").agg(F.count_if("changed"), lost, F.sum("blanked_entries"))
+    for layer, name, changed, rows, entries in sorted(totals.collect()):
+        print(f"{layer}/{name}: {changed} days rewritten, {rows} rows and {entries} list entries erased")
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a range of days, in the named datasets or, as request_logs, in the landed log."""
+    data, days = _workspace(spark, args), Days.between(args.first, args.last)
+    stored = [(data.lake, dataset) for dataset in datasets_named(name for name in args.datasets if name != "request_logs")]
+    if "request_logs" in args.datasets:
+        stored.append((Lake(spark, args.sources), LANDED_LOG))
+    print(*(compact_days(lake, dataset, days, args.rows_per_file) for lake, dataset in stored), sep="\n")
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate JSON-lines log files and land them in the source folder, setting bad records aside."""
     counts = land_log_files(spark, args.files, args.sources, args.delivery)
@@ -127,9 +160,20 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--output", required=True, help="the folder of the report's tables")
     options.add_argument("--blocked", type=int, nargs="*", default=BLOCKED_EMPLOYERS, metavar="EMP_ID")
 
+    for run in (summary, chart):
+        options = command(run, _lake_options)
+        options.add_argument("--requests", type=Path, required=True, help="a JSON file with a list of requests")
+        options.add_argument("--output", required=True, help="the folder that gets one table per request")
+
+    options = command(erase, _lake_options)
+    options.add_argument("--candidates", required=True, help="a Parquet table with the column usr_id")
+
+    options = command(compact, _lake_options, _range_options)
+    options.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     options = command(ingest)
-    options.add_argument("--files", required=True, help="a folder or glob of files that hold whole lake days")
-    options.add_argument("--delivery", required=True, help="the name under which bad records are set aside")
+    options.add_argument("--files", required=True, help="a folder or glob of JSON-lines files")
+    options.add_argument("--delivery", required=True, help="a name that no other delivery has")
 
     options = command(stream, _lake_options)
     options.add_argument("job", choices=["applies", "contact-matches", *LOG_STREAMS])
@@ -155,7 +199,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="the lake's root folder")
-    parser.add_argument("--settings", type=Path, help="a JSON file that sets warehouse, log or organisations")
+    parser.add_argument("--settings", type=Path, help="a JSON file with the fields of LoadSettings")
 
 
 def _month_options(parser: argparse.ArgumentParser) -> None:
@@ -169,6 +213,11 @@ def _range_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--datasets", nargs="+", default=RELOADED_NAMES, help="as applies or raw/applies")
 
 
+def _write_requested(spark: SparkSession, args: argparse.Namespace, kind: type[SummaryRequest | ChartRequest]) -> None:
+    wanted = kind.all_from_json(args.requests.read_text(encoding="utf-8"))
+    print(*(f"{args.output}/{name}" for name in write_requested(_workspace(spark, args), wanted, args.output)), sep="\n")
+
+
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
     settings = LoadSettings.from_json(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULT_SETTINGS
     return Workspace.open(spark, args.sources, args.lake, settings)

@@ -67,3 +67,12 @@ def count_distinct_with_null(value: Column) -> Column:
 def growth(now: Column, before: Column) -> Column:
     """The relative change, null if there was nothing before."""
     return F.try_divide(now - before, before)
+
+
+def checksum(columns: Iterable[str]) -> Column:
+    """The sum of the rows' hashes, which depends on no order and adds up before the shuffle.
+
+    Spark's hash passes over nulls, so which columns are null is hashed as well.
+    """
+    values = [F.col(name) for name in columns]
+    return F.sum(F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(19,0)"))

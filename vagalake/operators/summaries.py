@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vagalake.days import Days
@@ -22,10 +22,15 @@ def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))
 
 
-def count_with_ids(rows: DataFrame, groups: Sequence[str], measure: str, id_column: str) -> DataFrame:
-    """Per group: its rows as ``measure``, its distinct ``ids`` (null is one) and ``<measure>_per_ids``."""
+def count_with_ids(
+    rows: DataFrame, groups: Sequence[str], measure: str, id_column: str, weight: Column | int = 1
+) -> DataFrame:
+    """Per group: its rows as ``measure``, its distinct ``ids`` (null is one) and ``<measure>_per_ids``.
+
+    A row counts ``weight`` times.
+    """
     counted = rows.groupBy(*groups).agg(
-        F.count("*").alias(measure), count_distinct_with_null(F.col(id_column)).alias("ids")
+        F.zeroifnull(F.sum(F.lit(weight))).alias(measure), count_distinct_with_null(F.col(id_column)).alias("ids")
     )
     return counted.withColumn(f"{measure}_per_ids", F.try_divide(measure, "ids"))
 
@@ -61,7 +66,8 @@ def share_table(
 ) -> DataFrame:
     """Each category's sum of ``measure`` and its share of the group's total, with the three labels.
 
-    The categories are the segments of a chart, so a group has only a few of them.
+    The share's label has ``decimals``, and the other two at most one. The categories are the segments of a chart,
+    so a group has only a few of them.
     """
     stats, total = F.col("stats"), F.col("total")
     return (
@@ -75,8 +81,8 @@ def share_table(
             F.try_divide(stats, total).alias("share"),
             "total",
             percent_label(stats, total, decimals).alias("share_label"),
-            si_label(stats, decimals).alias("stats_label"),
-            si_label(total, decimals).alias("total_label"),
+            si_label(stats, min(decimals, 1)).alias("stats_label"),
+            si_label(total, min(decimals, 1)).alias("total_label"),
         )
     )
 

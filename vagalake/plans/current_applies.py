@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagalake.days import Month
-from vagalake.functions.values import without_nan
+from vagalake.functions.values import checksum, without_nan
 from vagalake.operators.ordered import first_per_key
 from vagalake.session import scratch_folder
+from vagalake.sources.files import Folder
 from vagalake.sources.tables import SCHEMAS, Sources
 from vagalake.sources.updatable import PART, UpdatableTable
 
@@ -18,8 +19,9 @@ CURRENT_SCHEMA = f"{SCHEMAS['applies_src']}, apply_date date"
 PRECEDENCE = ("loaded_at", "apply_datetime", "usr_id", "vag_id", "origin_id", "device_id", "plan_key", "score")
 
 # Ids rise with time, so blocks of neighbouring ids confine a batch to a few of the table's partitions.
-IDS_PER_BLOCK_BITS = 24
-PARTITIONS = 1024
+ROWS_PER_BLOCK = 2**22
+LEAST_BLOCKS = 16
+PARTITIONS = 2**16
 
 
 def latest_versions(applies_src: DataFrame) -> DataFrame:
@@ -32,10 +34,22 @@ def _current_per(versions: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(versions, keys, [F.desc_nulls_last(name) for name in PRECEDENCE])
 
 
-def current_applies_table(spark: SparkSession, table_dir: str) -> UpdatableTable:
-    """The stored table. It is partitioned by id, so an application whose date changes stays where it is."""
-    partition = F.pmod(F.shiftright("apply_id", IDS_PER_BLOCK_BITS), F.lit(PARTITIONS))
-    return UpdatableTable(spark, table_dir, CURRENT_SCHEMA, partition)
+def current_applies_table(spark: SparkSession, table_dir: str, ids_per_block: int = ROWS_PER_BLOCK) -> UpdatableTable:
+    """The stored table. It is partitioned by id, so an application whose date changes stays where it is.
+
+    ``ids_per_block`` is for a new table; one that exists keeps the width it was made with.
+    """
+    layout = Folder(spark, table_dir) / "ids-per-block"
+    if not layout.matching("*"):
+        (layout / str(ids_per_block)).create()
+    block = F.floor(F.col("apply_id") / int(layout.matching("*")[0]))
+    return UpdatableTable(spark, table_dir, CURRENT_SCHEMA, F.pmod(block, F.lit(PARTITIONS)))
+
+
+def block_width(applies_src: DataFrame) -> int:
+    """The ids per block that give blocks of about a file each, and some even of a small table. Stray ids don't count."""
+    rows, bounds = applies_src.agg(F.count("*"), F.percentile_approx("apply_id", [0.01, 0.99])).first()
+    return (bounds[1] - bounds[0]) // max(LEAST_BLOCKS, rows // ROWS_PER_BLOCK) + 1 if bounds else ROWS_PER_BLOCK
 
 
 def merge_batch(table: UpdatableTable, name: str, batch: DataFrame) -> bool:
@@ -56,13 +70,14 @@ def merge_batch(table: UpdatableTable, name: str, batch: DataFrame) -> bool:
 def upsert_applies(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
     """Bring the table of current applications up to date, one quarter of load time after the other.
 
-    A batch is named after its quarter and size, so a restart skips the finished quarters, while a quarter that
-    has grown since is merged again.
+    A batch is named after its quarter and a checksum of its rows, so a restart skips the finished quarters, while
+    one in which any value has changed since is merged again.
     """
     sources = Sources(spark, source_dir)
-    table = current_applies_table(spark, table_dir or scratch_folder(spark, "current-applies"))
-    quarters = sources.table("applies_src").groupBy(F.year("loaded_at"), F.quarter("loaded_at")).count()
-    for year, quarter, size in sorted(quarters.collect()):
+    applies = sources.table("applies_src")
+    table = current_applies_table(spark, table_dir or scratch_folder(spark, "current-applies"), block_width(applies))
+    quarters = applies.groupBy(F.year("loaded_at"), F.quarter("loaded_at")).agg(checksum(applies.columns))
+    for year, quarter, content in sorted(quarters.collect()):
         batch = sources.timed("applies_src", "loaded_at", Month(year, 3 * quarter).window(months_back=2))
-        merge_batch(table, f"{year}-q{quarter}-{size}-rows", batch)
+        merge_batch(table, f"{year}-q{quarter}-{content}", batch)
     return table.read()

@@ -5,6 +5,7 @@ Every lookup has one row per key, so enrichment neither adds nor drops rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,11 @@ from vagalake.sources.datasets import (
     ENRICHED_CV_SEARCHES,
     ENRICHED_JOB_SEARCHES,
     JOB_FILTER_KEYS,
+    filter_column,
 )
 
 LAST_MILLISECOND = timedelta(days=1, milliseconds=-1)
+MAX_FILTER_KEYS = 2000
 
 
 def enriched_applies(applies: DataFrame, dim_origin: DataFrame) -> DataFrame:
@@ -76,6 +79,19 @@ def enriched_cv_searches(searches: DataFrame) -> DataFrame:
     return with_keyword_forms(with_filters).select(*ENRICHED_CV_SEARCHES.columns)
 
 
+def filter_keys(searches: DataFrame) -> set[str]:
+    """Every top-level key of the searches' ``filters``. More than a table can have columns for are refused."""
+    keys = searches.select(F.explode(F.json_object_keys("filters"))).distinct().take(MAX_FILTER_KEYS + 1)
+    if len(keys) > MAX_FILTER_KEYS:
+        raise ValueError(f"The searches carry over {MAX_FILTER_KEYS} filter keys; load them without every_filter_key.")
+    return {key for (key,) in keys}
+
+
+def with_filter_columns(searches: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add a text column for each of these undeclared filter keys."""
+    return with_object_keys(searches, "filters", keys, filter_column)
+
+
 def with_keyword_forms(rows: DataFrame, column: str = "keywords") -> DataFrame:
     """Add ``<column>_norm`` and ``<column>_stem``. Both are row-by-row expressions, so nothing is shuffled."""
     normalized = rows.withColumn(f"{column}_norm", normalize_keywords(F.col(column)))

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from vagalake.days import ALL_DAYS, Days, Month
 from vagalake.functions.json_text import top_level_values
 from vagalake.functions.times import partition_day
+from vagalake.functions.values import checksum
 from vagalake.operators.summaries import union_labelled
 from vagalake.plans.workspace import Workspace
+from vagalake.session import concurrently
 from vagalake.settings import HISTORY_WINDOW, KEYWORD_WINDOW, REPORT_MONTH
 from vagalake.sources import datasets
 from vagalake.sources.datasets import GENERATED_IDS, Dataset
+from vagalake.sources.files import small_table
 from vagalake.sources.lake import Lake
 
 ROUTINE_DATASETS = (datasets.RAW_APPLIES, datasets.RAW_CONTACTS, datasets.RAW_SERVICE_HEALTH)
@@ -24,12 +27,11 @@ ON_DEMAND_DATASETS = (datasets.RAW_STANDOUT,)
 
 
 def stored_row_counts(lake: Lake, listed: Iterable[Dataset]) -> DataFrame:
-    """``row_count`` per layer, dataset and stored day."""
-    counts = (
-        lake.day_counts(dataset).select(F.lit(dataset.layer).alias("layer"), F.lit(dataset.name).alias("dataset"), "*")
-        for dataset in listed
-    )
-    return reduce(DataFrame.union, counts)
+    """``row_count`` per layer, dataset and stored day, from the files' footers."""
+    listed = list(listed)
+    counts = zip(listed, concurrently(lake.spark, lake.row_counts, listed))
+    rows = [(dataset.layer, dataset.name, day, count) for dataset, days in counts for day, count in days.items()]
+    return small_table(lake.spark, rows, "layer string, dataset string, partition_date date, row_count bigint")
 
 
 def day_status(lake: Lake, checked: Iterable[Dataset], days: Days) -> DataFrame:
@@ -68,12 +70,7 @@ def day_drift(data: Workspace, dataset: Dataset, days: Days = ALL_DAYS, also: Se
 
 
 def _checksum(dataset: Dataset) -> Column:
-    """The sum of the rows' hashes, which depends on no order and adds up before the shuffle.
-
-    Spark's hash passes over nulls, so which columns are null is hashed as well.
-    """
-    values = [F.col(name) for name in dataset.columns if name not in GENERATED_IDS]
-    return F.sum(F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(19,0)"))
+    return checksum(name for name in dataset.columns if name not in GENERATED_IDS)
 
 
 def filter_key_usage(searches: DataFrame, declared: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
@@ -15,10 +16,11 @@ from vagalake.session import concurrently, job_pool, scratch_folder, write_scrat
 from vagalake.settings import DEFAULT_SETTINGS, LoadSettings
 from vagalake.sources import datasets
 from vagalake.sources.datasets import Dataset
-from vagalake.sources.files import wide_writes
 from vagalake.sources.lake import Lake, LoadResult
 from vagalake.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -49,11 +51,12 @@ class Workspace:
 
     def stored(self, needed: Iterable[Dataset] = (), days: Days = ALL_DAYS) -> Workspace:
         """This workspace if it has a lake, else one with a new lake in the shared folder that holds ``needed``."""
-        if self.lake:
-            return self
+        return self if self.lake else self.with_new_lake(dict.fromkeys(needed, days))
+
+    def with_new_lake(self, needed: Mapping[Dataset, Days]) -> Workspace:
+        """A workspace with a new lake in the shared folder that holds these days of these datasets."""
         lake = Lake(self.spark, scratch_folder(self.spark, "lake"))
-        with wide_writes(self.spark):
-            concurrently(self.spark, lambda dataset: lake.write(dataset, self.build(dataset, days)), needed)
+        concurrently(self.spark, lambda dataset: lake.write(dataset, self.build(dataset, needed[dataset])), needed)
         return replace(self, lake=lake)
 
     def table(self, name: str) -> DataFrame:
@@ -69,12 +72,22 @@ class Workspace:
         return self.lake.read(dataset, days) if self.lake else self.build(dataset, days)
 
     def read_dated(self, dataset: Dataset, days: Days) -> DataFrame:
-        """The rows that belong under the given days and also happened on one of them, as reports count them."""
+        """The rows that belong under the given days and also happened on one of them, as reports count them.
+
+        A report shows a day that was never loaded as zeros, so days of which the lake has no file are logged.
+        """
+        if self.lake and days != ALL_DAYS and (missing := days - Days.of(self.lake.day_files(dataset, days))):
+            log.warning("%s lacks %d of the %d days asked for: %s", dataset, len(missing), len(days), missing)
         return self.read(dataset, days).where(days.covers(F.to_date(dataset.date_column)))
 
     def build(self, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
         """Compute the given days of a dataset from its inputs."""
-        return RECIPES[dataset].build(self, days).select(*dataset.columns)
+        recipe = RECIPES[dataset]
+        rows = recipe.build(self, days).select(*dataset.columns)
+        if self.settings.every_filter_key and dataset in datasets.DECLARED_FILTER_KEYS:
+            carried = enrich.filter_keys(self.read(recipe.inputs[0], days))
+            return enrich.with_filter_columns(rows, sorted(carried - {*datasets.DECLARED_FILTER_KEYS[dataset]}))
+        return rows
 
     def load(self, dataset: Dataset, days: Days = ALL_DAYS, overwrite: bool = False) -> LoadResult:
         """Store the given days of a dataset: the missing ones, or all of them with ``overwrite``."""
@@ -93,7 +106,7 @@ class Workspace:
                 loads[needed].result()
             return self.load(dataset, wanted[dataset], overwrite)
 
-        with wide_writes(self.spark), job_pool(self.spark, len(RECIPES)) as submit:
+        with job_pool(self.spark, len(RECIPES)) as submit:
             for dataset in inputs_first(wanted):
                 loads[dataset] = submit(load_after_inputs, dataset)
         return [load.result() for load in loads.values()]
@@ -146,6 +159,11 @@ def datasets_named(names: Iterable[str]) -> list[Dataset]:
     return list(dict.fromkeys(found))
 
 
+def dataset_named(name: str) -> Dataset:
+    """The one dataset of that name. A bare name stands for it in its last layer."""
+    return inputs_first(datasets_named([name]))[-1]
+
+
 @_builds(datasets.RAW_APPLIES)
 def _raw_applies(data: Workspace, days: Days) -> DataFrame:
     applies = data.sources.timed("applies_src", "apply_datetime", days)

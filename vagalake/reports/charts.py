@@ -59,35 +59,55 @@ def plain_month_bars(rows: DataFrame, charts: Sequence[str] = ("channel",)) -> D
 
 
 def monthly_share_table(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, month: Month = REPORT_MONTH
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    month: Month = REPORT_MONTH,
+    decimals: int = 1,
+    min_share: float = MIN_LABELLED_SHARE,
 ) -> DataFrame:
     """The monthly share of qualified applications per candidate channel, beside the months a year earlier."""
     summary = APPLIES.summary(Workspace.open(spark, source_dir, lake_dir), month)
-    return stacked_bars(chart_rows(APPLIES, summary, month), "apply_quali", COMPARED_MONTH_BARS)
+    return stacked_bars(chart_rows(APPLIES, summary, month), "apply_quali", COMPARED_MONTH_BARS, decimals, min_share)
 
 
 def monthly_volume_table(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, month: Month = REPORT_MONTH
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    month: Month = REPORT_MONTH,
+    decimals: int = 0,
+    min_share: float = MIN_LABELLED_SHARE,
 ) -> DataFrame:
     """Monthly contacts from applications per candidate channel, stacked by tier, with whole-number labels."""
     summary = CONTACTS_APPLIES.summary(Workspace.open(spark, source_dir, lake_dir), month)
-    return stacked_bars(chart_rows(CONTACTS_APPLIES, summary, month), "subscription", MONTH_BARS, decimals=0)
+    return stacked_bars(chart_rows(CONTACTS_APPLIES, summary, month), "subscription", MONTH_BARS, decimals, min_share)
 
 
 def daily_volume_table(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, month: Month = REPORT_MONTH
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    month: Month = REPORT_MONTH,
+    decimals: int = 1,
+    min_share: float = MIN_LABELLED_SHARE,
 ) -> DataFrame:
     """Daily requests per product channel, stacked by status class. Only labelled segments carry the total."""
     summary = SERVICE_HEALTH.summary(Workspace.open(spark, source_dir, lake_dir), month)
-    return stacked_bars(chart_rows(SERVICE_HEALTH, summary, month), "status_label", DAY_BARS, also_hidden=["total"])
+    return stacked_bars(chart_rows(SERVICE_HEALTH, summary, month), "status_label", DAY_BARS, decimals, min_share, ["total"])
 
 
 def daily_share_table(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, month: Month = REPORT_MONTH
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    month: Month = REPORT_MONTH,
+    decimals: int = 1,
+    min_share: float = MIN_LABELLED_SHARE,
 ) -> DataFrame:
     """The daily share of applications by device for each candidate channel."""
     summary = APPLIES.summary(Workspace.open(spark, source_dir, lake_dir), month)
-    return stacked_bars(chart_rows(APPLIES, summary, month), "apply_device_channel", DAY_BARS)
+    return stacked_bars(chart_rows(APPLIES, summary, month), "apply_device_channel", DAY_BARS, decimals, min_share)
 
 
 def yoy_volume_table(

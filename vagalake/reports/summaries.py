@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from vagalake.functions.labels import two_digits
 from vagalake.functions.tiers import score_band
 from vagalake.functions.times import partition_day
 from vagalake.functions.values import contains_any, is_true
+from vagalake.operators.joins import lookup_join
 from vagalake.operators.summaries import count_with_ids, fill_missing_days
 from vagalake.plans.workspace import Workspace
 from vagalake.reports.calendar import with_day_type
@@ -33,6 +34,7 @@ COUNTED_ACTIONS = (
     "Visualização dos dados de contato",
 )
 
+MATCHES = "_matches"
 ATTEMPT_CHANNELS = (JOB_SEARCH, "Sugestão de Vagas", "Auto-Apply")
 SEARCH_CATEGORIES = (
     "keywords_norm",
@@ -56,31 +58,53 @@ def counted_rows(rows: DataFrame, dataset: Dataset, blocked_employers: Sequence[
     return rows
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table whose columns a summary may use. Its ``key`` matches the dataset's column ``on``, by default its namesake.
+
+    A row counts once for every match, and once with nulls if it has none. Null keys never match.
+    """
+
+    table: DataFrame
+    key: str
+    on: str | None = None
+
+    def attach(self, rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        """Add the ``wanted`` columns that the rows lack. Equal matches come as one row, with their number."""
+        key = self.on or self.key
+        added = [name for name in dict.fromkeys(wanted) if name in self.table.columns and name not in rows.columns]
+        matches = self.table.groupBy(F.col(self.key).alias(key), *added).agg(F.count("*").alias(MATCHES))
+        return lookup_join(rows, matches, [key]).fillna(1, [MATCHES])
+
+
 def summarise(
     data: Workspace,
     dataset: Dataset,
     days: Days,
     groups: Sequence[str],
     id_column: str = "usr_id",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    only: Mapping[str, Sequence] | None = None,
+    lookup: Lookup | None = None,
     blocked_employers: Sequence[int] = BLOCKED_EMPLOYERS,
 ) -> DataFrame:
     """Count a dataset's rows and distinct ``id_column`` values per group, reading only the given days.
 
-    Service health is already counted, so its hits are summed instead. ``prepare`` may filter the rows or join a
-    lookup to them first. Grouping by year, month and day also gives days without any row their zeros, writes
-    ``day`` with two digits and adds ``day_type``.
+    Service health is already counted, so its hits are summed instead. The dataset's own rules apply first, then
+    ``only``, which lists the values to keep per column, then the ``lookup``. Grouping by year, month and day also
+    gives days without any row their zeros, writes ``day`` with two digits and adds ``day_type``.
     """
     daily = "day" in groups
     if daily and not set(DAY_COLUMNS) <= set(groups):
         raise ValueError("Grouping by day needs year and month as well.")
 
     rows = counted_rows(data.read_dated(dataset, days), dataset, blocked_employers)
-    rows = prepare(rows) if prepare else rows
+    for column, values in (only or {}).items():
+        rows = rows.where(F.col(column).isin(list(values)))
+    rows = lookup.attach(rows, [*groups, id_column]) if lookup else rows.withColumn(MATCHES, F.lit(1))
     if dataset == datasets.RAW_SERVICE_HEALTH:
-        summary = rows.groupBy(*groups).agg(F.sum("status_hit").alias(dataset.measure))
+        summary = rows.groupBy(*groups).agg(F.sum(F.col("status_hit") * F.col(MATCHES)).alias(dataset.measure))
     else:
-        summary = count_with_ids(rows, groups, dataset.measure, id_column)
+        summary = count_with_ids(rows, groups, dataset.measure, id_column, F.col(MATCHES))
     if not daily:
         return summary
 
@@ -201,7 +225,7 @@ def report_apply_attempts(
         datasets.ENRICHED_ATTEMPTS,
         month.window(*REPORT_WINDOW),
         ["report_channel", "subscription", *DAY_COLUMNS],
-        prepare=lambda rows: rows.where(F.col("report_channel").isin(list(channels))),
+        only={"report_channel": channels},
     )
 
 

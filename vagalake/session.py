@@ -78,20 +78,6 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting inside the block and put the caller's value back afterwards."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 @contextmanager
 def job_pool(spark: SparkSession, size: int = CONCURRENT_JOBS) -> Iterator[Callable[..., Future]]:
     """A function that starts a Spark job in a thread with the caller's job group. The block waits for them all."""

@@ -60,11 +60,14 @@ class LoadSettings:
     Attributes:
         log: how to read the request log.
         organisations: the organisations whose ads count as job postings.
+        every_filter_key: whether enriched searches get a column for each filter key that they carry, beside the
+            declared ones. ``Lake.read_all_columns`` reads those.
         warehouse: a SQL database to read warehouse tables from, in place of the source folder.
     """
 
     log: LogSettings = USUAL_LOG
     organisations: Sequence[str] = COUNTED_ORGANISATIONS
+    every_filter_key: bool = False
     warehouse: Warehouse | None = None
 
     @classmethod

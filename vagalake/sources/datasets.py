@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 DAY_COLUMNS = ("year", "month", "day")
@@ -23,6 +24,21 @@ CV_FILTER_KEYS = (
     "is_employed languages professional_area_id profile_id region_id salary_range_id state_id updated_date zone"
 ).split()
 
+# What the columns of other filter keys start with: that of a plain key, and that of any other, which is spelt in hex.
+PLAIN_KEY_PREFIX, HEX_KEY_PREFIX = "filter__", "filter_hex_"
+
+
+def filter_column(key: str) -> str:
+    """The column of an undeclared filter key. No two keys share one, even if case is ignored, and none is declared."""
+    return PLAIN_KEY_PREFIX + key if re.fullmatch("[a-z0-9_]+", key) else HEX_KEY_PREFIX + key.encode().hex()
+
+
+def filter_key_of(column: str) -> str | None:
+    """The key for which :func:`filter_column` gives this name, if there is one."""
+    if column.startswith(HEX_KEY_PREFIX):
+        return bytes.fromhex(column.removeprefix(HEX_KEY_PREFIX)).decode()
+    return column.removeprefix(PLAIN_KEY_PREFIX) if column.startswith(PLAIN_KEY_PREFIX) else None
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -145,6 +161,7 @@ ENRICHED_JOB_SEARCHES = RAW_JOB_SEARCHES.enriched(
 ENRICHED_CV_SEARCHES = RAW_CV_SEARCHES.enriched(
     *(f"{key} string" for key in CV_FILTER_KEYS), "keywords_norm string, keywords_stem string"
 )
+DECLARED_FILTER_KEYS = {ENRICHED_JOB_SEARCHES: JOB_FILTER_KEYS, ENRICHED_CV_SEARCHES: CV_FILTER_KEYS}
 
 CONTACTS_APPLIES = Dataset(
     layer="merged",

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-
-from vagalake.session import session_setting
+from pyspark.sql.types import StructType
 
 # Leaves out what other tools drop beside the data, such as ``part-0.parquet.tmp``.
 PARQUET_FILES = "*.parquet"
 
+# Under these settings Spark answers a count from the files' footers alone.
+FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
@@ -47,6 +50,14 @@ class Folder:
         system, path = self._resolve(made.path)
         system.delete(path, True)
 
+    @contextmanager
+    def holding(self, rows: DataFrame, partition_by: Sequence[str]) -> Iterator[Folder]:
+        """This folder, made anew with the rows in it, and removed again after the block, unless the block fails."""
+        rows.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", list(partition_by))
+        yield self
+        system, path = self._resolve(self.path)
+        system.delete(path, True)
+
     def matching(self, pattern: str) -> list[str]:
         """The paths below this folder that fit a glob pattern, relative to it and sorted."""
         literal = re.sub(r"([*?\[\]{}])", r"\\\1", self.path)
@@ -62,6 +73,29 @@ class Folder:
         reader = self.spark.read.schema(schema).options(basePath=self.path, pathGlobFilter=PARQUET_FILES)
         return reader.parquet(*(f"{self.path}/{partition}" for partition in partitions))
 
+    def footer_counts(self, schema: str, names: Sequence[str], partition_by: Sequence[str]) -> list[Row]:
+        """The rows per partition in some files or folders. No row is read, and this session's settings stay."""
+        if not names:
+            return []
+        context = self.spark.sparkContext
+        session = SparkSession(context, self.spark._jsparkSession.cloneSession())
+        listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": context.defaultParallelism}
+        for key, value in (FOOTER_SETTINGS | listing_tasks).items():
+            session.conf.set(key, value)
+        return Folder(session, self.path).read(schema, names).groupBy(*partition_by).count().collect()
+
+    def move(self, name: str, target: Folder, new_name: str) -> None:
+        """Rename a file or folder below this one to a name below ``target``, in one step, over any file there."""
+        system, source = self._resolve(f"{self.path}/{name}")
+        _, destination = self._resolve(f"{target.path}/{new_name}")
+        system.mkdirs(destination.getParent())
+        if not system.rename(source, destination):
+            context = self.spark.sparkContext
+            hadoop = context._jvm.org.apache.hadoop.fs
+            options = context._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, destination, options)
+
     def _resolve(self, text: str):
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(text)
@@ -73,13 +107,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
 
 
-def wide_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep all cores writing inside the block.
-
-    Adaptive execution hands a small shuffle to a single task, but the cost of a partitioned write lies in the
-    number of its files as much as in its bytes.
-    """
-    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A table of a few rows per day or so. They reach the JVM as one JSON text, so no Python worker is started."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
 
 
 def write_partitions(
@@ -92,5 +124,4 @@ def write_partitions(
     tasks. Rows that come ``clustered``, from files partitioned the same way, are spared that shuffle.
     """
     writer = (rows if clustered else rows.hint("rebalance", *partition_by)).write.partitionBy(*partition_by)
-    with wide_writes(rows.sparkSession):
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite" if replace else "append")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite" if replace else "append")

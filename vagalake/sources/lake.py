@@ -7,19 +7,21 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vagalake.days import ALL_DAYS, Days, Month
 from vagalake.functions.times import partition_day
-from vagalake.sources.datasets import DAY_COLUMNS, Dataset
-from vagalake.sources.files import Folder, write_partitions
+from vagalake.sources.datasets import DAY_COLUMNS, Dataset, filter_key_of
+from vagalake.sources.files import PARQUET_FILES, Folder, write_partitions
 
 log = logging.getLogger(__name__)
 
 MONTH_FOLDER = re.compile(r"year=(\d+)/month=(\d+)")
-DAY_FILE = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$")
+DAY_FILE = re.compile(r"(?<=/)year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$")
 
 
 @dataclass(frozen=True)
@@ -56,24 +58,60 @@ class Lake:
         """
         return self._months(dataset, days).where(days.covers(partition_day())).select(*dataset.columns)
 
+    def read_all_columns(self, dataset: Dataset, days: Days = ALL_DAYS, day_type: str = "int") -> DataFrame:
+        """Like :meth:`read`, but also with every further column that a file of the days' months has.
+
+        With the ``day_type`` string, year, month and day are spelt as in their folders' names.
+        """
+        folder, months = self.folder(dataset), self._month_folders(dataset, days)
+        schema = StructType([field for field in StructType.fromDDL(dataset.schema) if field.name not in DAY_COLUMNS])
+        if self.day_files(dataset, days):
+            reader = self.spark.read.options(mergeSchema=True, basePath=folder.path, pathGlobFilter=PARQUET_FILES)
+            for field in reader.parquet(*((folder / month).path for month in months)).schema:
+                if field.name not in dataset.columns:
+                    schema.add(field)
+        columns = ", ".join([schema.toDDL(), *(f"{part} {day_type}" for part in DAY_COLUMNS)])
+        return folder.read(columns, months).where(days.covers(partition_day()))
+
+    def day_files(self, dataset: Dataset, days: Days = ALL_DAYS) -> dict[date, list[str]]:
+        """The data files of those of the ``days`` that have any, relative to the dataset's folder. None is opened."""
+        files: dict[date, list[str]] = {}
+        for found in filter(None, map(DAY_FILE.search, sorted(self._months(dataset, days).inputFiles()))):
+            if (day := date(*map(int, found.groups()))) in days:
+                files.setdefault(day, []).append(unquote(found[0]))
+        return files
+
+    def row_counts(self, dataset: Dataset, days: Days = ALL_DAYS) -> dict[date, int]:
+        """The rows of each stored day, from the files' footers."""
+        counts = self._footer_counts(dataset, self._month_folders(dataset, days))
+        return {day: count for day, count in counts.items() if day in days}
+
     def day_counts(self, dataset: Dataset, days: Days = ALL_DAYS, also: Sequence[Column] = ()) -> DataFrame:
-        """``row_count``, which takes only the files' footers, and any other aggregates per ``partition_date``."""
+        """``row_count`` and any other aggregates of the stored rows per ``partition_date``."""
         per_day = self.read(dataset, days).groupBy(*DAY_COLUMNS).agg(F.count("*").alias("row_count"), *also)
         return per_day.select(partition_day().alias("partition_date"), "*").drop(*DAY_COLUMNS)
 
     def stored_days(self, dataset: Dataset, days: Days = ALL_DAYS) -> Days:
-        """Those of the ``days`` that hold at least one row; empty folders and temporary files hold none."""
-        if not self.folder(dataset).exists():
-            return Days()
-        return Days.of(row.partition_date for row in self.day_counts(dataset, days).collect())
+        """Those of the ``days`` that hold at least one row; empty folders and temporary files hold none.
+
+        One footer per day is opened, and a day's other footers only if that file has no rows.
+        """
+        files = self.day_files(dataset, days)
+        stored = self._footer_counts(dataset, [names[0] for names in files.values()])
+        stored |= self._footer_counts(dataset, [name for day in files.keys() - stored for name in files[day][1:]])
+        return Days.of(stored)
 
     def missing_days(self, dataset: Dataset, days: Days) -> Days:
         """Those of the ``days`` that are not stored; all of them if the dataset isn't."""
         return days - self.stored_days(dataset, days)
 
     def write(self, dataset: Dataset, rows: DataFrame, replace: bool = True, clustered: bool = False) -> None:
-        """Replace, or add to, each day that ``rows`` has rows for. ``clustered`` rows are grouped by day already."""
-        write_partitions(rows.select(*dataset.columns), self.folder(dataset).path, DAY_COLUMNS, replace, clustered)
+        """Replace, or add to, each day that ``rows`` has rows for. ``clustered`` rows are grouped by day already.
+
+        The declared columns are written, and those of any further filter keys.
+        """
+        added = [name for name in rows.columns if filter_key_of(name) is not None]
+        write_partitions(rows.select(*dataset.columns, *added), self.folder(dataset).path, DAY_COLUMNS, replace, clustered)
 
     def load(
         self,
@@ -91,19 +129,23 @@ class Lake:
         skipped = Days() if overwrite else self.stored_days(dataset, days)
         written = Days()
         if wanted := days - skipped:
-            files_before = set(self._months(dataset, wanted).inputFiles())
+            files_before = self.day_files(dataset, wanted)
             self.write(dataset, build(wanted).where(wanted.covers(partition_day())), clustered=clustered)
-            new_files = set(self._months(dataset, wanted).inputFiles()) - files_before
-            written = Days.of(date(*map(int, DAY_FILE.search(path).groups())) for path in new_files)
+            written = Days.of(day for day, files in self.day_files(dataset, wanted).items() if files != files_before.get(day))
         result = LoadResult(dataset, skipped, written)
         log.info("%s", result)
         return result
 
     def _months(self, dataset: Dataset, days: Days) -> DataFrame:
         """All rows of the stored months that hold any of the days."""
-        folder = self.folder(dataset)
-        months = [name for name in folder.matching("year=*/month=*") if _days_of(name) & days]
-        return folder.read(dataset.schema, months)
+        return self.folder(dataset).read(dataset.schema, self._month_folders(dataset, days))
+
+    def _month_folders(self, dataset: Dataset, days: Days) -> list[str]:
+        return [name for name in self.folder(dataset).matching("year=*/month=*") if _days_of(name) & days]
+
+    def _footer_counts(self, dataset: Dataset, names: Sequence[str]) -> dict[date, int]:
+        counted = self.folder(dataset).footer_counts(dataset.schema, names, DAY_COLUMNS)
+        return {date(*map(int, parts)): count for *parts, count in counted if count}
 
 
 def _days_of(month_folder: str) -> Days:

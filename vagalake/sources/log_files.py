@@ -7,19 +7,21 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vagalake.days import Days
 from vagalake.functions.channels import status_class
 from vagalake.functions.json_text import is_json_object
 from vagalake.functions.times import lake_day, read_instant
-from vagalake.functions.values import first_match
+from vagalake.functions.values import checksum, first_match
 from vagalake.session import persisted
-from vagalake.sources.datasets import DAY_COLUMNS
-from vagalake.sources.files import Folder, write_partitions
+from vagalake.sources.datasets import DAY_COLUMNS, Dataset
+from vagalake.sources.files import PARQUET_FILES, Folder
 from vagalake.sources.tables import SCHEMAS
 
 OK = "ok"
 RECORD_SCHEMA = f"{SCHEMAS['request_logs']}, unreadable_line string"
-QUARANTINE_SCHEMA = f"{RECORD_SCHEMA}, verdict string, delivery string"
+RECEIPT_SCHEMA = "year string, month string, engine string, verdict string, row_count bigint"
+
+# The landed log as a dataset of a lake whose root is the source folder, for jobs such as compaction.
+LANDED_LOG = Dataset(".", "request_logs.parquet", "log_ts", "requests", SCHEMAS["request_logs"])
 
 
 def read_log_files(spark: SparkSession, files: str) -> DataFrame:
@@ -41,24 +43,41 @@ def verdict() -> Column:
 
 
 def land_log_files(spark: SparkSession, files: str, target_dir: str, delivery: str) -> DataFrame:
-    """Validate and land a delivery of whole lake days, and count what was written, by month, engine and verdict.
+    """Validate and land a delivery, and count what was written of it, by month, engine and verdict.
+
+    Good records are added to their days in ``<target_dir>/request_logs.parquet``, where the loads read them, beside
+    those of other deliveries. The rest go unchanged, with their verdict, to ``<target_dir>/quarantine``.
 
-    Good records replace their days in ``<target_dir>/request_logs.parquet``, where the loads read them. The
-    others go unchanged, with their verdict, to ``<target_dir>/quarantine/delivery=<delivery>``. Landing a
-    delivery again therefore doubles nothing.
+    The good records are written aside first, then a receipt is stored, and only then are their files moved in. So
+    landing a delivery again, after a stop or not, adds just what is still missing. Other records under a name that
+    has a receipt are refused.
     """
-    if not re.fullmatch(r"[\w.-]+", delivery):
+    if not re.fullmatch(r"\w[\w.-]*", delivery):
         raise ValueError(f"A delivery is named with letters, digits, dots and dashes only, not {delivery!r}.")
-    landed, quarantine = Folder(spark, target_dir) / "request_logs.parquet", Folder(spark, target_dir) / "quarantine"
+    target = Folder(spark, target_dir)
+    own = target / "deliveries" / delivery
     with persisted(read_log_files(spark, files).withColumn("verdict", verdict())) as records:
-        good = records.where(F.col("verdict") == OK).drop("verdict", "unreadable_line")
-        bad = records.where(F.col("verdict") != OK).withColumn("delivery", F.lit(delivery))
-        write_partitions(good, landed.path, DAY_COLUMNS)
-        write_partitions(bad, quarantine.path, ["delivery"])
-        days, any_bad = Days.seen_in(good, lake_day()), not bad.isEmpty()
-
-    months = sorted({f"year={day.year:04d}/month={day.month:02d}" for day in days})
-    kept = landed.read(SCHEMAS["request_logs"], months).where(days.covers(lake_day())).withColumn("verdict", F.lit(OK))
-    set_aside = quarantine.read(QUARANTINE_SCHEMA, [f"delivery={delivery}"] if any_bad else [])
+        content = str(records.agg(checksum(records.columns)).first()[0])
+        if not (own / "receipt").exists():
+            counts = _write_aside(records, own / "records", target / "quarantine" / f"delivery={delivery}")
+            counts.write.parquet((own / "draft").path, mode="overwrite")
+            (own / "draft" / f"_content_{content}").create()
+            own.move("draft", own, "receipt")
+    if not (own / "receipt" / f"_content_{content}").exists():
+        raise ValueError(f"The delivery {delivery!r} was landed with other records; give these a new name.")
+
+    for name in (own / "records").matching(f"year=*/month=*/day=*/{PARQUET_FILES}"):
+        (own / "records").move(name, target / LANDED_LOG.name, name)
+    return spark.read.schema(RECEIPT_SCHEMA).parquet((own / "receipt").path)
+
+
+def _write_aside(records: DataFrame, staged: Folder, quarantine: Folder) -> DataFrame:
+    is_good = F.col("verdict") == OK
+    good = records.where(is_good).drop("verdict", "unreadable_line").hint("rebalance", *DAY_COLUMNS)
+    good.write.option("partitionOverwriteMode", "static").parquet(staged.path, "overwrite", list(DAY_COLUMNS))
+    records.where(~is_good).hint("rebalance").write.parquet(quarantine.path, "overwrite")
+
+    kept = staged.read(SCHEMAS["request_logs"], staged.matching("year=*")).withColumn("verdict", F.lit(OK))
+    set_aside = records.sparkSession.read.schema(records.schema).parquet(quarantine.path)
     written = kept.unionByName(set_aside, allowMissingColumns=True)
     return written.groupBy("year", "month", "engine", "verdict").agg(F.count("*").alias("row_count"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vagalake.days import Days
+from vagalake.operators.joins import narrowed_to
 from vagalake.sources.files import PARQUET_FILES, Folder, empty_table, write_partitions
 
 PART = "part"
@@ -16,15 +18,31 @@ READY = "_ready"
 Change = Callable[[], tuple[Sequence[int], DataFrame]]
 
 
+@dataclass(frozen=True)
+class StateLayout:
+    """How a stream's table is partitioned: by periods of some ``days``, and within each by ``buckets`` of its keys.
+
+    A batch reads and writes only the partitions of its own times and keys. A table keeps its layout for good.
+    """
+
+    days: int = 1
+    buckets: int = 16
+
+    def part(self, moment: Column | str, keys: Sequence[str] = ()) -> Column:
+        """The partition of a row: its period times the number of buckets, plus its bucket."""
+        period = F.floor(F.unix_date(F.to_date(moment)) / self.days)
+        return (period * self.buckets + F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(self.buckets))).cast("int")
+
+
 def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``stored`` lacks, nulls being equal. Copies collapse before the join."""
-    return rows.distinct().subtract(stored.select(*rows.columns))
+    return rows.distinct().subtract(narrowed_to(stored.select(*rows.columns), rows, rows.columns))
 
 
 class UpdatableTable:
     """Rows under ``<path>/rows/part=<n>``, where the integer ``partition`` is computed from each row.
 
-    A batch costs only as much as the partitions it touches. It can be applied in two ways, and either may be
+    A batch costs only as much as the partitions it touches. A table is kept in one of two ways, and either may be
     repeated after a stop without losing or doubling anything: :meth:`add_missing` appends the rows that are not
     there yet, and :meth:`update` replaces whole partitions.
     """
@@ -38,7 +56,9 @@ class UpdatableTable:
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
-        return self._read(self._rows, parts).drop(PART)
+        stored = set(self.stored_parts())
+        names = [f"{PART}={part}" for part in sorted(stored if parts is None else stored.intersection(parts))]
+        return self._rows.read(f"{self.schema}, {PART} int", names).drop(PART)
 
     def stored_parts(self) -> list[int]:
         """The partitions that the table has."""
@@ -48,12 +68,12 @@ class UpdatableTable:
         """The partitions that rows belong in."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
-    def add_missing(self, rows: DataFrame, parts: Sequence[int], **stamps: object) -> None:
-        """Append the distinct ``rows`` that are not stored yet. They all belong in the partitions ``parts``.
+    def add_missing(self, rows: DataFrame, **stamps: object) -> None:
+        """Append the distinct ``rows`` that are not stored yet.
 
         ``stamps`` are the values of further columns, which play no part in telling whether a row is stored.
         """
-        if parts:
+        if parts := self.parts_of(rows):
             added = {name: F.lit(value) for name, value in stamps.items()} | {PART: self.partition}
             fresh = rows_not_in(rows, self.read(parts)).withColumns(added)
             write_partitions(fresh, self._rows.path, [PART], replace=False)
@@ -61,9 +81,9 @@ class UpdatableTable:
     def update(self, batch: str, change: Change, clustered: bool = False) -> bool:
         """Apply a named batch, unless it has been applied; tell whether it was new.
 
-        ``change`` returns the partitions to replace and all their new rows, and may read the table. Those rows
-        are first written aside and marked ready. From then on the table can be rebuilt from them, so a stop
-        half-way through replacing its partitions is repaired by the next call. ``clustered`` says that the rows
+        ``change`` returns the partitions to replace and all their new rows, and may read the table. Those rows are
+        written once, aside, under the names of the files that they supersede, and are marked ready. Then each file
+        is renamed into place, so a stop half-way is completed by the next call. ``clustered`` says that the rows
         come grouped by partition already.
         """
         for marker in self._staged.matching(f"*/{READY}/*"):
@@ -77,31 +97,25 @@ class UpdatableTable:
         placed = rows.withColumn(PART, self.partition)
         with self._staged.temporary() as staged:
             write_partitions(placed, staged.path, [PART], replace=False, clustered=clustered)
-            for part in parts:
-                (staged / f"{PART}={part}").create()
+            self._number_files(staged, parts)
             (staged / READY / batch).create()
             self._publish(staged, batch)
         return True
 
+    def _number_files(self, staged: Folder, parts: Sequence[int]) -> None:
+        """Name each partition's files 0, 1, ..., and add one without rows for every stored file beyond those."""
+        numbered = set()
+        for folder, names in groupby(staged.matching(f"{PART}=*/{PARQUET_FILES}"), lambda name: name.split("/")[0]):
+            for number, name in enumerate(names):
+                numbered.add(new_name := f"{folder}/{number}.parquet")
+                staged.move(name, staged, new_name)
+        stored = {name for part in parts for name in self._rows.matching(f"{PART}={part}/{PARQUET_FILES}")}
+        for name in stored - numbered:
+            with staged.temporary() as blank:
+                empty_table(self.spark, self.schema).write.parquet(blank.path)
+                blank.move(blank.matching(PARQUET_FILES)[0], staged, name)
+
     def _publish(self, staged: Folder, batch: str) -> None:
-        write_partitions(self._read(staged), self._rows.path, [PART], clustered=True)
-        filled = {path.split("/")[0] for path in staged.matching(f"{PART}=*/{PARQUET_FILES}")}
-        for emptied in set(staged.matching(f"{PART}=*")) - filled:
-            empty_table(self.spark, self.schema).write.parquet((self._rows / emptied).path, mode="overwrite")
+        for name in staged.matching(f"{PART}=*/{PARQUET_FILES}"):
+            staged.move(name, self._rows, name)
         (self._done / batch).create()
-
-    def _read(self, folder: Folder, parts: Iterable[int] | None = None) -> DataFrame:
-        names = folder.matching(f"{PART}=*")
-        if parts is not None:
-            names = sorted(set(names) & {f"{PART}={part}" for part in parts})
-        return folder.read(f"{self.schema}, {PART} int", names)
-
-
-def by_month(time_column: str) -> Column:
-    """A partition per calendar month: 202403 for March 2024."""
-    return F.year(time_column) * 100 + F.month(time_column)
-
-
-def month_parts(days: Days) -> list[int]:
-    """The monthly partitions that hold the given days."""
-    return sorted({day.year * 100 + day.month for day in days})

@@ -1,27 +1,29 @@
 """Streams from the warehouse: the enriched applications, and the contacts that answer them.
 
 Rows may come months late, so no watermark could ever let go of state. What has been seen is kept in partitioned
-tables instead, of which each batch reads only the part around its own dates. Replaying a batch changes nothing.
+tables instead. A batch reads only the partitions around its own dates, and shuffles only the stored rows that have
+its keys. Replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vagalake.days import Days
 from vagalake.functions.times import hours_between, time_slot
-from vagalake.operators.joins import lookup_join
+from vagalake.operators.joins import lookup_join, narrowed_to
 from vagalake.plans.enrich import enriched_applies
 from vagalake.plans.merge import CANDIDATE_AND_JOB
 from vagalake.plans.warehouse import raw_applies
+from vagalake.session import persisted
 from vagalake.settings import ANSWER_REACH
 from vagalake.sources.datasets import ENRICHED_APPLIES
 from vagalake.sources.files import Folder, write_partitions
 from vagalake.sources.lake import Lake
 from vagalake.sources.tables import Sources
-from vagalake.sources.updatable import UpdatableTable, by_month, month_parts, rows_not_in
+from vagalake.sources.updatable import StateLayout, UpdatableTable, rows_not_in
 from vagalake.streaming.feeds import per_batch, start
 
 APPLY_SCHEMA = "apply_id bigint, apply_datetime timestamp_ntz, usr_id bigint, vag_id bigint"
@@ -37,8 +39,8 @@ def start_applies_enrichment(
     def store(batch: DataFrame, _: int) -> None:
         if days := Days.seen_in(batch, "apply_datetime"):
             raw = raw_applies(batch, sources.dimension("plan_history"))
-            rows = enriched_applies(raw, sources.dimension("dim_origin"))
-            lake.write(ENRICHED_APPLIES, rows_not_in(rows, lake.read(ENRICHED_APPLIES, days)), replace=False)
+            with persisted(enriched_applies(raw, sources.dimension("dim_origin"))) as rows:
+                lake.write(ENRICHED_APPLIES, rows_not_in(rows, lake.read(ENRICHED_APPLIES, days)), replace=False)
 
     return start(per_batch(applies, store), progress_dir, every)
 
@@ -62,37 +64,42 @@ def match_contacts(applies: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def start_contact_matching(
-    applies: DataFrame, contacts: DataFrame, folder: str, every: str | None = None
+    applies: DataFrame, contacts: DataFrame, folder: str, every: str | None = None, layout: StateLayout = StateLayout()
 ) -> StreamingQuery:
     """Match the streams of applications and contacts, whichever of the two arrives first and however late.
 
     Each row is remembered with the batch that first brought it, and a match belongs to the later batch of its two
     rows. So every match is found exactly once, and is written to that batch's own partitions.
     """
+    spark = applies.sparkSession
     applies = applies.select("apply_id", "apply_datetime", *CANDIDATE_AND_JOB)
     contacts = contacts.select("contact_id", "contact_ts", *CANDIDATE_AND_JOB, "emp_id")
     seen_applies, seen_contacts = (
-        UpdatableTable(applies.sparkSession, f"{folder}/{name}", f"{schema}, batch int", by_month(time))
+        UpdatableTable(spark, f"{folder}/{name}", f"{schema}, batch int", layout.part(time, CANDIDATE_AND_JOB))
         for name, schema, time in (
             ("applications", APPLY_SCHEMA, "apply_datetime"),
             ("contacts", CONTACT_SCHEMA, "contact_ts"),
         )
     )
 
+    def near(table: UpdatableTable, time: str, events: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """The table's rows with the keys of the events, from the partitions that hold each event's days."""
+        days = events.select(*CANDIDATE_AND_JOB, F.explode(F.sequence(first_day, last_day)).alias(time))
+        return narrowed_to(table.read(table.parts_of(days)), events, CANDIDATE_AND_JOB)
+
     def store(events: DataFrame, number: int) -> None:
-        apply_days, contact_days = Days.seen_in(events, "apply_datetime"), Days.seen_in(events, "contact_ts")
-        new_applies = events.select(*applies.columns).dropna(subset=["apply_datetime"])
-        new_contacts = events.select(*contacts.columns).dropna(subset=["contact_ts"])
-        seen_applies.add_missing(new_applies, month_parts(apply_days), batch=number)
-        seen_contacts.add_missing(new_contacts, month_parts(contact_days), batch=number)
-
-        applied = seen_applies.read(month_parts(apply_days | contact_days.widened(before=ANSWER_REACH.days)))
-        contacted = seen_contacts.read(month_parts(contact_days | apply_days.widened(after=ANSWER_REACH.days)))
+        seen_applies.add_missing(events.select(*applies.columns).dropna(subset=["apply_datetime"]), batch=number)
+        seen_contacts.add_missing(events.select(*contacts.columns).dropna(subset=["contact_ts"]), batch=number)
+
+        apply_day, contact_day, reach = F.to_date("apply_datetime"), F.to_date("contact_ts"), ANSWER_REACH.days
+        day = F.coalesce(apply_day, contact_day)
+        applied = near(seen_applies, "apply_datetime", events, F.coalesce(apply_day, contact_day - reach), day)
+        contacted = near(seen_contacts, "contact_ts", events, day, F.coalesce(contact_day, apply_day + reach))
         new = F.col("batch") == number
         matches = match_contacts(applied.where(new), contacted).union(
             match_contacts(applied.where(~new), contacted.where(new))
         )
-        partition = {"month": by_month("contact_ts"), "batch": F.lit(number)}
+        partition = {"month": F.year("contact_ts") * 100 + F.month("contact_ts"), "batch": F.lit(number)}
         write_partitions(matches.withColumns(partition), f"{folder}/matches", list(partition))
 
     both = applies.unionByName(contacts, allowMissingColumns=True).dropna(subset=CANDIDATE_AND_JOB)

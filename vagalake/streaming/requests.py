@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vagalake.days import Days
 from vagalake.functions.channels import CLIENT_ERROR, SERVER_ERROR
 from vagalake.functions.keywords import classification_tags, normalize_keywords
 from vagalake.functions.times import hour_start, local_time
 from vagalake.operators.intervals import merge_sessions
+from vagalake.operators.joins import narrowed_to, split_by_keys
 from vagalake.plans.health import probe_hits, with_channel_and_class
 from vagalake.plans.requests import cv_searches, job_searches, validly_filed
 from vagalake.settings import SESSION_GAP, USUAL_LOG, LogSettings
 from vagalake.sources.datasets import DAY_COLUMNS, RAW_JOB_SEARCHES
 from vagalake.sources.files import Folder, empty_table
 from vagalake.sources.tables import SCHEMAS
-from vagalake.sources.updatable import UpdatableTable, by_month, month_parts
+from vagalake.sources.updatable import StateLayout, UpdatableTable
 from vagalake.streaming.feeds import per_batch, start
 
 HEALTH_SCHEMA = "hour_start timestamp_ntz, channel string, hits bigint, client_errors bigint, server_errors bigint"
+HEALTH_LAYOUT = StateLayout(days=32, buckets=1)
 SESSION_SCHEMA = (
     "recruiter_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
     "searches bigint, empty_searches bigint"
@@ -66,7 +65,7 @@ def hourly_health(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFra
 
 def service_health_table(spark: SparkSession, folder: str) -> UpdatableTable:
     """The hourly counts that :func:`start_service_health` keeps in ``folder``."""
-    return UpdatableTable(spark, folder, HEALTH_SCHEMA, by_month("hour_start"))
+    return UpdatableTable(spark, folder, HEALTH_SCHEMA, HEALTH_LAYOUT.part("hour_start"))
 
 
 def start_service_health(
@@ -92,20 +91,25 @@ def start_service_health(
     return start(per_batch(hourly_health(logs, settings), store).outputMode("update"), f"{folder}/progress", every)
 
 
-def recruiter_sessions_table(spark: SparkSession, folder: str) -> UpdatableTable:
-    """The sessions that :func:`start_recruiter_sessions` keeps in ``folder``, by the month they end in."""
-    return UpdatableTable(spark, folder, SESSION_SCHEMA, by_month("session_end"))
+def recruiter_sessions_table(spark: SparkSession, folder: str, layout: StateLayout = StateLayout()) -> UpdatableTable:
+    """The sessions that :func:`start_recruiter_sessions` keeps in ``folder``, by their end and their recruiter."""
+    return UpdatableTable(spark, folder, SESSION_SCHEMA, layout.part("session_end", ["recruiter_id"]))
 
 
 def start_recruiter_sessions(
-    logs: DataFrame, folder: str, every: str | None = None, settings: LogSettings = USUAL_LOG
+    logs: DataFrame,
+    folder: str,
+    every: str | None = None,
+    settings: LogSettings = USUAL_LOG,
+    layout: StateLayout = StateLayout(),
 ) -> StreamingQuery:
     """Keep a table of recruiters' résumé search sessions current, open ones included.
 
     Each search enters as a session of its own and is merged with the stored ones, so a late search extends a
-    session, joins two or stands alone. Only the months holding a session near a new search are rewritten.
+    session, joins two or stands alone. Only the sessions of a batch's own recruiters are merged again, and only
+    the partitions that hold one near a new search are rewritten.
     """
-    table = recruiter_sessions_table(logs.sparkSession, folder)
+    table = recruiter_sessions_table(logs.sparkSession, folder, layout)
     searches = cv_searches(logs, settings).dropna(subset=["recruiter_id", "search_datetime"])
     single_sessions = searches.select(
         "recruiter_id",
@@ -116,20 +120,25 @@ def start_recruiter_sessions(
     )
 
     def store(new: DataFrame, number: int) -> None:
-        def merged() -> tuple[list[int], DataFrame]:
-            days = Days.seen_in(new, "session_end")
-            neighbours = _sessions_touching(table, days.widened(before=1, after=1))
-            parts = sorted({*month_parts(days), *table.parts_of(neighbours)})
-            together = table.read(parts).unionByName(new)
-            return parts, merge_sessions(together, ["recruiter_id"], SESSION_GAP, ["searches", "empty_searches"])
-
-        table.update(f"batch-{number}", merged)
+        table.update(f"batch-{number}", lambda: merged_sessions(table, new, layout))
 
     return start(per_batch(single_sessions, store), f"{folder}/progress", every)
 
 
-def _sessions_touching(table: UpdatableTable, days: Days) -> DataFrame:
-    """At least the stored sessions that reach into the days. Months that ended before those are not listed."""
-    first_part = min(month_parts(days), default=math.inf)
-    recent = table.read(part for part in table.stored_parts() if part >= first_part)
-    return recent.where(days.may_overlap(F.col("session_start"), F.col("session_end")))
+def merged_sessions(table: UpdatableTable, new: DataFrame, layout: StateLayout) -> tuple[list[int], DataFrame]:
+    """The partitions that new searches change, and all their sessions afterwards.
+
+    A session is stored under its end, so one that a search reaches lies in the search's own period or a later one.
+    """
+    gap, keys = F.lit(SESSION_GAP), ["recruiter_id"]
+    moments = F.array(F.col("session_end") - gap, "session_end", F.col("session_end") + gap)
+    around = table.parts_of(new.withColumn("session_end", F.explode(moments)))
+    earliest = {part % layout.buckets: part for part in reversed(around)}
+    later = table.read(part for part in table.stored_parts() if part >= earliest.get(part % layout.buckets, part + 1))
+    spanned = F.sequence(layout.part("session_start", keys), table.partition, F.lit(layout.buckets))
+    reaching = later.where(F.arrays_overlap(spanned, F.lit(around).cast("array<int>")))
+    parts = sorted({*table.parts_of(new), *table.parts_of(narrowed_to(reaching, new, keys))})
+
+    affected, others = split_by_keys(table.read(parts), new, keys)
+    merged = merge_sessions(affected.unionByName(new), keys, SESSION_GAP, ["searches", "empty_searches"])
+    return parts, others.unionByName(merged)
