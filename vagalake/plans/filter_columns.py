@@ -17,7 +17,7 @@ from vagalake.sources.datasets import ENRICHED_CV_SEARCHES, ENRICHED_JOB_SEARCHE
 
 # Each side's enriched searches, and who makes them.
 SIDES = {"jobs": (ENRICHED_JOB_SEARCHES, "usr_id"), "cvs": (ENRICHED_CV_SEARCHES, "emp_id")}
-ENTRIES = "array<struct<filter_key: string, filter_value: string, added_in: int>>"
+ENTRY = "struct<filter_key: string, filter_value: string, added_in: int>"
 
 
 def evolve_filter_columns(spark: SparkSession, source_dir: str, second_run_from: date = date(2023, 7, 1)) -> DataFrame:
@@ -38,10 +38,10 @@ def evolve_filter_columns(spark: SparkSession, source_dir: str, second_run_from:
 
 
 def _added_values(searches: DataFrame, searcher: str, added_in: dict[str, int]) -> DataFrame:
-    entries = F.array(*(F.struct(F.lit(filter_key_of(name)), name, F.lit(run)) for name, run in added_in.items()))
+    entries = [F.struct(F.lit(filter_key_of(name)), name, F.lit(run)).cast(ENTRY) for name, run in added_in.items()]
     return searches.select(
         partition_day().alias("partition_date"),
         "search_datetime",
         F.col(searcher).alias("searcher_id"),
-        F.inline_outer(F.filter(entries.cast(ENTRIES), lambda entry: entry.filter_value.isNotNull())),
+        F.inline_outer(F.filter(F.array(*entries).cast(f"array<{ENTRY}>"), lambda entry: entry.filter_value.isNotNull())),
     )
