@@ -27,7 +27,7 @@ from vagalake.llm.workers import Batches, map_batches, per_text, summed, to_list
 from vagalake.session import write_scratch
 
 LOW_QUALITY = "low_quality"
-MAX_SOURCES = 256
+MAX_SOURCES = 1000
 MAX_STEPS = 60
 # The descent ends when no total is further from its target than this share of the budget, or all but stop moving.
 TOLERANCE = 1e-3
@@ -114,14 +114,12 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
     The squares are weighted by the inverse Gram matrix of the memberships, which makes 1 the right step size however
     much the domains overlap. Targets that no rates can meet are approached as closely as that measure allows.
 
-    Null sources, and those beyond the ``MAX_SOURCES`` named or largest, count as one source. Null and empty texts
-    have no tokens and so no say. Equal texts of one source get the same rate, and repeated rows count again.
+    Null is a source like any other that is not named. Null and empty texts have no tokens and so no say. Equal texts
+    of one source get the same rate, repeated rows count again, and an empty table needs no step.
     """
     if min(*targets.domains.values(), *(targets.sources or {}).values(), targets.token_share, targets.max_rate) < 0:
         raise ValueError("Weights, the token share and the greatest rate cannot be negative.")
-    by_source = profiles.dropna(subset=["source"]).groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    named = F.col("source").isin(list(targets.sources or ()))
-    sources = [row.source for row in by_source.orderBy(named.desc(), F.desc("tokens"), "source").take(MAX_SOURCES)]
+    sources = sorted(targets.sources or _all_sources(profiles))
     mixture = Mixture(classifier, sources, min(targets.token_share, targets.max_rate), targets.max_rate)
 
     rows, width = profiles.drop("doc_id"), len(classifier.domains) + len(sources) + 1
@@ -132,7 +130,8 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
     if not budget:
         return mixture
     domain_shares = _shares(classifier.domains, targets.domains, in_domains)
-    source_shares = _shares([*sources, None], targets.sources or {}, (in_sources > 0) * in_sources**targets.source_exponent)
+    tempered = (in_sources > 0) * in_sources**targets.source_exponent
+    source_shares = _shares([*sources, None], targets.sources or {}, tempered)
     wanted = budget * np.r_[domain_shares, source_shares]
 
     weighting = np.linalg.inv(gram + np.diag(TOLERANCE * present + 1))
@@ -170,6 +169,13 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
+def _all_sources(profiles: DataFrame) -> list[str]:
+    sources = profiles.select("source").dropna().distinct().take(MAX_SOURCES + 1)
+    if len(sources) > MAX_SOURCES:
+        raise ValueError(f"There are over {MAX_SOURCES} sources; group them, or name those that are to get a weight.")
+    return [source for (source,) in sources]
+
+
 def _copies(rate: Column) -> Column:
     return F.floor(rate + uniform_draw("mixture", "doc_id")).cast("int")
 
