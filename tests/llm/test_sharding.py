@@ -10,7 +10,7 @@ import pytest
 
 from tests.frames import frame
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, by_id, documents, odd_documents, prose, table_rows
-from vagalake.llm.sharding import assign_shards, balanced_shards, write_shards
+from vagalake.llm.sharding import assign_shards, balanced_shards, with_shards, write_shards
 
 
 def assert_gapless(placed) -> None:
@@ -48,7 +48,7 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     docs = odd_documents(spark)
     placed = assign_shards(docs, shards=2)
     assert_gapless(placed.toPandas())
-    write_shards(docs, placed, str(tmp_path / "shards"))
+    write_shards(with_shards(docs, placed), str(tmp_path / "shards"))
     for shard in range(2):
         (file,) = (tmp_path / f"shards/shard={shard}").glob("*.parquet")
         in_slot_order = [row.doc_id for row in placed.where(placed.shard == shard).orderBy("slot").collect()]

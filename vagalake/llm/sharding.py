@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from vagalake.llm.corpus import read_table, uniform_draw
 from vagalake.operators.joins import lookup_join
-from vagalake.operators.ordered import with_running_totals
+from vagalake.operators.ordered import first_per_key, with_running_totals
 from vagalake.session import write_scratch
 
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -64,16 +64,20 @@ def assign_shards(
     return counted.select("doc_id", "size", "text_crc32", "shard", (F.col("running_rows") - 1).alias("slot"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, folder: str) -> None:
-    """Write each shard of :func:`assign_shards` as one Parquet file, ``<folder>/shard=<n>``, in slot order.
+def with_shards(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The documents with the columns of :func:`assign_shards`, which replace any of their own of the same name.
 
-    A column of the documents that is itself named ``shard`` gives way. The folder must not exist yet.
+    Rows that repeat both id and text come back as copies of one of them, each with its own slot.
     """
-    places = placed.select(F.struct("doc_id", "size", "text_crc32").alias("identity"), "shard").distinct()
-    rows = docs.drop("shard").select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
-    by_shard = rows.join(places, "identity").select("row.*", "shard").repartition("shard")
-    ordered = by_shard.sortWithinPartitions("shard", "doc_id")
-    ordered.write.partitionBy("shard").parquet(folder)
+    added = [name for name in placed.columns if name != "doc_id"]
+    rows = docs.drop(*added).select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
+    places = placed.withColumn("identity", F.struct("doc_id", "size", "text_crc32"))
+    return places.join(first_per_key(rows, ["identity"], ["identity"]), "identity").select("row.*", *added)
+
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write the rows of :func:`with_shards` to a new folder, as one Parquet file per ``shard=<n>``, in slot order."""
+    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _identity() -> list[Column]:
@@ -98,8 +102,8 @@ def _in_lots(rows: DataFrame, lot_bytes: float) -> DataFrame:
     groups = rows.groupBy(*same_text).agg(
         F.min(F.struct("doc_id", "point"))["point"].alias("point"), F.ceil(F.sum("size") / lot_bytes).alias("lots")
     )
-    salt = F.pmod(F.xxhash64("doc_id"), F.col("lots"))
-    return lookup_join(rows.drop("point"), groups, same_text).withColumn("lot", F.xxhash64(*same_text, salt)).drop("lots")
+    lot = F.xxhash64(*same_text, F.pmod(F.xxhash64("doc_id"), F.col("lots")))
+    return lookup_join(rows.drop("point"), groups, same_text).withColumn("lot", lot).drop("lots")
 
 
 def _cut_nodes(lots: DataFrame, corpus_widths: Sequence[float]) -> DataFrame:
