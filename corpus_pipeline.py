@@ -11,7 +11,7 @@ from vagalake.llm.corpus import read_table
 from vagalake.llm.decontamination import drop_leaks
 from vagalake.llm.domains import learn_domains
 from vagalake.llm.mixing import TARGETS, draw_mixture, fit_mixture, language_and_quality, profile_documents
-from vagalake.llm.sharding import SHARDS, assign_shards
+from vagalake.llm.sharding import SHARDS, assign_shards, with_shards
 from vagalake.llm.simhash import drop_near_duplicates
 from vagalake.llm.toxicity import drop_toxic, learn_toxicity, training_labels
 from vagalake.session import write_scratch
@@ -39,8 +39,8 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Each document's shard and slot."""
-    return assign_shards(docs, shards=SHARDS)
+    """The documents with their shards and slots, as ``write_shards`` takes them."""
+    return with_shards(docs, assign_shards(docs, shards=SHARDS))
 
 
 STAGES = [
