@@ -16,7 +16,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = "ka ro mi tu sen dal vor pli gu bes nor qua zi lum fet".split()
 VOCABULARY = ["".join(parts) for parts in product(SYLLABLES, repeat=3)]
 # Names that the operators use for columns of their own.
-CLASHING = "row member bucket score verdict match found rate copies shard slot size point words key rank run kept".split()
+CLASHING = "row member bucket score verdict match found rate copies shard slot size point words key rank kept".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -15,11 +15,32 @@ from vagalake.llm.credentials import HINTS, find_secrets, scan_secrets, secret_s
 from vagalake.llm.guessing import SEGMENT_BITS, brute_force_bits, cheapest_segmentation, guess_bits, pattern_matches
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PIECES = ["ToKen", "ſecret", "api_key", "pwd", " is ", "=", ": ", '"', " ", "😀", "abc", "AKIA", "Q7" * 8, "0f" * 11, "://", "@"]
+PIECES = [
+    "ToKen",
+    "ſecret",
+    "api_key",
+    "pwd",
+    " is ",
+    "=",
+    ": ",
+    '"',
+    " ",
+    "😀",
+    "abc",
+    "AKIA",
+    "Q7" * 8,
+    "0f" * 11,
+    "://",
+    "@",
+]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    shapes = [("assign", re.compile(ASSIGNMENT, re.I | re.A), 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    shapes = [
+        ("assign", re.compile(ASSIGNMENT, re.I | re.A), 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in shapes
@@ -45,7 +66,9 @@ def test_segmentations(value, patterns):
     assert [segment.pattern for segment in cheapest_segmentation(value)] == patterns
 
 
-@given(st.lists(st.sampled_from(["love", "r00t", "19", "87", "asd", "f", "aa", "X", "!", "ö"]), max_size=7).map("".join))
+@given(
+    st.lists(st.sampled_from(["love", "r00t", "19", "87", "asd", "f", "aa", "X", "!", "ö"]), max_size=7).map("".join)
+)
 def test_no_segmentation_is_cheaper(value):
     matches = list(pattern_matches(value))
 

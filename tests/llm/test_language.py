@@ -42,10 +42,16 @@ def test_out_of_place_distances_and_ties(spark):
 
     def closeness(text: str, language: str) -> float:
         ranks, own = plain_profile(known[language], 20), plain_profile(text, 20)
-        return 1 - sum(abs(ranks.index(gram) - at) if gram in ranks else 20 for at, gram in enumerate(own)) / len(own) / 20
-
-    expected = [(language, pytest.approx(closeness(text, language))) for text, language in zip(texts, ["en", "de", "de"])]
-    assert by_id(identify_languages(documents(spark, texts), profiles), "lang_pred", "score") == dict(enumerate(expected))
+        return 1 - sum(
+            abs(ranks.index(gram) - at) if gram in ranks else 20 for at, gram in enumerate(own)
+        ) / len(own) / 20
+
+    expected = [
+        (language, pytest.approx(closeness(text, language))) for text, language in zip(texts, ["en", "de", "de"])
+    ]
+    assert by_id(identify_languages(documents(spark, texts), profiles), "lang_pred", "score") == dict(
+        enumerate(expected)
+    )
 
 
 def test_held_out_documents_get_their_language(spark, medium_dir):

@@ -27,7 +27,9 @@ def test_every_wording_is_found_at_every_alignment_and_as_its_own_license_only(s
     texts = [f"{prose(1, before)}\n{wording.upper()}. {prose(2, before % 2 * 30)}" for _, wording, before in cases]
     found = by_id(scan_licenses(documents(spark, texts)), "notices")
     for number, (name, _, before) in enumerate(cases):
-        assert [(notice.license, notice.containment, notice.first_word) for notice in found[number]] == [(name, 1, before)]
+        assert [(notice.license, notice.containment, notice.first_word) for notice in found[number]] == [
+            (name, 1, before)
+        ]
 
 
 @pytest.mark.parametrize("banding", [Banding(), Banding(rows=2)])
@@ -67,7 +69,10 @@ def test_the_query_finds_the_license_lines_and_stays_in_the_jvm(spark, medium_di
 
 def test_odd_rows_and_an_empty_table(spark):
     templates = [("copied", prose(4, 10)), ("nameless", prose(6, 10)), ("short", "two words")]
-    found = [(row.doc_id, [notice.license for notice in row.notices]) for row in scan_licenses(odd_documents(spark), templates).collect()]
+    found = [
+        (row.doc_id, [notice.license for notice in row.notices])
+        for row in scan_licenses(odd_documents(spark), templates).collect()
+    ]
     assert len(found) == len(ODD_ROWS)
     assert {doc: names for doc, names in found if names} == {4: ["copied"], 5: ["copied"], None: ["nameless"]}
     assert scan_licenses(documents(spark, [])).isEmpty()

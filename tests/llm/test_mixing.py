@@ -10,7 +10,15 @@ import pytest
 from tests.frames import frame
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, table_rows
 from vagalake.llm.domains import learn_domains
-from vagalake.llm.mixing import TARGETS, MixTargets, draw_mixture, fit_mixture, mixture_rates, profile_documents, rate_documents
+from vagalake.llm.mixing import (
+    TARGETS,
+    MixTargets,
+    draw_mixture,
+    fit_mixture,
+    mixture_rates,
+    profile_documents,
+    rate_documents,
+)
 
 LABELS = "doc_id long, domain string"
 
@@ -35,7 +43,9 @@ def expected_tokens(profiles, mixture) -> dict[str, float]:
     rated = rate_documents(profiles, mixture).toPandas()
     assert rated.rate.between(0, mixture.max_rate).all()
     weights = rated.rate * rated.tokens / rated.tokens.sum()
-    return dict(zip(mixture.classifier.domains, weights @ np.stack(rated.posteriors))) | dict(weights.groupby(rated.source).sum())
+    return dict(zip(mixture.classifier.domains, weights @ np.stack(rated.posteriors))) | dict(
+        weights.groupby(rated.source).sum()
+    )
 
 
 def test_unlabelled_documents_get_soft_memberships(corpus):
@@ -53,7 +63,9 @@ def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(corpus)
 
     rated = rate_documents(profiles, mixture).collect()
     assert all(abs(row.copies - row.rate) < 1 for row in rated)
-    assert Counter(row.doc_id for row in draw_mixture(docs, mixture).collect()) == Counter({row.doc_id: row.copies for row in rated})
+    assert Counter(row.doc_id for row in draw_mixture(docs, mixture).collect()) == Counter(
+        {row.doc_id: row.copies for row in rated}
+    )
 
 
 def test_a_target_beyond_the_greatest_rate_takes_all_there_is(corpus):
@@ -67,7 +79,9 @@ def test_the_query_meets_its_targets_and_classifies_unlabelled_documents(spark,
     rated = mixture_rates(spark, medium_dir).toPandas().set_index("doc_id")
     weights = rated.rate * rated.tokens
     assert weights.sum() == pytest.approx(TARGETS.token_share * rated.tokens.sum(), rel=0.01)
-    assert {name: weights @ rated[f"p_{name}"] / weights.sum() for name in TARGETS.domains} == pytest.approx(TARGETS.domains, abs=0.005)
+    assert {name: weights @ rated[f"p_{name}"] / weights.sum() for name in TARGETS.domains} == pytest.approx(
+        TARGETS.domains, abs=0.005
+    )
 
     labelled = {row["doc_id"] for row in table_rows(medium_dir, "labels")}
     unseen = [row for row in table_rows(medium_dir, "documents") if row["doc_id"] not in labelled]
@@ -76,10 +90,14 @@ def test_the_query_meets_its_targets_and_classifies_unlabelled_documents(spark,
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    classifier = learn_domains(docs, frame(spark, [(1, "a"), (4, "a"), (4, "b"), (9, "a"), (None, "c"), (8, None)], LABELS))
+    classifier = learn_domains(
+        docs, frame(spark, [(1, "a"), (4, "a"), (4, "b"), (9, "a"), (None, "c"), (8, None)], LABELS)
+    )
     profiles = profile_documents(docs, classifier)
     assert classifier.domains == ["a", "b"]
-    assert sorted(row.tokens for row in profiles.collect()) == sorted(len((row[1] or "").encode().split()) for row in ODD_ROWS)
+    assert sorted(row.tokens for row in profiles.collect()) == sorted(
+        len((row[1] or "").encode().split()) for row in ODD_ROWS
+    )
     drawn = draw_mixture(docs, fit_mixture(profiles, classifier, MixTargets({}, source_exponent=1, token_share=1)))
     assert drawn.columns == docs.columns and drawn.count() == len(ODD_ROWS)
 
@@ -89,4 +107,6 @@ def test_without_labels_there_are_no_domains(spark, texts):
     docs = documents(spark, texts)
     classifier = learn_domains(docs, frame(spark, [], LABELS))
     profiles = profile_documents(docs, classifier)
-    assert [row.rate for row in rate_documents(profiles, fit_mixture(profiles, classifier, TARGETS)).collect()] == [0.5] * len(texts)
+    assert [
+        row.rate for row in rate_documents(profiles, fit_mixture(profiles, classifier, TARGETS)).collect()
+    ] == [0.5] * len(texts)

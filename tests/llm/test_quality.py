@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.frames import executed_plan
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose, table_rows
-from vagalake.llm.quality import RULES, Rule, drop_low_quality, first_rejection, measure_quality, order_rules, quality_verdicts
+from vagalake.llm.quality import (
+    RULES,
+    Rule,
+    drop_low_quality,
+    first_rejection,
+    measure_quality,
+    order_rules,
+    quality_verdicts,
+)
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -28,7 +36,9 @@ def plain_measures(text: str | None) -> tuple:
 
 def test_measures_of_random_texts_and_of_those_on_a_threshold(spark):
     chance = random.Random(2)
-    texts = ["".join(chance.choices(["a", "b#", "😀", " ", " ", "\n", "\r", "\u00a0"], k=size)) for size in range(0, 600, 3)]
+    texts = [
+        "".join(chance.choices(["a", "b#", "😀", " ", " ", "\n", "\r", "\u00a0"], k=size)) for size in range(0, 600, 3)
+    ]
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
     texts += [prose(3, 49), prose(3, 50), half_repeated, f"{half_repeated} {prose(1, 3)}"]
     found = by_id(measure_quality(documents(spark, texts), RULES), *MEASURES)

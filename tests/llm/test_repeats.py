@@ -54,7 +54,10 @@ def test_texts_of_few_letters_that_overlap_themselves(spark, window):
 
 def test_a_passage_that_most_documents_share_is_split_down_to_single_windows(spark):
     passage = prose(0, 25)
-    texts = [f"{prose(seed, 20)[: 110 + seed]}{passage[seed % 7 : 95 + 2 * seed]}{prose(-seed - 99, 20)}" for seed in range(1, 50)]
+    texts = [
+        f"{prose(seed, 20)[: 110 + seed]}{passage[seed % 7 : 95 + 2 * seed]}{prose(-seed - 99, 20)}"
+        for seed in range(1, 50)
+    ]
     found = by_id(remove_repeats(documents(spark, texts), collection_strings=3), "kept", "removed")
     assert found == dict(enumerate(plain_removal(texts, 100)))
 

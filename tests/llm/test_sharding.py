@@ -21,7 +21,9 @@ def test_a_grid_is_cut_along_its_widest_side_at_the_median_by_bytes(spark):
     # The two leftmost columns are three times as heavy as the other six, and so hold half the bytes.
     cells = list(product(range(8), range(8)))
     rows = [(n, f"{n:09}" if x >= 2 else f"{n:029}", x, 1000.0 * y) for n, (x, y) in enumerate(cells)]
-    placed = assign_shards(frame(spark, rows, "doc_id long, text string, x int, y double"), ["x", "y"], target_bytes=240)
+    placed = assign_shards(
+        frame(spark, rows, "doc_id long, text string, x int, y double"), ["x", "y"], target_bytes=240
+    )
     assert by_id(placed, "shard") == {n: 2 * (x >= 2) + (y >= 4) for n, (x, y) in enumerate(cells)}
 
 

@@ -16,7 +16,13 @@ from xxhash import xxh64_intdigest
 
 from tests.frames import frame
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, table_rows
-from vagalake.llm.pigeonhole import Partition, allocate_thresholds, group_correlated_bits, hamming_links, plan_partitions
+from vagalake.llm.pigeonhole import (
+    Partition,
+    allocate_thresholds,
+    group_correlated_bits,
+    hamming_links,
+    plan_partitions,
+)
 from vagalake.llm.simhash import drop_near_duplicates, fingerprint_texts, near_duplicate_groups, simhash_components
 
 
@@ -81,7 +87,9 @@ def test_every_allocation_links_what_all_pairs_would_even_in_crowded_buckets(spa
 
 def test_the_query_matches_brute_force(spark, medium_dir):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in table_rows(medium_dir, "documents")}
-    smallest = components(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    smallest = components(
+        prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    )
     found = by_id(simhash_components(spark, medium_dir), "fingerprint", "component_id")
     assert found == {doc: (f"{value:016x}", smallest[doc]) for doc, value in prints.items()}
 

@@ -15,7 +15,15 @@ from hypothesis import strategies as st
 from tests.frames import frame
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose, table_rows
 from vagalake.llm import abuse_grammar as grammar
-from vagalake.llm.toxicity import THRESHOLD, Lexicon, drop_toxic, learn_toxicity, match_clauses, score_toxicity, toxicity_scores
+from vagalake.llm.toxicity import (
+    THRESHOLD,
+    Lexicon,
+    drop_toxic,
+    learn_toxicity,
+    match_clauses,
+    score_toxicity,
+    toxicity_scores,
+)
 from vagalake.llm.words import hash_words
 
 LABELS = "doc_id long, toxic int"

@@ -76,8 +76,9 @@ def target(state: tuple[int, int], symbol: int) -> Arc:
     person, open_threat = state
     if (symbol == Symbol.THREAT and person) or (symbol == Symbol.PERSON and open_threat):
         return (PERSON_REACH, 0), Symbol.ABUSE, THREATENED * AIMED
-    after = _reach(person, symbol, Symbol.PERSON, PERSON_REACH), _reach(open_threat, symbol, Symbol.THREAT, VICTIM_REACH)
-    return after, symbol, AIMED if symbol == Symbol.ABUSE and person else 1.0
+    weight = AIMED if symbol == Symbol.ABUSE and person else 1.0
+    person = _reach(person, symbol, Symbol.PERSON, PERSON_REACH)
+    return (person, _reach(open_threat, symbol, Symbol.THREAT, VICTIM_REACH)), symbol, weight
 
 
 def negation(negated: int, symbol: int) -> Arc:

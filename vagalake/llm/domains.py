@@ -39,11 +39,13 @@ def learn_domains(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
 
     Executors turn the texts into features, and only those are collected. Without any label there are no domains.
     """
+
+    def as_lists(texts: pa.Array) -> pa.Array:
+        return to_lists(byte_pair_features(texts))
+
     sample = labelled_sample(docs, labels, "domain", max_labelled)
-    features = per_text(
-        docs.sparkSession, lambda texts: to_lists(byte_pair_features(texts)), "array<float>", F.col("text").cast("binary")
-    )
-    table = sample.select("doc_id", F.col("domain").cast("string"), features.alias("features")).toArrow().sort_by("doc_id")
+    features = per_text(docs.sparkSession, as_lists, "array<float>", F.col("text").cast("binary")).alias("features")
+    table = sample.select("doc_id", F.col("domain").cast("string"), features).toArrow().sort_by("doc_id")
     if not len(table):
         return DomainClassifier([], np.zeros((FEATURES, 0)), np.zeros(0))
     domains, classes = np.unique(table["domain"].to_numpy(), return_inverse=True)

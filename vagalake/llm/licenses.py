@@ -106,7 +106,7 @@ def scan_licenses(
     matches = matches.select("row", F.explode(_verified(least_containment)).alias("notice"))
     best = matches.groupBy("row", "notice.license").agg(F.max("notice").alias("notice"))
     found = best.groupBy("row").agg(with_value(F.collect_list("notice"), _unbeaten).alias("notices"))
-    return texts.drop("words").join(found, "row", "left").select("doc_id", F.coalesce("notices", F.array()).alias("notices"))
+    return texts.join(found, "row", "left").select("doc_id", F.coalesce("notices", F.array()).alias("notices"))
 
 
 def _words(text: Column) -> Column:
