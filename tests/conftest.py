@@ -35,7 +35,9 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", TEST_SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+    session = build_session(
+        "local[*]", TEST_SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

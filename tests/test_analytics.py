@@ -85,7 +85,14 @@ def test_tiers_are_compared_between_month_ends(run):
     assert run(
         subscribers.tier_transitions,
         plan_history=[
-            {"plan_key": n, "plan_id": n, "user_plan": name, "user_plan_price": 9.0, "valid_from": ever, "valid_to": never}
+            {
+                "plan_key": n,
+                "plan_id": n,
+                "user_plan": name,
+                "user_plan_price": 9.0,
+                "valid_from": ever,
+                "valid_to": never,
+            }
             for n, name in plans
         ],
         subscription_history=[dict(zip(["usr_id", "plan_id", "valid_from", "valid_to"], period)) for period in periods],
@@ -104,7 +111,11 @@ def test_a_spell_is_broken_by_a_snapshot_without_the_ad_but_not_by_a_missing_sna
 
 def test_an_incident_needs_five_errors_and_more_than_thrice_the_usual_rate(run):
     errors = {1: 2, 2: 6, 3: 13}
-    logs = [request("similar-jobs", at(day), "503" if n < count else "200") for day, count in errors.items() for n in range(20)]
+    logs = [
+        request("similar-jobs", at(day), "503" if n < count else "200")
+        for day, count in errors.items()
+        for n in range(20)
+    ]
     assert [row[2:] for row in run(monitoring.service_incidents, request_logs=logs)] == [
         (20, 2, 0.1, None, False),
         (20, 6, 0.3, 0.1, False),
@@ -116,7 +127,9 @@ def test_only_who_searches_on_many_days_and_around_the_clock_is_automated(run):
     crawler = [job_search(1, at(day, hour=day)) for day in range(1, 17)]
     regular = [job_search(2, at(day)) for day in range(1, 25)]
     sleepless = [job_search(3, at(1, hour)) for hour in range(24)]
-    assert run(monitoring.automated_searchers, request_logs=crawler + regular + sleepless) == [(MARCH, 1, 16, 16, 16, 0.25)]
+    assert run(monitoring.automated_searchers, request_logs=crawler + regular + sleepless) == [
+        (MARCH, 1, 16, 16, 16, 0.25)
+    ]
 
 
 def test_arrival_delays_add_up_per_source(run):
@@ -130,14 +143,20 @@ def test_arrival_delays_add_up_per_source(run):
 
 
 def test_the_places_that_a_standout_level_gains(run):
-    positions = [{"non-paying_position": free, "position": {"200": paid}} for free, paid in [(90, 2), (6, 4), (None, 1)]]
-    ranked = request("cv-position", at(4), uri="/cv_rank_position/", request_body={}, response_body_custom={"positions": positions})
+    positions = [
+        {"non-paying_position": free, "position": {"200": paid}} for free, paid in [(90, 2), (6, 4), (None, 1)]
+    ]
+    ranked = request(
+        "cv-position", at(4), uri="/cv_rank_position/", request_body={}, response_body_custom={"positions": positions}
+    )
     assert run(searches.standout_gain, request_logs=[ranked]) == [(MARCH, "200", 2, 3.0, 45.0, 1)]
 
 
 def test_a_search_counts_once_under_each_filter_value(run):
     logs = [job_search(1, at(4), filters={"city": [5, 5, 6], "unset": None}), job_search(1, at(5), filters={"city": 5})]
-    assert run(demand.filter_value_demand, request_logs=logs) == [("jobs", "city", "5", 2, 1, 0), ("jobs", "city", "6", 1, 1, 0)]
+    assert run(demand.filter_value_demand, request_logs=logs) == [
+        ("jobs", "city", "5", 2, 1, 0), ("jobs", "city", "6", 1, 1, 0)
+    ]
 
 
 def test_a_period_is_compared_with_the_latest_end_before_it(run):
@@ -160,4 +179,6 @@ def test_a_body_with_something_after_its_object_has_no_fields(run):
     whole = [job_search(1, at(4)), request("recs-hirer", at(4), request_body={"context": {"origin": "rp-light"}})]
     logs = [row | {"request_body": row["request_body"] + tail} for row in whole for tail in ("", ',"x":1')]
     assert len(run(loads.extract_job_searches, request_logs=logs)) == 1
-    assert [row[2:] for row in run(health.service_status_hits, request_logs=logs[2:])] == [("rp-light", "200", 1), (None, "200", 1)]
+    assert [row[2:] for row in run(health.service_status_hits, request_logs=logs[2:])] == [
+        ("rp-light", "200", 1), (None, "200", 1)
+    ]

@@ -86,7 +86,9 @@ def deliver(spark, tmp_path):
     """Land a delivery of made-up records for one day, and tell how many records of each delivery the log then has."""
 
     def land(name: str, records: int) -> dict[str, int]:
-        record = {"log_ts": "2024-03-04T10:00:00Z", "status": "200", "uri": name, "year": "2024", "month": "03", "day": "04"}
+        record = {
+            "log_ts": "2024-03-04T10:00:00Z", "status": "200", "uri": name, "year": "2024", "month": "03", "day": "04"
+        }
         (tmp_path / "log.jsonl").write_text("\n".join([json.dumps(record)] * records))
         assert land_log_files(spark, str(tmp_path / "log.jsonl"), str(tmp_path), name).first().row_count == records
         return dict(Sources(spark, str(tmp_path)).logs().groupBy("uri").count().collect())

@@ -58,7 +58,9 @@ def test_compaction_leaves_exactly_the_files_needed_and_the_same_rows(lake, scat
 
 
 @pytest.mark.parametrize("days_lost", [(), ("day=01",)])
-def test_a_compaction_that_was_stopped_while_replacing_a_day_is_completed(lake, scattered, tmp_path, monkeypatch, days_lost):
+def test_a_compaction_that_was_stopped_while_replacing_a_day_is_completed(
+    lake, scattered, tmp_path, monkeypatch, days_lost
+):
     def stop(*_):
         for day in days_lost:
             shutil.rmtree(tmp_path / "raw/notes/year=2024/month=01" / day)
@@ -102,7 +104,11 @@ def test_erasure_deletes_rows_blanks_list_entries_and_spares_other_days(spark, l
 
 def test_a_new_filter_key_gets_a_column_without_touching_stored_days(spark, awkward_dir, lake, tmp_path):
     filters = ['{"zone":"a","radius":1.50}', '{"zone":"b","Zone":"B","keywords":[1],"a b.c":{"d":null}}']
-    store(lake, datasets.RAW_CV_SEARCHES, [{"filters": text, "keywords": "x", "day": day} for day, text in enumerate(filters, 1)])
+    store(
+        lake,
+        datasets.RAW_CV_SEARCHES,
+        [{"filters": text, "keywords": "x", "day": day} for day, text in enumerate(filters, 1)],
+    )
     data = Workspace.open(spark, awkward_dir, str(tmp_path), LoadSettings(every_filter_key=True))
     data.load(datasets.ENRICHED_CV_SEARCHES, Days.of([FIRST]))
     first_run = files_under(tmp_path)

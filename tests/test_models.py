@@ -180,7 +180,9 @@ def test_the_forecast_learns_from_days_years_before_its_month(spark):
     days = Month(2024, 2).window(37)
     daily = frame(spark, [("a", day, applies(day)) for day in days], "channel string, apply_date date, applies bigint")
     no_holidays = frame(spark, [], "cal_date date, is_holiday boolean")
-    expected = dict(forecast.forecast_month(daily, no_holidays, Month(2024, 3), ["a"])["apply_date", "forecast"].collect())
+    expected = dict(
+        forecast.forecast_month(daily, no_holidays, Month(2024, 3), ["a"])["apply_date", "forecast"].collect()
+    )
     assert expected[date(2024, 3, 3)] < 0.8 * expected[date(2024, 3, 4)]
 
 

@@ -235,7 +235,9 @@ def test_similar_sets_misses_no_pair(spark, chance, monkeypatch, threshold, sets
 
 def test_hundreds_of_very_active_elements_propose_few_pairs(spark, chance):
     sets = [set(chance.sample(range(300), 20)) for _ in range(600)]
-    members = frame(spark, [(number, element) for number, own in enumerate(sets) for element in own], "id int, element int")
+    members = frame(
+        spark, [(number, element) for number, own in enumerate(sets) for element in own], "id int, element int"
+    )
     overlaps = [len(a & b) for a, b in combinations(sets, 2)]
     proposed = candidate_pairs(by_rarity(members, 5), 0.2).count()
     assert sum(shared >= 7 for shared in overlaps) <= proposed < 0.02 * sum(shared > 0 for shared in overlaps)

@@ -56,7 +56,9 @@ def requested(spark, awkward_dir, tmp_path):
     lake.write(datasets.RAW_POSTINGS, frame(spark, rows, datasets.RAW_POSTINGS.schema))
 
     def run(command: str, **request) -> list[tuple]:
-        (tmp_path / "requests.json").write_text(json.dumps([{"name": "ads", "dataset": "job-postings", "month": "2024-02"} | request]))
+        (tmp_path / "requests.json").write_text(
+            json.dumps([{"name": "ads", "dataset": "job-postings", "month": "2024-02"} | request])
+        )
         options = f"--lake {tmp_path}/lake --requests {tmp_path}/requests.json --output {tmp_path}/tables"
         main([command, "--sources", awkward_dir, *options.split()])
         return rows_of(spark.read.parquet(f"{tmp_path}/tables/ads"))
@@ -64,7 +66,9 @@ def requested(spark, awkward_dir, tmp_path):
     return run
 
 
-def test_a_requested_summary_filters_and_then_counts_every_match_of_a_lookup_with_another_key(spark, requested, tmp_path):
+def test_a_requested_summary_filters_and_then_counts_every_match_of_a_lookup_with_another_key(
+    spark, requested, tmp_path
+):
     sectors = [(10, "retail"), (10, "retail"), (10, "health"), (11, "retail"), (None, "never matched")]
     frame(spark, sectors, "company bigint, sector string").write.parquet(f"{tmp_path}/sectors.parquet")
     lookup = {"lookup": f"{tmp_path}/sectors.parquet", "lookup_key": "company", "lookup_on": "emp_id"}

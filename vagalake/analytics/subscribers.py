@@ -77,8 +77,9 @@ def subscription_history_audit(spark: SparkSession, source_dir: str) -> DataFram
     ``empty`` one lasts no time and is compared with no other.
     """
     start, end, reach = F.col("valid_from"), F.col("valid_to"), F.col("reach")
-    periods = Sources(spark, source_dir).table("subscription_history").withColumn("no_plan", F.isnull("plan_id"))
+    history = Sources(spark, source_dir).table("subscription_history").withColumn("no_plan", F.isnull("plan_id"))
     order = ["valid_from", "valid_to", "no_plan", "plan_id"]
+    periods = history.groupBy("usr_id", *order).count()
     findings = [
         (end.isNull(), "endless"),
         (end < start, "reversed"),
@@ -87,7 +88,7 @@ def subscription_history_audit(spark: SparkSession, source_dir: str) -> DataFram
         (start > reach, "gap"),
     ]
     return (
-        with_greatest_before(periods.groupBy("usr_id", *order).count(), ["usr_id"], order, F.when(start < end, end), "reach")
+        with_greatest_before(periods, ["usr_id"], order, F.when(start < end, end), "reach")
         .groupBy(month_start(start).alias("month_start"), first_match(findings, "ok").alias("finding"))
         .agg(
             F.count("*").alias("periods"),

@@ -89,7 +89,8 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of a range of days, in the named datasets or, as request_logs, in the landed log."""
     data, days = _workspace(spark, args), Days.between(args.first, args.last)
-    stored = [(data.lake, dataset) for dataset in datasets_named(name for name in args.datasets if name != "request_logs")]
+    in_lake = datasets_named(name for name in args.datasets if name != "request_logs")
+    stored = [(data.lake, dataset) for dataset in in_lake]
     if "request_logs" in args.datasets:
         stored.append((Lake(spark, args.sources), LANDED_LOG))
     print(*(compact_days(lake, dataset, days, args.rows_per_file) for lake, dataset in stored), sep="\n")
@@ -215,7 +216,8 @@ def _range_options(parser: argparse.ArgumentParser) -> None:
 
 def _write_requested(spark: SparkSession, args: argparse.Namespace, kind: type[SummaryRequest | ChartRequest]) -> None:
     wanted = kind.all_from_json(args.requests.read_text(encoding="utf-8"))
-    print(*(f"{args.output}/{name}" for name in write_requested(_workspace(spark, args), wanted, args.output)), sep="\n")
+    for name in write_requested(_workspace(spark, args), wanted, args.output):
+        print(f"{args.output}/{name}")
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:

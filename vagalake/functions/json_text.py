@@ -102,7 +102,8 @@ def nested_object(text: Column, document: Column, path: Sequence[str]) -> Column
     any is read once more with those hidden in strings.
     """
     schema = reduce(lambda inner, key: f"struct<`{key}`: {inner}>", reversed(path), "string")
-    respelt, hidden = (reduce(Column.getField, path, read) for read in (document, F.from_json(_hide_fractions(text), schema)))
+    respelt = reduce(Column.getField, path, document)
+    hidden = reduce(Column.getField, path, F.from_json(_hide_fractions(text), schema))
     exact = F.when(respelt.rlike(MAY_HOLD_FRACTION), _show_fractions(hidden)).otherwise(respelt)
     return F.transform(F.array(exact), compact_object)[0]
 

@@ -29,8 +29,8 @@ def forecast_month(daily: DataFrame, dim_date: DataFrame, month: Month, channels
     Days without an application in any channel are outages, and teach nothing.
     """
     day = F.col("apply_date")
-    first_day = daily.agg(F.least(F.min(day), F.lit(month.first)).alias("apply_date"))
-    calendar = with_day_type(first_day.select(F.explode(F.sequence(day, F.lit(month.last))).alias("apply_date")), day, dim_date)
+    all_days = daily.agg(F.sequence(F.least(F.min(day), F.lit(month.first)), F.lit(month.last)).alias("days"))
+    calendar = with_day_type(all_days.select(F.explode("days").alias("apply_date")), day, dim_date)
     learnable = (day < F.lit(month.first)) & (F.sum("applies").over(Window.partitionBy(day)) > 0)
     series = (
         calendar.withColumn("channel", F.explode(F.lit(list(channels))))

@@ -55,9 +55,8 @@ def candidate_pairs(placed: DataFrame, threshold: float) -> DataFrame:
         *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "left", "signature")),
     )
     needed = _least_overlap(size + other_size, threshold)
-    differing = sum(
-        F.bit_count(F.col("signature")[word].bitwiseXOR(F.col("other_signature")[word])) for word in range(SIGNATURE_WORDS)
-    )
+    own, other = F.col("signature"), F.col("other_signature")
+    differing = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(SIGNATURE_WORDS))
     return (
         smaller.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .join(larger, ["element", "block"])
@@ -73,9 +72,7 @@ def _least_overlap(both_sizes: Column, threshold: float) -> Column:
 
 
 def by_rarity(members: DataFrame, min_size: int) -> DataFrame:
-    """Each shared ``element``'s ``frequency``, its ``place`` in its set, rarest first, and the set's ``size`` and
-    ``signature``.
-    """
+    """Each element's ``frequency`` and ``place`` in its set, rarest first, and the set's ``size`` and ``signature``."""
     members = members.dropna().distinct()
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
     weighed = lookup_join(members, frequencies, ["element"], "inner")

@@ -40,21 +40,23 @@ def spectral_groups(members: DataFrame, groups: int, seed: int) -> DataFrame:
     if typical is None:
         return items.select("item", F.lit(0).alias("group"), F.lit(0.0).alias("loyalty"), F.lit(0.0).alias("certainty"))
     items = write_scratch(items.withColumn("degree", F.col("company") + SMOOTHING * typical), "items")
-    return _with_loyalty(members, write_scratch(_clustered(_embedded(members, items, groups, seed), groups, seed), "groups"))
+    points = _embedded(members, items, groups, seed)
+    return _with_loyalty(members, write_scratch(_clustered(points, groups, seed), "groups"))
 
 
 def _embedded(members: DataFrame, items: DataFrame, axes: int, seed: int) -> DataFrame:
     """Each item's ``point`` on the leading eigenvectors of the affinities over its degree, by subspace iteration."""
     # A basket of its own takes back an item's affinity to itself, and adds the shift.
     own_weight = SHIFT * F.col("degree") - (F.col("baskets") - F.col("company"))
-    shared = lookup_join(members, items, ["item"], "inner").select("item", F.xxhash64("basket"), 1 / F.col("size") / F.col("degree"))
+    described = lookup_join(members, items, ["item"], "inner")
+    shared = described.select("item", F.xxhash64("basket"), 1 / F.col("size") / F.col("degree"))
     alone = items.select("item", F.xxhash64(F.lit("alone"), "item"), own_weight / F.col("degree"))
     links = write_scratch(shared.union(alone).toDF("item", "basket", "gain"), "links")
 
     names = [f"x{number}" for number in range(axes + SPARE_VECTORS)]
 
     def multiplied(vectors: DataFrame) -> DataFrame:
-        sums = lookup_join(links, vectors, ["item"], "inner").groupBy("basket").agg(*(F.sum(name).alias(name) for name in names))
+        sums = lookup_join(links, vectors, ["item"], "inner").groupBy("basket").sum(*names).toDF("basket", *names)
         gains = (F.sum(F.col(name) * F.col("gain")).alias(name) for name in names)
         return lookup_join(links, sums, ["basket"], "inner").groupBy("item").agg(*gains)
 
@@ -72,7 +74,8 @@ def _embedded(members: DataFrame, items: DataFrame, axes: int, seed: int) -> Dat
 def _leading_axes(both: DataFrame, width: int, axes: int) -> tuple[np.ndarray, np.ndarray]:
     """The Rayleigh-Ritz step from the vectors ``before`` and ``after`` a multiplication, and the mean of the latter."""
     entries = both.select("*", F.posexplode(F.array_append("before", 1.0)).alias("row", "value"))
-    products = (F.sum(F.col("degree") * F.col("value") * F.col(side)[at]) for side in ("before", "after") for at in range(width))
+    weighted = F.col("degree") * F.col("value")
+    products = (F.sum(weighted * F.col(side)[at]) for side in ("before", "after") for at in range(width))
     sums = np.array(sorted(entries.groupBy("row").agg(F.sum("degree"), *products).collect()))
     gram, mapped = np.split(sums[:width, 2:], 2, axis=1)
     lengths, basis = np.linalg.eigh(gram)
@@ -88,7 +91,8 @@ def _dot(vector: Column, other: np.ndarray) -> Column:
 
 def _clustered(points: DataFrame, groups: int, seed: int) -> DataFrame:
     """Group the points by direction. K-means finds too many clusters, so that no start can make it miss one."""
-    directions = Normalizer(inputCol="point", outputCol="features").transform(points).withColumn("weight", F.sqrt("company"))
+    weighted = points.withColumn("weight", F.sqrt("company"))
+    directions = Normalizer(inputCol="point", outputCol="features").transform(weighted)
     model = KMeans(k=CLUSTERS_PER_GROUP * groups, seed=seed, weightCol="weight").fit(directions)
     assigned = model.transform(directions)
     weights = dict(assigned.groupBy("prediction").sum("weight").collect())

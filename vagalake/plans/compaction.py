@@ -45,8 +45,8 @@ def compaction_report(lake: Lake, dataset: Dataset, days: Days, rows_per_file: i
     )
     stored = lake.read_all_columns(dataset)
     copies = stored.groupBy(*stored.columns).agg(F.count("*").alias("_copies"))
-    per_day = copies.groupBy(partition_day().alias("partition_date"))
-    return files.join(per_day.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")), "partition_date")
+    counts = F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
+    return files.join(copies.groupBy(partition_day().alias("partition_date")).agg(*counts), "partition_date")
 
 
 def _in_full_files(rows_per_file: int, stored: DataFrame) -> DataFrame:

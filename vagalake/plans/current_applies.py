@@ -47,7 +47,7 @@ def current_applies_table(spark: SparkSession, table_dir: str, ids_per_block: in
 
 
 def block_width(applies_src: DataFrame) -> int:
-    """The ids per block that give blocks of about a file each, and some even of a small table. Stray ids don't count."""
+    """The ids per block for blocks of about a file each, and at least ``LEAST_BLOCKS``. Stray ids don't count."""
     rows, bounds = applies_src.agg(F.count("*"), F.percentile_approx("apply_id", [0.01, 0.99])).first()
     return (bounds[1] - bounds[0]) // max(LEAST_BLOCKS, rows // ROWS_PER_BLOCK) + 1 if bounds else ROWS_PER_BLOCK
 

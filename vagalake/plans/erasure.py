@@ -53,7 +53,8 @@ def erase_from_lake(lake: Lake, candidates: DataFrame, datasets: Iterable[Datase
     Only days that hold a listed candidate are rewritten. Running it again completes a stopped erasure and otherwise
     changes nothing. The sources are not touched, so erase there too before a day is loaded again.
     """
-    listed = write_scratch(candidates.select(F.col("usr_id").cast("bigint").alias("_erased")).dropna().distinct(), "erased")
+    ids = candidates.select(F.col("usr_id").cast("bigint").alias("_erased"))
+    listed = write_scratch(ids.dropna().distinct(), "erased")
     stored = [dataset for dataset in datasets if lake.folder(dataset).exists()]
     reports = concurrently(lake.spark, partial(_erase_from_dataset, lake, listed), stored)
     return small_table(lake.spark, (row for report in reports for row in report), REPORT_SCHEMA)
@@ -61,39 +62,41 @@ def erase_from_lake(lake: Lake, candidates: DataFrame, datasets: Iterable[Datase
 
 def _erase_from_dataset(lake: Lake, listed: DataFrame, dataset: Dataset) -> list[tuple]:
     finish_rewrite(lake, dataset)
-    before, mentions = lake.row_counts(dataset), {}
     in_lists = "usr_ids" in dataset.columns
-    if in_lists or _candidate(dataset) is not None:
-        rows = _list_entries(lake.read(dataset)) if in_lists else lake.read(dataset).withColumn("_erased", _candidate(dataset))
-        mentions = dict(rows.join(listed, "_erased", "left_semi").groupBy(partition_day()).count().collect())
 
-        def erased(stored: DataFrame) -> DataFrame:
-            kept = _blanked(stored, listed) if in_lists else stored.join(listed, _candidate(dataset) == F.col("_erased"), "left_anti")
-            return kept.hint("rebalance", *DAY_COLUMNS)
+    def erased(rows: DataFrame) -> DataFrame:
+        kept = _blanked(rows, listed) if in_lists else rows.join(listed, _candidate(rows) == listed[0], "left_anti")
+        return kept.hint("rebalance", *DAY_COLUMNS)
 
-        rewrite_days(lake, dataset, Days.of(mentions), erased)
-    after = lake.row_counts(dataset)
+    before = lake.row_counts(dataset)
+    mentions = dict(_mentions(lake.read(dataset), listed).groupBy(partition_day()).count().collect())
+    rewrite_days(lake, dataset, Days.of(mentions), erased)
+    after, blanked = lake.row_counts(dataset), mentions if in_lists else {}
     return [
-        (dataset.layer, dataset.name, day, count, after.get(day, 0), mentions.get(day, 0) if in_lists else 0, day in mentions)
+        (dataset.layer, dataset.name, day, count, after.get(day, 0), blanked.get(day, 0), day in mentions)
         for day, count in before.items()
     ]
 
 
-def _candidate(dataset: Dataset) -> Column | None:
-    """The candidate whom a row is about. The résumé ranks keep the id as text."""
-    if "usr_id" in dataset.columns:
+def _candidate(rows: DataFrame) -> Column:
+    """The candidate whom a row is about, if any. The résumé ranks keep the id as text."""
+    if "usr_id" in rows.columns:
         return F.col("usr_id")
-    return id_from_digits(F.col("user_id")) if "user_id" in dataset.columns else None
+    return id_from_digits(F.col("user_id")) if "user_id" in rows.columns else F.lit(None).cast("bigint")
 
 
-def _list_entries(searches: DataFrame) -> DataFrame:
-    return searches.withColumn("_entry", F.explode("usr_ids")).withColumn("_erased", id_from_digits(F.col("_entry")))
+def _mentions(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows about a listed candidate, or each row once for every such ``_entry`` among its search results."""
+    if "usr_ids" not in rows.columns:
+        return rows.join(listed, _candidate(rows) == listed[0], "left_semi")
+    entries = rows.withColumn("_entry", F.explode("usr_ids"))
+    return entries.join(listed, id_from_digits(F.col("_entry")) == listed[0], "left_semi")
 
 
 def _blanked(searches: DataFrame, listed: DataFrame) -> DataFrame:
     """Each different list of results is looked up once, and gets back its listed entries."""
     keyed = searches.withColumn("_results", F.xxhash64("usr_ids"))
-    hits = _list_entries(keyed).join(listed, "_erased", "left_semi").groupBy("_results")
+    hits = _mentions(keyed, listed).groupBy("_results")
     joined = lookup_join(keyed, hits.agg(F.collect_set("_entry").alias("_hits")), ["_results"])
 
     def unless_listed(entry: Column, place: Column) -> Column:

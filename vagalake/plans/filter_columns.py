@@ -39,9 +39,10 @@ def evolve_filter_columns(spark: SparkSession, source_dir: str, second_run_from:
 
 def _added_values(searches: DataFrame, searcher: str, added_in: dict[str, int]) -> DataFrame:
     entries = [F.struct(F.lit(filter_key_of(name)), name, F.lit(run)).cast(ENTRY) for name, run in added_in.items()]
+    listed = F.array(*entries).cast(f"array<{ENTRY}>")
     return searches.select(
         partition_day().alias("partition_date"),
         "search_datetime",
         F.col(searcher).alias("searcher_id"),
-        F.inline_outer(F.filter(F.array(*entries).cast(f"array<{ENTRY}>"), lambda entry: entry.filter_value.isNotNull())),
+        F.inline_outer(F.filter(listed, lambda entry: entry.filter_value.isNotNull())),
     )

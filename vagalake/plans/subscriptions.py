@@ -76,8 +76,8 @@ def plans_at_end_of_day(
     The history meets only the users who are asked for, each with one row per day at most, and the winner among
     overlapping subscriptions is picked before the next shuffle.
     """
-    wanted = user_days.select("usr_id", "plan_date").distinct()
-    covering = lookup_join(as_day_periods(subscriptions, days), wanted, ["usr_id"], "inner", holds_on(F.col("plan_date")))
+    wanted, periods = user_days.select("usr_id", "plan_date").distinct(), as_day_periods(subscriptions, days)
+    covering = lookup_join(periods, wanted, ["usr_id"], "inner", holds_on(F.col("plan_date")))
     held = covering.groupBy(*wanted.columns).agg(F.max(F.struct(*PLAN_PRECEDENCE))["plan_id"].alias("plan_id"))
     return with_plan_version(held, plan_history, "plan_date")
 

@@ -76,8 +76,8 @@ class SummaryRequest(Request):
     def table(self, data: Workspace) -> DataFrame:
         """The groups, the dataset's measure and, but for service health, ``ids`` and the measure per id."""
         lookup = Lookup(self._lookup_table(data), self.lookup_key, self.lookup_on) if self.lookup else None
-        dataset = dataset_named(self.dataset)
-        return summarise(data, dataset, self.days, self.groups, self.id_column, self.only, lookup, self.blocked_employers)
+        dataset, blocked = dataset_named(self.dataset), self.blocked_employers
+        return summarise(data, dataset, self.days, self.groups, self.id_column, self.only, lookup, blocked)
 
     def _lookup_table(self, data: Workspace) -> DataFrame:
         if not self.lookup_key:
@@ -104,8 +104,8 @@ class ChartRequest(Request):
         counts = rows.groupBy(F.col(self.category).alias("segment"), *DAY_COLUMNS).agg(stats.alias("stats"))
         if self.daily:
             counts = fill_missing_days(counts, ["segment"], self.days)
-        day = partition_day()
-        bars = {"chart_date": day if self.daily else month_start(day), "period": period_of(day, self.month, self.months_back)}
+        day = partition_day() if self.daily else month_start(partition_day())
+        bars = {"chart_date": day, "period": period_of(day, self.month, self.months_back)}
         return stacked_bars(counts.withColumns(bars), "segment", list(bars), self.decimals, self.min_share)
 
 

@@ -94,7 +94,8 @@ def daily_volume_table(
 ) -> DataFrame:
     """Daily requests per product channel, stacked by status class. Only labelled segments carry the total."""
     summary = SERVICE_HEALTH.summary(Workspace.open(spark, source_dir, lake_dir), month)
-    return stacked_bars(chart_rows(SERVICE_HEALTH, summary, month), "status_label", DAY_BARS, decimals, min_share, ["total"])
+    rows = chart_rows(SERVICE_HEALTH, summary, month)
+    return stacked_bars(rows, "status_label", DAY_BARS, decimals, min_share, also_hidden=["total"])
 
 
 def daily_share_table(

@@ -60,9 +60,10 @@ def counted_rows(rows: DataFrame, dataset: Dataset, blocked_employers: Sequence[
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table whose columns a summary may use. Its ``key`` matches the dataset's column ``on``, by default its namesake.
+    """A table whose columns a summary may use.
 
-    A row counts once for every match, and once with nulls if it has none. Null keys never match.
+    Its ``key`` matches the dataset's column ``on``, by default its namesake. A row counts once for every match, and
+    once with nulls if it has none. Null keys never match.
     """
 
     table: DataFrame

@@ -110,8 +110,8 @@ class Lake:
 
         The declared columns are written, and those of any further filter keys.
         """
-        added = [name for name in rows.columns if filter_key_of(name) is not None]
-        write_partitions(rows.select(*dataset.columns, *added), self.folder(dataset).path, DAY_COLUMNS, replace, clustered)
+        columns = dataset.columns + [name for name in rows.columns if filter_key_of(name) is not None]
+        write_partitions(rows.select(*columns), self.folder(dataset).path, DAY_COLUMNS, replace, clustered)
 
     def load(
         self,
@@ -131,7 +131,8 @@ class Lake:
         if wanted := days - skipped:
             files_before = self.day_files(dataset, wanted)
             self.write(dataset, build(wanted).where(wanted.covers(partition_day())), clustered=clustered)
-            written = Days.of(day for day, files in self.day_files(dataset, wanted).items() if files != files_before.get(day))
+            files = self.day_files(dataset, wanted)
+            written = Days.of(day for day in files if files[day] != files_before.get(day))
         result = LoadResult(dataset, skipped, written)
         log.info("%s", result)
         return result

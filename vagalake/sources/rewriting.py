@@ -52,7 +52,9 @@ def finish_rewrite(lake: Lake, dataset: Dataset) -> None:
             pass
 
 
-def _publish(lake: Lake, dataset: Dataset, staging: Folder, arrange: Change | None = None, rows_per_file: int = 0) -> None:
+def _publish(
+    lake: Lake, dataset: Dataset, staging: Folder, arrange: Change | None = None, rows_per_file: int = 0
+) -> None:
     target = lake.folder(dataset)
     rows = lake.read_all_columns(replace(dataset, name=f"{dataset.name}/{STAGING}"), day_type="string")
     writer = (arrange(rows) if arrange else rows).write
