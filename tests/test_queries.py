@@ -15,7 +15,13 @@ from vagalake.specs import spec_files
 QUERIES = {name: query for name, query in find_queries().items() if name in spec_files()}
 
 # What these return depends on what a lake already holds, so they are only run on a new one.
-NEED_A_NEW_LAKE = {"run_monthly_refresh", "run_month_reload", "partition_status"}
+NEED_A_NEW_LAKE = {
+    "run_monthly_refresh",
+    "run_month_reload",
+    "partition_status",
+    "erase_candidates",
+    "evolve_filter_columns",
+}
 
 CASES = [(tables, name) for tables in ("awkward", "empty") for name in QUERIES]
 CASES += [("stored", name) for name in QUERIES if name not in NEED_A_NEW_LAKE]
