@@ -5,8 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow.parquet as pq
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpora import table_rows
+from tests.frames import arrow_table
+from tests.llm.corpora import ODD_ROWS, odd_documents, prose, table_rows
+from vagalake.session import concurrently
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_dir, monkeypatch):
@@ -38,3 +43,26 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_dir, monke
 
     assert 0.4 * len(clean) < len(mixed) < 0.6 * len(clean) and english_share(mixed) < english_share(raw)
     assert sorted(row.doc_id for row in shards) == sorted(mixed) and {row.shard for row in shards} == set(range(16))
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Labels and a benchmark for the odd documents, with nulls and repeated rows of their own."""
+    folder = tmp_path_factory.mktemp("odd")
+    labels = [(1, 0, 0), (2, None, None), (4, 1, 0), (4, 1, 0), (8, 1, 1), (None, 1, 1)]
+    pq.write_table(arrow_table(labels, "doc_id long, quality int, toxic int"), folder / "labels.parquet")
+    items = [(1, None), (None, prose(6, 20)), (None, prose(6, 20))]
+    pq.write_table(arrow_table(items, "item_id long, text string"), folder / "benchmark.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_kept"),
+    [("toxicity", 10), ("simhash_near_dedup", 6), ("benchmark_decontamination", 9), ("mixing", None), ("sharding", 10)],
+)
+def test_a_stage_takes_odd_rows_and_an_empty_table(spark, odd_dir, name, rows_kept):
+    stage, docs = dict(corpus_pipeline.STAGES)[name], odd_documents(spark)
+    kept, nothing = concurrently(spark, lambda rows: stage(spark, rows, odd_dir).toArrow(), [docs, docs.limit(0)])
+    assert kept.column_names == nothing.column_names and len(nothing) == 0
+    assert kept.column_names == docs.columns or name == "sharding"
+    assert len(kept) == rows_kept if rows_kept else 0 < len(kept) < len(ODD_ROWS)
