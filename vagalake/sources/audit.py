@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vagalake.sources.files import small_table
 from vagalake.sources.tables import Sources
 
 # For each fact table, its key columns and the table and column that each points to.
@@ -37,23 +38,21 @@ def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     targets = sorted({target for keys in FOREIGN_KEYS.values() for target in keys.values()})
     known = reduce(DataFrame.union, (_known_keys(sources, target) for target in targets)).distinct()
     used = reduce(DataFrame.union, (_used_keys(sources, table) for table in FOREIGN_KEYS))
-    sizes = reduce(DataFrame.union, (_sizes(sources, table) for table in FOREIGN_KEYS))
 
     orphan = F.col("key").isNotNull() & F.col("known").isNull()
-    faults = (
+    return (
         used.groupBy("source_table", "key_column", "target", "key")
-        .count()
+        .agg(F.sum("rows").alias("rows"), F.sum("repeats").alias("repeats"))
         .join(known.withColumn("known", F.lit(True)), ["target", "key"], "left")
         .groupBy("source_table", "key_column")
         .agg(
-            F.sum(F.when(F.col("key").isNull(), F.col("count"))).alias("null_keys"),
-            F.sum(F.when(orphan, F.col("count"))).alias("orphan_rows"),
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.col("key").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
+            F.sum(F.when(orphan, F.col("rows")).otherwise(0)).alias("orphan_rows"),
             F.count_if(orphan).alias("orphan_keys"),
+            F.sum("repeats").alias("repeated_rows"),
         )
     )
-    counts = ["row_count", "null_keys", "orphan_rows", "orphan_keys", "repeated_rows"]
-    audit = sizes.join(faults, ["source_table", "key_column"], "left")
-    return audit.select("source_table", "key_column", *counts).fillna(0)
 
 
 def _known_keys(sources: Sources, target: str) -> DataFrame:
@@ -62,16 +61,14 @@ def _known_keys(sources: Sources, target: str) -> DataFrame:
 
 
 def _used_keys(sources: Sources, table: str) -> DataFrame:
+    """Each key of each distinct row, with the row's copies. A row that counts as none keeps an empty table listed."""
+    facts = sources.table(table)
+    copies = facts.groupBy(*facts.columns).agg(F.count("*").alias("rows"), (F.count("*") - 1).alias("repeats"))
+    none = small_table(sources.spark, [(0, 0)], "rows bigint, repeats bigint")
     uses = (
         F.struct(F.lit(column).alias("key_column"), F.lit(target).alias("target"), F.col(column).alias("key"))
         for column, target in FOREIGN_KEYS[table].items()
     )
-    return sources.table(table).select(F.lit(table).alias("source_table"), F.inline(F.array(*uses)))
-
-
-def _sizes(sources: Sources, table: str) -> DataFrame:
-    rows = sources.table(table)
-    copies = rows.groupBy(*rows.columns).count()
-    totals = copies.agg(F.sum("count").alias("row_count"), F.sum(F.col("count") - 1).alias("repeated_rows"))
-    key_column = F.explode(F.lit(list(FOREIGN_KEYS[table]))).alias("key_column")
-    return totals.select(F.lit(table).alias("source_table"), key_column, "*")
+    return copies.unionByName(none, allowMissingColumns=True).select(
+        F.lit(table).alias("source_table"), F.inline(F.array(*uses)), "rows", "repeats"
+    )
