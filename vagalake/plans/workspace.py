@@ -16,7 +16,7 @@ from vagalake.session import concurrently, job_pool, scratch_folder, write_scrat
 from vagalake.settings import DEFAULT_SETTINGS, LoadSettings
 from vagalake.sources import datasets
 from vagalake.sources.datasets import Dataset
-from vagalake.sources.lake import Lake, LoadResult
+from vagalake.sources.lake import Lake, LoadResult, files_by_day
 from vagalake.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -76,9 +76,10 @@ class Workspace:
 
         A report shows a day that was never loaded as zeros, so days of which the lake has no file are logged.
         """
-        if self.lake and days != ALL_DAYS and (missing := days - Days.of(self.lake.day_files(dataset, days))):
+        rows = self.read(dataset, days)
+        if self.lake and days != ALL_DAYS and (missing := days - Days.of(files_by_day(rows))):
             log.warning("%s lacks %d of the %d days asked for: %s", dataset, len(missing), len(days), missing)
-        return self.read(dataset, days).where(days.covers(F.to_date(dataset.date_column)))
+        return rows.where(days.covers(F.to_date(dataset.date_column)))
 
     def build(self, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
         """Compute the given days of a dataset from its inputs."""

@@ -75,11 +75,7 @@ class Lake:
 
     def day_files(self, dataset: Dataset, days: Days = ALL_DAYS) -> dict[date, list[str]]:
         """The data files of those of the ``days`` that have any, relative to the dataset's folder. None is opened."""
-        files: dict[date, list[str]] = {}
-        for found in filter(None, map(DAY_FILE.search, sorted(self._months(dataset, days).inputFiles()))):
-            if (day := date(*map(int, found.groups()))) in days:
-                files.setdefault(day, []).append(unquote(found[0]))
-        return files
+        return {day: names for day, names in files_by_day(self._months(dataset, days)).items() if day in days}
 
     def row_counts(self, dataset: Dataset, days: Days = ALL_DAYS) -> dict[date, int]:
         """The rows of each stored day, from the files' footers."""
@@ -149,6 +145,14 @@ class Lake:
         return {date(*map(int, parts)): count for *parts, count in counted if count}
 
 
+def files_by_day(stored: DataFrame) -> dict[date, list[str]]:
+    """The files that were listed for a read of a dataset, relative to its folder."""
+    files: dict[date, list[str]] = {}
+    for found in filter(None, map(DAY_FILE.search, sorted(stored.inputFiles()))):
+        files.setdefault(date(*map(int, found.groups())), []).append(unquote(found[0]))
+    return files
+
+
 def _days_of(month_folder: str) -> Days:
     parts = MONTH_FOLDER.fullmatch(month_folder)
     return Month(*map(int, parts.groups())).window() if parts else Days()
