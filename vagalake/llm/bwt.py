@@ -44,63 +44,72 @@ def build_suffix_index(strings: Sequence[bytes], files: FileSystem) -> SuffixInd
     """Sort all suffixes of one or more strings. The work is their total length times that of the longest."""
     lengths = np.array([len(string) for string in strings])
     stride = int(lengths.max()) + 1
-    types = (np.uint8, np.min_scalar_type(stride), np.min_scalar_type(len(strings) * stride))
     # Column c holds the byte before offset c.
     padded = np.frombuffer(b"".join((b"\0" + string).ljust(stride, b"\0") for string in strings), np.uint8)
     _write(files, "columns", [padded.reshape(-1, stride).T[::-1].copy()])
 
-    index, newest, begun = SuffixIndex(*(np.zeros(0, kind) for kind in types)), np.zeros(0, int), 0
+    bwt, lcp = np.zeros(0, np.uint8), np.zeros(0, np.min_scalar_type(stride))
+    newest = owners = np.zeros(0, int)
     with files.open_input_stream("columns") as columns:
         for offset in reversed(range(stride)):
-            column = np.frombuffer(columns.read(len(strings)), np.uint8)
-            ends = np.flatnonzero(lengths == offset) * stride + offset
-            index, newest = _insert_column(index, newest, begun, ends, column, stride)
-            begun += len(ends)
-            _write(files, f"round-{offset}", index)
-            index = SuffixIndex(*_consume(files, f"round-{offset}", types, len(index.bwt)))
+            bwt, lcp, newest, owners = _insert_suffixes(bwt, lcp, newest, owners, np.flatnonzero(lengths == offset))
+            bwt[newest] = np.frombuffer(columns.read(len(strings)), np.uint8)[owners]
+            _write(files, f"round-{offset}", [bwt, lcp])
+            bwt, lcp = _consume(files, f"round-{offset}", [bwt.dtype, lcp.dtype], len(bwt))
     files.delete_file("columns")
-    return index
+    return SuffixIndex(bwt, lcp, _suffix_array(bwt, newest, lengths, stride))
 
 
-def _insert_column(
-    index: SuffixIndex, newest: np.ndarray, begun: int, ends: np.ndarray, column: np.ndarray, stride: int
-) -> tuple[SuffixIndex, np.ndarray]:
-    """Extend the suffixes at the places ``newest`` by a byte, and begin the strings whose ``ends`` lie in this column.
+def _insert_suffixes(
+    bwt: np.ndarray, lcp: np.ndarray, newest: np.ndarray, owners: np.ndarray, beginning: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Extend the ``newest`` suffix of each of the ``owners`` by a byte, and add the ends of the ``beginning`` strings.
 
-    The first ``begun`` suffixes are the ends of strings. All others are a stored suffix with its BWT byte in front,
-    in the order that a stable sort of the BWT gives: that is the LF mapping. Returns the places of the new suffixes.
+    The ends of strings come first. Every other suffix is a stored one with its BWT byte in front, in the order that
+    a stable sort of the BWT gives: that is the LF mapping. The new suffixes' own BWT bytes are left to be filled in.
     """
-    sources = np.argsort(index.bwt, kind="stable")
-    is_newest = np.zeros(len(sources), bool)
+    sources = np.argsort(bwt, kind="stable")
+    is_newest = np.zeros(len(bwt), bool)
     is_newest[newest] = True
     ranks = np.flatnonzero(is_newest.take(sources))
-    first_rank = begun + len(ends)
-    places = np.concatenate([np.arange(begun, first_rank), first_rank + ranks])
-    suffixes = np.concatenate([ends, index.suffixes[sources[ranks]] - 1])
+    ends = len(owners) + len(beginning)
+    places = np.concatenate([np.arange(len(owners), ends), ends + ranks])
 
-    is_old = np.ones(len(sources) + len(places), bool)
+    is_old = np.ones(len(bwt) + ends, bool)
     is_old[places] = False
-    grown = SuffixIndex(*(np.empty(len(is_old), old.dtype) for old in index))
-    for array, old, new in zip(grown, index, (column[suffixes // stride], 0, suffixes)):
-        array[is_old] = old
-        array[places] = new
-    changed = np.concatenate([ranks, ranks[ranks + 1 < len(sources)] + 1])
-    grown.lcp[first_rank + changed] = _common_prefixes(index, sources, changed)
-    return grown, places
+    new_bwt, new_lcp = np.empty(len(is_old), bwt.dtype), np.zeros(len(is_old), lcp.dtype)
+    new_bwt[is_old], new_lcp[is_old] = bwt, lcp
+    changed = np.concatenate([ranks, ranks[ranks + 1 < len(bwt)] + 1])
+    new_lcp[ends + changed] = _common_prefixes(bwt, lcp, sources, changed)
+    return new_bwt, new_lcp, places, np.concatenate([beginning, owners[np.searchsorted(newest, sources[ranks])]])
 
 
-def _common_prefixes(index: SuffixIndex, sources: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+def _common_prefixes(bwt: np.ndarray, lcp: np.ndarray, sources: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Neighbours with the same first byte share one byte more than the least LCP between the suffixes they extend."""
     before, own = sources[ranks - 1], sources[ranks]
-    alike = np.flatnonzero((ranks > 0) & (index.bwt[before] == index.bwt[own]))
+    alike = np.flatnonzero((ranks > 0) & (bwt[before] == bwt[own]))
     # In falling order, reduceat spends nothing on the gaps between the ranges.
     alike = alike[np.argsort(-own[alike])]
     bounds = np.column_stack([before[alike] + 1, own[alike]]).ravel()
-    shared = np.zeros(len(ranks), index.lcp.dtype)
-    shared[alike] = np.minimum(np.minimum.reduceat(index.lcp, bounds)[::2], index.lcp[own[alike]]) + 1
+    shared = np.zeros(len(ranks), lcp.dtype)
+    shared[alike] = np.minimum(np.minimum.reduceat(lcp, bounds)[::2], lcp[own[alike]]) + 1
     return shared
 
 
+def _suffix_array(bwt: np.ndarray, whole_strings: np.ndarray, lengths: np.ndarray, stride: int) -> np.ndarray:
+    """Tell which suffix each place holds by walking all strings from their ends along the LF mapping."""
+    extendable = np.delete(np.arange(len(bwt)), whole_strings)
+    one_longer, suffixes = np.empty(len(bwt), int), np.empty(len(bwt), int)
+    one_longer[extendable[np.argsort(bwt[extendable], kind="stable")]] = np.arange(len(lengths), len(bwt))
+    as_begun = np.argsort(-lengths, kind="stable")
+    places, starts = np.arange(len(lengths)), as_begun * stride + lengths[as_begun]
+    while len(places):
+        suffixes[places] = starts
+        goes_on = starts % stride > 0
+        places, starts = one_longer[places[goes_on]], starts[goes_on] - 1
+    return suffixes
+
+
 def _write(files: FileSystem, name: str, arrays: Sequence[np.ndarray]) -> None:
     with files.open_output_stream(name) as stream:
         for array in arrays:
