@@ -8,8 +8,9 @@ it many times over, so the windows are first dealt into collections in which equ
    segment whose anchor is the only one of its kind holds no repeat.
 2. The other segments are cut out and grouped by anchor, with equal strings entered once, at their first place. A
    crowded group is divided by longer substrings around the anchor, if need be down to single windows.
-3. The suffixes of each collection are sorted column by column (:mod:`vagalake.llm.bwt`). A run of common prefixes
-   as long as a window is a set of equal windows, and its earliest is a first occurrence.
+3. The strings that share such a longer substring form collections, whose suffixes are sorted column by column
+   (:mod:`vagalake.llm.bwt`). A run of common prefixes as long as a window is a set of equal windows, and only its
+   earliest is a first occurrence.
 4. The windows of step 2 that are no first occurrence are removed from their documents.
 """
 
@@ -38,7 +39,7 @@ from vagalake.session import materialize, scratch_folder
 
 WINDOW_BYTES = 100
 MAX_WINDOW_BYTES = 2**15
-COLLECTION_STRINGS = 1024
+COLLECTION_STRINGS = 2048
 SPLIT_WAYS = 4
 SCAN_BYTES = 2**16
 ANCHORS_PER_BATCH = 2**19
@@ -240,34 +241,55 @@ def _by_longer_core(geometry: Geometry, strings: DataFrame, depth: int) -> DataF
     return _distinct_strings(parts.withColumns(finer))
 
 
-def _first_occurrences(geometry: Geometry, collection_strings: int, folder: str, strings: pa.RecordBatch) -> Batches:
+def _first_occurrences(geometry: Geometry, collection_strings: int, folder: str, rows: pa.RecordBatch) -> Batches:
     """The runs of windows that occur nowhere earlier. Small buckets are sorted together, as one collection."""
-    starts = run_starts(strings["bucket"].to_numpy())
-    sizes = np.diff(starts, append=len(strings))
-    # The windows of one string differ in their anchor's offset, so a string that is alone has nothing to be sorted with.
-    alone = strings.take(starts[sizes == 1])
-    yield _as_runs(alone, np.arange(len(alone)), 0, _windows(geometry, alone))
-
-    strings, sizes = strings.filter(np.repeat(sizes > 1, sizes)), sizes[sizes > 1]
-    bucket_starts = np.cumsum(sizes) - sizes
-    cuts = [*bucket_starts[run_starts(bucket_starts // collection_strings)].tolist(), len(strings)]
+    strings = rows["string"].to_pylist()
+    windows = pc.binary_length(rows["string"]).to_numpy() - geometry.window + 1
+    begins, stops = _contested_windows(geometry, strings, rows["offset"].to_numpy(), windows)
+    for skipped, counts in ((0 * begins, begins), (stops, windows - stops)):
+        yield _as_runs(rows, np.flatnonzero(counts), skipped[counts > 0], counts[counts > 0])
+
+    contested = np.flatnonzero(begins < stops)
+    bucket_starts = run_starts(rows["bucket"].to_numpy()[contested])
+    cuts = [*bucket_starts[run_starts(bucket_starts // collection_strings)].tolist(), len(contested)]
+    ranks = [rows["start"].to_numpy() + begins, *(rows[name].to_numpy() for name in reversed(DOCUMENT))]
     with round_files(folder) as files:
-        for first, stop in pairwise(cuts):
-            collection = strings[first:stop].sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
-            index = build_suffix_index(collection["string"].to_pylist(), files)
-            windows = _windows(geometry, collection)
-            is_first = np.zeros((len(collection), windows.max() + geometry.window), bool)
+        for members in (contested[first:stop] for first, stop in pairwise(cuts)):
+            members = members[np.lexsort([rank[members] for rank in ranks])]
+            index = build_suffix_index([strings[at][begins[at] : stops[at] + geometry.window - 1] for at in members], files)
+            counts = stops[members] - begins[members]
+            is_first = np.zeros((len(members), counts.max() + geometry.window), bool)
             is_first.ravel()[np.minimum.reduceat(index.suffixes, np.flatnonzero(index.lcp < geometry.window))] = True
-            is_first &= np.arange(is_first.shape[1]) < windows[:, None]
-            rows, edges = np.nonzero(np.diff(is_first, prepend=False))
-            yield _as_runs(collection, rows[::2], edges[::2], edges[1::2] - edges[::2])
+            is_first &= np.arange(is_first.shape[1]) < counts[:, None]
+            owners, edges = np.nonzero(np.diff(is_first, prepend=False))
+            owners = members[owners[::2]]
+            yield _as_runs(rows, owners, begins[owners] + edges[::2], edges[1::2] - edges[::2])
 
 
-def _windows(geometry: Geometry, strings: pa.RecordBatch) -> np.ndarray:
-    return pc.binary_length(strings["string"]).to_numpy() - geometry.window + 1
+def _contested_windows(
+    geometry: Geometry, strings: list[bytes], offsets: np.ndarray, windows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per string, the range of windows whose longer core (:func:`_by_longer_core`) another string has too.
 
-
-def _as_runs(strings: pa.RecordBatch, rows: np.ndarray, skipped: np.ndarray | int, counts: np.ndarray) -> pa.RecordBatch:
+    The windows before and after it occur only once, and so need no sorting.
+    """
+    width = math.ceil(geometry.offsets / SPLIT_WAYS)
+    least_parts = (offsets - windows + 1) // width
+    counts = offsets // width - least_parts + 1
+    owners, parts = np.repeat(np.arange(len(strings)), counts), counting_from(least_parts, counts)
+    cores, size = offsets[owners] - parts * width, geometry.window - width + 1
+    places = zip(owners.tolist(), cores.tolist(), parts.tolist())
+    hashes = np.array([xxh3_64_intdigest(strings[owner][at : at + size], part) for owner, at, part in places], np.uint64)
+    _, kinds, copies = np.unique(hashes, return_inverse=True, return_counts=True)
+    owners, cores = owners[copies[kinds] > 1], cores[copies[kinds] > 1]
+
+    begins, stops = windows.astype(np.int64), np.zeros(len(strings), np.int64)
+    np.minimum.at(begins, owners, np.maximum(cores - width + 1, 0))
+    np.maximum.at(stops, owners, np.minimum(cores + 1, windows[owners]))
+    return begins, np.maximum(begins, stops)
+
+
+def _as_runs(strings: pa.RecordBatch, rows: np.ndarray, skipped: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     runs = _pack(strings["start"].to_numpy()[rows] + skipped, counts)
     return strings.select(DOCUMENT).take(rows).append_column("run", pa.array(runs))
 
