@@ -142,7 +142,7 @@ def _anchored_segments(geometry: Geometry, batches: Batches) -> Batches:
     anchor_bytes = geometry.anchor
     for batch in batches:
         data, offsets = raw_bytes(batch["text"])
-        content, scans = memoryview(data), range(0, len(data) - geometry.window + 1, SCAN_BYTES)
+        content, scans = data.tobytes(), range(0, len(data) - geometry.window + 1, SCAN_BYTES)
         for owners, runs, places in _gathered(_segments(geometry, data, offsets, first) for first in scans):
             hashes = (xxh3_64_intdigest(content[at : at + anchor_bytes]) for at in places.tolist())
             anchors = np.fromiter(hashes, np.uint64, len(places)).view(np.int64)
@@ -196,7 +196,7 @@ def _unpack(runs: np.ndarray) -> Iterator[tuple[int, int]]:
 def _cut_out(geometry: Geometry, batches: Batches) -> Batches:
     for batch in batches:
         data, offsets = raw_bytes(batch["text"])
-        content, tail = memoryview(data), geometry.window - 1
+        content, tail = data.tobytes(), geometry.window - 1
         owners, runs = pc.list_parent_indices(batch["suspects"]).to_numpy(), batch["suspects"].flatten().to_numpy()
         for first in range(0, len(runs), SCAN_BYTES):
             own, part = owners[first : first + SCAN_BYTES], runs[first : first + SCAN_BYTES]
