@@ -35,7 +35,7 @@ from vagalake.llm.bwt import build_suffix_index, round_files
 from vagalake.llm.corpus import read_table
 from vagalake.llm.words import counting_from, raw_bytes, run_starts
 from vagalake.llm.workers import Batches, map_batches, text_blocks
-from vagalake.session import materialize, scratch_folder
+from vagalake.session import scratch_folder, write_scratch
 
 WINDOW_BYTES = 100
 MAX_WINDOW_BYTES = 2**15
@@ -112,9 +112,10 @@ def remove_repeats(
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """Checkpoint a step and release its shuffle files at once, so that the steps' disk needs do not add up."""
-    stored = materialize(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    """Write a step to the shared folder and release its shuffle files at once, so that disk needs do not add up."""
+    spark, lineage = rows.sparkSession, rows._jdf.rdd()
+    stored = write_scratch(DataFrame(spark._jsparkSession.createDataFrame(lineage, rows._jdf.schema()), spark), "repeats")
+    lineage.cleanShuffleDependencies(True)
     return stored
 
 
