@@ -42,7 +42,7 @@ MAX_WINDOW_BYTES = 2**15
 COLLECTION_STRINGS = 2048
 SPLIT_WAYS = 4
 SCAN_BYTES = 2**16
-ANCHORS_PER_BATCH = 2**19
+ANCHORS_PER_BATCH = 2**18
 BYTE_CODES = np.random.default_rng(0).integers(2**32, size=256, dtype=np.uint32)
 ROLLING_FACTOR = np.uint32(0x9E3779B1)
 LAST_ID = 2**63 - 1

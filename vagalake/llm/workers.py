@@ -24,13 +24,17 @@ PACKAGE = Path(__file__).parents[1]
 ARCHIVE = f"{PACKAGE.name}-workers.zip"
 # Arrays with a number per byte of this much text still fit a core's cache.
 BLOCK_BYTES = 2**18
+# A batch is held several times over outside the JVM's heap, where Spark does not account for it.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 SUMS_PER_ROW = 32
 
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, unless it was submitted as an archive already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on the executors and keep their batches small, unless the session sees to that."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if not PACKAGE.is_dir() or any(name.endswith(ARCHIVE) for name in context.listFiles):
@@ -65,13 +69,13 @@ def per_text(spark: SparkSession, function: Callable[..., pa.Array], result_type
     def in_blocks(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(array[block] for array in arrays)) for block in text_blocks(arrays[0])])
 
-    ship_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(in_blocks, result_type)(*columns)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
