@@ -31,8 +31,8 @@ def plain_removal(texts: list[str | None], window: int) -> list[tuple[bytes, lis
 
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=12).map(bytes), min_size=1, max_size=8))
 def test_the_suffix_index_is_that_of_sorting_all_suffixes(tmp_path_factory, strings):
-    folder, stride = tmp_path_factory.getbasetemp() / "rounds", max(map(len, strings)) + 1
-    with round_files(str(folder)) as files:
+    folder, stride = tmp_path_factory.getbasetemp() / "sort files", max(map(len, strings)) + 1
+    with round_files(f"file:{folder}") as files:
         index = build_suffix_index(strings, files)
     places = [divmod(suffix, stride) for suffix in index.suffixes.tolist()]
     suffixes = [strings[number][offset:] for number, offset in places]

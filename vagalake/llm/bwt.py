@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 from pyarrow.fs import FileSystem, SubTreeFileSystem
@@ -32,7 +33,9 @@ class SuffixIndex(NamedTuple):
 @contextmanager
 def round_files(folder: str) -> Iterator[FileSystem]:
     """A new subfolder for the files of one attempt of one task, which is removed when the block ends."""
-    files, path = FileSystem.from_uri(f"{folder}/{uuid.uuid4().hex}")
+    # Hadoop leaves the paths in its URIs unescaped, and has a scheme of its own for S3.
+    location = folder if folder.startswith("/") else quote(folder.replace("s3a://", "s3://"), safe=":/@")
+    files, path = FileSystem.from_uri(f"{location}/{uuid.uuid4().hex}")
     files.create_dir(path)
     try:
         yield SubTreeFileSystem(path, files)

@@ -80,13 +80,17 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, window_bytes: int = WINDOW_BYTES, collection_strings: int = COLLECTION_STRINGS
+    docs: DataFrame,
+    window_bytes: int = WINDOW_BYTES,
+    collection_strings: int = COLLECTION_STRINGS,
+    rounds_dir: str | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the ``kept`` bytes and the maximal ``removed`` spans.
 
     A byte of the UTF-8 text is removed if a window covers it that also starts earlier: in a document with a smaller
     id, or before in the same one. Overlapping occurrences count, and no window reaches across documents. A span
-    may cut through a character, so ``kept`` is binary.
+    may cut through a character, so ``kept`` is binary. The suffix sorts keep their files in subfolders of
+    ``rounds_dir``, by default in the shared folder; only the task that wrote such a file reads it.
 
     A null text is empty, and a text shorter than a window stays whole. Null ids come last. Rows that repeat both id
     and text are one document and get the same result; different texts under one id are ordered by their hash.
@@ -103,7 +107,8 @@ def remove_repeats(
     )
     strings = _stored(_distinct_strings(_by_anchor(strings, geometry)))
     collections = split_crowded(strings, collection_strings, partial(_by_longer_core, geometry))
-    sort = partial(_first_occurrences, geometry, collection_strings, scratch_folder(docs.sparkSession, "rounds"))
+    rounds_dir = rounds_dir or scratch_folder(docs.sparkSession, "rounds")
+    sort = partial(_first_occurrences, geometry, collection_strings, rounds_dir)
     firsts = _stored(_per_document(map_buckets(collections, sort, RUNS), "firsts"))
 
     judged = texts.join(suspects, DOCUMENT, "left").join(firsts, DOCUMENT, "left").drop(*DOCUMENT)
@@ -226,7 +231,8 @@ def _by_longer_core(geometry: Geometry, strings: DataFrame, depth: int) -> DataF
     """
     width, offset = math.ceil(geometry.offsets / SPLIT_WAYS**depth), F.col("offset")
     last_window = F.length("string") - geometry.window
-    parts = strings.withColumn("part", F.explode(F.sequence(F.floor((offset - last_window) / width), F.floor(offset / width))))
+    ranges = F.sequence(F.floor((offset - last_window) / width), F.floor(offset / width))
+    parts = strings.withColumn("part", F.explode(ranges))
     core = (offset - F.col("part") * width).cast("int")
     first, last = F.greatest(core - width + 1, F.lit(0)), F.least(core, last_window)
 
@@ -257,8 +263,8 @@ def _first_occurrences(geometry: Geometry, collection_strings: int, folder: str,
     with round_files(folder) as files:
         for members in (contested[first:stop] for first, stop in pairwise(cuts)):
             members = members[np.lexsort([rank[members] for rank in ranks])]
-            index = build_suffix_index([strings[at][begins[at] : stops[at] + geometry.window - 1] for at in members], files)
-            counts = stops[members] - begins[members]
+            collection = [strings[at][begins[at] : stops[at] + geometry.window - 1] for at in members]
+            index, counts = build_suffix_index(collection, files), stops[members] - begins[members]
             is_first = np.zeros((len(members), counts.max() + geometry.window), bool)
             is_first.ravel()[np.minimum.reduceat(index.suffixes, np.flatnonzero(index.lcp < geometry.window))] = True
             is_first &= np.arange(is_first.shape[1]) < counts[:, None]
