@@ -119,7 +119,8 @@ def remove_repeats(
 def _stored(rows: DataFrame) -> DataFrame:
     """Write a step to the shared folder and release its shuffle files at once, so that disk needs do not add up."""
     spark, lineage = rows.sparkSession, rows._jdf.rdd()
-    stored = write_scratch(DataFrame(spark._jsparkSession.createDataFrame(lineage, rows._jdf.schema()), spark), "repeats")
+    through_lineage = DataFrame(spark._jsparkSession.createDataFrame(lineage, rows._jdf.schema()), spark)
+    stored = write_scratch(through_lineage, "repeats")
     lineage.cleanShuffleDependencies(True)
     return stored
 
@@ -286,8 +287,8 @@ def _contested_windows(
     owners, parts = np.repeat(np.arange(len(strings)), counts), counting_from(least_parts, counts)
     cores, size = offsets[owners] - parts * width, geometry.window - width + 1
     places = zip(owners.tolist(), cores.tolist(), parts.tolist())
-    hashes = np.array([xxh3_64_intdigest(strings[owner][at : at + size], part) for owner, at, part in places], np.uint64)
-    _, kinds, copies = np.unique(hashes, return_inverse=True, return_counts=True)
+    hashes = [xxh3_64_intdigest(strings[owner][at : at + size], part) for owner, at, part in places]
+    _, kinds, copies = np.unique(np.array(hashes, np.uint64), return_inverse=True, return_counts=True)
     owners, cores = owners[copies[kinds] > 1], cores[copies[kinds] > 1]
 
     begins, stops = windows.astype(np.int64), np.zeros(len(strings), np.int64)
