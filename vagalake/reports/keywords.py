@@ -46,7 +46,7 @@ class SearchProduct:
 
         dataset = self.enriched if from_enriched else self.raw
         days = month.window(*KEYWORD_WINDOW)
-        return summarise(data, dataset, days, ["keywords_stem", "period"], self.searcher, with_stem_and_period)
+        return summarise(data, dataset, days, ["keywords_stem", "period"], self.searcher, prepare=with_stem_and_period)
 
 
 JOBS = SearchProduct("jobs", JOB_SEARCH, datasets.RAW_JOB_SEARCHES, datasets.ENRICHED_JOB_SEARCHES, "usr_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,12 +87,14 @@ def summarise(
     only: Mapping[str, Sequence] | None = None,
     lookup: Lookup | None = None,
     blocked_employers: Sequence[int] = BLOCKED_EMPLOYERS,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Count a dataset's rows and distinct ``id_column`` values per group, reading only the given days.
 
     Service health is already counted, so its hits are summed instead. The dataset's own rules apply first, then
-    ``only``, which lists the values to keep per column, then the ``lookup``. Grouping by year, month and day also
-    gives days without any row their zeros, writes ``day`` with two digits and adds ``day_type``.
+    ``only``, which lists the values to keep per column, then ``prepare``, which may add columns to group by, and last
+    the ``lookup``. Grouping by year, month and day also gives days without any row their zeros, writes ``day`` with
+    two digits and adds ``day_type``.
     """
     daily = "day" in groups
     if daily and not set(DAY_COLUMNS) <= set(groups):
@@ -101,6 +103,7 @@ def summarise(
     rows = counted_rows(data.read_dated(dataset, days), dataset, blocked_employers)
     for column, values in (only or {}).items():
         rows = rows.where(F.col(column).isin(list(values)))
+    rows = prepare(rows) if prepare else rows
     rows = lookup.attach(rows, [*groups, id_column]) if lookup else rows.withColumn(MATCHES, F.lit(1))
     if dataset == datasets.RAW_SERVICE_HEALTH:
         summary = rows.groupBy(*groups).agg(F.sum(F.col("status_hit") * F.col(MATCHES)).alias(dataset.measure))
