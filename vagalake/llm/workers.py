@@ -79,25 +79,27 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def summed(rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of one array of a fixed shape per batch of rows; zeros if there are no rows.
+def summed(
+    rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], precision: str = "double"
+) -> np.ndarray:
+    """The sum of one array of a fixed shape per batch of rows, as ``double`` or ``float``; zeros without rows.
 
     Tasks add up their own batches, and a shuffle adds up the tasks slice by slice, so only the total is collected.
     """
-    size = math.prod(shape)
+    size, dtype = math.prod(shape), {"double": np.float64, "float": np.float32}[precision]
     slices = math.ceil(size / SUMS_PER_ROW)
     names = [f"sum_{place}" for place in range(SUMS_PER_ROW)]
 
     def task_total(batches: Batches) -> Batches:
-        total = np.zeros((SUMS_PER_ROW, slices))
+        total = np.zeros((SUMS_PER_ROW, slices), dtype)
         for batch in batches:
             total.ravel()[:size] += partial(batch).ravel()
         if total.any():
             yield pa.record_batch([np.arange(slices), *total], ["slice", *names])
 
-    totals = map_batches(rows, task_total, ", ".join(["slice long", *(f"{name} double" for name in names)]))
-    table = totals.groupBy("slice").sum(*names).toArrow()
-    result = np.zeros((SUMS_PER_ROW, slices))
+    totals = map_batches(rows, task_total, ", ".join(["slice long", *(f"{name} {precision}" for name in names)]))
+    table = totals.groupBy("slice").agg(*(F.sum(name).cast(precision) for name in names)).toArrow()
+    result = np.zeros((SUMS_PER_ROW, slices), dtype)
     for values, column in zip(result, table.columns[1:]):
         values[table["slice"].to_numpy()] = column.to_numpy()
     return result.ravel()[:size].reshape(shape)
