@@ -16,6 +16,8 @@ from vagalake.llm.workers import per_text, to_lists, to_matrix
 MAX_LABELLED = 10_000
 FEATURE_BITS = 9
 FEATURES = 2**FEATURE_BITS
+# Features lie between 0 and 1, and are collected as multiples of one such step.
+FEATURE_STEPS = 2**14
 PAIR_MIXER = np.uint16(40_503)
 TRAINING_STEPS = 300
 PENALTY = 1e-6
@@ -40,16 +42,19 @@ def learn_domains(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     Executors turn the texts into features, and only those are collected. Without any label there are no domains.
     """
 
-    def as_lists(texts: pa.Array) -> pa.Array:
-        return to_lists(byte_pair_features(texts))
+    def in_steps(texts: pa.Array) -> pa.Array:
+        return to_lists(np.rint(byte_pair_features(texts) * FEATURE_STEPS).astype(np.int16))
 
     sample = labelled_sample(docs, labels, "domain", max_labelled)
-    features = per_text(docs.sparkSession, as_lists, "array<float>", F.col("text").cast("binary")).alias("features")
-    table = sample.select("doc_id", F.col("domain").cast("string"), features).toArrow().sort_by("doc_id")
+    features = per_text(docs.sparkSession, in_steps, "array<short>", F.col("text").cast("binary")).alias("features")
+    table = sample.select("doc_id", F.col("domain").cast("string"), features).toArrow()
     if not len(table):
         return DomainClassifier([], np.zeros((FEATURES, 0)), np.zeros(0))
-    domains, classes = np.unique(table["domain"].to_numpy(), return_inverse=True)
-    return DomainClassifier(domains.tolist(), *_fit(to_matrix(table["features"], FEATURES), classes))
+    by_id = np.argsort(table["doc_id"].to_numpy())
+    inputs = np.ones((len(table), FEATURES + 1), np.float32)
+    np.divide(to_matrix(table["features"], FEATURES)[by_id], np.float32(FEATURE_STEPS), out=inputs[:, :-1])
+    domains, classes = np.unique(table["domain"].to_numpy()[by_id], return_inverse=True)
+    return DomainClassifier(domains.tolist(), *_fit(inputs, classes))
 
 
 def byte_pair_features(texts: pa.Array) -> np.ndarray:
@@ -67,9 +72,11 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _fit(features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Multinomial logistic regression by steps under Böhning's fixed bound on the curvature, which cannot overshoot."""
-    inputs = np.column_stack([features, np.ones(len(features), np.float32)])
+def _fit(inputs: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Multinomial logistic regression by steps under Böhning's fixed bound on the curvature, which cannot overshoot.
+
+    The last input is the constant 1, whose weights are the biases.
+    """
     wanted = np.eye(classes.max() + 1, dtype=np.float32)[classes]
     bound = np.linalg.inv((inputs.T @ inputs).astype(float) / (2 * len(inputs)) + 10 * PENALTY * np.eye(FEATURES + 1))
     weights = np.zeros((FEATURES + 1, wanted.shape[1]), np.float32)
