@@ -102,6 +102,12 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def listed_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, sorted, and fetched from the JVM in one call instead of two per file."""
+    joined = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
+    return sorted(joined.splitlines())
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.range(1).limit(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from vagalake.days import ALL_DAYS, Days, Month
 from vagalake.functions.times import partition_day
 from vagalake.sources.datasets import DAY_COLUMNS, Dataset, filter_key_of
-from vagalake.sources.files import PARQUET_FILES, Folder, write_partitions
+from vagalake.sources.files import PARQUET_FILES, Folder, listed_files, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +148,7 @@ class Lake:
 def files_by_day(stored: DataFrame) -> dict[date, list[str]]:
     """The files that were listed for a read of a dataset, relative to its folder."""
     files: dict[date, list[str]] = {}
-    for found in filter(None, map(DAY_FILE.search, sorted(stored.inputFiles()))):
+    for found in filter(None, map(DAY_FILE.search, listed_files(stored))):
         files.setdefault(date(*map(int, found.groups())), []).append(unquote(found[0]))
     return files
 
