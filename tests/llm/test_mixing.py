@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -110,3 +113,12 @@ def test_without_labels_there_are_no_domains(spark, texts):
     assert [
         row.rate for row in rate_documents(profiles, fit_mixture(profiles, classifier, TARGETS)).collect()
     ] == [0.5] * len(texts)
+
+
+def test_a_large_matrix_is_inverted_right_after_a_fork():
+    script = (
+        "import subprocess, numpy as np; from vagalake.llm.domains import symmetric_inverse;"
+        "subprocess.run('true', preexec_fn=int); matrix = np.eye(513) + 0.1;"
+        "assert np.allclose(symmetric_inverse(matrix) @ matrix, np.eye(513))"
+    )
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], timeout=60, check=True)

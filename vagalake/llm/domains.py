@@ -67,6 +67,15 @@ def byte_pair_features(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.diff(offsets)[:, None], dtype=np.float32)
 
 
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, from its eigenvectors.
+
+    ``np.linalg.inv`` can hang for good: the threaded LU of OpenBLAS 0.3.30 deadlocks if it is the first threaded call
+    after a fork, and starting Spark's JVM is one.
+    """
+    return np.linalg.pinv(matrix, hermitian=True)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -78,7 +87,8 @@ def _fit(inputs: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     The last input is the constant 1, whose weights are the biases.
     """
     wanted = np.eye(classes.max() + 1, dtype=np.float32)[classes]
-    bound = np.linalg.inv((inputs.T @ inputs).astype(float) / (2 * len(inputs)) + 10 * PENALTY * np.eye(FEATURES + 1))
+    curvature = (inputs.T @ inputs).astype(float) / (2 * len(inputs))
+    bound = symmetric_inverse(curvature + 10 * PENALTY * np.eye(FEATURES + 1))
     weights = np.zeros((FEATURES + 1, wanted.shape[1]), np.float32)
     for _ in range(TRAINING_STEPS):
         weights -= bound @ (inputs.T @ (_softmax(inputs @ weights) - wanted) / len(inputs) + PENALTY * weights)

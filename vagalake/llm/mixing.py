@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagalake.llm.corpus import read_table, uniform_draw
-from vagalake.llm.domains import DomainClassifier, learn_domains
+from vagalake.llm.domains import DomainClassifier, learn_domains, symmetric_inverse
 from vagalake.llm.words import IS_SPACE, terminated_bytes
 from vagalake.llm.workers import Batches, map_batches, per_text, summed, to_lists, to_matrix
 from vagalake.session import write_scratch
@@ -134,7 +134,7 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
     source_shares = _shares([*sources, None], targets.sources or {}, tempered)
     wanted = budget * np.r_[domain_shares, source_shares]
 
-    weighting = np.linalg.inv(gram + np.diag(TOLERANCE * present + 1))
+    weighting = symmetric_inverse(gram + np.diag(TOLERANCE * present + 1))
     totals = before = mixture.first_rate * present
     for step in range(MAX_STEPS):
         if np.abs(totals - wanted).max() < TOLERANCE * budget:
