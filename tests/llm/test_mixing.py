@@ -78,6 +78,19 @@ def test_a_target_beyond_the_greatest_rate_takes_all_there_is(corpus):
     assert (shares["rare"], shares["hot"]) == pytest.approx((1 / 3, 0), abs=0.01)
 
 
+def test_the_smallest_of_very_many_sources_share_the_sum_of_their_weights(spark, corpus):
+    # By the square roots of their sizes, the two large sources weigh 30 and 20 times as much as each small one.
+    sources = ["hot"] * 900 + ["warm"] * 400 + [None] + [f"site{number}" for number in range(1199)]
+    docs = frame(spark, [(n, prose(n, 10), None, source, None) for n, source in enumerate(sources)], DOCUMENTS)
+    classifier = corpus[1]
+    profiles = profile_documents(docs, classifier)
+    mixture = fit_mixture(profiles, classifier, MixTargets({}, token_share=0.25, separate_sources=2))
+    shares = expected_tokens(profiles.fillna("unknown"), mixture)
+    small = sum(shares[source or "unknown"] for source in sources[1300:])
+    assert mixture.sources == ["hot", "warm"]
+    assert (shares["hot"], shares["warm"], small) == pytest.approx((0.006, 0.004, 0.24), abs=0.0005)
+
+
 def test_the_query_meets_its_targets_and_classifies_unlabelled_documents(spark, medium_dir):
     rated = mixture_rates(spark, medium_dir).toPandas().set_index("doc_id")
     weights = rated.rate * rated.tokens

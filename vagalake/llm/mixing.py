@@ -27,7 +27,6 @@ from vagalake.llm.workers import Batches, map_batches, per_text, summed, to_list
 from vagalake.session import write_scratch
 
 LOW_QUALITY = "low_quality"
-MAX_SOURCES = 1000
 MAX_STEPS = 60
 # The descent ends when no total is further from its target than this share of the budget, or all but stop moving.
 TOLERANCE = 1e-3
@@ -41,6 +40,9 @@ class MixTargets:
     Weights are rescaled over the domains and sources that occur, and those not named get none. If no source is
     named, their weights follow their tokens to the power ``source_exponent``; if no domain is, theirs stay as they
     are. The budget is ``token_share`` of the corpus, and a ``max_rate`` above 1 lets documents repeat.
+
+    Without named sources, the ``separate_sources`` largest each have a target of their own. All others share one,
+    which is the sum of their weights, so the model has a fixed size however many sources there are.
     """
 
     domains: Mapping[str, float]
@@ -48,6 +50,7 @@ class MixTargets:
     source_exponent: float = 0.5
     token_share: float = 0.5
     max_rate: float = 1.0
+    separate_sources: int = 1000
 
 
 TARGETS = MixTargets({"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.12, LOW_QUALITY: 0.04})
@@ -119,7 +122,7 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
     """
     if min(*targets.domains.values(), *(targets.sources or {}).values(), targets.token_share, targets.max_rate) < 0:
         raise ValueError("Weights, the token share and the greatest rate cannot be negative.")
-    sources = sorted(targets.sources or _all_sources(profiles))
+    sources, pooled_weight = _separate_sources(profiles, targets)
     mixture = Mixture(classifier, sources, min(targets.token_share, targets.max_rate), targets.max_rate)
 
     rows, width = profiles.drop("doc_id"), len(classifier.domains) + len(sources) + 1
@@ -130,7 +133,7 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
     if not budget:
         return mixture
     domain_shares = _shares(classifier.domains, targets.domains, in_domains)
-    tempered = (in_sources > 0) * in_sources**targets.source_exponent
+    tempered = (in_sources > 0) * np.r_[in_sources[:-1] ** targets.source_exponent, pooled_weight]
     source_shares = _shares([*sources, None], targets.sources or {}, tempered)
     wanted = budget * np.r_[domain_shares, source_shares]
 
@@ -169,11 +172,13 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
-def _all_sources(profiles: DataFrame) -> list[str]:
-    sources = profiles.select("source").dropna().distinct().take(MAX_SOURCES + 1)
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"There are over {MAX_SOURCES} sources; group them, or name those that are to get a weight.")
-    return [source for (source,) in sources]
+def _separate_sources(profiles: DataFrame, targets: MixTargets) -> tuple[list[str], float]:
+    """The sources with a target of their own, in order, and the sum of the weights that all others have by default."""
+    sizes = profiles.groupBy("source").agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0)
+    largest = sizes.dropna().orderBy(F.desc("tokens"), "source").limit(targets.separate_sources)
+    sources = sorted(targets.sources or (row.source for row in largest.collect()))
+    pooled = sizes.where(F.isnull("source") | ~F.col("source").isin(sources))
+    return sources, pooled.agg(F.sum(F.pow("tokens", F.lit(targets.source_exponent)))).first()[0] or 0.0
 
 
 def _copies(rate: Column) -> Column:
