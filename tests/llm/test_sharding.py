@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from itertools import product
 
 import pyarrow.parquet as pq
@@ -58,5 +59,15 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     assert placed.count() == len(ODD_ROWS)
 
 
+def test_rows_that_share_id_and_text_keep_their_own_columns(spark):
+    rows = [(None, "same", "en", "web", 4), (None, "same", "fr", "forum", 4), (1, None, "de", "web", 0)]
+    rows += [(1, "", "de", "web", 0)] * 2
+    docs = frame(spark, rows, DOCUMENTS).selectExpr("*", "map('from', source) AS `crawl.info`", "'old' AS SHARD")
+    sharded = with_shards(docs, assign_shards(docs, shards=1)).collect()
+    assert Counter(row[:5] for row in sharded) == Counter(rows)
+    assert all(row["crawl.info"] == {"from": row.source} and "SHARD" not in row for row in sharded)
+    assert sorted(row.slot for row in sharded) == list(range(len(rows)))
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(documents(spark, []), shards=2).isEmpty()

@@ -24,6 +24,7 @@ SHARDS = 16
 TARGET_BYTES = 2**30
 # Equal texts stay in one shard as long as together they take no more than this share of it.
 GROUP_SHARE = 0.02
+IDENTITY = ("doc_id", "row_hash")
 
 
 def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,7 +37,9 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_shards(
     docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, target_bytes: int = TARGET_BYTES, shards: int | None = None
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, gapless from 0 by id.
+    """One row per input row: ``doc_id``, ``row_hash``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+
+    Slots are gapless from 0 by id. The hash covers all of a row's columns, and lets :func:`with_shards` find it.
 
     Nodes are cut until the leaves reach ``target_bytes``, or into ``shards`` leaves if that is given. A dimension's
     width is its range in the node over its range in the corpus; values that are no numbers are placed by a hash.
@@ -49,7 +52,9 @@ def assign_shards(
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Sharding needs a dimension, and a positive target size or number of shards.")
     point = F.array(*(_coordinate(docs, name) for name in dimensions))
-    rows = write_scratch(docs.select(*_identity(), point.alias("point")), "metadata")
+    content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    rows = write_scratch(docs.select("doc_id", _row_hash(), size, checksum, point.alias("point")), "metadata")
     total, corpus_widths = rows.agg(F.sum("size"), _widths(len(dimensions))).first()
     shards = shards or math.ceil((total or 1) / target_bytes)
 
@@ -60,19 +65,20 @@ def assign_shards(
         lots = write_scratch(_cut_nodes(lots, corpus_widths), "tree")
 
     placed = lookup_join(members.drop("point"), lots.select("lot", "shard"), ["lot"], "inner")
-    counted = with_running_totals(placed, ["shard"], ["doc_id", "lot"], {"rows": F.lit(1)})
-    return counted.select("doc_id", "size", "text_crc32", "shard", (F.col("running_rows") - 1).alias("slot"))
+    counted = with_running_totals(placed, ["shard"], IDENTITY, {"rows": F.lit(1)})
+    return counted.select(*IDENTITY, "size", "text_crc32", "shard", (F.col("running_rows") - 1).alias("slot"))
 
 
 def with_shards(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """The documents with the columns of :func:`assign_shards`, which replace any of their own of the same name.
+    """The documents that :func:`assign_shards` placed, with ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
-    Rows that repeat both id and text come back as copies of one of them, each with its own slot.
+    These replace any columns of the same name. Every row keeps its other values and has a slot of its own, even if
+    its id is null or the whole row is repeated.
     """
-    added = [name for name in placed.columns if name != "doc_id"]
-    rows = docs.drop(*added).select(F.struct(*_identity()).alias("identity"), F.struct("*").alias("row"))
-    places = placed.withColumn("identity", F.struct("doc_id", "size", "text_crc32"))
-    return places.join(first_per_key(rows, ["identity"], ["identity"]), "identity").select("row.*", *added)
+    added = [name for name in placed.columns if name not in IDENTITY]
+    rows = docs.select(F.struct("doc_id", _row_hash()).alias("identity"), F.struct("*").alias("row"))
+    rows = first_per_key(rows.withColumn("row", F.col("row").dropFields(*added)), ["identity"], ["identity"])
+    return placed.withColumn("identity", F.struct(*IDENTITY)).join(rows, "identity").select("row.*", *added)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -80,9 +86,9 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _identity() -> list[Column]:
-    content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return [F.col("doc_id"), (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")]
+def _row_hash() -> Column:
+    """The row is hashed as text, because Spark hashes no maps."""
+    return F.xxhash64(F.struct("*").cast("string")).alias("row_hash")
 
 
 def _coordinate(docs: DataFrame, name: str) -> Column:
