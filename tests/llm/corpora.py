@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 from itertools import product
 
 import pyarrow.parquet as pq
@@ -56,3 +57,13 @@ def by_id(result: DataFrame, *columns: str) -> dict:
     """One column's value, or a tuple of several, for each ``doc_id``."""
     rows = result.select("doc_id", *columns).collect()
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold for the work at any time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

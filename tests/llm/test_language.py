@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.frames import frame
-from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, table_rows
+from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, peak_bytes, table_rows
 from vagalake.llm.language import count_grams, identify_languages, language_predictions, learn_profiles
 
 
@@ -25,15 +25,20 @@ def plain_profile(text: str, size: int) -> list[str]:
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
 
-@given(st.text("abÉ 1.日𐐀"))
-def test_gram_counts(text):
+@given(st.text("abÉ 1.日𐐀"), st.sampled_from([1, 2, 5, 1000]))
+def test_gram_counts_do_not_depend_on_the_pieces(text, piece):
     def unpacked(gram: int) -> str:
         return "".join(chr(code) for shift in (42, 21, 0) if (code := gram >> shift & 2**21 - 1))
 
-    grams, counts = count_grams(text)
+    grams, counts = count_grams(text, piece)
     assert dict(zip(map(unpacked, grams.tolist()), counts.tolist())) == plain_counts(text)
 
 
+def test_a_very_long_text_is_counted_in_little_memory():
+    text = "ab cde " * 2_000_000
+    assert peak_bytes(lambda: count_grams(text)) < 5 * len(text)
+
+
 def test_out_of_place_distances_and_ties(spark):
     english = "the cat and the other cats sat there"
     known = {"en": english, "zz": english, "de": "die katze und der hund sind nicht hier"}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ MAX_LANGUAGES = 500
 UNDETERMINED = "und"
 SPACE = ord(" ")
 CODE_POINT_BITS = 21
+PIECE_CHARACTERS = 2**19
 
 
 def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,17 +98,29 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A text's distinct n-grams in sorted order, each as its code points packed into a number, and their counts."""
-    codes = _folded_letters().take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
+def count_grams(text: str, piece: int = PIECE_CHARACTERS) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct n-grams in sorted order, each as its code points packed into a number, and their counts.
+
+    The text is counted ``piece`` characters at a time, so the arrays grow only with its distinct n-grams.
+    """
+    padded = f" {text}  "
+    return reduce(_merged, (_count_piece(padded[at : at + piece + 2]) for at in range(0, len(padded) - 2, piece)))
+
+
+def _merged(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = map(np.concatenate, zip(*tallies))
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _count_piece(piece: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of each three successive characters: the middle one, the first two, and all three."""
+    codes = _folded_letters().take(np.frombuffer(piece.encode("utf-32-le"), "<u4")).astype(np.int64)
     letter = codes != SPACE
-    letter[1:] |= letter[:-1].copy()
-    letter[0] = True
-    codes = codes[letter].astype(np.int64)
-    pairs = codes[:-1] << CODE_POINT_BITS | codes[1:]
-    triples = pairs[:-1] << CODE_POINT_BITS | codes[2:]
-    in_word = codes[1:-1] != SPACE
-    grams = np.concatenate([codes[1:-1][in_word], pairs, triples[in_word]])
+    pairs = codes[:-2] << CODE_POINT_BITS | codes[1:-1]
+    triples = pairs << CODE_POINT_BITS | codes[2:]
+    in_word = letter[1:-1]
+    grams = np.concatenate([codes[1:-1][in_word], pairs[letter[:-2] | in_word], triples[in_word]])
     grams.sort()
     starts = run_starts(grams)
     return grams[starts], np.diff(starts, append=len(grams))
