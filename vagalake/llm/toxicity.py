@@ -88,9 +88,13 @@ class ToxicityModel:
         return per_text(spark, judge, f"{MATCHES}, score double", valid_text())
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_insults: int = MAX_INSULTS
+) -> ToxicityModel:
     """Fit the lexicon and the link to at most ``max_labelled`` documents that ``labels`` (doc_id, toxic) covers.
 
+    The lexicon is sent to every executor, so it holds the seeds and at most ``max_insults`` of the likeliest terms.
+
     Null labels are left out, and an id that is labelled both ways is toxic. Without labels of both kinds, the model
     is the seed lexicon with the prior link.
     """
@@ -101,7 +105,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     if len(sizes) < 2:
         return ToxicityModel(Lexicon(seeds), np.array(PRIOR_LINK))
 
-    insults = Lexicon(seeds | _learn_insults(sample, list(seeds), sizes[True] / sum(sizes.values())))
+    insults = Lexicon(seeds | _learn_insults(sample, list(seeds), sizes[True] / sum(sizes.values()), max_insults))
     matches = per_text(docs.sparkSession, partial(match_clauses, insults=insults), MATCHES, F.col("text"))
     table = sample.select("toxic", matches.alias("matches")).select("toxic", "matches.*").toArrow()
     table = table.sort_by([(name, "ascending") for name in table.column_names])
@@ -205,7 +209,7 @@ def _context_bits(words: Words) -> np.ndarray:
     return 1 << (contexts % CONTEXT_BITS)
 
 
-def _learn_insults(sample: DataFrame, seeds: list[int], toxic_share: float) -> dict[int, float]:
+def _learn_insults(sample: DataFrame, seeds: list[int], toxic_share: float, max_insults: int) -> dict[int, float]:
     """Weigh each term by the chance that it is an insult, times the share of its uses that are toxic.
 
     A term's uses are its documents or its distinct contexts, whichever are fewer. So the rare words of one toxic
@@ -229,7 +233,7 @@ def _learn_insults(sample: DataFrame, seeds: list[int], toxic_share: float) -> d
     )
     weight = (in_toxic + 1) / (in_toxic + in_clean + 1) / (1 + F.exp(-log_odds))
     likeliest = terms.where(is_seed | (log_odds > 0)).orderBy(is_seed.desc(), log_odds.desc(), "term")
-    return dict(likeliest.limit(MAX_INSULTS).select("term", F.round(weight, 3)).collect())
+    return dict(likeliest.limit(max_insults).select("term", F.round(weight, 3)).collect())
 
 
 def _features(words: np.ndarray, abuse: np.ndarray) -> np.ndarray:
