@@ -24,6 +24,7 @@ from vagalake.llm.corpus import read_table, uniform_draw
 from vagalake.llm.domains import DomainClassifier, learn_domains, symmetric_inverse
 from vagalake.llm.words import IS_SPACE, terminated_bytes
 from vagalake.llm.workers import Batches, map_batches, per_text, summed, to_lists, to_matrix
+from vagalake.operators.joins import lookup_join
 from vagalake.session import write_scratch
 
 LOW_QUALITY = "low_quality"
@@ -69,10 +70,29 @@ def mixture_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_and_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Domain labels (doc_id, domain) from the labelled table: a good document's language, or ``low_quality``."""
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
-    labelled = labels.select("doc_id", "quality").join(docs.select("doc_id", "lang"), "doc_id")
+    verdicts = labels.select("doc_id", "quality").distinct()
+    labelled = lookup_join(docs.select("doc_id", "lang"), verdicts, ["doc_id"], "inner")
     return labelled.select("doc_id", domain.alias("domain"))
 
 
+@dataclass(frozen=True)
+class Memberships:
+    """Some documents' membership vectors. A source is held as its number, so more sources cost no more per row."""
+
+    posteriors: np.ndarray
+    source_numbers: np.ndarray
+    sources: int
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """Each document's product with a vector of a value per domain and source."""
+        of_domains, of_sources = np.split(vector, [self.posteriors.shape[1]])
+        return self.posteriors @ of_domains + of_sources[self.source_numbers]
+
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """How much of the documents' amounts falls to each domain and source."""
+        return np.r_[amounts @ self.posteriors, np.bincount(self.source_numbers, amounts, self.sources)]
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The steps of the descent, each a momentum and a vector, from which every document's rate follows."""
@@ -83,15 +103,15 @@ class Mixture:
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
-        """The posteriors, a column per source, and a last one for null and all other sources."""
-        columns = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources)).to_numpy()
-        return np.hstack([posteriors, np.eye(len(self.sources) + 1)[columns]])
+    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> Memberships:
+        """The sources are numbered in order, with a last number for null and all others."""
+        numbers = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources))
+        return Memberships(posteriors, numbers.to_numpy(), len(self.sources) + 1)
 
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        rates = before = np.full(len(memberships), self.first_rate)
+    def rates(self, memberships: Memberships) -> np.ndarray:
+        rates = before = np.full(len(memberships.posteriors), self.first_rate)
         for momentum, vector in self.steps:
-            stepped = rates + momentum * (rates - before) - memberships @ vector
+            stepped = rates + momentum * (rates - before) - memberships.times(vector)
             rates, before = stepped.clip(0, self.max_rate), rates
         return rates
 
@@ -126,7 +146,7 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
     mixture = Mixture(classifier, sources, min(targets.token_share, targets.max_rate), targets.max_rate)
 
     rows, width = profiles.drop("doc_id"), len(classifier.domains) + len(sources) + 1
-    gram = summed(rows, partial(_gram_matrix, mixture), (width, width))
+    gram = _gram_matrix(summed(rows, partial(_shared_tokens, mixture), (len(classifier.domains) + 1, width)))
     present = gram[:, len(classifier.domains) :].sum(axis=1)
     in_domains, in_sources = np.split(present, [len(classifier.domains)])
     budget = targets.token_share * in_sources.sum()
@@ -190,15 +210,23 @@ def _shares(names: Sequence[str | None], weights: Mapping[str, float], default:
     return chosen / chosen.sum() if chosen.any() else default / (default.sum() or 1)
 
 
-def _memberships(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
+def _memberships(mixture: Mixture, batch: pa.RecordBatch) -> Memberships:
     return mixture.memberships(to_matrix(batch["posteriors"], len(mixture.classifier.domains)), batch["source"])
 
 
-def _gram_matrix(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
-    memberships = _memberships(mixture, batch)
-    return (memberships.T * batch["tokens"].to_numpy()) @ memberships
+def _shared_tokens(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
+    """How each domain's tokens fall to the domains and sources, and in a last row how all tokens do."""
+    memberships, tokens = _memberships(mixture, batch), batch["tokens"].to_numpy()
+    return np.array([memberships.totals(tokens * share) for share in (*memberships.posteriors.T, 1.0)])
+
+
+def _gram_matrix(shared_tokens: np.ndarray) -> np.ndarray:
+    """Two sources share no tokens, so the domains' rows and the diagonal are all there is to it."""
+    gram, of_domains = np.diag(shared_tokens[-1]), shared_tokens[:-1]
+    gram[: len(of_domains)], gram[:, : len(of_domains)] = of_domains, of_domains.T
+    return gram
 
 
 def _expected_tokens(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
     memberships = _memberships(mixture, batch)
-    return (mixture.rates(memberships) * batch["tokens"].to_numpy()) @ memberships
+    return memberships.totals(mixture.rates(memberships) * batch["tokens"].to_numpy())
