@@ -18,6 +18,10 @@ def assert_gapless(placed) -> None:
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
 
 
+def ids_per_file(folder) -> list[list[int]]:
+    return [pq.ParquetFile(file).read()["doc_id"].to_pylist() for file in sorted(folder.glob("*.parquet"))]
+
+
 def test_a_grid_is_cut_along_its_widest_side_at_the_median_by_bytes(spark):
     # The two leftmost columns are three times as heavy as the other six, and so hold half the bytes.
     cells = list(product(range(8), range(8)))
@@ -53,12 +57,18 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     assert_gapless(placed.toPandas())
     write_shards(with_shards(docs, placed), str(tmp_path / "shards"))
     for shard in range(2):
-        (file,) = (tmp_path / f"shards/shard={shard}").glob("*.parquet")
         in_slot_order = [row.doc_id for row in placed.where(placed.shard == shard).orderBy("slot").collect()]
-        assert pq.ParquetFile(file).read()["doc_id"].to_pylist() == in_slot_order
+        assert sum(ids_per_file(tmp_path / f"shards/shard={shard}"), []) == in_slot_order
     assert placed.count() == len(ODD_ROWS)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_shard_is_written_by_many_tasks_in_slot_order(spark, tmp_path):
+    write_shards(spark.range(4000).selectExpr("id AS doc_id", "0 AS shard", "3999 - id AS slot"), f"{tmp_path}/shards")
+    files = ids_per_file(tmp_path / "shards/shard=0")
+    assert max(map(len, files)) < 1000 and sum(files, []) == list(reversed(range(4000)))
+
+
 def test_rows_that_share_id_and_text_keep_their_own_columns(spark):
     rows = [(None, "same", "en", "web", 4), (None, "same", "fr", "forum", 4), (1, None, "de", "web", 0)]
     rows += [(1, "", "de", "web", 0)] * 2

@@ -82,8 +82,11 @@ def with_shards(docs: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the rows of :func:`with_shards` to a new folder, as one Parquet file per ``shard=<n>``, in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write the rows of :func:`with_shards` to a new folder, as Parquet files under ``shard=<n>``.
+
+    Tasks take ranges of slots, so a large shard is written by many. Its files are numbered in slot order.
+    """
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _row_hash() -> Column:
