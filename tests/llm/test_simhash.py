@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from tests.frames import frame
-from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, table_rows
+from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose, table_rows
 from vagalake.llm.pigeonhole import (
     Partition,
     allocate_thresholds,
@@ -49,6 +49,11 @@ def test_fingerprints(texts):
     assert found.tolist() == list(map(plain_fingerprint, texts))
 
 
+def test_the_votes_of_a_very_long_text_add_up_over_its_pieces():
+    texts = ["short one", prose(1, 140_000), None, prose(2, 30)]
+    assert fingerprint_texts(pa.array(texts), 3).to_numpy().view(np.uint64).tolist() == [*map(plain_fingerprint, texts)]
+
+
 @pytest.mark.parametrize("distance", [0, 2, 5])
 def test_thresholds_are_the_cheapest_that_keep_the_pigeonhole_principle(distance):
     costs = np.random.default_rng(distance).exponential(size=(3, distance + 1)).cumsum(axis=1)

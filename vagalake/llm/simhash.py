@@ -22,6 +22,7 @@ from vagalake.session import write_scratch
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
+SHINGLES_AT_ONCE = 2**16
 SPACE = ord(" ")
 # Each byte with A-Z in lower case and all white space as a space.
 FOLDED = np.where(IS_SPACE, SPACE, list(bytes(range(256)).lower())).astype(np.uint8)
@@ -74,17 +75,22 @@ def fingerprint_texts(texts: pa.Array, shingle_words: int) -> pa.Array:
 
     words = np.diff(first_word)
     shingles = np.maximum(words - shingle_words + 1, words > 0)
-    firsts = counting_from(first_word[:-1], shingles)
-    stops = firsts + np.repeat(np.minimum(words, shingle_words), shingles)
-    content, slices = spaced.tobytes(), zip(word_starts[firsts].tolist(), (word_starts[stops] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(content[start:end], HASH_SEED) for start, end in slices], "<u8")
-
-    cells = np.repeat(np.arange(len(texts)) * 256, shingles)
-    votes = [
-        np.bincount(cells + byte, minlength=len(texts) * 256).reshape(-1, 256) @ BITS_OF_BYTE
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    return pa.array(np.packbits(2 * np.hstack(votes) > shingles[:, None], bitorder="little").view("<i8"))
+    all_firsts, content = counting_from(first_word[:-1], shingles), spaced.tobytes()
+    votes = np.zeros((len(texts), BITS))
+    for firsts in np.split(all_firsts, range(SHINGLES_AT_ONCE, len(all_firsts), SHINGLES_AT_ONCE)):
+        owners = np.searchsorted(first_word, firsts, "right") - 1
+        stops = firsts + np.minimum(words[owners], shingle_words)
+        slices = zip(word_starts[firsts].tolist(), (word_starts[stops] - 1).tolist())
+        hashes = np.array([xxh64_intdigest(content[start:end], HASH_SEED) for start, end in slices], "<u8")
+        votes += _set_bits(hashes, owners, len(texts))
+    return pa.array(np.packbits(2 * votes > shingles[:, None], bitorder="little").view("<i8"))
+
+
+def _set_bits(hashes: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
+    """How many of each text's hashes set each bit, from a histogram of each of their bytes."""
+    places = hashes.view(np.uint8).reshape(-1, 8).T
+    histograms = (np.bincount(owners * 256 + byte, minlength=texts * 256).reshape(-1, 256) for byte in places)
+    return np.hstack([histogram @ BITS_OF_BYTE for histogram in histograms])
 
 
 def _member() -> Column:
