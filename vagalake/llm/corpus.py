@@ -25,6 +25,16 @@ def uniform_draw(purpose: str, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), *columns), F.lit(DRAW_STEPS)) / DRAW_STEPS
 
 
+def document_draw(purpose: str) -> Column:
+    """A :func:`uniform_draw` by id and text, so that documents with a null or shared id do not all draw the same."""
+    return uniform_draw(purpose, "doc_id", "text")
+
+
+def text_sample(docs: DataFrame, purpose: str, share: float) -> DataFrame:
+    """The ``text`` of about that share of the documents. A repeated row counts once, so it cannot flood the sample."""
+    return docs.select("doc_id", "text").where(document_draw(purpose) < share).distinct().select("text")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and the label of at most ``max_rows`` labelled documents, drawn by their ids.
 

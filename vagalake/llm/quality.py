@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vagalake.llm.corpus import read_table, uniform_draw
+from vagalake.llm.corpus import read_table, text_sample
 from vagalake.llm.expressions import map_windows, with_value
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -123,7 +123,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
         readings = [clock, *(value for rule in rules for value in (rule.rejects(text, words), clock))]
         return F.array(*(reading.cast("long") for reading in readings))
 
-    sample = docs.where(uniform_draw("rules", "doc_id") * docs.count() < sample_rows)
+    sample = text_sample(docs, "rules", sample_rows / max(docs.count(), 1))
     trial, places = F.col("trial"), range(len(rules))
     outcomes = (
         sample.select(_on_words(timed_trial).alias("trial"))
