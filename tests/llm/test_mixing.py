@@ -71,6 +71,15 @@ def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(corpus)
     )
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(corpus):
+    docs, classifier = corpus[0].selectExpr("CAST(NULL AS long) AS doc_id", "text", "source"), corpus[1]
+    profiles = profile_documents(docs, classifier)
+    mixture = fit_mixture(profiles, classifier, MixTargets({}, source_exponent=1, token_share=0.5))
+    drawn = draw_mixture(docs, mixture).count()
+    assert drawn == pytest.approx(300, abs=40)
+    assert drawn == sum(row.copies for row in rate_documents(profiles, mixture).collect())
+
+
 def test_a_target_beyond_the_greatest_rate_takes_all_there_is(corpus):
     _, classifier, profiles = corpus
     mixture = fit_mixture(profiles, classifier, MixTargets({}, {"rare": 1}, token_share=0.5))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vagalake.llm.corpus import read_table, uniform_draw
+from vagalake.llm.corpus import document_draw, read_table
 from vagalake.llm.domains import DomainClassifier, learn_domains, symmetric_inverse
 from vagalake.llm.words import IS_SPACE, terminated_bytes
 from vagalake.llm.workers import Batches, map_batches, per_text, summed, to_lists, to_matrix
@@ -117,7 +117,7 @@ class Mixture:
 
 
 def profile_documents(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """A stored table with one row per input row: ``doc_id``, ``source``, ``tokens`` and ``posteriors``."""
+    """A stored table with one row per input row: ``doc_id``, ``source``, ``draw``, ``tokens`` and ``posteriors``."""
 
     def profile(texts: pa.Array) -> pa.Array:
         data, offsets = terminated_bytes(texts)
@@ -127,8 +127,8 @@ def profile_documents(docs: DataFrame, classifier: DomainClassifier) -> DataFram
         return pa.StructArray.from_arrays([tokens, posteriors], ["tokens", "posteriors"])
 
     found = per_text(docs.sparkSession, profile, "tokens long, posteriors array<double>", F.col("text").cast("binary"))
-    profiles = docs.select("doc_id", F.col("source").cast("string"), found.alias("found"))
-    return write_scratch(profiles.select("doc_id", "source", "found.*"), "profiles")
+    profiles = docs.select("doc_id", F.col("source").cast("string"), _draw().alias("draw"), found.alias("found"))
+    return write_scratch(profiles.select("doc_id", "source", "draw", "found.*"), "profiles")
 
 
 def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixTargets) -> Mixture:
@@ -145,7 +145,7 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
     sources, pooled_weight = _separate_sources(profiles, targets)
     mixture = Mixture(classifier, sources, min(targets.token_share, targets.max_rate), targets.max_rate)
 
-    rows, width = profiles.drop("doc_id"), len(classifier.domains) + len(sources) + 1
+    rows, width = profiles.drop("doc_id", "draw"), len(classifier.domains) + len(sources) + 1
     gram = _gram_matrix(summed(rows, partial(_shared_tokens, mixture), (len(classifier.domains) + 1, width)))
     present = gram[:, len(classifier.domains) :].sum(axis=1)
     in_domains, in_sources = np.split(present, [len(classifier.domains)])
@@ -172,13 +172,16 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
 
 
 def rate_documents(profiles: DataFrame, mixture: Mixture) -> DataFrame:
-    """The profiles with each one's ``rate``, and its ``copies``: the rate, rounded up or down by a hash of the id."""
+    """The profiles with each one's ``rate``, and its ``copies``: the rate, rounded up or down by its ``draw``.
+
+    The draw is a hash of id and text. Rows with a null or shared id are rounded one by one, and repeated rows alike.
+    """
 
     def with_rates(batches: Batches) -> Batches:
         return (batch.append_column("rate", pa.array(mixture.rates(_memberships(mixture, batch)))) for batch in batches)
 
     rated = map_batches(profiles, with_rates, f"{profiles.schema.toDDL()}, rate double")
-    return rated.withColumn("copies", _copies(F.col("rate")))
+    return rated.withColumn("copies", _copies(F.col("rate"), F.col("draw")))
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -188,7 +191,7 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
         return pa.array(mixture.rates(mixture.memberships(mixture.classifier.posteriors(texts), sources)))
 
     rate = per_text(docs.sparkSession, rates, "double", F.col("text").cast("binary"), F.col("source").cast("string"))
-    rated = docs.select(F.struct("*").alias("row"), _copies(rate).alias("copies"))
+    rated = docs.select(F.struct("*").alias("row"), _copies(rate, _draw()).alias("copies"))
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
@@ -201,8 +204,12 @@ def _separate_sources(profiles: DataFrame, targets: MixTargets) -> tuple[list[st
     return sources, pooled.agg(F.sum(F.pow("tokens", F.lit(targets.source_exponent)))).first()[0] or 0.0
 
 
-def _copies(rate: Column) -> Column:
-    return F.floor(rate + uniform_draw("mixture", "doc_id")).cast("int")
+def _draw() -> Column:
+    return document_draw("mixture")
+
+
+def _copies(rate: Column, draw: Column) -> Column:
+    return F.floor(rate + draw).cast("int")
 
 
 def _shares(names: Sequence[str | None], weights: Mapping[str, float], default: np.ndarray) -> np.ndarray:
