@@ -41,6 +41,16 @@ def test_a_text_in_half_of_all_rows_is_spread_while_small_groups_stay_together(s
     assert_gapless(placed)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_copies_are_spread_even_if_no_id_tells_them_apart(spark):
+    rows = [(n, prose(n, 20), "en", "web", 0) for n in range(1000)]
+    rows += [(None, prose(1001, 20), "en", "web", 0), (7, prose(1002, 20), "en", "web", 0)] * 1000
+    placed = assign_shards(frame(spark, rows, DOCUMENTS), shards=4).toPandas()
+    assert len(placed) == len(rows)
+    assert placed.groupby("shard")["size"].sum().tolist() == pytest.approx([placed["size"].sum() / 4] * 4, rel=0.03)
+    assert_gapless(placed)
+
+
 def test_the_query_fills_sixteen_even_shards(spark, large_dir):
     placed = balanced_shards(spark, large_dir).toPandas()
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(large_dir, "documents")}

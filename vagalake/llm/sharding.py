@@ -25,6 +25,8 @@ TARGET_BYTES = 2**30
 # Equal texts stay in one shard as long as together they take no more than this share of it.
 GROUP_SHARE = 0.02
 IDENTITY = ("doc_id", "row_hash")
+# The serial number only orders rows that are equal throughout, so no result depends on how it is dealt.
+ROW_ORDER = (*IDENTITY, "serial")
 
 
 def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,15 +48,17 @@ def assign_shards(
 
     A size is the text's UTF-8 bytes plus 1, and a null text is an empty one. Null metadata comes first. Ties at a
     median are cut by checksum, so a value that holds most of the corpus is split evenly too. Equal texts take the
-    metadata of the first of them and move together, in lots of about ``GROUP_SHARE`` of a shard. Repeated rows and
-    null ids get slots of their own. A text is never cut, so few or huge texts can leave shards uneven or empty.
+    metadata of the first of them and move together, in lots of about ``GROUP_SHARE`` of a shard, whatever their ids.
+    Repeated rows and null ids get slots of their own. A text is never cut, so few or huge texts can leave shards
+    uneven or empty.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("Sharding needs a dimension, and a positive target size or number of shards.")
     point = F.array(*(_coordinate(docs, name) for name in dimensions))
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    rows = write_scratch(docs.select("doc_id", _row_hash(), size, checksum, point.alias("point")), "metadata")
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = write_scratch(docs.select("doc_id", _row_hash(), serial, size, checksum, point.alias("point")), "metadata")
     total, corpus_widths = rows.agg(F.sum("size"), _widths(len(dimensions))).first()
     shards = shards or math.ceil((total or 1) / target_bytes)
 
@@ -65,7 +69,7 @@ def assign_shards(
         lots = write_scratch(_cut_nodes(lots, corpus_widths), "tree")
 
     placed = lookup_join(members.drop("point"), lots.select("lot", "shard"), ["lot"], "inner")
-    counted = with_running_totals(placed, ["shard"], IDENTITY, {"rows": F.lit(1)})
+    counted = with_running_totals(placed, ["shard"], ROW_ORDER, {"rows": F.lit(1)})
     return counted.select(*IDENTITY, "size", "text_crc32", "shard", (F.col("running_rows") - 1).alias("slot"))
 
 
@@ -106,13 +110,12 @@ def _widths(dimensions: int) -> Column:
 
 
 def _in_lots(rows: DataFrame, lot_bytes: float) -> DataFrame:
-    """Give equal texts one ``point``, and one ``lot`` unless they are so many that they must be salted."""
+    """Give equal texts one ``point``, and one ``lot`` unless they are so many that they must be counted off."""
     same_text = ["size", "text_crc32"]
-    groups = rows.groupBy(*same_text).agg(
-        F.min(F.struct("doc_id", "point"))["point"].alias("point"), F.ceil(F.sum("size") / lot_bytes).alias("lots")
-    )
-    lot = F.xxhash64(*same_text, F.pmod(F.xxhash64("doc_id"), F.col("lots")))
-    return lookup_join(rows.drop("point"), groups, same_text).withColumn("lot", lot).drop("lots")
+    points = rows.groupBy(*same_text).agg(F.min(F.struct("doc_id", "point"))["point"].alias("point"))
+    counted = with_running_totals(rows.drop("point"), same_text, ROW_ORDER, {"bytes": F.col("size")})
+    lot = F.xxhash64(*same_text, F.floor((F.col("running_bytes") - F.col("size")) / lot_bytes))
+    return lookup_join(counted.select(*ROW_ORDER, *same_text, lot.alias("lot")), points, same_text)
 
 
 def _cut_nodes(lots: DataFrame, corpus_widths: Sequence[float]) -> DataFrame:
