@@ -10,7 +10,9 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tests.frames import frame
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose, table_rows
 from vagalake.llm.bwt import build_suffix_index, round_files
 from vagalake.llm.repeats import remove_repeats, repeated_passages
@@ -62,6 +64,23 @@ def test_a_passage_that_most_documents_share_is_split_down_to_single_windows(spa
     assert found == dict(enumerate(plain_removal(texts, 100)))
 
 
+def test_a_row_that_is_repeated_very_often_is_one_document(spark):
+    texts = [prose(1, 300), f"{prose(2, 300)} {prose(1, 100)}", prose(2, 50)]
+    rows = [(0, texts[0]), *[(1, texts[1])] * 2000, (2, texts[2])]
+    found = remove_repeats(frame(spark, rows, "doc_id long, text string")).groupBy("doc_id", "kept", "removed").count()
+    expected = [(*result, copies) for result, copies in zip(plain_removal(texts, 100), [1, 2000, 1])]
+    assert by_id(found, "kept", "removed", "count") == dict(enumerate(expected))
+
+
+def test_texts_under_one_id_stay_apart_if_their_short_hashes_are_equal(spark):
+    numbered = spark.range(300_000).selectExpr("concat(repeat('a', int(id % 40)), md5(string(id))) AS text")
+    twins = numbered.groupBy(F.hash("text")).agg(F.min("text"), F.max("text"), F.count("*").alias("texts"))
+    texts = twins.where("texts = 2").orderBy("min(text)").first()[1:3]
+    found = remove_repeats(frame(spark, [(None, text) for text in texts], "doc_id long, text string"), 8)
+    in_either_order = [sorted(plain_removal(list(order), 8)) for order in (texts, texts[::-1])]
+    assert sorted(map(tuple, found.select("kept", "removed").collect())) in in_either_order
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     texts = dict(sorted((row["doc_id"], row["text"]) for row in table_rows(folder, "documents")))

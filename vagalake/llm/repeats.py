@@ -35,6 +35,7 @@ from vagalake.llm.bwt import build_suffix_index, round_files
 from vagalake.llm.corpus import read_table
 from vagalake.llm.words import counting_from, raw_bytes, run_starts
 from vagalake.llm.workers import Batches, map_batches, text_blocks
+from vagalake.operators.ordered import first_per_key
 from vagalake.session import scratch_folder, write_scratch
 
 WINDOW_BYTES = 100
@@ -49,7 +50,7 @@ LAST_ID = 2**63 - 1
 # A document's rank in the corpus: its id, and a hash of its text for rows that share an id.
 DOCUMENT = ["rank", "text_hash"]
 # A run of windows is one number: 32 bits for its start, 16 for its anchor's offset, and 16 for its windows.
-RUNS = "rank long, text_hash int, run long"
+RUNS = "rank long, text_hash long, run long"
 MARKED = re.compile(b"\x01+")
 
 
@@ -97,25 +98,35 @@ def remove_repeats(
     """
     if not 0 < window_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"A window has 1 to {MAX_WINDOW_BYTES} bytes.")
-    geometry, text = Geometry(window_bytes), F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    texts = docs.select("doc_id", rank.alias("rank"), F.hash(text).alias("text_hash"), text.alias("text"))
+    geometry = Geometry(window_bytes)
+    rows, texts = _rows_and_documents(docs)
 
-    suspects = _stored(_per_document(_shared_segments(texts.drop("doc_id"), geometry), "suspects"))
-    strings = map_batches(
-        texts.drop("doc_id").join(suspects, DOCUMENT), partial(_cut_out, geometry), f"{RUNS}, string binary"
-    )
+    suspects = _stored(_per_document(_shared_segments(texts, geometry), "suspects"))
+    strings = map_batches(texts.join(suspects, DOCUMENT), partial(_cut_out, geometry), f"{RUNS}, string binary")
     strings = _stored(_distinct_strings(_by_anchor(strings, geometry)))
     collections = split_crowded(strings, collection_strings, partial(_by_longer_core, geometry))
     rounds_dir = rounds_dir or scratch_folder(docs.sparkSession, "rounds")
     sort = partial(_first_occurrences, geometry, collection_strings, rounds_dir)
     firsts = _stored(_per_document(map_buckets(collections, sort, RUNS), "firsts"))
 
-    judged = texts.join(suspects, DOCUMENT, "left").join(firsts, DOCUMENT, "left").drop(*DOCUMENT)
+    judged = rows.join(suspects, DOCUMENT, "left").join(firsts, DOCUMENT, "left").drop(*DOCUMENT)
     result = "n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
     return map_batches(judged, partial(_without_repeats, geometry), f"{docs.select('doc_id').schema.toDDL()}, {result}")
 
 
+def _rows_and_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows with their documents' ranks, and each document once, however often its row is repeated.
+
+    Only the texts of rows that share an id are hashed and shuffled for this.
+    """
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("rank")
+    rows = docs.select(rank, "doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    shared = write_scratch(rows.groupBy("rank").count().where(F.col("count") > 1).select("rank"), "shared-ids")
+    alone = rows.join(shared, "rank", "left_anti").withColumn("text_hash", F.lit(0).cast("long"))
+    sharing = rows.join(shared, "rank", "left_semi").withColumn("text_hash", F.xxhash64("text"))
+    return alone.unionByName(sharing), alone.unionByName(first_per_key(sharing, DOCUMENT, DOCUMENT)).drop("doc_id")
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """Write a step to the shared folder and release its shuffle files at once, so that disk needs do not add up."""
     spark, lineage = rows.sparkSession, rows._jdf.rdd()
