@@ -12,9 +12,10 @@ import pytest
 
 from tests.frames import frame
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, table_rows
-from vagalake.llm.domains import learn_domains
+from vagalake.llm.domains import learn_domains, symmetric_inverse
 from vagalake.llm.mixing import (
     TARGETS,
+    TOLERANCE,
     MixTargets,
     draw_mixture,
     fit_mixture,
@@ -87,19 +88,60 @@ def test_a_target_beyond_the_greatest_rate_takes_all_there_is(corpus):
     assert (shares["rare"], shares["hot"]) == pytest.approx((1 / 3, 0), abs=0.01)
 
 
-def test_the_smallest_of_very_many_sources_share_the_sum_of_their_weights(spark, corpus):
-    # By the square roots of their sizes, the two large sources weigh 30 and 20 times as much as each small one.
+@pytest.fixture(scope="module")
+def long_tail(spark, corpus):
+    """Profiles of two large sources that, by the square roots of their sizes, weigh 30 and 20 times each small one."""
     sources = ["hot"] * 900 + ["warm"] * 400 + [None] + [f"site{number}" for number in range(1199)]
     docs = frame(spark, [(n, prose(n, 10), None, source, None) for n, source in enumerate(sources)], DOCUMENTS)
-    classifier = corpus[1]
-    profiles = profile_documents(docs, classifier)
-    mixture = fit_mixture(profiles, classifier, MixTargets({}, token_share=0.25, separate_sources=2))
-    shares = expected_tokens(profiles.fillna("unknown"), mixture)
-    small = sum(shares[source or "unknown"] for source in sources[1300:])
-    assert mixture.sources == ["hot", "warm"]
+    return profile_documents(docs, corpus[1])
+
+
+def test_very_many_small_sources_get_the_sum_of_their_weights(corpus, long_tail):
+    # A source of one document leaves no choice of domain, so the domains' targets are those that the sources imply.
+    rows, classifier = long_tail.toPandas(), corpus[1]
+    implied = rows.source.map({"hot": 30 / 900, "warm": 20 / 400}).fillna(1) @ np.stack(rows.posteriors)
+    mixture = fit_mixture(long_tail, classifier, MixTargets(dict(zip(classifier.domains, implied)), token_share=0.25))
+    shares = expected_tokens(long_tail.fillna("unknown"), mixture)
+    small = sum(shares[source] for source in {*rows.source.fillna("unknown")} - {"hot", "warm"})
+    assert mixture.sources.count() == 1202
     assert (shares["hot"], shares["warm"], small) == pytest.approx((0.006, 0.004, 0.24), abs=0.0005)
 
 
+def test_conflicting_targets_get_the_rates_of_a_descent_with_the_whole_gram_matrix(corpus, long_tail):
+    mixture = fit_mixture(long_tail, corpus[1], MixTargets({}, token_share=0.25))
+    rated = rate_documents(long_tail, mixture).toPandas()
+    memberships = np.c_[np.stack(rated.posteriors), np.eye(1202)[rated.source.fillna("").factorize()[0]]]
+    present = 10 * memberships.sum(axis=0)
+    wanted = 0.25 * np.r_[present[:2], 25_000 * np.sqrt(present[2:]) / np.sqrt(present[2:]).sum()]
+    weighting = symmetric_inverse(10 * memberships.T @ memberships + np.diag(TOLERANCE * present + 1))
+    rates = before = np.full(len(rated), 0.25)
+    for step in range(len(mixture.steps)):
+        ahead = rates + step / (step + 3) * (rates - before)
+        rates, before = (ahead - memberships @ (weighting @ (10 * ahead @ memberships - wanted))).clip(0, 1), rates
+    assert len(mixture.steps) > 2 and rated.rate.to_numpy() == pytest.approx(rates, abs=1e-6)
+
+
+@pytest.mark.parametrize("domains", [{}, {"loud": 0.48, "quiet": 0.52}])
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, corpus, as_if_large, domains):
+    # No source has a thousandth of the budget. Four times the tokens weigh twice as much, and so get half the rate.
+    sources = [None, "", *(f"site{number}" for number in range(3998))]
+    rows = [
+        (2 * n + at, case(prose(n, 160 if n % 2 else 40)), None, source, None)
+        for n, source in enumerate(sources)
+        for at, case in enumerate((str.lower, str.upper))
+    ]
+    docs = frame(spark, rows, DOCUMENTS)
+    classifier = corpus[1] if domains else learn_domains(docs, frame(spark, [], LABELS))
+    profiles = profile_documents(docs, classifier)
+    mixture = fit_mixture(profiles, classifier, MixTargets(domains))
+    rated = rate_documents(profiles, mixture).toPandas()
+    assert rated.rate.groupby(rated.doc_id // 2).mean().to_numpy() == pytest.approx([5 / 6, 5 / 12] * 2000, abs=0.002)
+    shares = np.average(np.stack(rated.posteriors), axis=0, weights=rated.rate * rated.tokens)
+    assert dict(zip(classifier.domains, shares)) == pytest.approx(domains, abs=0.002)
+    drawn = draw_mixture(docs, mixture).select("doc_id").collect()
+    assert sorted(row.doc_id for row in drawn) == sorted(rated.doc_id[rated.copies > 0])
+
+
 def test_the_query_meets_its_targets_and_classifies_unlabelled_documents(spark, medium_dir):
     rated = mixture_rates(spark, medium_dir).toPandas().set_index("doc_id")
     weights = rated.rate * rated.tokens

@@ -4,19 +4,19 @@ Each document has a membership vector: its domain posteriors, followed by a 1 fo
 times it is expected in the mixture, so the expected tokens per domain and source are linear in the rates. Projected
 gradient descent finds the rates between 0 and a maximum for which they are closest to the targets.
 
-A document's gradient is its membership times one small vector. So a step is one distributed pass that adds up the
-totals, and any task can recompute any rate from the list of those vectors: no rate is stored or collected.
+A document's gradient is its posteriors times one small vector, plus a term of its source. So a step is one distributed
+pass that adds up the totals, and any task can recompute any rate from those vectors and terms. The terms stay in a
+table with a row per source, and only sums over the domains are collected, however many sources there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +27,12 @@ from vagalake.llm.workers import Batches, map_batches, per_text, summed, to_list
 from vagalake.operators.joins import lookup_join
 from vagalake.session import write_scratch
 
+RateFunction = Callable[[np.ndarray, pa.Array], np.ndarray]
+
 LOW_QUALITY = "low_quality"
 MAX_STEPS = 60
-# The descent ends when no total is further from its target than this share of the budget, or all but stop moving.
+# The descent ends when no domain is further from its target than this share of the budget, and no source than this
+# share of its own target, or when the totals all but stop moving.
 TOLERANCE = 1e-3
 STALLED = TOLERANCE / 50
 
@@ -41,9 +44,6 @@ class MixTargets:
     Weights are rescaled over the domains and sources that occur, and those not named get none. If no source is
     named, their weights follow their tokens to the power ``source_exponent``; if no domain is, theirs stay as they
     are. The budget is ``token_share`` of the corpus, and a ``max_rate`` above 1 lets documents repeat.
-
-    Without named sources, the ``separate_sources`` largest each have a target of their own. All others share one,
-    which is the sum of their weights, so the model has a fixed size however many sources there are.
     """
 
     domains: Mapping[str, float]
@@ -51,7 +51,6 @@ class MixTargets:
     source_exponent: float = 0.5
     token_share: float = 0.5
     max_rate: float = 1.0
-    separate_sources: int = 1000
 
 
 TARGETS = MixTargets({"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.12, LOW_QUALITY: 0.04})
@@ -75,45 +74,36 @@ def language_and_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.select("doc_id", domain.alias("domain"))
 
 
-@dataclass(frozen=True)
-class Memberships:
-    """Some documents' membership vectors. A source is held as its number, so more sources cost no more per row."""
-
-    posteriors: np.ndarray
-    source_numbers: np.ndarray
-    sources: int
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        """Each document's product with a vector of a value per domain and source."""
-        of_domains, of_sources = np.split(vector, [self.posteriors.shape[1]])
-        return self.posteriors @ of_domains + of_sources[self.source_numbers]
-
-    def totals(self, amounts: np.ndarray) -> np.ndarray:
-        """How much of the documents' amounts falls to each domain and source."""
-        return np.r_[amounts @ self.posteriors, np.bincount(self.source_numbers, amounts, self.sources)]
-
-
 @dataclass(frozen=True)
 class Mixture:
-    """The steps of the descent, each a momentum and a vector, from which every document's rate follows."""
+    """The steps of the descent, from which every document's rate follows.
+
+    A step is a momentum and a value per domain. ``sources`` has each ``source_key`` with its ``terms``, one per step.
+    """
 
     classifier: DomainClassifier
-    sources: list[str]
+    sources: DataFrame
     first_rate: float
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> Memberships:
-        """The sources are numbered in order, with a last number for null and all others."""
-        numbers = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources))
-        return Memberships(posteriors, numbers.to_numpy(), len(self.sources) + 1)
+    def with_terms(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``terms`` of their ``source_key``, which are 0 for a source that was not fitted."""
+        joined = lookup_join(rows, self.sources.select("source_key", "terms"), ["source_key"])
+        return joined.withColumn("terms", F.coalesce("terms", F.array_repeat(F.lit(0.0), len(self.steps))))
+
+    def rate_function(self) -> RateFunction:
+        """Documents' rates from their posteriors and terms, in a form that can be sent to the executors."""
+        first_rate, max_rate, steps = self.first_rate, self.max_rate, self.steps
 
-    def rates(self, memberships: Memberships) -> np.ndarray:
-        rates = before = np.full(len(memberships.posteriors), self.first_rate)
-        for momentum, vector in self.steps:
-            stepped = rates + momentum * (rates - before) - memberships.times(vector)
-            rates, before = stepped.clip(0, self.max_rate), rates
-        return rates
+        def rates_of(posteriors: np.ndarray, terms: pa.Array) -> np.ndarray:
+            rates = before = np.full(len(posteriors), float(first_rate))
+            for (momentum, vector), term in zip(steps, to_matrix(terms, len(steps)).T):
+                stepped = rates + momentum * (rates - before) - posteriors @ vector - term
+                rates, before = stepped.clip(0, max_rate), rates
+            return rates
+
+        return rates_of
 
 
 def profile_documents(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
@@ -136,37 +126,56 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
 
     The squares are weighted by the inverse Gram matrix of the memberships, which makes 1 the right step size however
     much the domains overlap. Targets that no rates can meet are approached as closely as that measure allows.
+    Two sources share no tokens, so their block of that matrix is diagonal. Only its Schur complement, with a row per
+    domain, is inverted, and each source's term follows from the domains' values.
 
     Null is a source like any other that is not named. Null and empty texts have no tokens and so no say. Equal texts
     of one source get the same rate, repeated rows count again, and an empty table needs no step.
     """
     if min(*targets.domains.values(), *(targets.sources or {}).values(), targets.token_share, targets.max_rate) < 0:
         raise ValueError("Weights, the token share and the greatest rate cannot be negative.")
-    sources, pooled_weight = _separate_sources(profiles, targets)
-    mixture = Mixture(classifier, sources, min(targets.token_share, targets.max_rate), targets.max_rate)
-
-    rows, width = profiles.drop("doc_id", "draw"), len(classifier.domains) + len(sources) + 1
-    gram = _gram_matrix(summed(rows, partial(_shared_tokens, mixture), (len(classifier.domains) + 1, width)))
-    present = gram[:, len(classifier.domains) :].sum(axis=1)
-    in_domains, in_sources = np.split(present, [len(classifier.domains)])
-    budget = targets.token_share * in_sources.sum()
+    width, first_rate = len(classifier.domains), min(targets.token_share, targets.max_rate)
+    rows = profiles.select(_source_key(), "tokens", "posteriors")
+    sizes = _source_sizes(rows, width)
+    mixture = Mixture(classifier, sizes, first_rate, targets.max_rate)
+    tokens, in_domains = sizes.agg(F.sum("tokens"), _sums("in_domains", width)).first()
+    budget = targets.token_share * (tokens or 0)
     if not budget:
         return mixture
-    domain_shares = _shares(classifier.domains, targets.domains, in_domains)
-    tempered = (in_sources > 0) * np.r_[in_sources[:-1] ** targets.source_exponent, pooled_weight]
-    source_shares = _shares([*sources, None], targets.sources or {}, tempered)
-    wanted = budget * np.r_[domain_shares, source_shares]
-
-    weighting = symmetric_inverse(gram + np.diag(TOLERANCE * present + 1))
-    totals = before = mixture.first_rate * present
+    present = np.array(in_domains)
+    wanted = budget * _shares(classifier.domains, targets.domains, present)
+    start, diagonal = F.col("tokens") * float(first_rate), (1 + TOLERANCE) * F.col("tokens") + 1
+    sources = _with_wanted(sizes, targets, budget).withColumns({"total": start, "before": start})
+
+    gram = np.diag(TOLERANCE * present + 1)
+    if width:
+        eliminated = sizes.select("in_domains", -1 / diagonal)
+        gram += summed(rows.select("posteriors", "tokens").union(eliminated), partial(_gram_matrix, width), gram.shape)
+    weighting = symmetric_inverse(gram)
+
+    error, move = F.col("total") - F.col("wanted"), F.col("total") - F.col("before")
+    summary = [
+        F.bool_and(F.abs(error) <= TOLERANCE * F.col("wanted")).alias("met"),
+        F.sum(F.abs(move)).alias("moved"),
+        _sums("in_domains", width, error / diagonal).alias("errors"),
+        _sums("in_domains", width, move / diagonal).alias("moves"),
+    ]
+    of_sources = sources.agg(*summary).first()
+    totals = before = first_rate * present
     for step in range(MAX_STEPS):
-        if np.abs(totals - wanted).max() < TOLERANCE * budget:
+        if of_sources.met and np.abs(totals - wanted).max(initial=0) < TOLERANCE * budget:
             break
         momentum = step / (step + 3)
-        vector = weighting @ (totals + momentum * (totals - before) - wanted)
-        mixture = replace(mixture, steps=(*mixture.steps, (momentum, vector)))
-        totals, before = summed(rows, partial(_expected_tokens, mixture), (width,)), totals
-        if np.abs(totals - before).max() < STALLED * budget:
+        explained = np.array(of_sources.errors) + momentum * np.array(of_sources.moves)
+        vector = weighting @ (totals + momentum * (totals - before) - wanted - explained)
+        term = (error + momentum * move - _product("in_domains", vector)) / diagonal
+        stepped = sources.withColumn("terms", F.array_append("terms", term))
+        mixture = replace(mixture, sources=stepped, steps=(*mixture.steps, (momentum, vector)))
+        sources = write_scratch(_with_new_totals(rows, mixture), "sources")
+        mixture = replace(mixture, sources=sources)
+        of_sources = sources.agg(*summary, _sums("expected", width).alias("expected")).first()
+        totals, before = np.array(of_sources.expected), totals
+        if np.abs(totals - before).max(initial=of_sources.moved) < STALLED * budget:
             break
     return mixture
 
@@ -176,64 +185,98 @@ def rate_documents(profiles: DataFrame, mixture: Mixture) -> DataFrame:
 
     The draw is a hash of id and text. Rows with a null or shared id are rounded one by one, and repeated rows alike.
     """
+    rates_of, width = mixture.rate_function(), len(mixture.classifier.domains)
 
     def with_rates(batches: Batches) -> Batches:
-        return (batch.append_column("rate", pa.array(mixture.rates(_memberships(mixture, batch)))) for batch in batches)
+        for batch in batches:
+            rates = rates_of(to_matrix(batch["posteriors"], width), batch["terms"])
+            yield batch.drop_columns("terms").append_column("rate", pa.array(rates))
 
-    rated = map_batches(profiles, with_rates, f"{profiles.schema.toDDL()}, rate double")
+    rows = mixture.with_terms(profiles.select("*", _source_key())).drop("source_key")
+    rated = map_batches(rows, with_rates, f"{profiles.schema.toDDL()}, rate double")
     return rated.withColumn("copies", _copies(F.col("rate"), F.col("draw")))
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row as many times as :func:`rate_documents` gives it copies, without a shuffle."""
+    """Each row as many times as :func:`rate_documents` gives it copies.
 
-    def rates(texts: pa.Array, sources: pa.Array) -> pa.Array:
-        return pa.array(mixture.rates(mixture.memberships(mixture.classifier.posteriors(texts), sources)))
+    The rows are shuffled only if the table of sources is too large to broadcast.
+    """
+    rates_of, classifier = mixture.rate_function(), mixture.classifier
+
+    def rates(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        return pa.array(rates_of(classifier.posteriors(texts), terms))
 
-    rate = per_text(docs.sparkSession, rates, "double", F.col("text").cast("binary"), F.col("source").cast("string"))
-    rated = docs.select(F.struct("*").alias("row"), _copies(rate, _draw()).alias("copies"))
+    rows = mixture.with_terms(docs.select(F.struct("*").alias("row"), _source_key(), _draw().alias("draw")))
+    rate = per_text(docs.sparkSession, rates, "double", F.col("row.text").cast("binary"), F.col("terms"))
+    rated = rows.select("row", _copies(rate, F.col("draw")).alias("copies"))
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
-def _separate_sources(profiles: DataFrame, targets: MixTargets) -> tuple[list[str], float]:
-    """The sources with a target of their own, in order, and the sum of the weights that all others have by default."""
-    sizes = profiles.groupBy("source").agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0)
-    largest = sizes.dropna().orderBy(F.desc("tokens"), "source").limit(targets.separate_sources)
-    sources = sorted(targets.sources or (row.source for row in largest.collect()))
-    pooled = sizes.where(F.isnull("source") | ~F.col("source").isin(sources))
-    return sources, pooled.agg(F.sum(F.pow("tokens", F.lit(targets.source_exponent)))).first()[0] or 0.0
+def _source_key() -> Column:
+    """The source as a join key that is never null, and that tells null from every name."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
 
 
-def _draw() -> Column:
-    return document_draw("mixture")
+def _source_sizes(rows: DataFrame, width: int) -> DataFrame:
+    """A stored table of each source's ``tokens`` and how many of them are ``in_domains``, with no ``terms`` yet."""
+    in_domains = _sums("posteriors", width, F.col("tokens")).alias("in_domains")
+    sizes = rows.groupBy("source_key").agg(F.sum("tokens").alias("tokens"), in_domains)
+    return write_scratch(sizes.withColumn("terms", F.array().cast("array<double>")), "sources")
 
 
-def _copies(rate: Column, draw: Column) -> Column:
-    return F.floor(rate + draw).cast("int")
+def _with_wanted(sizes: DataFrame, targets: MixTargets, budget: float) -> DataFrame:
+    """Add the tokens ``wanted`` of each source. If no named one occurs, the weights follow the sizes."""
+    weights = [F.pow("tokens", F.lit(targets.source_exponent))]
+    if targets.sources:
+        named = pa.table({"source": list(targets.sources), "weight": list(map(float, targets.sources.values()))})
+        named = sizes.sparkSession.createDataFrame(named).select(_source_key(), "weight")
+        sizes = lookup_join(sizes, named, ["source_key"])
+        weights.insert(0, F.coalesce("weight", F.lit(0.0)))
+    weights = [F.when(F.col("tokens") > 0, weight).otherwise(0.0) for weight in weights]
+    sums = sizes.agg(*map(F.sum, weights)).first()
+    return sizes.withColumn("wanted", next(weight * (budget / total) for weight, total in zip(weights, sums) if total))
 
 
-def _shares(names: Sequence[str | None], weights: Mapping[str, float], default: np.ndarray) -> np.ndarray:
-    chosen = np.array([weights.get(name, 0.0) for name in names]) * (default > 0)
-    return chosen / chosen.sum() if chosen.any() else default / (default.sum() or 1)
+def _with_new_totals(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """The sources with the ``total`` of tokens that the rates give each, and how many are ``expected`` per domain."""
+    rates_of, width = mixture.rate_function(), len(mixture.classifier.domains)
+
+    def per_source(batches: Batches) -> Batches:
+        for batch in batches:
+            posteriors, keys = to_matrix(batch["posteriors"], width), batch["source_key"].dictionary_encode()
+            amounts = rates_of(posteriors, batch["terms"]) * batch["tokens"].to_numpy()
+            sums = np.array([np.bincount(keys.indices.to_numpy(), amounts * share) for share in (1.0, *posteriors.T)])
+            yield pa.record_batch([keys.dictionary, sums[0], to_lists(sums[1:].T)], ["source_key", "total", "expected"])
+
+    parts = map_batches(mixture.with_terms(rows), per_source, "source_key string, total double, expected array<double>")
+    totals = parts.groupBy("source_key").agg(F.sum("total").alias("total"), _sums("expected", width).alias("expected"))
+    kept = "source_key", "tokens", "in_domains", "wanted", "terms", F.col("total").alias("before")
+    return mixture.sources.select(*kept).join(totals, "source_key")
+
+
+def _sums(arrays: str, width: int, factor: Column | float = 1.0) -> Column:
+    return F.array(*(F.sum(F.col(arrays)[at] * factor) for at in range(width))).cast("array<double>")
 
 
-def _memberships(mixture: Mixture, batch: pa.RecordBatch) -> Memberships:
-    return mixture.memberships(to_matrix(batch["posteriors"], len(mixture.classifier.domains)), batch["source"])
+def _product(arrays: str, vector: np.ndarray) -> Column:
+    return sum((F.col(arrays)[at] * value for at, value in enumerate(vector.tolist())), F.lit(0.0))
 
 
-def _shared_tokens(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
-    """How each domain's tokens fall to the domains and sources, and in a last row how all tokens do."""
-    memberships, tokens = _memberships(mixture, batch), batch["tokens"].to_numpy()
-    return np.array([memberships.totals(tokens * share) for share in (*memberships.posteriors.T, 1.0)])
+def _draw() -> Column:
+    return document_draw("mixture")
+
+
+def _copies(rate: Column, draw: Column) -> Column:
+    return F.floor(rate + draw).cast("int")
 
 
-def _gram_matrix(shared_tokens: np.ndarray) -> np.ndarray:
-    """Two sources share no tokens, so the domains' rows and the diagonal are all there is to it."""
-    gram, of_domains = np.diag(shared_tokens[-1]), shared_tokens[:-1]
-    gram[: len(of_domains)], gram[:, : len(of_domains)] = of_domains, of_domains.T
-    return gram
+def _shares(names: Sequence[str], weights: Mapping[str, float], default: np.ndarray) -> np.ndarray:
+    chosen = np.array([weights.get(name, 0.0) for name in names]) * (default > 0)
+    return chosen / chosen.sum() if chosen.any() else default / (default.sum() or 1)
 
 
-def _expected_tokens(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
-    memberships = _memberships(mixture, batch)
-    return memberships.totals(mixture.rates(memberships) * batch["tokens"].to_numpy())
+def _gram_matrix(width: int, batch: pa.RecordBatch) -> np.ndarray:
+    """The sum of the outer products of the first column's vectors, weighted by the second column."""
+    vectors = to_matrix(batch[0], width)
+    return (vectors.T * batch[1].to_numpy()) @ vectors
