@@ -99,6 +99,20 @@ def test_values_in_a_credential_context_are_graded_unless_they_are_stand_ins(tex
     assert {text[span.start : span.end]: span.kind for span in find_secrets(text) if span.guess_bits} == graded
 
 
+def test_the_words_of_the_corpus_are_weak_values_and_a_secret_does_not_list_itself(spark):
+    # The sentences and passwords are made up for the test.
+    graded = {
+        "Chocolate, and more chocolate: the recipe is incorrect.": [],
+        "password=chocolate": ["weak"],
+        "pwd: Ch0colate1987": ["weak"],
+        "the password is chocolate": ["weak"],
+        "the password is incorrect": [],
+        "the password is xqvbzkwptmrj, so type xqvbzkwptmrj": ["strong"],
+    }
+    found = by_id(scan_secrets(documents(spark, graded)), "spans")
+    assert {text: [span.kind for span in found[n] if span.guess_bits] for n, text in enumerate(graded)} == graded
+
+
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_spans_of_a_known_shape_always_stay_and_every_span_is_hinted_at(text):
     spans = find_secrets(text)

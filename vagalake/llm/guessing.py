@@ -9,8 +9,9 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
@@ -29,8 +30,6 @@ PLACEHOLDER_WORDS = """
     string value required optional true false
 """.split()
 CREDENTIAL_WORDS = "password passwd secret token api key access".split()
-RANKS = {word: rank for rank, word in enumerate(dict.fromkeys(COMMON_WORDS + PLACEHOLDER_WORDS + CREDENTIAL_WORDS), 1)}
-WORD_PREFIXES = {word[:size] for word in RANKS for size in range(1, len(word) + 1)}
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Digits and signs that stand in for letters; 1 may be either i or l.
 SUBSTITUTIONS = (str.maketrans("@43015$7!", "aaeoissti"), str.maketrans("@43015$7!", "aaeolssti"))
@@ -69,19 +68,35 @@ class Segment(NamedTuple):
     bits: float
 
 
+class WordList:
+    """The words that an attacker tries: those common in passwords, and then the given ones, the likelier first."""
+
+    def __init__(self, words: Iterable[str] = ()) -> None:
+        ranked = dict.fromkeys(chain(COMMON_WORDS, PLACEHOLDER_WORDS, CREDENTIAL_WORDS, words))
+        self.ranks = {word: rank for rank, word in enumerate(ranked, 1)}
+        self._sorted = sorted(ranked)
+
+    def has_prefix(self, prefix: str) -> bool:
+        at = bisect_left(self._sorted, prefix)
+        return at < len(self._sorted) and self._sorted[at].startswith(prefix)
+
+
+PASSWORD_WORDS = WordList()
+
+
 def guess_bits(segments: list[Segment]) -> float:
     """The cost of a whole segmentation; 0 for the empty value."""
     return sum(segment.bits + SEGMENT_BITS for segment in segments)
 
 
-def cheapest_segmentation(value: str) -> list[Segment]:
+def cheapest_segmentation(value: str, words: WordList = PASSWORD_WORDS) -> list[Segment]:
     """The segments, in order, that cover the value at the least cost. Time is linear in the value's length.
 
     Brute force costs the same for every character, so of all places where a brute-force span could start, only the
     best so far has to be remembered.
     """
     ending_at = defaultdict(list)
-    for segment in pattern_matches(value):
+    for segment in pattern_matches(value, words):
         ending_at[segment.end].append(segment)
 
     per_character = brute_force_bits(value)
@@ -101,9 +116,9 @@ def cheapest_segmentation(value: str) -> list[Segment]:
     return segments[::-1]
 
 
-def pattern_matches(value: str) -> Iterator[Segment]:
+def pattern_matches(value: str, words: WordList = PASSWORD_WORDS) -> Iterator[Segment]:
     """Every word, date, repeat and keyboard walk in the value."""
-    return chain(_words(value), _dates(value), _repeats(value), _walks(value))
+    return chain(_words(value, words), _dates(value), _repeats(value, words), _walks(value))
 
 
 def brute_force_bits(value: str) -> float:
@@ -113,16 +128,16 @@ def brute_force_bits(value: str) -> float:
     return math.log2(pool + OTHER_CHARACTERS * bool(characters.difference(*ALPHABETS)) or 1)
 
 
-def _words(value: str) -> Iterator[Segment]:
+def _words(value: str, words: WordList) -> Iterator[Segment]:
     lower = value.translate(LOWER_CASE)
     for plain in dict.fromkeys(lower.translate(table) for table in SUBSTITUTIONS):
         for start in range(len(plain)):
             end = start + 1
-            while end <= len(plain) and (word := plain[start:end]) in WORD_PREFIXES:
-                if word in RANKS:
+            while end <= len(plain) and words.has_prefix(word := plain[start:end]):
+                if word in words.ranks:
                     typed = value[start:end]
                     changed = 1 if typed == word.upper() else sum(map(str.__ne__, typed, word))
-                    yield Segment("word", start, end, math.log2(RANKS[word]) + changed)
+                    yield Segment("word", start, end, math.log2(words.ranks[word]) + changed)
                 end += 1
 
 
@@ -131,14 +146,14 @@ def _dates(value: str) -> Iterator[Segment]:
         yield from (Segment("date", *match.span(1), math.log2(guesses)) for match in pattern.finditer(value))
 
 
-def _repeats(value: str) -> Iterator[Segment]:
+def _repeats(value: str, words: WordList) -> Iterator[Segment]:
+    unit_bits = lru_cache(maxsize=4096)(_unit_bits)
     for match in REPEAT.finditer(value):
-        yield Segment("repeat", *match.span(), _unit_bits(match[1]) + math.log2(len(match[0]) / len(match[1])))
+        yield Segment("repeat", *match.span(), unit_bits(match[1], words) + math.log2(len(match[0]) / len(match[1])))
 
 
-@lru_cache(maxsize=4096)
-def _unit_bits(unit: str) -> float:
-    return guess_bits(cheapest_segmentation(unit)) - SEGMENT_BITS
+def _unit_bits(unit: str, words: WordList) -> float:
+    return guess_bits(cheapest_segmentation(unit, words)) - SEGMENT_BITS
 
 
 def _walks(value: str) -> Iterator[Segment]:
