@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vagalake.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -68,6 +70,36 @@ def write_scratch(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """Tables in the shared folder that only the block of a ``with`` statement needs. They are removed when it ends.
+
+    Only folders that this object has made are ever removed.
+    """
+
+    def __init__(self) -> None:
+        self._made: list[tuple[DataFrame, Folder]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(table for table, _ in self._made))
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """The rows as :func:`write_scratch` stores them."""
+        folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, label))
+        rows.write.parquet(folder.path)
+        self._made.append((rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder))
+        return self._made[-1][0]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove some of the tables now, such as a loop's step once the next is stored. Others are passed over."""
+        for made in [made for made in self._made if any(made[0] is table for table in tables)]:
+            system, path = made[1].resolved()
+            system.delete(path, True)
+            self._made = [other for other in self._made if other is not made]
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Blocks lost with an executor are recomputed."""

@@ -96,6 +96,10 @@ class Folder:
             options[0] = hadoop.Options.Rename.OVERWRITE
             hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, destination, options)
 
+    def resolved(self):
+        """The Hadoop file system and path."""
+        return self._resolve(self.path)
+
     def _resolve(self, text: str):
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(text)
