@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import tracemalloc
 from collections.abc import Callable, Iterable
@@ -49,6 +50,29 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return frame(spark, ODD_ROWS, DOCUMENTS).withColumns({name: F.lit(name) for name in CLASHING})
 
 
+EMBEDDINGS = "vec_id long, embedding array<float>, label int"
+ODD_EMBEDDINGS = [
+    (1, [1.0, 0.5, 0.0], 0),
+    (2, [1.0, 0.0, 0.25], 0),
+    (2, [1.0, 0.0, 0.25], 0),
+    (3, [0.5, 0.25], 1),
+    (None, [0.5, 0.5, 0.5], 1),
+    (4, [0.5, 0.0, -1.0], None),
+    (5, [], 1),
+    (6, [0.5, 0.25, 0.0], 1),
+    (7, None, 1),
+    (8, [0.5, None, 0.5], 1),
+    (9, [math.nan, 0.5, 0.5], 0),
+    (10, [0.5, -math.inf, 0.5], 1),
+]
+
+
+def odd_embeddings(spark: SparkSession) -> DataFrame:
+    """Nulls in every column, short and broken vectors, ties, a repeated row, and columns with clashing names."""
+    clashing = [*CLASHING, "whitened", "block", "signs", "all", "anchor_id", "place"]
+    return frame(spark, ODD_EMBEDDINGS, EMBEDDINGS).withColumns({name: F.lit(name) for name in clashing})
+
+
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
