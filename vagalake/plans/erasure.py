@@ -15,7 +15,7 @@ from vagalake.functions.values import id_from_digits, is_true
 from vagalake.operators.joins import lookup_join
 from vagalake.plans.runs import refresh_month
 from vagalake.plans.workspace import RECIPES, Workspace
-from vagalake.session import concurrently, write_scratch
+from vagalake.session import Scratch, concurrently
 from vagalake.settings import REPORT_MONTH
 from vagalake.sources.datasets import DAY_COLUMNS, Dataset
 from vagalake.sources.files import small_table
@@ -50,13 +50,15 @@ def erase_from_lake(lake: Lake, candidates: DataFrame, datasets: Iterable[Datase
     """Erase a table of ``usr_id`` values, of any size, from the stored datasets, and report on each stored day.
 
     A candidate's rows are deleted. A recruiter's search stays, with null in place of the candidate and their résumé.
-    Only days that hold a listed candidate are rewritten. Running it again completes a stopped erasure and otherwise
-    changes nothing. The sources are not touched, so erase there too before a day is loaded again.
+    Only days that hold a listed candidate are rewritten. Running it again completes a stopped erasure, also in the
+    rows written since, and otherwise changes nothing. No copy of the list is left behind. The sources are not touched,
+    so erase there too before a day is loaded again.
     """
     ids = candidates.select(F.col("usr_id").cast("bigint").alias("_erased"))
-    listed = write_scratch(ids.dropna().distinct(), "erased")
     stored = [dataset for dataset in datasets if lake.folder(dataset).exists()]
-    reports = concurrently(lake.spark, partial(_erase_from_dataset, lake, listed), stored)
+    with Scratch() as scratch:
+        listed = scratch.store(ids.dropna().distinct(), "erased")
+        reports = concurrently(lake.spark, partial(_erase_from_dataset, lake, listed), stored)
     return small_table(lake.spark, (row for report in reports for row in report), REPORT_SCHEMA)
 
 

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 # Leaves out what other tools drop beside the data, such as ``part-0.parquet.tmp``.
 PARQUET_FILES = "*.parquet"
 
+# The option that sets what the names of written files start with, and its value for a write that replaces partitions.
+FILE_PREFIX, WHOLE_PARTITION = "mapreduce.output.basename", "whole"
+
 # Under these settings Spark answers a count from the files' footers alone.
 FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
@@ -42,6 +45,26 @@ class Folder:
         system, path = self._resolve(self.path)
         return system.getContentSummary(path).getLength()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file in this folder."""
+        system, path = self._resolve(f"{self.path}/{name}")
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small file in this folder by a rename, so that a reader finds the old text or all of the new one."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        system, path = self._resolve(f"{self.path}/{draft}")
+        stream = system.create(path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, self, name)
+
     @contextmanager
     def temporary(self) -> Iterator[Folder]:
         """A new subfolder that is removed again after the block, unless the block fails."""
@@ -131,7 +154,9 @@ def write_partitions(
 
     Spark writes a replacement aside and renames it into place once the job has succeeded; other partitions are
     not touched. The rows are rebalanced, which gives a small partition one file and spreads a large one over many
-    tasks. Rows that come ``clustered``, from files partitioned the same way, are spared that shuffle.
+    tasks. Rows that come ``clustered``, from files partitioned the same way, are spared that shuffle. A file's name
+    tells whether its write replaced the partition, which is how a pending rewrite knows that it is out of date.
     """
     writer = (rows if clustered else rows.hint("rebalance", *partition_by)).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite" if replace else "append")
+    writer.option("partitionOverwriteMode", "dynamic").option(FILE_PREFIX, WHOLE_PARTITION if replace else "added")
+    writer.parquet(path, "overwrite" if replace else "append")

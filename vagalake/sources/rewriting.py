@@ -1,69 +1,180 @@
-"""Replacing stored days by rows made from those very days, so that no stop can lose what only the lake holds."""
+"""Replacing stored days by rows made from those very days, as an optimistic commit.
+
+A rewrite takes no lock. It writes its rows aside, with a manifest of the files that it made them from, and before
+it publishes a day it compares that day's files with the manifest:
+
+- **Reloaded.** A write has replaced the day whole. Its rows are the newer ones, so the day is left alone.
+- **Added to.** All that was read is still there, and more. The day is left alone, and made again from all its files.
+- **Unchanged.** The day is published.
+- **Half replaced.** Publishing was stopped, and files that were read are gone. The day is published again, together
+  with the rows of whatever files have been added since.
+
+So other jobs may write to a dataset while a rewrite makes its rows, and between a stop and the restart. Only the one
+job that publishes the days must not overlap with another writer of those days.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
+import json
+import uuid
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict, dataclass, replace
+from datetime import date
+from enum import Enum, auto
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from vagalake.days import Days
 from vagalake.session import concurrently
 from vagalake.sources.datasets import DAY_COLUMNS, Dataset
-from vagalake.sources.files import PARQUET_FILES, Folder
-from vagalake.sources.lake import Lake
+from vagalake.sources.files import FILE_PREFIX, WHOLE_PARTITION, Folder
+from vagalake.sources.lake import Lake, files_by_day
 
 # The folder inside a dataset that holds the new days meanwhile. Readers pass over names with an underscore.
 STAGING = "_rewrite"
-READY, PUBLISHED = "_ready", "_published"
-DAY_FOLDERS = "year=*/month=*/day=*"
+MANIFEST, PUBLISHED = "_manifest.json", "_published.json"
+ATTEMPTS = 5
 
 Change = Callable[[DataFrame], DataFrame]
 
 
+class RewriteConflict(RuntimeError):
+    """Other jobs changed some days during every attempt to rewrite them. Those days are as the others left them."""
+
+
+class DayState(Enum):
+    RELOADED = auto()
+    ADDED_TO = auto()
+    UNCHANGED = auto()
+    HALF_REPLACED = auto()
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """What a rewrite has ready.
+
+    Attributes:
+        prefix: what the names of the files that it publishes start with.
+        sources: per ISO day, the files whose rows it holds, relative to the dataset. Spark never reuses a name.
+        parts: the folders that hold those rows, relative to the dataset.
+    """
+
+    prefix: str
+    sources: dict[str, list[str]]
+    parts: list[str]
+
+    @classmethod
+    def load(cls, staging: Folder) -> Manifest | None:
+        return cls(**json.loads(staging.read_text(MANIFEST))) if (staging / MANIFEST).exists() else None
+
+    def save(self, staging: Folder) -> Manifest:
+        staging.write_text(MANIFEST, json.dumps(asdict(self)))
+        return self
+
+    @property
+    def days(self) -> Days:
+        return Days.of(map(date.fromisoformat, self.sources))
+
+    def unknown(self, day: date, files: Iterable[str]) -> list[str]:
+        """Those of a day's files that the rewrite has neither read nor published."""
+        known = set(self.sources[str(day)])
+        return [name for name in files if name not in known and not _is_named(name, self.prefix)]
+
+    def state(self, day: date, files: Collection[str]) -> DayState:
+        """What has happened to a day that now has these files."""
+        unknown = self.unknown(day, files)
+        if any(_is_named(name, WHOLE_PARTITION) for name in unknown):
+            return DayState.RELOADED
+        if not set(self.sources[str(day)]) <= set(files) or any(_is_named(name, self.prefix) for name in files):
+            return DayState.HALF_REPLACED
+        return DayState.ADDED_TO if unknown else DayState.UNCHANGED
+
+
 def rewrite_days(
     lake: Lake, dataset: Dataset, days: Days, change: Change, arrange: Change | None = None, rows_per_file: int = 0
 ) -> None:
     """Replace some stored days by ``change`` of their rows, undeclared columns included. Other days are not touched.
 
-    The new rows are written aside and marked ready before any day is replaced, and that copy is removed at the end.
-    ``arrange`` lays them out over the tasks that write the days, in files of at most ``rows_per_file`` rows. A day
-    that loses all its rows keeps one file without any, and so counts as not stored.
-
-    After a stop, call :func:`finish_rewrite` before anything else writes to the dataset.
+    ``arrange`` lays the new rows out over the tasks that write the days, in files of at most ``rows_per_file`` rows.
+    A day that loses all its rows keeps one file without any, and so counts as not stored. Days that another job
+    changes meanwhile are made again, and after ``ATTEMPTS`` tries :class:`RewriteConflict` names those that are left.
     """
-    if not days:
-        return
-    rows = change(lake.read_all_columns(dataset, days, day_type="string"))
-    with (lake.folder(dataset) / STAGING).holding(rows, DAY_COLUMNS) as staging:
-        for folder in {name.rpartition("/")[0] for names in lake.day_files(dataset, days).values() for name in names}:
-            (staging / folder).create()
-        (staging / READY).create()
-        _publish(lake, dataset, staging, arrange, rows_per_file)
+    finish_rewrite(lake, dataset)
+    for _ in range(ATTEMPTS):
+        if days:
+            days = _attempt(lake, dataset, days, change, arrange, rows_per_file)
+    if days:
+        raise RewriteConflict(f"{dataset} kept changing on {days}; rewrite those days once they are complete.")
 
 
 def finish_rewrite(lake: Lake, dataset: Dataset) -> None:
-    """Complete a rewrite that was stopped once its rows were ready, and write over whatever one has left aside."""
+    """Publish what a stopped rewrite had ready and is still valid, and write over whatever it has left aside.
+
+    No row that was written since the stop is lost. Such rows have not been changed, so run the stopped job again.
+    """
     staging = lake.folder(dataset) / STAGING
-    if (staging / READY).exists():
-        _publish(lake, dataset, staging)
+    if manifest := Manifest.load(staging):
+        _publish(lake, dataset, manifest)
     if staging.exists():
         with staging.holding(lake.read(dataset, Days()), DAY_COLUMNS):
             pass
 
 
+def _attempt(
+    lake: Lake, dataset: Dataset, days: Days, change: Change, arrange: Change | None, rows_per_file: int
+) -> Days:
+    """Rewrite the days as they are listed now, and return those that have changed by the time the rows are ready."""
+    stored = lake.read_all_columns(dataset, days, day_type="string")
+    sources = {str(day): names for day, names in files_by_day(stored).items() if day in days}
+    with (lake.folder(dataset) / STAGING).holding(change(stored), DAY_COLUMNS) as staging:
+        manifest = Manifest(f"rewritten-{uuid.uuid4().hex[:12]}", sources, [STAGING]).save(staging)
+        return _publish(lake, dataset, manifest, arrange, rows_per_file)
+
+
 def _publish(
-    lake: Lake, dataset: Dataset, staging: Folder, arrange: Change | None = None, rows_per_file: int = 0
-) -> None:
-    target = lake.folder(dataset)
-    rows = lake.read_all_columns(replace(dataset, name=f"{dataset.name}/{STAGING}"), day_type="string")
-    writer = (arrange(rows) if arrange else rows).write
-    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+    lake: Lake, dataset: Dataset, manifest: Manifest, arrange: Change | None = None, rows_per_file: int = 0
+) -> Days:
+    """Replace the days that the manifest is still valid for, and return the others. It may be repeated at will."""
+    target, files = lake.folder(dataset), lake.day_files(dataset, manifest.days)
+    states = {day: manifest.state(day, files.get(day, ())) for day in manifest.days}
+    valid = Days.of(day for day, state in states.items() if state in (DayState.UNCHANGED, DayState.HALF_REPLACED))
+    if added := {day: names for day in valid if (names := manifest.unknown(day, files.get(day, ())))}:
+        manifest = _carry_over(target, manifest, added)
+
+    parts = [replace(dataset, name=f"{dataset.name}/{part}") for part in manifest.parts]
+    tables = [lake.read_all_columns(part, valid, day_type="string") for part in parts]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    if arrange and len(tables) == 1:
+        rows = arrange(rows)
+    named = {FILE_PREFIX: manifest.prefix}
+    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file, **named)
     writer.parquet(target.path, "overwrite", list(DAY_COLUMNS))
 
     def leave_empty(folder: str) -> None:
-        rows.drop(*DAY_COLUMNS).limit(0).write.parquet((target / folder).path, "overwrite")
+        rows.drop(*DAY_COLUMNS).limit(0).write.options(**named).parquet((target / folder).path, "overwrite")
+
+    read = _folders(chain.from_iterable(manifest.sources[str(day)] for day in valid))
+    filled = _folders(chain.from_iterable(names for table in tables for names in files_by_day(table).values()))
+    concurrently(lake.spark, leave_empty, read - filled)
+    (target / STAGING).move(MANIFEST, target / STAGING, PUBLISHED)
+    return manifest.days - valid
+
+
+def _carry_over(target: Folder, manifest: Manifest, added: dict[date, list[str]]) -> Manifest:
+    """Copy the rows of files that were added to half-replaced days aside too, before those days are written over."""
+    part, paths = f"{STAGING}/_added-{uuid.uuid4().hex[:12]}", [(target / name).path for name in chain(*added.values())]
+    own_columns = target.spark.read.options(mergeSchema=True).parquet(*paths).schema.toDDL()
+    schema = ", ".join([own_columns, *(f"{name} string" for name in DAY_COLUMNS)])
+    target.read(schema, list(chain(*added.values()))).write.parquet((target / part).path, partitionBy=list(DAY_COLUMNS))
+    sources = manifest.sources | {str(day): manifest.sources[str(day)] + names for day, names in added.items()}
+    return replace(manifest, sources=sources, parts=[*manifest.parts, part]).save(target / STAGING)
+
+
+def _folders(names: Iterable[str]) -> set[str]:
+    return {name.rpartition("/")[0] for name in names}
+
 
-    filled = {name.rpartition("/")[0] for name in staging.matching(f"{DAY_FOLDERS}/{PARQUET_FILES}")}
-    concurrently(lake.spark, leave_empty, set(staging.matching(DAY_FOLDERS)) - filled)
-    staging.move(READY, staging, PUBLISHED)
+def _is_named(name: str, prefix: str) -> bool:
+    return name.rpartition("/")[2].startswith(f"{prefix}-")
