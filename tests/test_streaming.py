@@ -100,9 +100,9 @@ def test_a_late_search_rewrites_only_the_partitions_of_its_own_recruiter_and_ses
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("most_keys", "narrowed"), [(10, True), (1, False)])
-def test_stored_rows_are_cut_down_to_a_small_batch_before_they_are_shuffled(spark, monkeypatch, most_keys, narrowed):
-    monkeypatch.setattr("vagalake.operators.joins.BROADCAST_KEYS", most_keys)
+@pytest.mark.parametrize(("most_blocks", "narrowed"), [(10, True), (0, False)])
+def test_stored_rows_are_cut_down_to_a_small_batch_before_they_are_shuffled(spark, monkeypatch, most_blocks, narrowed):
+    monkeypatch.setattr("vagalake.operators.bloom.MAX_BLOCKS", most_blocks)
     fresh = rows_not_in(spark.range(998, 1002), spark.range(1000))
     assert ("BroadcastHashJoin" in executed_plan(fresh)) == narrowed
     assert rows_of(fresh) == [(1000,), (1001,)]

@@ -11,12 +11,10 @@ from pyspark.sql.types import DateType
 
 from vagalake.functions.times import time_slot
 from vagalake.functions.values import is_true
+from vagalake.operators.bloom import KeyFilter
 from vagalake.operators.ordered import first_per_key, with_previous
 from vagalake.session import materialize
 
-# The most keys, as 8-byte hashes, that are sent to every executor.
-BROADCAST_KEYS = 2_000_000
-
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -42,13 +40,10 @@ def lookup_join(
 def split_by_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """At least those ``stored`` rows whose keys occur in ``batch``, and the rest, told apart without a shuffle.
 
-    The batch is counted first. If it is too large to broadcast, all rows are left to the shuffle that follows.
+    A batch with too many keys for a Bloom filter of bounded size leaves all rows to the shuffle that follows.
     """
-    if batch.count() > BROADCAST_KEYS:
-        return stored, stored.limit(0)
-    key = F.xxhash64(*(F.col(name).cast(stored.schema[name].dataType) for name in keys))
-    wanted, is_wanted = F.broadcast(batch.select(key.alias("_wanted"))), key == F.col("_wanted")
-    return stored.join(wanted, is_wanted, "left_semi"), stored.join(wanted, is_wanted, "left_anti")
+    wanted = KeyFilter.of(batch, keys)
+    return wanted.passing(stored), wanted.rejected(stored)
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,13 +106,13 @@ def asof_join(
 
     ``prefer`` orders right rows of the same time. Both sides are merged into a timeline and reduced to one row per
     side, key and time before it is shuffled. On it, each left time takes over the right row before it.
+
+    A Bloom filter of the left keys drops the other right rows where they are read, so a small batch that is joined
+    to a long history shuffles little more than its own keys' rows.
     """
     payload = [column for column in right.columns if column not in keys]
     by_day = right.schema[right_time].dataType == DateType()
-    right = right.dropna(subset=[*keys, right_time])
-    if not by_day:
-        # A timeline of instants is sorted and stored, so it pays to leave out the keys that nobody asks for.
-        right = lookup_join(right, left.select(*keys).distinct(), keys, "left_semi")
+    right = narrowed_to(right.dropna(subset=[*keys, right_time]), left, keys)
     offers = right.withColumns({"_at": F.col(right_time), "_asks": F.lit(False)})
     asks = left.select(*keys, F.col(left_time).alias("_at"), F.lit(True).alias("_asks")).dropna()
     events = first_per_key(offers.unionByName(asks, allowMissingColumns=True), [*keys, "_at", "_asks"], prefer)
