@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import random
 from datetime import datetime
 from functools import partial
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.frames import assert_gives, frame
 from vagalake.functions.channels import apply_channel, service_channel, status_class
 from vagalake.functions.json_text import (
+    SEAL_KEY,
     compact_object,
     is_json_object,
     nested_object,
@@ -134,6 +137,30 @@ def test_only_one_complete_object_is_a_json_object(spark):
     assert_gives(spark, is_json_object, cases | dict.fromkeys(MALFORMED, False))
 
 
+def test_any_valid_object_is_read_whatever_its_keys_and_size(spark):
+    values = ["1", '"x"', "null", "[{}]", '{"_seal":1}', "[" * 3000 + "]" * 3000, "9" * 2000]
+    entries = [f'"{key}":{value}' for key in ("_seal", SEAL_KEY, "_items", "_suspect", "") for value in values]
+    texts = [f'{{{entry},"b":"z",{entry}}}' for entry in entries]
+    assert_gives(spark, is_json_object, dict.fromkeys(texts, True))
+    parsed = with_json(frame(spark, [(text,) for text in texts], "text string"), "body", F.col("text"), "b string")
+    assert {row.body for row in parsed.collect()} == {("z",)}
+
+
+def test_damaged_objects_are_judged_as_pythons_parser_judges_them(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # The texts are corrupted on purpose for the test.
+    chance, valid = random.Random(1), '{"a":[1,{"b":"c\\n"},-2.5e3],"_seal":null,"d":{"e":true}}'
+    pieces = ["", *'{}[],:"\\0 ', "]}", "},{", ',{"_seal":1}]}']
+    cuts = (sorted(chance.choices(range(len(valid) + 1), k=2)) for _ in range(3000))
+    texts = {valid[:first] + chance.choice(pieces) + valid[stop:] for first, stop in cuts}
+    assert_gives(spark, is_json_object, {text: is_object(text) for text in texts})
+
+
 def test_malformed_json_has_no_fields_but_a_misshapen_field_spares_its_siblings(spark):
     texts = frame(spark, [(text,) for text in ['{"a":[1],"b":"z"}', *MALFORMED]], "text string")
     parsed = with_json(texts, "body", F.col("text"), "a struct<x string>, b string")

@@ -2,7 +2,8 @@
 
 On its own, ``from_json`` ignores whatever follows the first value and may hand back the fields it read before
 a text was cut off. Here a document is put in a list between two seals, which hold a number that no document can
-know. The list is read as just those three entries only if the document is exactly one well-formed value.
+know. The list is read as just those three entries only if the document is exactly one well-formed value. What the
+document itself has under the seals' key is never looked at, so no key is reserved.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser's own limits would refuse valid documents.
+UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 STARTS_AS_OBJECT = r"^[ \t\r\n]*\{"
 
 # Everything up to the next number with a fraction or exponent that stands outside a string, and that number.
@@ -23,6 +26,7 @@ UP_TO_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
 FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 
 SEAL = secrets.randbits(62)
+SEAL_KEY = f"seal_{SEAL}"
 # A fraction passes the parser unchanged as a string that starts with this mark.
 KEPT_NUMBER = f"kept-{SEAL}:"
 MAY_HOLD_FRACTION = r"[:,\[]\s*-?\d+[.eE]"
@@ -30,16 +34,18 @@ MAY_HOLD_FRACTION = r"[:,\[]\s*-?\d+[.eE]"
 
 def _read_sealed(text: Column, fields: Sequence[str] = ()) -> Column:
     """``_items``, the document between its seals, and ``_suspect``, which is null if all was as declared."""
-    seal = f'{{"_seal":{SEAL}}}'
+    seal = f'{{"{SEAL_KEY}":"{SEAL}"}}'
     return F.from_json(
         F.concat(F.lit(f'{{"_items":[{seal},'), text, F.lit(f",{seal}]}}")),
-        f"_items array<struct<{', '.join([*fields, '_seal long'])}>>, _suspect string",
-        {**STRICT, "columnNameOfCorruptRecord": "_suspect"},
+        f"_items array<struct<{', '.join([*fields, SEAL_KEY + ' string'])}>>, _suspect string",
+        {**STRICT, **UNLIMITED, "columnNameOfCorruptRecord": "_suspect"},
     )
 
 
 def _is_sealed(parsed: Column) -> Column:
-    return parsed["_items"]["_seal"].eqNullSafe(F.array(F.lit(SEAL), F.lit(None), F.lit(SEAL)))
+    """Whether there are three entries and the outer ones are seals. ``parsed`` is used once, and so computed once."""
+    marks = F.transform(parsed["_items"][SEAL_KEY], lambda seal, at: (at == 1) | seal.eqNullSafe(str(SEAL)))
+    return marks.eqNullSafe(F.array_repeat(F.lit(True), 3))
 
 
 def _is_well_formed(text: Column) -> Column:
@@ -67,7 +73,7 @@ def with_json(rows: DataFrame, name: str, text: Column, fields: str) -> DataFram
         return F.when(_is_sealed(parsed), read)
 
     parsed = rows.withColumn(name, F.explode(F.transform(F.array(_read_sealed(text, [fields])), document)))
-    return parsed.withColumn(name, F.col(name).dropFields("_seal"))
+    return parsed.withColumn(name, F.col(name).dropFields(SEAL_KEY))
 
 
 def _lists_of_objects(schema: StructType, prefix: str = "") -> Iterator[tuple[str, StructType]]:
@@ -81,7 +87,7 @@ def _lists_of_objects(schema: StructType, prefix: str = "") -> Iterator[tuple[st
 
 def _entry_by_entry(text: Column, entry_type: StructType) -> Column:
     """A list of objects in which other values are null. Read as a whole, one of those would void the list."""
-    entries = F.from_json(text, "array<string>")
+    entries = F.from_json(text, "array<string>", UNLIMITED)
     return F.transform(entries, lambda entry: F.when(entry.startswith("{"), F.from_json(entry, entry_type)))
 
 
@@ -133,7 +139,7 @@ def top_level_values(text: Column) -> Column:
         return F.when(value.rlike(r"^[\[{].*\\uD"), _unescape_surrogates(shown)).otherwise(shown)
 
     hidden = F.when(text.rlike(MAY_HOLD_FRACTION), _hide_fractions(text)).otherwise(text)
-    return F.transform_values(F.from_json(hidden, "map<string,string>"), as_written)
+    return F.transform_values(F.from_json(hidden, "map<string,string>", UNLIMITED), as_written)
 
 
 def with_object_keys(rows: DataFrame, column: str, keys: Iterable[str], named: Callable[[str], str] = str) -> DataFrame:
