@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from tests.frames import frame
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose, table_rows
 from vagalake.llm import abuse_grammar as grammar
+from vagalake.llm.corpus import read_table
 from vagalake.llm.toxicity import (
     THRESHOLD,
     Lexicon,
@@ -23,6 +24,7 @@ from vagalake.llm.toxicity import (
     match_clauses,
     score_toxicity,
     toxicity_scores,
+    training_labels,
 )
 from vagalake.llm.words import hash_words
 
@@ -46,6 +48,12 @@ LABELS = "doc_id long, toxic int"
         ("I will never hurt you.", 1, 6 * 0.05),
         ("This will kill the stuck process.", 0, 0),
         ("", 0, 0),
+        ("No you idiot", 1, 3),
+        ("Kill yourself.", 1, 6),
+        ("Don't hurt yourself. Kill them when they hang.", 0, 0),
+        ("I told you I will kill you.", 1, 6),
+        ('He is 6" tall and you are an idiot, says a 7" doll', 1, 3),
+        ('"You idiot', 1, 3),
     ],
 )
 def test_a_clause_is_scored_by_what_it_says_not_by_its_words(text, clauses, abuse):
@@ -66,6 +74,63 @@ def test_the_composed_transducer_equals_running_the_five_in_turn(symbols):
     assert composed[0].tolist() == outputs and composed[1] == pytest.approx(weights)
 
 
+def plain_abuse(symbols: list[int]) -> float:
+    """The score of a line, with each rule stated as a look back from the word that it weighs."""
+    S, seen, total = grammar.Symbol, list(symbols), 0.0
+
+    def follows(at: int, cues: set, reach: int, ends: set = frozenset(), free: set = frozenset()) -> int | None:
+        for back in reversed(range(at)):
+            if seen[back] in cues:
+                return back + 1
+            reach -= seen[back] not in free
+            if not reach or seen[back] in {*grammar.BREAKS, *ends}:
+                return None
+
+    persons = set(grammar.PERSONS)
+    for at, symbol in enumerate(symbols):
+        before, weight = seen[at - 1] if at else S.LINE_END, 0.0
+        if symbol == S.HARM and follows(at, {S.INTENT}, 4, {S.THREAT, S.COMMAND, "threatened"}):
+            seen[at] = S.THREAT
+        elif symbol == S.HARM and before in {*grammar.BREAKS, S.QUOTE, S.URGING}:
+            seen[at] = S.COMMAND
+        aimed = follows(at, persons | {"victim", "threatened"}, 4)
+        if symbol == S.INSULT:
+            weight = (1.5 if before == S.INTENSIFIER else 1) * (3 if aimed else 1)
+        elif seen[at] == S.THREAT and aimed:
+            seen[at], weight = "threatened", 6
+        elif symbol in persons and (
+            follows(at, {S.THREAT}, 2, {"victim", "threatened"}) or (symbol, before) == (S.ONESELF, S.COMMAND)
+        ):
+            seen[at], weight = "victim", 6
+        if follows(at, {S.NEGATOR}, 3, {S.PERSON}, {S.INTENT, S.THREAT, S.COMMAND}):
+            weight *= 0.05
+        clause = range(max((end for end in range(at) if symbols[end] == S.CLAUSE_END), default=0), at)
+        retold = any(symbols[word] == S.REPORTER and not follows(word, {S.SPEAKER}, 2) for word in clause)
+        total += weight * (0.15 if retold or symbols[:at].count(S.QUOTE) % 2 else 1)
+    return total
+
+
+def test_the_grammar_scores_as_a_plain_reading_of_its_rules_does():
+    chance = random.Random(0)
+    for _ in range(5000):
+        symbols = chance.choices([*range(grammar.Symbol.LINE_END), 1, 3, 4, 5], k=chance.randint(1, 12))
+        outputs, weights = grammar.abuse_grammar().run(np.array(symbols))
+        assert weights[outputs == grammar.Symbol.ABUSE].sum() == pytest.approx(plain_abuse(symbols)), symbols
+
+
+def test_plain_abuse_is_rejected_by_the_learned_model(spark, large_dir):
+    model = learn_toxicity(read_table(spark, large_dir, "documents"), training_labels(spark, large_dir))
+    texts = ["No you idiot", "Kill yourself.", "I told you I will kill you.", 'He is 6" tall and you are a stupid idiot']
+    assert drop_toxic(documents(spark, texts), model).isEmpty()
+
+
+def test_every_learned_term_is_kept_however_many_they_are(spark):
+    insults = [f"x{number}" for number in range(120_000)]
+    texts = [" ".join(random.Random(seed).sample(insults, len(insults))) for seed in range(8)] + ["fine " * 4_000_000]
+    model = learn_toxicity(documents(spark, texts), frame(spark, [(doc, int(doc < 8)) for doc in range(9)], LABELS))
+    assert np.count_nonzero(model.insults.look_up(hash_words(insults))) > 110_000
+
+
 def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     def toxic(seed: int) -> str:
         words = [*prose(seed, 100).split(), "grubnik", "snarfle", "grubnik"]

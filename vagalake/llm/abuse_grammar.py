@@ -13,7 +13,7 @@ from vagalake.llm.transducers import Arc, ArcTable, Transducer
 
 
 class Symbol(IntEnum):
-    """Classes of words and punctuation. Only transducers write the last two."""
+    """Classes of words and punctuation. Only transducers write the last three."""
 
     WORD = 0
     INSULT = 1
@@ -23,20 +23,28 @@ class Symbol(IntEnum):
     PERSON = 5
     NEGATOR = 6
     REPORTER = 7
-    QUOTE = 8
-    PAUSE = 9
-    CLAUSE_END = 10
-    LINE_END = 11
-    THREAT = 12
-    ABUSE = 13
+    SPEAKER = 8
+    ONESELF = 9
+    URGING = 10
+    QUOTE = 11
+    PAUSE = 12
+    CLAUSE_END = 13
+    LINE_END = 14
+    THREAT = 15
+    COMMAND = 16
+    ABUSE = 17
 
 
 # Cue words in English, German, French and Spanish. Apostrophes split words, so "ll" and "t" stand for 'll and n't.
 CUE_WORDS = {
     Symbol.INTENSIFIER: "absolute bloody complete damn fucking such total utter verdammter sale espèce maldito",
     Symbol.INTENT: "will ll shall should gonna going wanna werde werden vais allons voy vamos",
-    Symbol.HARM: "kill murder hurt shoot stab strangle punch torture töten umbringen tuer frapper matar golpear",
-    Symbol.PERSON: "you your yourself u he she they him her them du dich dir ihr euch tu te toi vous tú eres usted",
+    Symbol.HARM: "kill murder hurt shoot stab strangle punch torture töte töten umbringen tue tuer frapper matar "
+    "golpear",
+    Symbol.PERSON: "you your u he she they him her them du dir ihr tu te vous tú eres usted",
+    Symbol.ONESELF: "yourself yourselves urself dich euch toi",
+    Symbol.SPEAKER: "i we ich wir je j nous yo nosotros",
+    Symbol.URGING: "go just please geh bitte va",
     Symbol.NEGATOR: "not t no never nobody hardly nicht kein keine nie niemals pas jamais nunca nadie",
     Symbol.REPORTER: "said says wrote writes told called claimed shouted quoted sagte nannte schrieb dit écrit "
     "dijo llamó escribió",
@@ -51,9 +59,10 @@ PUNCTUATION = {Symbol.QUOTE: '"“”„«»', Symbol.PAUSE: ",:()", Symbol.CLAU
 
 BREAKS = (Symbol.PAUSE, Symbol.CLAUSE_END, Symbol.LINE_END)
 ENDS = (Symbol.CLAUSE_END, Symbol.LINE_END)
+PERSONS = (Symbol.PERSON, Symbol.ONESELF)
 
 # How many words a cue reaches, and the weights of the patterns.
-INTENT_REACH, PERSON_REACH, VICTIM_REACH, NEGATION_REACH = 4, 4, 2, 3
+INTENT_REACH, PERSON_REACH, VICTIM_REACH, NEGATION_REACH, SPEAKER_REACH = 4, 4, 2, 3, 2
 INTENSIFIED, THREATENED, AIMED, NEGATED, REPORTED = 1.5, 2.0, 3.0, 0.05, 0.15
 
 
@@ -64,46 +73,58 @@ def insult(intensified: bool, symbol: int) -> Arc:
     return symbol == Symbol.INTENSIFIER, symbol, 1.0
 
 
-def threat(intent: int, symbol: int) -> Arc:
-    """A verb of harm shortly after a word of intent is a threat."""
-    if symbol == Symbol.HARM and intent:
-        return 0, Symbol.THREAT, 1.0
-    return _reach(intent, symbol, Symbol.INTENT, INTENT_REACH), symbol, 1.0
+def threat(state: tuple[int, bool], symbol: int) -> Arc:
+    """A verb of harm shortly after a word of intent is a threat. One that opens a clause or is urged is a command."""
+    intent, commanding = state
+    if symbol == Symbol.HARM and (intent or commanding):
+        return (0, False), Symbol.THREAT if intent else Symbol.COMMAND, 1.0
+    commanding = symbol in (*BREAKS, Symbol.QUOTE, Symbol.URGING)
+    return (_reach(intent, symbol, Symbol.INTENT, INTENT_REACH), commanding), symbol, 1.0
 
 
-def target(state: tuple[int, int], symbol: int) -> Arc:
-    """An insult after a person is aimed at them. A threat is abuse only with a person before or after it."""
-    person, open_threat = state
-    if (symbol == Symbol.THREAT and person) or (symbol == Symbol.PERSON and open_threat):
-        return (PERSON_REACH, 0), Symbol.ABUSE, THREATENED * AIMED
+def target(state: tuple[int, int, bool], symbol: int) -> Arc:
+    """An insult after a person is aimed at them. A threat is abuse only with a person before or after it.
+
+    A command is abuse only if it tells the reader to harm themselves.
+    """
+    person, open_threat, commanded = state
+    is_victim = (symbol in PERSONS and open_threat) or (symbol == Symbol.ONESELF and commanded)
+    if is_victim or (symbol == Symbol.THREAT and person):
+        return (PERSON_REACH, 0, False), Symbol.ABUSE, THREATENED * AIMED
     weight = AIMED if symbol == Symbol.ABUSE and person else 1.0
-    person = _reach(person, symbol, Symbol.PERSON, PERSON_REACH)
-    return (person, _reach(open_threat, symbol, Symbol.THREAT, VICTIM_REACH)), symbol, weight
+    person = _reach(person, Symbol.PERSON if symbol in PERSONS else symbol, Symbol.PERSON, PERSON_REACH)
+    return (person, _reach(open_threat, symbol, Symbol.THREAT, VICTIM_REACH), symbol == Symbol.COMMAND), symbol, weight
 
 
 def negation(negated: int, symbol: int) -> Arc:
-    """Abuse shortly after a negator is denied. The words of a threat do not use up the negator's reach."""
-    if symbol in (Symbol.INTENT, Symbol.THREAT):
+    """Abuse shortly after a negator is denied, unless someone is addressed in between, as in "no you idiot".
+
+    The words of a threat do not use up the negator's reach.
+    """
+    if symbol in (Symbol.INTENT, Symbol.THREAT, Symbol.COMMAND):
         return negated, symbol, 1.0
     weight = NEGATED if symbol == Symbol.ABUSE and negated else 1.0
-    return _reach(negated, symbol, Symbol.NEGATOR, NEGATION_REACH), symbol, weight
+    return 0 if symbol == Symbol.PERSON else _reach(negated, symbol, Symbol.NEGATOR, NEGATION_REACH), symbol, weight
+
 
+def reported_speech(state: tuple[bool, bool, int], symbol: int) -> Arc:
+    """Abuse after a verb of saying in its clause, or inside quotation marks on its line, is only retold.
 
-def reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """Abuse after a verb of saying in its clause, or inside quotation marks on its line, is only retold."""
-    retold, quoted = state
+    What speakers say that they have said themselves is still their own.
+    """
+    retold, quoted, speaker = state
     weight = REPORTED if symbol == Symbol.ABUSE and (retold or quoted) else 1.0
-    retold = symbol == Symbol.REPORTER or (retold and symbol not in ENDS)
+    retold = (symbol == Symbol.REPORTER and not speaker) or (retold and symbol not in ENDS)
     quoted = symbol != Symbol.LINE_END and quoted != (symbol == Symbol.QUOTE)
-    return (retold, quoted), symbol, weight
+    return (retold, quoted, _reach(speaker, symbol, Symbol.SPEAKER, SPEAKER_REACH)), symbol, weight
 
 
 CASCADE = (
     Transducer(False, insult),
-    Transducer(0, threat),
-    Transducer((0, 0), target),
+    Transducer((0, True), threat),
+    Transducer((0, 0, False), target),
     Transducer(0, negation),
-    Transducer((False, False), reported_speech),
+    Transducer((False, False, 0), reported_speech),
 )
 
 

@@ -20,12 +20,11 @@ from vagalake.llm.abuse_grammar import CUE_WORDS, PUNCTUATION, SEED_INSULTS, Sym
 from vagalake.llm.corpus import in_fold, labelled_sample, read_table
 from vagalake.llm.words import Words, hash_words, run_starts
 from vagalake.llm.workers import Batches, map_batches, per_text, text_blocks, valid_text
-from vagalake.session import write_scratch
+from vagalake.session import Scratch
 
 THRESHOLD = 0.7
 HELD_OUT_FOLD = (1, 3)
 MAX_LABELLED = 20_000
-MAX_INSULTS = 100_000
 STEM_BYTES = (5, 7)
 # The share of an insult's uses that falls in toxic documents, and the log-odds that an unseen term is one.
 INSULT_PRECISION = 0.9
@@ -88,26 +87,25 @@ class ToxicityModel:
         return per_text(spark, judge, f"{MATCHES}, score double", valid_text())
 
 
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_insults: int = MAX_INSULTS
-) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit the lexicon and the link to at most ``max_labelled`` documents that ``labels`` (doc_id, toxic) covers.
 
-    The lexicon is sent to every executor, so it holds the seeds and at most ``max_insults`` of the likeliest terms.
+    The lexicon keeps every term that is more likely an insult than not. Each comes from the toxic documents of the
+    sample, so ``max_labelled`` also bounds what is sent to the executors.
 
     Null labels are left out, and an id that is labelled both ways is toxic. Without labels of both kinds, the model
     is the seed lexicon with the prior link.
     """
     sample = labelled_sample(docs, labels, "toxic", max_labelled)
-    sample = write_scratch(sample.select(valid_text(), F.col("toxic").cast("boolean")), "labelled")
-    sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text") + 1)).collect())
     seeds = dict.fromkeys(hash_words([SEED_INSULTS]).tolist(), 1.0)
-    if len(sizes) < 2:
-        return ToxicityModel(Lexicon(seeds), np.array(PRIOR_LINK))
-
-    insults = Lexicon(seeds | _learn_insults(sample, list(seeds), sizes[True] / sum(sizes.values()), max_insults))
-    matches = per_text(docs.sparkSession, partial(match_clauses, insults=insults), MATCHES, F.col("text"))
-    table = sample.select("toxic", matches.alias("matches")).select("toxic", "matches.*").toArrow()
+    with Scratch() as scratch:
+        sample = scratch.store(sample.select(valid_text(), F.col("toxic").cast("boolean")), "labelled")
+        sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text") + 1)).collect())
+        if len(sizes) < 2:
+            return ToxicityModel(Lexicon(seeds), np.array(PRIOR_LINK))
+        insults = Lexicon(seeds | _learn_insults(sample, list(seeds), sizes[True] / sum(sizes.values())))
+        matches = per_text(docs.sparkSession, partial(match_clauses, insults=insults), MATCHES, F.col("text"))
+        table = sample.select("toxic", matches.alias("matches")).select("toxic", "matches.*").toArrow()
     table = table.sort_by([(name, "ascending") for name in table.column_names])
     features = _features(table["words"].to_numpy(), table["abuse"].to_numpy())
     return ToxicityModel(insults, _fit_link(features, table["toxic"].to_numpy()))
@@ -117,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row, without a shuffle: ``doc_id``, ``words``, ``clauses``, ``abuse`` and ``score``.
 
     Texts of any length are read whole. A null or empty text scores as any text without a match does. Equal texts
-    score alike, and ids only pass through.
+    score alike, ids only pass through, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", model.verdict(docs.sparkSession).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -144,6 +142,8 @@ def match_clauses(texts: pa.Array, insults: Lexicon) -> pa.StructArray:
     triggers = (symbols == Symbol.INSULT) | (symbols == Symbol.HARM)
     worth_reading = np.repeat(np.logical_or.reduceat(triggers, np.cumsum(line_lengths) - line_lengths), line_lengths)
     places, symbols = places[worth_reading], symbols[worth_reading]
+    paired = _without_stray_quotes(symbols, places, words.data)
+    places, symbols = places[paired], symbols[paired]
     outputs, weights = abuse_grammar().run(symbols)
     is_insult = symbols == Symbol.INSULT
     weights[is_insult] *= strengths[np.searchsorted(words.starts, places[is_insult])]
@@ -168,6 +168,20 @@ def _punctuation(data: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def _without_stray_quotes(symbols: np.ndarray, places: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Which symbols to keep: all but the quotation marks that are not one of a pair on their line.
+
+    A mark that follows a letter or digit opens nothing, so neither does the one that stands for inches.
+    """
+    keep, lines, opening = symbols != Symbol.QUOTE, np.cumsum(symbols == Symbol.LINE_END), None
+    for mark in np.flatnonzero(~keep).tolist():
+        if opening is not None and lines[opening] == lines[mark]:
+            keep[[opening, mark]], opening = True, None
+        else:
+            opening = None if data[places[mark] - 1 : places[mark]].tobytes().isalnum() else mark
+    return keep
+
+
 def _terms(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """Indexes of words and their terms: whole words, then the stems that their inflections share."""
     terms = [(np.arange(len(words.starts)), words.hashes)]
@@ -209,7 +223,7 @@ def _context_bits(words: Words) -> np.ndarray:
     return 1 << (contexts % CONTEXT_BITS)
 
 
-def _learn_insults(sample: DataFrame, seeds: list[int], toxic_share: float, max_insults: int) -> dict[int, float]:
+def _learn_insults(sample: DataFrame, seeds: list[int], toxic_share: float) -> dict[int, float]:
     """Weigh each term by the chance that it is an insult, times the share of its uses that are toxic.
 
     A term's uses are its documents or its distinct contexts, whichever are fewer. So the rare words of one toxic
@@ -232,8 +246,7 @@ def _learn_insults(sample: DataFrame, seeds: list[int], toxic_share: float, max_
         + in_clean * math.log(1 - INSULT_PRECISION)
     )
     weight = (in_toxic + 1) / (in_toxic + in_clean + 1) / (1 + F.exp(-log_odds))
-    likeliest = terms.where(is_seed | (log_odds > 0)).orderBy(is_seed.desc(), log_odds.desc(), "term")
-    return dict(likeliest.limit(max_insults).select("term", F.round(weight, 3)).collect())
+    return dict(terms.where(is_seed | (log_odds > 0)).select("term", F.round(weight, 3)).collect())
 
 
 def _features(words: np.ndarray, abuse: np.ndarray) -> np.ndarray:
