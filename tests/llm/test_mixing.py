@@ -63,7 +63,7 @@ def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(corpus)
     targets = MixTargets({"loud": 3, "quiet": 1, "absent": 9}, {"hot": 1, "rare": 1}, token_share=1, max_rate=4)
     mixture = fit_mixture(profiles, classifier, targets)
     wanted = {"loud": 0.75, "quiet": 0.25, "hot": 0.5, "rare": 0.5}
-    assert expected_tokens(profiles, mixture) == pytest.approx(wanted, abs=0.002)
+    assert mixture.targets_met and expected_tokens(profiles, mixture) == pytest.approx(wanted, abs=0.002)
 
     rated = rate_documents(profiles, mixture).collect()
     assert all(abs(row.copies - row.rate) < 1 for row in rated)
@@ -81,11 +81,13 @@ def test_rows_without_an_id_are_drawn_one_by_one(corpus):
     assert drawn == sum(row.copies for row in rate_documents(profiles, mixture).collect())
 
 
-def test_a_target_beyond_the_greatest_rate_takes_all_there_is(corpus):
+def test_a_target_beyond_the_greatest_rate_takes_all_there_is_and_says_what_is_missed(corpus, caplog):
     _, classifier, profiles = corpus
     mixture = fit_mixture(profiles, classifier, MixTargets({}, {"rare": 1}, token_share=0.5))
     shares = expected_tokens(profiles, mixture)
     assert (shares["rare"], shares["hot"]) == pytest.approx((1 / 3, 0), abs=0.01)
+    assert not mixture.targets_met and mixture.source_error == pytest.approx(1 / 3, abs=0.02)
+    assert "miss a domain's target" in caplog.text
 
 
 @pytest.fixture(scope="module")

@@ -11,9 +11,11 @@ table with a row per source, and only sums over the domains are collected, howev
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,13 @@ from vagalake.llm.domains import DomainClassifier, learn_domains, symmetric_inve
 from vagalake.llm.words import IS_SPACE, terminated_bytes
 from vagalake.llm.workers import Batches, map_batches, per_text, summed, to_lists, to_matrix
 from vagalake.operators.joins import lookup_join
-from vagalake.session import write_scratch
+from vagalake.session import Scratch, write_scratch
+
+log = logging.getLogger(__name__)
 
 RateFunction = Callable[[np.ndarray, pa.Array], np.ndarray]
 
 LOW_QUALITY = "low_quality"
-MAX_STEPS = 60
 # The descent ends when no domain is further from its target than this share of the budget, and no source than this
 # share of its own target, or when the totals all but stop moving.
 TOLERANCE = 1e-3
@@ -62,8 +65,9 @@ def mixture_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     classifier = learn_domains(docs, language_and_quality(docs, read_table(spark, source_dir, "labels")))
     profiles = profile_documents(docs, classifier)
     shares = (F.col("posteriors")[at].alias(f"p_{domain}") for at, domain in enumerate(classifier.domains))
-    rated = rate_documents(profiles, fit_mixture(profiles, classifier, TARGETS))
-    return rated.select("doc_id", "source", "tokens", "rate", "copies", *shares)
+    mixture = fit_mixture(profiles, classifier, TARGETS)
+    errors = F.lit(mixture.domain_error).alias("domain_error"), F.lit(mixture.source_error).alias("source_error")
+    return rate_documents(profiles, mixture).select("doc_id", "source", "tokens", "rate", "copies", *shares, *errors)
 
 
 def language_and_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -79,6 +83,8 @@ class Mixture:
     """The steps of the descent, from which every document's rate follows.
 
     A step is a momentum and a value per domain. ``sources`` has each ``source_key`` with its ``terms``, one per step.
+    ``domain_error`` is the most by which a domain misses its target, as a share of the budget, and ``source_error``
+    the most by which a source does, as a share of its own target or, if that is 0, of its tokens.
     """
 
     classifier: DomainClassifier
@@ -86,6 +92,12 @@ class Mixture:
     first_rate: float
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
+    domain_error: float = 0.0
+    source_error: float = 0.0
+
+    @property
+    def targets_met(self) -> bool:
+        return max(self.domain_error, self.source_error) <= TOLERANCE
 
     def with_terms(self, rows: DataFrame) -> DataFrame:
         """The rows with the ``terms`` of their ``source_key``, which are 0 for a source that was not fitted."""
@@ -127,10 +139,12 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
     The squares are weighted by the inverse Gram matrix of the memberships, which makes 1 the right step size however
     much the domains overlap. Targets that no rates can meet are approached as closely as that measure allows.
     Two sources share no tokens, so their block of that matrix is diagonal. Only its Schur complement, with a row per
-    domain, is inverted, and each source's term follows from the domains' values.
+    domain, is inverted, and each source's term follows from the domains' values. It takes as many steps as it needs to
+    meet the targets or to stop moving, and the result tells, as does a warning, by how much they are still missed.
 
-    Null is a source like any other that is not named. Null and empty texts have no tokens and so no say. Equal texts
-    of one source get the same rate, repeated rows count again, and an empty table needs no step.
+    Null is a source like any other that is not named. Null and empty texts have no tokens and so no say, and
+    the longest count whole. Equal texts of one source get the same rate, repeated rows count again, and an empty
+    table needs no step.
     """
     if min(*targets.domains.values(), *(targets.sources or {}).values(), targets.token_share, targets.max_rate) < 0:
         raise ValueError("Weights, the token share and the greatest rate cannot be negative.")
@@ -155,15 +169,18 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
 
     error, move = F.col("total") - F.col("wanted"), F.col("total") - F.col("before")
     summary = [
-        F.bool_and(F.abs(error) <= TOLERANCE * F.col("wanted")).alias("met"),
+        F.zeroifnull(F.max(F.coalesce(*(F.try_divide(F.abs(error), of) for of in ("wanted", "tokens"))))).alias("miss"),
         F.sum(F.abs(move)).alias("moved"),
         _sums("in_domains", width, error / diagonal).alias("errors"),
         _sums("in_domains", width, move / diagonal).alias("moves"),
     ]
     of_sources = sources.agg(*summary).first()
     totals = before = first_rate * present
-    for step in range(MAX_STEPS):
-        if of_sources.met and np.abs(totals - wanted).max(initial=0) < TOLERANCE * budget:
+    scratch, moved = Scratch(), np.inf
+    for step in count():
+        domain_error = float(np.abs(totals - wanted).max(initial=0) / budget)
+        mixture = replace(mixture, domain_error=domain_error, source_error=of_sources.miss)
+        if mixture.targets_met or moved < STALLED * budget:
             break
         momentum = step / (step + 3)
         explained = np.array(of_sources.errors) + momentum * np.array(of_sources.moves)
@@ -171,12 +188,15 @@ def fit_mixture(profiles: DataFrame, classifier: DomainClassifier, targets: MixT
         term = (error + momentum * move - _product("in_domains", vector)) / diagonal
         stepped = sources.withColumn("terms", F.array_append("terms", term))
         mixture = replace(mixture, sources=stepped, steps=(*mixture.steps, (momentum, vector)))
-        sources = write_scratch(_with_new_totals(rows, mixture), "sources")
+        previous, sources = sources, scratch.store(_with_new_totals(rows, mixture), "sources")
+        scratch.release(previous)
         mixture = replace(mixture, sources=sources)
         of_sources = sources.agg(*summary, _sums("expected", width).alias("expected")).first()
         totals, before = np.array(of_sources.expected), totals
-        if np.abs(totals - before).max(initial=of_sources.moved) < STALLED * budget:
-            break
+        moved = np.abs(totals - before).max(initial=of_sources.moved)
+    if not mixture.targets_met:
+        missed = 100 * mixture.domain_error, 100 * mixture.source_error
+        log.warning("The rates miss a domain's target by %.2f%% of the budget, and a source's by %.2f%%.", *missed)
     return mixture
 
 
