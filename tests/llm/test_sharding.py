@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from itertools import product
@@ -51,6 +52,34 @@ def test_copies_are_spread_even_if_no_id_tells_them_apart(spark):
     assert_gapless(placed)
 
 
+def plain_tree(rows: list[tuple], leaves: int, spans: list[float], first: int = 0) -> dict[int, int]:
+    """The shard of each (id, text, *point), by cutting recursively at the median by bytes."""
+    if leaves == 1:
+        return {row[0]: first for row in rows}
+    widths = [(max(values) - min(values)) / span for values, span in zip(list(zip(*rows))[2:], spans)]
+    rows = sorted(rows, key=lambda row: (row[2 + widths.index(max(widths))], zlib.crc32(row[1].encode())))
+    sizes, left = [len(row[1]) + 1 for row in rows], leaves // 2
+    cut = sum(sum(sizes[:at]) + size / 2 <= sum(sizes) * (left / leaves) for at, size in enumerate(sizes))
+    return plain_tree(rows[:cut], left, spans, first) | plain_tree(rows[cut:], leaves - left, spans, first + left)
+
+
+def test_the_shards_are_the_leaves_of_a_plain_recursive_tree(spark):
+    chance = random.Random(2)
+    rows = [(n, prose(n, chance.randint(5, 15)), chance.randrange(9), chance.gauss(0, 50)) for n in range(1200)]
+    spans = [max(values) - min(values) for values in list(zip(*rows))[2:]]
+    docs, total = frame(spark, rows, "doc_id long, text string, x int, y double"), sum(len(row[1]) + 1 for row in rows)
+    assert by_id(assign_shards(docs, ["x", "y"], total // 7 + 1), "shard") == plain_tree(rows, 7, spans)
+
+
+@pytest.mark.parametrize(("copies", "parted"), [(240, False), (500, True)])
+def test_a_group_on_the_median_is_parted_only_if_no_shard_can_take_it(spark, copies, parted):
+    rows = [(n, f"{n:09}", n) for n in range(800)] + [(1000 + n, "same text", 400) for n in range(copies)]
+    placed = assign_shards(frame(spark, rows, "doc_id long, text string, x int"), ["x"], shards=4).toPandas()
+    assert placed.groupby("shard")["size"].sum().tolist() == pytest.approx([placed["size"].sum() / 4] * 4, rel=0.01)
+    assert placed[placed.doc_id >= 1000].shard.nunique() == 1 + parted
+    assert (placed.split_group == (placed.doc_id >= 1000) & parted).all()
+
+
 def test_the_query_fills_sixteen_even_shards(spark, large_dir):
     placed = balanced_shards(spark, large_dir).toPandas()
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(large_dir, "documents")}
@@ -85,7 +114,7 @@ def test_rows_that_share_id_and_text_keep_their_own_columns(spark):
     docs = frame(spark, rows, DOCUMENTS).selectExpr("*", "map('from', source) AS `crawl.info`", "'old' AS SHARD")
     sharded = with_shards(docs, assign_shards(docs, shards=1)).collect()
     assert Counter(row[:5] for row in sharded) == Counter(rows)
-    assert all(row["crawl.info"] == {"from": row.source} and "SHARD" not in row for row in sharded)
+    assert all(row["crawl.info"] == {"from": row.source} and row.SHARD_input == "old" for row in sharded)
     assert sorted(row.slot for row in sharded) == list(range(len(rows)))
 
 

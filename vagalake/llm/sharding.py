@@ -17,13 +17,14 @@ from pyspark.sql.types import NumericType
 from vagalake.llm.corpus import read_table, uniform_draw
 from vagalake.operators.joins import lookup_join
 from vagalake.operators.ordered import first_per_key, with_running_totals
-from vagalake.session import write_scratch
+from vagalake.session import Scratch
 
 DIMENSIONS = ("lang", "source", "n_chars")
 SHARDS = 16
 TARGET_BYTES = 2**30
-# Equal texts stay in one shard as long as together they take no more than this share of it.
-GROUP_SHARE = 0.02
+# By what share of a shard a cut may miss its median to keep equal texts together.
+TOLERANCE = 0.02
+SAME_TEXT = ["size", "text_crc32"]
 IDENTITY = ("doc_id", "row_hash")
 # The serial number only orders rows that are equal throughout, so no result depends on how it is dealt.
 ROW_ORDER = (*IDENTITY, "serial")
@@ -33,56 +34,73 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's shard, of sixteen with nearly equal bytes, and its slot in that shard."""
     placed = assign_shards(read_table(spark, source_dir, "documents"), shards=SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "split_group")
 
 
 def assign_shards(
-    docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, target_bytes: int = TARGET_BYTES, shards: int | None = None
+    docs: DataFrame,
+    dimensions: Sequence[str] = DIMENSIONS,
+    target_bytes: int = TARGET_BYTES,
+    shards: int | None = None,
+    least_shards: int = 1,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``row_hash``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
+    """One row per input row: ``doc_id``, ``row_hash``, ``size``, ``text_crc32``, ``shard``, ``slot``, ``split_group``.
 
     Slots are gapless from 0 by id. The hash covers all of a row's columns, and lets :func:`with_shards` find it.
 
-    Nodes are cut until the leaves reach ``target_bytes``, or into ``shards`` leaves if that is given. A dimension's
-    width is its range in the node over its range in the corpus; values that are no numbers are placed by a hash.
+    Nodes are cut until there are ``least_shards`` leaves and they reach ``target_bytes``, or into ``shards`` leaves if
+    that is given. A dimension's width is its range in the node over its range in the corpus; values that are no
+    numbers are placed by a hash.
+
+    Equal texts take the metadata of the first of them and move together, whatever their ids. If a large group lies
+    on a median, it goes to one side and small ones make up for it. It is parted only where neither side can take it
+    whole, and then all its rows have ``split_group``.
 
     A size is the text's UTF-8 bytes plus 1, and a null text is an empty one. Null metadata comes first. Ties at a
-    median are cut by checksum, so a value that holds most of the corpus is split evenly too. Equal texts take the
-    metadata of the first of them and move together, in lots of about ``GROUP_SHARE`` of a shard, whatever their ids.
-    Repeated rows and null ids get slots of their own. A text is never cut, so few or huge texts can leave shards
-    uneven or empty.
+    median are cut by checksum, so a value that holds most of the corpus is split evenly too. Repeated rows and null
+    ids get slots of their own. A text is never cut, so few or huge texts can leave shards uneven or empty, and an
+    empty table gives no rows.
     """
-    if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
+    if not dimensions or min(target_bytes, least_shards, 1 if shards is None else shards) < 1:
         raise ValueError("Sharding needs a dimension, and a positive target size or number of shards.")
     point = F.array(*(_coordinate(docs, name) for name in dimensions))
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     serial = F.monotonically_increasing_id().alias("serial")
-    rows = write_scratch(docs.select("doc_id", _row_hash(), serial, size, checksum, point.alias("point")), "metadata")
-    total, corpus_widths = rows.agg(F.sum("size"), _widths(len(dimensions))).first()
-    shards = shards or math.ceil((total or 1) / target_bytes)
+    with Scratch() as scratch:
+        rows = scratch.store(docs.select("doc_id", _row_hash(), serial, size, checksum, point.alias("point")), "metadata")
+        total, corpus_widths = rows.agg(F.sum("size"), _widths(len(dimensions))).first()
+        shards = shards or max(math.ceil((total or 1) / target_bytes), least_shards)
+        shard_bytes = (total or 1) / shards
 
-    members = write_scratch(_in_lots(rows, GROUP_SHARE * (total or 1) / shards), "lots")
-    lots = members.groupBy("lot", "text_crc32", "point").agg(F.sum("size").alias("bytes"))
-    lots = write_scratch(lots.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}), "tree")
-    for _ in range(math.ceil(math.log2(shards))):
-        lots = write_scratch(_cut_nodes(lots, corpus_widths), "tree")
+        first_point = F.min(F.struct("doc_id", "point"))["point"].alias("point")
+        lots = rows.groupBy(*SAME_TEXT).agg(first_point, F.lit(0).cast("long").alias("first"), F.count("*").alias("copies"))
+        lots = scratch.store(lots.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}), "tree")
+        for _ in range(math.ceil(math.log2(shards))):
+            previous, lots = lots, scratch.store(_cut_nodes(lots, corpus_widths, TOLERANCE * shard_bytes), "tree")
+            scratch.release(previous)
 
-    placed = lookup_join(members.drop("point"), lots.select("lot", "shard"), ["lot"], "inner")
-    counted = with_running_totals(placed, ["shard"], ROW_ORDER, {"rows": F.lit(1)})
-    return counted.select(*IDENTITY, "size", "text_crc32", "shard", (F.col("running_rows") - 1).alias("slot"))
+        counted = with_running_totals(_in_their_lots(rows, lots, shard_bytes), ["shard"], ROW_ORDER, {"rows": F.lit(1)})
+        slot = (F.col("running_rows") - 1).alias("slot")
+        return counted.select(*IDENTITY, *SAME_TEXT, "shard", slot, "split_group")
 
 
 def with_shards(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """The documents that :func:`assign_shards` placed, with ``size``, ``text_crc32``, ``shard`` and ``slot``.
+    """The documents that :func:`assign_shards` placed, with its columns from ``size`` on.
 
-    These replace any columns of the same name. Every row keeps its other values and has a slot of its own, even if
-    its id is null or the whole row is repeated.
+    A column of theirs that has one of those names is kept, with ``_input`` added to its name. Every row keeps its
+    values and has a slot of its own, even if its id is null or the whole row is repeated.
     """
-    added = [name for name in placed.columns if name not in IDENTITY]
+    added, names = [name for name in placed.columns if name not in IDENTITY], list(docs.columns)
+    for place, name in enumerate(docs.columns):
+        if name.lower() in added:
+            while name.lower() in (*added, *map(str.lower, names)):
+                name += "_input"
+            names[place] = name
     rows = docs.select(F.struct("doc_id", _row_hash()).alias("identity"), F.struct("*").alias("row"))
-    rows = first_per_key(rows.withColumn("row", F.col("row").dropFields(*added)), ["identity"], ["identity"])
-    return placed.withColumn("identity", F.struct(*IDENTITY)).join(rows, "identity").select("row.*", *added)
+    once = first_per_key(rows, ["identity"], ["identity"])
+    joined = lookup_join(placed.withColumn("identity", F.struct(*IDENTITY)), once, ["identity"], "inner")
+    return joined.select("row.*", *added).toDF(*names, *added)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -109,27 +127,54 @@ def _widths(dimensions: int) -> Column:
     return F.array(*(F.zeroifnull(F.max(point[axis]) - F.min(point[axis])) for axis in range(dimensions)))
 
 
-def _in_lots(rows: DataFrame, lot_bytes: float) -> DataFrame:
-    """Give equal texts one ``point``, and one ``lot`` unless they are so many that they must be counted off."""
-    same_text = ["size", "text_crc32"]
-    points = rows.groupBy(*same_text).agg(F.min(F.struct("doc_id", "point"))["point"].alias("point"))
-    counted = with_running_totals(rows.drop("point"), same_text, ROW_ORDER, {"bytes": F.col("size")})
-    lot = F.xxhash64(*same_text, F.floor((F.col("running_bytes") - F.col("size")) / lot_bytes))
-    return lookup_join(counted.select(*ROW_ORDER, *same_text, lot.alias("lot")), points, same_text)
+def _in_their_lots(rows: DataFrame, lots: DataFrame, shard_bytes: float) -> DataFrame:
+    """Count off the copies of each text, and give each the ``shard`` of the lot that holds its number.
+
+    Copies and lots meet in stretches of a shard's bytes, so a text that fills many shards is not joined to them all.
+    """
+
+    def stretch(copy: Column) -> Column:
+        return F.floor(copy * F.col("size") / shard_bytes)
 
+    copy, first, stop = F.col("running_copies") - 1, F.col("first"), F.col("first") + F.col("copies")
+    counted = with_running_totals(rows.drop("point"), SAME_TEXT, ROW_ORDER, {"copies": F.lit(1)})
+    spread = lots.withColumn("stretch", F.explode(F.sequence(stretch(first), stretch(stop - 1))))
+    keys, inside = [*SAME_TEXT, "stretch"], (first <= copy) & (copy < stop)
+    placed = lookup_join(counted.withColumn("stretch", stretch(copy)), spread.drop("point"), keys, "inner", inside)
+    return placed.select(*ROW_ORDER, *SAME_TEXT, "shard", (F.col("copies") < F.col("total_copies")).alias("split_group"))
 
-def _cut_nodes(lots: DataFrame, corpus_widths: Sequence[float]) -> DataFrame:
-    """One level of the tree. A node is its first ``shard`` and its number of ``leaves``; a leaf stays as it is."""
+
+def _cut_nodes(lots: DataFrame, corpus_widths: Sequence[float], tolerance: float) -> DataFrame:
+    """One level of the tree. A node is its first ``shard`` and its number of ``leaves``; a leaf stays as it is.
+
+    A lot is some ``copies`` of a text, from the ``first`` on. The heavy ones, which could put a cut off by more than
+    the tolerance, are placed first, and the light ones then fill the left side up to its bytes.
+    """
     scales = F.lit([width or 1.0 for width in corpus_widths])
     widths = F.zip_with(_widths(len(corpus_widths)), scales, lambda width, scale: width / scale)
     widest = lots.groupBy("shard").agg((F.array_position(widths, F.array_max(widths)) - 1).alias("axis"))
     along = lookup_join(lots, widest, ["shard"]).withColumn("coordinate", F.col("point")[F.col("axis")])
-    ranked = with_running_totals(along, ["shard"], ["coordinate", "text_crc32", "lot"], {"bytes": F.col("bytes")})
+    copies, own = F.col("copies"), F.col("copies") * F.col("size")
+    is_heavy = own > tolerance
+    amounts = {"bytes": own, "light": F.when(is_heavy, 0).otherwise(own)}
+    ranked = with_running_totals(along, ["shard"], ["coordinate", "text_crc32", "size", "first"], amounts)
 
     leaves, left_leaves = F.col("leaves"), F.shiftright("leaves", 1)
-    goes_right = (F.col("running_bytes") - F.col("bytes") / 2) / F.col("total_bytes") > left_leaves / leaves
-    children = {
-        "shard": F.col("shard") + F.when(goes_right, left_leaves).otherwise(0),
-        "leaves": F.when(goes_right, leaves - left_leaves).otherwise(left_leaves),
-    }
-    return ranked.withColumns(children).select(*lots.columns)
+    wanted, before = F.col("total_bytes") * (left_leaves / leaves), F.col("running_bytes") - own
+    room, leans_left = wanted - (before - F.col("running_light")), before + own / 2 <= wanted
+    fits_left, fits_right = own <= room + tolerance, room <= F.col("total_light") + tolerance
+    heavy_left = (
+        F.when((before + own <= wanted) | (before >= wanted), F.when(leans_left, copies).otherwise(0))
+        .when(fits_left & (leans_left | ~fits_right), copies)
+        .when(fits_right, 0)
+        .otherwise(F.floor((wanted - before) / F.col("size") + 0.5))
+    )
+    heavy = ranked.where(is_heavy).groupBy("shard").agg(F.sum(heavy_left * F.col("size")).alias("taken"))
+    light_left = F.when(F.col("running_light") - own / 2 <= wanted - F.zeroifnull("taken"), copies).otherwise(0)
+    left = F.when(left_leaves == 0, 0).when(is_heavy, heavy_left).otherwise(light_left)
+
+    first, shard, to_left = F.col("first"), F.col("shard"), F.col("to_left")
+    right = first + to_left, copies - to_left, shard + left_leaves, leaves - left_leaves
+    sides = F.stack(F.lit(2), first, to_left, shard, left_leaves, *right)
+    parted = lookup_join(ranked, heavy, ["shard"]).withColumn("to_left", left)
+    return parted.select(*SAME_TEXT, "point", sides.alias("first", "copies", "shard", "leaves")).where(copies > 0)
