@@ -1,6 +1,7 @@
 """From a raw corpus to training shards: drop toxic, repeated and leaked documents, mix the rest and shard it.
 
-Each stage takes all that the one before it kept. All but the last return the documents' own columns.
+Each stage takes all that the one before it kept. All but the last return the documents' own columns. Every
+stage reads texts of any length whole, keeps further columns whatever their names, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -14,33 +15,43 @@ from vagalake.llm.mixing import TARGETS, draw_mixture, fit_mixture, language_and
 from vagalake.llm.sharding import SHARDS, assign_shards, with_shards
 from vagalake.llm.simhash import drop_near_duplicates
 from vagalake.llm.toxicity import drop_toxic, learn_toxicity, training_labels
-from vagalake.session import write_scratch
+from vagalake.session import Scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that the toxicity grammar does not reject."""
+    """The documents that the toxicity grammar does not reject. Null and empty texts stay, and copies fare alike."""
     return drop_toxic(docs, learn_toxicity(docs, training_labels(spark, source_dir)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The first document of each group of SimHash near duplicates."""
+    """The first document of each group of SimHash near duplicates.
+
+    Null ids come last. Of repeated rows one stays, and so does one of all null, empty and wordless texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that hold no item of the benchmark."""
+    """The documents that hold no item of the benchmark. Null and empty texts stay, and copies fare alike."""
     return drop_leaks(docs, read_table(spark, source_dir, "benchmark"))
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents drawn to give each domain and source its target share of the tokens."""
+    """The documents drawn to give each domain and source its target share of the tokens.
+
+    A null source is one more source. Null and empty texts have no tokens but are drawn too, and repeated rows together.
+    """
     classifier = learn_domains(docs, language_and_quality(docs, read_table(spark, source_dir, "labels")))
     return draw_mixture(docs, fit_mixture(profile_documents(docs, classifier), classifier, TARGETS))
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents with their shards and slots, as ``write_shards`` takes them."""
-    return with_shards(docs, assign_shards(docs, shards=SHARDS))
+    """The documents with their shards and slots, as ``write_shards`` takes them.
+
+    Shards have about a GiB of text, or less so that there are sixteen for readers to share. Every row gets a slot of
+    its own, null or repeated. A column that has the name of an added one is kept with ``_input`` after it.
+    """
+    return with_shards(docs, assign_shards(docs, least_shards=SHARDS))
 
 
 STAGES = [
@@ -53,8 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_table(spark, source_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    A stage's table is removed as soon as the next one is stored.
+    """
+    docs, scratch = read_table(spark, source_dir, "documents"), Scratch()
     for name, stage in STAGES:
-        docs = write_scratch(stage(spark, docs, source_dir), name)
+        previous, docs = docs, scratch.store(stage(spark, docs, source_dir), name)
+        scratch.release(previous)
     return docs

@@ -64,5 +64,6 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, odd_dir, name, rows_ke
     stage, docs = dict(corpus_pipeline.STAGES)[name], odd_documents(spark)
     kept, nothing = concurrently(spark, lambda rows: stage(spark, rows, odd_dir).toArrow(), [docs, docs.limit(0)])
     assert kept.column_names == nothing.column_names and len(nothing) == 0
-    assert kept.column_names == docs.columns or name == "sharding"
+    assert [column.removesuffix("_input") for column in kept.column_names[: len(docs.columns)]] == docs.columns
+    assert len(kept.column_names) == len(docs.columns) or name == "sharding"
     assert len(kept) == rows_kept if rows_kept else 0 < len(kept) < len(ODD_ROWS)
