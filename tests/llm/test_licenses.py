@@ -45,6 +45,29 @@ def test_edited_notices_match_just_as_brute_force_containment_says(spark, bandin
     assert found == {number: [share] * (share >= 0.8) for number, share in enumerate(contained)}
 
 
+def test_tags_titles_and_older_versions_get_their_own_names_and_unknown_versions_none(spark):
+    notice = (
+        "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the "
+        "Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    cases = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "SPDX-License-Identifier: LGPL-2.1": ["LGPL-2.1"],
+        "Photo: CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": ["LGPL-3.0"],
+        "licensed under the GNU General Public License, version 3.0.": ["GPL-3.0"],
+        notice.format("General", 1): ["GPL-1.0"],
+        notice.format("Library General", 2): ["LGPL-2.0"],
+        notice.format("General", 2.1): [],
+        notice.format("General", 4): [],
+        notice.format("Affero General", 2): [],
+        "Licensed under the Apache License, Version 3.0": [],
+        "CC BY-SA 5.0": [],
+    }
+    assert by_id(scan_licenses(documents(spark, cases)), "notices.license") == dict(enumerate(cases.values()))
+
+
 def test_a_long_text_with_many_notices_names_each_license_once(spark):
     text = " All rights reserved. ".join(prose(seed, 100) for seed in range(500)) + " Released under the MIT License."
     found = scan_licenses(documents(spark, [text])).first().notices

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-# The GNU licenses by identifier: their name and version.
+# The GNU licenses by identifier: their name, version, and the date under the title of their full text.
 GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.1": ("GNU Free Documentation License", "1.1", "March 2000"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
 }
-GNU_NOTICES = (
-    "licensed under the {name}, version {version}",
-    "you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
-    "Foundation, either version {version} of the License, or (at your option) any later version",
+GNU_NOTICES = ("under the {name}, version {version}", "{name} Version {version}, {date}")
+SOFTWARE_NOTICES = (
+    "under the terms of the {name} as published by the Free Software Foundation, either version {version}",
+    "under the terms of the {name} version {version} as published by the Free Software Foundation",
 )
+DOCUMENTATION_NOTICES = ("under the terms of the {name}, Version {version} or any later version published by",)
 
 # The Creative Commons licenses by their short and full terms.
 CREATIVE_COMMONS = {
@@ -25,7 +31,8 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-CREATIVE_COMMONS_NOTICES = ("under CC {short} 4.0", "Creative Commons {full} 4.0 International")
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+CREATIVE_COMMONS_NOTICES = ("CC {short} {version}", "Creative Commons {full} {version}")
 
 BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -39,7 +46,10 @@ BSD_ENDORSEMENT = (
     "products derived from this software without specific prior written permission."
 )
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+# Licenses that are known by their tag alone.
+TAGGED_ONLY = ("0BSD", "BSD-4-Clause", "BSL-1.0", "CDDL-1.0", "EUPL-1.2", "MIT-0", "PostgreSQL", "PSF-2.0", "Zlib")
+
+WORDINGS: tuple[tuple[str, str], ...] = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ("MIT", "under the MIT License"),
     (
@@ -51,6 +61,12 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ),
     ("Apache-2.0", "under the Apache License, Version 2.0"),
     ("Apache-2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-1.1", "The Apache Software License, Version 1.1"),
+    ("Artistic-1.0", "The intent of this document is to state the conditions under which a Package may be copied"),
+    ("Artistic-2.0", "The Artistic License 2.0"),
+    *((f"EPL-{version}", f"Eclipse Public License - v {version}") for version in ("1.0", "2.0")),
+    *((f"MPL-{version}", f"Mozilla Public License Version {version}") for version in ("1.0", "1.1", "2.0")),
     ("BSD-2-Clause", BSD_CONDITIONS),
     ("BSD-3-Clause", f"{BSD_CONDITIONS} {BSD_ENDORSEMENT}"),
     (
@@ -62,13 +78,18 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *(
-        (identifier, notice.format(name=name, version=version))
-        for identifier, (name, version) in GNU_LICENSES.items()
-        for notice in GNU_NOTICES
+        (identifier, notice.format(name=name, version=version, date=date))
+        for identifier, (name, version, date) in GNU_LICENSES.items()
+        for notice in GNU_NOTICES + (DOCUMENTATION_NOTICES if identifier.startswith("GFDL") else SOFTWARE_NOTICES)
     ),
     *(
-        (f"CC-{short}-4.0", notice.format(short=short, full=full))
+        (f"CC-{short}-{version}", notice.format(short=short, full=full, version=version))
         for short, full in CREATIVE_COMMONS.items()
+        for version in CREATIVE_COMMONS_VERSIONS
         for notice in CREATIVE_COMMONS_NOTICES
     ),
 )
+
+# The tags of Creative Commons licenses are among their wordings already.
+TAGGED = [name for name in (*dict(WORDINGS), *TAGGED_ONLY) if not name.startswith(("CC-", "LicenseRef-"))]
+TEMPLATES = (*WORDINGS, *((name, f"SPDX-License-Identifier: {name}") for name in TAGGED))

@@ -1,8 +1,9 @@
 """License notices in texts, retrieved by MinHash bands and verified by shingle containment. All of it is Spark SQL.
 
-Texts and templates are read as lower-cased runs of letters and digits, in shingles of three words. Overlapping
-windows of a text look up the template windows with which they share a band. Only the words around such a collision
-are shuffled, and there the share of the template's shingles is counted exactly.
+Texts and templates are read as lower-cased runs of letters and digits, in shingles of three words. A version
+number is one word, without a closing ".0". Overlapping windows of a text look up the template windows with which they
+share a band. Only the words around such a collision are shuffled, and there the share of the template's shingles is
+counted exactly.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from vagalake.llm.corpus import read_table
 from vagalake.llm.expressions import map_windows, with_value
 from vagalake.llm.license_templates import TEMPLATES
+from vagalake.operators.joins import lookup_join
 
 SHINGLE_WORDS = 3
 LEAST_CONTAINMENT = 0.8
@@ -24,6 +26,9 @@ LEAST_CONTAINMENT = 0.8
 MAX_TEMPLATE_CHARACTERS = 500_000
 # Stretches start and end on a grid, so that the collisions of one notice ask for few different ones.
 GRID_WORDS = 8
+WORD = r"([\p{L}\p{N}]++(?:\.(?<=\d\.)(?!0\b)\d++)*+)(?:\.(?<=\d\.)0\b)?"
+# The shingles that tell a notice from a mention, one GNU license from another, and one version from another.
+TELLING = r"^(?:under|gnu) | \d[\d.]*$"
 
 
 @dataclass(frozen=True)
@@ -82,13 +87,15 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and its ``notices`` of the (license, wording) templates, the best first.
 
-    A notice is a stretch not much longer than the wording that holds ``least_containment`` of its shingles. Each
+    A notice is a stretch not much longer than the wording that holds ``least_containment`` of its shingles, and all
+    the ``TELLING`` ones, so the notice of a version without a template is not taken for another's. Each
     license is named once, with its best match's ``merit`` (shingles found less those missing), ``containment``,
     ``first_word`` and ``end_word``. A match gives way to an overlapping one of greater merit, such as the version
     of a license that the text really names; matches of equal merit both stay.
 
     Texts of any length are read whole. One that is null or has fewer than three words has no notices, and such a
-    template matches nothing. Repeated rows get the same result, and rows with a null or shared id each their own.
+    template matches nothing. Repeated rows get the same result, rows with a null or shared id each their own, and an
+    empty table gives no rows.
     """
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters; scan for more in parts.")
@@ -102,15 +109,16 @@ def scan_licenses(
     collisions = banding.keyed(texts.drop("doc_id"), banding.window - 1).join(F.broadcast(index), "key")
 
     wanted = wordings.select("template", "license", F.array_distinct(_shingles(F.col("words"))).alias("wanted"))
+    wanted = wanted.withColumn("telling", F.filter("wanted", lambda shingle: shingle.rlike(TELLING)))
     matches = _stretches(collisions).join(F.broadcast(wanted), "template")
     matches = matches.select("row", F.explode(_verified(least_containment)).alias("notice"))
     best = matches.groupBy("row", "notice.license").agg(F.max("notice").alias("notice"))
     found = best.groupBy("row").agg(with_value(F.collect_list("notice"), _unbeaten).alias("notices"))
-    return texts.join(found, "row", "left").select("doc_id", F.coalesce("notices", F.array()).alias("notices"))
+    return lookup_join(texts, found, ["row"]).select("doc_id", F.coalesce("notices", F.array()).alias("notices"))
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 1)
 
 
 def _hashed(words: list[Column], _at: Column) -> Column:
@@ -154,7 +162,10 @@ def _verified(least_containment: float) -> Column:
         )
 
     def compared(shingles: Column) -> Column:
-        return with_value(F.array_intersect(shingles, "wanted"), lambda shared: match(shingles, shared))
+        def if_telling(shared: Column) -> Column:
+            return F.when(F.size(F.array_except("telling", shared)) == 0, match(shingles, shared))
+
+        return with_value(F.array_intersect(shingles, "wanted"), if_telling)
 
     notice = with_value(_shingles(F.split("stretch", " ")), compared)
     return F.filter(F.array(notice), lambda found: found.containment >= least_containment)
