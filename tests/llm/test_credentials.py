@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from functools import cache
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, table_rows
+from vagalake.llm import guessing
 from vagalake.llm.credentials import HINTS, find_secrets, scan_secrets, secret_spans
-from vagalake.llm.guessing import SEGMENT_BITS, brute_force_bits, cheapest_segmentation, guess_bits, pattern_matches
+from vagalake.llm.guessing import SEGMENT_BITS, brute_force_bits, cheapest_segmentation, guess_bits
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PIECES = [
@@ -66,21 +69,57 @@ def test_segmentations(value, patterns):
     assert [segment.pattern for segment in cheapest_segmentation(value)] == patterns
 
 
-@given(
-    st.lists(st.sampled_from(["love", "r00t", "19", "87", "asd", "f", "aa", "X", "!", "ö"]), max_size=7).map("".join)
-)
-def test_no_segmentation_is_cheaper(value):
-    matches = list(pattern_matches(value))
+def plain_costs(part: str) -> list[float]:
+    """What the whole part costs as each pattern that it is, found without the library's matchers."""
+    costs = []
+    for letter in "il":
+        word = part.lower().translate(str.maketrans("@43015$7!", f"aaeo{letter}ssti"))
+        if rank := guessing.PASSWORD_WORDS.ranks.get(word):
+            costs.append(math.log2(rank) + (1 if part == word.upper() else sum(a != b for a, b in zip(part, word))))
+    costs += [math.log2(tries) for date, tries in guessing.DATES if re.fullmatch(date.pattern[3:-1], part)]
+    for size in range(1, len(part) // 2 + 1):
+        if part == part[:size] * (len(part) // size):
+            costs.append(plain_bits(part[:size]) - SEGMENT_BITS + math.log2(len(part) // size))
+            break
+    steps = [guessing.DIRECTIONS.get(keys) for keys in pairwise(part.translate(guessing.SHIFTED))]
+    if len(steps) >= 2 and all(steps):
+        costs.append(guessing.WALK_BITS + sum(0.5 if before == step else 3 for before, step in pairwise(steps)))
+    return costs
+
+
+@cache
+def plain_bits(value: str) -> float:
+    least = [0.0]
+    for end in range(1, len(value) + 1):
+        costs = (min([*plain_costs(value[at:end]), (end - at) * brute_force_bits(value)]) for at in range(end))
+        least.append(min(before + bits + SEGMENT_BITS for before, bits in zip(least, costs)))
+    return least[-1]
+
+
+PARTS = st.lists(st.sampled_from(["love", "r00t", "19", "87", "asd", "f", "g", "aa", "a", "X", "!", "ö"]), max_size=4)
 
-    @cache
-    def least(start: int) -> float:
-        steps = [(match.end, match.bits) for match in matches if match.start == start]
-        steps += [(end, (end - start) * brute_force_bits(value)) for end in range(start + 1, len(value) + 1)]
-        return min((bits + SEGMENT_BITS + least(end) for end, bits in steps), default=0.0)
 
+@given(st.lists(st.tuples(PARTS.map("".join), st.integers(1, 3)), max_size=3))
+def test_no_segmentation_is_cheaper(units):
+    value = "".join(unit * copies for unit, copies in units)
     segments = cheapest_segmentation(value)
     assert "".join(value[segment.start : segment.end] for segment in segments) == value
-    assert guess_bits(segments) == pytest.approx(least(0))
+    assert guess_bits(segments) == pytest.approx(plain_bits(value))
+
+
+@pytest.mark.parametrize("unit", ["llamas7", "lamas77", "Vq8xLm3T-and-a-unit-of-well-over-thirty-two-characters"])
+def test_a_repeat_is_found_whatever_its_unit(unit):
+    assert [segment.pattern for segment in cheapest_segmentation(unit * 3)] == ["repeat"]
+
+
+@pytest.mark.parametrize("commoner_words", [50, 150_000])
+def test_a_words_cost_follows_its_true_rank_in_a_vocabulary_of_any_size(spark, commoner_words):
+    words = " ".join("".join("abcdefghij"[int(digit)] for digit in f"{n:06}") for n in range(commoner_words))
+    long_word = "donaudampfschifffahrtselektrizitaetenhauptbetriebswerk"
+    texts = [words, f"{words} password", f"marmalade {long_word}", "password=marmalade", f"password={long_word}"]
+    found = by_id(scan_secrets(documents(spark, texts)), "spans")
+    bits = math.log2(len(guessing.PASSWORD_WORDS.ranks) + commoner_words + 3) + SEGMENT_BITS
+    assert [(found[n][-1].kind, found[n][-1].guess_bits) for n in (3, 4)] == [("weak", pytest.approx(bits))] * 2
 
 
 @pytest.mark.parametrize(

@@ -11,11 +11,13 @@ import re
 import string
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain, groupby, pairwise
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+
 # Words that passwords are commonly built from, the likelier first.
 COMMON_WORDS = """
     password admin welcome letmein iloveyou login root test secret pass guest user default changeme monkey dragon
@@ -54,7 +56,9 @@ DATES = (
     (re.compile(f"(?=({DAY_AND_MONTH}[-./_]?(?:{YEAR}|[0-9]{{2}})))"), YEARS_TRIED * 365 * DATE_FORMATS),
     (re.compile(f"(?=({YEAR}[-./_]?{MONTH}[-./_]?{DAY}))"), YEARS_TRIED * 365 * DATE_FORMATS),
 )
-REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
+# A walk has three keys or more. Guessing it takes its first key and direction, and then each further step.
+LEAST_WALK = 3
+WALK_BITS, STRAIGHT_BITS, TURN_BITS = math.log2(len(KEY_AT) * len(KEY_STEPS)), 0.5, 3.0
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 OTHER_CHARACTERS = 33
 # What it costs to guess which pattern comes next.
@@ -69,12 +73,13 @@ class Segment(NamedTuple):
 
 
 class WordList:
-    """The words that an attacker tries: those common in passwords, and then the given ones, the likelier first."""
+    """The words that an attacker tries: those common in passwords, and after them others by their given ranks."""
 
-    def __init__(self, words: Iterable[str] = ()) -> None:
-        ranked = dict.fromkeys(chain(COMMON_WORDS, PLACEHOLDER_WORDS, CREDENTIAL_WORDS, words))
-        self.ranks = {word: rank for rank, word in enumerate(ranked, 1)}
-        self._sorted = sorted(ranked)
+    def __init__(self, ranks: Mapping[str, int] | None = None) -> None:
+        common = dict.fromkeys(chain(COMMON_WORDS, PLACEHOLDER_WORDS, CREDENTIAL_WORDS))
+        self.ranks = {word: len(common) + rank for word, rank in (ranks or {}).items()}
+        self.ranks |= {word: rank for rank, word in enumerate(common, 1)}
+        self._sorted = sorted(self.ranks)
 
     def has_prefix(self, prefix: str) -> bool:
         at = bisect_left(self._sorted, prefix)
@@ -90,24 +95,27 @@ def guess_bits(segments: list[Segment]) -> float:
 
 
 def cheapest_segmentation(value: str, words: WordList = PASSWORD_WORDS) -> list[Segment]:
-    """The segments, in order, that cover the value at the least cost. Time is linear in the value's length.
+    """The segments, in order, that cover the value at the least cost.
 
-    Brute force costs the same for every character, so of all places where a brute-force span could start, only the
-    best so far has to be remembered.
+    Every word, date, repeat of any unit, and part of a keyboard walk is a candidate. The costs of brute force and of
+    walks add up character by character, so only their best start so far is remembered. Time is nearly linear in the
+    value's length, plus the square of the length of a unit that it repeats three times or more.
     """
     ending_at = defaultdict(list)
-    for segment in pattern_matches(value, words):
+    for segment in chain(_words(value, words), _dates(value)):
         ending_at[segment.end].append(segment)
 
-    per_character = brute_force_bits(value)
-    cost, last, brute_start = [0.0], [], 0
+    def total(segment: Segment) -> float:
+        return cost[segment.start] + segment.bits
+
+    per_character, cost, last, brute_start = brute_force_bits(value), [0.0], [], 0
+    walks, repeats = _walks(value, total), _repeats(value, words, total)
     for end in range(1, len(value) + 1):
         if cost[end - 1] < cost[brute_start] + (end - 1 - brute_start) * per_character:
             brute_start = end - 1
         brute_force = Segment("brute_force", brute_start, end, (end - brute_start) * per_character)
-        best = min([*ending_at.pop(end, ()), brute_force], key=lambda segment: cost[segment.start] + segment.bits)
-        cost.append(cost[best.start] + best.bits + SEGMENT_BITS)
-        last.append(best)
+        last.append(min([*ending_at.pop(end, ()), *next(repeats), *next(walks), brute_force], key=total))
+        cost.append(total(last[-1]) + SEGMENT_BITS)
 
     segments, end = [], len(value)
     while end:
@@ -116,9 +124,9 @@ def cheapest_segmentation(value: str, words: WordList = PASSWORD_WORDS) -> list[
     return segments[::-1]
 
 
-def pattern_matches(value: str, words: WordList = PASSWORD_WORDS) -> Iterator[Segment]:
-    """Every word, date, repeat and keyboard walk in the value."""
-    return chain(_words(value, words), _dates(value), _repeats(value, words), _walks(value))
+def plain_spellings(value: str) -> list[str]:
+    """The value in lower case, with letters in place of the digits and signs that may stand for them."""
+    return list(dict.fromkeys(value.translate(LOWER_CASE).translate(table) for table in SUBSTITUTIONS))
 
 
 def brute_force_bits(value: str) -> float:
@@ -129,8 +137,7 @@ def brute_force_bits(value: str) -> float:
 
 
 def _words(value: str, words: WordList) -> Iterator[Segment]:
-    lower = value.translate(LOWER_CASE)
-    for plain in dict.fromkeys(lower.translate(table) for table in SUBSTITUTIONS):
+    for plain in plain_spellings(value):
         for start in range(len(plain)):
             end = start + 1
             while end <= len(plain) and words.has_prefix(word := plain[start:end]):
@@ -146,23 +153,64 @@ def _dates(value: str) -> Iterator[Segment]:
         yield from (Segment("date", *match.span(1), math.log2(guesses)) for match in pattern.finditer(value))
 
 
-def _repeats(value: str, words: WordList) -> Iterator[Segment]:
-    unit_bits = lru_cache(maxsize=4096)(_unit_bits)
-    for match in REPEAT.finditer(value):
-        yield Segment("repeat", *match.span(), unit_bits(match[1], words) + math.log2(len(match[0]) / len(match[1])))
-
-
-def _unit_bits(unit: str, words: WordList) -> float:
-    return guess_bits(cheapest_segmentation(unit, words)) - SEGMENT_BITS
+def _repeats(value: str, words: WordList, total: Callable[[Segment], float]) -> Iterator[list[Segment]]:
+    """For each end in turn, the best repeat of each unit that ends there: guess the unit, and how often it comes.
 
-
-def _walks(value: str) -> Iterator[Segment]:
-    """Runs of three or more neighbouring keys: guess the first key, the length, and where and how the walk turns."""
-    start = 0
-    for walking, run in groupby(map(DIRECTIONS.get, pairwise(value.translate(SHIFTED))), key=bool):
-        steps = list(run)
-        if walking and len(steps) >= 2:
-            turns = sum(before != after for before, after in pairwise(steps))
-            guesses = len(KEY_AT) * len(steps) * math.comb(len(steps) - 1, turns) * len(KEY_STEPS) ** (turns + 1)
-            yield Segment("keyboard_walk", start, start + len(steps) + 1, math.log2(guesses))
-        start += len(steps)
+    A further copy costs less the more there are, so a start that an earlier one beats once is dropped for good.
+    """
+    unit_bits = cache(lambda unit: guess_bits(cheapest_segmentation(unit, words)) - SEGMENT_BITS)
+    coming, running = sorted(_runs(value), key=lambda run: -run[0] - 2 * run[2]), []
+    for end in range(1, len(value) + 1):
+        while coming and coming[-1][0] + 2 * coming[-1][2] == end:
+            running.append((*coming.pop()[1:], defaultdict(list)))
+        running, best = [run for run in running if run[0] >= end], []
+        for _, period, starts in running:
+            bits, kept = unit_bits(value[end - period : end]), []
+            for start in (*starts[end % period], end - 2 * period):
+                segment = Segment("repeat", start, end, bits + math.log2((end - start) // period))
+                kept += [segment] * (not kept or total(segment) < total(kept[-1]))
+            starts[end % period] = [segment.start for segment in kept]
+            best.append(kept[-1])
+        yield best
+
+
+def _runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and shortest period of each stretch that is as long as it can be and holds two periods.
+
+    Such a stretch holds two successive multiples of its period, with equal characters, so only those are tried.
+    """
+    codes, backwards, found = np.frombuffer(value.encode("utf-32-le", "replace"), np.uint32), value[::-1], {}
+    for period in range(1, len(value) // 2 + 1):
+        end = 0
+        for at in (np.flatnonzero(codes[:-period:period] == codes[period::period]) * period).tolist():
+            if at + period >= end:
+                start = at - _common_prefix(backwards, len(value) - at, len(value) - at - period)
+                end = at + period + _common_prefix(value, at, at + period)
+                if end - start >= 2 * period and found.setdefault((start, end), period) == period:
+                    yield start, end, period
+
+
+def _common_prefix(text: str, one: int, other: int) -> int:
+    """The length of what the text has in common from two places on, in steps that double and then halve."""
+    length, step, most = 0, 1, len(text) - max(one, other)
+    while step:
+        if length + step <= most and text.startswith(text[one + length : one + length + step], other + length):
+            length, step = length + step, 2 * step
+        else:
+            step //= 2
+    return length
+
+
+def _walks(value: str, total: Callable[[Segment], float]) -> Iterator[list[Segment]]:
+    """For each end in turn, the best walk over neighbouring keys that ends there, if there is one."""
+    keys, before, best = value.translate(SHIFTED), None, []
+    for end in range(1, len(keys) + 1):
+        step = DIRECTIONS.get(tuple(keys[max(end - 2, 0) : end]))
+        if step and before:
+            bits = STRAIGHT_BITS if step == before else TURN_BITS
+            longer = [walk._replace(end=end, bits=walk.bits + bits) for walk in best]
+            best = [min([*longer, Segment("keyboard_walk", end - LEAST_WALK, end, WALK_BITS + bits)], key=total)]
+        else:
+            best = []
+        before = step
+        yield best
