@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import frame
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose, table_rows
-from vagalake.llm.bwt import build_suffix_index, round_files
+from vagalake.llm.bwt import build_suffix_indexes, round_files
 from vagalake.llm.repeats import remove_repeats, repeated_passages
 
 
@@ -31,20 +31,24 @@ def plain_removal(texts: list[str | None], window: int) -> list[tuple[bytes, lis
     return results
 
 
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=12).map(bytes), min_size=1, max_size=8))
-def test_the_suffix_index_is_that_of_sorting_all_suffixes(tmp_path_factory, strings):
-    folder, stride = tmp_path_factory.getbasetemp() / "sort files", max(map(len, strings)) + 1
+STRINGS = st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=12).map(bytes), min_size=1, max_size=8)
+
+
+@given(st.lists(STRINGS, max_size=3))
+def test_each_suffix_index_is_that_of_sorting_all_suffixes(tmp_path_factory, collections):
+    folder = tmp_path_factory.getbasetemp() / "sort files"
     with round_files(f"file:{folder}") as files:
-        index = build_suffix_index(strings, files)
-    places = [divmod(suffix, stride) for suffix in index.suffixes.tolist()]
-    suffixes = [strings[number][offset:] for number, offset in places]
-
-    assert len(set(places)) == len(places)
-    assert suffixes == sorted(string[offset:] for string in strings for offset in range(len(string) + 1))
-    assert index.bwt.tolist() == [(b"\0" + strings[number])[offset] for number, offset in places]
-    assert index.lcp.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+        indexes = list(build_suffix_indexes(collections, files))
     assert not list(folder.iterdir())
 
+    for strings, index in zip(collections, indexes, strict=True):
+        places = [divmod(suffix, max(map(len, strings)) + 1) for suffix in index.suffixes.tolist()]
+        suffixes = [strings[number][offset:] for number, offset in places]
+        assert len(set(places)) == len(places)
+        assert suffixes == sorted(string[offset:] for string in strings for offset in range(len(string) + 1))
+        assert index.bwt.tolist() == [(b"\0" + strings[number])[offset] for number, offset in places]
+        assert index.lcp.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
+
 
 @pytest.mark.parametrize("window", [1, 7, 12])
 def test_texts_of_few_letters_that_overlap_themselves(spark, window):

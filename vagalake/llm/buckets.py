@@ -33,22 +33,30 @@ def split_crowded(
         entries = write_scratch(split(lookup_join(entries, crowded, ["bucket"], "inner"), len(settled)), "split")
 
 
-def map_buckets(entries: DataFrame, function: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
-    """Apply ``function`` to batches of whole buckets, sorted by ``bucket``. Many small buckets share one call."""
+def map_buckets(
+    entries: DataFrame, function: Callable[[pa.RecordBatch], Batches], schema: str, least_rows: int = 0
+) -> DataFrame:
+    """Apply ``function`` to batches of whole buckets, sorted by ``bucket``. Many small buckets share one call.
+
+    A task gathers about ``least_rows`` for a call, if it has so many.
+    """
 
     def apply(batches: Batches) -> Batches:
-        for batch in _whole_buckets(batches):
+        for batch in _whole_buckets(batches, least_rows):
             yield from function(batch)
 
     return map_batches(entries.repartition("bucket").sortWithinPartitions("bucket"), apply, schema)
 
 
-def _whole_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _whole_buckets(batches: Batches, least_rows: int) -> Iterator[pa.RecordBatch]:
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        rows = pa.concat_batches([*unfinished, batch])
-        last_start = run_starts(rows["bucket"].to_numpy())[-1]
-        unfinished = [rows[last_start:]]
-        if last_start:
-            yield rows[:last_start]
-    yield from unfinished
+        unfinished.append(batch)
+        if sum(map(len, unfinished)) >= least_rows:
+            rows = pa.concat_batches(unfinished)
+            last_start = run_starts(rows["bucket"].to_numpy())[-1]
+            unfinished = [rows[last_start:]]
+            if last_start:
+                yield rows[:last_start]
+    if unfinished:
+        yield pa.concat_batches(unfinished)

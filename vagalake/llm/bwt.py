@@ -3,7 +3,8 @@
 This is the BCR construction with the extension to longest common prefixes (Bauer, Cox and Rosone, 2013; Cox,
 Garofalo, Rosone and Sciortino, 2016). The strings are transposed into a file of columns. Each round reads one
 column, from the last to the first, and inserts one more suffix per string where the LF mapping says; no two suffixes
-are ever compared. A round reads the previous round's file from front to back and writes the next.
+are ever compared. Many collections are sorted in step: a round streams the previous round's file from front to back,
+one collection's arrays at a time, and writes the next file.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 
 
@@ -43,24 +45,52 @@ def round_files(folder: str) -> Iterator[FileSystem]:
         files.delete_dir(path)
 
 
-def build_suffix_index(strings: Sequence[bytes], files: FileSystem) -> SuffixIndex:
-    """Sort all suffixes of one or more strings. The work is their total length times that of the longest."""
-    lengths = np.array([len(string) for string in strings])
-    stride = int(lengths.max()) + 1
+def build_suffix_indexes(collections: Sequence[Sequence[bytes]], files: FileSystem) -> Iterator[SuffixIndex]:
+    """Sort all suffixes of each collection of one or more strings, with one file per round for them all.
+
+    The work is the strings' total length times that of the longest.
+    """
+    sorts = [_Sort(strings) for strings in collections]
+    rounds = max((sort.stride for sort in sorts), default=0)
     # Column c holds the byte before offset c.
-    padded = np.frombuffer(b"".join((b"\0" + string).ljust(stride, b"\0") for string in strings), np.uint8)
-    _write(files, "columns", [padded.reshape(-1, stride).T[::-1].copy()])
+    padded = b"".join((b"\0" + string).ljust(rounds, b"\0") for strings in collections for string in strings)
+    with files.open_output_stream("columns") as columns, files.open_output_stream(f"round-{rounds}"):
+        columns.write(np.frombuffer(padded, np.uint8).reshape(-1, max(rounds, 1)).T[::-1].copy())
+    del padded
 
-    bwt, lcp = np.zeros(0, np.uint8), np.zeros(0, np.min_scalar_type(stride))
-    newest = owners = np.zeros(0, int)
     with files.open_input_stream("columns") as columns:
-        for offset in reversed(range(stride)):
-            bwt, lcp, newest, owners = _insert_suffixes(bwt, lcp, newest, owners, np.flatnonzero(lengths == offset))
-            bwt[newest] = np.frombuffer(columns.read(len(strings)), np.uint8)[owners]
-            _write(files, f"round-{offset}", [bwt, lcp])
-            bwt, lcp = _consume(files, f"round-{offset}", [bwt.dtype, lcp.dtype], len(bwt))
+        for offset in reversed(range(rounds)):
+            with files.open_input_stream(f"round-{offset + 1}") as old, files.open_output_stream(f"round-{offset}") as new:
+                for sort in sorts:
+                    sort.advance(offset, _read(columns, np.uint8, len(sort.lengths)), old, new)
+            files.delete_file(f"round-{offset + 1}")
     files.delete_file("columns")
-    return SuffixIndex(bwt, lcp, _suffix_array(bwt, newest, lengths, stride))
+    with files.open_input_stream("round-0") as last:
+        for sort in sorts:
+            bwt, lcp = sort.read(last)
+            yield SuffixIndex(bwt, lcp, _suffix_array(bwt, sort.newest, sort.lengths, sort.stride))
+    files.delete_file("round-0")
+
+
+class _Sort:
+    """What a collection keeps in memory between rounds: a few numbers per string, and none per suffix."""
+
+    def __init__(self, strings: Sequence[bytes]) -> None:
+        self.lengths = np.array([len(string) for string in strings])
+        self.stride, self.suffixes = int(self.lengths.max()) + 1, 0
+        self.newest = self.owners = np.zeros(0, int)
+
+    def read(self, stream: NativeFile) -> tuple[np.ndarray, np.ndarray]:
+        return _read(stream, np.uint8, self.suffixes), _read(stream, np.min_scalar_type(self.stride), self.suffixes)
+
+    def advance(self, offset: int, column: np.ndarray, old: NativeFile, new: NativeFile) -> None:
+        """Insert the suffixes that start at the offset."""
+        if offset < self.stride:
+            beginning = np.flatnonzero(self.lengths == offset)
+            bwt, lcp, self.newest, self.owners = _insert_suffixes(*self.read(old), self.newest, self.owners, beginning)
+            bwt[self.newest], self.suffixes = column[self.owners], len(bwt)
+            new.write(bwt)
+            new.write(lcp)
 
 
 def _insert_suffixes(
@@ -113,14 +143,5 @@ def _suffix_array(bwt: np.ndarray, whole_strings: np.ndarray, lengths: np.ndarra
     return suffixes
 
 
-def _write(files: FileSystem, name: str, arrays: Sequence[np.ndarray]) -> None:
-    with files.open_output_stream(name) as stream:
-        for array in arrays:
-            stream.write(array)
-
-
-def _consume(files: FileSystem, name: str, types: Sequence[np.dtype], count: int) -> list[np.ndarray]:
-    with files.open_input_stream(name) as stream:
-        arrays = [np.frombuffer(stream.read_buffer(count * np.dtype(kind).itemsize), kind) for kind in types]
-    files.delete_file(name)
-    return arrays
+def _read(stream: NativeFile, kind: np.dtype, count: int) -> np.ndarray:
+    return np.frombuffer(stream.read_buffer(count * np.dtype(kind).itemsize), kind)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from vagalake.llm.buckets import map_buckets, split_crowded
-from vagalake.llm.bwt import build_suffix_index, round_files
+from vagalake.llm.bwt import build_suffix_indexes, round_files
 from vagalake.llm.corpus import read_table
 from vagalake.llm.words import counting_from, raw_bytes, run_starts
 from vagalake.llm.workers import Batches, map_batches, text_blocks
@@ -41,6 +41,8 @@ from vagalake.session import scratch_folder, write_scratch
 WINDOW_BYTES = 100
 MAX_WINDOW_BYTES = 2**15
 COLLECTION_STRINGS = 2048
+# A task sorts the collections of this many strings in step, so that they share the files of their rounds.
+STRINGS_IN_STEP = 2**16
 SPLIT_WAYS = 4
 SCAN_BYTES = 2**16
 ANCHORS_PER_BATCH = 2**18
@@ -93,8 +95,9 @@ def remove_repeats(
     may cut through a character, so ``kept`` is binary. The suffix sorts keep their files in subfolders of
     ``rounds_dir``, by default in the shared folder; only the task that wrote such a file reads it.
 
-    A null text is empty, and a text shorter than a window stays whole. Null ids come last. Rows that repeat both id
-    and text are one document and get the same result; different texts under one id are ordered by their hash.
+    A null text is empty, a text shorter than a window stays whole, and one of any length is read to its end. Null ids
+    come last. Rows that repeat both id and text are one document and get the same result; different texts under one
+    id are ordered by their hash. An empty table gives no rows.
     """
     if not 0 < window_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"A window has 1 to {MAX_WINDOW_BYTES} bytes.")
@@ -107,7 +110,7 @@ def remove_repeats(
     collections = split_crowded(strings, collection_strings, partial(_by_longer_core, geometry))
     rounds_dir = rounds_dir or scratch_folder(docs.sparkSession, "rounds")
     sort = partial(_first_occurrences, geometry, collection_strings, rounds_dir)
-    firsts = _stored(_per_document(map_buckets(collections, sort, RUNS), "firsts"))
+    firsts = _stored(_per_document(map_buckets(collections, sort, RUNS, STRINGS_IN_STEP), "firsts"))
 
     judged = rows.join(suspects, DOCUMENT, "left").join(firsts, DOCUMENT, "left").drop(*DOCUMENT)
     result = "n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
@@ -272,11 +275,12 @@ def _first_occurrences(geometry: Geometry, collection_strings: int, folder: str,
     bucket_starts = run_starts(rows["bucket"].to_numpy()[contested])
     cuts = [*bucket_starts[run_starts(bucket_starts // collection_strings)].tolist(), len(contested)]
     ranks = [rows["start"].to_numpy() + begins, *(rows[name].to_numpy() for name in reversed(DOCUMENT))]
+    groups = [contested[first:stop] for first, stop in pairwise(cuts)]
+    groups = [members[np.lexsort([rank[members] for rank in ranks])] for members in groups]
+    collections = [[strings[at][begins[at] : stops[at] + geometry.window - 1] for at in members] for members in groups]
     with round_files(folder) as files:
-        for members in (contested[first:stop] for first, stop in pairwise(cuts)):
-            members = members[np.lexsort([rank[members] for rank in ranks])]
-            collection = [strings[at][begins[at] : stops[at] + geometry.window - 1] for at in members]
-            index, counts = build_suffix_index(collection, files), stops[members] - begins[members]
+        for index, members in zip(build_suffix_indexes(collections, files), groups):
+            counts = stops[members] - begins[members]
             is_first = np.zeros((len(members), counts.max() + geometry.window), bool)
             is_first.ravel()[np.minimum.reduceat(index.suffixes, np.flatnonzero(index.lcp < geometry.window))] = True
             is_first &= np.arange(is_first.shape[1]) < counts[:, None]

@@ -45,7 +45,8 @@ def near_duplicate_groups(
 
     A text with fewer words than a shingle is one shingle. Null and wordless texts have the fingerprint zero and are
     linked like any other. A bit that exactly half the shingles set is 0. Repeated rows get the same result. A row
-    with a null id takes part in links but names no component; a component of only such rows has a null id.
+    with a null id takes part in links but names no component; a component of only such rows has a null id. Texts of
+    any length are read whole, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
