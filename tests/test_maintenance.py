@@ -1,4 +1,4 @@
-"""Jobs that change a lake in place: compaction, erasure, and new filter columns."""
+"""Jobs that change a lake in place: compaction, erasure, new filter columns and monthly tables; and its checks."""
 
 from __future__ import annotations
 
@@ -11,9 +11,11 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.frames import files_under, frame
-from vagalake.days import ALL_DAYS, Days
+from vagalake.days import ALL_DAYS, Days, Month
+from vagalake.plans.candidate_months import TABLE, store_candidate_months
 from vagalake.plans.compaction import compact_days
 from vagalake.plans.erasure import erase_from_lake
+from vagalake.plans.lake_checks import check_month
 from vagalake.plans.workspace import Workspace
 from vagalake.settings import LoadSettings
 from vagalake.sources import datasets, rewriting
@@ -30,8 +32,8 @@ def lake(spark, tmp_path):
 
 
 def store(lake: Lake, dataset: Dataset, rows: list[dict]) -> None:
-    """Store rows for January 2024 that are null in all columns but the given ones."""
-    whole = [tuple((row | {"year": 2024, "month": 1}).get(name) for name in dataset.columns) for row in rows]
+    """Store rows that are null in all columns but the given ones, by default for January 2024."""
+    whole = [tuple(({"year": 2024, "month": 1} | row).get(name) for name in dataset.columns) for row in rows]
     lake.write(dataset, frame(lake.spark, whole, dataset.schema))
 
 
@@ -122,3 +124,30 @@ def test_a_new_filter_key_gets_a_column_without_touching_stored_days(spark, awkw
         ("a", "x", "1.50", None, None, None),
         ("b", "x", None, "B", "[1]", '{"d":null}'),
     ]
+
+
+def test_a_shift_of_just_the_limit_passes_and_a_failure_stops_no_other_check(lake, tmp_path):
+    tiers = {1: ["a"] * 10, 2: ["a"] * 8 + ["b", None]}
+    rows = [{"month": month, "day": 1, "subscription": tier} for month in tiers for tier in tiers[month]]
+    store(lake, datasets.ENRICHED_APPLIES, rows)
+    columns = {datasets.ENRICHED_CONTACTS: ["origem"], datasets.ENRICHED_APPLIES: ["subscription", "no_such_column"]}
+    output = str(tmp_path / "findings")
+    assert check_month(lake, Month(2024, 2), output, columns, 0.19).failed == ("contacts.origem", "applies.subscription")
+    checks = check_month(lake, Month(2024, 2), output, columns)
+    assert not checks.passed and rows_of(checks.findings) == [
+        ("applies", "no_such_column", 10, 10, 10, 10, 0, 0.0, True),
+        ("applies", "subscription", 10, 10, 1, 0, 1, 0.2, True),
+        ("contacts", "origem", 0, 0, 0, 0, 0, None, False),
+    ]
+
+
+def test_a_rebuilt_month_of_candidates_is_replaced_whole_and_no_other(spark, awkward_dir, lake, tmp_path):
+    data, march = Workspace.open(spark, awkward_dir, str(tmp_path)), date(2024, 3, 1)
+    filed_late = [{"usr_id": -1, "search_date": day, "month": 4, "day": 1} for day in (FIRST, march, march)]
+    store(lake, datasets.RAW_JOB_SEARCHES, filed_late)
+    assert [row[:3] for row in rows_of(store_candidate_months(data))] == [(-1, FIRST, 1), (-1, march, 2)]
+
+    january = files_under(tmp_path / TABLE / "month_start=2024-01-01")
+    store(lake, datasets.RAW_JOB_SEARCHES, filed_late[:1])
+    assert store_candidate_months(data, [Month(2024, 3)]).isEmpty()
+    assert january and files_under(tmp_path / TABLE / "month_start=2024-01-01") == january

@@ -1,4 +1,4 @@
-"""Applications over time: totals at every level, growth, the funnel, waits for an answer and retention."""
+"""Applications over time: totals at every level, growth, its drivers, the funnel, waits and retention."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from vagalake.settings import REPORT_MONTH, REPORT_WINDOW
 from vagalake.sources.datasets import ENRICHED_APPLIES, ENRICHED_ATTEMPTS, RAW_CONTACTS
 
 TOTAL = "Total"
+SHARE_BREAKDOWNS = ("subscription", "apply_device_channel", "origin_id")
 
 
 def with_named_channel(rows: DataFrame) -> DataFrame:
@@ -155,3 +156,41 @@ def applicant_retention(spark: SparkSession, source_dir: str, lake_dir: str | No
         .withColumn("cohort_size", F.first("users").over(cohort))
         .withColumn("retention", F.col("users") / F.col("cohort_size"))
     )
+
+
+def qualified_share_drivers(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """How much of a channel's yearly change in qualified share comes from its mix, and how much from its segments.
+
+    Each breakdown splits the change fully, by Kitagawa's decomposition. A segment's ``rate_effect`` is its change in
+    qualified share at its mean weight. Its ``mix_effect`` is its change in weight, times how far its mean share lies
+    from the channel's. A segment that only one of the months has is all mix.
+    """
+    applies = with_named_channel(Workspace.open(spark, source_dir, lake_dir).read(ENRICHED_APPLIES)).dropna(subset="score")
+    segments = [F.col(name).cast("string").alias(name) for name in SHARE_BREAKDOWNS]
+    monthly = applies.groupBy(month_start(F.col("apply_date")).alias("month"), "channel", *segments).agg(
+        F.count("*").alias("applies"), F.count_if(F.col("score") >= QUALIFIED_SCORE).alias("qualified")
+    )
+    sides, chart = {"": 0, "_before": 1}, ["month_start", "channel", "breakdown"]
+    sums = [
+        F.sum(F.when(F.col("years") == years, F.col(name)).otherwise(0)).alias(name + side)
+        for side, years in sides.items()
+        for name in ("applies", "qualified")
+    ]
+    compared = (
+        monthly.unpivot(["month", "channel", "applies", "qualified"], list(SHARE_BREAKDOWNS), "breakdown", "segment")
+        .withColumn("years", F.explode(F.lit(list(sides.values()))))
+        .withColumn("month_start", F.add_months("month", 12 * F.col("years")))
+        .groupBy(*chart, "segment")
+        .agg(*sums)
+    )
+
+    totals = {name: F.sum(name).over(Window.partitionBy(*chart)) for name in compared.columns[-4:]}
+    weight, old_weight = (F.try_divide(f"applies{side}", totals[f"applies{side}"]) for side in sides)
+    rate, old_rate = (F.try_divide(f"qualified{side}", f"applies{side}") for side in sides)
+    rate, old_rate = F.coalesce(rate, old_rate), F.coalesce(old_rate, rate)
+    mean_share = sum(F.try_divide(totals[f"qualified{side}"], totals[f"applies{side}"]) for side in sides) / 2
+    effects = {
+        "mix_effect": (weight - old_weight) * ((rate + old_rate) / 2 - mean_share),
+        "rate_effect": (rate - old_rate) * (weight + old_weight) / 2,
+    }
+    return compared.withColumns(effects).dropna(subset="mix_effect")

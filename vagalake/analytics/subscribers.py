@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.days import Days, Month
+from vagalake.functions.tiers import PAID_TIERS
 from vagalake.functions.times import month_start, partition_day
 from vagalake.functions.values import first_match
 from vagalake.operators.intervals import daily_counts, holds_on
@@ -19,6 +20,7 @@ from vagalake.plans.subscriptions import (
     covering_plans,
     plans_held,
     plans_when_contacted,
+    tiers_held,
     with_plan_version,
 )
 from vagalake.plans.workspace import Workspace
@@ -114,3 +116,34 @@ def _plan_moves(subscriptions: DataFrame, month_ends: Sequence[date]) -> DataFra
         .count()
         .dropna(how="all", subset=["from", "to"])
     )
+
+
+def paid_spell_survival(spark: SparkSession, source_dir: str, last_day: date = REPORT_MONTH.last) -> DataFrame:
+    """How long candidates keep paying: the Kaplan-Meier curve of unbroken paid spells, by the tier they start in.
+
+    A change between paid tiers does not break a spell, and a day without paying does. A spell that includes
+    ``last_day`` is still running, so it is at risk for as long as it has lasted but never counts as ended. Spells are
+    found from periods, not days, and a user has at most one of those per calendar day.
+    """
+    sources, observed = Sources(spark, source_dir), Days.of([last_day]).and_all_before()
+    held = tiers_held(sources.table("subscription_history"), sources.dimension("plan_history"), observed)
+    in_order = Window.partitionBy("usr_id").orderBy("from_day")
+    spells = (
+        held.where(F.col("subscription").isin(*PAID_TIERS))
+        .withColumn("after_break", F.col("from_day") > F.lag("until_day").over(in_order))
+        .withColumn("spell", F.count_if("after_break").over(in_order))
+        .groupBy("usr_id", "spell")
+        .agg(
+            F.min_by("subscription", "from_day").alias("first_tier"),
+            F.date_diff(F.max("until_day"), F.min("from_day")).alias("spell_days"),
+            (F.max("until_day") > F.lit(last_day)).alias("runs"),
+        )
+    )
+    ended, running, per_tier = F.col("ended"), F.col("running"), Window.partitionBy("first_tier")
+    at_risk = F.sum(ended + running).over(per_tier.orderBy(F.desc("spell_days"))).alias("at_risk")
+    return (
+        spells.groupBy("first_tier", "spell_days")
+        .agg(F.count_if(~F.col("runs")).alias("ended"), F.count_if("runs").alias("running"))
+        .select("first_tier", "spell_days", at_risk, ended, running)
+        .withColumn("survival", F.product(1 - ended / F.col("at_risk")).over(per_tier.orderBy("spell_days")))
+    )

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from vagalake.catalog import find_queries, takes
 from vagalake.days import Days, Month
+from vagalake.plans.candidate_months import store_candidate_months
 from vagalake.plans.compaction import ROWS_PER_FILE, compact_days
 from vagalake.plans.erasure import erase_from_lake
 from vagalake.plans.inventory import day_drift
+from vagalake.plans.lake_checks import CHECKED_COLUMNS, SHIFT_LIMIT, check_month
 from vagalake.plans.runs import RELOADED_NAMES, refresh_month, reload_days, repair_days
-from vagalake.plans.workspace import RECIPES, Workspace, datasets_named
+from vagalake.plans.workspace import RECIPES, Workspace, dataset_named, datasets_named
 from vagalake.reports.adhoc import ChartRequest, SummaryRequest, write_requested
 from vagalake.reports.monthly import write_report
 from vagalake.session import build_session
@@ -61,6 +63,23 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
             print(f"{dataset} is stale on: {Days.seen_in(stale, 'partition_date')}")
 
 
+def check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare a month's stored columns with the three months before, and exit with an error if any has shifted."""
+    columns: dict = {}
+    for name, column in (listed.rsplit(".", 1) for listed in args.columns):
+        columns.setdefault(dataset_named(name), []).append(column)
+    lake, month = _workspace(spark, args).lake, Month(args.year, args.month)
+    checks = check_month(lake, month, args.output, columns or CHECKED_COLUMNS, args.shift_limit)
+    if not checks.passed:
+        raise SystemExit(f"Failed: {', '.join(checks.failed)}")
+    print("All checks passed.")
+
+
+def candidates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build or rebuild the lake's table of one row per candidate and month."""
+    print(f"{store_candidate_months(_workspace(spark, args), args.months).count()} rows stored")
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Summarise the lake for a month and write the tables behind every chart."""
     for table in write_report(_workspace(spark, args), Month(args.year, args.month), args.output, args.blocked):
@@ -157,6 +176,14 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(status, _lake_options, _range_options)
     options.add_argument("--stale", action="store_true", help="also compare the stored days with their inputs")
 
+    options = command(check, _lake_options, _month_options)
+    options.add_argument("--output", required=True, help="the folder of the findings")
+    options.add_argument("--columns", nargs="+", default=[], metavar="DATASET.COLUMN", help="as applies.subscription")
+    options.add_argument("--shift-limit", type=float, default=SHIFT_LIMIT)
+
+    options = command(candidates, _lake_options)
+    options.add_argument("--months", type=Month.parse, nargs="+", help="as 2024-03; without it, all months")
+
     options = command(report, _lake_options, _month_options)
     options.add_argument("--output", required=True, help="the folder of the report's tables")
     options.add_argument("--blocked", type=int, nargs="*", default=BLOCKED_EMPLOYERS, metavar="EMP_ID")

@@ -51,6 +51,16 @@ def plans_held(subscriptions: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     return periods.drop("valid_from")
 
 
+def tiers_held(subscriptions: DataFrame, plan_history: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+    """Each user's ``subscription`` in periods that don't overlap. Days that no version of the plan covers are left out."""
+    versions = resolve_overlaps(_plan_versions(plan_history), ["plan_id"], ["plan_key", "subscription"])
+    versions = versions.withColumnsRenamed({"from_day": "_since", "until_day": "_until"})
+    shared = {"from_day": F.greatest("from_day", "_since"), "until_day": F.least("until_day", "_until")}
+    overlap = shared["from_day"] < shared["until_day"]
+    held = lookup_join(plans_held(subscriptions, days), versions, ["plan_id"], "inner", overlap)
+    return held.withColumns(shared).select("usr_id", "from_day", "until_day", "subscription")
+
+
 def with_plan_version(rows: DataFrame, plan_history: DataFrame, day: str) -> DataFrame:
     """Add the name in lower case, price and tier that the rows' ``plan_id`` had at the end of ``day``.
 
