@@ -40,9 +40,9 @@ LEAST_PERCENT = 80
 PART_BYTES = 2**24
 # The holder of a shingle that is known to have several.
 SEVERAL = 0
-# The shingles of a batch for one part: some ``sets``, and ``counts`` of the ``tokens`` for each. In a row without
-# tokens, the counts are the sets' sizes.
-PACKET = "part int, sets array<long>, counts array<int>, tokens array<int>"
+# What a batch or task has for one part: some ``sets`` with ``counts``. These say how many of the ``tokens`` each set
+# has, or, in a row without tokens, how many shingles it has in all (``sizes``) or of its own.
+PACKET = "part int, sizes boolean, sets array<long>, counts array<int>, tokens array<int>"
 
 
 def jaccard_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,12 +84,13 @@ def _sieved(texts: DataFrame, rows: DataFrame, shingle_words: int, threshold: Th
     """Each set's ``size``, ``copies`` and ``first_id``, and whether it is a ``suspect``, which may have a link.
 
     Half of all hashes are probed for shingles that only one text has. They travel cut to 32 bits, which can make a
-    shingle look shared but never the reverse, and packed into a row per batch and part.
+    shingle look shared but never the reverse, and packed into a row per batch and part, as do the counts.
     """
     least_parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(math.ceil((rows.agg(F.sum("bytes")).first()[0] or 0) / PART_BYTES), least_parts)
     packets = map_batches(texts.drop("doc_id"), partial(_packets, shingle_words, parts), PACKET)
-    counts = map_batches(packets.repartitionById(parts, "part"), _count_own, "set_id long, size long, own long")
+    packets = map_batches(packets.repartitionById(parts, "part"), partial(_count_own, parts), PACKET)
+    counts = map_batches(packets.repartitionById(parts, "part"), _add_up, "set_id long, size long, own long")
     together = counts.unionByName(rows.select("set_id", "doc_id", F.lit(1).alias("row")), allowMissingColumns=True)
     size = F.max("size")
     suspect = (size > 0) & threshold.allows_missing(F.zeroifnull(F.sum("own")), size)
@@ -104,7 +105,7 @@ def _packets(shingle_words: int, parts: int, batches: Batches) -> Batches:
         batch = batch.take(np.unique(batch["set_id"].to_numpy(), return_index=True)[1])
         found = [shingle_sets(batch["text"][block], shingle_words) for block in text_blocks(batch["text"])]
         (shingles, sizes), ids = map(np.concatenate, zip(*found)), batch["set_id"].to_numpy()
-        yield _packed(np.array([ids[0] % parts]), _lists(ids, [0]), _lists(sizes.astype(np.int32), [0]), None)
+        yield _by_set(ids, sizes, parts, are_sizes=True)
 
         shingles, holders = shingles[shingles >= 0], np.repeat(np.arange(len(ids)), sizes)[shingles >= 0]
         order = np.argsort(shingles)
@@ -115,41 +116,60 @@ def _packets(shingle_words: int, parts: int, batches: Batches) -> Batches:
         order = np.argsort(places)
         runs = run_starts(places[order])
         part, holders = np.divmod(places[order[runs]], len(ids) + 1)
-        cuts, counts = run_starts(part), np.diff(runs, append=len(order)).astype(np.int32)
+        cuts, counts = run_starts(part), np.diff(runs, append=len(order))
         tokens = _lists(shingles[order].astype(np.int32), runs[cuts])
-        yield _packed(part[cuts], _lists(np.r_[ids, SEVERAL][holders], cuts), _lists(counts, cuts), tokens)
+        yield _packed(part, cuts, np.r_[ids, SEVERAL][holders], counts, tokens)
 
 
-def _lists(values: np.ndarray, starts: np.ndarray | list[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[starts, len(values)].astype(np.int32), values)
+def _count_own(parts: int, batches: Batches) -> Batches:
+    """The sizes as they come, and for each set the number of this part's shingles that no other set has."""
+    probed = []
+    for batch in batches:
+        yield batch.filter(batch["sizes"])
+        probed.append(batch.filter(pc.invert(batch["sizes"])))
+    if any(map(len, probed)):
+        sets, counts, tokens = (_flat(probed, name) for name in ("sets", "counts", "tokens"))
+        ids, holders = np.unique(sets, return_inverse=True)
+        pairs = np.sort(tokens.astype(np.int64) << 32 | np.repeat(holders, counts))
+        firsts = run_starts(pairs >> 32)
+        alone = firsts[pairs[firsts] == pairs[np.r_[firsts[1:], len(pairs)] - 1]]
+        own = np.bincount(pairs[alone] & (2**32 - 1), minlength=len(ids)) * (ids != SEVERAL)
+        yield _by_set(ids[own > 0], own[own > 0], parts, are_sizes=False)
 
 
-def _packed(parts: np.ndarray, sets: pa.Array, counts: pa.Array, tokens: pa.Array | None) -> pa.RecordBatch:
-    tokens = pa.nulls(len(parts), counts.type) if tokens is None else tokens
-    return pa.record_batch([parts.astype(np.int32), sets, counts, tokens], ["part", "sets", "counts", "tokens"])
+def _add_up(batches: Batches) -> Batches:
+    """Each set's size, and its own shingles in all parts."""
+    if batches := list(batches):
+        ids, places = np.unique(_flat(batches, "sets"), return_inverse=True)
+        is_size = np.concatenate([batch["sizes"].take(pc.list_parent_indices(batch["sets"])) for batch in batches])
+        counts, sizes = _flat(batches, "counts"), np.zeros(len(ids), np.int64)
+        sizes[places[is_size]] = counts[is_size]
+        own = np.bincount(places, counts * ~is_size, len(ids)).astype(np.int64)
+        yield pa.record_batch([ids, sizes, own], ["set_id", "size", "own"])
 
 
-def _count_own(batches: Batches) -> Batches:
-    """The sizes as they come, and for each set the number of this part's shingles that no other set has."""
+def _by_set(ids: np.ndarray, counts: np.ndarray, parts: int, are_sizes: bool) -> pa.RecordBatch:
+    """Packets that bring all counts of a set to one part."""
+    order = np.argsort(ids % parts, kind="stable")
+    part = ids[order] % parts
+    return _packed(part, run_starts(part), ids[order], counts[order], None, are_sizes)
 
-    def flat(rows: pa.Table, name: str) -> np.ndarray:
-        return pc.list_flatten(rows[name]).to_numpy()
 
-    def counted(ids: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([ids, sizes.astype(np.int64), own.astype(np.int64)], ["set_id", "size", "own"])
+def _packed(
+    part: np.ndarray, cuts: np.ndarray, sets: np.ndarray, counts: np.ndarray, tokens: pa.Array | None, sizes: bool = False
+) -> pa.RecordBatch:
+    counted = _lists(counts.astype(np.int32), cuts)
+    tokens = pa.nulls(len(cuts), counted.type) if tokens is None else tokens
+    columns = [part[cuts].astype(np.int32), np.full(len(cuts), sizes), _lists(sets, cuts), counted, tokens]
+    return pa.record_batch(columns, ["part", "sizes", "sets", "counts", "tokens"])
 
-    if not (batches := list(batches)):
-        return
-    packets = pa.Table.from_batches(batches)
-    sizes, packets = packets.filter(packets["tokens"].is_null()), packets.filter(packets["tokens"].is_valid())
-    yield counted(flat(sizes, "sets"), flat(sizes, "counts"), 0 * flat(sizes, "counts"))
-    if len(packets):
-        ids, holders = np.unique(flat(packets, "sets"), return_inverse=True)
-        pairs = np.sort(flat(packets, "tokens").astype(np.int64) << 32 | np.repeat(holders, flat(packets, "counts")))
-        firsts = run_starts(pairs >> 32)
-        alone = firsts[pairs[firsts] == pairs[np.r_[firsts[1:], len(pairs)] - 1]]
-        own = np.bincount(pairs[alone] & (2**32 - 1), minlength=len(ids))
-        yield counted(ids, 0 * own, own).filter((own > 0) & (ids != SEVERAL))
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.r_[starts, len(values)].astype(np.int32), values)
+
+
+def _flat(batches: list[pa.RecordBatch], name: str) -> np.ndarray:
+    return np.concatenate([batch[name].flatten().to_numpy() for batch in batches])
 
 
 def _with_tokens(suspects: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
