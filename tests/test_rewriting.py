@@ -137,6 +137,19 @@ def test_a_day_that_changes_meanwhile_is_made_again_and_the_others_only_once(lak
     assert stored(lake) == sorted((day, user + 100) for day, user in [*before, (1, 50), (1, 51)])
 
 
+def test_a_compaction_whose_only_day_is_added_to_meanwhile_takes_that_row_in(lake, tmp_path, monkeypatch):
+    before, save, arrivals = stored(lake), Manifest.save, [[5]]
+
+    def save_after_an_arrival(manifest: Manifest, staging: Folder) -> Manifest:
+        if arrivals:
+            write(lake, arrivals.pop())
+        return save(manifest, staging)
+
+    monkeypatch.setattr(Manifest, "save", save_after_an_arrival)
+    compact_days(lake, VISITS, Days.of([date(2024, 1, 1)]))
+    assert stored(lake) == sorted([*before, (1, 5)]) and len(files_under(tmp_path / FIRST_DAY)) == 1
+
+
 def test_a_day_that_never_rests_is_named_and_left_as_it_is(lake, monkeypatch):
     monkeypatch.setattr(rewriting, "ATTEMPTS", 2)
     with pytest.raises(RewriteConflict, match="2024-01-01;"):

@@ -142,24 +142,29 @@ def _publish(
     valid = Days.of(day for day, state in states.items() if state in (DayState.UNCHANGED, DayState.HALF_REPLACED))
     if added := {day: names for day in valid if (names := manifest.unknown(day, files.get(day, ())))}:
         manifest = _carry_over(target, manifest, added)
+    if valid:
+        _replace_days(lake, dataset, manifest, valid, arrange, rows_per_file)
+    (target / STAGING).move(MANIFEST, target / STAGING, PUBLISHED)
+    return manifest.days - valid
+
 
+def _replace_days(
+    lake: Lake, dataset: Dataset, manifest: Manifest, days: Days, arrange: Change | None, rows_per_file: int
+) -> None:
+    target = lake.folder(dataset)
     parts = [replace(dataset, name=f"{dataset.name}/{part}") for part in manifest.parts]
-    tables = [lake.read_all_columns(part, valid, day_type="string") for part in parts]
+    tables = [lake.read_all_columns(part, days, day_type="string") for part in parts]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-    if arrange and len(tables) == 1:
-        rows = arrange(rows)
-    named = {FILE_PREFIX: manifest.prefix}
-    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file, **named)
+    named, arranged = {FILE_PREFIX: manifest.prefix}, arrange(rows) if arrange and len(tables) == 1 else rows
+    writer = arranged.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file, **named)
     writer.parquet(target.path, "overwrite", list(DAY_COLUMNS))
 
     def leave_empty(folder: str) -> None:
         rows.drop(*DAY_COLUMNS).limit(0).write.options(**named).parquet((target / folder).path, "overwrite")
 
-    read = _folders(chain.from_iterable(manifest.sources[str(day)] for day in valid))
+    read = _folders(chain.from_iterable(manifest.sources[str(day)] for day in days))
     filled = _folders(chain.from_iterable(names for table in tables for names in files_by_day(table).values()))
     concurrently(lake.spark, leave_empty, read - filled)
-    (target / STAGING).move(MANIFEST, target / STAGING, PUBLISHED)
-    return manifest.days - valid
 
 
 def _carry_over(target: Folder, manifest: Manifest, added: dict[date, list[str]]) -> Manifest:
