@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,8 @@ SESSION_DEFAULTS = {
 }
 CONCURRENT_JOBS = 4
 
+_sweeper: ContextVar[Scratch | None] = ContextVar("sweeper", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; the master and everything else come from ``spark-submit``."""
@@ -65,19 +68,18 @@ def write_scratch(rows: DataFrame, label: str) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which joins multiply from step to step. A table is
     planned by its real size.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Scratch().store(rows, label)
 
 
 class Scratch:
     """Tables in the shared folder that only the block of a ``with`` statement needs. They are removed when it ends.
 
-    Only folders that this object has made are ever removed.
+    Only folders that this object has made, or seen being made, are ever removed.
     """
 
     def __init__(self) -> None:
         self._made: list[tuple[DataFrame, Folder]] = []
+        self._sweeper = _sweeper.get()
 
     def __enter__(self) -> Scratch:
         return self
@@ -86,11 +88,13 @@ class Scratch:
         self.release(*(table for table, _ in self._made))
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        """The rows as :func:`write_scratch` stores them."""
+        """Write the rows to a new folder, and read them from there."""
         folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, label))
         rows.write.parquet(folder.path)
-        self._made.append((rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder))
-        return self._made[-1][0]
+        table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        for owner in filter(None, (self, self._sweeper)):
+            owner._made.append((table, folder))
+        return table
 
     def release(self, *tables: DataFrame) -> None:
         """Remove some of the tables now, such as a loop's step once the next is stored. Others are passed over."""
@@ -100,6 +104,20 @@ class Scratch:
             self._made = [other for other in self._made if other is not made]
 
 
+@contextmanager
+def sweeping_scratch() -> Iterator[None]:
+    """After the block, remove the scratch tables that its calls left for their results to be read from.
+
+    So the block must store whatever is to outlive it, with a :class:`Scratch` that was made before it.
+    """
+    with Scratch() as sweeper:
+        token = _sweeper.set(sweeper)
+        try:
+            yield
+        finally:
+            _sweeper.reset(token)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Blocks lost with an executor are recomputed."""
