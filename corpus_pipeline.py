@@ -15,7 +15,7 @@ from vagalake.llm.mixing import TARGETS, draw_mixture, fit_mixture, language_and
 from vagalake.llm.sharding import SHARDS, assign_shards, with_shards
 from vagalake.llm.simhash import drop_near_duplicates
 from vagalake.llm.toxicity import drop_toxic, learn_toxicity, training_labels
-from vagalake.session import Scratch
+from vagalake.session import Scratch, sweeping_scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -66,10 +66,11 @@ STAGES = [
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
 
-    A stage's table is removed as soon as the next one is stored.
+    As soon as a result is stored, the one before it and the stage's own scratch tables are removed.
     """
     docs, scratch = read_table(spark, source_dir, "documents"), Scratch()
     for name, stage in STAGES:
-        previous, docs = docs, scratch.store(stage(spark, docs, source_dir), name)
+        with sweeping_scratch():
+            previous, docs = docs, scratch.store(stage(spark, docs, source_dir), name)
         scratch.release(previous)
     return docs

@@ -11,7 +11,8 @@ import pytest
 import corpus_pipeline
 from tests.frames import arrow_table
 from tests.llm.corpora import ODD_ROWS, odd_documents, prose, table_rows
-from vagalake.session import concurrently
+from vagalake.session import concurrently, shared_folder
+from vagalake.sources.files import Folder
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_dir, monkeypatch):
@@ -25,7 +26,10 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, medium_dir, monke
         return recorded
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
+    shared = Folder(spark, shared_folder(spark))
+    earlier = set(shared.matching("*/_SUCCESS"))
     shards = corpus_pipeline.run(spark, medium_dir).collect()
+    assert [name.partition("-")[0] for name in set(shared.matching("*/_SUCCESS")) - earlier] == ["sharding"]
     raw, harmless, distinct, clean, mixed = inputs
     assert all(later.items() < earlier.items() for earlier, later in pairwise(inputs))
 
