@@ -52,6 +52,14 @@ def test_a_report_replaces_its_own_month_and_no_other(spark, awkward_dir, run, t
     assert_matches_spec(health, "daily_volume_table", awkward_dir)
 
 
+def test_a_failed_check_ends_the_command_with_an_error_after_its_findings_are_written(run, tmp_path):
+    options = f"--lake {tmp_path}/lake --year 2024 --month 3 --output {tmp_path}/checks"
+    with pytest.raises(SystemExit, match="Failed: applies.subscription$"):
+        run(f"check {options} --columns applies.subscription")
+    assert (tmp_path / "checks/report_month=2024-03/_SUCCESS").exists()
+    assert run(f"candidates --lake {tmp_path}/lake --months 2024-03") == "0 rows stored\n"
+
+
 def test_no_report_is_written_from_a_lake_that_was_never_loaded(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="Refresh the lake first"):
         run(f"report --lake {tmp_path}/mistyped --year 2024 --month 3 --output {tmp_path}/report")

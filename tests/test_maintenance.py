@@ -12,7 +12,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.frames import files_under, frame
 from vagalake.days import ALL_DAYS, Days, Month
-from vagalake.plans.candidate_months import TABLE, store_candidate_months
+from vagalake.plans.candidate_months import store_candidate_months
 from vagalake.plans.compaction import compact_days
 from vagalake.plans.erasure import erase_from_lake
 from vagalake.plans.lake_checks import check_month
@@ -132,7 +132,8 @@ def test_a_shift_of_just_the_limit_passes_and_a_failure_stops_no_other_check(lak
     store(lake, datasets.ENRICHED_APPLIES, rows)
     columns = {datasets.ENRICHED_CONTACTS: ["origem"], datasets.ENRICHED_APPLIES: ["subscription", "no_such_column"]}
     output = str(tmp_path / "findings")
-    assert check_month(lake, Month(2024, 2), output, columns, 0.19).failed == ("contacts.origem", "applies.subscription")
+    stricter = check_month(lake, Month(2024, 2), output, columns, 0.19)
+    assert stricter.failed == ("contacts.origem", "applies.subscription")
     checks = check_month(lake, Month(2024, 2), output, columns)
     assert not checks.passed and rows_of(checks.findings) == [
         ("applies", "no_such_column", 10, 10, 10, 10, 0, 0.0, True),
@@ -147,7 +148,9 @@ def test_a_rebuilt_month_of_candidates_is_replaced_whole_and_no_other(spark, awk
     store(lake, datasets.RAW_JOB_SEARCHES, filed_late)
     assert [row[:3] for row in rows_of(store_candidate_months(data))] == [(-1, FIRST, 1), (-1, march, 2)]
 
-    january = files_under(tmp_path / TABLE / "month_start=2024-01-01")
+    january = files_under(tmp_path / "merged/candidate-months/year=2024/month=1")
     store(lake, datasets.RAW_JOB_SEARCHES, filed_late[:1])
     assert store_candidate_months(data, [Month(2024, 3)]).isEmpty()
-    assert january and files_under(tmp_path / TABLE / "month_start=2024-01-01") == january
+    assert january and files_under(tmp_path / "merged/candidate-months/year=2024/month=1") == january
+    erase_from_lake(lake, frame(spark, [(-1,)], "usr_id long"))
+    assert lake.read(datasets.CANDIDATE_MONTHS).isEmpty()

@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagalake.days import ALL_DAYS, Days, Month
-from vagalake.functions.times import month_start
+from vagalake.functions.times import day_parts, month_start
 from vagalake.functions.values import id_from_digits
 from vagalake.operators.summaries import union_labelled
 from vagalake.plans.subscriptions import plans_at_end_of_day
 from vagalake.plans.workspace import Workspace
 from vagalake.session import Scratch
 from vagalake.sources import datasets
-from vagalake.sources.files import PARQUET_FILES, Folder, write_partitions
+from vagalake.sources.datasets import CANDIDATE_MONTHS, DAY_COLUMNS
+from vagalake.sources.rewriting import rewrite_days
 
-TABLE = "merged/candidate-months"
-SCHEMA = (
-    "usr_id bigint, month_start date, searches bigint, attempts bigint, applies bigint, contacts bigint, "
-    "impressions bigint, jobs_applied bigint, employers bigint, active_days int, subscription string"
-)
-COLUMNS = [field.split()[0] for field in SCHEMA.split(", ")]
 INPUTS = {
     "searches": datasets.RAW_JOB_SEARCHES,
     "attempts": datasets.RAW_ATTEMPTS,
@@ -50,22 +45,19 @@ def store_candidate_months(data: Workspace, months: Sequence[Month] | None = Non
     The tier is the one at the end of the month's last day, or null without a subscription then.
     """
     days = ALL_DAYS if months is None else Days(tuple((month.first, month.last) for month in months))
-    table, files = data.lake.root / TABLE, f"month_start=*/{PARQUET_FILES}"
-    before = set(table.matching(files))
+    first, lake = F.col("month_start"), data.lake
     with Scratch() as scratch:
-        counts = scratch.store(monthly_activity(data, days).withColumn("plan_date", F.last_day("month_start")), "months")
+        counts = scratch.store(monthly_activity(data, days).withColumn("plan_date", F.last_day(first)), "months")
         plans = plans_at_end_of_day(counts, data.table("subscription_history"), data.dimension("plan_history"), days)
-        write_partitions(counts.join(plans, ["usr_id", "plan_date"], "left").select(*COLUMNS), table.path, ["month_start"])
-
-    written = {name.partition("/")[0] for name in set(table.matching(files)) - before}
-    for emptied in set(_folders(table, days)) - written:
-        table.read(SCHEMA, []).drop("month_start").write.parquet((table / emptied).path, "overwrite")
-    return table.read(SCHEMA, _folders(table, days)).select(*COLUMNS)
+        rows = counts.join(plans, ["usr_id", "plan_date"], "left").withColumns(day_parts(first))
+        written = lake.load(CANDIDATE_MONTHS, lambda _: rows, days, overwrite=True).written
+    rewrite_days(lake, CANDIDATE_MONTHS, lake.stored_days(CANDIDATE_MONTHS, days - written), lambda old: old.limit(0))
+    return lake.read(CANDIDATE_MONTHS, days).drop(*DAY_COLUMNS)
 
 
 def monthly_activity(data: Workspace, days: Days) -> DataFrame:
     """The counts of the whole months in ``days``. Active days are bits of one number, so busy users add up early."""
-    events = union_labelled("kind", {kind: _events(data, kind, days) for kind in INPUTS}).dropna(subset=["usr_id", "date"])
+    events = union_labelled("kind", {kind: _events(data, kind, days) for kind in INPUTS}).dropna(subset="usr_id")
     kind, day_bit = F.col("kind"), F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("date"))
     return events.groupBy("usr_id", month_start(F.col("date")).alias("month_start")).agg(
         *(F.count_if(kind == name).alias(name) for name in INPUTS),
@@ -78,13 +70,8 @@ def monthly_activity(data: Workspace, days: Days) -> DataFrame:
 def _events(data: Workspace, kind: str, days: Days) -> DataFrame:
     """A search may be filed under any day, so it is found by its own date, through the files' statistics."""
     dataset, date = INPUTS[kind], F.col(INPUTS[kind].date_column)
-    rows = data.read(dataset, ALL_DAYS if dataset.measure == "searches" else days).where(days.covers(date))
+    rows = data.read(dataset, days if dataset.filed_by_date else ALL_DAYS).where(days.covers(date))
     if kind == "impressions":
         rows = rows.withColumn("entry", F.explode("usr_ids")).withColumn("usr_id", id_from_digits(F.col("entry")))
     other = {"applies": F.col("vag_id"), "contacts": F.col("emp_id")}.get(kind, F.lit(None).cast("bigint"))
     return rows.select("usr_id", date.alias("date"), other.alias("other_id"))
-
-
-def _folders(table: Folder, days: Days) -> list[str]:
-    stored = table.matching("month_start=*")
-    return [name for name in stored if Month.parse(name.removeprefix("month_start=")[:-3]).first in days]

@@ -17,11 +17,12 @@ from vagalake.plans.runs import refresh_month
 from vagalake.plans.workspace import RECIPES, Workspace
 from vagalake.session import Scratch, concurrently
 from vagalake.settings import REPORT_MONTH
-from vagalake.sources.datasets import DAY_COLUMNS, Dataset
+from vagalake.sources.datasets import CANDIDATE_MONTHS, DAY_COLUMNS, Dataset
 from vagalake.sources.files import small_table
 from vagalake.sources.lake import Lake
 from vagalake.sources.rewriting import finish_rewrite, rewrite_days
 
+STORED = (*RECIPES, CANDIDATE_MONTHS)
 REPORT_SCHEMA = (
     "layer string, dataset string, partition_date date, rows_before bigint, rows_after bigint, "
     "blanked_entries bigint, changed boolean"
@@ -46,7 +47,7 @@ def lapsed_candidates(applies_src: DataFrame, inactive_since: date) -> DataFrame
     return latest.where(F.col("last_day") < F.lit(inactive_since)).select("usr_id")
 
 
-def erase_from_lake(lake: Lake, candidates: DataFrame, datasets: Iterable[Dataset] = RECIPES) -> DataFrame:
+def erase_from_lake(lake: Lake, candidates: DataFrame, datasets: Iterable[Dataset] = STORED) -> DataFrame:
     """Erase a table of ``usr_id`` values, of any size, from the stored datasets, and report on each stored day.
 
     A candidate's rows are deleted. A recruiter's search stays, with null in place of the candidate and their résumé.

@@ -48,6 +48,7 @@ class Dataset:
         date_column: the day a row happened on. For log rows it may differ from the day they are stored under.
         measure: what summaries call the number of its rows.
         schema: its columns, as ``name type`` pairs separated by commas.
+        filed_by_date: whether its rows are always stored under the day of their ``date_column``.
     """
 
     layer: str
@@ -55,6 +56,7 @@ class Dataset:
     date_column: str
     measure: str
     schema: str
+    filed_by_date: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}/{self.name}"
@@ -75,6 +77,7 @@ RAW_APPLIES = Dataset(
     measure="applies",
     schema="apply_id bigint, apply_datetime timestamp_ntz, usr_id bigint, vag_id bigint, origin_id bigint, "
     f"user_plan string, user_plan_price double, device_id bigint, score double, apply_date date, {DAY_SCHEMA}",
+    filed_by_date=True,
 )
 RAW_ATTEMPTS = Dataset(
     layer="raw",
@@ -84,6 +87,7 @@ RAW_ATTEMPTS = Dataset(
     schema="attempt_id bigint, apply_attempt_datetime timestamp_ntz, usr_id bigint, vag_id bigint, "
     "origin_id bigint, user_plan string, user_plan_price double, device_id bigint, apply_score double, "
     f"apply_attempt_date date, {DAY_SCHEMA}",
+    filed_by_date=True,
 )
 RAW_CONTACTS = Dataset(
     layer="raw",
@@ -92,6 +96,7 @@ RAW_CONTACTS = Dataset(
     measure="contacts",
     schema="contact_id bigint, usr_id bigint, vag_id bigint, emp_id bigint, recruiter_id bigint, "
     f"contact_type_key bigint, cur_id bigint, contact_date date, {DAY_SCHEMA}",
+    filed_by_date=True,
 )
 RAW_POSTINGS = Dataset(
     layer="raw",
@@ -99,6 +104,7 @@ RAW_POSTINGS = Dataset(
     date_column="job_posting_date",
     measure="job_postings",
     schema=f"vag_id bigint, emp_id bigint, job_posting_date date, organisation string, {DAY_SCHEMA}",
+    filed_by_date=True,
 )
 RAW_ACTIVE_JOBS = Dataset(
     layer="raw",
@@ -107,6 +113,7 @@ RAW_ACTIVE_JOBS = Dataset(
     measure="active_jobs",
     schema="vag_id bigint, organisation string, entry_date_key bigint, activation_date_key bigint, "
     f"job_active_date date, entry_date date, activation_date date, {DAY_SCHEMA}",
+    filed_by_date=True,
 )
 RAW_JOB_SEARCHES = Dataset(
     layer="raw",
@@ -144,6 +151,7 @@ RAW_SERVICE_HEALTH = Dataset(
     date_column="log_date",
     measure="status_hits",
     schema=f"log_date date, channel string, status_label string, status_hit bigint, {DAY_SCHEMA}",
+    filed_by_date=True,
 )
 
 ENRICHED_APPLIES = RAW_APPLIES.enriched("report_channel string, apply_device_channel string, subscription string")
@@ -170,6 +178,7 @@ CONTACTS_APPLIES = Dataset(
     measure="contacts",
     schema="contact_id bigint, usr_id bigint, vag_id bigint, emp_id bigint, contact_date date, apply_id bigint, "
     f"apply_date date, report_channel string, subscription string, {DAY_SCHEMA}",
+    filed_by_date=True,
 )
 APPLIES_SEARCHES = Dataset(
     layer="merged",
@@ -179,3 +188,14 @@ APPLIES_SEARCHES = Dataset(
     schema="apply_id bigint, apply_datetime timestamp_ntz, usr_id bigint, vag_id bigint, "
     f"search_datetime timestamp_ntz, keywords string, result_rank int, {DAY_SCHEMA}",
 )
+
+# A month's rows are stored under its first day.
+CANDIDATE_MONTHS = Dataset(
+    layer="merged",
+    name="candidate-months",
+    date_column="month_start",
+    measure="candidates",
+    schema="usr_id bigint, month_start date, searches bigint, attempts bigint, applies bigint, contacts bigint, "
+    f"impressions bigint, jobs_applied bigint, employers bigint, active_days int, subscription string, {DAY_SCHEMA}",
+    filed_by_date=True,
+)
