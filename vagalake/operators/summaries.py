@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from vagalake.days import Days
@@ -39,10 +39,11 @@ def fill_missing_days(summary: DataFrame, categories: Sequence[str], days: Days)
     """Add zero rows to a summary by year, month and day, so that an outage shows as a dip in every series.
 
     Each of the ``days`` without any row gets one per combination of ``categories`` in the summary. Days that
-    lack only some combinations stay as they are.
+    lack only some combinations stay as they are. Which days have rows is observed while the summary is stored.
     """
-    summary = materialize(summary)
-    missing = days - Days.seen_in(summary, partition_day())
+    seen = Observation()
+    summary = materialize(summary.observe(seen, F.collect_set(partition_day()).alias("days")))
+    missing = days - Days.of(seen.get["days"])
     if not missing:
         return summary
     zeros = (

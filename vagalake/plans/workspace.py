@@ -79,7 +79,7 @@ class Workspace:
         rows = self.read(dataset, days)
         if self.lake and days != ALL_DAYS and (missing := days - Days.of(files_by_day(rows))):
             log.warning("%s lacks %d of the %d days asked for: %s", dataset, len(missing), len(days), missing)
-        return rows.where(days.covers(F.to_date(dataset.date_column)))
+        return rows if dataset.filed_by_date else rows.where(days.covers(F.to_date(dataset.date_column)))
 
     def build(self, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
         """Compute the given days of a dataset from its inputs."""

@@ -86,7 +86,9 @@ class Folder:
         literal = re.sub(r"([*?\[\]{}])", r"\\\1", self.path)
         system, glob = self._resolve(f"{literal}/{pattern}")
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in system.globStatus(glob) or ())
+        if (statuses := system.globStatus(glob)) is None:
+            return []
+        found = _as_texts(self.spark, _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def read(self, schema: str, partitions: Sequence[str]) -> DataFrame:
@@ -125,14 +127,23 @@ class Folder:
 
     def _resolve(self, text: str):
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(text)
+        path = _java_class(self.spark, "org.apache.hadoop.fs.Path")(text)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def _java_class(spark: SparkSession, name: str):
+    """A class by its whole name, in one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, name)
+
+
+def _as_texts(spark: SparkSession, array) -> list[str]:
+    """The entries of a Java array, fetched as one text instead of with several calls each."""
+    return _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\n").splitlines()
+
+
 def listed_files(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()``, sorted, and fetched from the JVM in one call instead of two per file."""
-    joined = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
-    return sorted(joined.splitlines())
+    """``rows.inputFiles()``, sorted."""
+    return sorted(_as_texts(rows.sparkSession, rows._jdf.inputFiles()))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from vagalake.sources.files import PARQUET_FILES, Folder, listed_files, write_pa
 log = logging.getLogger(__name__)
 
 MONTH_FOLDER = re.compile(r"year=(\d+)/month=(\d+)")
-DAY_FILE = re.compile(r"(?<=/)year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$")
+DAY_FOLDER = re.compile(r"(?<=/)year=(\d+)/month=(\d+)/day=(\d+)$")
 
 
 @dataclass(frozen=True)
@@ -148,8 +149,10 @@ class Lake:
 def files_by_day(stored: DataFrame) -> dict[date, list[str]]:
     """The files that were listed for a read of a dataset, relative to its folder."""
     files: dict[date, list[str]] = {}
-    for found in filter(None, map(DAY_FILE.search, listed_files(stored))):
-        files.setdefault(date(*map(int, found.groups())), []).append(unquote(found[0]))
+    for folder, paths in groupby(listed_files(stored), lambda path: path.rpartition("/")[0]):
+        if found := DAY_FOLDER.search(folder):
+            names = (unquote(path[found.start() :]) for path in paths)
+            files.setdefault(date(*map(int, found.groups())), []).extend(names)
     return files
 
 
