@@ -120,7 +120,8 @@ def test_the_grammar_scores_as_a_plain_reading_of_its_rules_does():
 
 def test_plain_abuse_is_rejected_by_the_learned_model(spark, large_dir):
     model = learn_toxicity(read_table(spark, large_dir, "documents"), training_labels(spark, large_dir))
-    texts = ["No you idiot", "Kill yourself.", "I told you I will kill you.", 'He is 6" tall and you are a stupid idiot']
+    texts = ["No you idiot", "Kill yourself.", "I told you I will kill you."]
+    texts.append('He is 6" tall and you are a stupid idiot')
     assert drop_toxic(documents(spark, texts), model).isEmpty()
 
 

@@ -60,10 +60,11 @@ def build_suffix_indexes(collections: Sequence[Sequence[bytes]], files: FileSyst
 
     with files.open_input_stream("columns") as columns:
         for offset in reversed(range(rounds)):
-            with files.open_input_stream(f"round-{offset + 1}") as old, files.open_output_stream(f"round-{offset}") as new:
+            previous = f"round-{offset + 1}"
+            with files.open_input_stream(previous) as old, files.open_output_stream(f"round-{offset}") as new:
                 for sort in sorts:
                     sort.advance(offset, _read(columns, np.uint8, len(sort.lengths)), old, new)
-            files.delete_file(f"round-{offset + 1}")
+            files.delete_file(previous)
     files.delete_file("columns")
     with files.open_input_stream("round-0") as last:
         for sort in sorts:

@@ -77,7 +77,8 @@ def jaccard_classes(
         links = scratch.store(link_cells(members, threshold, block_weight, scratch), "links")
         classes = lookup_join(rows, scratch.store(_classes(sets, links), "classes"), ["set_id"], "inner")
         component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-        return write_scratch(classes.select("doc_id", F.col("size").alias("n_shingles"), component, "n_links"), "jaccard")
+        result = classes.select("doc_id", F.col("size").alias("n_shingles"), component, "n_links")
+        return write_scratch(result, "jaccard")
 
 
 def _sieved(texts: DataFrame, rows: DataFrame, shingle_words: int, threshold: Threshold) -> DataFrame:
@@ -118,7 +119,7 @@ def _packets(shingle_words: int, parts: int, batches: Batches) -> Batches:
         part, holders = np.divmod(places[order[runs]], len(ids) + 1)
         cuts, counts = run_starts(part), np.diff(runs, append=len(order))
         tokens = _lists(shingles[order].astype(np.int32), runs[cuts])
-        yield _packed(part, cuts, np.r_[ids, SEVERAL][holders], counts, tokens)
+        yield _packed(part, cuts, np.r_[ids, SEVERAL][holders], counts, tokens, sizes=False)
 
 
 def _count_own(parts: int, batches: Batches) -> Batches:
@@ -156,7 +157,7 @@ def _by_set(ids: np.ndarray, counts: np.ndarray, parts: int, are_sizes: bool) ->
 
 
 def _packed(
-    part: np.ndarray, cuts: np.ndarray, sets: np.ndarray, counts: np.ndarray, tokens: pa.Array | None, sizes: bool = False
+    part: np.ndarray, cuts: np.ndarray, sets: np.ndarray, counts: np.ndarray, tokens: pa.Array | None, sizes: bool
 ) -> pa.RecordBatch:
     counted = _lists(counts.astype(np.int32), cuts)
     tokens = pa.nulls(len(cuts), counted.type) if tokens is None else tokens
@@ -188,19 +189,22 @@ def _in_cells(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFr
     """The members of all cells, as :func:`link_cells` takes them. The heaviest of a set's cells is its first."""
     held = sets.select("set_id", F.explode("tokens").alias("token"))
     shared = lookup_join(held, held.groupBy("token").count().where(F.col("count") > 1), ["token"], "inner")
-    by_rarity = shared.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("rare"))
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    by_rarity = shared.groupBy("set_id").agg(rare_first.alias("rare"))
     # The shingles that no other set has are the rarest, and use up the start of the prefix.
     missing = F.col("size") - F.size("rare")
     prefix = F.filter("rare", lambda _, at: threshold.allows_missing(missing + at, F.col("size"))).alias("prefix")
     sets = sets.drop("tokens").join(by_rarity, "set_id").where(threshold.allows_missing(missing, F.col("size")))
-    sets = scratch.store(sets.select("set_id", "size", "copies", F.sort_array("rare").alias("tokens"), prefix), "shared")
+    tokens = F.sort_array("rare").alias("tokens")
+    sets = scratch.store(sets.select("set_id", "size", "copies", tokens, prefix), "shared")
 
     weight = (F.size("tokens") + SET_WEIGHT).alias("weight")
     offered = sets.select("set_id", weight, F.explode("prefix").alias("token"))
     cells = offered.groupBy("token").agg(F.min("set_id").alias("cell"), F.count("*").alias("sets")).where("sets > 1")
     placed = lookup_join(offered, cells, ["token"], "inner").select("set_id", "weight", "cell").distinct()
     weighed = lookup_join(placed, placed.groupBy("cell").agg(F.sum("weight").alias("cell_weight")), ["cell"], "inner")
-    before = Window.partitionBy("set_id").orderBy(F.desc("cell_weight"), "cell").rowsBetween(Window.unboundedPreceding, -1)
+    heaviest_first = Window.partitionBy("set_id").orderBy(F.desc("cell_weight"), "cell")
+    before = heaviest_first.rowsBetween(Window.unboundedPreceding, -1)
     members = weighed.select("set_id", "cell", "cell_weight", F.collect_list("cell").over(before).alias("earlier"))
     return scratch.store(members.join(sets.drop("prefix"), "set_id"), "members")
 

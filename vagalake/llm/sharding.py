@@ -67,15 +67,17 @@ def assign_shards(
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     serial = F.monotonically_increasing_id().alias("serial")
+    metadata = docs.select("doc_id", _row_hash(), serial, size, checksum, point.alias("point"))
     with Scratch() as scratch:
-        rows = scratch.store(docs.select("doc_id", _row_hash(), serial, size, checksum, point.alias("point")), "metadata")
+        rows = scratch.store(metadata, "metadata")
         total, corpus_widths = rows.agg(F.sum("size"), _widths(len(dimensions))).first()
         shards = shards or max(math.ceil((total or 1) / target_bytes), least_shards)
         shard_bytes = (total or 1) / shards
 
         first_point = F.min(F.struct("doc_id", "point"))["point"].alias("point")
-        lots = rows.groupBy(*SAME_TEXT).agg(first_point, F.lit(0).cast("long").alias("first"), F.count("*").alias("copies"))
-        lots = scratch.store(lots.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}), "tree")
+        lots = rows.groupBy(*SAME_TEXT).agg(first_point, F.count("*").alias("copies"))
+        root = {"first": F.lit(0).cast("long"), "shard": F.lit(0), "leaves": F.lit(shards)}
+        lots = scratch.store(lots.withColumns(root), "tree")
         for _ in range(math.ceil(math.log2(shards))):
             previous, lots = lots, scratch.store(_cut_nodes(lots, corpus_widths, TOLERANCE * shard_bytes), "tree")
             scratch.release(previous)
@@ -141,7 +143,8 @@ def _in_their_lots(rows: DataFrame, lots: DataFrame, shard_bytes: float) -> Data
     spread = lots.withColumn("stretch", F.explode(F.sequence(stretch(first), stretch(stop - 1))))
     keys, inside = [*SAME_TEXT, "stretch"], (first <= copy) & (copy < stop)
     placed = lookup_join(counted.withColumn("stretch", stretch(copy)), spread.drop("point"), keys, "inner", inside)
-    return placed.select(*ROW_ORDER, *SAME_TEXT, "shard", (F.col("copies") < F.col("total_copies")).alias("split_group"))
+    is_split = F.col("copies") < F.col("total_copies")
+    return placed.select(*ROW_ORDER, *SAME_TEXT, "shard", is_split.alias("split_group"))
 
 
 def _cut_nodes(lots: DataFrame, corpus_widths: Sequence[float], tolerance: float) -> DataFrame:

@@ -63,7 +63,10 @@ def link_cells(members: DataFrame, threshold: Threshold, block_weight: int, scra
 
 
 def _in_blocks(members: DataFrame, block_weight: int) -> DataFrame:
-    """Number each cell's blocks, as ``node``. Sets of one first cell, size and share of the core lie together."""
+    """Number each cell's blocks, as ``node``. Sets of one size, share of the core and ``home`` lie together.
+
+    A set's home is its first cell.
+    """
     held = members.select("cell", F.explode("tokens").alias("token")).groupBy("cell", "token").count()
     counted = lookup_join(held, members.groupBy("cell").agg(F.count("*").alias("sets")), ["cell"], "inner")
     cores = counted.where(2 * F.col("count") > F.col("sets")).groupBy("cell").agg(F.collect_list("token").alias("core"))
@@ -82,7 +85,7 @@ def _in_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def _levels(blocked: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """The nodes of all crowded cells, from the blocks up to the height at which every cell has a single one."""
+    """The nodes of all crowded cells, from the blocks up to the children of the largest cell's root."""
     bits = F.array_distinct(F.transform("tokens", lambda token: F.pmod(token, F.lit(FOLDED_BITS))))
     folded = blocked.withColumn("bits", bits)
     values = {"least_size": "size", "least_in_core": "in_core", "least_home": "home", "first_set": "set_id"}
@@ -114,7 +117,8 @@ def _traverse(levels: list[DataFrame], threshold: Threshold, scratch: Scratch) -
             pairs = lookup_join(pairs.withColumn(side, F.explode(children)), packed, ["cell", side], "inner")
         alive = pairs.where((F.col("left") <= F.col("right")) & _may_link(threshold))
         ends = [F.col(name).dropFields("bitmap").alias(name) for name in ("own", "other")]
-        judged = scratch.store(alive.select("cell", "left", "right", *ends, _must_link(threshold).alias("sure")), "pairs")
+        sure = _must_link(threshold).alias("sure")
+        judged = scratch.store(alive.select("cell", "left", "right", *ends, sure), "pairs")
         accepted[height], pairs = judged.where("sure"), judged.where("not sure").select("cell", "left", "right")
     return pairs, accepted
 
@@ -131,16 +135,17 @@ def _may_link(threshold: Threshold) -> Column:
 
 
 def _must_link(threshold: Threshold) -> Column:
-    own, other = F.col("own"), F.col("other")
-    is_first_cell = [(node.least_home == F.col("cell")) & (node.greatest_home == F.col("cell")) for node in (own, other)]
+    """Two sets share at least what both must have of the core. If this is the first cell of one, none came before."""
+    own, other, cell = F.col("own"), F.col("other"), F.col("cell")
+    is_first_cell = [(node.least_home == cell) & (node.greatest_home == cell) for node in (own, other)]
     least_overlap = own.least_in_core + other.least_in_core - own.core_size
     similar = threshold.is_reached(least_overlap, own.greatest_size, other.greatest_size)
     return (is_first_cell[0] | is_first_cell[1]) & similar
 
 
 def _shared_folded_bits(left: pa.Array, right: pa.Array) -> pa.Array:
-    words = (np.frombuffer(b"".join(side.to_pylist()), np.uint64).reshape(-1, FOLDED_BITS // 64) for side in (left, right))
-    return pa.array(shared_bits(*words))
+    words = (np.frombuffer(b"".join(side.to_pylist()), np.uint64) for side in (left, right))
+    return pa.array(shared_bits(*(side.reshape(-1, FOLDED_BITS // 64) for side in words)))
 
 
 def _ancestor(height: int) -> Column:
@@ -178,7 +183,8 @@ def _join_buckets(threshold: Threshold, rows: pa.RecordBatch) -> Batches:
     links, leaders = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for first, stop in pairwise([*run_starts(rows["bucket"].to_numpy()).tolist(), len(rows)]):
         own, lefts = slice(first, stop), np.count_nonzero(sides[first:stop] == 0)
-        leaves, earlier = (exact_bitmaps(rows["tokens"][own]), sizes[own], sizes[own]), exact_bitmaps(rows["earlier"][own])
+        leaves = exact_bitmaps(rows["tokens"][own]), sizes[own], sizes[own]
+        earlier = exact_bitmaps(rows["earlier"][own])
         right = Level(*(values[lefts:] for values in leaves)) if first + lefts < stop else None
         groups = np.arange(stop - first)
         for left, other in similar_pairs(Level(*(values[:lefts] for values in leaves)), right, threshold):
