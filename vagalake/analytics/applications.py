@@ -165,7 +165,8 @@ def qualified_share_drivers(spark: SparkSession, source_dir: str, lake_dir: str
     qualified share at its mean weight. Its ``mix_effect`` is its change in weight, times how far its mean share lies
     from the channel's. A segment that only one of the months has is all mix.
     """
-    applies = with_named_channel(Workspace.open(spark, source_dir, lake_dir).read(ENRICHED_APPLIES)).dropna(subset="score")
+    scored = Workspace.open(spark, source_dir, lake_dir).read(ENRICHED_APPLIES).dropna(subset="score")
+    applies = with_named_channel(scored)
     segments = [F.col(name).cast("string").alias(name) for name in SHARE_BREAKDOWNS]
     monthly = applies.groupBy(month_start(F.col("apply_date")).alias("month"), "channel", *segments).agg(
         F.count("*").alias("applies"), F.count_if(F.col("score") >= QUALIFIED_SCORE).alias("qualified")

@@ -19,7 +19,8 @@ WITH segments AS (
       ON n.month_start = (b.month_start + INTERVAL 1 YEAR)::DATE AND n.channel = b.channel
      AND n.breakdown = b.breakdown AND n.segment IS NOT DISTINCT FROM b.segment
 ), weighed AS (
-    SELECT *, applies / sum(applies) OVER chart AS weight, applies_before / sum(applies_before) OVER chart AS weight_before,
+    SELECT *, applies / sum(applies) OVER chart AS weight,
+           applies_before / sum(applies_before) OVER chart AS weight_before,
            (sum(qualified) OVER chart / sum(applies) OVER chart
             + sum(qualified_before) OVER chart / sum(applies_before) OVER chart) / 2 AS mean_share
     FROM compared

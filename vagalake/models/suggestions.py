@@ -57,8 +57,8 @@ def suggest_jobs(applies: DataFrame, live: DataFrame, today: date, suggestions:
     ``place`` counts from 1, and ties go to the lower id. A list is read as much further down as the candidate has
     applied to ads on it, so even the busiest gets a full set while there are ads left.
     """
-    history = applies.dropna(subset=CANDIDATE_AND_JOB).groupBy(*CANDIDATE_AND_JOB).agg(F.max("apply_datetime").alias("at"))
-    history = write_scratch(history, "history")
+    pairs = applies.dropna(subset=CANDIDATE_AND_JOB).groupBy(*CANDIDATE_AND_JOB)
+    history = write_scratch(pairs.agg(F.max("apply_datetime").alias("at")), "history")
     lines = spectral_groups(history.select("usr_id", "vag_id").toDF("basket", "item"), LINES, SEED)
     lines = write_scratch(lines.select("item", "group").toDF("vag_id", "line"), "lines")
     own_lists = F.explode(F.array_compact(F.array(F.lit(ANY_LINE), "line"))).alias("list")
@@ -67,14 +67,16 @@ def suggest_jobs(applies: DataFrame, live: DataFrame, today: date, suggestions:
     pulls = history.groupBy("vag_id").agg(F.sum(F.pow(0.5, age / HALF_LIFE_DAYS)).alias("pull"))
     ads = live.distinct().join(pulls, "vag_id", "left").join(lines, "vag_id", "left")
     ads = ads.select("vag_id", F.round(F.zeroifnull("pull") + LEAST_PULL, 9).alias("pull"), own_lists)
-    ranked = with_running_totals(ads.withColumn("order", -F.col("pull")), ["list"], ["order", "vag_id"], {"ads": F.lit(1)})
+    ads = ads.withColumn("order", -F.col("pull"))
+    ranked = with_running_totals(ads, ["list"], ["order", "vag_id"], {"ads": F.lit(1)})
 
     tried = lookup_join(history, lines, ["vag_id"]).select(*CANDIDATE_AND_JOB, own_lists)
     tried = lookup_join(tried, live.distinct().withColumn("is_live", F.lit(True)), ["vag_id"])
     wishes = tried.groupBy("usr_id", "list").agg(F.count("*").alias("applies"), F.count("is_live").alias("taken"))
     weight = UNTRIED_WEIGHT + F.when(F.col("list") != ANY_LINE, F.col("applies")).otherwise(0)
     heads = F.explode(F.sequence(F.lit(1), F.col("taken") + suggestions)).alias("running_ads")
-    offers = lookup_join(wishes.select("usr_id", "list", weight.alias("weight"), heads), ranked, ["list", "running_ads"], "inner")
+    asked = wishes.select("usr_id", "list", weight.alias("weight"), heads)
+    offers = lookup_join(asked, ranked, ["list", "running_ads"], "inner")
     scored = offers.groupBy(*CANDIDATE_AND_JOB).agg(F.max(F.col("weight") * F.col("pull")).alias("score"))
     new = scored.join(history, CANDIDATE_AND_JOB, "left_anti")
     return top_per_key(new, ["usr_id"], [F.desc("score"), "vag_id"], suggestions, "place").drop("score")

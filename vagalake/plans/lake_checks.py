@@ -102,7 +102,7 @@ def _findings(lake: Lake, dataset: Dataset, columns: list[str], month: Days, bas
     if not columns:
         return []
     days, per_day = month | baseline, lake.row_counts(dataset, month | baseline)
-    month_rows, baseline_rows = (sum(rows for day, rows in per_day.items() if day in side) for side in (month, baseline))
+    month_rows, baseline_rows = (sum(per_day.get(day, 0) for day in side) for side in (month, baseline))
     rows = lake.read(dataset, days) if set(columns) <= set(dataset.columns) else lake.read_all_columns(dataset, days)
     values = F.array(*((F.col(name) if name in rows.columns else F.lit(None)).cast("string") for name in columns))
     in_month = F.col("in_month")

@@ -17,7 +17,8 @@ WITH checks(dataset, column_name) AS (
     SELECT dataset, column_name, value, count(*) FILTER (month = 3) AS now, count(*) FILTER (month <> 3) AS before,
            sum(now) OVER per_column AS all_now, sum(before) OVER per_column AS all_before
     FROM stored UNPIVOT INCLUDE NULLS (value FOR column_name IN (
-        report_channel, apply_device_channel, subscription, origem, descricao, browser_device, keywords_stem, has_filters
+        report_channel, apply_device_channel, subscription, origem, descricao,
+        browser_device, keywords_stem, has_filters
     ))
     WHERE make_date(year, month, 1) BETWEEN '2023-12-01' AND '2024-03-01'
     GROUP BY dataset, column_name, value

@@ -52,7 +52,7 @@ def plans_held(subscriptions: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
 
 
 def tiers_held(subscriptions: DataFrame, plan_history: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
-    """Each user's ``subscription`` in periods that don't overlap. Days that no version of the plan covers are left out."""
+    """Each user's ``subscription`` in periods that don't overlap. Days without a version of the plan are left out."""
     versions = resolve_overlaps(_plan_versions(plan_history), ["plan_id"], ["plan_key", "subscription"])
     versions = versions.withColumnsRenamed({"from_day": "_since", "until_day": "_until"})
     shared = {"from_day": F.greatest("from_day", "_since"), "until_day": F.least("until_day", "_until")}
