@@ -168,13 +168,14 @@ def test_an_emptied_day_keeps_what_is_added_after_a_stop(lake, tmp_path, monkeyp
 @pytest.mark.parametrize(
     ("files", "state"),
     [
-        (["whole-1", "added-2"], DayState.UNCHANGED),
-        (["whole-1", "added-2", "part-3"], DayState.ADDED_TO),
-        (["whole-3", "added-4"], DayState.RELOADED),
-        (["added-2", "added-3"], DayState.HALF_REPLACED),
+        (["part-whole-1", "part-2"], DayState.UNCHANGED),
+        (["part-whole-1", "part-2", "part-3"], DayState.ADDED_TO),
+        (["part-whole-3", "part-4"], DayState.RELOADED),
+        (["part-2", "part-3"], DayState.HALF_REPLACED),
         (["own-1"], DayState.HALF_REPLACED),
         ([], DayState.HALF_REPLACED),
     ],
 )
 def test_a_days_files_tell_what_has_happened_to_it(files, state):
-    assert Manifest("own", {"2024-01-01": ["whole-1", "added-2"]}, []).state(date(2024, 1, 1), files) is state
+    manifest = Manifest("own", {"2024-01-01": ["part-whole-1", "part-2"]}, [])
+    assert manifest.state(date(2024, 1, 1), files) is state

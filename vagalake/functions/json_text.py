@@ -88,7 +88,7 @@ def _lists_of_objects(schema: StructType, prefix: str = "") -> Iterator[tuple[st
 def _entry_by_entry(text: Column, entry_type: StructType) -> Column:
     """A list of objects in which other values are null. Read as a whole, one of those would void the list."""
     entries = F.from_json(text, "array<string>", UNLIMITED)
-    return F.transform(entries, lambda entry: F.when(entry.startswith("{"), F.from_json(entry, entry_type)))
+    return F.transform(entries, lambda entry: F.when(entry.startswith("{"), F.from_json(entry, entry_type, UNLIMITED)))
 
 
 def quote_fractions(text: Column) -> Column:
@@ -109,7 +109,7 @@ def nested_object(text: Column, document: Column, path: Sequence[str]) -> Column
     """
     schema = reduce(lambda inner, key: f"struct<`{key}`: {inner}>", reversed(path), "string")
     respelt = reduce(Column.getField, path, document)
-    hidden = reduce(Column.getField, path, F.from_json(_hide_fractions(text), schema))
+    hidden = reduce(Column.getField, path, F.from_json(_hide_fractions(text), schema, UNLIMITED))
     exact = F.when(respelt.rlike(MAY_HOLD_FRACTION), _show_fractions(hidden)).otherwise(respelt)
     return F.transform(F.array(exact), compact_object)[0]
 

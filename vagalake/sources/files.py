@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 PARQUET_FILES = "*.parquet"
 
 # The option that sets what the names of written files start with, and its value for a write that replaces partitions.
-FILE_PREFIX, WHOLE_PARTITION = "mapreduce.output.basename", "whole"
+FILE_PREFIX, WHOLE_PARTITION = "mapreduce.output.basename", "part-whole"
 
 # Under these settings Spark answers a count from the files' footers alone.
 FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
@@ -169,5 +169,5 @@ def write_partitions(
     tells whether its write replaced the partition, which is how a pending rewrite knows that it is out of date.
     """
     writer = (rows if clustered else rows.hint("rebalance", *partition_by)).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").option(FILE_PREFIX, WHOLE_PARTITION if replace else "added")
+    writer.option("partitionOverwriteMode", "dynamic").option(FILE_PREFIX, WHOLE_PARTITION if replace else "part")
     writer.parquet(path, "overwrite" if replace else "append")

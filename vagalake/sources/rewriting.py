@@ -129,7 +129,7 @@ def _attempt(
     stored = lake.read_all_columns(dataset, days, day_type="string")
     sources = {str(day): names for day, names in files_by_day(stored).items() if day in days}
     with (lake.folder(dataset) / STAGING).holding(change(stored), DAY_COLUMNS) as staging:
-        manifest = Manifest(f"rewritten-{uuid.uuid4().hex[:12]}", sources, [STAGING]).save(staging)
+        manifest = Manifest(f"part-rewritten-{uuid.uuid4().hex[:12]}", sources, [STAGING]).save(staging)
         return _publish(lake, dataset, manifest, arrange, rows_per_file)
 
 
