@@ -90,8 +90,11 @@ def test_exact_quantiles(spark, chance):
         assert quantiles == (pytest.approx(np.quantile(known, [0.5, 0.9])) if known else [None, None])
 
 
+@pytest.mark.parametrize("most_blocks", [100, 0])
 @pytest.mark.parametrize("time_type", ["timestamp_ntz", "date"])
-def test_asof_join(spark, chance, time_type):
+def test_asof_join(spark, chance, monkeypatch, time_type, most_blocks):
+    monkeypatch.setattr("vagalake.operators.bloom.MAX_BLOCKS", most_blocks)
+
     def when():
         return moment(chance) if time_type == "timestamp_ntz" else moment(chance, 3000).date()
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vagalake.session import materialize
+
 WORDS = 8
 BLOCK_BITS = 64 * WORDS
 # With this many bits for each key, about one absent key in a thousand passes. With the least, a third of them do.
@@ -35,17 +37,21 @@ class KeyFilter:
     blocks: DataFrame | None
 
     @classmethod
-    def of(cls, batch: DataFrame, keys: Sequence[str], most_keys: int | None = None) -> KeyFilter:
-        """A filter just large enough for the batch's keys, which are counted unless ``most_keys`` bounds them."""
+    def of(cls, batch: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        """A filter just large enough for the batch's keys, which are counted first. It is built once and stored."""
         hashes, schema = batch.select(F.xxhash64(*keys).alias("_hash")), batch.select(*keys).schema
-        if most_keys is None:
-            most_keys = hashes.agg(F.approx_count_distinct("_hash")).first()[0]
-        if most_keys * LEAST_BITS_PER_KEY > MAX_BLOCKS * BLOCK_BITS:
+        count = hashes.agg(F.approx_count_distinct("_hash")).first()[0]
+        if count * LEAST_BITS_PER_KEY > MAX_BLOCKS * BLOCK_BITS:
             return cls(schema, 0, None)
-        size = min(math.ceil(most_keys * BITS_PER_KEY / BLOCK_BITS) + 1, MAX_BLOCKS)
+        size = min(math.ceil(count * BITS_PER_KEY / BLOCK_BITS) + 1, MAX_BLOCKS)
         block, bits = _place(F.col("_hash"), size)
         words = (F.bit_or(bit).alias(f"_word_{word}") for word, bit in enumerate(bits))
-        return cls(schema, size, hashes.groupBy(block.alias("_block")).agg(*words))
+        return cls(schema, size, materialize(hashes.groupBy(block.alias("_block")).agg(*words)))
+
+    @property
+    def is_overfull(self) -> bool:
+        """Whether the keys got fewer bits than they should, so that many others pass."""
+        return self.blocks is None or self.size == MAX_BLOCKS
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """All the rows whose keys the batch has, and a few others."""
@@ -63,7 +69,7 @@ class KeyFilter:
 
 
 def _place(key_hash: Column, size: int) -> tuple[Column, list[Column]]:
-    """A key's block, and its bit of each word. A shift reads only the lowest six bits of its distance."""
+    """A key's block, and its bit of each word."""
     distances = (F.shiftright(F.xxhash64(key_hash), 6 * word).bitwiseAND(63).cast("int") for word in range(WORDS))
     one = F.lit(1).cast("long")
     return F.pmod(key_hash, F.lit(size)), [F.call_function("shiftleft", one, distance) for distance in distances]

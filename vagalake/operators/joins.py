@@ -112,7 +112,11 @@ def asof_join(
     """
     payload = [column for column in right.columns if column not in keys]
     by_day = right.schema[right_time].dataType == DateType()
-    right = narrowed_to(right.dropna(subset=[*keys, right_time]), left, keys)
+    wanted = KeyFilter.of(left, keys)
+    right = wanted.passing(right.dropna(subset=[*keys, right_time]))
+    if wanted.is_overfull and not by_day:
+        # A timeline of instants is sorted and stored, so it pays to leave out exactly the keys that nobody asks for.
+        right = lookup_join(right, left.select(*keys).distinct(), keys, "left_semi")
     offers = right.withColumns({"_at": F.col(right_time), "_asks": F.lit(False)})
     asks = left.select(*keys, F.col(left_time).alias("_at"), F.lit(True).alias("_asks")).dropna()
     events = first_per_key(offers.unionByName(asks, allowMissingColumns=True), [*keys, "_at", "_asks"], prefer)
