@@ -25,7 +25,7 @@ from vagalake.operators.ordered import (
     with_previous,
     with_running_totals,
 )
-from vagalake.operators.similarity import by_rarity, candidate_pairs, one_edit_links, similar_sets
+from vagalake.operators.similarity import by_rarity, candidate_pairs, common_keys, one_edit_links, similar_sets
 from vagalake.operators.summaries import count_with_ids, fill_missing_days, hide_small_shares, share_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -246,6 +246,50 @@ def test_hundreds_of_very_active_elements_propose_few_pairs(spark, chance):
     assert sum(shared >= 7 for shared in overlaps) <= proposed < 0.02 * sum(shared > 0 for shared in overlaps)
 
 
+def members_of(spark, sets: list[set[int]]):
+    members = [(number, element) for number, own in enumerate(sets) for element in own]
+    return frame(spark, members, "id int, element int")
+
+
+def similar_by_brute_force(sets: list[set[int]], threshold: float, min_size: int) -> list[tuple]:
+    return [
+        (low, high, len(a & b), similarity)
+        for (low, a), (high, b) in combinations(enumerate(sets), 2)
+        if min(len(a), len(b)) >= min_size and (similarity := len(a & b) / len(a | b)) >= threshold
+    ]
+
+
+@pytest.mark.parametrize(("rare_sets", "threshold", "min_size"), [(1, 0.2, 1), (1, 0.5, 2), (6, 0.2, 5), (6, 0.05, 1)])
+def test_sets_of_any_size_are_found_through_common_elements(spark, chance, monkeypatch, rare_sets, threshold, min_size):
+    monkeypatch.setattr("vagalake.operators.similarity.RARE_SETS", rare_sets)
+    monkeypatch.setattr("vagalake.operators.similarity.SETS_PER_BLOCK", 5)
+    sizes = [chance.choice([1, 2, 3, 5, 6, 11, 26, 50, 130]) for _ in range(120)]
+    sets = [set(chance.sample(range(size * chance.choice([1, 3, 9])), size)) for size in sizes]
+    found = similar_sets(members_of(spark, sets), "id", "element", threshold, min_size)
+    assert rows_of(found) == similar_by_brute_force(sets, threshold, min_size)
+
+
+def test_busy_elements_bring_together_only_sets_that_share_two(spark, chance):
+    own = [set(range(100 + 3 * number, 103 + 3 * number)) for number in range(1500)]
+    sets = [rare | {0 if number % 3 == 0 else chance.randrange(1, 20)} for number, rare in enumerate(own)]
+    sets = [elements | {chance.randrange(20, 40)} for elements in sets]
+    members, similar = members_of(spark, sets), similar_by_brute_force(sets, 0.2, 5)
+    per_key = common_keys(by_rarity(members, 5), 0.2, 5).groupBy("key").count()
+    assert per_key.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] == len(similar)
+    assert rows_of(similar_sets(members, "id", "element", 0.2, 5)) == similar
+
+
+def test_the_keys_of_a_set_grow_with_its_size_and_not_its_square(spark, monkeypatch):
+    monkeypatch.setattr("vagalake.operators.similarity.RARE_SETS", 1)
+    keys = common_keys(by_rarity(members_of(spark, [set(range(5000))] * 2), 5), 0.2, 5)
+    assert 0 < keys.where(F.col("id") == 0).count() < 5000 / 0.2
+
+
+def test_large_sets_that_share_a_few_rare_elements_are_no_candidates(spark, chance):
+    sets = [set(chance.sample(range(40_000), 1500)) for _ in range(30)]
+    assert candidate_pairs(by_rarity(members_of(spark, sets), 5), 0.2, 5).isEmpty()
+
+
 def test_a_missing_id_counts_as_one_id(spark):
     rows = frame(spark, [("a", 1), ("a", 1), ("a", None)], "kind string, id int")
     assert rows_of(count_with_ids(rows, ["kind"], "rows", "id")) == [("a", 3, 2, 1.5)]

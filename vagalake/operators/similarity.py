@@ -6,84 +6,137 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vagalake.operators.joins import lookup_join
-from vagalake.operators.ordered import with_running_totals
-from vagalake.session import write_scratch
+from vagalake.session import materialize, write_scratch
 
 # Keeps floating-point error from raising a bound that is a whole number, which would lose pairs.
 ROUNDING_SLACK = 1e-9
 
-# The sets that hold one element are searched in blocks of about this many, each in a task of its own.
+# An element in more sets than this is common. A rare one brings its sets together, which costs little per set.
+RARE_SETS = 32
+
+# The sets that hold the same two common elements are searched in blocks of about this many, each in a task of its own.
 SETS_PER_BLOCK = 1000
 
 # A set's signature has this many 64-bit words. Each element flips one bit of it.
 SIGNATURE_WORDS = 8
 
+SUMMARY = ["id", "size", "commons", "signature"]
+PAIR = ["id", "size", "other_id", "other_size"]
+
 
 def similar_sets(members: DataFrame, set_id: str, element: str, threshold: float, min_size: int = 1) -> DataFrame:
     """All pairs of sets with a Jaccard similarity of at least ``threshold``, exactly.
 
     Returns ``low_id``, ``high_id``, ``shared`` and ``similarity``. Sets of fewer than ``min_size`` elements
-    are left out. Sets stay rows throughout, so one of them may be of any size.
+    are left out, as are nulls, and repeated rows count once. Sets stay rows throughout, so one of them may be of any
+    size. An element may be in any number of sets: it pairs none of them up unless that one element makes them similar.
     """
     placed = by_rarity(members.select(F.col(set_id).alias("id"), F.col(element).alias("element")), min_size)
-    pairs = candidate_pairs(placed, threshold)
-    checks = lookup_join(pairs, placed.select("id", "element"), ["id"], "inner")
-    held = placed.select(F.col("id").alias("other_id"), "element")
-    counted = lookup_join(checks, held, ["other_id", "element"], "left_semi").groupBy(*pairs.columns).count()
+    pairs = materialize(candidate_pairs(placed, threshold, min_size))
+    common = placed.where(F.col("common")).select("id", "element")
+    checks = lookup_join(pairs.select(*PAIR), common, ["id"], "inner")
+    found = lookup_join(checks, common.toDF("other_id", "element"), ["other_id", "element"], "left_semi")
+    counted = pairs.union(found.select(*PAIR, F.lit(1))).groupBy(*PAIR).agg(F.sum("rare_shared").alias("shared"))
     return counted.select(
         F.least("id", "other_id").alias("low_id"),
         F.greatest("id", "other_id").alias("high_id"),
-        F.col("count").alias("shared"),
-        (F.col("count") / (F.col("size") + F.col("other_size") - F.col("count"))).alias("similarity"),
+        "shared",
+        (F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
 
 
-def candidate_pairs(placed: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (``id``, ``size``, ``other_id``, ``other_size``) that no cheap test rules out, the smaller set first.
+def by_rarity(members: DataFrame, min_size: int) -> DataFrame:
+    """The members whose element another set has too, and whether it is ``common``.
 
-    With each set's elements ordered from rare to common, two similar sets share an element that is followed by
-    enough others in both (Xiao, Wang, Lin and Yu, 2008). So only the sets' prefixes are joined, and the commonest
-    elements propose nothing. Two signatures differ in no more bits than their sets do in elements (Sandes, Teodoro
-    and Melo, 2020), which rejects most chance meetings inside the join. A common element is salted over many tasks.
+    Each carries its set's ``size``, number of common elements (``commons``) and ``signature``.
     """
-    size, other_size, blocks = F.col("size"), F.col("other_size"), F.ceil(F.col("frequency") / SETS_PER_BLOCK)
-    placed = placed.withColumn("left", size - F.col("place") + 1)
-    smaller = placed.where(F.col("left") >= _least_overlap(2 * size, threshold))
-    larger = placed.where(F.col("left") >= threshold * size - ROUNDING_SLACK).select(
-        "element",
-        F.pmod(F.xxhash64("id"), blocks).alias("block"),
-        *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "left", "signature")),
+    members = members.dropna().distinct()
+    frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
+    weighed = lookup_join(members, frequencies, ["element"], "inner")
+    weighed = materialize(weighed.withColumn("common", F.col("frequency") > RARE_SETS))
+
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * SIGNATURE_WORDS)).cast("int")
+    flip = _power_of_two(bit % 64)
+    words = (F.bit_xor(F.when(F.shiftright(bit, 6) == word, flip).otherwise(0)) for word in range(SIGNATURE_WORDS))
+    sets = weighed.groupBy("id").agg(
+        F.count("*").alias("size"), F.count_if("common").alias("commons"), F.array(*words).alias("signature")
     )
-    needed = _least_overlap(size + other_size, threshold)
-    own, other = F.col("signature"), F.col("other_signature")
-    differing = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(SIGNATURE_WORDS))
-    return (
-        smaller.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .join(larger, ["element", "block"])
-        .where((size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id"))))
-        .where((F.least("left", "other_left") >= needed) & (differing <= size + other_size - 2 * needed))
-        .select("id", "size", "other_id", "other_size")
-        .distinct()
+    shareable = weighed.where(F.col("frequency") > 1).drop("frequency")
+    return write_scratch(lookup_join(shareable, sets.where(F.col("size") >= min_size), ["id"], "inner"), "members")
+
+
+def candidate_pairs(placed: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """The pairs that no cheap test rules out, the smaller set first, with their exact number of ``rare_shared``.
+
+    Two similar sets either share a rare element, or enough common ones to have one of their :func:`common_keys` in
+    common. A pair stays if its shared rare elements, and all common ones that it might share, would be enough.
+    """
+    rare = placed.where(~F.col("common"))
+    through_rare = rare.join(_as_other(rare, "element"), "element").where(_may_be_similar(threshold))
+    needed = _least_overlap(F.col("size") + F.col("other_size"), threshold)
+    commons = F.least("commons", "other_commons")
+    through_common = _with_a_shared_key(common_keys(placed, threshold, min_size), threshold).where(commons >= needed)
+    meetings = through_rare.select(*PAIR, commons.alias("most_common"), F.lit(1).alias("rare")).union(
+        through_common.select(*PAIR, commons, F.lit(0))
     )
+    counted = meetings.groupBy(*PAIR, "most_common").agg(F.sum("rare").alias("rare_shared"))
+    return counted.where(F.col("rare_shared") + F.col("most_common") >= needed).select(*PAIR, "rare_shared")
+
+
+def common_keys(placed: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """The ``key`` values under which sets meet that are similar by their common elements alone.
+
+    A key stands for two elements, so sets that share only one never meet. Each set deals its common elements by hash
+    into fewer groups than it must share elements with a similar set; two shared ones then fall into one group, and
+    only twos within a group are keys (Wang, Xiao, Qin, Wang, Zhang and Ishikawa, 2016). The number of groups is a
+    power of two, so a smaller set's groups are unions of a larger one's. A group has about ``2 / threshold`` elements
+    at most, whatever the set's size. Only a set so small that one shared element can be enough has keys of one.
+    """
+    size, least = F.col("size"), F.ceil(threshold * F.col("size") - ROUNDING_SLACK)
+    groups = _power_of_two(F.length(F.bin(F.greatest(least - 1, F.lit(1)))) - 1)
+    common = placed.where(F.col("common") & (F.col("commons") >= least))
+    grouped = common.withColumn("group", F.pmod(F.xxhash64("element"), groups))
+    first, second = F.col("element"), F.col("second")
+    one_is_enough = _least_overlap(size + min_size, threshold) <= 1
+    twos = grouped.join(grouped.select("id", "group", first.alias("second")), ["id", "group"])
+    keyed = twos.where((first < second) | ((first == second) & one_is_enough))
+    return keyed.select(*SUMMARY, F.xxhash64(first, second).alias("key"))
+
+
+def _with_a_shared_key(keys: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that meet under a key and may be similar. A frequent key is salted over many tasks."""
+    keys = materialize(keys)
+    counts = keys.groupBy("key").count().where(F.col("count") > 1)
+    keys, blocks = lookup_join(keys, counts, ["key"], "inner"), F.ceil(F.col("count") / SETS_PER_BLOCK)
+    smaller = keys.where(F.col("commons") >= _least_overlap(2 * F.col("size"), threshold))
+    smaller = smaller.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    larger = _as_other(keys.withColumn("block", F.pmod(F.xxhash64("id"), blocks)), "key", "block")
+    return smaller.join(larger, ["key", "block"]).where(_may_be_similar(threshold))
+
+
+def _as_other(sets: DataFrame, *keys: str) -> DataFrame:
+    return sets.select(*keys, *(F.col(name).alias(f"other_{name}") for name in SUMMARY))
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """Whether the smaller set comes first, and sizes and signatures allow enough shared elements.
+
+    Two signatures differ in no more bits than their sets do in elements (Sandes, Teodoro and Melo, 2020), which
+    rejects most chance meetings inside the join.
+    """
+    size, other_size, own, other = map(F.col, ("size", "other_size", "signature", "other_signature"))
+    differing = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(SIGNATURE_WORDS))
+    needed = _least_overlap(size + other_size, threshold)
+    in_order = (size < other_size) | ((size == other_size) & (F.col("id") < F.col("other_id")))
+    return in_order & (size >= needed) & (differing <= size + other_size - 2 * needed)
 
 
 def _least_overlap(both_sizes: Column, threshold: float) -> Column:
     return F.ceil(both_sizes * (threshold / (1 + threshold)) - ROUNDING_SLACK)
 
 
-def by_rarity(members: DataFrame, min_size: int) -> DataFrame:
-    """Each element's ``frequency`` and ``place`` in its set, rarest first, and the set's ``size`` and ``signature``."""
-    members = members.dropna().distinct()
-    frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
-    weighed = lookup_join(members, frequencies, ["element"], "inner")
-    placed = with_running_totals(weighed, ["id"], ["frequency", "element"], {"elements": F.lit(1)})
-    useful = placed.where((F.col("total_elements") >= min_size) & (F.col("frequency") > 1))
-
-    bit = F.pmod(F.xxhash64("element"), F.lit(64 * SIGNATURE_WORDS)).cast("int")
-    flip = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    words = (F.bit_xor(F.when(F.shiftright(bit, 6) == word, flip).otherwise(0)) for word in range(SIGNATURE_WORDS))
-    signed = lookup_join(useful, members.groupBy("id").agg(F.array(*words).alias("signature")), ["id"], "inner")
-    return write_scratch(signed.withColumnsRenamed({"running_elements": "place", "total_elements": "size"}), "members")
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
