@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -101,13 +102,18 @@ def test_added_rows_survive_a_restart_that_is_stopped_as_well(lake, tmp_path, mo
     assert stored(lake) == sorted([*before, (1, 5), (1, 6)])
 
 
-def test_a_delivery_landed_after_a_stopped_compaction_stays(spark, tmp_path, monkeypatch):
-    def land(delivery: str, count: int) -> None:
+@pytest.fixture
+def land(spark, tmp_path) -> Callable[[str, int], None]:
+    def deliver(delivery: str, count: int) -> None:
         # The log records are made up for the test.
         record = {"log_ts": "2024-01-01T10:00:00Z", "status": "200", "year": "2024", "month": "01", "day": "01"}
         (tmp_path / delivery).write_text(f"{json.dumps(record | {'uri': delivery})}\n" * count)
         land_log_files(spark, str(tmp_path / delivery), str(tmp_path / "landed"), delivery)
 
+    return deliver
+
+
+def test_a_delivery_landed_after_a_stopped_compaction_stays(spark, tmp_path, monkeypatch, land):
     lake = Lake(spark, str(tmp_path / "landed"))
     land("a", 5)
     land("b", 1)
@@ -119,6 +125,48 @@ def test_a_delivery_landed_after_a_stopped_compaction_stays(spark, tmp_path, mon
     assert list(map(len, lake.day_files(LANDED_LOG).values())) == [1]
 
 
+@contextmanager
+def racing(monkeypatch, step: str, rival: Callable[[], None]):
+    """Start another job just before a step of the block's rewrite, and give it time to end unless it is held back."""
+    original, started = getattr(rewriting, step), []
+
+    def after_a_head_start(*arguments):
+        if not started:
+            started.append(pool.submit(rival))
+            wait(started, timeout=5)
+        return original(*arguments)
+
+    with ThreadPoolExecutor(1) as pool, monkeypatch.context() as patch:
+        patch.setattr(rewriting, step, after_a_head_start)
+        yield
+        started[0].result()
+
+
+@pytest.mark.parametrize("reloaded", [False, True])
+def test_rows_written_while_their_day_is_published_survive(lake, monkeypatch, reloaded):
+    before = stored(lake)
+    with racing(monkeypatch, "_replace_days", lambda: write(lake, [5], replace=reloaded)):
+        compact(lake)
+    assert stored(lake) == sorted([(1, 5), *(row for row in before if row[0] == 2 or not reloaded)])
+
+
+def test_a_delivery_landed_while_its_day_is_published_stays(spark, tmp_path, monkeypatch, land):
+    lake = Lake(spark, str(tmp_path / "landed"))
+    land("a", 5)
+    land("b", 1)
+    with racing(monkeypatch, "_replace_days", lambda: land("c", 3)):
+        compact_days(lake, LANDED_LOG, ALL_DAYS)
+    assert rows_of(lake.read(LANDED_LOG).groupBy("uri").count()) == [("a", 5), ("b", 1), ("c", 3)]
+
+
+def test_an_erasure_that_starts_while_a_compaction_runs_takes_its_turn(lake, tmp_path, monkeypatch):
+    before = stored(lake)
+    with racing(monkeypatch, "_publish", lambda: erase(lake)):
+        compact(lake)
+    assert stored(lake) == [row for row in before if row[1] != ERASED]
+    assert not list((tmp_path / "raw/visits").glob("_[lr]*"))
+
+
 def overtaken(lake: Lake, times: int) -> Callable:
     """A change that adds 100 to each user, while another job adds a row to the first day that many times."""
     left = list(range(times))

@@ -83,14 +83,17 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths below this folder that fit a glob pattern, relative to it and sorted."""
-        literal = re.sub(r"([*?\[\]{}])", r"\\\1", self.path)
-        system, glob = self._resolve(f"{literal}/{pattern}")
         depth = pattern.count("/") + 1
-        if (statuses := system.globStatus(glob)) is None:
+        if (statuses := self._statuses(pattern)) is None:
             return []
         found = _as_texts(self.spark, _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
+    def write_times(self, pattern: str) -> dict[str, float]:
+        """When each of a few files in this folder was last written, in seconds by the file system's clock."""
+        statuses = self._statuses(pattern) or ()
+        return {status.getPath().getName(): status.getModificationTime() / 1000 for status in statuses}
+
     def read(self, schema: str, partitions: Sequence[str]) -> DataFrame:
         """The Parquet rows in some partition folders. Declared columns that a file lacks are null."""
         if not partitions:
@@ -125,6 +128,11 @@ class Folder:
         """The Hadoop file system and path."""
         return self._resolve(self.path)
 
+    def _statuses(self, pattern: str):
+        literal = re.sub(r"([*?\[\]{}])", r"\\\1", self.path)
+        system, glob = self._resolve(f"{literal}/{pattern}")
+        return system.globStatus(glob)
+
     def _resolve(self, text: str):
         context = self.spark.sparkContext
         path = _java_class(self.spark, "org.apache.hadoop.fs.Path")(text)

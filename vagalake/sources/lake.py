@@ -18,6 +18,7 @@ from vagalake.days import ALL_DAYS, Days, Month
 from vagalake.functions.times import partition_day
 from vagalake.sources.datasets import DAY_COLUMNS, Dataset, filter_key_of
 from vagalake.sources.files import PARQUET_FILES, Folder, listed_files, write_partitions
+from vagalake.sources.leases import Access, lease
 
 log = logging.getLogger(__name__)
 
@@ -105,10 +106,13 @@ class Lake:
     def write(self, dataset: Dataset, rows: DataFrame, replace: bool = True, clustered: bool = False) -> None:
         """Replace, or add to, each day that ``rows`` has rows for. ``clustered`` rows are grouped by day already.
 
-        The declared columns are written, and those of any further filter keys.
+        The declared columns are written, and those of any further filter keys. The write waits while a rewrite
+        publishes days of the dataset, and additions take turns.
         """
         columns = dataset.columns + [name for name in rows.columns if filter_key_of(name) is not None]
-        write_partitions(rows.select(*columns), self.folder(dataset).path, DAY_COLUMNS, replace, clustered)
+        declared, folder = rows.select(*columns), self.folder(dataset)
+        with lease(folder, Access.WRITE if replace else Access.APPEND):
+            write_partitions(declared, folder.path, DAY_COLUMNS, replace, clustered)
 
     def load(
         self,

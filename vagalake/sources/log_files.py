@@ -14,6 +14,7 @@ from vagalake.functions.values import checksum, first_match
 from vagalake.session import persisted
 from vagalake.sources.datasets import DAY_COLUMNS, Dataset
 from vagalake.sources.files import PARQUET_FILES, Folder
+from vagalake.sources.leases import Access, lease
 from vagalake.sources.tables import SCHEMAS
 
 OK = "ok"
@@ -66,8 +67,10 @@ def land_log_files(spark: SparkSession, files: str, target_dir: str, delivery: s
     if not (own / "receipt" / f"_content_{content}").exists():
         raise ValueError(f"The delivery {delivery!r} was landed with other records; give these a new name.")
 
-    for name in (own / "records").matching(f"year=*/month=*/day=*/{PARQUET_FILES}"):
-        (own / "records").move(name, target / LANDED_LOG.name, name)
+    if names := (own / "records").matching(f"year=*/month=*/day=*/{PARQUET_FILES}"):
+        with lease(target / LANDED_LOG.name, Access.WRITE):
+            for name in names:
+                (own / "records").move(name, target / LANDED_LOG.name, name)
     return spark.read.schema(RECEIPT_SCHEMA).parquet((own / "receipt").path)
 
 

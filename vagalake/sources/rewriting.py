@@ -1,7 +1,7 @@
 """Replacing stored days by rows made from those very days, as an optimistic commit.
 
-A rewrite takes no lock. It writes its rows aside, with a manifest of the files that it made them from, and before
-it publishes a day it compares that day's files with the manifest:
+A rewrite holds no writer back while it makes its rows. It writes them aside, with a manifest of the files that it
+made them from, and before it publishes a day it compares that day's files with the manifest:
 
 - **Reloaded.** A write has replaced the day whole. Its rows are the newer ones, so the day is left alone.
 - **Added to.** All that was read is still there, and more. The day is left alone, and made again from all its files.
@@ -9,8 +9,9 @@ it publishes a day it compares that day's files with the manifest:
 - **Half replaced.** Publishing was stopped, and files that were read are gone. The day is published again, together
   with the rows of whatever files have been added since.
 
-So other jobs may write to a dataset while a rewrite makes its rows, and between a stop and the restart. Only the one
-job that publishes the days must not overlap with another writer of those days.
+So other jobs may write to a dataset while a rewrite makes its rows, and between a stop and the restart. From the
+comparison until the days are published, a lease (:mod:`vagalake.sources.leases`) makes the lake's writers wait, and
+another makes the rewrites of one dataset take turns. Other programs must not write to a day while it is published.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from vagalake.session import concurrently
 from vagalake.sources.datasets import DAY_COLUMNS, Dataset
 from vagalake.sources.files import FILE_PREFIX, WHOLE_PARTITION, Folder
 from vagalake.sources.lake import Lake, files_by_day
+from vagalake.sources.leases import Access, lease
 
 # The folder inside a dataset that holds the new days meanwhile. Readers pass over names with an underscore.
 STAGING = "_rewrite"
@@ -101,10 +103,13 @@ def rewrite_days(
     A day that loses all its rows keeps one file without any, and so counts as not stored. Days that another job
     changes meanwhile are made again, and after ``ATTEMPTS`` tries :class:`RewriteConflict` names those that are left.
     """
-    finish_rewrite(lake, dataset)
-    for _ in range(ATTEMPTS):
-        if days:
-            days = _attempt(lake, dataset, days, change, arrange, rows_per_file)
+    if not days:
+        return finish_rewrite(lake, dataset)
+    with lease(lake.folder(dataset), Access.REWRITE):
+        _finish(lake, dataset)
+        for _ in range(ATTEMPTS):
+            if days:
+                days = _attempt(lake, dataset, days, change, arrange, rows_per_file)
     if days:
         raise RewriteConflict(f"{dataset} kept changing on {days}; rewrite those days once they are complete.")
 
@@ -113,7 +118,14 @@ def finish_rewrite(lake: Lake, dataset: Dataset) -> None:
     """Publish what a stopped rewrite had ready and is still valid, and write over whatever it has left aside.
 
     No row that was written since the stop is lost. Such rows have not been changed, so run the stopped job again.
+    A rewrite that is still running is waited for.
     """
+    if (lake.folder(dataset) / STAGING).exists():
+        with lease(lake.folder(dataset), Access.REWRITE):
+            _finish(lake, dataset)
+
+
+def _finish(lake: Lake, dataset: Dataset) -> None:
     staging = lake.folder(dataset) / STAGING
     if manifest := Manifest.load(staging):
         _publish(lake, dataset, manifest)
@@ -137,14 +149,16 @@ def _publish(
     lake: Lake, dataset: Dataset, manifest: Manifest, arrange: Change | None = None, rows_per_file: int = 0
 ) -> Days:
     """Replace the days that the manifest is still valid for, and return the others. It may be repeated at will."""
-    target, files = lake.folder(dataset), lake.day_files(dataset, manifest.days)
-    states = {day: manifest.state(day, files.get(day, ())) for day in manifest.days}
-    valid = Days.of(day for day, state in states.items() if state in (DayState.UNCHANGED, DayState.HALF_REPLACED))
-    if added := {day: names for day in valid if (names := manifest.unknown(day, files.get(day, ())))}:
-        manifest = _carry_over(target, manifest, added)
-    if valid:
-        _replace_days(lake, dataset, manifest, valid, arrange, rows_per_file)
-    (target / STAGING).move(MANIFEST, target / STAGING, PUBLISHED)
+    target = lake.folder(dataset)
+    with lease(target, Access.PUBLISH):
+        files = lake.day_files(dataset, manifest.days)
+        states = {day: manifest.state(day, files.get(day, ())) for day in manifest.days}
+        valid = Days.of(day for day, state in states.items() if state in (DayState.UNCHANGED, DayState.HALF_REPLACED))
+        if added := {day: names for day in valid if (names := manifest.unknown(day, files.get(day, ())))}:
+            manifest = _carry_over(target, manifest, added)
+        if valid:
+            _replace_days(lake, dataset, manifest, valid, arrange, rows_per_file)
+        (target / STAGING).move(MANIFEST, target / STAGING, PUBLISHED)
     return manifest.days - valid
 
 
