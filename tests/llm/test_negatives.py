@@ -55,10 +55,7 @@ def test_ties_copies_and_several_blocks(spark):
 
 
 def test_the_query_matches_brute_force(spark, large_dir):
-    rows = [
-        (row["vec_id"], row["embedding"], row["label"] if row["vec_id"] % 7 else (row["label"] + 1) % 10)
-        for row in table_rows(large_dir, "embeddings")
-    ]
+    rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table_rows(large_dir, "embeddings")]
     assert rows_of(hard_negatives(spark, large_dir)) == plain_triplets(rows, lambda vec_id: vec_id % 100 == 0)
 
 

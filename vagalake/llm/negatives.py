@@ -30,7 +30,7 @@ ANCHORS_PER_BLOCK = 4096
 # Candidates are scanned in chunks of about this many values, which fit a core's cache.
 CHUNK_VALUES = 2**17
 SIGNS_TO_SORT_BY = 16
-ANCHOR_EVERY, RELABELLED_EVERY, LABELS = 100, 7, 10
+ANCHOR_EVERY = 100
 FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
 TRIPLETS = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
@@ -51,11 +51,9 @@ class Mining:
 
 
 def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Triplets for every hundredth embedding, with every seventh label moved on to the next, as noisy labels are."""
-    vec_id, label = F.col("vec_id"), F.col("label")
-    noisy = F.when(vec_id % RELABELLED_EVERY == 0, (label + 1) % LABELS).otherwise(label)
-    rows = read_table(spark, source_dir, "embeddings").withColumn("label", noisy)
-    return mine_negatives(rows.where(vec_id % ANCHOR_EVERY == 0), rows)
+    """Triplets for every hundredth embedding, mined from all of them."""
+    rows = read_table(spark, source_dir, "embeddings")
+    return mine_negatives(rows.where(F.col("vec_id") % ANCHOR_EVERY == 0), rows)
 
 
 def mine_negatives(
