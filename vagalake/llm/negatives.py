@@ -73,16 +73,17 @@ def mine_negatives(
     if min(mining.positives, mining.negatives, anchors_per_block) < 1:
         raise ValueError("Mining needs at least one positive, one negative and one anchor per block.")
     spark, candidates = candidates.sparkSession, _usable(candidates)
-    folder, blocks = scratch_folder(spark, "triplets"), 0
-    for blocks, table in enumerate(_blocks(_usable(anchors), anchors_per_block), 1):
+    folder, written = scratch_folder(spark, "triplets"), []
+    for number, table in enumerate(_blocks(_usable(anchors), anchors_per_block)):
         block = _Block(table, mining)
         positives = _merged(candidates, partial(block.positives, block.trees_by_label()), mining.positives)
         search = partial(block.negatives, AnchorTree(block.vectors), positives.toArrow())
         triplets = _merged(candidates, search, mining.negatives).withColumnsRenamed(
             {"vec_id": "negative_id", "score": "negative_score"}
         )
-        triplets.write.parquet(f"{folder}/{blocks}")
-    return spark.read.schema(TRIPLETS).parquet(f"{folder}/*") if blocks else empty_table(spark, TRIPLETS)
+        written.append(f"{folder}/{number}")
+        triplets.write.parquet(written[-1])
+    return spark.read.schema(TRIPLETS).parquet(*written) if written else empty_table(spark, TRIPLETS)
 
 
 class _Block:
