@@ -5,17 +5,20 @@ from __future__ import annotations
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import nullcontext
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.frames import frame
+from tests.stalling import stall
 from vagalake.sources import leases
 from vagalake.sources.datasets import DAY_SCHEMA, Dataset
 from vagalake.sources.files import Folder
 from vagalake.sources.lake import Lake
-from vagalake.sources.leases import Access, lease
+from vagalake.sources.leases import Access, LeaseLost, lease
 
 CONFLICTS = [{"write", "publish"}, {"append", "publish"}, {"append"}, {"rewrite"}]
 
@@ -82,6 +85,39 @@ def test_a_failing_job_gives_its_lease_back(folder, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_job_that_stalled_for_a_term_is_told_so(folder, tmp_path, monkeypatch):
+    with pytest.raises(LeaseLost, match="publish"), lease(folder, Access.PUBLISH) as held:
+        held.confirm()
+        with stall(monkeypatch, tmp_path):
+            visit(folder, Access.WRITE)
+        with pytest.raises(LeaseLost):
+            held.confirm()
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_lost_lease_cancels_the_spark_jobs_of_its_block_and_no_later_ones(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(leases, "TERM_SECONDS", 1)
+    began = time.monotonic()
+    with pytest.raises(LeaseLost) as raised, lease(folder, Access.WRITE):
+        with stall(monkeypatch, tmp_path):
+            pass
+        nap = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), F.col("id") * 0 + 10)
+        spark.range(6000, numPartitions=1).select(nap).write.format("noop").mode("overwrite").save()
+    assert "cancelled" in str(raised.value.__context__) and time.monotonic() - began < 30
+    assert not spark.sparkContext.getJobTags() and spark.range(3).count() == 3
+
+
+@pytest.mark.parametrize(("outage_seconds", "lost"), [(0.7, False), (3.5, True)])
+def test_failing_renewals_lose_a_lease_only_if_they_last(folder, tmp_path, monkeypatch, outage_seconds, lost):
+    monkeypatch.setattr(leases, "TERM_SECONDS", 3)
+    with pytest.raises(LeaseLost) if lost else nullcontext(), lease(folder, Access.WRITE) as held:
+        # No file can be written where a folder has its name.
+        (own := tmp_path / held.name).unlink()
+        own.mkdir()
+        time.sleep(outage_seconds)
+        own.rmdir()
+
+
 def test_appends_side_by_side_lose_no_row(spark, tmp_path, pool):
     lake = Lake(spark, str(tmp_path))
     visits = Dataset("raw", "visits", "visited_on", "visits", f"usr_id bigint, {DAY_SCHEMA}")

@@ -13,6 +13,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.frames import files_under, frame
+from tests.stalling import stall
 from vagalake.days import ALL_DAYS, Days
 from vagalake.plans.compaction import compact_days
 from vagalake.plans.erasure import erase_from_lake
@@ -20,6 +21,7 @@ from vagalake.sources import rewriting
 from vagalake.sources.datasets import DAY_SCHEMA, Dataset
 from vagalake.sources.files import Folder
 from vagalake.sources.lake import Lake
+from vagalake.sources.leases import LeaseLost
 from vagalake.sources.log_files import LANDED_LOG, land_log_files
 from vagalake.sources.rewriting import DayState, Manifest, RewriteConflict, rewrite_days
 
@@ -167,6 +169,39 @@ def test_an_erasure_that_starts_while_a_compaction_runs_takes_its_turn(lake, tmp
     assert not list((tmp_path / "raw/visits").glob("_[lr]*"))
 
 
+@contextmanager
+def stalled(monkeypatch, folder: Path, step: str, rival: Callable[[], None]):
+    """Freeze the block's rewrite just before a step, until its leases have run out and another job has run."""
+    original = getattr(rewriting, step)
+
+    def after_a_stall(*arguments):
+        patch.setattr(rewriting, step, original)
+        with stall(patch, folder / str(VISITS)):
+            rival()
+        return original(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(LeaseLost):
+        patch.setattr(rewriting, step, after_a_stall)
+        yield
+
+
+@pytest.mark.parametrize("job", [compact, erase])
+def test_rows_written_while_a_publisher_is_stalled_survive(lake, tmp_path, monkeypatch, job):
+    before = stored(lake)
+    with stalled(monkeypatch, tmp_path, "_replace_days", lambda: write(lake, [5])):
+        job(lake)
+    assert stored(lake) == sorted([*before, (1, 5)])
+    job(lake)
+    assert stored(lake) == sorted(row for row in [*before, (1, 5)] if job is compact or row[1] != ERASED)
+
+
+def test_a_stalled_compaction_brings_back_no_row_that_was_erased_meanwhile(lake, tmp_path, monkeypatch):
+    before = stored(lake)
+    with stalled(monkeypatch, tmp_path, "_publish", lambda: erase(lake)):
+        compact(lake)
+    assert stored(lake) == [row for row in before if row[1] != ERASED]
+
+
 def overtaken(lake: Lake, times: int) -> Callable:
     """A change that adds 100 to each user, while another job adds a row to the first day that many times."""
     left = list(range(times))

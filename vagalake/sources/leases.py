@@ -3,12 +3,16 @@
 A job announces itself with an empty file in the folder and only then lists the others' files, so of two jobs at least
 one sees the other. That needs consistent listings, but neither an atomic rename nor a lock service. A job renews its
 file while it runs and removes it at the end. The file of a killed job stays, and is passed over once its term is up.
-Ages are taken between files, so the clocks of the machines play no part. Readers take no lease.
+Ages are taken between files, so the clocks of the machines need not agree. Readers take no lease.
+
+A job that only stalled looks killed too. Others can have passed it over only if a whole term lies between two of its
+renewals, so it finds out by itself, from the times of its own file. It then cancels its Spark jobs and fails.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import random
 import time
 import uuid
@@ -16,7 +20,9 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from enum import StrEnum, auto
-from threading import Event
+from threading import Event, Lock
+
+from py4j.protocol import Py4JJavaError
 
 from vagalake.sources.files import Folder
 
@@ -49,44 +55,46 @@ WAITS_FOR = {
 }
 
 
+class LeaseLost(RuntimeError):
+    """A job was silent for so long that others may have gone ahead. Run it again, as after any other stop."""
+
+
 @contextmanager
-def lease(folder: Folder, access: Access) -> Iterator[None]:
+def lease(folder: Folder, access: Access) -> Iterator[Lease]:
     """Wait until no running job's access to the folder conflicts with this one, and keep such jobs out in the block.
 
-    A job that waits to publish keeps new writers out already, so a steady flow of writes cannot starve it. If a
-    renewal fails, its error is raised when the block ends, because another job may have gone ahead.
+    A job that waits to publish keeps new writers out already, so a steady flow of writes cannot starve it. Once the
+    lease is lost, the Spark jobs of the block are cancelled, and it ends with :class:`LeaseLost`.
     """
-    claim, ended = _Claim(folder, access), Event()
+    own = Lease(folder, access)
     try:
-        claim.wait_for_turn()
-        with ThreadPoolExecutor(1) as pool:
-            renewals = pool.submit(claim.renew_until, ended)
-            try:
-                yield
-            finally:
-                ended.set()
-        renewals.result()
+        own.wait_for_turn()
+        with own.kept():
+            yield own
     finally:
-        claim.withdraw()
+        own.withdraw()
 
 
-class _Claim:
+class Lease:
     """One job's own file."""
 
     def __init__(self, folder: Folder, access: Access) -> None:
         self.folder, self.access = folder, access
         self.name = f"{PREFIX}-{access}-{uuid.uuid4().hex}"
         self._system, self._path = (folder / self.name).resolved()
+        # The latest renewal, by the file system's clock and by this machine's.
+        self._written_at = self._renewed_at = -math.inf
+        self._lost, self._renewing = False, Lock()
 
-    def renew(self) -> None:
-        self._system.create(self._path, True).close()
-
-    def withdraw(self) -> None:
-        self._system.delete(self._path, False)
+    def confirm(self) -> None:
+        """Raise :class:`LeaseLost` unless the lease has been held throughout. Call it before a step that can do harm.
 
-    def renew_until(self, ended: Event) -> None:
-        while not ended.wait(TERM_SECONDS / RENEWALS_PER_TERM):
-            self.renew()
+        It asks the file system only if a renewal is overdue.
+        """
+        if self._silence() > TERM_SECONDS / RENEWALS_PER_TERM:
+            self._renew()
+        if self._lost:
+            raise LeaseLost(f"The lease to {self.access} {self.folder.path} ran out while it was in use.")
 
     def wait_for_turn(self) -> None:
         pause = FIRST_PAUSE_SECONDS
@@ -98,9 +106,61 @@ class _Claim:
             time.sleep(random.uniform(pause / 2, pause))
             pause = min(2 * pause, LONGEST_PAUSE_SECONDS)
 
+    @contextmanager
+    def kept(self) -> Iterator[None]:
+        """Renew the lease during the block, and tag the Spark jobs that it starts with the lease's name."""
+        context, ended = self.folder.spark.sparkContext, Event()
+        with ThreadPoolExecutor(1) as pool:
+            context.addJobTag(self.name)
+            watch = pool.submit(self._watch, ended)
+            try:
+                yield
+            except Exception:
+                # The error of a cancelled job would hide its cause.
+                self.confirm()
+                raise
+            finally:
+                ended.set()
+                context.removeJobTag(self.name)
+        watch.result()
+        self._renew()
+        self.confirm()
+
+    def withdraw(self) -> None:
+        self._system.delete(self._path, False)
+
+    def _watch(self, ended: Event) -> None:
+        while not ended.wait(FIRST_PAUSE_SECONDS if self._lost else TERM_SECONDS / RENEWALS_PER_TERM):
+            if not self._lost:
+                self._renew()
+            if self._lost:
+                self.folder.spark.sparkContext.cancelJobsWithTag(self.name)
+
+    def _renew(self) -> None:
+        """A renewal that fails is left to the next one, unless that would come too late."""
+        with self._renewing:
+            before = self._written_at
+            try:
+                self._announce()
+            except Py4JJavaError as error:
+                log.warning("Could not renew %s in %s: %s", self.name, self.folder.path, error.java_exception)
+                self._lost |= self._silence() >= TERM_SECONDS * (1 - 1 / RENEWALS_PER_TERM)
+            else:
+                self._lost |= self._written_at - before >= TERM_SECONDS
+
+    def _announce(self) -> None:
+        began = time.time()
+        self._system.create(self._path, True).close()
+        self._written_at = self._system.getFileStatus(self._path).getModificationTime() / 1000
+        self._renewed_at = began
+
+    def _silence(self) -> float:
+        # The wall clock, unlike the monotonic one, also counts the time that a machine was suspended.
+        return time.time() - self._renewed_at
+
     def _rivals(self) -> list[str]:
         """Announce this job, and then name the running ones that it must wait for."""
-        self.renew()
-        written = self.folder.write_times(f"{PREFIX}-*")
-        expired = written.pop(self.name) - TERM_SECONDS
-        return [name for name, at in written.items() if at > expired and name.split("-")[1] in WAITS_FOR[self.access]]
+        self._announce()
+        expired = self._written_at - TERM_SECONDS
+        running = (name for name, at in self.folder.write_times(f"{PREFIX}-*").items() if at > expired)
+        return [name for name in running if name != self.name and name.split("-")[1] in WAITS_FOR[self.access]]

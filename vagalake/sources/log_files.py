@@ -68,8 +68,9 @@ def land_log_files(spark: SparkSession, files: str, target_dir: str, delivery: s
         raise ValueError(f"The delivery {delivery!r} was landed with other records; give these a new name.")
 
     if names := (own / "records").matching(f"year=*/month=*/day=*/{PARQUET_FILES}"):
-        with lease(target / LANDED_LOG.name, Access.WRITE):
+        with lease(target / LANDED_LOG.name, Access.WRITE) as turn:
             for name in names:
+                turn.confirm()
                 (own / "records").move(name, target / LANDED_LOG.name, name)
     return spark.read.schema(RECEIPT_SCHEMA).parquet((own / "receipt").path)
 

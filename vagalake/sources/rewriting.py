@@ -11,7 +11,8 @@ made them from, and before it publishes a day it compares that day's files with
 
 So other jobs may write to a dataset while a rewrite makes its rows, and between a stop and the restart. From the
 comparison until the days are published, a lease (:mod:`vagalake.sources.leases`) makes the lake's writers wait, and
-another makes the rewrites of one dataset take turns. Other programs must not write to a day while it is published.
+another makes the rewrites of one dataset take turns. A rewrite that has lost either one stops before its next step, and
+leaves its rows aside as after any other stop. Other programs must not write to a day while it is published.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from vagalake.session import concurrently
 from vagalake.sources.datasets import DAY_COLUMNS, Dataset
 from vagalake.sources.files import FILE_PREFIX, WHOLE_PARTITION, Folder
 from vagalake.sources.lake import Lake, files_by_day
-from vagalake.sources.leases import Access, lease
+from vagalake.sources.leases import Access, Lease, lease
 
 # The folder inside a dataset that holds the new days meanwhile. Readers pass over names with an underscore.
 STAGING = "_rewrite"
@@ -105,11 +106,11 @@ def rewrite_days(
     """
     if not days:
         return finish_rewrite(lake, dataset)
-    with lease(lake.folder(dataset), Access.REWRITE):
-        _finish(lake, dataset)
+    with lease(lake.folder(dataset), Access.REWRITE) as turn:
+        _finish(lake, dataset, turn)
         for _ in range(ATTEMPTS):
             if days:
-                days = _attempt(lake, dataset, days, change, arrange, rows_per_file)
+                days = _attempt(lake, dataset, turn, days, change, arrange, rows_per_file)
     if days:
         raise RewriteConflict(f"{dataset} kept changing on {days}; rewrite those days once they are complete.")
 
@@ -121,49 +122,68 @@ def finish_rewrite(lake: Lake, dataset: Dataset) -> None:
     A rewrite that is still running is waited for.
     """
     if (lake.folder(dataset) / STAGING).exists():
-        with lease(lake.folder(dataset), Access.REWRITE):
-            _finish(lake, dataset)
+        with lease(lake.folder(dataset), Access.REWRITE) as turn:
+            _finish(lake, dataset, turn)
 
 
-def _finish(lake: Lake, dataset: Dataset) -> None:
+def _finish(lake: Lake, dataset: Dataset, turn: Lease) -> None:
     staging = lake.folder(dataset) / STAGING
     if manifest := Manifest.load(staging):
-        _publish(lake, dataset, manifest)
+        _publish(lake, dataset, turn, manifest)
     if staging.exists():
+        turn.confirm()
         with staging.holding(lake.read(dataset, Days()), DAY_COLUMNS):
-            pass
+            turn.confirm()
 
 
 def _attempt(
-    lake: Lake, dataset: Dataset, days: Days, change: Change, arrange: Change | None, rows_per_file: int
+    lake: Lake, dataset: Dataset, turn: Lease, days: Days, change: Change, arrange: Change | None, rows_per_file: int
 ) -> Days:
     """Rewrite the days as they are listed now, and return those that have changed by the time the rows are ready."""
     stored = lake.read_all_columns(dataset, days, day_type="string")
     sources = {str(day): names for day, names in files_by_day(stored).items() if day in days}
-    with (lake.folder(dataset) / STAGING).holding(change(stored), DAY_COLUMNS) as staging:
+    changed = change(stored)
+    turn.confirm()
+    with (lake.folder(dataset) / STAGING).holding(changed, DAY_COLUMNS) as staging:
+        turn.confirm()
         manifest = Manifest(f"part-rewritten-{uuid.uuid4().hex[:12]}", sources, [STAGING]).save(staging)
-        return _publish(lake, dataset, manifest, arrange, rows_per_file)
+        return _publish(lake, dataset, turn, manifest, arrange, rows_per_file)
 
 
 def _publish(
-    lake: Lake, dataset: Dataset, manifest: Manifest, arrange: Change | None = None, rows_per_file: int = 0
+    lake: Lake, dataset: Dataset, turn: Lease, manifest: Manifest, arrange: Change | None = None, rows_per_file: int = 0
 ) -> Days:
     """Replace the days that the manifest is still valid for, and return the others. It may be repeated at will."""
     target = lake.folder(dataset)
-    with lease(target, Access.PUBLISH):
+    with lease(target, Access.PUBLISH) as writers_out:
+
+        def confirm() -> None:
+            turn.confirm()
+            writers_out.confirm()
+
+        confirm()
         files = lake.day_files(dataset, manifest.days)
         states = {day: manifest.state(day, files.get(day, ())) for day in manifest.days}
         valid = Days.of(day for day, state in states.items() if state in (DayState.UNCHANGED, DayState.HALF_REPLACED))
         if added := {day: names for day in valid if (names := manifest.unknown(day, files.get(day, ())))}:
             manifest = _carry_over(target, manifest, added)
+            confirm()
+            manifest.save(target / STAGING)
         if valid:
-            _replace_days(lake, dataset, manifest, valid, arrange, rows_per_file)
+            _replace_days(lake, dataset, manifest, valid, arrange, rows_per_file, confirm)
+        confirm()
         (target / STAGING).move(MANIFEST, target / STAGING, PUBLISHED)
     return manifest.days - valid
 
 
 def _replace_days(
-    lake: Lake, dataset: Dataset, manifest: Manifest, days: Days, arrange: Change | None, rows_per_file: int
+    lake: Lake,
+    dataset: Dataset,
+    manifest: Manifest,
+    days: Days,
+    arrange: Change | None,
+    rows_per_file: int,
+    confirm_leases: Callable[[], None],
 ) -> None:
     target = lake.folder(dataset)
     parts = [replace(dataset, name=f"{dataset.name}/{part}") for part in manifest.parts]
@@ -171,9 +191,11 @@ def _replace_days(
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
     named, arranged = {FILE_PREFIX: manifest.prefix}, arrange(rows) if arrange and len(tables) == 1 else rows
     writer = arranged.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file, **named)
+    confirm_leases()
     writer.parquet(target.path, "overwrite", list(DAY_COLUMNS))
 
     def leave_empty(folder: str) -> None:
+        confirm_leases()
         rows.drop(*DAY_COLUMNS).limit(0).write.options(**named).parquet((target / folder).path, "overwrite")
 
     read = _folders(chain.from_iterable(manifest.sources[str(day)] for day in days))
@@ -188,7 +210,7 @@ def _carry_over(target: Folder, manifest: Manifest, added: dict[date, list[str]]
     schema = ", ".join([own_columns, *(f"{name} string" for name in DAY_COLUMNS)])
     target.read(schema, list(chain(*added.values()))).write.parquet((target / part).path, partitionBy=list(DAY_COLUMNS))
     sources = manifest.sources | {str(day): manifest.sources[str(day)] + names for day, names in added.items()}
-    return replace(manifest, sources=sources, parts=[*manifest.parts, part]).save(target / STAGING)
+    return replace(manifest, sources=sources, parts=[*manifest.parts, part])
 
 
 def _folders(names: Iterable[str]) -> set[str]:
