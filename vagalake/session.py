@@ -27,6 +27,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 CONCURRENT_JOBS = 4
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _sweeper: ContextVar[Scratch | None] = ContextVar("sweeper", default=None)
 
@@ -128,6 +129,21 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block remove its shuffle files when it ends, so that a job's disk needs do not add up.
+
+    Otherwise they stay until the driver's garbage is collected. The setting also holds for the session's other threads
+    meanwhile, which at worst repeat a shuffle.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def job_pool(spark: SparkSession, size: int = CONCURRENT_JOBS) -> Iterator[Callable[..., Future]]:
     """A function that starts a Spark job in a thread with the caller's job group. The block waits for them all."""
@@ -135,8 +151,10 @@ def job_pool(spark: SparkSession, size: int = CONCURRENT_JOBS) -> Iterator[Calla
         yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Submit independent Spark jobs side by side, so that executors stay busy while one of them commits."""
-    with job_pool(spark) as submit:
+    with job_pool(spark, at_once) as submit:
         futures = [submit(job, item) for item in items]
     return [future.result() for future in futures]
