@@ -11,7 +11,14 @@ import pytest
 from tests.frames import frame
 from tests.llm.corpora import EMBEDDINGS, odd_embeddings, table_rows
 from vagalake.llm.vectors import Grid
-from vagalake.llm.whitening import exact_covariance, fit_whitening, identity_error, whiten, whitened_embeddings
+from vagalake.llm.whitening import (
+    Whitening,
+    exact_covariance,
+    fit_whitening,
+    identity_error,
+    whiten,
+    whitened_embeddings,
+)
 
 
 def test_the_covariance_is_the_exact_fraction_even_where_squares_fill_64_bits(spark):
@@ -24,6 +31,26 @@ def test_the_covariance_is_the_exact_fraction_even_where_squares_fill_64_bits(sp
     assert covariance.tolist() == (centred.T @ centred / 200).astype(float).tolist()
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_vectors_of_unequal_lengths_go_on_with_zeros_whichever_task_has_the_longest(spark, tasks):
+    vectors = [[], [3.0], [-1.0, 2.0, 0.0, 0.0], [5.0, -2.0], [1.0, 1.0, 4.0]]
+    steps = np.array([vector + [0.0] * (4 - len(vector)) for vector in vectors]) + 1000
+    rows = frame(spark, [(vector,) for vector in vectors], "embedding array<double>").repartition(tasks)
+    count, sums, covariance = exact_covariance(rows, Grid(scale=1, offset=1000))
+    assert (count, list(sums)) == (5, steps.sum(axis=0).tolist())
+    assert covariance == pytest.approx(np.cov(steps.T, bias=True))
+
+
+@pytest.mark.parametrize("fitted_rows", [0, 1, 100])
+def test_a_saved_model_whitens_other_vectors_to_the_same_bits(spark, tmp_path, fitted_rows):
+    rows = odd_embeddings(spark)
+    model = fit_whitening(rows.limit(fitted_rows), Grid(scale=100, offset=7))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = Whitening.load(spark, str(tmp_path / "model"))
+    assert whiten(rows, loaded).collect() == whiten(rows, model).collect()
+    assert loaded.explained.tolist() == model.explained.tolist()
+
+
 def test_the_query_matches_plain_numpy(spark, medium_dir):
     rows = sorted(table_rows(medium_dir, "embeddings"), key=lambda row: row["vec_id"])
     steps = np.floor(64 * np.array([row["embedding"] for row in rows])).astype(np.int64) + 1_000_000

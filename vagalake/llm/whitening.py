@@ -8,17 +8,20 @@ tasks' sums, and only one number per pair of dimensions is collected for the eig
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vagalake.llm.corpus import read_table
 from vagalake.llm.vectors import Grid, is_finite
 from vagalake.llm.workers import Batches, map_batches, prepare_workers, summed, to_lists, to_matrix
+from vagalake.sources.files import Folder
 
 COMPONENTS = 32
 COARSE_GRID = Grid(scale=64, offset=1_000_000)
@@ -26,6 +29,7 @@ COARSE_GRID = Grid(scale=64, offset=1_000_000)
 BLOCK_VALUES = 2**15
 LIMB_BITS = 32
 LIMBS = "place long, high long, low long"
+MODEL_FILE = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,18 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The model that :meth:`save` stored, to the last bit."""
+        saved = json.loads(Folder(spark, folder).read_text(MODEL_FILE))
+        sums, variances = tuple(saved["sums"]), np.array(saved["variances"])
+        axes = np.array(saved["axes"]).reshape(len(sums), len(variances))
+        return cls(Grid(**saved["grid"]), saved["count"], sums, axes, variances, saved["total_variance"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder, so that later vectors and search queries are whitened into the same space."""
+        Folder(spark, folder).write_text(MODEL_FILE, json.dumps(asdict(self), default=np.ndarray.tolist))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -126,13 +142,13 @@ def exact_covariance(embeddings: DataFrame, grid: Grid) -> tuple[int, tuple[int,
     are squared, and what that leaves of the mean is taken off in integers.
     """
     vectors = _finite(embeddings).select("embedding")
-    count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    count, *from_offset = _exact_sums(vectors, partial(_task_sums, grid)).tolist() or [0]
+    sums, width = tuple(total + count * grid.offset for total in from_offset), len(from_offset)
     if not width:
         return count, (), np.zeros((0, 0))
-    sums = tuple(_exact_sums(vectors, partial(_task_sums, grid, width), width))
     whole, rest = _mean(sums, count)
     first, second = np.triu_indices(width)
-    squares = _exact_sums(vectors, partial(_task_squares, grid, whole), len(first))
+    squares = _exact_sums(vectors, partial(_task_squares, grid, whole))
 
     # All of these are the count squared times a variance. The diagonal holds dimensions alone, not doubled.
     alone, rest = first == second, rest.astype(object)
@@ -167,41 +183,47 @@ def _deviation(model: Whitening) -> Column:
 
 
 class _Totals:
-    """Sums of 64-bit integers that do not overflow, because the two halves of each are added up apart."""
+    """Sums of 64-bit integers that do not overflow, because the two halves of each are added up apart.
+
+    There are as many sums as the longest array that was added has values.
+    """
 
-    def __init__(self, size: int) -> None:
-        self.high, self.low = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    def __init__(self) -> None:
+        self.high, self.low = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def add(self, values: np.ndarray) -> None:
-        self.high += values >> LIMB_BITS
-        self.low += values & (2**LIMB_BITS - 1)
+        if (further := len(values) - len(self.low)) > 0:
+            self.high, self.low = np.pad(self.high, (0, further)), np.pad(self.low, (0, further))
+        self.high[: len(values)] += values >> LIMB_BITS
+        self.low[: len(values)] += values & (2**LIMB_BITS - 1)
 
     def as_batch(self) -> pa.RecordBatch:
-        places = np.flatnonzero(self.high | self.low)
-        return pa.record_batch([places, self.high[places], self.low[places]], ["place", "high", "low"])
+        return pa.record_batch([np.arange(len(self.low)), self.high, self.low], ["place", "high", "low"])
 
 
-def _exact_sums(vectors: DataFrame, task_totals: partial, size: int) -> np.ndarray:
+def _exact_sums(vectors: DataFrame, task_totals: partial) -> np.ndarray:
     """The sums of all tasks' totals, as Python integers."""
     limbs = (F.sum(F.col(name).cast("decimal(28,0)")) for name in ("high", "low"))
     table = map_batches(vectors, task_totals, LIMBS).groupBy("place").agg(*limbs).toArrow()
-    sums = np.zeros(size, object)
+    sums = np.zeros(len(table), object)
     for place, high, low in zip(*(column.to_pylist() for column in table.columns)):
         sums[place] = (int(high) << LIMB_BITS) + int(low)
     return sums
 
 
-def _task_sums(grid: Grid, width: int, batches: Batches) -> Batches:
-    totals = _Totals(width)
+def _task_sums(grid: Grid, batches: Batches) -> Batches:
+    """The number of vectors, and then their sums without the grid's offset, to which a missing entry adds nothing."""
+    totals = _Totals()
     for batch in batches:
-        totals.add(grid.matrix(batch["embedding"], width).sum(axis=0))
+        width = pc.max(pc.list_value_length(batch["embedding"])).as_py() or 0
+        totals.add(np.append(len(batch), (grid.matrix(batch["embedding"], width) - grid.offset).sum(axis=0)))
     yield totals.as_batch()
 
 
 def _task_squares(grid: Grid, centre: np.ndarray, batches: Batches) -> Batches:
     """The sums of squares of each dimension and of its sums with the later ones, as an upper triangle by rows."""
     width = len(centre)
-    totals = _Totals(width * (width + 1) // 2)
+    totals = _Totals()
     for batch in batches:
         centred = (grid.matrix(batch["embedding"], width) - centre).T.copy()
         greatest_square = (2 * int(np.abs(centred).max(initial=1))) ** 2
