@@ -36,7 +36,7 @@ from vagalake.llm.corpus import read_table
 from vagalake.llm.words import counting_from, raw_bytes, run_starts
 from vagalake.llm.workers import Batches, map_batches, text_blocks
 from vagalake.operators.ordered import first_per_key
-from vagalake.session import scratch_folder, write_scratch
+from vagalake.session import freeing_shuffles, scratch_folder, write_scratch
 
 WINDOW_BYTES = 100
 MAX_WINDOW_BYTES = 2**15
@@ -132,11 +132,8 @@ def _rows_and_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _stored(rows: DataFrame) -> DataFrame:
     """Write a step to the shared folder and release its shuffle files at once, so that disk needs do not add up."""
-    spark, lineage = rows.sparkSession, rows._jdf.rdd()
-    through_lineage = DataFrame(spark._jsparkSession.createDataFrame(lineage, rows._jdf.schema()), spark)
-    stored = write_scratch(through_lineage, "repeats")
-    lineage.cleanShuffleDependencies(True)
-    return stored
+    with freeing_shuffles(rows.sparkSession):
+        return write_scratch(rows, "repeats")
 
 
 def _per_document(runs: DataFrame, name: str) -> DataFrame:
