@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from vagalake.llm.decontamination import (
     drop_leaks,
     find_leaks,
 )
-from vagalake.llm.latent import PASSAGE_WORDS, Passages, fit_latent_space, randomised_svd
+from vagalake.llm.latent import PASSAGE_WORDS, Passages, fit_latent_space, randomised_svd, term_of
 from vagalake.llm.words import hash_words
 
 ITEMS = "item_id long, text string"
@@ -111,6 +112,26 @@ def test_ten_thousand_items_are_recalled_with_few_candidates(spark, large_dir):
     assert acceptable.mean() > 0.8 and retrieved[0::7].all() and retrieved[acceptable].mean() >= 0.97
 
 
+def test_the_index_loses_no_match_that_comparing_all_passages_finds(space, large_dir):
+    # The items are made up for the test, and so are the texts, which keep all but the rarest words of one.
+    filler, chance = " ".join(row["text"] for row in table_rows(large_dir, "documents")[:300]).split(), random.Random(6)
+    filler = [word for word in filler if word.isalpha() and len(hash_words([word])) == 1]
+    items = [chance.choices(filler, k=chance.choice([5, 20, 32, 50, 120])) for _ in range(1500)]
+    table = pa.Table.from_pylist([{"item_id": n, "text": " ".join(own), "answer": ""} for n, own in enumerate(items)])
+    index = BenchmarkIndex(table, space, Thresholds())
+
+    def without_rarest(words: list[str]) -> str:
+        rarest = np.argsort(-space.idf[term_of(hash_words(words))])[: len(words) // 3]
+        kept = [chance.choice(filler) if at in rarest else word for at, word in enumerate(words)]
+        return " ".join([*chance.choices(filler, k=chance.randrange(40)), *kept, *chance.choices(filler, k=9)])
+
+    texts = pa.array(["", *map(without_rarest, items[:60]), *(" ".join(own[3:27]) for own in items[60:80])])
+    indexed = index.best_matches(texts)
+    everything = np.indices((len(Passages(texts).text), len(index.item_of))).reshape(2, -1)
+    index.index = SimpleNamespace(pairs=lambda passages: [everything])
+    assert indexed.to_pylist() == index.best_matches(texts).to_pylist() and indexed.null_count < 40
+
+
 def test_a_short_item_must_stand_word_for_word(spark):
     texts = [
         "What a week it is for the markets: venture capital fell in most of Europe, France included.",

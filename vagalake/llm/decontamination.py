@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, word for word or reworded, by latent semantic retrieval.
 
 Every passage of every document is looked up in an index of the benchmark's passages, and compared in the latent
-space with those that it leads to. Where the cosine is high, the whole item is checked against the words around that
-place: by their longest common subsequence, and, if much of the wording differs, by whether the item's answer is there.
+space with all that could lead to a match. Where the cosine is high, the whole item is checked against the words around
+that place: by their longest common subsequence, and, if much of the wording differs, by whether its answer is there.
 A long excerpt counts however small a part of the item it is.
 """
 
@@ -110,7 +110,10 @@ class BenchmarkIndex:
         passages, answers = Passages(items["text"].combine_chunks()), Words(items["answer"].combine_chunks())
         self.words, self.bounds = passages.words.hashes, passages.words.first_of_text
         self.answers, self.answer_bounds = answers.hashes, answers.first_of_text
-        self.index = PassageIndex(passages, space.idf)
+        answer_words = np.maximum(np.diff(self.answer_bounds), CLOSING_WORDS)
+        self.margins = PASSAGE_WORDS + np.diff(self.bounds) // 4 + answer_words
+        least_share = min(thresholds.overlap_with_answer, 1)
+        self.index = PassageIndex(passages, space.idf, self.margins, least_share, thresholds.excerpt_words)
 
         # The space keeps only part of a passage. Dividing by that part makes a product an estimate of the cosine
         # of the whole vectors, which is 1 for the passage itself.
@@ -151,8 +154,7 @@ class BenchmarkIndex:
         """The greatest cosine for each text, item, and range of the block's words in which the item would lie."""
         own, indexed, cosines = self._close_pairs(passages)
         texts, items, text_bounds = passages.text[own], self.item_of[indexed], passages.words.first_of_text
-        lengths = np.diff(self.bounds)[items]
-        margins = PASSAGE_WORDS + lengths // 4 + np.maximum(np.diff(self.answer_bounds)[items], CLOSING_WORDS)
+        lengths, margins = np.diff(self.bounds)[items], self.margins[items]
         origins = text_bounds[texts] + passages.starts[own] - self.start_of[indexed]
         firsts = np.maximum(origins - margins, text_bounds[texts])
         places = np.array([texts, items, firsts, np.minimum(origins + lengths + margins, text_bounds[texts + 1])])

@@ -1,9 +1,9 @@
-"""An inverted index that tells a cosine search which pairs of passages are worth comparing.
+"""An inverted index that tells a cosine search which pairs of passages can lead to a match, and leaves out none.
 
-Rare words carry most of a TF-IDF vector, so a passage that is close to another has some of its rarest ones. Each
-indexed passage is listed under those, and a passage that has two of them is compared with it. The work follows the
-uses of rare words rather than the product of the two sides' passages. The fewer passages an index has, the more of
-their words it can afford to list.
+A match has a share of an item's IDF weight, or most of some 32 successive words of it. The item's commonest words,
+which together can supply only part of either, are not listed but taken to be there. So every match has a known least
+amount of the listed words, and all passages around the places that have it are compared with the item's. The work
+follows the uses of rare words rather than the product of the two sides' passages.
 """
 
 from __future__ import annotations
@@ -13,54 +13,117 @@ from itertools import pairwise
 
 import numpy as np
 
-from vagalake.llm.latent import STRIDE, Passages, term_of
+from vagalake.llm.latent import PASSAGE_WORDS, Passages, term_of
 from vagalake.llm.words import counting_from, run_starts
 
-# A passage is listed under its rarest words, and under further ones while a lookup would meet about so many postings.
-LEAST_WORDS, POSTINGS_PER_LOOKUP = 8, 48
+# How much of a match's weight an item's unlisted words may have: the first share that leaves an excerpt this many
+# listed words. Both only trade lookups against cosines, and change no result.
+UNLISTED_SHARES, EXCERPT_HITS = (0.5, 0.35, 0.2, 0.1, 0), 8
 FILTER_SLOTS = 2**22
 # About the most postings that a task expands at a time.
 TILE_POSTINGS = 2**19
+# Weights are added up as whole numbers of this unit, rounded up.
+WEIGHT_UNIT = 2**-12
 
 
 class PassageIndex:
-    def __init__(self, passages: Passages, idf: np.ndarray) -> None:
-        words = np.zeros(passages.halves.shape, np.int64)
-        words.ravel()[passages.slots] = passages.words.hashes
-        words = np.sort(words[passages.first_halves[:, None] + [0, 1]].reshape(-1, 2 * STRIDE), axis=1)
-        weights = idf[term_of(words)] * (words != 0) * (np.diff(words, prepend=0) != 0)
-        rarest = np.argsort(-weights, axis=1, kind="stable")
-        words, weights = np.take_along_axis(words, rarest, 1), np.take_along_axis(weights, rarest, 1)
-        # A weight is the logarithm of one in how many passages have the word.
-        is_affordable = np.cumsum(np.exp(-weights), axis=1) * len(words) <= POSTINGS_PER_LOOKUP
-        is_listed = (weights > 0) & (is_affordable | (np.arange(2 * STRIDE) < LEAST_WORDS))
-        # A passage of a single word is listed twice under it.
-        words[~is_listed[:, 1], 1], is_listed[:, 1] = words[~is_listed[:, 1], 0], True
-
-        order = np.argsort(words[is_listed], kind="stable")
-        listed, self.postings = words[is_listed][order], np.nonzero(is_listed)[0][order]
-        starts = run_starts(listed)
-        self.words, self.bounds = listed[starts], np.r_[starts, len(listed)]
+    """The items' passages. A pair of passages places an item in a text, which is read ``margins`` words beyond it.
+
+    A match has ``share`` of the item's weight there, or ``excerpt_words`` of 32 successive words within 64.
+    """
+
+    def __init__(
+        self, passages: Passages, idf: np.ndarray, margins: np.ndarray, share: float, excerpt_words: int
+    ) -> None:
+        hashes, lengths = passages.words.hashes, passages.words.per_text
+        items, weights = np.repeat(np.arange(len(lengths)), lengths), idf[term_of(hashes)].astype(float)
+        needed = share * np.bincount(items, weights, len(lengths))
+        is_listed, unlisted_in_excerpt = _listed(passages, items, weights, needed, excerpt_words - EXCERPT_HITS)
+        needed = needed - np.bincount(items, weights * ~is_listed, len(lengths))
+        self.least_weights = np.maximum(needed // WEIGHT_UNIT, 1).astype(np.int64)
+        self.least_words = np.maximum(excerpt_words - unlisted_in_excerpt, 1)
+        self.margins, self.reaches = margins, lengths + 2 * margins
+        self.starts, self.passage_bounds = passages.starts, np.searchsorted(passages.text, np.arange(len(lengths) + 1))
+
+        self.words, entries = np.unique(hashes[is_listed], return_inverse=True)
+        postings, self.uses = np.unique(items[is_listed] * len(self.words) + entries, return_counts=True)
+        self.items, self.entries = np.divmod(postings, max(len(self.words), 1))
+        self.weights = self.uses * np.ceil(idf[term_of(self.words[self.entries])] / WEIGHT_UNIT).astype(np.int64)
         self.may_hold = np.zeros(FILTER_SLOTS, bool)
         self.may_hold[self.words & (FILTER_SLOTS - 1)] = True
 
     def pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages and the indexed ones of which they have two rare words, a tile at a time. Pairs may repeat."""
-        hashes, count = passages.words.hashes, len(passages.halves) + 2
-        likely = np.flatnonzero(self.may_hold.take(hashes & (FILTER_SLOTS - 1)))
-        entries = np.searchsorted(self.words, hashes[likely]).clip(max=len(self.words) - 1)
-        hits = (passages.slots[likely] // STRIDE * len(self.words) + entries)[self.words[entries] == hashes[likely]]
-        halves, entries = np.divmod(np.unique(hits), max(len(self.words), 1))
-        sizes = self.bounds[entries + 1] - self.bounds[entries]
-        starting_at = np.full(count, -1)
-        starting_at[passages.first_halves] = np.arange(len(passages.first_halves))
-
-        for first, stop in pairwise([*run_starts(np.cumsum(sizes) // TILE_POSTINGS).tolist(), len(sizes)]):
-            tile = slice(first, np.searchsorted(halves, halves[stop - 1] + 1, "right"))
-            indexed = self.postings[counting_from(self.bounds[entries[tile]], sizes[tile])]
-            places = np.sort(indexed * count + np.repeat(halves[tile], sizes[tile]) + 1)
-            # Two hits in one half lie in both passages that it is part of, and two in neighbouring halves in one.
-            gaps = np.diff(places)
-            indexed, half = np.divmod(np.unique(np.r_[places[:-1][gaps <= 1], places[:-1][gaps == 0] - 1]), count)
-            own = starting_at[half - 1]
-            yield own[own >= 0], indexed[own >= 0]
+        """Every pair of a passage and an indexed one around which the item may match, a tile at a time."""
+        words, gap = passages.words, self.reaches.max(initial=0)
+        likely = np.flatnonzero(self.may_hold.take(words.hashes & (FILTER_SLOTS - 1)))
+        entries = np.searchsorted(self.words, words.hashes[likely]).clip(max=len(self.words) - 1)
+        is_hit = self.words[entries] == words.hashes[likely]
+        # Texts are set so far apart that no item reaches from one into the next.
+        places = (likely + gap * np.searchsorted(words.first_of_text, likely, "right"))[is_hit]
+        own_starts = words.first_of_text[passages.text] + passages.starts + gap * (passages.text + 1)
+        span = len(words.hashes) + gap * (len(words.per_text) + 2)
+
+        places, counts = places[np.argsort(entries[is_hit])], np.bincount(entries[is_hit], minlength=len(self.words))
+        firsts, met = np.cumsum(counts) - counts, np.flatnonzero(counts[self.entries])
+        sizes = counts[self.entries[met]]
+        for tile in _tiles(sizes, run_starts(self.items[met])):
+            postings = np.repeat(met[tile], sizes[tile])
+            keys = self.items[postings] * span + places[counting_from(firsts[self.entries[met[tile]]], sizes[tile])]
+            order = np.argsort(keys)
+            items, lowest, highest = self._origins(keys[order], postings[order], span)
+            yield from self._placing(items, lowest, highest, own_starts)
+
+    def _origins(self, keys: np.ndarray, postings: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From hits in order of item and place, the ranges of places at which an item starts with enough around it."""
+        items, beyond = self.items[postings], np.r_[keys, 2**62]
+
+        def completed_at(gains: np.ndarray, least: np.ndarray) -> np.ndarray:
+            so_far = np.cumsum(gains[postings])
+            return beyond[np.searchsorted(so_far, so_far - gains[postings] + least[items])]
+
+        quoted = completed_at(self.uses, self.least_words)
+        quoted = np.minimum.accumulate(np.where(quoted - keys < 2 * PASSAGE_WORDS, quoted, 2**62)[::-1])[::-1]
+        completed = np.minimum(completed_at(self.weights, self.least_weights), quoted)
+        # Each hit stands for the stretches of text in which it is the first, so no two ranges overlap.
+        lowest = np.maximum(completed - self.reaches[items], np.r_[-(2**62), keys[:-1]]) + 1
+        items, lowest, highest = (values[lowest <= keys] for values in (items, lowest, keys))
+        starts = np.flatnonzero(lowest != np.r_[-(2**62), highest[:-1] + 1])
+        shifts = self.margins[items[starts]] - items[starts] * span
+        return items[starts], lowest[starts] + shifts, np.maximum.reduceat(highest, starts) + shifts
+
+    def _placing(
+        self, items: np.ndarray, lowest: np.ndarray, highest: np.ndarray, own_starts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of passages that put an item's start within its range."""
+        counts = np.diff(self.passage_bounds)[items]
+        for ranges in _tiles(counts, np.arange(len(counts))):
+            indexed = counting_from(self.passage_bounds[items[ranges]], counts[ranges])
+            low, high = (np.repeat(end[ranges], counts[ranges]) + self.starts[indexed] for end in (lowest, highest))
+            firsts = np.searchsorted(own_starts, low)
+            sizes = np.searchsorted(own_starts, high, "right") - firsts
+            for tile in _tiles(sizes, np.arange(len(sizes))):
+                yield counting_from(firsts[tile], sizes[tile]), np.repeat(indexed[tile], sizes[tile])
+
+
+def _listed(
+    passages: Passages, items: np.ndarray, weights: np.ndarray, needed: np.ndarray, most_unlisted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are listed, and for each item the most that are not among any 32 successive ones."""
+    bounds, ascending = passages.words.first_of_text, weights[np.lexsort((weights, items))]
+    so_far = np.r_[0, np.cumsum(ascending)]
+    so_far, stops = so_far[1:] - so_far[bounds[items]], np.arange(len(items)) + PASSAGE_WORDS
+    is_listed, is_open = np.zeros(len(items), bool), np.ones(len(needed), bool)
+    for share in UNLISTED_SHARES:
+        cutoffs, most = np.full(len(needed), np.inf), np.zeros(len(needed), np.int64)
+        np.minimum.at(cutoffs, items, np.where(so_far > share * needed[items], ascending, np.inf))
+        is_listed |= is_open[items] & (weights >= cutoffs[items])
+        unlisted = np.r_[0, np.cumsum(~is_listed)]
+        np.maximum.at(most, items, unlisted[np.minimum(stops, bounds[items + 1])] - unlisted[:-1])
+        is_open = most > most_unlisted
+    return is_listed, most
+
+
+def _tiles(sizes: np.ndarray, cuts: np.ndarray) -> Iterator[slice]:
+    """Slices whose sizes add up to about ``TILE_POSTINGS``, cut at the given places only."""
+    cuts = cuts[run_starts((np.cumsum(sizes) - sizes)[cuts] // TILE_POSTINGS)]
+    return (slice(first, stop) for first, stop in pairwise([*cuts.tolist(), len(sizes)]))
