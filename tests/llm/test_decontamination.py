@@ -112,6 +112,14 @@ def test_ten_thousand_items_are_recalled_with_few_candidates(spark, large_dir):
     assert acceptable.mean() > 0.8 and retrieved[0::7].all() and retrieved[acceptable].mean() >= 0.97
 
 
+def test_the_space_learns_from_every_document_of_a_large_corpus(spark):
+    # The texts are made up for the test: each has a thousand passages of a word of its own.
+    rare = [f"rare{number}" for number in range(60)]
+    docs = documents(spark, [f"{word} " * 16_000 for word in rare])
+    space = fit_latent_space(docs, frame(spark, [(number, prose(2, 32)) for number in range(500)], ITEMS))
+    assert np.abs(space.project(Passages(pa.array(rare)))).max(axis=1).min() > 0.01
+
+
 def test_the_index_loses_no_match_that_comparing_all_passages_finds(space, large_dir):
     # The items are made up for the test, and so are the texts, which keep all but the rarest words of one.
     filler, chance = " ".join(row["text"] for row in table_rows(large_dir, "documents")[:300]).split(), random.Random(6)

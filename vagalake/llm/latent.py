@@ -8,7 +8,7 @@ size of the space does not depend on the corpus. The SVD is the subspace iterati
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
 import numpy as np
@@ -16,10 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vagalake.llm.corpus import text_sample
 from vagalake.llm.words import Words, counting_from
-from vagalake.llm.workers import Batches, map_batches, summed, text_blocks, to_lists, to_matrix, valid_text
-from vagalake.session import materialize
+from vagalake.llm.workers import Batches, summed, text_blocks, to_lists, to_matrix, valid_text
 
 TERMS = 2**15
 # The term that fills up a text's last passage. It weighs nothing.
@@ -28,8 +26,12 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 RANK = 128
 OVERSAMPLING = 8
-FIT_PASSAGES = 20_000
-FIT_PASSAGES_PER_TASK = 8_000
+# Every task of the fit returns a whole sketch, so it gets this many passages if there are cores for them, or else more.
+LEAST_TASK_PASSAGES, TASK_PASSAGES = 50_000, 2_000_000
+# So many vectors still fit a core's cache.
+TILE_VECTORS = 2**9
+LINE_USES = 8
+PRODUCT_PASSAGES = 12_000
 SEED = 7
 
 
@@ -81,48 +83,68 @@ def term_of(word_hashes: np.ndarray) -> np.ndarray:
     return word_hashes & (TERMS - 1)
 
 
-def fit_latent_space(
-    docs: DataFrame, queries: DataFrame, rank: int = RANK, fit_passages: int = FIT_PASSAGES, iterations: int = 1
-) -> LatentSpace:
+def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int = RANK, iterations: int = 1) -> LatentSpace:
     """The space of the ``text`` of both tables, in which the queries are to be looked for among the documents.
 
-    Frequencies are counted over all passages of both. The SVD takes all passages of the queries, and whole documents
-    with about ``fit_passages`` passages, which together weigh no more than the queries: what tells queries apart
-    must not drown in the corpus. Directions stronger than one passage are scaled down to it, so that sharing a
-    language or its common words does not make two passages alike.
+    The frequencies and the SVD take all passages of both. The matrix is many times the size of its texts, so each
+    pass makes it anew. The documents together weigh no more than the queries: what tells queries apart must not drown
+    in the corpus. Directions stronger than one passage are scaled down to it, so that sharing a language or its common
+    words does not make two passages alike.
     """
     in_docs, in_queries = (summed(rows.select(valid_text()), _frequencies, (TERMS + 1,)) for rows in (docs, queries))
     doc_passages, query_passages = in_docs[PADDING], in_queries[PADDING]
     idf = np.log((doc_passages + query_passages + 1) / (in_docs + in_queries + 0.5)).astype(np.float32)
     idf[PADDING] = 0
 
-    sampled = max(min(fit_passages, doc_passages), 1)
-    sample = text_sample(docs, "latent", fit_passages / max(float(doc_passages), 1))
-    weighted = sample.select(valid_text(), F.lit(math.sqrt(min(query_passages / sampled, 1))).alias("weight"))
+    doc_weight = math.sqrt(min(query_passages / max(doc_passages, 1), 1))
+    weighted = docs.select(valid_text(), F.lit(doc_weight).alias("weight"))
     texts = weighted.unionByName(queries.select(valid_text(), F.lit(1.0).alias("weight")))
-    matrix = map_batches(texts, partial(_matrix_rows, idf), "terms array<int>, values array<float>")
-    matrix = materialize(matrix.repartition(math.ceil((sampled + query_passages) / FIT_PASSAGES_PER_TASK)))
-    singular_values, directions = randomised_svd(matrix, rank, iterations)
+    texts = texts.coalesce(_fit_tasks(docs, doc_passages + query_passages))
+    singular_values, directions = randomised_svd(texts, rank, iterations, partial(_matrix_rows, idf))
     directions /= np.maximum(singular_values, 1)
     directions *= idf[:, None]
     return LatentSpace(idf, directions.astype(np.float16))
 
 
-def randomised_svd(matrix: DataFrame, rank: int, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+def randomised_svd(
+    matrix: DataFrame, rank: int, iterations: int, rows_of: Callable[[pa.RecordBatch], Batches] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right singular vectors of sparse rows (``terms``, ``values``).
 
     Each iteration multiplies a basis by the matrix and its transpose in one pass; a last pass gives the small Gram
-    matrix whose eigenvectors rotate the basis into place.
+    matrix whose eigenvectors rotate the basis into place. With ``rows_of``, the tasks make the rows from the batches
+    of another table.
     """
-    width = rank + OVERSAMPLING
-    multiply = partial(_random_sketch, width)
+    width, basis = rank + OVERSAMPLING, None
+
+    def in_batches(product: Callable[[_Basis, pa.RecordBatch], np.ndarray]) -> Callable[[pa.RecordBatch], np.ndarray]:
+        of_rows = partial(product, _Basis(width, basis))
+        return (lambda batch: np.asarray(sum(map(of_rows, rows_of(batch))))) if rows_of else of_rows
+
     for _ in range(iterations):
-        basis = _orthonormal(summed(matrix, multiply, (TERMS + 1, width), "float"))
-        multiply = partial(_times_transpose, basis)
-    values, rotation = _principal_axes(summed(matrix, partial(_gram_matrix, basis), (width, width)))
+        basis = _orthonormal(summed(matrix, in_batches(_times_transpose), (TERMS + 1, width), "float"))
+    values, rotation = _principal_axes(summed(matrix, in_batches(_gram_matrix), (width, width)))
     return values[:rank].astype(np.float32), basis.astype(np.float32) @ rotation[:, :rank].astype(np.float32)
 
 
+class _Basis:
+    """The vectors that a pass multiplies by, made once per task. Without ``sent`` ones, all draw the same at random."""
+
+    def __init__(self, width: int, sent: np.ndarray | None) -> None:
+        self.width, self.sent = width, sent
+
+    @cached_property
+    def vectors(self) -> np.ndarray:
+        if self.sent is None:
+            return np.random.default_rng(SEED).standard_normal((TERMS + 1, self.width), np.float32)
+        return self.sent.astype(np.float32, order="C")
+
+
+def _fit_tasks(docs: DataFrame, passages: float) -> int:
+    busy_cores = min(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(passages / LEAST_TASK_PASSAGES))
+    return max(busy_cores, math.ceil(passages / TASK_PASSAGES), 1)
+
+
 def _orthonormal(sketch: np.ndarray) -> np.ndarray:
     """A basis of the sketch's columns, in half precision to be sent out. Dependent columns become zero."""
     lengths, rotation = _principal_axes(sum(part.T.astype(float) @ part for part in np.array_split(sketch, 16)))
@@ -163,32 +185,45 @@ def _row_sums(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return total
 
 
-def _matrix_rows(idf: np.ndarray, batches: Batches) -> Batches:
-    for batch in batches:
-        for block, passages in _in_blocks(batch):
-            scales = batch["weight"][block].to_numpy()[passages.text] / _lengths(passages.terms, idf)
-            values = (idf[passages.terms] * scales[:, None]).astype(np.float32)
-            yield pa.record_batch([to_lists(passages.terms), to_lists(values)], ["terms", "values"])
-
-
-def _times(basis: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    terms, values = (to_matrix(batch[name], PASSAGE_WORDS) for name in ("terms", "values"))
-    return terms, values, sum(basis[column] * weights[:, None] for column, weights in zip(terms.T, values.T))
+def _matrix_rows(idf: np.ndarray, batch: pa.RecordBatch) -> Batches:
+    blocks = []
+    for block, passages in _in_blocks(batch):
+        scales = batch["weight"][block].to_numpy()[passages.text] / _lengths(passages.terms, idf)
+        values = idf.take(passages.terms) * scales[:, None].astype(np.float32)
+        blocks.append(pa.record_batch([to_lists(passages.terms), to_lists(values)], ["terms", "values"]))
+    yield from pa.Table.from_batches(blocks).combine_chunks().to_batches(PRODUCT_PASSAGES)
 
 
-def _times_transpose(basis: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    terms, values, product = _times(basis, batch)
-    cells, result = terms.ravel().astype(np.intp), np.empty(basis.shape[::-1], np.float32)
-    for row, column in zip(result, product.T):
-        row[:] = np.bincount(cells, (values * column[:, None]).ravel(), TERMS + 1)
-    return result.T
+def _weighted_sums(vectors: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each line of ``rows``, the sum of those vectors times their ``weights``."""
+    sums, step = np.empty((len(rows), 1, vectors.shape[1]), np.float32), TILE_VECTORS // rows.shape[1]
+    for tile in (slice(first, first + step) for first in range(0, len(rows), step)):
+        np.matmul(weights[tile, None], vectors.take(rows[tile], axis=0), out=sums[tile])
+    return sums[:, 0]
 
 
-def _random_sketch(width: int, batch: pa.RecordBatch) -> np.ndarray:
-    """The first product. Every task draws the same random basis itself."""
-    return _times_transpose(np.random.default_rng(SEED).standard_normal((TERMS + 1, width), np.float32), batch)
-
-
-def _gram_matrix(basis: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+def _times(basis: _Basis, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    terms, values = (to_matrix(batch[name], PASSAGE_WORDS) for name in ("terms", "values"))
+    return terms, values, _weighted_sums(basis.vectors, terms, values)
+
+
+def _times_transpose(basis: _Basis, batch: pa.RecordBatch) -> np.ndarray:
+    """A term's uses are added up in lines of ``LINE_USES``, and the sums of its lines likewise until one is left."""
+    terms, values, sums = _times(basis, batch)
+    order = np.argsort(terms.ravel().astype(np.uint16), kind="stable")
+    rows, weights, counts = order // PASSAGE_WORDS, values.ravel()[order], np.bincount(terms.ravel())
+    result, terms, counts = np.zeros_like(basis.vectors), np.flatnonzero(counts), counts[counts > 0]
+    while len(terms):
+        lines = -(-counts // LINE_USES)
+        slots = counting_from((np.cumsum(lines) - lines) * LINE_USES, counts)
+        lined_rows, lined_weights = (np.zeros((lines.sum(), LINE_USES), kind) for kind in (np.intp, np.float32))
+        lined_rows.ravel()[slots], lined_weights.ravel()[slots] = rows, weights
+        sums, is_done = _weighted_sums(sums, lined_rows, lined_weights), lines == 1
+        result[terms[is_done]] = sums[np.repeat(is_done, lines)]
+        rows, weights, terms, counts = np.flatnonzero(np.repeat(~is_done, lines)), 1, terms[~is_done], lines[~is_done]
+    return result
+
+
+def _gram_matrix(basis: _Basis, batch: pa.RecordBatch) -> np.ndarray:
     product = _times(basis, batch)[2].astype(float)
     return product.T @ product
