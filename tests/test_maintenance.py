@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from collections import Counter
 from datetime import date
@@ -12,6 +13,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.frames import files_under, frame
 from vagalake.days import ALL_DAYS, Days, Month
+from vagalake.plans import compaction
 from vagalake.plans.candidate_months import store_candidate_months
 from vagalake.plans.compaction import compact_days
 from vagalake.plans.erasure import erase_from_lake
@@ -59,6 +61,17 @@ def test_compaction_leaves_exactly_the_files_needed_and_the_same_rows(lake, scat
     assert files_under(tmp_path) == files
 
 
+def test_compaction_takes_more_tasks_for_more_rows_whatever_the_session_says(spark, lake, tmp_path, monkeypatch):
+    rows = [(f"note {number}", 2024, 1, 1 + number % 28) for number in range(112)]
+    for _ in range(2):
+        lake.write(NOTES, frame(spark, rows, NOTES.schema), replace=False)
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", 1, raising=False)
+    report = compaction.compaction_report(lake, NOTES, ALL_DAYS)
+    writing_tasks = {re.search(r"-(\d{5})-", path.name)[1] for path in files_under(tmp_path)}
+    assert len(writing_tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(report.drop("partition_date")) == [(2, 1, True, 8, 4)] * 28
+
+
 @pytest.mark.parametrize("days_lost", [(), ("day=01",)])
 def test_a_compaction_that_was_stopped_while_replacing_a_day_is_completed(
     lake, scattered, tmp_path, monkeypatch, days_lost

@@ -5,18 +5,18 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vagalake.days import Days
 from vagalake.functions.times import partition_day
-from vagalake.operators.joins import lookup_join
 from vagalake.sources.datasets import DAY_COLUMNS, Dataset
 from vagalake.sources.files import small_table
 from vagalake.sources.lake import Lake, LoadResult
 from vagalake.sources.rewriting import finish_rewrite, rewrite_days
 
 ROWS_PER_FILE = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 def compact_days(lake: Lake, dataset: Dataset, days: Days, rows_per_file: int = ROWS_PER_FILE) -> LoadResult:
@@ -29,7 +29,8 @@ def compact_days(lake: Lake, dataset: Dataset, days: Days, rows_per_file: int =
     finish_rewrite(lake, dataset)
     files, rows = lake.day_files(dataset, days), lake.row_counts(dataset, days)
     scattered = Days.of(day for day in rows if len(files[day]) > math.ceil(rows[day] / rows_per_file))
-    rewrite_days(lake, dataset, scattered, lambda stored: stored, partial(_in_full_files, rows_per_file), rows_per_file)
+    arrange = partial(_in_full_files, rows_per_file, tasks_for(lake.spark, sum(rows[day] for day in scattered)))
+    rewrite_days(lake, dataset, scattered, lambda stored: stored, arrange, rows_per_file)
     return LoadResult(dataset, Days.of(rows) - scattered, scattered)
 
 
@@ -44,15 +45,22 @@ def compaction_report(lake: Lake, dataset: Dataset, days: Days, rows_per_file: i
         "partition_date date, files_before int, files_after int, compacted boolean",
     )
     stored = lake.read_all_columns(dataset)
-    copies = stored.groupBy(*stored.columns).agg(F.count("*").alias("_copies"))
+    spread = stored.repartition(tasks_for(lake.spark, sum(lake.row_counts(dataset).values())), *stored.columns)
+    copies = spread.groupBy(*stored.columns).agg(F.count("*").alias("_copies"))
     counts = F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     return files.join(copies.groupBy(partition_day().alias("partition_date")).agg(*counts), "partition_date")
 
 
-def _in_full_files(rows_per_file: int, stored: DataFrame) -> DataFrame:
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks to shuffle so many whole rows into. They grow with the rows, which the session's setting does not."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
+def _in_full_files(rows_per_file: int, tasks: int, stored: DataFrame) -> DataFrame:
     """Deal a day's rows to tasks a full file at a time. A row's number follows from its file, so no day is sorted."""
     placed = stored.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     so_far = F.sum("count").over(Window.partitionBy(*DAY_COLUMNS).orderBy("_file"))
     files = placed.groupBy(*DAY_COLUMNS, "_file").count().select("_file", (so_far - F.col("count")).alias("_before"))
     new_file = F.floor((F.col("_before") + F.col("_row")) / rows_per_file)
-    return lookup_join(placed, files, ["_file"], "inner").repartition(*DAY_COLUMNS, new_file).select(*stored.columns)
+    # Spark would size the list of files by their rows, and shuffle all those once more to join it.
+    return placed.join(F.broadcast(files), "_file").repartition(tasks, *DAY_COLUMNS, new_file).select(*stored.columns)
