@@ -68,7 +68,8 @@ class Whitening:
         """The whitened vectors. The mean is taken off in two steps, so that a large offset costs no precision."""
         whole, rest = _mean(self.sums, self.count)
         centred = (self.grid.matrix(vectors, len(self.sums)) - whole) - rest / max(self.count, 1)
-        return centred @ (self.axes / np.sqrt(self.variances))
+        # The order in which a product is added up, and so its last bits, depends on how the axes lie in memory.
+        return centred @ np.asfortranarray(self.axes / np.sqrt(self.variances))
 
 
 def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
