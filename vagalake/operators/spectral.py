@@ -14,8 +14,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vagalake.operators.affinities import multiplication
 from vagalake.operators.joins import lookup_join
-from vagalake.session import write_scratch
+from vagalake.session import Scratch, write_scratch
 
 # Every item is taken to have this much of a typical item's company in addition, so rare ones can't look sure.
 SMOOTHING = 0.1
@@ -54,15 +55,11 @@ def _embedded(members: DataFrame, items: DataFrame, axes: int, seed: int) -> Dat
     links = write_scratch(shared.union(alone).toDF("item", "basket", "gain"), "links")
 
     names = [f"x{number}" for number in range(axes + SPARE_VECTORS)]
-
-    def multiplied(vectors: DataFrame) -> DataFrame:
-        sums = lookup_join(links, vectors, ["item"], "inner").groupBy("basket").sum(*names).toDF("basket", *names)
-        gains = (F.sum(F.col(name) * F.col("gain")).alias(name) for name in names)
-        return lookup_join(links, sums, ["basket"], "inner").groupBy("item").agg(*gains)
-
     vectors = items.select("item", *((F.hash("item", F.lit(f"{seed}{name}")) / 2**31).alias(name) for name in names))
-    for _ in range(ITERATIONS):
-        before, vectors = vectors, write_scratch(multiplied(vectors), "vectors")
+    with Scratch() as scratch:
+        multiplied = multiplication(links, names, scratch)
+        for _ in range(ITERATIONS):
+            before, vectors = vectors, write_scratch(multiplied(vectors), "vectors")
     both = items.join(before.select("item", F.array(*names).alias("before")), "item")
     both = write_scratch(both.join(vectors.select("item", F.array(*names).alias("after")), "item"), "subspace")
 
