@@ -45,7 +45,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in shapes
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -171,9 +171,15 @@ def test_the_query_matches_brute_force(spark, medium_dir):
 
 def test_a_huge_value_at_the_end_of_a_long_text(spark):
     spans = scan_secrets(documents(spark, ["😀" * 300_000 + " token=" + "wq" * 50_000])).first().spans
-    assert [span[:3] for span in spans] == [("assign", 300_007, 400_007), ("weak", 300_007, 400_007)]
+    assert [span[:3] for span in spans] == [("assign", 300_001, 400_007), ("weak", 300_007, 400_007)]
 
 
 def test_odd_rows_and_an_empty_table(spark):
     assert [row.spans for row in scan_secrets(odd_documents(spark)).collect()] == [[]] * len(ODD_ROWS)
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_counts_for_length():
+    spans = find_secrets('😀 API_KEY": "Vq8xLm" password = abcde')
+    assert [span[:3] for span in spans if span.kind == "assign"] == [("assign", 2, 19)]
+    assert (13, 19) in [(span.start, span.end) for span in spans if span.guess_bits is not None]
