@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.frames import frame
 from tests.llm.corpora import by_id, documents, odd_documents, prose, table_rows
+from vagalake.llm import latent, workers
 from vagalake.llm.corpus import read_table
 from vagalake.llm.decontamination import (
     BenchmarkIndex,
@@ -50,6 +51,37 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     assert np.abs(exact_vectors[:4] @ vectors[:PASSAGE_WORDS]) == pytest.approx(np.eye(4), abs=0.01)
 
 
+def test_the_fit_multiplies_a_shared_half_once_and_gets_the_products_of_whole_passages(monkeypatch):
+    monkeypatch.setattr(workers, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(latent, "PRODUCT_HALVES", 20)
+    texts = pa.array(["", *(prose(seed, words) for seed, words in enumerate([400, 1, 16, 32, 33, 500, 48])), "..."])
+    chance, passages = np.random.default_rng(0), Passages(texts)
+    weights, idf = chance.uniform(0.1, 1, len(texts)), np.float32([*chance.uniform(1, 9, latent.TERMS), 0])
+    vectors = chance.standard_normal((len(idf), 5), np.float32)
+    dense = np.array([np.bincount(terms, minlength=len(idf)) * idf for terms in passages.terms])
+    dense *= (weights[passages.text] / np.linalg.norm(dense, axis=1))[:, None]
+    product = dense @ vectors
+
+    stored = pa.record_batch({"halves": latent._packed_halves(texts), "weight": weights})
+    blocks = list(latent._matrix_rows(idf, stored))
+    assert len(blocks) > 1 and sum(rows.terms.size for rows in blocks) < 0.6 * passages.terms.size
+    np.testing.assert_allclose(latent._times_transpose(vectors, blocks), dense.T @ product, atol=1e-4)
+    np.testing.assert_allclose(latent._gram_matrix(vectors, blocks), product.T @ product, atol=1e-4)
+
+
+def test_the_fit_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    texts = frame(spark, [(number, prose(number, 40)) for number in range(5)], ITEMS)
+    fit_latent_space(texts.mapInArrow(counted, ITEMS), texts, rank=2)
+    assert reads.value == 5
+
+
 @pytest.fixture(scope="module")
 def space(spark, large_dir):
     return fit_latent_space(*(read_table(spark, large_dir, name) for name in ("documents", "benchmark")))

@@ -8,22 +8,26 @@ size of the space does not depend on the corpus. The SVD is the subspace iterati
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vagalake.llm.words import Words, counting_from
-from vagalake.llm.workers import Batches, summed, text_blocks, to_lists, to_matrix, valid_text
+from vagalake.llm.words import Words, counting_from, raw_bytes
+from vagalake.llm.workers import per_text, summed, text_blocks, to_matrix, valid_text
+from vagalake.session import Scratch
 
 TERMS = 2**15
 # The term that fills up a text's last passage. It weighs nothing.
 PADDING = TERMS
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
+STORED_TERM = np.dtype("<u2")
+HALF_BYTES = STRIDE * STORED_TERM.itemsize
 RANK = 128
 OVERSAMPLING = 8
 # Every task of the fit returns a whole sketch, so it gets this many passages if there are cores for them, or else more.
@@ -31,26 +35,21 @@ LEAST_TASK_PASSAGES, TASK_PASSAGES = 50_000, 2_000_000
 # So many vectors still fit a core's cache.
 TILE_VECTORS = 2**9
 LINE_USES = 8
-PRODUCT_PASSAGES = 12_000
+PRODUCT_HALVES = 12_000
 SEED = 7
 
 
-class Passages:
+class PassageTerms:
     """The passages of a block of texts: the ``text`` each belongs to and the word of it at which it ``starts``.
 
-    ``halves`` has a row of terms per half passage, and ``slots`` is each word's place among all those terms.
+    ``halves`` has a row of terms per half passage. Each text's rows start at its entry in ``half_bounds``.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
-        self.words = words = Words(texts)
-        halves = np.where(words.per_text > 0, np.maximum(-(-words.per_text // STRIDE), 2), 0)
-        first_half, counts = np.cumsum(halves) - halves, np.maximum(halves - 1, 0)
-        self.halves = np.full((halves.sum(), STRIDE), PADDING, np.int32)
-        self.slots = counting_from(first_half * STRIDE, words.per_text)
-        self.halves.ravel()[self.slots] = term_of(words.hashes)
-        self.first_halves = counting_from(first_half, counts)
-        self.text = np.repeat(np.arange(len(texts)), counts)
-        self.starts = (self.first_halves - first_half[self.text]) * STRIDE
+    def __init__(self, halves: np.ndarray, half_bounds: np.ndarray) -> None:
+        self.halves, self.half_bounds, counts = halves, half_bounds, np.maximum(np.diff(half_bounds) - 1, 0)
+        self.first_halves = counting_from(half_bounds[:-1], counts)
+        self.text = np.repeat(np.arange(len(counts)), counts)
+        self.starts = (self.first_halves - half_bounds[self.text]) * STRIDE
 
     @cached_property
     def terms(self) -> np.ndarray:
@@ -60,6 +59,30 @@ class Passages:
         return terms
 
 
+class Passages(PassageTerms):
+    """The same with the texts' ``words``. ``slots`` is each word's place among all terms of the halves."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = words = Words(texts)
+        bounds = np.r_[0, np.cumsum(np.where(words.per_text > 0, np.maximum(-(-words.per_text // STRIDE), 2), 0))]
+        halves = np.full((bounds[-1], STRIDE), PADDING, np.int32)
+        self.slots = counting_from(bounds[:-1] * STRIDE, words.per_text)
+        halves.ravel()[self.slots] = term_of(words.hashes)
+        super().__init__(halves, bounds)
+
+
+class SparseRows(NamedTuple):
+    """Rows of a matrix that are made of halves, so that a half which two rows share is multiplied only once.
+
+    ``terms`` and ``values`` have a line per half. Each half and the next add up to a row, times the first one's entry
+    in ``scales``. That is 0 where no row starts, as at the last half.
+    """
+
+    terms: np.ndarray
+    values: np.ndarray
+    scales: np.ndarray
+
+
 class LatentSpace:
     """Each term's inverse passage frequency, and its latent vector with that weight included.
 
@@ -86,19 +109,24 @@ def term_of(word_hashes: np.ndarray) -> np.ndarray:
 def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int = RANK, iterations: int = 1) -> LatentSpace:
     """The space of the ``text`` of both tables, in which the queries are to be looked for among the documents.
 
-    The frequencies and the SVD take all passages of both. The matrix is many times the size of its texts, so each
-    pass makes it anew. The documents together weigh no more than the queries: what tells queries apart must not drown
-    in the corpus. Directions stronger than one passage are scaled down to it, so that sharing a language or its common
-    words does not make two passages alike.
+    The frequencies and the SVD take all passages of both. The texts are read once, and their terms are stored
+    meanwhile. The matrix is many times that size, so each pass makes it anew. The documents together weigh no more
+    than the queries: what tells queries apart must not drown in the corpus. Directions stronger than one passage are
+    scaled down to it, so that sharing a language or its common words does not make two passages alike.
     """
-    in_docs, in_queries = (summed(rows.select(valid_text()), _frequencies, (TERMS + 1,)) for rows in (docs, queries))
+    halves = per_text(docs.sparkSession, _packed_halves, "binary", valid_text()).alias("halves")
+    with Scratch() as scratch:
+        return _fit(*(scratch.store(rows.select(halves), "terms") for rows in (docs, queries)), rank, iterations)
+
+
+def _fit(docs: DataFrame, queries: DataFrame, rank: int, iterations: int) -> LatentSpace:
+    in_docs, in_queries = (summed(rows, _frequencies, (TERMS + 1,)) for rows in (docs, queries))
     doc_passages, query_passages = in_docs[PADDING], in_queries[PADDING]
     idf = np.log((doc_passages + query_passages + 1) / (in_docs + in_queries + 0.5)).astype(np.float32)
     idf[PADDING] = 0
 
     doc_weight = math.sqrt(min(query_passages / max(doc_passages, 1), 1))
-    weighted = docs.select(valid_text(), F.lit(doc_weight).alias("weight"))
-    texts = weighted.unionByName(queries.select(valid_text(), F.lit(1.0).alias("weight")))
+    texts = docs.withColumn("weight", F.lit(doc_weight)).unionByName(queries.withColumn("weight", F.lit(1.0)))
     texts = texts.coalesce(_fit_tasks(docs, doc_passages + query_passages))
     singular_values, directions = randomised_svd(texts, rank, iterations, partial(_matrix_rows, idf))
     directions /= np.maximum(singular_values, 1)
@@ -107,7 +135,10 @@ def fit_latent_space(docs: DataFrame, queries: DataFrame, rank: int = RANK, iter
 
 
 def randomised_svd(
-    matrix: DataFrame, rank: int, iterations: int, rows_of: Callable[[pa.RecordBatch], Batches] | None = None
+    matrix: DataFrame,
+    rank: int,
+    iterations: int,
+    rows_of: Callable[[pa.RecordBatch], Iterable[SparseRows]] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right singular vectors of sparse rows (``terms``, ``values``).
 
@@ -115,11 +146,11 @@ def randomised_svd(
     matrix whose eigenvectors rotate the basis into place. With ``rows_of``, the tasks make the rows from the batches
     of another table.
     """
-    width, basis = rank + OVERSAMPLING, None
+    width, basis, rows_of = rank + OVERSAMPLING, None, rows_of or _stated_rows
 
-    def in_batches(product: Callable[[_Basis, pa.RecordBatch], np.ndarray]) -> Callable[[pa.RecordBatch], np.ndarray]:
-        of_rows = partial(product, _Basis(width, basis))
-        return (lambda batch: np.asarray(sum(map(of_rows, rows_of(batch))))) if rows_of else of_rows
+    def in_batches(product: Callable[..., np.ndarray]) -> Callable[[pa.RecordBatch], np.ndarray]:
+        factor = _Basis(width, basis)
+        return lambda batch: product(factor.vectors, rows_of(batch))
 
     for _ in range(iterations):
         basis = _orthonormal(summed(matrix, in_batches(_times_transpose), (TERMS + 1, width), "float"))
@@ -157,8 +188,17 @@ def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sqrt(squares.clip(0))[::-1], axes[:, ::-1]
 
 
-def _in_blocks(batch: pa.RecordBatch) -> Iterator[tuple[slice, Passages]]:
-    return ((block, Passages(batch["text"][block])) for block in text_blocks(batch["text"]))
+def _packed_halves(texts: pa.Array) -> pa.Array:
+    """The terms of each text's half passages, as one string of bytes."""
+    passages = Passages(texts)
+    buffers = ((passages.half_bounds * HALF_BYTES).astype(np.int32), passages.halves.astype(STORED_TERM).ravel())
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
+
+
+def _in_blocks(batch: pa.RecordBatch) -> Iterator[tuple[slice, PassageTerms]]:
+    for block in text_blocks(batch["halves"]):
+        data, offsets = raw_bytes(batch["halves"][block])
+        yield block, PassageTerms(data.view(STORED_TERM).astype(np.int32).reshape(-1, STRIDE), offsets // HALF_BYTES)
 
 
 def _frequencies(batch: pa.RecordBatch) -> np.ndarray:
@@ -185,13 +225,20 @@ def _row_sums(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return total
 
 
-def _matrix_rows(idf: np.ndarray, batch: pa.RecordBatch) -> Batches:
-    blocks = []
+def _stated_rows(batch: pa.RecordBatch) -> Iterator[SparseRows]:
+    terms, values = (to_matrix(batch[name], PASSAGE_WORDS).reshape(-1, STRIDE) for name in ("terms", "values"))
+    yield SparseRows(terms, values, np.tile(np.float32([1, 0]), len(batch)))
+
+
+def _matrix_rows(idf: np.ndarray, batch: pa.RecordBatch) -> Iterator[SparseRows]:
+    blocks: list[SparseRows] = []
     for block, passages in _in_blocks(batch):
-        scales = batch["weight"][block].to_numpy()[passages.text] / _lengths(passages.terms, idf)
-        values = idf.take(passages.terms) * scales[:, None].astype(np.float32)
-        blocks.append(pa.record_batch([to_lists(passages.terms), to_lists(values)], ["terms", "values"]))
-    yield from pa.Table.from_batches(blocks).combine_chunks().to_batches(PRODUCT_PASSAGES)
+        scales, weights = np.zeros(len(passages.halves), np.float32), batch["weight"][block].to_numpy()
+        scales[passages.first_halves] = weights[passages.text] / _lengths(passages.terms, idf)
+        blocks.append(SparseRows(passages.halves, idf.take(passages.halves), scales))
+        if block.stop == len(batch) or sum(len(rows.terms) for rows in blocks) >= PRODUCT_HALVES:
+            yield SparseRows(*map(np.concatenate, zip(*blocks)))
+            blocks = []
 
 
 def _weighted_sums(vectors: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -202,28 +249,39 @@ def _weighted_sums(vectors: np.ndarray, rows: np.ndarray, weights: np.ndarray) -
     return sums[:, 0]
 
 
-def _times(basis: _Basis, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    terms, values = (to_matrix(batch[name], PASSAGE_WORDS) for name in ("terms", "values"))
-    return terms, values, _weighted_sums(basis.vectors, terms, values)
+def _times(vectors: np.ndarray, rows: SparseRows) -> np.ndarray:
+    """The product with a line per half, which is zero where no row starts."""
+    sums = _weighted_sums(vectors, rows.terms, rows.values)
+    sums[:-1] += sums[1:]
+    sums *= rows.scales[:, None]
+    return sums
+
 
+def _times_transpose(vectors: np.ndarray, blocks: Iterable[SparseRows]) -> np.ndarray:
+    result = np.zeros_like(vectors)
+    for rows in blocks:
+        products = _times(vectors, rows)
+        products *= rows.scales[:, None]
+        products[1:] += products[:-1]
+        _add_by_term(result, rows.terms, rows.values, products)
+    return result
 
-def _times_transpose(basis: _Basis, batch: pa.RecordBatch) -> np.ndarray:
+
+def _add_by_term(result: np.ndarray, terms: np.ndarray, values: np.ndarray, sums: np.ndarray) -> None:
     """A term's uses are added up in lines of ``LINE_USES``, and the sums of its lines likewise until one is left."""
-    terms, values, sums = _times(basis, batch)
     order = np.argsort(terms.ravel().astype(np.uint16), kind="stable")
-    rows, weights, counts = order // PASSAGE_WORDS, values.ravel()[order], np.bincount(terms.ravel())
-    result, terms, counts = np.zeros_like(basis.vectors), np.flatnonzero(counts), counts[counts > 0]
+    rows, weights, counts = order // STRIDE, values.ravel()[order], np.bincount(terms.ravel())
+    terms, counts = np.flatnonzero(counts), counts[counts > 0]
     while len(terms):
         lines = -(-counts // LINE_USES)
         slots = counting_from((np.cumsum(lines) - lines) * LINE_USES, counts)
         lined_rows, lined_weights = (np.zeros((lines.sum(), LINE_USES), kind) for kind in (np.intp, np.float32))
         lined_rows.ravel()[slots], lined_weights.ravel()[slots] = rows, weights
         sums, is_done = _weighted_sums(sums, lined_rows, lined_weights), lines == 1
-        result[terms[is_done]] = sums[np.repeat(is_done, lines)]
+        result[terms[is_done]] += sums[np.repeat(is_done, lines)]
         rows, weights, terms, counts = np.flatnonzero(np.repeat(~is_done, lines)), 1, terms[~is_done], lines[~is_done]
-    return result
 
 
-def _gram_matrix(basis: _Basis, batch: pa.RecordBatch) -> np.ndarray:
-    product = _times(basis, batch)[2].astype(float)
-    return product.T @ product
+def _gram_matrix(vectors: np.ndarray, blocks: Iterable[SparseRows]) -> np.ndarray:
+    products = (_times(vectors, rows).astype(float) for rows in blocks)
+    return sum(product.T @ product for product in products)
