@@ -9,7 +9,7 @@ import unicodedata
 import duckdb
 import pyarrow as pa
 
-from tests.frames import assert_gives, evaluate
+from tests.frames import assert_gives, evaluate, executed_plan
 from vagalake.functions.keywords import (
     TRANSLITERATIONS,
     classification_tags,
@@ -117,6 +117,13 @@ def test_stems_of_invented_words_follow_the_step_by_step_algorithm(spark):
     assert_gives(spark, stem_words, expected)
 
 
+def test_all_steps_of_the_stemmer_take_one_pass_over_a_query(spark):
+    queries = spark.range(1).selectExpr("concat(id, ' comerciantes entregue') AS words")
+    stems = queries.select(stem_words(queries.words).alias("stem"))
+    assert stems.first().stem == "0 comerc entreg"
+    assert executed_plan(stems).count("regexp_replace") == 1
+
+
 def test_a_pasted_text_is_processed_to_its_end(spark):
     pasted = "Técnicas de enfermagem, " * 5000 + "de a " * 20_000 + "a" * 50_000 + "x Vendedoras"
     (stemmed,) = evaluate(spark, lambda text: stem_keywords(normalize_keywords(text)), [pasted])

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
-from tests.comparing import assert_matches_spec
-from tests.frames import executed_plan, session_setting
-from vagalake.days import Month
+from tests.comparing import assert_matches_spec, rows_of
+from tests.frames import executed_plan, frame, session_setting
+from vagalake.days import Days, Month
 from vagalake.functions.times import partition_day
 from vagalake.plans.workspace import RECIPES, Workspace
 from vagalake.settings import REPORT_MONTH, REPORT_WINDOW
@@ -46,6 +47,29 @@ def test_the_health_check_scans_the_log_once_and_not_its_responses(plan_of):
     assert "response_body_custom" not in plan
 
 
+def test_the_days_of_a_health_load_are_tested_on_its_groups_not_on_every_request(spark, awkward_dir):
+    health = Workspace.open(spark, awkward_dir).build(datasets.RAW_SERVICE_HEALTH, OCTOBER)
+    plan = executed_plan(health.where(OCTOBER.covers(partition_day())))
+    per_group, _, per_request = plan.rpartition("HashAggregate")
+    assert "make_date" in per_group and "make_date" not in per_request
+
+
+def test_a_window_of_the_log_is_found_without_parsing_its_days(spark, tmp_path):
+    # The misspelt days are made up for the test.
+    filed = ["2024-02-01", "2024-02-29", "2024-01-31", "2024-03-01", "2024-02-30", "2024-2-01", "2024-02-1"]
+    filed += ["2024-02-01 ", "2024-02-01T", "0000-00-00"]
+    rows = [(text, *text.split("-")) for text in filed] + [("no day", "2024", "02", None)]
+    log = frame(spark, rows, "uri string, year string, month string, day string")
+    log.write.parquet(str(tmp_path / "request_logs.parquet"))
+    logs, february = Sources(spark, str(tmp_path)).logs, Month(2024, 2).window()
+
+    assert rows_of(logs(february).select("uri")) == [("2024-02-01",), ("2024-02-29",)]
+    assert not re.search("cast|RLIKE", executed_plan(logs(february)))
+    assert rows_of(logs(Days.of([date(2024, 2, 29)])).select("uri")) == [("2024-02-29",)]
+    assert rows_of(logs(february.and_all_before()).select("uri")) == [("2024-01-31",), ("2024-02-01",), ("2024-02-29",)]
+    assert logs(Days()).isEmpty()
+
+
 @pytest.mark.parametrize(
     "dataset", [datasets.RAW_JOB_SEARCHES, datasets.ENRICHED_CV_SEARCHES, datasets.RAW_STANDOUT], ids=str
 )

@@ -7,10 +7,13 @@ from collections.abc import Iterable
 from itertools import groupby
 
 
-def one_of(words: Iterable[str]) -> str:
-    """A pattern for any of the words. Shared beginnings are factored out, so few are tried at each place."""
+def one_of(words: Iterable[str], longest_first: bool = False) -> str:
+    """A pattern for any of the words. Shared beginnings are factored out, so few are tried at each place.
+
+    Of the words that fit at a place the shortest is tried first, or with ``longest_first`` the longest.
+    """
     branches = [
-        re.escape(first) + one_of(word[1:] for word in group) if first else ""
-        for first, group in groupby(sorted(set(words)), key=lambda word: word[:1])
+        re.escape(first) + one_of((word[1:] for word in group), longest_first) if first else ""
+        for first, group in groupby(sorted(set(words), reverse=longest_first), key=lambda word: word[:1])
     ]
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"

@@ -1,8 +1,9 @@
 """The Snowball stemmer for Portuguese (M. F. Porter), for words whose accents are already gone.
 
 Without accents, every rule of the algorithm just cuts an ending that lies inside a region of the word, and
-each region is fixed by how the word begins. So a rule is one regular expression, and a whole query is stemmed
-by a few ``regexp_replace`` calls.
+each region is fixed by how the word begins. In a text that is read backwards, endings need not be searched for:
+they start right after a space, and each step goes on where the last one stopped. So a whole query is stemmed by one
+``regexp_replace``.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ Stemmer = Callable[[Column], Column]
 VOWEL = "[aeiou]"
 OTHER = r"[^aeiou\s]"
 
-# What precedes each of the algorithm's regions.
-BEFORE_R1 = f"{OTHER}*+{VOWEL}++{OTHER}"
-BEFORE_R2 = BEFORE_R1 * 2
-BEFORE_RV = rf"(?>\S{OTHER}++{VOWEL}|{VOWEL}{VOWEL}++{OTHER}|{OTHER}{VOWEL}\S)"
+# Whether an ending lies in each of the algorithm's regions, judged by the rest of the word, which follows backwards.
+IN_R1 = f"(?={VOWEL}*+{OTHER}++{VOWEL})"
+IN_R2 = f"(?={VOWEL}*+{OTHER}++{VOWEL}++{OTHER}++{VOWEL})"
+IN_RV = rf"(?=\S{{3}})(?!(?:{OTHER}++{VOWEL}?+|{VOWEL}++)(?!\S))"
 
 # The algorithm's unaccented endings of nouns, adjectives and adverbs, compound ones spelt out.
 STANDARD_ENDINGS = """
@@ -46,38 +47,34 @@ VERB_ENDINGS = """
     asse esse isse asses esses isses assem essem issem
 """
 
-# A tab follows each word that has lost an ending in the first step, until the second step has seen it.
-CUT = "\t"
 
+def _ending(endings: str, in_region: str, after: str = "") -> str:
+    """The longest of the endings that lies in the region and comes ``after`` those letters, all spelt backwards."""
+    longest = one_of(endings[::-1].split(), longest_first=True)
+    return longest + (f"(?={after[::-1]})" if after else "") + in_region
 
-def _ending(before_region: str, ending: str, after: str = "") -> str:
-    """A word with the ending inside the region. Its group is all but the longest text that the ending fits."""
-    return rf"({before_region}\S*?{after})(?:{ending})"
 
-
-def _whole_word(*rules: str) -> str:
-    """A word that fits one of the rules; the first that fits wins."""
-    return f"(?<![^ ])(?:{'|'.join(rules)})(?![^ ])"
-
-
-FIRST_STEP = _whole_word(
-    _ending(BEFORE_R2, one_of(STANDARD_ENDINGS.split())),
-    _ending(BEFORE_R2, "ias?", after="log"),
-    _ending(BEFORE_R1, "amente"),
-    _ending(BEFORE_RV, "as?", after="(?<=e)ir"),
-    _ending(BEFORE_RV, one_of(VERB_ENDINGS.split())),
+# The first rule that fits wins. The "log" of "logia" and the "ir" of "eira" stay, but must lie in the region too.
+FIRST_STEP = "|".join(
+    [
+        _ending(STANDARD_ENDINGS, IN_R2),
+        _ending("ia ias", f"(?=gol{IN_R2})"),
+        _ending("amente", IN_R1),
+        _ending("a as", f"(?=ri{IN_RV})", after="eir"),
+        _ending(VERB_ENDINGS, IN_RV),
+    ]
 )
 
 # A word that was cut loses the i of a final "ci"; one that was not loses a residual vowel.
-SECOND_STEP = _whole_word(_ending(BEFORE_RV, f"(?<=c)i{CUT}|os|[aio]"))
-LAST_STEP = _whole_word(_ending(BEFORE_RV, "(?<=g)ue|(?<=c)ie|e"))
+IF_CUT, IF_WHOLE = _ending("i", IN_RV, after="c"), _ending("os a i o", IN_RV)
+LAST_STEP = "|".join([_ending("ue", IN_RV, after="g"), _ending("ie", IN_RV, after="c"), _ending("e", IN_RV)])
+ALL_STEPS = f" (?:(?:{FIRST_STEP})(?:{IF_CUT})?|{IF_WHOLE})?(?:{LAST_STEP})?"
 
 
 def stem_words(words: Column) -> Column:
     """Stem every word of a lower-case, unaccented text whose words are separated by single spaces."""
-    words = F.regexp_replace(words, FIRST_STEP, "$1$2$3$4$5" + CUT)
-    words = F.regexp_replace(words, SECOND_STEP, "$1")
-    return F.regexp_replace(F.replace(words, F.lit(CUT)), LAST_STEP, "$1")
+    stems = F.regexp_replace(F.concat(F.lit(" "), F.reverse(words)), ALL_STEPS, " ")
+    return F.reverse(F.substr(stems, F.lit(2)))
 
 
 def stemmer_from(stem_word: Callable[[str], str]) -> Stemmer:

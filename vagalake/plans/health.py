@@ -79,11 +79,12 @@ def with_channel_and_class(hits: DataFrame, settings: LogSettings = USUAL_LOG) -
 
 def service_health(logs: DataFrame, settings: LogSettings = USUAL_LOG) -> DataFrame:
     """``status_hit``, the number of hits, per lake day, product channel and status class."""
+    # As aggregates, the partition columns are filtered per group. A filter on keys would be tested on every request.
+    filed_under = [F.min(part).alias(name) for name, part in day_parts(F.col("log_date")).items()]
     return (
         with_channel_and_class(status_hits(logs, settings), settings)
         .groupBy("log_date", "channel", "status_label")
-        .agg(F.sum("hits").alias("status_hit"))
-        .withColumns(day_parts(F.col("log_date")))
+        .agg(F.sum("hits").alias("status_hit"), *filed_under)
     )
 
 

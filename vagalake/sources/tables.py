@@ -49,6 +49,9 @@ FACT_IDS = {
 BROADCAST_BYTES = 8 * 2**20
 BROADCAST_ROWS = 100_000
 
+# The most days that a filter on the log lists one by one.
+LISTED_DAYS = 2000
+
 
 class Sources:
     """Source tables as ``<folder>/<name>.parquet``, each a file or a folder, partitioned or not.
@@ -87,8 +90,7 @@ class Sources:
         logs = self.table("request_logs")
         if days == ALL_DAYS:
             return logs
-        # Every bound of the days reads the date anew, so the costlier check of its spelling is made once, last.
-        return logs.where(_in_months_of(days) & days.covers(lake_day_text().try_cast("date")) & lake_day().isNotNull())
+        return logs.where(_in_months_of(days) & _filed_under(days))
 
     def log_has_day_folders(self) -> bool:
         """Whether the log is partitioned by lake day."""
@@ -115,6 +117,14 @@ class Sources:
         return self.table(name).where(f"{key_column} IN ({', '.join(map(str, keys))})" if keys else "false")
 
 
+def _filed_under(days: Days) -> Column:
+    """Whether a log row's lake day is one of the days. A valid day has one spelling, so it need not be parsed."""
+    if len(days) <= LISTED_DAYS:
+        return lake_day_text().isin([day.isoformat() for day in days])
+    # Every bound of the days reads the date anew, so the costlier check of its spelling is made once, last.
+    return days.covers(lake_day_text().try_cast("date")) & lake_day().isNotNull()
+
+
 def _in_months_of(days: Days) -> Column:
     """A coarse test on the log's text columns, by which Parquet skips row groups if the log has no folders."""
     year, month = F.col("year"), F.col("month")
