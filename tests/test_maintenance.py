@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import rows_of
-from tests.frames import files_under, frame
+from tests.frames import executed_plan, files_under, frame
 from vagalake.days import ALL_DAYS, Days, Month
-from vagalake.plans import compaction
+from vagalake.plans import compaction, erasure
 from vagalake.plans.candidate_months import store_candidate_months
 from vagalake.plans.compaction import compact_days
 from vagalake.plans.erasure import erase_from_lake
@@ -22,6 +22,7 @@ from vagalake.plans.workspace import Workspace
 from vagalake.settings import LoadSettings
 from vagalake.sources import datasets, rewriting
 from vagalake.sources.datasets import DAY_SCHEMA, Dataset, filter_column, filter_key_of
+from vagalake.sources.files import Folder
 from vagalake.sources.lake import Lake
 
 NOTES = Dataset("raw", "notes", "noted_on", "notes", f"text string, {DAY_SCHEMA}")
@@ -117,6 +118,27 @@ def test_erasure_deletes_rows_blanks_list_entries_and_spares_other_days(spark, l
     assert erase_from_lake(lake, listed).where("changed").isEmpty() and files_under(tmp_path) == files
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("is_long", [False, True])
+def test_erasure_shuffles_stored_rows_only_for_a_list_too_long_to_send(spark, lake, tmp_path, monkeypatch, is_long):
+    users = [*range(20), 3, None]
+    store(lake, datasets.RAW_APPLIES, [{"usr_id": user, "day": day} for user in users for day in (1, 2)])
+    holding, plans = Folder.holding, []
+
+    def noting_the_plan(folder, rows, partition_by):
+        plans.append(executed_plan(rows))
+        return holding(folder, rows, partition_by)
+
+    monkeypatch.setattr(Folder, "holding", noting_the_plan)
+    if is_long:
+        monkeypatch.setattr(erasure, "BROADCAST_IDS", 1)
+    erase_from_lake(lake, frame(spark, [(3,), (7,)], "usr_id bigint"))
+
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [is_long]
+    kept = Counter(row.usr_id for row in lake.read(datasets.RAW_APPLIES).collect())
+    assert kept == {user: 2 for user in users if user not in (3, 7)} and len(files_under(tmp_path)) == 2
+
+
 def test_a_new_filter_key_gets_a_column_without_touching_stored_days(spark, awkward_dir, lake, tmp_path):
     filters = ['{"zone":"a","radius":1.50}', '{"zone":"b","Zone":"B","keywords":[1],"a b.c":{"d":null}}']
     store(

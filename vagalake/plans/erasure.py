@@ -27,6 +27,8 @@ REPORT_SCHEMA = (
     "layer string, dataset string, partition_date date, rows_before bigint, rows_after bigint, "
     "blanked_entries bigint, changed boolean"
 )
+# The longest list that is sent to every executor. The stored rows are shuffled to meet a longer one.
+BROADCAST_IDS = 2_000_000
 
 
 def erase_candidates(
@@ -59,20 +61,24 @@ def erase_from_lake(lake: Lake, candidates: DataFrame, datasets: Iterable[Datase
     stored = [dataset for dataset in datasets if lake.folder(dataset).exists()]
     with Scratch() as scratch:
         listed = scratch.store(ids.dropna().distinct(), "erased")
-        reports = concurrently(lake.spark, partial(_erase_from_dataset, lake, listed), stored)
+        is_short = listed.count() <= BROADCAST_IDS
+        erase = partial(_erase_from_dataset, lake, F.broadcast(listed) if is_short else listed, is_short)
+        reports = concurrently(lake.spark, erase, stored)
     return small_table(lake.spark, (row for report in reports for row in report), REPORT_SCHEMA)
 
 
-def _erase_from_dataset(lake: Lake, listed: DataFrame, dataset: Dataset) -> list[tuple]:
+def _erase_from_dataset(lake: Lake, listed: DataFrame, is_broadcast: bool, dataset: Dataset) -> list[tuple]:
     finish_rewrite(lake, dataset)
     in_lists = "usr_ids" in dataset.columns
 
     def erased(rows: DataFrame) -> DataFrame:
         kept = _blanked(rows, listed) if in_lists else rows.join(listed, _candidate(rows) == listed[0], "left_anti")
-        return kept.hint("rebalance", *DAY_COLUMNS)
+        # Rows that no join has shuffled are still grouped by day, as they were read.
+        return kept if is_broadcast and not in_lists else kept.hint("rebalance", *DAY_COLUMNS)
 
     before = lake.row_counts(dataset)
-    mentions = dict(_mentions(lake.read(dataset), listed).groupBy(partition_day()).count().collect())
+    per_day = _mentions(lake.read(dataset), listed).groupBy(*DAY_COLUMNS).count()
+    mentions = dict(per_day.select(partition_day(), "count").collect())
     rewrite_days(lake, dataset, Days.of(mentions), erased)
     after, blanked = lake.row_counts(dataset), mentions if in_lists else {}
     return [
@@ -105,5 +111,7 @@ def _blanked(searches: DataFrame, listed: DataFrame) -> DataFrame:
     def unless_listed(entry: Column, place: Column) -> Column:
         return F.when(~is_true(F.array_contains("_hits", F.get("usr_ids", place))), entry)
 
-    blanked = joined.withColumns({name: F.transform(name, unless_listed) for name in ("usr_ids", "cv_ids")})
-    return blanked.select(*searches.columns)
+    def blanked(name: str) -> Column:
+        return F.when(F.isnull("_hits"), F.col(name)).otherwise(F.transform(name, unless_listed))
+
+    return joined.withColumns({name: blanked(name) for name in ("usr_ids", "cv_ids")}).select(*searches.columns)
